@@ -1,0 +1,134 @@
+"""Live tables about agents. Events may arrive in any order and however late.
+
+A watermark would drop late events, so these jobs merge each batch into their own output table
+instead of using Spark's state store. Batches are aggregated first, which tames hot agents.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
+
+from callmeter.functions.measures import at_highest, is_failure, is_success, or_zero, sums
+from callmeter.functions.utc import shifted, utc_date
+from callmeter.operators.joins import join_on
+from callmeter.operators.sessions import SESSION_GAP, merge_sessions, session_pieces
+from callmeter.schema import columns
+from callmeter.session import cached
+from callmeter.sources.history_table import agent_bucket
+from callmeter.sources.store import Step, Store, chunk_of
+from callmeter.streaming.runner import LIVE, Trigger, start
+
+SESSION_INPUT = ("agent_id", "event_timestamp", "status", "input_tokens", "output_tokens")
+STATE_INPUT = ("agent_id", "event_timestamp", "status")
+
+_STATE = columns(
+    agent_id=StringType(),
+    event_count=LongType(),
+    last_event_at=TimestampType(),
+    last_status=StringType(),
+    last_success_at=TimestampType(),
+    failures_since_success=LongType(),
+    agent_bucket=IntegerType(),
+)
+
+
+def _with_end_date(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("end_date", utc_date("ended_at"))
+
+
+def track_sessions(
+    events: DataFrame, target: str, checkpoint: str, trigger: Trigger = LIVE
+) -> StreamingQuery:
+    """Keep a table of every agent's sessions, the open ones included, stored by the day they end.
+
+    A late event may extend a session or unite two; the rows it supersedes are removed. Only the
+    days in which a session changed are rewritten.
+    """
+    events = events.select(*SESSION_INPUT)
+    table = Store(events.sparkSession, target, partition_by=["end_date"])
+    table.create(_with_end_date(session_pieces(events)).schema)
+
+    def merge_batch(batch: DataFrame, step: Step) -> None:
+        if table.has_applied(step):
+            return
+        with cached(session_pieces(batch)) as pieces, cached(_within_reach(table, pieces)) as near:
+            with cached(_with_end_date(merge_sessions(pieces.unionByName(near.drop("end_date"))))) as merged:
+                folders = table.folders_touched_by(merged.unionByName(near))
+                untouched = table.read(folders).join(near, ["agent_id", "started_at"], "left_anti")
+                table.replace(folders, merged.unionByName(untouched), step)
+
+    return start(events, merge_batch, [table], checkpoint, trigger)
+
+
+def _within_reach(table: Store, pieces: DataFrame) -> DataFrame:
+    """The stored sessions that end late enough to merge with a new piece of their agent."""
+    reach = pieces.groupBy("agent_id").agg(shifted(F.min("started_at"), -SESSION_GAP).alias("since"))
+    (first_day,) = reach.agg(utc_date(F.min("since")).cast("string")).first()
+    days = [folder for folder in table.folders() if first_day and chunk_of(folder) >= first_day]
+    return table.read(days).join(reach, "agent_id").where(F.col("ended_at") >= F.col("since")).drop("since")
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("agent_bucket", agent_bucket(F.col("agent_id")))
+
+
+def _combine_states(states: DataFrame) -> DataFrame:
+    """One row per agent from partial states, whatever their order."""
+    return states.groupBy("agent_id", "agent_bucket").agg(
+        *sums("event_count"),
+        F.max("last_event_at").alias("last_event_at"),
+        at_highest("last_status", F.unix_micros("last_event_at")).alias("last_status"),
+        F.max("last_success_at").alias("last_success_at"),
+    )
+
+
+def _partial_states(events: DataFrame) -> DataFrame:
+    """One partial state per agent and status."""
+    latest = F.max("event_timestamp")
+    by_status = events.groupBy("agent_id", "status").agg(
+        F.count("*").alias("event_count"),
+        latest.alias("last_event_at"),
+        F.when(is_success(), latest).alias("last_success_at"),
+    )
+    return _with_bucket(by_status.withColumnRenamed("status", "last_status"))
+
+
+def _failure_times(events: DataFrame) -> DataFrame:
+    failed = events.where(is_failure()).groupBy("agent_id", F.col("event_timestamp").alias("failed_at"))
+    return failed.agg(F.count("*").alias("failures"))
+
+
+def _with_failure_count(states: DataFrame, open_failures: DataFrame) -> DataFrame:
+    counts = open_failures.groupBy("agent_id").agg(*sums("failures"))
+    counted = states.join(counts, "agent_id", "left")
+    return counted.withColumn("failures_since_success", or_zero("failures")).drop("failures")
+
+
+def track_state(
+    events: DataFrame, target: str, checkpoint: str, trigger: Trigger = LIVE
+) -> StreamingQuery:
+    """Keep one row per agent: when it was last seen, how, and its failures since it last succeeded.
+
+    A late success can land between failures, so a count alone would not do. The times of the
+    failures after each agent's last success are kept beside the checkpoint, as rows. Only the
+    buckets of agents in the batch are rewritten.
+    """
+    spark, events = events.sparkSession, events.select(*STATE_INPUT)
+    table = Store(spark, target, partition_by=["agent_bucket"]).create(_STATE)
+    failures = Store(spark, f"{checkpoint}/open-failures").create(_failure_times(events).schema)
+
+    def upsert(batch: DataFrame, step: Step) -> None:
+        if table.has_applied(step):
+            return
+        with cached(_partial_states(batch)) as partials:
+            folders = table.folders_touched_by(partials)
+            stored = table.read(folders).drop("failures_since_success")
+            with cached(_combine_states(partials.unionByName(stored))) as states:
+                known = _failure_times(batch).unionByName(failures.read())
+                dated = join_on(known, states.select("agent_id", "last_success_at"), ["agent_id"], "left")
+                answered = (F.col("failed_at") <= F.col("last_success_at")).eqNullSafe(True)
+                failures.overwrite(dated.where(~answered).hint("rebalance"), step)
+                table.replace(folders, _with_failure_count(states, failures.read()), step)
+
+    return start(events, upsert, [table, failures], checkpoint, trigger)

@@ -1,0 +1,139 @@
+"""Live monitors of the platform: how soon messages are stored, and how fast the services answer."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from callmeter.functions.measures import sums
+from callmeter.functions.utc import HOUR, MINUTE, floor_time, period_number, shifted, utc_date
+from callmeter.operators.joins import join_on
+from callmeter.operators.percentiles import TAIL
+from callmeter.operators.sketches import latency_estimates, latency_sketch, merged_latency_sketch
+from callmeter.schema import EVENT_FIELDS, MESSAGE_POSITION
+from callmeter.session import cached
+from callmeter.sources.store import Step, Store
+from callmeter.streaming.ingest import first_arrivals
+from callmeter.streaming.runner import LIVE, Trigger, start
+
+LOAD_DEADLINE = 10 * MINUTE
+REQUEST_INPUT = ("request_id", "requested_at", "service", "latency_ms")
+
+# The stages of a row in the load delay table: a final verdict, a message that may yet be matched,
+# and a history row that may yet match a message.
+SETTLED, WAITING, COMMIT = "settled", "waiting", "commit"
+
+
+def watch_load_delay(
+    topic_events: DataFrame,
+    history: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: Trigger = LIVE,
+    deadline: timedelta = LOAD_DEADLINE,
+) -> StreamingQuery:
+    """Give each message a verdict: when its event was stored, or that it missed the deadline.
+
+    Both streams must come in time order; either may lag. A stream-stream outer join would withhold
+    the newest verdicts until a watermark passes, and pair every copy of an event with every other.
+    Here a message is shown as overdue until it is matched, and it is kept, like a history row, only
+    while the other stream can still bring it a match.
+    """
+    sent = topic_events.select(*EVENT_FIELDS, *MESSAGE_POSITION, "msg_timestamp", F.lit(WAITING).alias("stage"))
+    stored = history.select(*EVENT_FIELDS, F.col("committed_at").alias("stored_at"), F.lit(COMMIT).alias("stage"))
+    both = sent.unionByName(stored, allowMissingColumns=True)
+    table = Store(both.sparkSession, target, partition_by=["stage"]).create(both.schema)
+
+    def judge(batch: DataFrame, step: Step) -> None:
+        with cached(batch):
+            latest = _latest_times(batch, table.marks)
+            topic_at, history_at = (F.timestamp_micros(F.lit(latest.get(name)).cast("long")) for name in _CLOCKS)
+            unsettled = table.folders({WAITING, COMMIT})
+            rows = batch.unionByName(table.read(unsettled))
+            commits = rows.where(F.col("stage") == COMMIT)
+            messages = _with_stored_at(rows.where(F.col("stage") == WAITING), commits, deadline)
+
+            final = F.col("stored_at").isNotNull() | (shifted("msg_timestamp", deadline) < history_at)
+            verdicts = messages.withColumn("stage", F.when(final, SETTLED).otherwise(WAITING))
+            waiting = F.col("stage") == WAITING
+            verdicts = verdicts.withColumns({name: F.when(waiting, F.col(name)) for name in EVENT_FIELDS})
+            usable = commits.where(topic_at.isNull() | (F.col("stored_at") >= topic_at))
+            table.replace(unsettled, verdicts.unionByName(usable), step, **latest)
+
+    return start(both, judge, [table], checkpoint, trigger)
+
+
+_CLOCKS = ("msg_timestamp", "stored_at")
+
+
+def _latest_times(batch: DataFrame, before: dict[str, int]) -> dict[str, int]:
+    """How far each stream has come, in epoch microseconds. One that has not begun is left out."""
+    latest = (F.greatest(F.unix_micros(F.max(name)), F.lit(before.get(name))) for name in _CLOCKS)
+    return {name: time for name, time in zip(_CLOCKS, batch.agg(*latest).first()) if time is not None}
+
+
+def _with_stored_at(messages: DataFrame, commits: DataFrame, deadline: timedelta) -> DataFrame:
+    """Messages with the earliest commit of their event within the deadline, or null.
+
+    Time is cut into slots as long as the deadline. Each message meets one row, which lists its
+    event's commit times in that slot and the next: at most one per load of those slots.
+    """
+    commit_slot = period_number("stored_at", deadline)
+    in_reach = (
+        commits.withColumn("slot", F.explode(F.array(commit_slot - 1, commit_slot)))
+        .groupBy(*EVENT_FIELDS, "slot")
+        .agg(F.collect_set("stored_at").alias("commit_times"))
+    )
+    slotted = messages.withColumn("slot", period_number("msg_timestamp", deadline))
+    sent_at, due_at = F.col("msg_timestamp"), shifted("msg_timestamp", deadline)
+    in_time = F.filter("commit_times", lambda time: time.between(sent_at, due_at))
+    matched = join_on(slotted, in_reach, [*EVENT_FIELDS, "slot"], "left")
+    return matched.withColumn("stored_at", F.array_min(in_time)).select(messages.columns)
+
+
+def read_load_delays(spark: SparkSession, target: str) -> DataFrame:
+    """The current verdict on every message that `watch_load_delay` has seen."""
+    table = Store(spark, target)
+    return table.read(table.folders({SETTLED, WAITING})).select(
+        *MESSAGE_POSITION,
+        "stored_at",
+        (F.unix_millis("stored_at") - F.unix_millis("msg_timestamp")).alias("delay_ms"),
+        F.col("stored_at").isNull().alias("overdue"),
+    )
+
+
+def _hourly_sketches(requests: DataFrame) -> DataFrame:
+    hour = floor_time("requested_at", HOUR).alias("request_hour")
+    by_hour = requests.groupBy("request_date", hour, "service")
+    return by_hour.agg(F.count("*").alias("timed_requests"), latency_sketch())
+
+
+def _merge_sketches(hours: DataFrame) -> DataFrame:
+    by_hour = hours.groupBy("request_date", "request_hour", "service")
+    return by_hour.agg(*sums("timed_requests"), merged_latency_sketch()).withColumns(latency_estimates(TAIL))
+
+
+def watch_api_latency(
+    requests: DataFrame, target: str, checkpoint: str, trigger: Trigger = LIVE
+) -> StreamingQuery:
+    """Keep estimates of p95 and p99 latency per hour and service, each from one bounded sketch.
+
+    A request counts once and however late. The ids seen are stored beside the checkpoint, by day,
+    and are written after the figures so that a replayed batch still finds its requests new.
+    """
+    spark = requests.sparkSession
+    timed = requests.where(F.col("latency_ms").isNotNull())
+    timed = timed.select(*REQUEST_INPUT, utc_date("requested_at").alias("request_date"))
+    table = Store(spark, target, ["request_date"]).create(_merge_sketches(_hourly_sketches(timed)).schema)
+    seen = Store(spark, f"{checkpoint}/seen-requests", ["request_date"])
+    seen.create(timed.select("request_id", "request_date").schema)
+
+    def update(batch: DataFrame, step: Step) -> None:
+        with cached(first_arrivals(batch, seen, ["request_id"])) as fresh:
+            folders = table.folders_touched_by(fresh)
+            hours = _hourly_sketches(fresh).unionByName(table.read(folders).drop(*TAIL))
+            table.replace(folders, _merge_sketches(hours), step)
+            seen.append(fresh, step)
+
+    return start(timed, update, [table, seen], checkpoint, trigger)
