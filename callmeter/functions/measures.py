@@ -76,7 +76,12 @@ def _first_by(value: str, rank: Column) -> Column:
 
 def mean_of_cell_means() -> Column:
     """Aggregate over rollup cells: the plain mean of their means, each truncated toward zero."""
-    return F.sum(F.expr("total_latency_ms div event_count")) / F.count("*")
+    return F.avg(F.expr("total_latency_ms div event_count"))
+
+
+def mean_over_events() -> Column:
+    """Aggregate over rollup rows: the true mean latency of their events."""
+    return F.sum(F.col("total_latency_ms").cast("double")) / F.sum("event_count")
 
 
 def above_error_threshold() -> Column:

@@ -57,6 +57,11 @@ def period_number(timestamp: Column | str, span: timedelta) -> Column:
     return F.call_function("div", _floored_micros(timestamp, span), F.lit(span // MICROSECOND))
 
 
+def period_start(number: Column, span: timedelta) -> Column:
+    """The timestamp at which a numbered period begins; the inverse of `period_number`."""
+    return F.timestamp_micros(number * (span // MICROSECOND))
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC day of a timestamp."""
     return F.date_from_unix_date(period_number(timestamp, DAY).cast("int"))

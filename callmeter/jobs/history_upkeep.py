@@ -1,4 +1,4 @@
-"""Upkeep of the history table: merging small files and forgetting old versions."""
+"""Upkeep of the history table: merging small files, forgetting old versions, feeding loads on."""
 
 from datetime import datetime
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmeter.operators.history import restamp, restamps
+from callmeter.schema import HISTORY
 from callmeter.session import cached, materialize
-from callmeter.sources.history_table import HistoryTable
+from callmeter.sources.history_table import LAYOUT, HistoryTable
+from callmeter.sources.topic import Inbox
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -18,7 +20,7 @@ def compact(table: HistoryTable, file_bytes: int = TARGET_FILE_BYTES) -> int:
     Rows keep their day, bucket and load stamps. Folders whose files are fine are not read. The new
     files take the place of the old ones in one step, so a run may stop at any point.
     """
-    layout = list(table.partition_by)
+    layout = LAYOUT.names
     with cached(_files_to_rewrite(table.data_files(), layout, file_bytes)) as files:
         folders, file_count = files.agg(F.collect_set("folder"), F.count("*")).first()
         if not folders:
@@ -34,7 +36,8 @@ def compact(table: HistoryTable, file_bytes: int = TARGET_FILE_BYTES) -> int:
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
         rows = table.read(folders).withColumn("place", place).join(numbered, layout)
         new_file = F.col("last_file") - F.pmod("place", "new_files")
-        table.replace_as_arranged(folders, rows.repartitionById(tasks, (new_file % tasks).cast("int")))
+        dealt = rows.repartitionById(tasks, (new_file % tasks).cast("int"))
+        table.replace(folders, dealt, rebalance=False)
     return file_count
 
 
@@ -61,3 +64,16 @@ def expire(table: HistoryTable, older_than: datetime) -> None:
     days = table.read().select("batch_id", "event_date").distinct()
     if folders := table.folders_touched_by(days.join(new_stamps, "batch_id", "left_semi")):
         table.replace(folders, restamp(table.read(folders), new_stamps))
+
+
+def feed_new_loads(table: HistoryTable, feed: Inbox) -> None:
+    """Deliver the loads that a feed has not had yet, so that streams can follow the table.
+
+    A stream on the table's own files would see rows again whenever they are compacted. Each
+    delivery is numbered by its last load, so every load is fed exactly once. Feed loads before they
+    expire, as they then take the number of a later one.
+    """
+    fed, newest = feed.last_number, table.last_load
+    if newest > (-1 if fed is None else fed):
+        loads = table.read().select(*HISTORY.names).where(F.col("batch_id") <= newest)
+        feed.deliver(loads if fed is None else loads.where(F.col("batch_id") > fed), newest)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callmeter.functions.measures import event_instant
 from callmeter.functions.utc import DAY, MILLISECOND, covering_ranges, in_ranges, period_number
 from callmeter.operators.messages import dead_letters, decode, readable
 from callmeter.operators.topic_audit import copies_on_each_side
@@ -13,33 +14,42 @@ from callmeter.session import cached, materialize_with
 from callmeter.sources.history_table import HistoryTable
 from callmeter.sources.registry import EventSchema
 from callmeter.sources.split_topic import SplitTopic, dated_events
-from callmeter.sources.store import Store
+from callmeter.sources.store import Step, Store
+
+
+def insert_missing(events: DataFrame, table: HistoryTable, step: Step | None = None) -> int:
+    """Append, as one load, the events that the history lacks; return their number.
+
+    Events are the same if all ten fields are, and a missing one is inserted once however often it
+    was sent. A topic holds days and the history years, so the files of other days are skipped.
+    """
+    days = [day for (day,) in events.select(period_number(event_instant(), DAY)).distinct().collect()]
+    day_ms = DAY // MILLISECOND
+    spans = [(first * day_ms, end * day_ms) for first, end in covering_ranges(days)]
+    copies = copies_on_each_side(events, table.read().where(in_ranges("event_time", spans)))
+    lacking = copies.where(F.col("in_history") == 0).select(*EVENT_FIELDS)
+    missing, count = materialize_with(lacking, F.count("*"))
+    if count or step:
+        table.append_load(missing, step)
+    return count
 
 
 def merge_topic(
     messages: DataFrame, schemas: Sequence[EventSchema], table: HistoryTable, quarantine: str
 ) -> int:
-    """Insert the topic's events that the history lacks as one new load; return their number.
+    """Reread a topic and insert the events that the history lacks; return their number.
 
-    Events are the same if all ten fields are, and a missing one is inserted once however often it
-    was sent. Unreadable messages go to `quarantine`. Merging again changes neither table.
+    Unreadable messages go to `quarantine`. Merging again adds a row to neither table.
     """
     with cached(decode(messages, schemas)) as decoded:
-        rejects = Store(table.spark, quarantine).create(DEAD_LETTER)
-        unseen = dead_letters(decoded).join(rejects.read(), list(MESSAGE_POSITION), "left_anti")
-        rejects.append(unseen.hint("rebalance"))
-
-        # A topic holds days and the history years. Files of other days are skipped by statistics.
-        events = readable(decoded)
-        days = events.select(period_number("event_timestamp", DAY)).distinct().collect()
-        day_ms = DAY // MILLISECOND
-        spans = [(first * day_ms, end * day_ms) for first, end in covering_ranges([day for (day,) in days])]
-        copies = copies_on_each_side(events, table.read().where(in_ranges("event_time", spans)))
-        lacking = copies.where(F.col("in_history") == 0).select(*EVENT_FIELDS)
-        missing, count = materialize_with(lacking, F.count("*"))
-    if count:
-        table.append_load(missing)
-    return count
+        quarantine_unseen(dead_letters(decoded), Store(table.spark, quarantine).create(DEAD_LETTER))
+        return insert_missing(readable(decoded), table)
+
+
+def quarantine_unseen(letters: DataFrame, quarantine: Store, step: Step | None = None) -> None:
+    """Append the dead letters that the quarantine does not hold yet, by partition and offset."""
+    unseen = letters.join(quarantine.read(), list(MESSAGE_POSITION), "left_anti")
+    quarantine.append(unseen.hint("rebalance"), step)
 
 
 def retry_dead_letters(split: SplitTopic, schemas: Sequence[EventSchema]) -> int:

@@ -19,7 +19,8 @@ from callmeter.functions.utc import (
     utc_date,
 )
 from callmeter.operators.history import agent_day_totals, loaded_by
-from callmeter.operators.rollup import DIMENSIONS, roll_up
+from callmeter.operators.rollup import roll_up
+from callmeter.schema import DIMENSIONS
 from callmeter.session import materialize
 from callmeter.sources.rollup_table import RollupTable, with_hour
 from callmeter.sources.store import Step, Store
@@ -35,6 +36,8 @@ def rebuild_hours(
     A chunk is rebuilt from all its events, so rebuilding twice does no harm. The files of the other
     chunks stay as they are.
     """
+    if HOUR % grain:
+        raise ValueError("the grain must divide an hour, so that no cell spans two chunks")
     hour = period_number("event_timestamp", HOUR)
     newer = history.where(~loaded_by(loaded_after))
     hours = dict(newer.groupBy(hour).agg(hour_label(F.min("event_timestamp"))).collect())
@@ -53,8 +56,7 @@ def upsert_daily_totals(history: DataFrame, target: str, through: date | None =
     upsert rewrites just the event days that it touches. A day is applied once, so pass the last
     finished day as `through` while the history is still being loaded.
     """
-    table = Store(history.sparkSession, target, partition_by=["event_date"])
-    table.create(_increments(history).schema)
+    table = Store(history.sparkSession, target).create(_increments(history).schema, ["event_date"])
     if (applied := table.marks.get(_COMMIT_DAY)) is not None:
         history = history.where(F.col("committed_at") >= _end_of(date.fromordinal(applied)))
     if through:

@@ -2,58 +2,74 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmeter.functions.measures import or_zero
-from callmeter.functions.utc import DAY, HOUR, SECOND, floor_time, instant, period_number
+from callmeter.functions.utc import DAY, HOUR, floor_time, instant, period_number, period_start
 
 HOURS = DAY // HOUR
 
 # Days after which an observation counts half. A model's volume moves faster than the daily rhythm.
-LEVEL_HALF_LIFE = 1
-SHAPE_HALF_LIFE = 7
+VOLUME_HALF_LIFE = 1
+RHYTHM_HALF_LIFE = 7
 
 # How many days back the forecast looks.
 MEMORY_DAYS = 28
 
+# Calls come in bursts, so an hour's count is shared with the hour before it and the hour after.
+SMOOTHING = (0.25, 0.5, 0.25)
+
 # A model's own daily rhythm and that of all models weigh the same when it has this many events.
-SHAPE_PRIOR_EVENTS = 20_000
+RHYTHM_PRIOR_EVENTS = 20_000
 
 
 def forecast_traffic(history: DataFrame, start: datetime) -> DataFrame:
     """`forecast_events` for each model in the history and each of the 24 hours from a full hour.
 
     The forecast is a model's recent daily volume, spread over the day by its usual rhythm. Small
-    models borrow the rhythm of all models together. After one scan, everything runs on 24 rows per
-    model.
+    models borrow the rhythm of all models together. After one scan, everything runs on a few rows
+    per model and hour.
     """
-    hours_ago = period_number(instant(start), HOUR) - period_number("event_timestamp", HOUR)
+    first_hour = period_number(instant(start), HOUR)
+    slots = _weighted_counts(history, first_hour)
+    slots = slots.withColumn("pooled", F.sum("usual").over(Window.partitionBy("slot")))
+
+    def model_total(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("model"))
+
+    # Days before a model's first event say nothing about its volume, so they get no weight.
+    decay = 0.5 ** (1 / VOLUME_HALF_LIFE)
+    days_known = F.max("days_known").over(Window.partitionBy("model"))
+    volume = model_total("recent") * (1 - decay) / (1 - F.pow(decay, days_known))
+    borrowed = RHYTHM_PRIOR_EVENTS * F.try_divide("pooled", model_total("pooled"))
+    share = (F.col("usual") + borrowed) / (model_total("usual") + RHYTHM_PRIOR_EVENTS)
+    return slots.select(
+        "model",
+        period_start(first_hour + F.col("slot"), HOUR).alias("event_hour"),
+        or_zero(volume * share).alias("forecast_events"),
+    )
+
+
+def _weighted_counts(history: DataFrame, first_hour: Column) -> DataFrame:
+    """Per model and `slot` of the day, its events weighted by age for volume and for rhythm."""
+    hours_ago = first_hour - period_number("event_timestamp", HOUR)
     remembered = F.when(hours_ago.between(1, MEMORY_DAYS * HOURS), hours_ago)
     hourly = history.groupBy("model", remembered.alias("hours_ago")).agg(F.count("*").alias("events"))
 
     days_ago = F.floor((F.col("hours_ago") - 1) / HOURS)
-    in_slot = F.when(F.pmod(-F.col("hours_ago"), F.lit(HOURS)) == F.col("slot"), F.col("events"))
-    slots = (
+    neighbour = F.pmod(F.col("slot") + F.col("hours_ago") + 1, F.lit(HOURS)).cast("int")
+    in_slot = F.col("events") * F.get(F.lit(list(SMOOTHING)), neighbour)
+    return (
         hourly.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))))
         .groupBy("model", "slot")
         .agg(
-            or_zero(F.sum(in_slot * F.pow(0.5, days_ago / LEVEL_HALF_LIFE))).alias("recent"),
-            or_zero(F.sum(in_slot * F.pow(0.5, days_ago / SHAPE_HALF_LIFE))).alias("usual"),
-            F.max(days_ago + 1).alias("days_seen"),
+            or_zero(F.sum(in_slot * F.pow(0.5, days_ago / VOLUME_HALF_LIFE))).alias("recent"),
+            or_zero(F.sum(in_slot * F.pow(0.5, days_ago / RHYTHM_HALF_LIFE))).alias("usual"),
+            F.max(days_ago + 1).alias("days_known"),
         )
-        .withColumn("pooled", F.sum("usual").over(Window.partitionBy("slot")))
     )
 
-    model = Window.partitionBy("model")
-    decay = 0.5 ** (1 / LEVEL_HALF_LIFE)
-    day_weights = (1 - F.pow(decay, "days_seen")) / (1 - decay)
-    volume = F.sum("recent").over(model) / day_weights
-    pooled_share = F.try_divide("pooled", F.sum("pooled").over(model))
-    share = (F.col("usual") + SHAPE_PRIOR_EVENTS * pooled_share) / (F.sum("usual").over(model) + SHAPE_PRIOR_EVENTS)
-    hour = F.timestamp_seconds(F.unix_seconds(instant(start)) + F.col("slot") * (HOUR // SECOND))
-    return slots.select("model", hour.alias("event_hour"), or_zero(volume * share).alias("forecast_events"))
-
 
 def backtest(history: DataFrame, start: datetime) -> DataFrame:
     """The forecast from what was loaded before `start`, beside the `actual_events` of each hour."""

@@ -1,16 +1,18 @@
 """Usage profiles: agents grouped by how they fail, use tools and spend tokens."""
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmeter.functions.measures import is_failure
+from callmeter.functions.measures import is_failure, or_zero
 
 FEATURES = ("failure_share", "tool_share", "log_input", "log_output")
 PROFILES = 5
 
+# Features are compared to this many decimals, or scaling would blow rounding noise up to a signal.
+_DECIMALS = 9
+
 
 def _mean_log(tokens: str) -> Column:
     return F.avg(F.log1p(F.greatest(tokens, F.lit(0))))
@@ -26,16 +28,32 @@ def agent_features(events: DataFrame) -> DataFrame:
     )
 
 
-def train_profiles(agents: DataFrame, path: str, profiles: int = PROFILES, seed: int = 0) -> None:
-    """Scale the features of at least one agent to variance 1, run k-means and save both at a new path."""
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
-        StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        KMeans(k=profiles, seed=seed, predictionCol="cluster_id", tol=1e-2),
-    ]
-    Pipeline(stages=stages).fit(agents).save(path)
+def _position(scales: list[float]) -> list[Column]:
+    return [F.round(name, _DECIMALS) * scale for name, scale in zip(FEATURES, scales)]
+
+
+def train_profiles(agents: DataFrame, profiles: int = PROFILES, seed: int = 0) -> DataFrame:
+    """Run k-means over the agents. The model is one row with the `scales` and the `centres`.
+
+    Each scale brings a feature to variance 1, or is 0 for a feature that does not vary.
+    """
+    deviations = (F.stddev_pop(F.round(name, _DECIMALS)) for name in FEATURES)
+    scales = list(agents.agg(*(or_zero(F.try_divide(F.lit(1.0), spread)) for spread in deviations)).first())
+    positions = agents.select(F.array(_position(scales)).alias("position"))
+    # Spark's k-means fails unless its seeding finds as many distinct points as it is asked for.
+    clusters = positions.distinct().limit(profiles).count()
+    centres = [[0.0] * len(FEATURES)]
+    if clusters > 1:
+        points = positions.select(array_to_vector("position").alias("features"))
+        fitted = KMeans(k=clusters, initSteps=clusters, seed=seed, tol=1e-2).fit(points)
+        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+    return agents.sparkSession.range(1).select(F.lit(scales).alias("scales"), F.lit(centres).alias("centres"))
 
 
-def assign_profiles(agents: DataFrame, path: str) -> DataFrame:
-    """Agents, seen in training or new, with the `cluster_id` of the nearest saved centre."""
-    return PipelineModel.load(path).transform(agents).select(*agents.columns, "cluster_id")
+def assign_profiles(agents: DataFrame, model: DataFrame) -> DataFrame:
+    """Agents, seen in training or new, with the `cluster_id` of the model's nearest centre."""
+    scales, centres = model.select("scales", "centres").first()
+    position = _position(scales)
+    distances = F.array([sum((x - c) ** 2 for x, c in zip(position, centre)) for centre in centres])
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return agents.withColumn("cluster_id", nearest.cast("int"))

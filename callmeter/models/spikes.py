@@ -2,70 +2,74 @@
 
 Every call is expected to fail as often as its model and tool usually do, corrected for how its
 agent usually fares. So an hour in which a flaky model is merely busier than usual is no spike.
+
+A segment is the calls that share a model, tool or agent, or some combination of them, or simply
+all calls. It stands out if its excess of failures is beyond chance, steep for the segment and
+material for the platform. The last two tests matter on large data, where any excess is beyond chance.
 """
 
 from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmeter.functions.measures import is_failure, sums
-from callmeter.functions.utc import HOUR, SECOND, period_number
+from callmeter.functions.utc import HOUR, period_number, period_start
 from callmeter.operators.joins import join_on
 from callmeter.session import materialize
 
 SEGMENT_FIELDS = ("model", "tool", "agent_id")
 EXPLANATIONS = 3
 
-# How many standard deviations above expectation make an hour unusual, and a segment a suspect.
-SPIKE_SIGMAS = 3.5
+# Beyond chance: this many standard deviations. Steep: this multiple of the segment's expected
+# failures. Material: an excess of this share of the failures expected on the whole platform.
+MIN_SIGMAS = 5
+MIN_RISE = 1.5
+MIN_SHARE = 0.1
 
 # A rate is drawn toward the wider one as if this many failures had been seen at the wider rate.
 PRIOR_FAILURES = 5
 
-# A segment that names one more field must gain this much log likelihood to be preferred.
-FIELD_PENALTY = 2.0
+# Each field that a segment names must earn this much log likelihood, as it had many values to try.
+FIELD_PENALTY = 3
 
 _COUNTS = ("event_count", "failures", "expected_failures")
-_SPIKE = ("spike_start", "spike_end", "spike_excess")
+_SPIKE = ("spike_start", "spike_end", "platform_expected")
 
 
 def explain_error_spikes(events: DataFrame, explanations: int = EXPLANATIONS) -> DataFrame:
-    """For each run of unusual hours, its best explanations in order.
+    """For each run of hours in which some segment stands out, its best explanations in order.
 
-    `segment` lists the fields that an explanation fixes; the others are null. The best segment is
-    the one whose failures are least likely by chance. Its calls are then put aside before the next
-    is sought, so no failure is explained twice. `excess_share` is the segment's part of the spike's
-    failures beyond expectation.
+    `segment` names the fields that an explanation fixes, or is 'all'; the other fields are null.
+    The best segment is the one whose failures are least likely by chance. Its calls are put aside
+    before the next is sought, so no failure is explained twice.
     """
-    cells = materialize(_with_expectation(events))
-    unexplained = materialize(join_on(cells, _spike_hours(cells), ["hour"]))
+    cells = _with_expectation(events)
+    unexplained = materialize(cells.join(materialize(_spike_hours(cells)), "hour"))
     found = []
     for place in range(1, explanations + 1):
-        best = _best_segments(unexplained)
-        best = materialize(best if place == 1 else best.where(_is_unusual()))
+        best = materialize(_best_segments(unexplained))
         found.append(best.withColumn("row_no", F.lit(place)))
         unexplained = _outside(unexplained, best)
 
-    excess = F.col("failures") - F.col("expected_failures")
     return reduce(DataFrame.unionByName, found).select(
         "spike_start",
         "spike_end",
         "row_no",
-        F.array_join("fields", "+").alias("segment"),
+        F.when(F.size("fields") > 0, F.array_join("fields", "+")).otherwise("all").alias("segment"),
         *SEGMENT_FIELDS,
         *_COUNTS,
-        (excess / F.col("spike_excess")).alias("excess_share"),
+        (F.col("failures") / F.col("expected_failures")).alias("rise"),
     )
 
 
 def _with_expectation(events: DataFrame) -> DataFrame:
     """Events, failures and `expected_failures` per hour, model, tool and agent."""
+    by_cell = events.groupBy(period_number("event_timestamp", HOUR).alias("hour"), *SEGMENT_FIELDS)
     cells = materialize(
-        events.groupBy(period_number("event_timestamp", HOUR).alias("hour"), *SEGMENT_FIELDS).agg(
-            F.count("*").alias("event_count"), F.count_if(is_failure()).alias("failures")
-        )
+        by_cell.agg(F.count("*").alias("event_count"), F.count_if(is_failure()).alias("failures"))
     )
     (overall_rate,) = cells.agg(F.sum("failures") / F.sum("event_count")).first()
     cells = cells.withColumn("expected_failures", F.col("event_count") * (overall_rate or 0.0))
@@ -78,41 +82,59 @@ def _with_expectation(events: DataFrame) -> DataFrame:
 
 
 def _surprise() -> Column:
-    """The Poisson log likelihood ratio of the failures seen against those expected; 0 if fewer."""
+    """The binomial log likelihood ratio of the failures seen against those expected; 0 if fewer."""
+    calls, seen, expected = map(F.col, _COUNTS)
+
+    def term(count: Column, usual: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / usual)).otherwise(0.0)
+
+    return F.when(seen > expected, term(seen, expected) + term(calls - seen, calls - expected)).otherwise(0.0)
+
+
+def _stands_out() -> Column:
     seen, expected = F.col("failures"), F.col("expected_failures")
-    return F.when(seen > expected, seen * F.log(seen / expected) - (seen - expected)).otherwise(0.0)
+    return (
+        (_surprise() > MIN_SIGMAS**2 / 2)
+        & (seen > MIN_RISE * expected)
+        & (seen - expected > MIN_SHARE * F.col("platform_expected"))
+    )
 
 
-def _is_unusual() -> Column:
-    return _surprise() > SPIKE_SIGMAS**2 / 2
+def _segments(cells: DataFrame, within: tuple[str, ...], most_fields: int) -> DataFrame:
+    """The counts of every segment that fixes up to `most_fields` fields, which `fields` lists."""
+    choices = (fields for size in range(most_fields + 1) for fields in combinations(SEGMENT_FIELDS, size))
+    fixed = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in SEGMENT_FIELDS)))
+    by_segment = cells.groupingSets([[*within, *fields] for fields in choices], *within, *SEGMENT_FIELDS)
+    return by_segment.agg(fixed.alias("fields"), *sums(*_COUNTS))
 
 
 def _spike_hours(cells: DataFrame) -> DataFrame:
-    """Each unusual hour with the spike, a run of such hours, that it belongs to."""
+    """Each hour in which a model, a tool, an agent or all calls stand out, with its spike."""
+    platform = cells.groupBy("hour").agg(F.sum("expected_failures").alias("platform_expected"))
     hour, spike = F.col("hour"), Window.partitionBy("run")
     return (
-        cells.groupBy("hour")
-        .agg(*sums(*_COUNTS))
-        .where(_is_unusual())
+        _segments(cells, ("hour",), most_fields=1)
+        .join(platform, "hour")
+        .where(_stands_out())
+        .select(platform.columns)
+        .distinct()
         .withColumn("run", hour - F.row_number().over(Window.orderBy(hour)))
         .select(
             hour,
-            F.timestamp_seconds(F.min(hour).over(spike) * (HOUR // SECOND)).alias("spike_start"),
-            F.timestamp_seconds(F.max(hour + 1).over(spike) * (HOUR // SECOND)).alias("spike_end"),
-            F.sum(F.col("failures") - F.col("expected_failures")).over(spike).alias("spike_excess"),
+            period_start(F.min(hour).over(spike), HOUR).alias("spike_start"),
+            period_start(F.max(hour).over(spike) + 1, HOUR).alias("spike_end"),
+            F.round(F.sum("platform_expected").over(spike)).alias("platform_expected"),
         )
     )
 
 
 def _best_segments(cells: DataFrame) -> DataFrame:
-    """Each spike's most surprising segment among all that fix one, two or three fields."""
-    sets = [[*_SPIKE, *fields] for size in (1, 2, 3) for fields in combinations(SEGMENT_FIELDS, size)]
-    fixed = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in SEGMENT_FIELDS)))
+    """Each spike's most surprising segment, if any stands out."""
     merit = _surprise() - FIELD_PENALTY * F.size("fields")
     ranking = Window.partitionBy("spike_start").orderBy(F.round(merit, 6).desc(), "fields", *SEGMENT_FIELDS)
     return (
-        cells.groupingSets(sets, *_SPIKE, *SEGMENT_FIELDS)
-        .agg(fixed.alias("fields"), *sums(*_COUNTS))
+        _segments(cells, _SPIKE, most_fields=len(SEGMENT_FIELDS))
+        .where(_stands_out())
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") == 1)
         .drop("place")
@@ -126,4 +148,4 @@ def _outside(cells: DataFrame, segments: DataFrame) -> DataFrame:
         F.array_contains("fields", name) & ~F.col(name).eqNullSafe(F.col("chosen")[name])
         for name in SEGMENT_FIELDS
     )
-    return cells.join(chosen, "spike_start").where(F.greatest(*differs)).select(cells.columns)
+    return cells.join(chosen, "spike_start").where(reduce(or_, differs)).select(cells.columns)

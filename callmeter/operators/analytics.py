@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callmeter.functions.measures import is_failure, mean_of_cell_means, sums
+from callmeter.functions.measures import is_failure, mean_of_cell_means, mean_over_events, sums
 from callmeter.functions.utc import DAY, HOUR, instant, window_start
 from callmeter.operators.ordered import in_report_order
 
@@ -39,8 +39,7 @@ def _token_totals() -> list[Column]:
 
 
 def _avg_latency(weighted: bool) -> Column:
-    average = F.sum("total_latency_ms") / F.sum("event_count") if weighted else mean_of_cell_means()
-    return average.alias("avg_latency_ms")
+    return (mean_over_events() if weighted else mean_of_cell_means()).alias("avg_latency_ms")
 
 
 def requests_per_minute(rollup: DataFrame) -> DataFrame:
@@ -77,8 +76,7 @@ def latency_by_model(rollup: DataFrame, as_of: datetime, weighted: bool = False)
 
 def latency_by_model_all_time(rollup: DataFrame) -> DataFrame:
     """Per model, the mean of its cells' latency totals. It overstates where cells merge events."""
-    mean_total = F.sum("total_latency_ms") / F.count("*")
-    return rollup.groupBy("model").agg(mean_total.alias("avg_latency_ms"))
+    return rollup.groupBy("model").agg(F.avg("total_latency_ms").alias("avg_latency_ms"))
 
 
 def model_breakdown(

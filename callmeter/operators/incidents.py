@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmeter.functions.measures import above_error_threshold, is_failure
-from callmeter.functions.utc import QUARTER_HOUR, SECOND, period_number
+from callmeter.functions.utc import QUARTER_HOUR, period_number, period_start
 from callmeter.operators.joins import join_on
 
 
@@ -12,10 +12,6 @@ def _counts() -> list[Column]:
     return [F.count("*").alias("event_count"), F.count_if(is_failure()).alias("failures")]
 
 
-def _start_of(quarter: Column) -> Column:
-    return F.timestamp_seconds(quarter * (QUARTER_HOUR // SECOND))
-
-
 def error_incidents(events: DataFrame) -> DataFrame:
     """Each longest run of a model's adjacent quarter hours above the error threshold.
 
@@ -27,8 +23,8 @@ def error_incidents(events: DataFrame) -> DataFrame:
     run = F.col("quarter") - F.row_number().over(Window.partitionBy("model").orderBy("quarter"))
     whole_run = Window.partitionBy("model", "run")
     run_figures = {
-        "started_at": _start_of(F.min("quarter").over(whole_run)),
-        "ended_at": _start_of(F.max("quarter").over(whole_run) + 1),
+        "started_at": period_start(F.min("quarter").over(whole_run), QUARTER_HOUR),
+        "ended_at": period_start(F.max("quarter").over(whole_run) + 1, QUARTER_HOUR),
         "event_count": F.sum("event_count").over(whole_run),
         "failures": F.sum("failures").over(whole_run),
     }

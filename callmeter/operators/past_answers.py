@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callmeter.functions.display import percent
 from callmeter.functions.measures import is_failure, or_zero, sums
-from callmeter.functions.utc import HOUR, MICROSECOND, MINUTE, SECOND, floor_time, period_number, shifted
+from callmeter.functions.utc import HOUR, MICROSECOND, MINUTE, floor_time, period_number, period_start, shifted
 from callmeter.operators.analytics import REPORT_LOOKBACK, TRAFFIC_LOOKBACK
 from callmeter.operators.ordered import with_running
 
@@ -40,7 +40,7 @@ def kpi_history(history: DataFrame) -> DataFrame:
         .withColumns({name: F.sum(name).over(so_far) for name in (*_KPI_COUNTS, "models")})
         .where("shown")
         .select(
-            F.timestamp_seconds(F.col("hour") * (HOUR // SECOND)).alias("as_of"),
+            period_start(F.col("hour"), HOUR).alias("as_of"),
             F.col("hour_events").alias("total_events"),
             F.col("day_errors").alias("total_errors"),
             percent(F.col("day_errors"), F.col("hour_events")).alias("error_rate_pct"),

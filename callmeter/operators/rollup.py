@@ -10,10 +10,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callmeter.functions.measures import METRICS, TOTALS, event_metrics, mean_of_cell_means, sums
+from callmeter.functions.measures import (
+    METRICS,
+    TOTALS,
+    event_metrics,
+    mean_of_cell_means,
+    mean_over_events,
+    sums,
+)
 from callmeter.functions.utc import HOUR, MINUTE, floor_time, instant, minute_of_hour, window_start
+from callmeter.schema import DIMENSIONS
 
-DIMENSIONS = ("agent_id", "task_id", "trace_id", "model", "tool", "status")
 COARSE_DIMENSIONS = ("model", "tool", "status")
 
 # The choices of dimensions that `shrink_ratios` compares.
@@ -117,11 +124,10 @@ def shrink_ratios(events: DataFrame) -> DataFrame:
 
 def compare_latency_averages(rollup: DataFrame) -> DataFrame:
     """Each model's true mean latency beside the two averages over cells, which drift from it."""
-    latency, requests, cells = F.sum("total_latency_ms"), F.sum("event_count"), F.count("*")
     return rollup.groupBy("model").agg(
-        requests.alias("requests"),
-        cells.alias("rollup_rows"),
-        (latency / requests).alias("weighted_avg_ms"),
+        F.sum("event_count").alias("requests"),
+        F.count("*").alias("rollup_rows"),
+        mean_over_events().alias("weighted_avg_ms"),
         mean_of_cell_means().alias("mean_of_means_ms"),
-        (latency / cells).alias("mean_of_totals_ms"),
+        F.avg("total_latency_ms").alias("mean_of_totals_ms"),
     )

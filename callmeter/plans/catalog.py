@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -10,16 +11,20 @@ from callmeter.plans import analytics, health, history, models, rollups, streams
 MODULES = (analytics, rollups, history, topic, streams, health, usage, traces, models)
 
 
-def queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the plan modules, by name."""
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module itself defines and does not keep private, by name."""
     return {
-        name: function
-        for module in MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query, by name."""
+    return {name: query for module in MODULES for name, query in public_functions(module).items()}
+
+
 def sql_statements() -> dict[str, str]:
     """The DuckDB statement of each query that has one, by the query's name."""
     found = {

@@ -13,8 +13,8 @@ from callmeter.jobs.recovery import merge_topic
 from callmeter.operators import history
 from callmeter.operators.history import EVENT_COLUMNS
 from callmeter.plans.defaults import AGENT, CUTOFF, EARLIER_VERSION, SCAN_END, SCAN_START
-from callmeter.plans.inputs import read_schemas, read_topic_events
-from callmeter.plans.shared_sql import EVENT_METRICS, READABLE, TEN_FIELDS
+from callmeter.plans.inputs import read_topic_events, topic_schemas
+from callmeter.plans.shared_sql import READABLE, TEN_FIELDS
 from callmeter.schema import EVENT_FIELDS, columns
 from callmeter.session import work_folder
 from callmeter.sources.history_table import HistoryTable
@@ -22,7 +22,7 @@ from callmeter.sources.tables import read_events, read_table
 
 
 def _new_table(spark: SparkSession) -> HistoryTable:
-    return HistoryTable(spark, work_folder(spark, "history")).create()
+    return HistoryTable(spark, work_folder(spark, "history")).declare()
 
 
 def write_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def merge_topic_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _new_table(spark).bulk_load(read_events(spark, data_dir))
     was_stored = F.col("batch_id") <= table.last_load
     messages = read_table(spark, data_dir, "topic_messages")
-    merge_topic(messages, read_schemas(spark, data_dir), table, work_folder(spark, "quarantine"))
+    merge_topic(messages, topic_schemas(spark, data_dir), table, work_folder(spark, "quarantine"))
     return (
         table.read()
         .groupBy(utc_date(event_instant()).alias("event_date"), "agent_id")

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callmeter.operators.messages import decode, readable
-from callmeter.sources.registry import EventSchema, load_schemas
-from callmeter.sources.tables import read_table
+from callmeter.sources.registry import EventSchema, read_schemas
+from callmeter.sources.tables import read_table, table_path
 
 
-def read_schemas(spark: SparkSession, data_dir: str) -> list[EventSchema]:
+def topic_schemas(spark: SparkSession, data_dir: str) -> list[EventSchema]:
     """The topic's registered schemas, oldest first."""
-    return load_schemas(read_table(spark, data_dir, "schema_versions"))
+    return read_schemas(spark, table_path(data_dir, "schema_versions"))
 
 
 def read_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the topic's readable messages, with their place in the topic."""
     messages = read_table(spark, data_dir, "topic_messages")
-    return readable(decode(messages, read_schemas(spark, data_dir)))
+    return readable(decode(messages, topic_schemas(spark, data_dir)))

@@ -10,7 +10,7 @@ from callmeter.functions.measures import is_failure, is_success
 from callmeter.functions.utc import instant
 from callmeter.models import calls, forecast, outliers, profiles, spikes
 from callmeter.plans.defaults import CUTOFF
-from callmeter.session import materialize_with, work_folder
+from callmeter.session import materialize, work_folder
 from callmeter.sources.serving import export_json, write_serving_table
 from callmeter.sources.tables import read_events
 
@@ -60,12 +60,10 @@ def forecast_model_traffic(spark: SparkSession, data_dir: str, day: datetime = C
 
 def cluster_agents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every agent's features and usage profile. The scaling and the centres are saved."""
-    agents, count = materialize_with(profiles.agent_features(read_events(spark, data_dir)), F.count("*"))
-    if not count:
-        return agents.withColumn("cluster_id", F.lit(0))
-    model = f"{output or work_folder(spark, 'agent-profiles')}/model"
-    profiles.train_profiles(agents, model)
-    return profiles.assign_profiles(agents, model)
+    agents = materialize(profiles.agent_features(read_events(spark, data_dir)))
+    target = output or work_folder(spark, "agent-profiles")
+    model = write_serving_table(profiles.train_profiles(agents), target)
+    return profiles.assign_profiles(agents, model.read())
 
 
 def slow_call_outliers(

@@ -14,7 +14,7 @@ from callmeter.operators.messages import decode, readable
 from callmeter.operators.rollup import coarsen
 from callmeter.plans import shared_sql
 from callmeter.plans.defaults import REPLAY_SPANS, TOPIC_AS_OF
-from callmeter.plans.inputs import read_schemas
+from callmeter.plans.inputs import topic_schemas
 from callmeter.plans.shared_sql import (
     CELL_COUNT,
     EVENT_METRICS,
@@ -28,7 +28,7 @@ from callmeter.sources.history_table import HistoryTable
 from callmeter.sources.rollup_table import RollupTable
 from callmeter.sources.store import Store
 from callmeter.sources.tables import read_events, read_table, table_path
-from callmeter.streaming import agents, ingest, monitors, windows
+from callmeter.streaming import agents, api_latency, deduplicate, ingest, load_delay, windows
 from callmeter.streaming.replay import Replay, deliveries
 from callmeter.streaming.runner import DRAIN, finish
 
@@ -70,7 +70,7 @@ SELECT event_timestamp::DATE AS event_date, agent_id, {EVENT_METRICS} FROM topic
 def ingest_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole topic into a new minute rollup, and read the rollup back."""
     rollup, checkpoint = _paths(spark, "rollup", "checkpoint")
-    topic, schemas = table_path(data_dir, "topic_messages"), read_schemas(spark, data_dir)
+    topic, schemas = table_path(data_dir, "topic_messages"), topic_schemas(spark, data_dir)
     finish(ingest.ingest_rollup(spark, topic, schemas, rollup, checkpoint, DRAIN))
     return RollupTable(spark, rollup).cells()
 
@@ -82,7 +82,7 @@ SELECT * EXCLUDE (cell_mean), date_trunc('hour', minute_ts) AS event_hour FROM c
 def resume_rollup_ingest(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
     """Roll up the topic with a stop and a restart; give the stored rollup's totals per hour."""
     rollup, checkpoint = _paths(spark, "rollup", "checkpoint")
-    topic, schemas = _replay_topic(spark, data_dir), read_schemas(spark, data_dir)
+    topic, schemas = _replay_topic(spark, data_dir), topic_schemas(spark, data_dir)
     for _ in deliveries([topic], spans):
         finish(ingest.ingest_rollup(spark, topic.path, schemas, rollup, checkpoint, DRAIN))
     return coarsen(RollupTable(spark, rollup).cells(), dimensions=[])
@@ -97,7 +97,7 @@ FROM topic_events GROUP BY event_hour"""
 def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the topic into events and dead letters; give the dead letters with their reasons."""
     letters, events, checkpoint = _paths(spark, "dead-letters", "events", "checkpoint")
-    topic, schemas = table_path(data_dir, "topic_messages"), read_schemas(spark, data_dir)
+    topic, schemas = table_path(data_dir, "topic_messages"), topic_schemas(spark, data_dir)
     finish(ingest.route_dead_letters(spark, topic, schemas, events, letters, checkpoint, DRAIN))
     return Store(spark, letters).read()
 
@@ -115,7 +115,7 @@ FROM framed ANTI JOIN records USING (msg_partition, msg_offset)"""
 def stream_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = TOPIC_AS_OF) -> DataFrame:
     """The dashboard's stored headline figures, kept current while the topic is rolled up."""
     figures, rollup, checkpoint = _paths(spark, "dashboard", "rollup", "checkpoint")
-    topic, schemas = table_path(data_dir, "topic_messages"), read_schemas(spark, data_dir)
+    topic, schemas = table_path(data_dir, "topic_messages"), topic_schemas(spark, data_dir)
     finish(ingest.refresh_dashboard(spark, topic, schemas, rollup, figures, checkpoint, DRAIN, as_of))
     return Store(spark, figures).read()
 
@@ -127,9 +127,9 @@ STREAM_DASHBOARD_SQL = f"""
 def stream_deduplicate_events(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
     """The topic's events with the producer's resends removed, however far apart they arrive."""
     events, checkpoint = _paths(spark, "distinct-events", "checkpoint")
-    topic, schemas = _replay_topic(spark, data_dir), read_schemas(spark, data_dir)
+    topic, schemas = _replay_topic(spark, data_dir), topic_schemas(spark, data_dir)
     for _ in deliveries([topic], spans):
-        finish(ingest.deduplicate_events(spark, topic.path, schemas, events, checkpoint, DRAIN))
+        finish(deduplicate.deduplicate_events(spark, topic.path, schemas, events, checkpoint, DRAIN))
     return Store(spark, events).read().drop("hour")
 
 
@@ -236,12 +236,12 @@ GROUP BY agent_id, last_success_at"""
 def stream_load_delay(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
     """For every message, when its event reached the history table, or that it is overdue."""
     verdicts, checkpoint = _paths(spark, "load-delays", "checkpoint")
-    topic, schemas = _replay_topic(spark, data_dir), read_schemas(spark, data_dir)
+    topic, schemas = _replay_topic(spark, data_dir), topic_schemas(spark, data_dir)
     history = _replay(read_events(spark, data_dir), "committed_at")
     for _ in deliveries([topic, history], spans):
         sent = readable(decode(topic.stream(), schemas))
-        finish(monitors.watch_load_delay(sent, history.stream(), verdicts, checkpoint, DRAIN))
-    return monitors.read_load_delays(spark, verdicts)
+        finish(load_delay.watch_load_delay(sent, history.stream(), verdicts, checkpoint, DRAIN))
+    return load_delay.read_load_delays(spark, verdicts)
 
 
 STREAM_LOAD_DELAY_SQL = f"""{READABLE}
@@ -258,8 +258,8 @@ GROUP BY msg_partition, msg_offset, msg_timestamp"""
 def approx_api_latency_stream(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
     """Live estimates of the services' p95 and p99 latency per hour."""
     hours, checkpoint = _paths(spark, "api-latency", "checkpoint")
-    requests = read_table(spark, data_dir, "api_requests").select(*monitors.REQUEST_INPUT)
+    requests = read_table(spark, data_dir, "api_requests").select(*api_latency.REQUEST_INPUT)
     log = _replay(requests, "requested_at")
     for _ in deliveries([log], spans):
-        finish(monitors.watch_api_latency(log.stream(), hours, checkpoint, DRAIN))
+        finish(api_latency.watch_api_latency(log.stream(), hours, checkpoint, DRAIN))
     return Store(spark, hours).read().drop("request_date", "latency_sketch")

@@ -10,7 +10,7 @@ from callmeter.jobs.publish import publish_records
 from callmeter.jobs.recovery import retry_dead_letters
 from callmeter.operators import messages, topic_audit, validation
 from callmeter.plans.defaults import CUTOFF
-from callmeter.plans.inputs import read_schemas, read_topic_events
+from callmeter.plans.inputs import read_topic_events, topic_schemas
 from callmeter.plans.shared_sql import READABLE, RECORD_PROBLEMS, TEN_FIELDS
 from callmeter.schema import EVENT_FIELDS, MESSAGE_POSITION
 from callmeter.session import work_folder
@@ -65,7 +65,7 @@ FROM topic_events"""
 
 def encode_history_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as framed messages of the newest schema, to refill a topic or feed a consumer."""
-    encoded = messages.encode(read_events(spark, data_dir), read_schemas(spark, data_dir)[-1])
+    encoded = messages.encode(read_events(spark, data_dir), topic_schemas(spark, data_dir)[-1])
     return encoded.select("msg_key", "msg_value", F.col("event_timestamp").alias("msg_timestamp"))
 
 
@@ -96,7 +96,7 @@ WHERE schema_id IS NULL OR schema_id IN (
 
 def schema_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """A schema rollout by day: messages and agents per version, and who ends the day on each."""
-    schemas = read_schemas(spark, data_dir)
+    schemas = topic_schemas(spark, data_dir)
     decoded = messages.decode(read_table(spark, data_dir, "topic_messages"), schemas)
     return topic_audit.schema_adoption(messages.readable(decoded), schemas)
 

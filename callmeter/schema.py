@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -45,6 +46,27 @@ HISTORY = columns(
     committed_at=TimestampType(),
 )
 
+DIMENSIONS = ("agent_id", "task_id", "trace_id", "model", "tool", "status")
+
+MINUTE_ROLLUP = columns(
+    minute_ts=TimestampType(),
+    **dict.fromkeys(DIMENSIONS, StringType()),
+    event_count=LongType(),
+    total_latency_ms=LongType(),
+    total_input_tokens=LongType(),
+    total_output_tokens=LongType(),
+)
+
+HEADLINE_FIGURES = columns(
+    total_events=LongType(),
+    total_errors=LongType(),
+    error_rate_pct=DoubleType(),
+    error_rate_24h_pct=DoubleType(),
+    error_trend=StringType(),
+    avg_latency_ms=LongType(),
+    models_tracked=LongType(),
+)
+
 MESSAGE = columns(
     msg_key=BinaryType(),
     msg_value=BinaryType(),

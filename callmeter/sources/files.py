@@ -9,7 +9,9 @@ class Directory:
     """A directory on a Hadoop file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._array_utils = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._fs.makeQualified(root).toString()
@@ -29,7 +31,11 @@ class Directory:
         """The sorted names in a folder that start with `prefix`; none if the folder is absent."""
         if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._at(folder)))
+        # The paths are fetched as one text, "{a,b}", because each would cost several JVM calls.
+        parent = self._at(folder)
+        paths = self._file_util.stat2Paths(self._fs.listStatus(parent))
+        listing = self._array_utils.toString(paths)[1:-1]
+        names = f",{listing}".split(f",{parent}/")[1:]
         return sorted(name for name in names if name.startswith(prefix))
 
     def read_text(self, name: str) -> str:

@@ -3,7 +3,7 @@
 from datetime import UTC, datetime
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
@@ -14,7 +14,7 @@ from callmeter.sources.store import Step, Store, chunk_of
 
 AGENT_BUCKETS = 32
 
-_LAYOUT = columns(event_date=DateType(), agent_bucket=IntegerType())
+LAYOUT = columns(event_date=DateType(), agent_bucket=IntegerType())
 _FILE = columns(write=StringType(), length=LongType())
 
 
@@ -33,12 +33,9 @@ def with_layout(events: DataFrame) -> DataFrame:
 class HistoryTable(Store):
     """Events stamped with the load that added them: `batch_id` and `committed_at`."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _LAYOUT.names, sort_by=("agent_id", "event_time"))
-
-    def create(self, schema: StructType = HISTORY) -> Self:
-        """Declare the table if it is absent. Stored rows and added columns are left alone."""
-        return super().create(StructType([*schema, *_LAYOUT]))
+    def declare(self) -> Self:
+        """Create the table if it is absent. Stored rows and added columns are left alone."""
+        return self.create(StructType([*HISTORY, *LAYOUT]), LAYOUT.names, sort_by=["agent_id"])
 
     @property
     def last_load(self) -> int:
@@ -89,11 +86,11 @@ class HistoryTable(Store):
         files = self._load(
             self.spark.read.format("binaryFile"),
             self.folders() if folders is None else folders,
-            StructType([*_FILE, *_LAYOUT]),
+            StructType([*_FILE, *LAYOUT]),
         )
         day = F.col("event_date").cast("string")
         return files.select(
             F.format_string("write=%s/event_date=%s", "write", day).alias("folder"),
-            *(F.col(column.name).cast(column.dataType) for column in _LAYOUT),
+            *(F.col(column.name).cast(column.dataType) for column in LAYOUT),
             F.col("length").alias("file_bytes"),
         )

@@ -3,10 +3,10 @@
 import json
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from callmeter.functions.avro import PRIMITIVES, Field
-from callmeter.schema import EVENT
+from callmeter.schema import EVENT, SCHEMA_VERSION
 
 # Every decoding task is sent all schemas, so their number must stay small.
 MAX_SCHEMAS = 10_000
@@ -66,3 +66,8 @@ def load_schemas(schema_versions: DataFrame) -> list[EventSchema]:
         EventSchema(schema_id, version, record_fields(text))
         for version, schema_id, text in sorted(rows)
     ]
+
+
+def read_schemas(spark: SparkSession, path: str) -> list[EventSchema]:
+    """The schemas of the `schema_versions` table at a path, oldest first."""
+    return load_schemas(spark.read.schema(SCHEMA_VERSION).parquet(path))

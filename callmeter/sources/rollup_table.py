@@ -5,7 +5,7 @@ from collections.abc import Collection
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from callmeter.functions.utc import HOUR, as_utc, floor_time, hour_label
@@ -32,20 +32,16 @@ class RollupTable(Store):
     pieces, and `consolidate` writes them back as one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, partition_by=["hour"], sort_by=["minute_ts"])
-
-    def create(self, schema: StructType) -> Self:
-        """Declare the rollup if it is absent. An existing one must have the same dimensions."""
-        super().create(StructType([*schema, StructField("hour", StringType())]))
-        if extra := set(self.schema.names) - {*schema.names, "hour"}:
+    def declare(self, cells: StructType) -> Self:
+        """Create a rollup of such cells if it is absent. An existing one must have their columns."""
+        self.create(StructType([*cells, StructField("hour", StringType())]), partition_by=["hour"])
+        if extra := set(self.schema.names) - {*cells.names, "hour"}:
             raise ValueError(f"{self.path} is a rollup that also has {sorted(extra)}")
         return self
 
-    def add(self, rollup: DataFrame, step: Step | None = None, **marks: int) -> Self:
+    def add(self, rollup: DataFrame, step: Step | None = None, **marks: int) -> None:
         """Add the figures of a rollup, which has one row per cell, to those stored."""
         self.append(with_hour(rollup), step, **marks)
-        return self
 
     def cells(self, since: datetime | None = None) -> DataFrame:
         """One row per cell, with its `event_hour`. Hours before that of `since` are not read."""
@@ -65,6 +61,6 @@ class RollupTable(Store):
 
 def write_rollup(rollup: DataFrame, target: str) -> RollupTable:
     """Store a rollup in hourly chunks, in place of whatever rollup was at `target`."""
-    table = RollupTable(rollup.sparkSession, target).create(rollup.schema)
+    table = RollupTable(rollup.sparkSession, target).declare(rollup.schema)
     table.overwrite(with_hour(rollup))
     return table

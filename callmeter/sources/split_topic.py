@@ -20,7 +20,7 @@ class SplitTopic:
 
     def __init__(self, spark: SparkSession, events: str, letters: str):
         first_columns = StructType([*EVENT, StructField("event_date", DateType())])
-        self.events = Store(spark, events, partition_by=["event_date"]).create(first_columns)
+        self.events = Store(spark, events).create(first_columns, partition_by=["event_date"])
         self.letters = Store(spark, letters).create(DEAD_LETTER)
 
     def add(self, decoded: DataFrame, step: Step | None = None) -> None:

@@ -38,6 +38,8 @@ class Step(NamedTuple):
 @dataclass
 class _Contents:
     schema: dict
+    partition_by: list[str]
+    sort_by: list[str]
     number: int = 0
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
@@ -49,30 +51,27 @@ def chunk_of(folder: str) -> str:
 
 
 class Store:
-    """A stored table. The values of its first partition column are called its chunks."""
+    """A stored table. The values of its first partition column are called its chunks.
+
+    Chunks are days, hours or buckets, so lists of them stay small however many rows there are.
+    """
 
     file_format = "parquet"
     write_options: Mapping[str, str] = {}
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.partition_by = tuple(partition_by)
-        self.sort_by = tuple(sort_by)
         self._directory = Directory(spark, path)
         self.path = self._directory.path
         self._made_here: set[str] = set()
         self._replaced_at: dict[str, float] = {}
 
-    def create(self, schema: StructType) -> Self:
+    def create(
+        self, schema: StructType, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> Self:
         """Declare the table if it is absent. An existing one must have the declared columns."""
         if not self._directory.names("_contents"):
-            self._publish(_Contents(schema.toNullable().jsonValue()))
+            self._publish(_Contents(schema.toNullable().jsonValue(), [*partition_by], [*sort_by]))
         elif missing := set(schema.names) - set(self.schema.names):
             raise ValueError(f"{self.path} exists without the columns {sorted(missing)}")
         return self
@@ -111,23 +110,29 @@ class Store:
 
     def folders_touched_by(self, rows: DataFrame) -> list[str]:
         """The stored folders of the chunks that `rows` fall into."""
-        if not self.folders():
+        contents = self._contents()
+        if not contents.folders:
             return []
-        chunks = rows.select(self.partition_by[0]).distinct()
-        return self.folders({chunk for (chunk,) in chunks.select(chunks[0].cast("string")).collect()})
+        chunk = F.col(contents.partition_by[0])
+        chunks = rows.select(chunk).distinct().select(chunk.cast("string")).collect()
+        return self.folders({text for (text,) in chunks})
 
     def leftovers(self) -> list[str]:
         """Paths of replaced or unfinished writes. They may be deleted while no job is running."""
-        listed = set(self.folders())
-        writes = self._directory.names(prefix="write=")
-        written = (folder for write in writes for folder in self._folders_in(write) or [write])
-        return [f"{self.path}/{folder}" for folder in written if folder not in listed]
+        contents = self._contents()
+        written = {
+            folder
+            for write in self._directory.names(prefix="write=")
+            for folder in self._folders_in(write, contents) or [write]
+        }
+        return [f"{self.path}/{folder}" for folder in sorted(written - set(contents.folders))]
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The table's rows as of now, or those in some of its folders."""
-        schema = self.schema
+        contents = self._contents()
+        schema = StructType.fromJson(contents.schema)
         reader = self.spark.read.format(self.file_format).schema(schema)
-        return self._load(reader, self.folders() if folders is None else folders, schema)
+        return self._load(reader, contents.folders if folders is None else folders, schema)
 
     def append(self, rows: DataFrame, step: Step | None = None, **marks: int) -> None:
         """Add rows, unless `step` has been applied before."""
@@ -138,64 +143,66 @@ class Store:
         self.replace(self.folders(), rows, step)
 
     def replace(
-        self, folders: Collection[str], rows: DataFrame, step: Step | None = None, **marks: int
+        self,
+        folders: Collection[str],
+        rows: DataFrame,
+        step: Step | None = None,
+        *,
+        rebalance: bool = True,
+        **marks: int,
     ) -> None:
         """Put `rows` in the place of some folders, unless `step` has been applied before.
 
-        Rows are shuffled by partition, which keeps files few. Adaptive execution spreads an
-        oversized partition over several tasks.
+        Unless `rebalance` is off, the rows of a partitioned table are shuffled by partition, which
+        keeps files few, and adaptive execution splits a hot partition over several tasks.
         """
         if self.has_applied(step):
             return
-        if step:
-            marks[step.job] = step.number
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        self.replace_as_arranged(folders, rows, marks)
-
-    def replace_as_arranged(
-        self, folders: Collection[str], rows: DataFrame, marks: Mapping[str, int] = {}
-    ) -> None:
-        """Like `replace`, for rows that the caller has already dealt out to the writing tasks."""
-        written = self._write(rows)
-        contents = self._contents()
-        replaced = set(folders)
+        written = self._write(rows, rebalance)
+        contents, replaced = self._contents(), set(folders)
         if not replaced <= set(contents.folders):
             raise RuntimeError(f"another job has replaced the same rows of {self.path}")
         contents.folders = [name for name in contents.folders if name not in replaced] + written
         contents.marks.update(marks)
+        if step:
+            contents.marks[step.job] = step.number
         self._publish(contents)
         self._retire(replaced)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
+        contents, name = self._contents(), f"write=w{uuid.uuid4().hex}"
+        rows = rows.to(StructType.fromJson(contents.schema))
         # Unlike the default type, microsecond timestamps get statistics that scans can skip by.
         options = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-        rows = rows.to(self.schema)
-        if self.partition_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        if contents.partition_by and rebalance:
+            rows = rows.hint("rebalance", *contents.partition_by)
             # A small write spends its time opening files, so it should not shrink to one task.
             options["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
+        if contents.sort_by:
+            rows = rows.sortWithinPartitions(*contents.partition_by, *contents.sort_by)
         with settings(rows.sparkSession, options):
             writer = rows.write.format(self.file_format).options(**self.write_options)
-            writer.partitionBy(*self.partition_by).save(f"{self.path}/{name}")
-        folders = self._folders_in(name)
+            writer.partitionBy(*contents.partition_by).save(f"{self.path}/{name}")
+        folders = self._folders_in(name, contents)
         self._made_here.update(folders)
+        if not folders:
+            self._directory.remove(name)
         return folders
 
-    def _folders_in(self, write: str) -> list[str]:
-        if not self.partition_by:
+    def _folders_in(self, write: str, contents: _Contents) -> list[str]:
+        if not contents.partition_by:
             return [write]
-        chunks = self._directory.names(write, prefix=f"{self.partition_by[0]}=")
+        chunks = self._directory.names(write, prefix=f"{contents.partition_by[0]}=")
         return [f"{write}/{chunk}" for chunk in chunks]
 
     def _load(self, reader: DataFrameReader, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        cores = self.spark.sparkContext.defaultParallelism
-        with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        # Left to itself, Spark would list each folder in a task of its own.
+        tasks = self.spark.sparkContext.defaultParallelism
+        with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
             return reader.option("basePath", self.path).load(paths).select(*schema.names)
 
     def _contents(self) -> _Contents:
@@ -220,3 +227,6 @@ class Store:
             if now - replaced_at >= READER_GRACE_SECONDS:
                 self._directory.remove(name)
                 del self._replaced_at[name]
+                write, _, chunk = name.partition("/")
+                if "=" in chunk and not self._directory.names(write, prefix=chunk.partition("=")[0]):
+                    self._directory.remove(write)

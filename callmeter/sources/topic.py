@@ -63,10 +63,11 @@ def send_to_kafka(messages: DataFrame, location: str) -> None:
     to_kafka_rows(messages).write.format("kafka").options(**options).save()
 
 
-def read_file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_file_stream(spark: SparkSession, path: str, schema: StructType, **options: bool) -> DataFrame:
     """The Parquet files at a path, present and future, as a stream that starts with the oldest."""
     reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(path)
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, **options)
+    return reader.parquet(path)
 
 
 def read_message_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -74,10 +75,7 @@ def read_message_stream(spark: SparkSession, source: str) -> DataFrame:
     if is_kafka(source):
         reader = spark.readStream.format("kafka").options(**kafka_source_options(source))
         return from_kafka_rows(reader.load())
-    reader = spark.readStream.schema(MESSAGE).options(
-        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, ignoreMissingFiles=True
-    )
-    return reader.parquet(source)
+    return read_file_stream(spark, source, MESSAGE, ignoreMissingFiles=True)
 
 
 def read_messages(spark: SparkSession, source: str) -> DataFrame:
@@ -101,10 +99,16 @@ class Inbox:
         """The names of the deliveries so far, oldest first."""
         return self._directory.names(prefix="delivery-")
 
-    def deliver(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write rows under a name that readers skip, then reveal them with one rename."""
+    @property
+    def last_number(self) -> int | None:
+        """The number of the newest delivery, if there is one."""
         earlier = self.deliveries()
-        number = int(earlier[-1].removeprefix("delivery-")) + 1 if earlier else 0
+        return int(earlier[-1].removeprefix("delivery-")) if earlier else None
+
+    def deliver(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Write rows under a name that readers skip, then reveal them with one rename."""
+        if number is None:
+            number = (self.last_number or 0) + 1
         draft = f"_draft-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{draft}")
         self._directory.rename(draft, f"delivery-{number:012d}")

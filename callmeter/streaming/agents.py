@@ -46,8 +46,8 @@ def track_sessions(
     days in which a session changed are rewritten.
     """
     events = events.select(*SESSION_INPUT)
-    table = Store(events.sparkSession, target, partition_by=["end_date"])
-    table.create(_with_end_date(session_pieces(events)).schema)
+    table = Store(events.sparkSession, target)
+    table.create(_with_end_date(session_pieces(events)).schema, partition_by=["end_date"])
 
     def merge_batch(batch: DataFrame, step: Step) -> None:
         if table.has_applied(step):
@@ -115,7 +115,7 @@ def track_state(
     buckets of agents in the batch are rewritten.
     """
     spark, events = events.sparkSession, events.select(*STATE_INPUT)
-    table = Store(spark, target, partition_by=["agent_bucket"]).create(_STATE)
+    table = Store(spark, target).create(_STATE, partition_by=["agent_bucket"])
     failures = Store(spark, f"{checkpoint}/open-failures").create(_failure_times(events).schema)
 
     def upsert(batch: DataFrame, step: Step) -> None:

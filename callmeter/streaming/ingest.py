@@ -1,4 +1,4 @@
-"""The consumers of the topic: history, rollup, dashboard, dead-letter routing and deduplication."""
+"""The consumers of the topic: history, rollup, dashboard and dead-letter routing."""
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callmeter.functions.utc import HOUR, MINUTE, hour_label
+from callmeter.functions.utc import MINUTE
+from callmeter.jobs.recovery import insert_missing, quarantine_unseen
 from callmeter.operators.analytics import REPORT_LOOKBACK
 from callmeter.operators.dashboard import kpis
-from callmeter.operators.joins import join_on
 from callmeter.operators.messages import dead_letters, decode, decode_as, readable
-from callmeter.operators.rollup import DIMENSIONS, roll_up
-from callmeter.schema import DEAD_LETTER, EVENT_FIELDS, MESSAGE_POSITION
+from callmeter.operators.rollup import roll_up
+from callmeter.schema import DEAD_LETTER, DIMENSIONS, EVENT_FIELDS, HEADLINE_FIGURES, MESSAGE_POSITION, MINUTE_ROLLUP
 from callmeter.session import cached
 from callmeter.sources.history_table import HistoryTable
 from callmeter.sources.registry import EventSchema
@@ -21,7 +21,7 @@ from callmeter.sources.rollup_table import RollupTable
 from callmeter.sources.split_topic import SplitTopic
 from callmeter.sources.store import Step, Store
 from callmeter.sources.topic import read_message_stream
-from callmeter.streaming.runner import LIVE, Trigger, start
+from callmeter.streaming.runner import DRAIN, LIVE, Trigger, start
 
 # The rollup's hours are rewritten in one piece after this many batches: hourly when live.
 CONSOLIDATE_EVERY = 120
@@ -45,7 +45,7 @@ def ingest_history(
     Every valid record is stored, whatever its header says, and resent, late and future events too.
     Other messages go to `quarantine`, or with `strict` stop the job before their batch is stored.
     """
-    history = HistoryTable(spark, table).create()
+    history = HistoryTable(spark, table).declare()
     rejects = Store(spark, quarantine).create(DEAD_LETTER)
 
     def store_load(batch: DataFrame, step: Step) -> None:
@@ -65,6 +65,25 @@ def ingest_history(
     return start(decoded, store_load, [history, rejects], checkpoint, trigger)
 
 
+def rejoin_history(
+    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str
+) -> StreamingQuery:
+    """Replace a lost checkpoint: drain the topic under a new one, storing only what is missing.
+
+    When this has finished, `ingest_history` carries on from the new checkpoint.
+    """
+    history = HistoryTable(spark, table).declare()
+    rejects = Store(spark, quarantine).create(DEAD_LETTER)
+
+    def store_missing(batch: DataFrame, step: Step) -> None:
+        with cached(batch) as decoded:
+            quarantine_unseen(dead_letters(decoded), rejects, step)
+            insert_missing(readable(decoded), history, step)
+
+    decoded = decode_as(read_message_stream(spark, source))
+    return start(decoded, store_missing, [], checkpoint, DRAIN)
+
+
 def ingest_rollup(
     spark: SparkSession,
     source: str,
@@ -74,18 +93,16 @@ def ingest_rollup(
     trigger: Trigger = LIVE,
     dimensions: Sequence[str] = DIMENSIONS,
     grain: timedelta = MINUTE,
-    after_batch: Callable[[RollupTable], None] | None = None,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Keep a rollup of the topic current. Unreadable messages are counted in `skipped_messages`.
 
     The job holds no state and has no watermark, so no event is too late: with near-unique
     dimensions a streaming aggregation would have to keep about one state row per event.
     """
-    if HOUR % grain:
-        raise ValueError("the grain must divide an hour, so that no cell spans two chunks")
     decoded = decode(read_message_stream(spark, source), schemas)
     decoded = decoded.select(*dict.fromkeys([*EVENT_FIELDS, *dimensions]), "reason")
-    table = RollupTable(spark, target).create(roll_up(readable(decoded), dimensions, grain).schema)
+    table = RollupTable(spark, target).declare(roll_up(readable(decoded), dimensions, grain).schema)
 
     def add_batch(batch: DataFrame, step: Step) -> None:
         with cached(batch):
@@ -94,7 +111,7 @@ def ingest_rollup(
         if (step.number + 1) % CONSOLIDATE_EVERY == 0:
             table.consolidate()
         if after_batch:
-            after_batch(table)
+            after_batch()
 
     return start(decoded, add_batch, [table], checkpoint, trigger)
 
@@ -113,13 +130,15 @@ def refresh_dashboard(
 
     Without `as_of`, each refresh looks back from its own time. It reads only the last day's chunks.
     """
-    figures = Store(spark, target)
+    table = RollupTable(spark, rollup).declare(MINUTE_ROLLUP)
+    figures = Store(spark, target).create(HEADLINE_FIGURES)
 
-    def refresh(table: RollupTable) -> None:
+    def refresh() -> None:
         moment = as_of or datetime.now(UTC)
-        row = kpis(table.cells(since=moment - REPORT_LOOKBACK), moment)
-        figures.create(row.schema).overwrite(row)
+        figures.overwrite(kpis(table.cells(since=moment - REPORT_LOOKBACK), moment))
 
+    if not figures.folders():
+        refresh()
     return ingest_rollup(spark, source, schemas, rollup, checkpoint, trigger, after_batch=refresh)
 
 
@@ -136,35 +155,3 @@ def route_dead_letters(
     decoded = decode(read_message_stream(spark, source), schemas)
     split = SplitTopic(spark, events, letters)
     return start(decoded, split.add, [split.events, split.letters], checkpoint, trigger)
-
-
-def deduplicate_events(
-    spark: SparkSession,
-    source: str,
-    schemas: Sequence[EventSchema],
-    target: str,
-    checkpoint: str,
-    trigger: Trigger = LIVE,
-) -> StreamingQuery:
-    """Store each distinct event in the batch where it first arrives; count `copies_removed`.
-
-    The output itself is the memory of what has been seen, so copies may arrive any time apart
-    without the executors holding state. Copies share their event time, so a batch is compared only
-    with the stored hours that it has events in.
-    """
-    events = readable(decode(read_message_stream(spark, source), schemas))
-    events = events.select(*EVENT_FIELDS, hour_label("event_timestamp").alias("hour"))
-    output = Store(spark, target, ["hour"], sort_by=["event_time"]).create(events.schema)
-
-    def keep_first_copies(batch: DataFrame, step: Step) -> None:
-        with cached(batch), cached(first_arrivals(batch, output, EVENT_FIELDS)) as fresh:
-            removed = output.marks.get("copies_removed", 0) + batch.count() - fresh.count()
-            output.append(fresh, step, copies_removed=removed)
-
-    return start(events, keep_first_copies, [output], checkpoint, trigger)
-
-
-def first_arrivals(batch: DataFrame, seen: Store, keys: Sequence[str]) -> DataFrame:
-    """The batch's distinct rows whose keys are not yet in their chunk of the store."""
-    stored = seen.read(seen.folders_touched_by(batch)).select(*keys)
-    return join_on(batch.distinct(), stored, keys, "left_anti")

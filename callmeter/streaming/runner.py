@@ -38,12 +38,17 @@ def start(
     trigger: Trigger,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream that calls `apply` with each micro-batch and its step."""
+    """Start a stream that calls `apply` with each micro-batch and its step.
+
+    It refuses to run if the `outputs` were filled under another checkpoint or are ahead of this one.
+    """
     job = _job_name(Directory(stream.sparkSession, checkpoint))
+    reached = 0
     for output in outputs:
-        if any(name.startswith(_STREAM) and name != job for name in output.marks):
+        marks = output.marks
+        if job not in marks and any(name.startswith(_STREAM) for name in marks):
             raise CheckpointMismatch(f"{output.path} was filled under another checkpoint")
-    reached = max(output.marks.get(job, 0) for output in outputs)
+        reached = max(reached, marks.get(job, 0))
 
     def handle(batch: DataFrame, number: int) -> None:
         if number < reached:

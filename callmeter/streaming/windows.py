@@ -53,7 +53,7 @@ def bounded_rollup(
         .withColumn("minute_ts", F.col("window.start"))
         .select(*keys, *METRICS)
     )
-    rollup = RollupTable(spark, target).create(cells.schema)
+    rollup = RollupTable(spark, target).declare(cells.schema)
     strays = Store(spark, set_aside).create(history.schema)
 
     def store_cells(changed: DataFrame, step: Step) -> None:
@@ -77,7 +77,7 @@ def error_rate_alerts(
     events count however late; the state grows by only 96 rows per model and day.
     """
     rates = sliding_failure_rates(events).withColumn("window_date", utc_date("window_start"))
-    alerts = Store(events.sparkSession, target, partition_by=["window_date"]).create(rates.schema)
+    alerts = Store(events.sparkSession, target).create(rates.schema, partition_by=["window_date"])
 
     def raise_and_withdraw(changed: DataFrame, step: Step) -> None:
         _upsert(alerts, changed, ["window_start", "model"], changed.where(above_error_threshold()), step)

@@ -1,11 +1,15 @@
 """The Spark session and the data folders that the tests share."""
 
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from callmeter.session import build_session
+from callmeter.sources.store import Store
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +40,36 @@ def data_root() -> Path:
 def data_dir(data_root) -> str:
     """The tables that queries are checked on."""
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """Small tables full of ties, extremes and damage."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    """The sample tables, then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def crash_after(monkeypatch):
+    """A context in which the job dies right after its n-th finished write, and is expected to."""
+
+    @contextmanager
+    def crashing(writes: int):
+        finished = itertools.count(1)
+        replace = Store.replace
+
+        def replace_then_crash(*arguments, **options):
+            replace(*arguments, **options)
+            if next(finished) >= writes:
+                raise OSError("simulated crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(Store, "replace", replace_then_crash)
+            yield
+
+    return crashing

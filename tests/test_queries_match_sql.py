@@ -3,6 +3,7 @@
 import pytest
 
 from callmeter.plans import catalog
+from tests.builders import write_tables
 from tests.compare import assert_matches_sql
 
 QUERIES = catalog.queries()
@@ -10,5 +11,25 @@ STATEMENTS = catalog.sql_statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_its_statement(spark, any_dir, name):
+    assert_matches_sql(QUERIES[name](spark, any_dir), any_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dashboard_kpis",
+        "stream_dashboard",
+        "late_event_profile",
+        "failure_rates_by_model_and_tool",
+        "rollup_ratio_by_dimensions",
+        "consumer_lag",
+        "expire_history",
+        "upsert_agent_daily_totals",
+        "run_end_to_end",
+        "agent_outage_reach",
+    ],
+)
+def test_query_matches_its_statement_on_empty_tables(spark, tmp_path, name):
+    empty = write_tables(tmp_path)
+    assert_matches_sql(QUERIES[name](spark, empty), empty, STATEMENTS[name])
