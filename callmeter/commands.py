@@ -233,9 +233,10 @@ def rebuild_hours(
     return "\n".join(rollup_upkeep.rebuild_hours(stale, events, loaded_after, grain_minutes * MINUTE))
 
 
-def consolidate_rollup(spark: SparkSession, rollup: str) -> None:
-    """Rewrite each hour of a rollup that is stored in several pieces as one."""
-    RollupTable(spark, rollup).consolidate()
+def consolidate(spark: SparkSession, table: str) -> None:
+    """Rewrite as one each chunk of a rollup or other table that batches have left in pieces."""
+    store = Store(spark, table)
+    (RollupTable(spark, table) if {"minute_ts", "hour"} <= set(store.schema.names) else store).consolidate()
 
 
 def upsert_daily_totals(spark: SparkSession, table: str, target: str, through: date | None = None) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from callmeter.operators.messages import encode
 from callmeter.operators.ordered import with_running
 from callmeter.operators.validation import is_valid, rejected_records
+from callmeter.session import materialize_with
 from callmeter.sources.registry import FIRST_SCHEMA, EventSchema
 from callmeter.sources.store import Store
 from callmeter.sources.topic import FileTopic, is_kafka, send_to_kafka
@@ -43,55 +44,50 @@ def publish_records(
     `record_id` rises with arrival, so a run takes only the records above the last one handled and
     a rerun adds nothing. The quarantine is written last and notes that id. A file topic shows by
     itself what it holds, so it gets each record exactly once even if a run fails in between; a
-    Kafka topic then gets that run's records again.
+    Kafka topic then gets that run's records again, and orders them as they reach the broker.
     """
     spark = records.sparkSession
     file_topic = None if is_kafka(topic) else FileTopic(spark, topic)
     rejects = Store(spark, quarantine).create(rejected_records(records, schema).schema)
     new = _after(records, rejects.marks.get("last_record_id"))
-    valid = is_valid(records, schema)
-    delivered, rejected, last_id = new.agg(F.count_if(valid), F.count_if(~valid), F.max("record_id")).first()
-
-    if delivered:
-        messages = encode(new.where(valid), schema).select(
-            "record_id",
-            "msg_key",
-            "msg_value",
-            topic_partition(F.col("msg_key"), partitions).alias("msg_partition"),
-        )
-        if file_topic:
-            _append_to_files(messages, file_topic, partitions)
-        else:
-            send_to_kafka(messages, topic)
-    if last_id is not None:
-        rejects.append(rejected_records(new, schema).hint("rebalance"), last_record_id=last_id)
-    log.info("%s: %d records delivered, %d rejected", topic, delivered, rejected)
-    return Delivery(delivered, rejected)
+    invalid, rejected = materialize_with(rejected_records(new, schema), F.count("*"))
+    count, last_id = new.agg(F.count("*"), F.max("record_id")).first()
+
+    if count > rejected and file_topic:
+        _append_to_files(new, file_topic, schema, partitions)
+    elif count > rejected:
+        send_to_kafka(_messages(new, schema, partitions), topic)
+    if count:
+        rejects.append(invalid, last_record_id=last_id)
+    log.info("%s: %d records delivered, %d rejected", topic, count - rejected, rejected)
+    return Delivery(count - rejected, rejected)
 
 
 def _after(rows: DataFrame, record_id: int | None) -> DataFrame:
     return rows if record_id is None else rows.where(F.col("record_id") > record_id)
 
 
-def _append_to_files(messages: DataFrame, topic: FileTopic, partitions: int) -> None:
+def _messages(records: DataFrame, schema: EventSchema, partitions: int) -> DataFrame:
+    encoded = encode(records.where(is_valid(records, schema)), schema)
+    return encoded.withColumn("msg_partition", topic_partition(F.col("msg_key"), partitions))
+
+
+def _append_to_files(records: DataFrame, topic: FileTopic, schema: EventSchema, partitions: int) -> None:
     """Give the messages their partitions' next offsets, in `record_id` order, and write them.
 
     They are numbered in ranges of ids of about equal size, so all cores share even one partition.
     """
-    spark = messages.sparkSession
     heads = topic.heads()
-    unsent = _after(messages, max((record_id for _, record_id in heads.values()), default=None))
+    unsent = _after(records, max((head.record_id for head in heads.values()), default=None))
     if heads and unsent.isEmpty():
         return
 
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = QuantileDiscretizer(
-        inputCol="record_id",
-        outputCol="id_range",
-        numBuckets=4 * int(spark.conf.get("spark.sql.shuffle.partitions")),
-        relativeError=1e-4,
+        inputCol="record_id", outputCol="id_range", numBuckets=4 * tasks, relativeError=0.1 / tasks
     ).fit(unsent)
-    ranged = ranges.transform(unsent).withColumn("one", F.lit(1))
-    numbered = with_running(ranged, ["msg_partition"], "record_id", F.col("id_range"), place=(F.sum, "one"))
-    last_offsets = [heads[partition][0] if partition in heads else -1 for partition in range(partitions)]
+    messages = _messages(ranges.transform(unsent), schema, partitions).withColumn("one", F.lit(1))
+    numbered = with_running(messages, ["msg_partition"], "record_id", F.col("id_range"), place=(F.sum, "one"))
+    last_offsets = [heads[number].offset if number in heads else -1 for number in range(partitions)]
     offset = F.lit(last_offsets)[F.col("msg_partition")] + F.col("place")
     topic.publish(numbered.withColumns({"msg_offset": offset, "msg_timestamp": F.current_timestamp()}))

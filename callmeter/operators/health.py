@@ -1,6 +1,8 @@
 """Health of the platform: consumer lag, throughput, ingestion lag, service latency, failed writes."""
 
+import math
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,7 @@ from callmeter.operators.percentiles import TAIL, exact_percentiles
 from callmeter.schema import OFFSET_COMMIT
 
 LATENESS_CHOICES_MINUTES = (1, 10, 60, 360, 1440)
-RATE_MINUTES = 5
+RATE_SPAN = 5 * MINUTE
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -87,28 +89,29 @@ def consumer_lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def event_throughput(events: DataFrame) -> DataFrame:
-    """Events per second in each non-empty minute, its busiest second, and a five-minute rate.
+def event_throughput(events: DataFrame, grain: timedelta = MINUTE) -> DataFrame:
+    """Events per second in each non-empty period, its busiest second, and a five-minute rate.
 
-    Each minute's count is handed on to the minutes that follow it, which needs no global order.
+    `minute_ts` is the start of the period, whatever the grain. Each period's count is handed on to
+    those that follow within the rate's span, which needs no global order.
     """
-    minutes = (
+    periods = (
         events.groupBy(floor_time("event_timestamp", SECOND).alias("second"))
         .agg(F.count("*").alias("events"))
-        .groupBy(floor_time("second", MINUTE).alias("minute"))
+        .groupBy(floor_time("second", grain).alias("start"))
         .agg(F.max("events").alias("peak"), *sums("events"))
     )
-    following = F.array(*(shifted("minute", ahead * MINUTE) for ahead in range(RATE_MINUTES)))
+    rate_periods = math.ceil(RATE_SPAN / grain)
+    following = F.array(*(shifted("start", ahead * grain) for ahead in range(rate_periods)))
     own = F.col("ahead") == 0
-    own_events = sum_where(own, "events")
     return (
-        minutes.select("events", "peak", F.posexplode(following).alias("ahead", "minute_ts"))
+        periods.select("events", "peak", F.posexplode(following).alias("ahead", "minute_ts"))
         .groupBy("minute_ts")
         .agg(
-            own_events.alias("event_count"),
-            (own_events / (MINUTE // SECOND)).alias("events_per_second"),
+            sum_where(own, "events").alias("event_count"),
+            (sum_where(own, "events") / (grain / SECOND)).alias("events_per_second"),
             sum_where(own, "peak").alias("peak_second_events"),
-            (F.sum("events") / (RATE_MINUTES * MINUTE // SECOND)).alias("rate_5m"),
+            (F.sum("events") / (rate_periods * grain / SECOND)).alias("rate_5m"),
         )
         .where(F.col("event_count") > 0)
     )
@@ -181,12 +184,12 @@ def api_latency_percentiles(requests: DataFrame) -> DataFrame:
     return percentiles.withColumnsRenamed({"row_count": "requests", "value_count": "timed_requests"})
 
 
-def write_failures(attempts: DataFrame) -> DataFrame:
-    """Failed writes and their share per hour. An attempt without a logged outcome is no failure."""
+def write_failures(attempts: DataFrame, grain: timedelta = HOUR) -> DataFrame:
+    """Failed writes and their share per period. An attempt without a logged outcome is no failure."""
     failed = ~F.col("ok")
     return (
         _once_each(attempts, "attempt_id", "attempted_at", "batch_id", "ok")
-        .groupBy(floor_time("attempted_at", HOUR).alias("attempt_hour"))
+        .groupBy(floor_time("attempted_at", grain).alias("attempt_hour"))
         .agg(
             F.count("*").alias("attempts"),
             F.count_if(failed).alias("failed_attempts"),

@@ -84,14 +84,14 @@ def restamps(history: DataFrame, older_than: datetime) -> DataFrame:
     They are those of the first load that is kept. The last load is kept whatever its age.
     """
     per_load = materialize(loads(history))
-    load = F.struct("batch_id", "committed_at")
+    load = F.struct("batch_id", F.unix_micros("committed_at").alias("micros"))
     is_old = F.col("committed_at") < instant(older_than)
-    first_kept = per_load.agg(F.coalesce(F.min(F.when(~is_old, load)), F.max(load))).scalar()
-    last_id = per_load.agg(F.max("batch_id")).scalar()
-    return per_load.where(is_old & (F.col("batch_id") < last_id)).select(
+    first_recent, last = per_load.agg(F.min(F.when(~is_old, load)), F.max(load)).first()
+    kept_id, kept_micros = first_recent or last or (None, None)
+    return per_load.where(is_old & (F.col("batch_id") < F.lit(last and last.batch_id))).select(
         "batch_id",
-        first_kept["batch_id"].alias("new_batch_id"),
-        first_kept["committed_at"].alias("new_committed_at"),
+        F.lit(kept_id).cast("long").alias("new_batch_id"),
+        F.timestamp_micros(F.lit(kept_micros).cast("long")).alias("new_committed_at"),
     )
 
 

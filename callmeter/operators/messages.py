@@ -29,7 +29,8 @@ def decode(messages: DataFrame, schemas: Sequence[EventSchema]) -> DataFrame:
     """Decode each message with the schema that its header names.
 
     The messages gain `schema_id`, the fields of all schemas and `reason`, which is null for a
-    readable message. Split the result with `readable` and `dead_letters`.
+    readable message. Only unreadable ones keep their `msg_value`. Split the result with `readable`
+    and `dead_letters`.
     """
     value = F.col("msg_value")
     known = F.col("schema_id").isin([schema.schema_id for schema in schemas])
@@ -65,10 +66,11 @@ def _decode(messages: DataFrame, schemas: Sequence[EventSchema], header_fault: C
     )
     # Filters cannot move below a generator. Without it, each would run the decoder once more.
     decoded = F.explode(F.array(avro.decode(F.col("schema_id"), framing.body(value), fields_by_id)))
-    return messages.withColumn("record", decoded).select(
-        *messages.columns,
-        *(record[field.name].cast(sql_type(field)).alias(field.name) for field in fields),
-        reason.alias("reason"),
+    typed = (record[field.name].cast(sql_type(field)).alias(field.name) for field in fields)
+    return (
+        messages.withColumn("record", decoded)
+        .select(*messages.columns, *typed, reason.alias("reason"))
+        .withColumn("msg_value", F.when(F.col("reason").isNotNull(), value))
     )
 
 

@@ -12,7 +12,7 @@ SESSION_GAP = 30 * MINUTE
 def session_pieces(events: DataFrame) -> DataFrame:
     """One partial session per agent and clock half hour, within which no pause can be too long.
 
-    However busy an agent is, this leaves at most 48 rows a day for `merge_sessions` to sort.
+    However busy an agent is, this leaves at most 48 rows a day to be put in order.
     """
     return (
         events.groupBy("agent_id", period_number("event_timestamp", SESSION_GAP).alias("slot"))
@@ -27,14 +27,21 @@ def session_pieces(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(pieces: DataFrame) -> DataFrame:
-    """Unite the sessions or pieces of an agent that overlap or lie within the gap of each other."""
+def with_session_number(pieces: DataFrame) -> DataFrame:
+    """Give the same `session` to an agent's pieces that overlap or lie within the gap of each other."""
     in_order = Window.partitionBy("agent_id").orderBy("started_at", "ended_at")
     active_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("after_pause", F.col("started_at") > shifted(active_until, SESSION_GAP))
         .withColumn("session", F.count_if("after_pause").over(in_order))
-        .groupBy("agent_id", "session")
+        .drop("after_pause")
+    )
+
+
+def merge_sessions(numbered_pieces: DataFrame) -> DataFrame:
+    """One row for each session from its numbered pieces."""
+    return (
+        numbered_pieces.groupBy("agent_id", "session")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callmeter.functions.measures import (
-    at_highest,
-    at_lowest,
-    event_tokens,
-    is_failure,
-    is_success,
-)
+from callmeter.functions.measures import at_highest, at_lowest, event_tokens, is_failure, is_success
 from callmeter.operators.ordered import with_previous
 from callmeter.schema import EVENT_FIELDS
 

@@ -11,7 +11,7 @@ from callmeter.jobs.recovery import retry_dead_letters
 from callmeter.operators import messages, topic_audit, validation
 from callmeter.plans.defaults import CUTOFF
 from callmeter.plans.inputs import read_topic_events, topic_schemas
-from callmeter.plans.shared_sql import READABLE, RECORD_PROBLEMS, TEN_FIELDS
+from callmeter.plans.shared_sql import READABLE, READABLE_AS_FIRST_VERSION, RECORD_PROBLEMS, TEN_FIELDS
 from callmeter.schema import EVENT_FIELDS, MESSAGE_POSITION
 from callmeter.session import work_folder
 from callmeter.sources.registry import load_schemas
@@ -52,6 +52,16 @@ SELECT msg_partition, msg_offset, try(decode(msg_key)) AS key_text,
 FROM (SELECT *, if(octet_length(msg_value) >= 5, hex(msg_value), NULL) AS digits FROM topic_messages)"""
 
 
+def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic as the history ingest reads it: first-version records, whatever their headers say."""
+    decoded = messages.decode_as(read_table(spark, data_dir, "topic_messages"))
+    return messages.readable(decoded).select(*MESSAGE_POSITION, *EVENT_FIELDS, "event_timestamp")
+
+
+DECODE_EVENTS_SQL = f"""{READABLE_AS_FIRST_VERSION}
+SELECT msg_partition, msg_offset, {TEN_FIELDS}, event_timestamp FROM topic_events"""
+
+
 def decode_versioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's readable messages as typed rows, each decoded by the schema it was written with."""
     events = messages.with_fields(read_topic_events(spark, data_dir), **LATER_FIELDS)

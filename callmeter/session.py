@@ -16,6 +16,8 @@ def build_session(master: str | None = None, options: Mapping[str, str] = {}) ->
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.ui.enabled": "false",
+            # Recording the Python call site of every column doubles the time to build a plan.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **options,
         }
     )
@@ -41,7 +43,9 @@ def settings(spark: SparkSession, options: Mapping[str, str | int]) -> Iterator[
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows inside the block. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    # The rows are read only a few times, and compressing them would take longer than all the reads.
+    with settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,7 +1,5 @@
 """The stored rollup, in hourly chunks."""
 
-from collections import Counter
-from collections.abc import Collection
 from datetime import datetime
 from typing import Self
 
@@ -10,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from callmeter.functions.utc import HOUR, as_utc, floor_time, hour_label
 from callmeter.operators.rollup import merge_partials
-from callmeter.sources.store import Step, Store, chunk_of
+from callmeter.sources.store import Step, Store, chunk_of, in_pieces
 
 
 def with_hour(rollup: DataFrame) -> DataFrame:
@@ -18,12 +16,6 @@ def with_hour(rollup: DataFrame) -> DataFrame:
     return rollup.withColumn("hour", hour_label("minute_ts"))
 
 
-def _in_pieces(folders: Collection[str]) -> list[str]:
-    """The folders of the hours that have more than one."""
-    pieces = Counter(map(chunk_of, folders))
-    return [folder for folder in folders if pieces[chunk_of(folder)] > 1]
-
-
 class RollupTable(Store):
     """A rollup of any dimensions and grain.
 
@@ -47,16 +39,14 @@ class RollupTable(Store):
         """One row per cell, with its `event_hour`. Hours before that of `since` are not read."""
         first_hour = as_utc(since).replace(tzinfo=None).isoformat(timespec="hours") if since else ""
         folders = [folder for folder in self.folders() if chunk_of(folder) >= first_hour]
-        pieces = _in_pieces(folders)
+        pieces = in_pieces(folders)
         cells = self.read(sorted(set(folders) - set(pieces)))
         if pieces:
             cells = cells.unionByName(merge_partials(self.read(pieces)))
         return cells.drop("hour").withColumn("event_hour", floor_time("minute_ts", HOUR))
 
-    def consolidate(self) -> None:
-        """Rewrite each hour that is in several pieces as one. The figures do not change."""
-        if pieces := _in_pieces(self.folders()):
-            self.replace(pieces, merge_partials(self.read(pieces)))
+    def _combine(self, pieces: DataFrame) -> DataFrame:
+        return merge_partials(pieces)
 
 
 def write_rollup(rollup: DataFrame, target: str) -> RollupTable:

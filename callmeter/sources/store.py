@@ -13,6 +13,7 @@ again. Replacing rows only takes their folders off the list, so running queries
 import json
 import time
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple, Self
@@ -46,8 +47,14 @@ class _Contents:
 
 
 def chunk_of(folder: str) -> str:
-    """The value, as text, that the first partition column has in a listed folder."""
-    return folder.rpartition("=")[2]
+    """The value, as text, of the first partition column in a listed folder; empty if there is none."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def in_pieces(folders: Collection[str]) -> list[str]:
+    """The folders of the chunks that have more than one."""
+    pieces = Counter(map(chunk_of, folders))
+    return [folder for folder in folders if pieces[chunk_of(folder)] > 1]
 
 
 class Store:
@@ -169,6 +176,14 @@ class Store:
         self._publish(contents)
         self._retire(replaced)
 
+    def consolidate(self) -> None:
+        """Rewrite each chunk that appends have left in several pieces as one."""
+        if pieces := in_pieces(self.folders()):
+            self.replace(pieces, self._combine(self.read(pieces)))
+
+    def _combine(self, pieces: DataFrame) -> DataFrame:
+        return pieces
+
     def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
         contents, name = self._contents(), f"write=w{uuid.uuid4().hex}"
         rows = rows.to(StructType.fromJson(contents.schema))

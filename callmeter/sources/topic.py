@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +115,13 @@ class Inbox:
         self._directory.rename(draft, f"delivery-{number:012d}")
 
 
+class Head(NamedTuple):
+    """The newest message of a partition."""
+
+    offset: int
+    record_id: int
+
+
 class FileTopic(Inbox):
     """A topic kept as files, with a folder per partition in each delivery."""
 
@@ -126,8 +134,8 @@ class FileTopic(Inbox):
         """Every message, with the `record_id` that it was made from."""
         return self._read([self.path])
 
-    def heads(self) -> dict[int, tuple[int, int]]:
-        """Each partition's highest offset and `record_id`, read from its newest folder alone."""
+    def heads(self) -> dict[int, Head]:
+        """Each partition's head, read from its newest folder alone."""
         newest = {
             partition: f"{self.path}/{delivery}/{partition}"
             for delivery in self.deliveries()
@@ -137,7 +145,7 @@ class FileTopic(Inbox):
             return {}
         by_partition = self._read(list(newest.values())).groupBy("msg_partition")
         heads = by_partition.agg(F.max("msg_offset"), F.max("record_id")).collect()
-        return {partition: (offset, record_id) for partition, offset, record_id in heads}
+        return {partition: Head(offset, record_id) for partition, offset, record_id in heads}
 
     def _read(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(_PUBLISHED).option("recursiveFileLookup", True).parquet(*paths)

@@ -4,7 +4,7 @@ A watermark would drop late events, so these jobs merge each batch into their ow
 instead of using Spark's state store. Batches are aggregated first, which tames hot agents.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 from callmeter.functions.measures import at_highest, is_failure, is_success, or_zero, sums
 from callmeter.functions.utc import shifted, utc_date
 from callmeter.operators.joins import join_on
-from callmeter.operators.sessions import SESSION_GAP, merge_sessions, session_pieces
+from callmeter.operators.sessions import SESSION_GAP, merge_sessions, session_pieces, with_session_number
 from callmeter.schema import columns
 from callmeter.session import cached
 from callmeter.sources.history_table import agent_bucket
@@ -52,21 +52,26 @@ def track_sessions(
     def merge_batch(batch: DataFrame, step: Step) -> None:
         if table.has_applied(step):
             return
-        with cached(session_pieces(batch)) as pieces, cached(_within_reach(table, pieces)) as near:
-            with cached(_with_end_date(merge_sessions(pieces.unionByName(near.drop("end_date"))))) as merged:
-                folders = table.folders_touched_by(merged.unionByName(near))
-                untouched = table.read(folders).join(near, ["agent_id", "started_at"], "left_anti")
-                table.replace(folders, merged.unionByName(untouched), step)
+        with cached(session_pieces(batch)) as pieces, cached(_changing(table, pieces)) as changing:
+            merged = _with_end_date(merge_sessions(changing))
+            superseded = changing.where(F.col("end_date").isNotNull())
+            folders = table.folders_touched_by(_with_end_date(changing))
+            untouched = table.read(folders).join(superseded, ["agent_id", "started_at"], "left_anti")
+            table.replace(folders, merged.unionByName(untouched), step)
 
     return start(events, merge_batch, [table], checkpoint, trigger)
 
 
-def _within_reach(table: Store, pieces: DataFrame) -> DataFrame:
-    """The stored sessions that end late enough to merge with a new piece of their agent."""
+def _changing(table: Store, pieces: DataFrame) -> DataFrame:
+    """The new pieces and the stored sessions, which have an `end_date`, that they merge with."""
     reach = pieces.groupBy("agent_id").agg(shifted(F.min("started_at"), -SESSION_GAP).alias("since"))
-    (first_day,) = reach.agg(utc_date(F.min("since")).cast("string")).first()
+    (first_day,) = pieces.agg(utc_date(shifted(F.min("started_at"), -SESSION_GAP)).cast("string")).first()
     days = [folder for folder in table.folders() if first_day and chunk_of(folder) >= first_day]
-    return table.read(days).join(reach, "agent_id").where(F.col("ended_at") >= F.col("since")).drop("since")
+    near = table.read(days).join(reach, "agent_id").where(F.col("ended_at") >= F.col("since")).drop("since")
+
+    has_new_piece = F.bool_or(F.col("end_date").isNull()).over(Window.partitionBy("agent_id", "session"))
+    numbered = with_session_number(pieces.unionByName(near, allowMissingColumns=True))
+    return numbered.withColumn("changes", has_new_piece).where("changes")
 
 
 def _with_bucket(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from callmeter.functions.utc import hour_label
 from callmeter.operators.joins import join_on
 from callmeter.operators.messages import decode, readable
 from callmeter.schema import EVENT_FIELDS
-from callmeter.session import cached
+from callmeter.session import cached, materialize
 from callmeter.sources.registry import EventSchema
 from callmeter.sources.store import Step, Store
 from callmeter.sources.topic import read_message_stream
@@ -43,6 +43,14 @@ def deduplicate_events(
 
 
 def first_arrivals(batch: DataFrame, seen: Store, keys: Sequence[str]) -> DataFrame:
-    """The batch's distinct rows whose keys are not yet in their chunk of the store."""
-    stored = seen.read(seen.folders_touched_by(batch)).select(*keys)
+    """The batch's distinct rows whose keys are not yet in their chunk of the store.
+
+    A few late rows can bring in chunks far larger than the batch. Those are first narrowed to the
+    batch's values of the leading key, which Spark broadcasts when it finds them few enough.
+    """
+    folders = seen.folders_touched_by(batch)
+    if not folders:
+        return batch.distinct()
+    leading = materialize(batch.select(keys[0]).distinct())
+    stored = seen.read(folders).select(*keys).join(leading, keys[0], "left_semi")
     return join_on(batch.distinct(), stored, keys, "left_anti")

@@ -46,7 +46,7 @@ def test_a_query_takes_its_parameters_as_options(run):
 def test_the_real_time_path(run):
     assert run(PUBLISH) == "Delivery(delivered=3, rejected=1)"
     run(f"job ingest_rollup {TOPIC} --rollup ~/rollup --checkpoint ~/checkpoint --drain")
-    run("job consolidate_rollup --rollup ~/rollup")
+    run("job consolidate --table ~/rollup")
     (figures,) = exported(run("answer kpis --rollup ~/rollup --as-of 2024-01-02T12:00 --json ~/kpis"))
     assert (figures["total_events"], figures["error_rate_pct"]) == (3, 33.3)
     assert exported(run("answer errors_by_status --rollup ~/rollup --json ~/today")) == []

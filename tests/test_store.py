@@ -57,6 +57,16 @@ def test_replacing_a_chunk_leaves_the_others_and_running_queries_alone(spark, ta
     assert [Path(path).name for path in table.leftovers()] == ["tens=1"]
 
 
+@pytest.mark.parametrize(("partition_by", "folders"), [(["tens"], 2), ([], 1)])
+def test_consolidation_leaves_one_folder_per_chunk(spark, tmp_path, partition_by, folders):
+    table = Store(spark, tmp_path).create(numbers(spark, 0, 0).schema, partition_by)
+    for start in (0, 6, 6):
+        table.append(numbers(spark, start, start + 6))
+    table.consolidate()
+    assert len(table.folders()) == folders
+    assert ids(table.read()) == sorted([*range(12), *range(6, 12)])
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     failing = numbers(spark, 0, 30).withColumn("id", F.when(F.col("id") < 29, 7).otherwise(F.raise_error("boom")))
     with pytest.raises(Exception, match="boom"):
