@@ -46,7 +46,9 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if kind is bool:
         parser.add_argument(flag, action="store_true")
     elif parameter.default is not parameter.empty:
-        parser.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+        parser.add_argument(
+            flag, type=parse, default=parameter.default, help="default: %(default)s"
+        )
     elif parameter.name == "as_of":
         parser.add_argument(flag, type=parse, default=datetime.now(UTC), help="default: now")
     else:
@@ -56,13 +58,17 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 def _add_command(subparsers, name: str, function: Callable) -> argparse.ArgumentParser:
     """A command with an option for each of the function's parameters but the first."""
     text = inspect.getdoc(function)
-    parser = subparsers.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+    parser = subparsers.add_parser(
+        name, help=text.splitlines()[0].replace("%", "%%"), description=text
+    )
     parser.set_defaults(function=function)
     signature = inspect.signature(function)
     for parameter in list(signature.parameters.values())[1:]:
         _add_option(parser, parameter)
     if signature.return_annotation is DataFrame:
-        parser.add_argument("--json", metavar="PATH", help="export all rows here instead of showing 50")
+        parser.add_argument(
+            "--json", metavar="PATH", help="export all rows here instead of showing 50"
+        )
     return parser
 
 

@@ -1,7 +1,8 @@
 """The jobs as the command line offers them: every argument is a path or a plain value.
 
 A `topic` is `kafka://host:port/name` or a folder of message files, and `schemas` is the path of a
-schema_versions table. A streaming job keeps running unless it is told to `drain` its backlog and stop.
+schema_versions table. A streaming job keeps running unless it is told to `drain` its backlog and
+stop.
 """
 
 from datetime import UTC, date, datetime
@@ -23,7 +24,7 @@ from callmeter.sources.rollup_table import RollupTable, write_rollup
 from callmeter.sources.split_topic import SplitTopic
 from callmeter.sources.store import Store
 from callmeter.sources.topic import Inbox, read_file_stream, read_message_stream, read_messages
-from callmeter.streaming import agents, api_latency, ingest, load_delay, windows
+from callmeter.streaming import agent_state, api_latency, ingest, load_delay, sessions, windows
 from callmeter.streaming.deduplicate import deduplicate_events
 from callmeter.streaming.runner import DRAIN, LIVE, Trigger, finish
 
@@ -65,10 +66,14 @@ def ingest_history(
     strict: bool = False,
 ) -> None:
     """Stream the topic into the history table. `strict` stops at the first undecodable message."""
-    finish(ingest.ingest_history(spark, topic, table, quarantine, checkpoint, _trigger(drain), strict))
+    finish(
+        ingest.ingest_history(spark, topic, table, quarantine, checkpoint, _trigger(drain), strict)
+    )
 
 
-def rejoin_history(spark: SparkSession, topic: str, table: str, quarantine: str, checkpoint: str) -> None:
+def rejoin_history(
+    spark: SparkSession, topic: str, table: str, quarantine: str, checkpoint: str
+) -> None:
     """Build a new checkpoint for the history ingest, storing only the events that are missing."""
     finish(ingest.rejoin_history(spark, topic, table, quarantine, checkpoint))
 
@@ -98,50 +103,80 @@ def refresh_dashboard(
     as_of: datetime | None = None,
     drain: bool = False,
 ) -> None:
-    """Stream the topic into the minute rollup, and refresh the headline figures after every batch."""
+    """Stream the topic into the minute rollup, refreshing the headline figures at each batch."""
     known = read_schemas(spark, schemas)
-    finish(ingest.refresh_dashboard(spark, topic, known, rollup, target, checkpoint, _trigger(drain), as_of))
+    finish(
+        ingest.refresh_dashboard(
+            spark, topic, known, rollup, target, checkpoint, _trigger(drain), as_of
+        )
+    )
 
 
 def route_dead_letters(
-    spark: SparkSession, topic: str, schemas: str, events: str, letters: str, checkpoint: str, drain: bool = False
+    spark: SparkSession,
+    topic: str,
+    schemas: str,
+    events: str,
+    letters: str,
+    checkpoint: str,
+    drain: bool = False,
 ) -> None:
     """Split the topic into decoded events and dead letters."""
     known = read_schemas(spark, schemas)
-    finish(ingest.route_dead_letters(spark, topic, known, events, letters, checkpoint, _trigger(drain)))
+    finish(
+        ingest.route_dead_letters(spark, topic, known, events, letters, checkpoint, _trigger(drain))
+    )
 
 
 def retry_dead_letters(spark: SparkSession, schemas: str, events: str, letters: str) -> int:
     """Move the dead letters that have become readable to the events; print their number."""
-    return recovery.retry_dead_letters(SplitTopic(spark, events, letters), read_schemas(spark, schemas))
+    return recovery.retry_dead_letters(
+        SplitTopic(spark, events, letters), read_schemas(spark, schemas)
+    )
 
 
 def deduplicate(
     spark: SparkSession, topic: str, schemas: str, target: str, checkpoint: str, drain: bool = False
 ) -> None:
     """Stream the topic into a table that holds each event once."""
-    finish(deduplicate_events(spark, topic, read_schemas(spark, schemas), target, checkpoint, _trigger(drain)))
+    finish(
+        deduplicate_events(
+            spark, topic, read_schemas(spark, schemas), target, checkpoint, _trigger(drain)
+        )
+    )
 
 
 def error_rate_alerts(
     spark: SparkSession, topic: str, schemas: str, target: str, checkpoint: str, drain: bool = False
 ) -> None:
     """Keep a table of the sliding hours in which a model fails too often."""
-    finish(windows.error_rate_alerts(_event_stream(spark, topic, schemas), target, checkpoint, _trigger(drain)))
+    finish(
+        windows.error_rate_alerts(
+            _event_stream(spark, topic, schemas), target, checkpoint, _trigger(drain)
+        )
+    )
 
 
 def track_sessions(
     spark: SparkSession, topic: str, schemas: str, target: str, checkpoint: str, drain: bool = False
 ) -> None:
     """Keep a table of every agent's sessions."""
-    finish(agents.track_sessions(_event_stream(spark, topic, schemas), target, checkpoint, _trigger(drain)))
+    finish(
+        sessions.track_sessions(
+            _event_stream(spark, topic, schemas), target, checkpoint, _trigger(drain)
+        )
+    )
 
 
 def track_state(
     spark: SparkSession, topic: str, schemas: str, target: str, checkpoint: str, drain: bool = False
 ) -> None:
     """Keep one live row per agent."""
-    finish(agents.track_state(_event_stream(spark, topic, schemas), target, checkpoint, _trigger(drain)))
+    finish(
+        agent_state.track_state(
+            _event_stream(spark, topic, schemas), target, checkpoint, _trigger(drain)
+        )
+    )
 
 
 def feed_loads(spark: SparkSession, table: str, feed: str) -> None:
@@ -150,7 +185,12 @@ def feed_loads(spark: SparkSession, table: str, feed: str) -> None:
 
 
 def bounded_rollup(
-    spark: SparkSession, feed: str, rollup: str, set_aside: str, checkpoint: str, drain: bool = False
+    spark: SparkSession,
+    feed: str,
+    rollup: str,
+    set_aside: str,
+    checkpoint: str,
+    drain: bool = False,
 ) -> None:
     """Keep a rollup by model, tool and status of the events that were loaded on time."""
     loads = read_file_stream(spark, feed, HISTORY)
@@ -158,7 +198,13 @@ def bounded_rollup(
 
 
 def watch_load_delay(
-    spark: SparkSession, topic: str, schemas: str, feed: str, target: str, checkpoint: str, drain: bool = False
+    spark: SparkSession,
+    topic: str,
+    schemas: str,
+    feed: str,
+    target: str,
+    checkpoint: str,
+    drain: bool = False,
 ) -> None:
     """Keep a verdict on every message: stored within ten minutes, or overdue."""
     sent, stored = _event_stream(spark, topic, schemas), read_file_stream(spark, feed, HISTORY)
@@ -199,7 +245,9 @@ def scan(
 
 def versions(spark: SparkSession, table: str) -> DataFrame:
     """List the history table's loads, newest first."""
-    return history.load_history(HistoryTable(spark, table).read()).orderBy("batch_id", ascending=False)
+    return history.load_history(HistoryTable(spark, table).read()).orderBy(
+        "batch_id", ascending=False
+    )
 
 
 def add_columns(spark: SparkSession, table: str, columns: str) -> None:
@@ -207,7 +255,9 @@ def add_columns(spark: SparkSession, table: str, columns: str) -> None:
     Store(spark, table).add_columns(StructType.fromDDL(columns))
 
 
-def compact(spark: SparkSession, table: str, file_bytes: int = history_upkeep.TARGET_FILE_BYTES) -> int:
+def compact(
+    spark: SparkSession, table: str, file_bytes: int = history_upkeep.TARGET_FILE_BYTES
+) -> int:
     """Merge the history table's small files; print how many were rewritten."""
     return history_upkeep.compact(HistoryTable(spark, table), file_bytes)
 
@@ -218,7 +268,11 @@ def expire(spark: SparkSession, table: str, older_than: datetime) -> None:
 
 
 def backfill_rollup(
-    spark: SparkSession, table: str, rollup: str, dimensions: str = _ALL_DIMENSIONS, grain_minutes: int = 1
+    spark: SparkSession,
+    table: str,
+    rollup: str,
+    dimensions: str = _ALL_DIMENSIONS,
+    grain_minutes: int = 1,
 ) -> None:
     """Compute a rollup from the whole history table."""
     events = HistoryTable(spark, table).read()
@@ -230,16 +284,22 @@ def rebuild_hours(
 ) -> str:
     """Recompute the rollup's hours that have events loaded after a moment; print those hours."""
     stale, events = RollupTable(spark, rollup), HistoryTable(spark, table).read()
-    return "\n".join(rollup_upkeep.rebuild_hours(stale, events, loaded_after, grain_minutes * MINUTE))
+    return "\n".join(
+        rollup_upkeep.rebuild_hours(stale, events, loaded_after, grain_minutes * MINUTE)
+    )
 
 
 def consolidate(spark: SparkSession, table: str) -> None:
     """Rewrite as one each chunk of a rollup or other table that batches have left in pieces."""
     store = Store(spark, table)
-    (RollupTable(spark, table) if {"minute_ts", "hour"} <= set(store.schema.names) else store).consolidate()
+    (
+        RollupTable(spark, table) if {"minute_ts", "hour"} <= set(store.schema.names) else store
+    ).consolidate()
 
 
-def upsert_daily_totals(spark: SparkSession, table: str, target: str, through: date | None = None) -> None:
+def upsert_daily_totals(
+    spark: SparkSession, table: str, target: str, through: date | None = None
+) -> None:
     """Add the loads up to a day, by default yesterday, to the daily totals per agent."""
     last_day = through or (datetime.now(UTC) - DAY).date()
     rollup_upkeep.upsert_daily_totals(HistoryTable(spark, table).read(), target, last_day)

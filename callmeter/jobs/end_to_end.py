@@ -23,7 +23,9 @@ def run_end_to_end(records: DataFrame, output: str) -> DataFrame:
     topic, history, rollup = (f"{output}/{name}" for name in ("topic", "history", "rollup"))
     publish_records(records, topic, f"{output}/rejected")
     finish(
-        ingest_history(spark, topic, history, f"{output}/quarantine", f"{output}/checkpoints/history", DRAIN),
+        ingest_history(
+            spark, topic, history, f"{output}/quarantine", f"{output}/checkpoints/history", DRAIN
+        ),
         ingest_rollup(spark, topic, [FIRST_SCHEMA], rollup, f"{output}/checkpoints/rollup", DRAIN),
     )
     report = model_report(HistoryTable(spark, history).read(), RollupTable(spark, rollup).read())

@@ -31,7 +31,9 @@ def compact(table: HistoryTable, file_bytes: int = TARGET_FILE_BYTES) -> int:
 
         # Number the new files across all buckets and deal them out to the tasks in turn. A row's
         # file follows from its place in the old files, which also spreads copies of one row.
-        tasks = max(total_bytes // file_bytes, most_files, table.spark.sparkContext.defaultParallelism)
+        tasks = max(
+            total_bytes // file_bytes, most_files, table.spark.sparkContext.defaultParallelism
+        )
         numbered = buckets.withColumn("last_file", F.sum("new_files").over(Window.orderBy(*layout)))
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
         rows = table.read(folders).withColumn("place", place).join(numbered, layout)

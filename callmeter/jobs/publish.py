@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callmeter.operators.messages import encode
 from callmeter.operators.ordered import with_running
 from callmeter.operators.validation import is_valid, rejected_records
-from callmeter.session import materialize_with
+from callmeter.session import materialize
 from callmeter.sources.registry import FIRST_SCHEMA, EventSchema
 from callmeter.sources.store import Store
 from callmeter.sources.topic import FileTopic, is_kafka, send_to_kafka
@@ -50,7 +50,8 @@ def publish_records(
     file_topic = None if is_kafka(topic) else FileTopic(spark, topic)
     rejects = Store(spark, quarantine).create(rejected_records(records, schema).schema)
     new = _after(records, rejects.marks.get("last_record_id"))
-    invalid, rejected = materialize_with(rejected_records(new, schema), F.count("*"))
+    invalid = materialize(rejected_records(new, schema))
+    rejected = invalid.count()
     count, last_id = new.agg(F.count("*"), F.max("record_id")).first()
 
     if count > rejected and file_topic:
@@ -72,7 +73,9 @@ def _messages(records: DataFrame, schema: EventSchema, partitions: int) -> DataF
     return encoded.withColumn("msg_partition", topic_partition(F.col("msg_key"), partitions))
 
 
-def _append_to_files(records: DataFrame, topic: FileTopic, schema: EventSchema, partitions: int) -> None:
+def _append_to_files(
+    records: DataFrame, topic: FileTopic, schema: EventSchema, partitions: int
+) -> None:
     """Give the messages their partitions' next offsets, in `record_id` order, and write them.
 
     They are numbered in ranges of ids of about equal size, so all cores share even one partition.
@@ -87,7 +90,11 @@ def _append_to_files(records: DataFrame, topic: FileTopic, schema: EventSchema,
         inputCol="record_id", outputCol="id_range", numBuckets=4 * tasks, relativeError=0.1 / tasks
     ).fit(unsent)
     messages = _messages(ranges.transform(unsent), schema, partitions).withColumn("one", F.lit(1))
-    numbered = with_running(messages, ["msg_partition"], "record_id", F.col("id_range"), place=(F.sum, "one"))
+    numbered = with_running(
+        messages, ["msg_partition"], "record_id", F.col("id_range"), place=(F.sum, "one")
+    )
     last_offsets = [heads[number].offset if number in heads else -1 for number in range(partitions)]
     offset = F.lit(last_offsets)[F.col("msg_partition")] + F.col("place")
-    topic.publish(numbered.withColumns({"msg_offset": offset, "msg_timestamp": F.current_timestamp()}))
+    topic.publish(
+        numbered.withColumns({"msg_offset": offset, "msg_timestamp": F.current_timestamp()})
+    )

@@ -10,7 +10,7 @@ from callmeter.functions.utc import DAY, MILLISECOND, covering_ranges, in_ranges
 from callmeter.operators.messages import dead_letters, decode, readable
 from callmeter.operators.topic_audit import copies_on_each_side
 from callmeter.schema import DEAD_LETTER, EVENT_FIELDS, MESSAGE_POSITION
-from callmeter.session import cached, materialize_with
+from callmeter.session import cached
 from callmeter.sources.history_table import HistoryTable
 from callmeter.sources.registry import EventSchema
 from callmeter.sources.split_topic import SplitTopic, dated_events
@@ -23,14 +23,16 @@ def insert_missing(events: DataFrame, table: HistoryTable, step: Step | None = N
     Events are the same if all ten fields are, and a missing one is inserted once however often it
     was sent. A topic holds days and the history years, so the files of other days are skipped.
     """
-    days = [day for (day,) in events.select(period_number(event_instant(), DAY)).distinct().collect()]
+    days = [
+        day for (day,) in events.select(period_number(event_instant(), DAY)).distinct().collect()
+    ]
     day_ms = DAY // MILLISECOND
     spans = [(first * day_ms, end * day_ms) for first, end in covering_ranges(days)]
     copies = copies_on_each_side(events, table.read().where(in_ranges("event_time", spans)))
-    lacking = copies.where(F.col("in_history") == 0).select(*EVENT_FIELDS)
-    missing, count = materialize_with(lacking, F.count("*"))
-    if count or step:
-        table.append_load(missing, step)
+    with cached(copies.where(F.col("in_history") == 0).select(*EVENT_FIELDS)) as missing:
+        count = missing.count()
+        if count or step:
+            table.append_load(missing, step)
     return count
 
 

@@ -42,10 +42,14 @@ def rebuild_hours(
     newer = history.where(~loaded_by(loaded_after))
     hours = dict(newer.groupBy(hour).agg(hour_label(F.min("event_timestamp"))).collect())
     if hours:
-        spans = [tuple(instant(EPOCH + edge * HOUR) for edge in span) for span in covering_ranges(hours)]
+        spans = [
+            tuple(instant(EPOCH + edge * HOUR) for edge in span) for span in covering_ranges(hours)
+        ]
         events = history.where(in_ranges("event_timestamp", spans) & hour.isin(list(hours)))
         dimensions = [name for name in DIMENSIONS if name in table.schema.names]
-        table.replace(table.folders(set(hours.values())), with_hour(roll_up(events, dimensions, grain)))
+        table.replace(
+            table.folders(set(hours.values())), with_hour(roll_up(events, dimensions, grain))
+        )
     return sorted(hours.values())
 
 
@@ -63,7 +67,9 @@ def upsert_daily_totals(history: DataFrame, target: str, through: date | None =
         history = history.where(F.col("committed_at") < _end_of(through))
 
     increments = materialize(_increments(history))
-    touched = increments.groupBy("updated_on").agg(F.collect_set(F.col("event_date").cast("string")))
+    touched = increments.groupBy("updated_on").agg(
+        F.collect_set(F.col("event_date").cast("string"))
+    )
     for commit_day, event_days in sorted(touched.collect()):
         folders = table.folders(set(event_days))
         both = table.read(folders).unionByName(increments.where(F.col("updated_on") == commit_day))
@@ -77,7 +83,9 @@ def _end_of(day: date) -> Column:
 
 def _increments(history: DataFrame) -> DataFrame:
     """What each commit day adds to each agent's totals for each event day."""
-    totals = agent_day_totals(history.withColumn("updated_on", utc_date("committed_at")), "updated_on")
+    totals = agent_day_totals(
+        history.withColumn("updated_on", utc_date("committed_at")), "updated_on"
+    )
     return totals.select(
         "event_date",
         "agent_id",

@@ -1,74 +1,101 @@
 """What to expect of a call from what is known when it starts: failure and latency.
 
-Both models are linear over hashed features, so unseen models, tools and agents need no special
-case and no vocabulary is collected. Calls with the same features are added up into one weighted
-row first: the history is scanned once, and the optimizer's passes run over far fewer rows.
+Both models are linear over hashed features, so unseen models and tools need no special case and no
+vocabulary is collected. Calls with the same features are added up into one weighted row first, so
+the optimizer's passes run over a table that does not grow with the number of calls.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callmeter.functions.measures import is_failure, or_zero
+from callmeter.functions.measures import is_failure, is_success, or_zero
 from callmeter.session import materialize
 
-FAILURE_FEATURES = ("model_name", "tool_name", "agent_name", "prompt_size")
-LATENCY_FEATURES = ("model_name", "tool_name", "prompt_size", "prompt_size_squared")
-
+FEATURES = ["model", "tool_name", "prompt_size", "prompt_size_squared"]
 HASH_SLOTS = 2**16
 
 # Larger prompts and latencies are taken to be this large, so that garbage cannot steer a model.
 MAX_PROMPT_TOKENS = 2**16
 MAX_LATENCY_MS = 24 * 3600 * 1000
 
+# An agent's own record counts half once about this many failures are expected of it.
+AGENT_PRIOR_FAILURES = 5
+
+_FITTING = {"weightCol": "weight", "regParam": 1e-4, "maxIter": 30, "tol": 1e-4}
+
+
+def _clamped(value: Column | str, highest: int) -> Column:
+    return F.least(F.greatest(value, F.lit(0)), F.lit(highest))
+
+
+def _sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
 
 def with_features(calls: DataFrame) -> DataFrame:
-    """Calls with their model features. `prompt_size` counts doublings of the tokens, in quarters."""
-    tokens = F.least(F.greatest("input_tokens", F.lit(0)), F.lit(MAX_PROMPT_TOKENS))
-    prompt_size = F.round(F.log2(tokens + 1) * 4) / 4
+    """Calls with their features. `prompt_size` runs from -1 to 1 in 64 logarithmic steps."""
+    log_tokens = F.log(float(MAX_PROMPT_TOKENS), _clamped("input_tokens", MAX_PROMPT_TOKENS) + 1)
+    prompt_size = F.round(log_tokens * 64) / 32 - 1
     return calls.withColumns(
         {
-            "model_name": F.col("model"),
             "tool_name": F.coalesce(F.concat(F.lit("tool "), "tool"), F.lit("none")),
-            "agent_name": F.col("agent_id"),
             "prompt_size": prompt_size,
             "prompt_size_squared": prompt_size**2,
         }
     )
 
 
-def _fit_and_save(
-    examples: DataFrame, features: Sequence[str], learner: Estimator, prior: Sequence[float], path: str
-) -> None:
-    # A featureless example of slight weight per `prior` label keeps the fit defined on any history.
-    anchors = examples.sparkSession.range(1).select(F.explode(F.lit(prior)).alias("label"), F.lit(1e-3).alias("weight"))
-    training = materialize(examples.unionByName(anchors, allowMissingColumns=True).hint("rebalance"))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASH_SLOTS)
+def _training_table(examples: DataFrame) -> DataFrame:
+    """The examples, and two featureless ones of slight weight that keep any fit well defined."""
+    anchors = examples.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").cast("double").alias("label"), F.lit(1e-3).alias("weight")
+    )
+    return materialize(examples.unionByName(anchors, allowMissingColumns=True))
+
+
+def _fit_and_save(training: DataFrame, learner: Estimator, path: str) -> None:
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASH_SLOTS)
     Pipeline(stages=[hasher, learner]).fit(training).save(path)
 
 
+def _with_log_odds(featured: DataFrame, path: str) -> DataFrame:
+    scored = PipelineModel.load(f"{path}/regression").transform(featured)
+    return scored.select(*featured.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
+
+
 def train_failure_model(calls: DataFrame, path: str) -> None:
-    """Fit a logistic regression of failure on all the calls, and save it at a new path."""
-    examples = (
-        with_features(calls)
-        .groupBy(*FAILURE_FEATURES, is_failure().cast("double").alias("label"))
-        .agg(F.count("*").cast("double").alias("weight"))
-    )
-    # Unstandardized, the penalty pulls rarely seen agents toward the average and spares the rest.
-    learner = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
-    _fit_and_save(examples, FAILURE_FEATURES, learner, [0.0, 1.0], path)
+    """Learn from all the calls how likely one is to fail, and save the model at a new path.
+
+    A logistic regression covers model, tool and prompt size. There may be any number of agents, so
+    their effects are a table: each is one damped Newton step on the agent's own log odds.
+    """
+    featured, failed = with_features(calls), is_failure().cast("double")
+    examples = featured.groupBy(*FEATURES, failed.alias("label")).agg(F.count("*").alias("weight"))
+    training = _training_table(examples)
+    learner = LogisticRegression(standardization=False, **_FITTING)
+    _fit_and_save(training, learner, f"{path}/regression")
+
+    usual = materialize(_with_log_odds(training.select(FEATURES).distinct(), path))
+    expected = _sigmoid(F.col("log_odds"))
+    effect = F.sum(failed - expected) / (F.sum(expected * (1 - expected)) + AGENT_PRIOR_FAILURES)
+    agents = featured.join(usual, FEATURES).groupBy("agent_id").agg(effect.alias("agent_effect"))
+    agents.write.parquet(f"{path}/agents")
 
 
 def score_failures(calls: DataFrame, path: str) -> DataFrame:
     """Calls with the `failure_probability` that the saved model gives them."""
-    scored = PipelineModel.load(path).transform(with_features(calls))
-    return scored.select(*calls.columns, vector_to_array("probability")[1].alias("failure_probability"))
+    agents = calls.sparkSession.read.schema("agent_id string, agent_effect double")
+    probability = _sigmoid(F.col("log_odds") + or_zero("agent_effect"))
+    return (
+        _with_log_odds(with_features(calls), path)
+        .join(agents.parquet(f"{path}/agents"), "agent_id", "left")
+        .select(*calls.columns, probability.alias("failure_probability"))
+    )
 
 
 def failure_model_quality(scored: DataFrame) -> DataFrame:
@@ -77,7 +104,7 @@ def failure_model_quality(scored: DataFrame) -> DataFrame:
     Scores are compared to four decimals, so the ranking runs over 10,001 rows at most.
     """
     levels = scored.groupBy(F.round("failure_probability", 4).alias("score")).agg(
-        F.count_if(is_failure()).alias("failures"), F.count_if(~is_failure()).alias("successes")
+        F.count_if(is_failure()).alias("failures"), F.count_if(is_success()).alias("successes")
     )
     outscored = F.sum("successes").over(Window.orderBy("score")) - F.col("successes") / 2
     failures, successes = F.sum("failures"), F.sum("successes")
@@ -92,27 +119,20 @@ def train_latency_model(calls: DataFrame, path: str) -> None:
 
     It learns from the median of each combination of features, which extreme latencies don't move.
     """
-    latency = F.least(F.greatest("latency_ms", F.lit(0)), F.lit(MAX_LATENCY_MS))
-    examples = (
-        with_features(calls)
-        .groupBy(*LATENCY_FEATURES)
-        .agg(
-            F.log1p(F.percentile_approx(latency, 0.5, 1000)).alias("label"),
-            F.count("*").cast("double").alias("weight"),
-        )
-    )
-    learner = LinearRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-4)
-    _fit_and_save(examples, LATENCY_FEATURES, learner, [0.0, 1.0], path)
+    median = F.percentile_approx(_clamped("latency_ms", MAX_LATENCY_MS), 0.5, 1000)
+    by_features = with_features(calls).groupBy(*FEATURES)
+    examples = by_features.agg(F.log1p(median).alias("label"), F.count("*").alias("weight"))
+    _fit_and_save(_training_table(examples), LinearRegression(**_FITTING), path)
 
 
 def score_latency(calls: DataFrame, path: str) -> DataFrame:
     """Calls with the `predicted_ms` that the saved model gives them."""
     scored = PipelineModel.load(path).transform(with_features(calls))
-    predicted = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(MAX_LATENCY_MS))
+    predicted = _clamped(F.expm1("prediction"), MAX_LATENCY_MS)
     return scored.select(*calls.columns, predicted.alias("predicted_ms"))
 
 
 def latency_model_quality(scored: DataFrame) -> DataFrame:
     """One row with `scored_calls` and their approximate `median_error_ms`."""
-    error = F.abs(F.col("latency_ms") - F.col("predicted_ms"))
-    return scored.agg(F.count("*").alias("scored_calls"), F.percentile_approx(error, 0.5).alias("median_error_ms"))
+    median_error = F.percentile_approx(F.abs(F.col("latency_ms") - F.col("predicted_ms")), 0.5)
+    return scored.agg(F.count("*").alias("scored_calls"), median_error.alias("median_error_ms"))

@@ -55,7 +55,9 @@ def _weighted_counts(history: DataFrame, first_hour: Column) -> DataFrame:
     """Per model and `slot` of the day, its events weighted by age for volume and for rhythm."""
     hours_ago = first_hour - period_number("event_timestamp", HOUR)
     remembered = F.when(hours_ago.between(1, MEMORY_DAYS * HOURS), hours_ago)
-    hourly = history.groupBy("model", remembered.alias("hours_ago")).agg(F.count("*").alias("events"))
+    hourly = history.groupBy("model", remembered.alias("hours_ago")).agg(
+        F.count("*").alias("events")
+    )
 
     days_ago = F.floor((F.col("hours_ago") - 1) / HOURS)
     neighbour = F.pmod(F.col("slot") + F.col("hours_ago") + 1, F.lit(HOURS)).cast("int")

@@ -3,9 +3,9 @@
 Every call is expected to fail as often as its model and tool usually do, corrected for how its
 agent usually fares. So an hour in which a flaky model is merely busier than usual is no spike.
 
-A segment is the calls that share a model, tool or agent, or some combination of them, or simply
-all calls. It stands out if its excess of failures is beyond chance, steep for the segment and
-material for the platform. The last two tests matter on large data, where any excess is beyond chance.
+A segment is the calls that share a model, tool or agent, or some combination of them, or simply all
+calls. It stands out if its excess of failures is beyond chance, steep for the segment and material
+for the platform. The last two tests matter on large data, where any excess is beyond chance.
 """
 
 from functools import reduce
@@ -88,7 +88,9 @@ def _surprise() -> Column:
     def term(count: Column, usual: Column) -> Column:
         return F.when(count > 0, count * F.log(count / usual)).otherwise(0.0)
 
-    return F.when(seen > expected, term(seen, expected) + term(calls - seen, calls - expected)).otherwise(0.0)
+    return F.when(
+        seen > expected, term(seen, expected) + term(calls - seen, calls - expected)
+    ).otherwise(0.0)
 
 
 def _stands_out() -> Column:
@@ -102,9 +104,15 @@ def _stands_out() -> Column:
 
 def _segments(cells: DataFrame, within: tuple[str, ...], most_fields: int) -> DataFrame:
     """The counts of every segment that fixes up to `most_fields` fields, which `fields` lists."""
-    choices = (fields for size in range(most_fields + 1) for fields in combinations(SEGMENT_FIELDS, size))
-    fixed = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in SEGMENT_FIELDS)))
-    by_segment = cells.groupingSets([[*within, *fields] for fields in choices], *within, *SEGMENT_FIELDS)
+    choices = (
+        fields for size in range(most_fields + 1) for fields in combinations(SEGMENT_FIELDS, size)
+    )
+    fixed = F.array_compact(
+        F.array(*(F.when(F.grouping(name) == 0, name) for name in SEGMENT_FIELDS))
+    )
+    by_segment = cells.groupingSets(
+        [[*within, *fields] for fields in choices], *within, *SEGMENT_FIELDS
+    )
     return by_segment.agg(fixed.alias("fields"), *sums(*_COUNTS))
 
 
@@ -131,7 +139,9 @@ def _spike_hours(cells: DataFrame) -> DataFrame:
 def _best_segments(cells: DataFrame) -> DataFrame:
     """Each spike's most surprising segment, if any stands out."""
     merit = _surprise() - FIELD_PENALTY * F.size("fields")
-    ranking = Window.partitionBy("spike_start").orderBy(F.round(merit, 6).desc(), "fields", *SEGMENT_FIELDS)
+    ranking = Window.partitionBy("spike_start").orderBy(
+        F.round(merit, 6).desc(), "fields", *SEGMENT_FIELDS
+    )
     return (
         _segments(cells, _SPIKE, most_fields=len(SEGMENT_FIELDS))
         .where(_stands_out())

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from callmeter.functions.measures import or_zero, sums
 from callmeter.operators.joins import join_on
 from callmeter.operators.traces import handoffs, traced
-from callmeter.session import materialize, materialize_with
+from callmeter.session import materialize
 
 DAMPING = 0.85
 RANK_PASSES = 20
 
 
 def trace_groups(events: DataFrame) -> DataFrame:
-    """Each agent with the first agent and the size of its group: all it shares traces with, at any remove."""
+    """Each agent with the first agent and the size of the group that shared traces link it to."""
     members = traced(events).select("trace_id", "agent_id").distinct()
     # Linking a trace's agents to its first one connects them as well as linking every pair would.
     leaders = (
@@ -71,26 +71,31 @@ def _only_stars(links: DataFrame) -> bool:
     return nodes.where((F.col("downward") > 0) & (F.col("links") > 1)).isEmpty()
 
 
-def handoff_rank(events: DataFrame, passes: int = RANK_PASSES, damping: float = DAMPING) -> DataFrame:
-    """Each agent's handoffs in and out, and its PageRank `score` over the handoffs. Scores sum to 1.
+def handoff_rank(
+    events: DataFrame, passes: int = RANK_PASSES, damping: float = DAMPING
+) -> DataFrame:
+    """Each agent's handoffs in and out, and its PageRank `score` over them. Scores sum to 1.
 
     A score is a base that all agents share plus what the agent receives along edges. Only the
     second part is kept in rows: whatever is not passed along edges is spread evenly, which fixes
     the base.
     """
-    agents, agent_count = materialize_with(events.select("agent_id").distinct(), F.count("*"))
+    agents = materialize(events.select("agent_id").distinct())
+    agent_count = max(agents.count(), 1)
     edges = materialize(handoffs(events).withColumnRenamed("sender", "agent_id"))
     sent = edges.groupBy("agent_id").agg(F.sum("handoffs").alias("handoffs_out"))
-    weight = F.col("handoffs") / F.col("handoffs_out") * damping
-    weights = materialize(join_on(edges, sent, ["agent_id"]).select("agent_id", "receiver", weight.alias("weight")))
+    weight = damping * F.col("handoffs") / F.col("handoffs_out")
+    weighted = materialize(join_on(edges, sent, ["agent_id"]).withColumn("weight", weight))
 
     receiver = F.col("receiver").alias("agent_id")
-    received, base = agents.limit(0).withColumn("received", F.lit(0.0)), 1 / max(agent_count, 1)
+    received, score = agents.limit(0), F.lit(1 / agent_count)
     for _ in range(passes):
-        passed_on = F.sum((or_zero("received") + base) * F.col("weight")).alias("received")
-        flow = weights.join(received, "agent_id", "left").groupBy(receiver).agg(passed_on)
-        received, along_edges = materialize_with(flow, F.sum("received"))
-        base = (1 - along_edges) / max(agent_count, 1)
+        flows = weighted.join(received, "agent_id", "left").withColumn(
+            "flow", score * F.col("weight")
+        )
+        received = materialize(flows.groupBy(receiver).agg(F.sum("flow").alias("received")))
+        base = received.agg((1 - or_zero(F.sum("received"))) / agent_count).scalar()
+        score = base + or_zero("received")
 
     taken = edges.groupBy(receiver).agg(F.sum("handoffs").alias("handoffs_in"))
     return (
@@ -101,7 +106,7 @@ def handoff_rank(events: DataFrame, passes: int = RANK_PASSES, damping: float =
             "agent_id",
             or_zero("handoffs_in").alias("handoffs_in"),
             or_zero("handoffs_out").alias("handoffs_out"),
-            (or_zero("received") + base).alias("score"),
+            score.alias("score"),
         )
     )
 
@@ -113,12 +118,11 @@ def outage_reach(events: DataFrame, agent_id: str) -> DataFrame:
     """
     edges = materialize(handoffs(events).select(F.col("sender").alias("agent_id"), "receiver"))
     start = events.where(F.col("agent_id") == agent_id).select("agent_id", F.lit(0).alias("hops"))
-    reached, found = materialize_with(start.distinct(), F.count("*"))
-    hops = 0
-    while found:
-        frontier = reached.where(F.col("hops") == hops).select(F.col("agent_id").alias("receiver"))
+    reached, hops = materialize(start.distinct()), 0
+    while not (frontier := reached.where(F.col("hops") == hops)).isEmpty():
         hops += 1
-        senders = edges.join(frontier, "receiver", "left_semi").select("agent_id", F.lit(hops))
+        receivers = frontier.select(F.col("agent_id").alias("receiver"))
+        senders = edges.join(receivers, "receiver", "left_semi").select("agent_id", F.lit(hops))
         nearest = reached.union(senders).groupBy("agent_id").agg(F.min("hops").alias("hops"))
-        reached, found = materialize_with(nearest, F.count_if(F.col("hops") == hops))
+        reached = materialize(nearest)
     return reached

@@ -69,7 +69,9 @@ def recent_traffic(rollup: DataFrame, as_of: datetime, minutes: int = CHART_MINU
     """The newest non-empty minutes of the last hour, oldest first. Gaps are not filled."""
     traffic = analytics.requests_per_minute(trailing_window(rollup, as_of, TRAFFIC_LOOKBACK))
     newest = traffic.orderBy(F.desc("time_bucket")).limit(minutes)
-    series = newest.select("time_bucket", clock_label("time_bucket").alias("time_label"), "requests")
+    series = newest.select(
+        "time_bucket", clock_label("time_bucket").alias("time_label"), "requests"
+    )
     return in_report_order(series, "time_bucket")
 
 

@@ -1,4 +1,4 @@
-"""Health of the platform: consumer lag, throughput, ingestion lag, service latency, failed writes."""
+"""Platform health: consumer lag, throughput, ingestion lag, service latency, failed writes."""
 
 import math
 from collections.abc import Sequence
@@ -44,7 +44,9 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         commits.groupBy("consumer_group", "msg_partition")
         .agg(latest.alias("offset"))
         .groupBy("consumer_group")
-        .agg(F.map_from_entries(F.collect_list(F.struct("msg_partition", "offset"))).alias("offsets"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("msg_partition", "offset"))).alias("offsets")
+        )
     )
     consumed = F.col("offsets")[F.col("msg_partition")]
     behind = F.col("newest_offset") - F.coalesce(consumed, F.col("oldest_offset") - 1)
@@ -69,7 +71,9 @@ def commit_lags(messages: DataFrame, commits: DataFrame) -> DataFrame:
     sent = messages.groupBy("msg_partition", F.col("msg_timestamp").alias("committed_at")).agg(
         F.max("msg_offset").alias("head")
     )
-    timeline = commits.select(*OFFSET_COMMIT.names).distinct().unionByName(sent, allowMissingColumns=True)
+    timeline = (
+        commits.select(*OFFSET_COMMIT.names).distinct().unionByName(sent, allowMissingColumns=True)
+    )
     block = period_number("committed_at", MINUTE)
     lag = F.greatest(F.col("head") - F.col("consumed_offset"), F.lit(0))
     return (
@@ -85,7 +89,11 @@ def consumer_lag_history(messages: DataFrame, commits: DataFrame) -> DataFrame:
     return (
         commit_lags(messages, commits)
         .groupBy("consumer_group", "msg_partition", hour)
-        .agg(F.count("*").alias("commits"), F.avg("lag").alias("avg_lag"), F.max("lag").alias("max_lag"))
+        .agg(
+            F.count("*").alias("commits"),
+            F.avg("lag").alias("avg_lag"),
+            F.max("lag").alias("max_lag"),
+        )
     )
 
 
@@ -163,7 +171,9 @@ def late_event_profile(
         return F.struct(
             F.lit(minutes).alias("allowed_minutes"),
             sum_where(dropped, "events").alias("late_events"),
-            or_zero(F.try_divide(sum_where(dropped, "events"), F.sum("events"))).alias("late_share"),
+            or_zero(
+                F.try_divide(sum_where(dropped, "events"), F.sum("events"))
+            ).alias("late_share"),
             F.count_if(dropped & F.col("agent").isNotNull()).alias("agents"),
             F.count_if(dropped & F.col("hour").isNotNull()).alias("hours_touched"),
         )
@@ -181,11 +191,13 @@ def api_latency_percentiles(requests: DataFrame) -> DataFrame:
     once = _once_each(requests, "request_id", "requested_at", "service", "route", "latency_ms")
     dated = once.withColumn("request_date", utc_date("requested_at"))
     percentiles = exact_percentiles(dated, ["request_date", "service", "route"], "latency_ms", TAIL)
-    return percentiles.withColumnsRenamed({"row_count": "requests", "value_count": "timed_requests"})
+    return percentiles.withColumnsRenamed(
+        {"row_count": "requests", "value_count": "timed_requests"}
+    )
 
 
 def write_failures(attempts: DataFrame, grain: timedelta = HOUR) -> DataFrame:
-    """Failed writes and their share per period. An attempt without a logged outcome is no failure."""
+    """Failed writes and their share per period. An unknown outcome is no failure."""
     failed = ~F.col("ok")
     return (
         _once_each(attempts, "attempt_id", "attempted_at", "batch_id", "ok")
@@ -239,7 +251,9 @@ def overview(
         messages.groupBy(hour("msg_timestamp")).agg(F.count("*").alias("messages")),
         commit_lags(messages, commits).groupBy(hour("committed_at")).agg(F.max("lag").alias("lag")),
         history.groupBy(hour("committed_at")).agg(F.max(_load_lag_ms()).alias("load_lag_ms")),
-        exact_percentiles(timings.select(hour("requested_at"), "latency_ms"), ["hour_ts"], "latency_ms", TAIL),
+        exact_percentiles(
+            timings.select(hour("requested_at"), "latency_ms"), ["hour_ts"], "latency_ms", TAIL
+        ),
         attempts.groupBy(hour("attempted_at")).agg(failed_ids.alias("failed")),
     ]
     return (

@@ -12,6 +12,9 @@ from callmeter.functions.measures import event_instant
 from callmeter.schema import DEAD_LETTER, EVENT_TIME_RANGE, MESSAGE_POSITION
 from callmeter.sources.registry import FIRST_SCHEMA, EventSchema, sql_type
 
+# The column that holds why a message could not be decoded.
+FAULT = "msg_fault"
+
 
 def unframe(messages: DataFrame) -> DataFrame:
     """Each message's key as text and the parts of its frame, without decoding the record."""
@@ -28,14 +31,16 @@ def unframe(messages: DataFrame) -> DataFrame:
 def decode(messages: DataFrame, schemas: Sequence[EventSchema]) -> DataFrame:
     """Decode each message with the schema that its header names.
 
-    The messages gain `schema_id`, the fields of all schemas and `reason`, which is null for a
+    The messages gain `schema_id`, the fields of all schemas and `msg_fault`, which is null for a
     readable message. Only unreadable ones keep their `msg_value`. Split the result with `readable`
     and `dead_letters`.
     """
     value = F.col("msg_value")
     known = F.col("schema_id").isin([schema.schema_id for schema in schemas])
     header_fault = F.when(~framing.has_magic(value), "bad_magic").when(~known, "unknown_schema")
-    return _decode(messages.withColumn("schema_id", framing.schema_id(value)), schemas, header_fault)
+    return _decode(
+        messages.withColumn("schema_id", framing.schema_id(value)), schemas, header_fault
+    )
 
 
 def decode_as(messages: DataFrame, schema: EventSchema = FIRST_SCHEMA) -> DataFrame:
@@ -50,7 +55,7 @@ def decode_as(messages: DataFrame, schema: EventSchema = FIRST_SCHEMA) -> DataFr
 def _decode(messages: DataFrame, schemas: Sequence[EventSchema], header_fault: Column) -> DataFrame:
     fields_by_id = {schema.schema_id: schema.fields for schema in (FIRST_SCHEMA, *schemas)}
     fields = {field.name: field for version in fields_by_id.values() for field in version}.values()
-    value, record = F.col("msg_value"), F.col("record")
+    value, record = F.col("msg_value"), F.col("_record")
 
     texts = (record[field.name].cast("string") for field in fields if field.kind == "string")
     valid = reduce(
@@ -58,7 +63,7 @@ def _decode(messages: DataFrame, schemas: Sequence[EventSchema], header_fault: C
         (text.isNull() | F.is_valid_utf8(text) for text in texts),
         record["event_time"].between(*EVENT_TIME_RANGE),
     )
-    reason = F.coalesce(
+    fault = F.coalesce(
         F.when(value.isNull(), "null_value"),
         F.when(F.length(value) < framing.HEADER_BYTES, "short_frame"),
         header_fault,
@@ -68,26 +73,29 @@ def _decode(messages: DataFrame, schemas: Sequence[EventSchema], header_fault: C
     decoded = F.explode(F.array(avro.decode(F.col("schema_id"), framing.body(value), fields_by_id)))
     typed = (record[field.name].cast(sql_type(field)).alias(field.name) for field in fields)
     return (
-        messages.withColumn("record", decoded)
-        .select(*messages.columns, *typed, reason.alias("reason"))
-        .withColumn("msg_value", F.when(F.col("reason").isNotNull(), value))
+        messages.withColumn("_record", decoded)
+        .select(*messages.columns, *typed, fault.alias(FAULT))
+        .withColumn("msg_value", F.when(F.col(FAULT).isNotNull(), value))
     )
 
 
 def readable(decoded: DataFrame) -> DataFrame:
     """The events of the messages that could be decoded, with their `event_timestamp`."""
-    events = decoded.where(F.col("reason").isNull()).drop("reason", "msg_value")
+    events = decoded.where(F.col(FAULT).isNull()).drop(FAULT, "msg_value")
     return events.withColumn("event_timestamp", event_instant())
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The messages that could not be decoded, unchanged, with the first check that each failed."""
-    return decoded.where(F.col("reason").isNotNull()).select(*DEAD_LETTER.names)
+    faulty = decoded.where(F.col(FAULT).isNotNull())
+    return faulty.withColumn("reason", F.col(FAULT)).select(*DEAD_LETTER.names)
 
 
 def with_fields(events: DataFrame, **types: str) -> DataFrame:
     """Events that are sure to have the given later fields: null if no schema has them yet."""
-    absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in events.columns}
+    absent = {
+        name: F.lit(None).cast(kind) for name, kind in types.items() if name not in events.columns
+    }
     return events.withColumns(absent)
 
 
@@ -96,7 +104,9 @@ def encode(events: DataFrame, schema: EventSchema = FIRST_SCHEMA) -> DataFrame:
 
     Optional fields of the schema that the events lack are written as null.
     """
-    optional = {field.name: sql_type(field) for field in schema.fields if field.null_branch is not None}
+    optional = {
+        field.name: sql_type(field) for field in schema.fields if field.null_branch is not None
+    }
     values = [F.col(field.name).cast(sql_type(field)) for field in schema.fields]
     return with_fields(events, **optional).select(
         *events.columns,

@@ -19,10 +19,11 @@ def with_running(
     block: Column,
     **running: tuple[Callable[[str], Column], str],
 ) -> DataFrame:
-    """Add running aggregates over a key's rows up to each row, ties in the non-null `order` included.
+    """Add running aggregates over a key's rows up to each row and its ties.
 
-    Each is given as `name=(F.sum, column)`, or with `F.max` or `F.min`. Every block is started off
-    with a seed row that carries the aggregate of the blocks before it.
+    `order` must not be null. Each aggregate is given as `name=(F.sum, column)`, or with `F.max` or
+    `F.min`. Every block is started off with a seed row that carries the aggregate of the blocks
+    before it.
     """
     blocked = rows.withColumns({"_block": block, **{n: F.col(c) for n, (_, c) in running.items()}})
     aggregates = {name: combine(name) for name, (combine, _) in running.items()}

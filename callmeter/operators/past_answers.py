@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from callmeter.functions.display import percent
 from callmeter.functions.measures import is_failure, or_zero, sums
-from callmeter.functions.utc import HOUR, MICROSECOND, MINUTE, floor_time, period_number, period_start, shifted
+from callmeter.functions.utc import (
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    floor_time,
+    period_number,
+    period_start,
+    shifted,
+)
 from callmeter.operators.analytics import REPORT_LOOKBACK, TRAFFIC_LOOKBACK
 from callmeter.operators.ordered import with_running
 

@@ -48,12 +48,16 @@ def percentiles_of_counts(
     group = Window.partitionBy(*keys)
     lower_bands = group.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     holds_position = (
-        (F.col("below") <= F.ceil(position)) & (F.col("below") + F.col("inside") > F.floor(position))
+        (F.col("below") <= F.ceil(position))
+        & (F.col("below") + F.col("inside") > F.floor(position))
         for position in positions.values()
     )
     wanted_bands = (
         banded.groupBy(*keys, "band")
-        .agg(F.sum("frequency").alias("rows"), sum_where(value.isNotNull(), "frequency").alias("inside"))
+        .agg(
+            F.sum("frequency").alias("rows"),
+            sum_where(value.isNotNull(), "frequency").alias("inside"),
+        )
         .withColumns(
             {
                 "row_count": F.sum("rows").over(group),

@@ -64,7 +64,7 @@ def roll_up(
 
 
 def events_in_window(events: DataFrame, as_of: datetime, lookback: timedelta) -> DataFrame:
-    """The events behind a trailing window of the minute rollup, by a filter that reaches the scan."""
+    """The events behind a trailing window of the rollup, by a filter that reaches the scan."""
     return events.where(F.col("event_timestamp") >= instant(window_start(as_of, lookback)))
 
 
@@ -94,7 +94,9 @@ def shrink_ratios(events: DataFrame) -> DataFrame:
     minutes = events.select(
         floor_time("event_timestamp", HOUR).alias("hour"),
         *DIMENSIONS,
-        F.call_function("shiftleft", F.lit(1).cast("long"), minute_of_hour("event_timestamp")).alias("bit"),
+        F.call_function(
+            "shiftleft", F.lit(1).cast("long"), minute_of_hour("event_timestamp")
+        ).alias("bit"),
     )
     set_name = (
         F.when(F.grouping("task_id") == 0, "all_six")
@@ -104,7 +106,11 @@ def shrink_ratios(events: DataFrame) -> DataFrame:
     sets = [["hour", *dimensions] for dimensions in DIMENSION_SETS.values()]
     return (
         minutes.groupingSets(sets, "hour", *DIMENSIONS)
-        .agg(set_name.alias("dimension_set"), F.bit_or("bit").alias("bits"), F.count("*").alias("events"))
+        .agg(
+            set_name.alias("dimension_set"),
+            F.bit_or("bit").alias("bits"),
+            F.count("*").alias("events"),
+        )
         .groupBy("dimension_set")
         .agg(
             F.sum(F.bit_count("bits")).alias("minute"),

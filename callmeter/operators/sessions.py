@@ -28,7 +28,7 @@ def session_pieces(events: DataFrame) -> DataFrame:
 
 
 def with_session_number(pieces: DataFrame) -> DataFrame:
-    """Give the same `session` to an agent's pieces that overlap or lie within the gap of each other."""
+    """Give the same `session` to an agent's pieces that overlap or are at most the gap apart."""
     in_order = Window.partitionBy("agent_id").orderBy("started_at", "ended_at")
     active_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

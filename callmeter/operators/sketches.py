@@ -70,12 +70,16 @@ def hourly_distinct_summaries(events: DataFrame) -> DataFrame:
         hashed = F.when(F.col(field).isNotNull(), F.xxhash64(field))
         return F.hll_sketch_agg(hashed, HLL_LOG_REGISTERS)
 
-    return _by_hour_and_model(events, *(sketch(f).alias(name) for name, f in DISTINCT_COUNTS.items()))
+    return _by_hour_and_model(
+        events, *(sketch(f).alias(name) for name, f in DISTINCT_COUNTS.items())
+    )
 
 
 def distinct_from_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct agents, tasks and traces over any grouping of hourly summaries."""
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in DISTINCT_COUNTS)
+    estimates = (
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in DISTINCT_COUNTS
+    )
     return summaries.groupBy(*keys).agg(*sums("event_count"), *estimates)
 
 
@@ -99,7 +103,9 @@ def busiest_agents(
         .select("event_date", "day_events", F.inline("candidates"))
         .groupBy("event_date", F.col("item").alias("agent_id"), "day_events")
         .agg(F.max("count").alias("estimated_events"))
-        .withColumn("row_no", F.row_number().over(day.orderBy(F.desc("estimated_events"), "agent_id")))
+        .withColumn(
+            "row_no", F.row_number().over(day.orderBy(F.desc("estimated_events"), "agent_id"))
+        )
         .where(F.col("row_no") <= agents)
         .select("event_date", "row_no", "agent_id", "estimated_events", "day_events")
     )

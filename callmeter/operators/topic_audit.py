@@ -1,4 +1,4 @@
-"""Audits of the topic: lost offsets, routing, balance, schema rollout and agreement with history."""
+"""Audits of the topic: lost offsets, routing, balance, schema rollout, agreement with history."""
 
 from collections.abc import Sequence
 
@@ -89,7 +89,11 @@ def schema_adoption(events: DataFrame, schemas: Sequence[EventSchema]) -> DataFr
         )
         .withColumn("at_close", F.col("last_sent") == F.max("last_sent").over(agent_day))
         .groupBy("sent_date", "schema_id")
-        .agg(*sums("messages"), F.count("*").alias("agents"), F.count_if("at_close").alias("agents_at_close"))
+        .agg(
+            *sums("messages"),
+            F.count("*").alias("agents"),
+            F.count_if("at_close").alias("agents_at_close"),
+        )
         .select(
             "sent_date",
             "schema_id",

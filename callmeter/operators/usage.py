@@ -1,4 +1,4 @@
-"""Reports on models, tools, tokens and spend that need events, because the rollup cannot give them."""
+"""Reports on models, tools, tokens and spend that the rollup's sums cannot give."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,7 +92,7 @@ def cost_by_user(events: DataFrame) -> DataFrame:
 
 
 def error_code_breakdown(events: DataFrame) -> DataFrame:
-    """Each model's failures by status and `error_code`, with their share of the model's failures."""
+    """Each model's failures by status and `error_code`, with their share of all its failures."""
     share = F.col("error_count") / F.sum("error_count").over(Window.partitionBy("model"))
     return (
         with_fields(events, error_code="string")

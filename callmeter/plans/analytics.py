@@ -15,7 +15,7 @@ from callmeter.operators.rollup import as_partials, events_in_window, roll_up
 from callmeter.plans import shared_sql
 from callmeter.plans.defaults import AGENT, HISTORY_AS_OF, MODEL
 from callmeter.session import work_folder
-from callmeter.sources.serving import export_json, write_serving_table
+from callmeter.sources.serving import export_json, replace_table
 from callmeter.sources.tables import read_events, read_table
 
 _DAY_CELLS = f"""WITH {shared_sql.cells()},
@@ -32,7 +32,9 @@ def _recent(
     return events_in_window(read_events(spark, data_dir), as_of, lookback)
 
 
-def traffic_per_minute(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+def traffic_per_minute(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
+) -> DataFrame:
     """Requests per minute over the last hour, newest first."""
     events = _recent(spark, data_dir, as_of, TRAFFIC_LOOKBACK)
     return analytics.traffic_per_minute(as_partials(events), as_of)
@@ -46,7 +48,9 @@ WHERE time_bucket >= TIMESTAMPTZ '{HISTORY_AS_OF}' - INTERVAL 1 HOUR
 GROUP BY time_bucket"""
 
 
-def errors_by_status(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+def errors_by_status(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
+) -> DataFrame:
     """Failures per status over the last 24 hours, most frequent first."""
     return analytics.errors_by_status(as_partials(_recent(spark, data_dir, as_of)), as_of)
 
@@ -63,10 +67,13 @@ def errors_by_status_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ERRORS_BY_STATUS_ALL_TIME_SQL = """
-SELECT status, count(*) AS error_count FROM agent_events WHERE status <> 'success' GROUP BY status"""
+SELECT status, count(*) AS error_count FROM agent_events
+WHERE status <> 'success' GROUP BY status"""
 
 
-def latency_by_model(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+def latency_by_model(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
+) -> DataFrame:
     """Which models were slowest in the last 24 hours."""
     return analytics.latency_by_model(roll_up(_recent(spark, data_dir, as_of)), as_of)
 
@@ -135,7 +142,7 @@ def all_agent_breakdowns(
 ) -> DataFrame:
     """Every agent's 24-hour drill-down, stored as a serving table in place of the last one."""
     breakdowns = analytics.all_agent_breakdowns(roll_up(_recent(spark, data_dir, as_of)), as_of)
-    return write_serving_table(breakdowns, output or work_folder(spark, "agent-breakdowns")).read()
+    return replace_table(breakdowns, output or work_folder(spark, "agent-breakdowns")).read()
 
 
 ALL_AGENT_BREAKDOWNS_SQL = f"""{_DAY_CELLS}
@@ -153,7 +160,9 @@ def export_api_json(spark: SparkSession, data_dir: str, output: str | None = Non
     return lines.select(keys["model"].alias("model"), keys["tool"].alias("tool"), "json_text")
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+def dashboard_kpis(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
+) -> DataFrame:
     """The dashboard's headline figures, as one row."""
     return dashboard.kpis(roll_up(_recent(spark, data_dir, as_of)), as_of)
 
@@ -161,7 +170,9 @@ def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY
 DASHBOARD_KPIS_SQL = f"WITH {shared_sql.cells()}, {shared_sql.kpis(HISTORY_AS_OF)}"
 
 
-def dashboard_cards(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+def dashboard_cards(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
+) -> DataFrame:
     """The headline figures as the dashboard prints them, with separators and units."""
     return dashboard.kpi_cards(dashboard_kpis(spark, data_dir, as_of))
 
@@ -179,7 +190,9 @@ UNPIVOT (
 ON COLUMNS(*) INTO NAME card VALUE display_text"""
 
 
-def recent_traffic(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+def recent_traffic(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
+) -> DataFrame:
     """The traffic chart: the 30 newest non-empty minutes of the last hour, oldest first."""
     events = _recent(spark, data_dir, as_of, TRAFFIC_LOOKBACK)
     return dashboard.recent_traffic(as_partials(events), as_of)
@@ -191,7 +204,9 @@ SELECT time_bucket, strftime(time_bucket, '%H:%M') AS time_label, requests,
 FROM ({TRAFFIC_PER_MINUTE_SQL}) AS minutes WHERE minutes.row_no <= 30"""
 
 
-def error_distribution(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+def error_distribution(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
+) -> DataFrame:
     """The error chart: each status's share of the last 24 hours' failures."""
     return dashboard.error_distribution(as_partials(_recent(spark, data_dir, as_of)), as_of)
 
@@ -201,7 +216,9 @@ SELECT status, error_count, error_count / sum(error_count) OVER () AS share
 FROM ({ERRORS_BY_STATUS_SQL})"""
 
 
-def model_latency_table(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+def model_latency_table(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
+) -> DataFrame:
     """The dashboard's model table, rounded and formatted, slowest first."""
     return dashboard.model_latency_table(roll_up(_recent(spark, data_dir, as_of)), as_of)
 
@@ -243,5 +260,6 @@ SELECT request_id, count(agent_id) AS usage_count,
        coalesce(sum(output_tokens), 0)::BIGINT AS total_output_tokens
 FROM (SELECT DISTINCT * FROM api_requests WHERE route = '/analytics/agents/{agent_id}')
 LEFT JOIN agent_events ON agent_id = route_value AND committed_at <= requested_at AND (
-    service <> 'primary' OR date_trunc('minute', event_timestamp) >= requested_at - INTERVAL 24 HOUR)
+    service <> 'primary'
+        OR date_trunc('minute', event_timestamp) >= requested_at - INTERVAL 24 HOUR)
 GROUP BY request_id"""

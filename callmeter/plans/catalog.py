@@ -6,7 +6,17 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from callmeter.plans import analytics, health, history, models, rollups, streams, topic, traces, usage
+from callmeter.plans import (
+    analytics,
+    health,
+    history,
+    models,
+    rollups,
+    streams,
+    topic,
+    traces,
+    usage,
+)
 
 MODULES = (analytics, rollups, history, topic, streams, health, usage, traces, models)
 
@@ -16,7 +26,9 @@ def public_functions(module: ModuleType) -> dict[str, Callable]:
     return {
         name: value
         for name, value in vars(module).items()
-        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(value)
+        and value.__module__ == module.__name__
+        and not name.startswith("_")
     }
 
 

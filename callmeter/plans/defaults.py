@@ -9,7 +9,7 @@ TOPIC_AS_OF = datetime(2024, 1, 4, 12, 0, 30, tzinfo=UTC)
 # The moment of the earlier table version in time travel and in comparisons of versions.
 EARLIER_VERSION = datetime(2024, 1, 1, 12, tzinfo=UTC)
 
-# What separates old from new: expired from kept loads, training from scoring, known from new schemas.
+# What separates expired from kept loads, training from scoring, and known from new schemas.
 CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
 # The range of the history that a scan reads.

@@ -30,11 +30,13 @@ WITH spans AS (
     FROM topic_messages GROUP BY msg_partition),
 latest AS (
     SELECT consumer_group, msg_partition,
-           first(consumed_offset ORDER BY committed_at DESC, consumed_offset DESC) AS consumed_offset
+           first(consumed_offset ORDER BY committed_at DESC, consumed_offset DESC)
+               AS consumed_offset
     FROM offset_commits GROUP BY consumer_group, msg_partition)
 SELECT consumer_group, msg_partition, newest_offset, consumed_offset,
        greatest(newest_offset - coalesce(consumed_offset, oldest_offset - 1), 0) AS lag_offsets
-FROM (SELECT *, unnest((SELECT list(DISTINCT consumer_group) FROM latest)) AS consumer_group FROM spans)
+FROM (SELECT *, unnest((SELECT list(DISTINCT consumer_group) FROM latest)) AS consumer_group
+      FROM spans)
 LEFT JOIN latest USING (consumer_group, msg_partition)"""
 
 
@@ -110,7 +112,8 @@ def write_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WRITE_FAILURES_SQL = """
 SELECT date_trunc('hour', attempted_at) AS attempt_hour, count(*) AS attempts,
-       count(*) FILTER (NOT ok) AS failed_attempts, count(*) FILTER (ok IS NULL) AS unknown_attempts,
+       count(*) FILTER (NOT ok) AS failed_attempts,
+       count(*) FILTER (ok IS NULL) AS unknown_attempts,
        failed_attempts / attempts AS failure_share,
        count(DISTINCT batch_id) FILTER (NOT ok) AS loads_affected
 FROM (SELECT DISTINCT * FROM write_attempts) GROUP BY attempt_hour"""
@@ -130,7 +133,8 @@ loads AS (
     SELECT batch_id, count(*) AS events, max(committed_at) AS done_at
     FROM agent_events GROUP BY batch_id)
 SELECT batch_id, count(*) AS failed_attempts, min(attempted_at) AS first_failed_at,
-       first(error_text ORDER BY alike DESC, error_text) FILTER (error_text IS NOT NULL) AS top_error,
+       first(error_text ORDER BY alike DESC, error_text) FILTER (error_text IS NOT NULL)
+           AS top_error,
        coalesce(events, 0) AS event_count,
        epoch_us(done_at) // 1000 - epoch_us(first_failed_at) // 1000 AS recovery_ms
 FROM failures LEFT JOIN loads USING (batch_id) GROUP BY batch_id, events, done_at"""

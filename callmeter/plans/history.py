@@ -46,7 +46,8 @@ def scan_events(
 SCAN_EVENTS_SQL = f"""
 SELECT {TEN_FIELDS}, event_timestamp FROM agent_events
 WHERE agent_id = '{AGENT}'
-    AND event_timestamp >= TIMESTAMPTZ '{SCAN_START}' AND event_timestamp < TIMESTAMPTZ '{SCAN_END}'"""
+    AND event_timestamp >= TIMESTAMPTZ '{SCAN_START}'
+    AND event_timestamp < TIMESTAMPTZ '{SCAN_END}'"""
 
 
 def browse_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,9 @@ SELECT row_number() OVER (ORDER BY event_timestamp DESC, task_id, {TEN_FIELDS}):
 FROM agent_events QUALIFY row_no <= 20"""
 
 
-def events_as_of(spark: SparkSession, data_dir: str, moment: datetime = EARLIER_VERSION) -> DataFrame:
+def events_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = EARLIER_VERSION
+) -> DataFrame:
     """Time travel: the events that had been loaded at a past moment."""
     return history.as_of(read_events(spark, data_dir), moment).select(*EVENT_COLUMNS)
 
@@ -88,7 +91,9 @@ SELECT batch_id, max(committed_at) AS committed_at,
 FROM agent_events GROUP BY batch_id"""
 
 
-def restated_hours(spark: SparkSession, data_dir: str, reported_at: datetime = EARLIER_VERSION) -> DataFrame:
+def restated_hours(
+    spark: SparkSession, data_dir: str, reported_at: datetime = EARLIER_VERSION
+) -> DataFrame:
     """The past hours whose figures late data has changed since a report was taken."""
     return history.restated_hours(read_events(spark, data_dir), reported_at)
 
@@ -107,11 +112,15 @@ def _files_per_day(table: HistoryTable, name: str) -> DataFrame:
     return table.data_files().groupBy("event_date").agg(F.count("*").alias(name))
 
 
-def compact_events(spark: SparkSession, data_dir: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_events(
+    spark: SparkSession, data_dir: str, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Load the events in three eight-hour shifts, compact the table and report on each day."""
     events, table = read_events(spark, data_dir), _new_table(spark)
     for first_hour in (0, 8, 16):
-        table.bulk_load(events.where(hour_of_day("committed_at").between(first_hour, first_hour + 7)))
+        table.bulk_load(
+            events.where(hour_of_day("committed_at").between(first_hour, first_hour + 7))
+        )
     files_before = _files_per_day(table, "files_before")
     compact(table, file_bytes)
     return (
@@ -126,7 +135,9 @@ def compact_events(spark: SparkSession, data_dir: str, file_bytes: int = TARGET_
 def expire_history(spark: SparkSession, data_dir: str, older_than: datetime = CUTOFF) -> DataFrame:
     """Store the history without its versions from before a cutoff, and list the versions left."""
     events = read_events(spark, data_dir)
-    table = _new_table(spark).bulk_load(history.restamp(events, history.restamps(events, older_than)))
+    table = _new_table(spark).bulk_load(
+        history.restamp(events, history.restamps(events, older_than))
+    )
     return history.versions(table.read())
 
 

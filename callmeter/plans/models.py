@@ -11,7 +11,7 @@ from callmeter.functions.utc import instant
 from callmeter.models import calls, forecast, outliers, profiles, spikes
 from callmeter.plans.defaults import CUTOFF
 from callmeter.session import materialize, work_folder
-from callmeter.sources.serving import export_json, write_serving_table
+from callmeter.sources.serving import export_json, replace_table
 from callmeter.sources.tables import read_events
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def cluster_agents(spark: SparkSession, data_dir: str, output: str | None = None
     """Every agent's features and usage profile. The scaling and the centres are saved."""
     agents = materialize(profiles.agent_features(read_events(spark, data_dir)))
     target = output or work_folder(spark, "agent-profiles")
-    model = write_serving_table(profiles.train_profiles(agents), target)
+    model = replace_table(profiles.train_profiles(agents), target)
     return profiles.assign_profiles(agents, model.read())
 
 
@@ -72,7 +72,7 @@ def slow_call_outliers(
     """The later calls far above the stored baseline latency of their model and tool."""
     earlier, later = _split(read_events(spark, data_dir).where(is_success()), cutoff)
     target = output or work_folder(spark, "latency-baselines")
-    baselines = write_serving_table(outliers.latency_baselines(earlier), target)
+    baselines = replace_table(outliers.latency_baselines(earlier), target)
     return outliers.slow_calls(later.select(*_CALL, "latency_ms"), baselines.read())
 
 

@@ -14,7 +14,7 @@ from callmeter.plans.defaults import EARLIER_VERSION
 from callmeter.plans.shared_sql import CELL_COUNT, EVENT_METRICS, SIX_DIMENSIONS
 from callmeter.session import work_folder
 from callmeter.sources.rollup_table import write_rollup
-from callmeter.sources.serving import write_serving_table
+from callmeter.sources.serving import replace_table
 from callmeter.sources.tables import read_events
 
 
@@ -32,7 +32,7 @@ def merge_late_rollups(spark: SparkSession, data_dir: str, output: str | None =
     """One rollup merged from stored per-load rollups, so late events count in their own minute."""
     output = output or work_folder(spark, "merged-rollup")
     per_load = rollup.partials_per_load(read_events(spark, data_dir))
-    partials = write_serving_table(per_load, f"{output}/partials").read()
+    partials = replace_table(per_load, f"{output}/partials").read()
     merged = write_rollup(rollup.merge_partials(partials.drop("batch_id")), f"{output}/rollup")
     return merged.cells().drop("event_hour")
 
@@ -44,9 +44,9 @@ FROM agent_events GROUP BY ALL"""
 
 
 def coarsen_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The minute rollup folded into hours by model, tool and status, stored for long-range reports."""
+    """The minute rollup folded into hours by model, tool and status, and stored for reports."""
     hours = rollup.coarsen(rollup.roll_up(read_events(spark, data_dir)))
-    return write_serving_table(hours, output or work_folder(spark, "hourly-rollup")).read()
+    return replace_table(hours, output or work_folder(spark, "hourly-rollup")).read()
 
 
 COARSEN_ROLLUP_SQL = f"""
@@ -60,7 +60,9 @@ def rebuild_rollup_hours(
 ) -> DataFrame:
     """Store the rollup as it was at a moment, rebuild the hours loaded into since, and compare."""
     events = read_events(spark, data_dir)
-    table = write_rollup(rollup.roll_up(history.as_of(events, stale_since)), work_folder(spark, "rollup"))
+    table = write_rollup(
+        rollup.roll_up(history.as_of(events, stale_since)), work_folder(spark, "rollup")
+    )
     before = table.cells().groupBy("event_hour").agg(F.sum("event_count").alias("events_before"))
     rebuild_hours(table, events, loaded_after=stale_since)
 
@@ -86,7 +88,9 @@ FROM (SELECT *, committed_at <= TIMESTAMPTZ '{EARLIER_VERSION}' AS early FROM ag
 GROUP BY event_hour"""
 
 
-def upsert_agent_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_agent_daily_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Daily totals per agent, kept up by one upsert for each day of loads."""
     target = output or work_folder(spark, "daily-totals")
     return upsert_daily_totals(read_events(spark, data_dir), target).read()
@@ -107,7 +111,8 @@ def rollup_ratio_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLLUP_RATIO_BY_DIMENSIONS_SQL = " UNION ALL ".join(
     f"""
 SELECT '{grain}' AS grain, '{name}' AS dimension_set,
-       count(DISTINCT (date_trunc('{grain}', event_timestamp), {", ".join(columns)})) AS rollup_rows,
+       count(DISTINCT (date_trunc('{grain}', event_timestamp), {", ".join(columns)}))
+           AS rollup_rows,
        count(*) AS event_count, event_count / rollup_rows AS events_per_row
 FROM agent_events HAVING count(*) > 0"""
     for grain in ("minute", "hour")
@@ -127,17 +132,21 @@ SELECT model, sum(event_count)::BIGINT AS requests, count(*) AS rollup_rows,
 FROM cells GROUP BY model"""
 
 
-def approx_latency_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_latency_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each model's latency percentiles, estimated from stored hourly sketches alone."""
     summaries = sketches.hourly_latency_summaries(read_events(spark, data_dir))
-    stored = write_serving_table(summaries, output or work_folder(spark, "latency-sketches"))
+    stored = replace_table(summaries, output or work_folder(spark, "latency-sketches"))
     return sketches.latency_from_summaries(stored.read(), ["model"], MEDIAN_AND_TAIL)
 
 
-def approx_distinct_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_distinct_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Distinct agents, tasks and traces per day and model, from stored hourly sketches alone."""
     summaries = sketches.hourly_distinct_summaries(read_events(spark, data_dir))
-    stored = write_serving_table(summaries, output or work_folder(spark, "distinct-sketches"))
+    stored = replace_table(summaries, output or work_folder(spark, "distinct-sketches"))
     return sketches.distinct_from_summaries(stored.read(), ["event_date", "model"])
 
 

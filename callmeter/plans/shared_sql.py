@@ -57,7 +57,10 @@ def _zigzag(varint: str) -> str:
 def _double(little_endian: str) -> str:
     digits = " || ".join(f"substr({little_endian}, {place}, 2)" for place in range(15, 0, -2))
     bits = f"('0x' || {digits})::UBIGINT"
-    exponent, fraction = f"(({bits} >> 52) % 2048)::INTEGER", f"({bits} % (1::UBIGINT << 52)) / 2 ** 52"
+    exponent, fraction = (
+        f"(({bits} >> 52) % 2048)::INTEGER",
+        f"({bits} % (1::UBIGINT << 52)) / 2 ** 52",
+    )
     return f"""if({bits} >> 63 = 1, -1, 1) * CASE {exponent}
         WHEN 2047 THEN if({fraction} = 0, 'infinity', 'nan')::DOUBLE
         WHEN 0 THEN {fraction} * 2 ** -1022
@@ -78,7 +81,8 @@ schema_fields AS (
                  len(fields) AS field_count
           FROM (SELECT schema_id, schema_text -> '$.fields[*]' AS fields FROM schema_versions))),
 reading AS (
-    SELECT msg_partition, msg_offset, ({schema_id})::BIGINT AS schema_id, substr(digits, 11) AS rest,
+    SELECT msg_partition, msg_offset, ({schema_id})::BIGINT AS schema_id,
+           substr(digits, 11) AS rest,
            []::VARCHAR[] AS found, false AS done
     FROM framed WHERE header_id IS NOT NULL
     UNION ALL
@@ -92,8 +96,10 @@ reading AS (
                     ELSE length(varint) END AS width,
                CASE kind
                    WHEN 'double' THEN left(body, 16)
-                   WHEN 'string' THEN try(decode(unhex(substr(body, length(varint) + 1, text_width))))
-                   WHEN 'int' THEN if(length(varint) <= 10, try_cast(number AS INTEGER), NULL)::VARCHAR
+                   WHEN 'string'
+                       THEN try(decode(unhex(substr(body, length(varint) + 1, text_width))))
+                   WHEN 'int'
+                       THEN if(length(varint) <= 10, try_cast(number AS INTEGER), NULL)::VARCHAR
                    ELSE try_cast(number AS BIGINT)::VARCHAR END AS content
         FROM (
             SELECT *, if(optional, {_zigzag("tag")}, 2) AS branch, branch = 0 AS absent,
@@ -120,23 +126,23 @@ topic_events AS (
     FROM records JOIN framed USING (msg_partition, msg_offset))"""
 
 # `topic_events`: the messages that are readable under the schema that their header names.
-READABLE = f"""WITH RECURSIVE {_parsed("if(digits LIKE '00%', header_id, NULL)")}, {_TOPIC_EVENTS}"""
+READABLE = f"""
+WITH RECURSIVE {_parsed("if(digits LIKE '00%', header_id, NULL)")}, {_TOPIC_EVENTS}"""
 
 # `topic_events`: the messages with a valid first-version record behind any header.
 READABLE_AS_FIRST_VERSION = f"WITH RECURSIVE {_parsed('1')}, {_TOPIC_EVENTS}"
 
 # `problems`: the faulty fields of the producer's records.
 RECORD_PROBLEMS = f"""problems AS (
-    FROM (
-        SELECT record_id, field_name,
-               CASE WHEN raw_value IS NULL THEN if(field_name IN ('trace_id', 'tool'), NULL, 'missing')
-                    WHEN field_name NOT IN ('event_time', 'latency_ms', 'input_tokens', 'output_tokens')
-                        THEN NULL
-                    WHEN NOT regexp_full_match(raw_value, '-?[0-9]+') THEN 'not_integer'
-                    WHEN try_cast(raw_value AS BIGINT) IS NULL
-                        OR field_name LIKE '%tokens' AND try_cast(raw_value AS INTEGER) IS NULL
-                        OR field_name = 'event_time' AND try_cast(raw_value AS BIGINT) NOT {IN_YEAR_RANGE}
-                        THEN 'out_of_range' END AS problem,
-               raw_value
-        FROM producer_records UNPIVOT INCLUDE NULLS (raw_value FOR field_name IN ({TEN_FIELDS})))
+    SELECT record_id, field_name, CASE
+        WHEN raw_value IS NULL THEN if(field_name IN ('trace_id', 'tool'), NULL, 'missing')
+        WHEN field_name NOT IN ('event_time', 'latency_ms', 'input_tokens', 'output_tokens')
+            THEN NULL
+        WHEN NOT regexp_full_match(raw_value, '-?[0-9]+') THEN 'not_integer'
+        WHEN try_cast(raw_value AS BIGINT) IS NULL
+            OR field_name LIKE '%tokens' AND try_cast(raw_value AS INTEGER) IS NULL
+            OR field_name = 'event_time' AND try_cast(raw_value AS BIGINT) NOT {IN_YEAR_RANGE}
+            THEN 'out_of_range'
+        END AS problem, raw_value
+    FROM producer_records UNPIVOT INCLUDE NULLS (raw_value FOR field_name IN ({TEN_FIELDS}))
     WHERE problem IS NOT NULL)"""

@@ -28,7 +28,15 @@ from callmeter.sources.history_table import HistoryTable
 from callmeter.sources.rollup_table import RollupTable
 from callmeter.sources.store import Store
 from callmeter.sources.tables import read_events, read_table, table_path
-from callmeter.streaming import agents, api_latency, deduplicate, ingest, load_delay, windows
+from callmeter.streaming import (
+    agent_state,
+    api_latency,
+    deduplicate,
+    ingest,
+    load_delay,
+    sessions,
+    windows,
+)
 from callmeter.streaming.replay import Replay, deliveries
 from callmeter.streaming.runner import DRAIN, finish
 
@@ -54,7 +62,9 @@ def ingest_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return HistoryTable(spark, table).read().drop("batch_id", "committed_at")
 
 
-def resume_history_ingest(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
+def resume_history_ingest(
+    spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS
+) -> DataFrame:
     """Ingest the topic with a stop and a restart; give the table's totals per day and agent."""
     table, quarantine, checkpoint = _paths(spark, "history", "quarantine", "checkpoint")
     topic = _replay_topic(spark, data_dir)
@@ -64,7 +74,8 @@ def resume_history_ingest(spark: SparkSession, data_dir: str, spans: int = REPLA
 
 
 RESUME_HISTORY_INGEST_SQL = f"""{READABLE_AS_FIRST_VERSION}
-SELECT event_timestamp::DATE AS event_date, agent_id, {EVENT_METRICS} FROM topic_events GROUP BY ALL"""
+SELECT event_timestamp::DATE AS event_date, agent_id, {EVENT_METRICS}
+FROM topic_events GROUP BY ALL"""
 
 
 def ingest_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +90,9 @@ INGEST_ROLLUP_STREAM_SQL = f"""{READABLE}, {shared_sql.cells("topic_events")}
 SELECT * EXCLUDE (cell_mean), date_trunc('hour', minute_ts) AS event_hour FROM cells"""
 
 
-def resume_rollup_ingest(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
+def resume_rollup_ingest(
+    spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS
+) -> DataFrame:
     """Roll up the topic with a stop and a restart; give the stored rollup's totals per hour."""
     rollup, checkpoint = _paths(spark, "rollup", "checkpoint")
     topic, schemas = _replay_topic(spark, data_dir), topic_schemas(spark, data_dir)
@@ -112,11 +125,15 @@ SELECT msg_partition, msg_offset, msg_timestamp, msg_key, msg_value,
 FROM framed ANTI JOIN records USING (msg_partition, msg_offset)"""
 
 
-def stream_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = TOPIC_AS_OF) -> DataFrame:
+def stream_dashboard(
+    spark: SparkSession, data_dir: str, as_of: datetime = TOPIC_AS_OF
+) -> DataFrame:
     """The dashboard's stored headline figures, kept current while the topic is rolled up."""
     figures, rollup, checkpoint = _paths(spark, "dashboard", "rollup", "checkpoint")
     topic, schemas = table_path(data_dir, "topic_messages"), topic_schemas(spark, data_dir)
-    finish(ingest.refresh_dashboard(spark, topic, schemas, rollup, figures, checkpoint, DRAIN, as_of))
+    finish(
+        ingest.refresh_dashboard(spark, topic, schemas, rollup, figures, checkpoint, DRAIN, as_of)
+    )
     return Store(spark, figures).read()
 
 
@@ -124,12 +141,16 @@ STREAM_DASHBOARD_SQL = f"""
 {READABLE}, {shared_sql.cells("topic_events")}, {shared_sql.kpis(TOPIC_AS_OF)}"""
 
 
-def stream_deduplicate_events(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
+def stream_deduplicate_events(
+    spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS
+) -> DataFrame:
     """The topic's events with the producer's resends removed, however far apart they arrive."""
     events, checkpoint = _paths(spark, "distinct-events", "checkpoint")
     topic, schemas = _replay_topic(spark, data_dir), topic_schemas(spark, data_dir)
     for _ in deliveries([topic], spans):
-        finish(deduplicate.deduplicate_events(spark, topic.path, schemas, events, checkpoint, DRAIN))
+        finish(
+            deduplicate.deduplicate_events(spark, topic.path, schemas, events, checkpoint, DRAIN)
+        )
     return Store(spark, events).read().drop("hour")
 
 
@@ -137,7 +158,7 @@ STREAM_DEDUPLICATE_EVENTS_SQL = f"{READABLE} SELECT DISTINCT {TEN_FIELDS} FROM t
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the waiting records, feed the history and the rollup, and report per model on both."""
+    """Publish the waiting records, feed the history and the rollup, and report on both."""
     records = read_table(spark, data_dir, "producer_records")
     return end_to_end.run_end_to_end(records, output or work_folder(spark, "end-to-end"))
 
@@ -152,7 +173,9 @@ SELECT model, count(*) AS history_events,
 FROM producer_records ANTI JOIN problems USING (record_id) GROUP BY model"""
 
 
-def stream_bounded_rollup(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
+def stream_bounded_rollup(
+    spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS
+) -> DataFrame:
     """A live minute rollup with bounded state, of the events within ten minutes of their commit."""
     rollup, set_aside, checkpoint = _paths(spark, "bounded-rollup", "set-aside", "checkpoint")
     history = _replay(read_events(spark, data_dir), "committed_at")
@@ -164,11 +187,14 @@ def stream_bounded_rollup(spark: SparkSession, data_dir: str, spans: int = REPLA
 STREAM_BOUNDED_ROLLUP_SQL = f"""
 SELECT date_trunc('minute', event_timestamp) AS minute_ts, model, tool, status, {EVENT_METRICS}
 FROM agent_events
-WHERE event_timestamp BETWEEN committed_at - INTERVAL 10 MINUTE AND committed_at + INTERVAL 10 MINUTE
+WHERE event_timestamp BETWEEN committed_at - INTERVAL 10 MINUTE
+    AND committed_at + INTERVAL 10 MINUTE
 GROUP BY ALL"""
 
 
-def stream_error_rate_alerts(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
+def stream_error_rate_alerts(
+    spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS
+) -> DataFrame:
     """The live alerts: sliding hours in which more than 5% of a model's calls failed."""
     alerts, checkpoint = _paths(spark, "alerts", "checkpoint")
     events = read_events(spark, data_dir).select(*windows.ALERT_INPUT, "committed_at")
@@ -188,14 +214,16 @@ FROM (
 GROUP BY window_start, model HAVING failures * 20 > event_count"""
 
 
-def stream_agent_sessions(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
+def stream_agent_sessions(
+    spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS
+) -> DataFrame:
     """Every agent's sessions of activity, kept up as events arrive."""
-    sessions, checkpoint = _paths(spark, "sessions", "checkpoint")
-    events = read_events(spark, data_dir).select(*agents.SESSION_INPUT, "committed_at")
+    table, checkpoint = _paths(spark, "sessions", "checkpoint")
+    events = read_events(spark, data_dir).select(*sessions.INPUT_COLUMNS, "committed_at")
     history = _replay(events, "committed_at")
     for _ in deliveries([history], spans):
-        finish(agents.track_sessions(history.stream(), sessions, checkpoint, DRAIN))
-    return Store(spark, sessions).read().drop("end_date")
+        finish(sessions.track_sessions(history.stream(), table, checkpoint, DRAIN))
+    return Store(spark, table).read().drop("end_date")
 
 
 STREAM_AGENT_SESSIONS_SQL = """
@@ -204,7 +232,8 @@ WITH paused AS (
         + lag(event_timestamp) OVER (PARTITION BY agent_id ORDER BY event_timestamp) AS opens
     FROM agent_events),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY agent_id ORDER BY event_timestamp) AS number
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY agent_id ORDER BY event_timestamp)
+               AS number
     FROM paused)
 SELECT agent_id, min(event_timestamp) AS started_at, max(event_timestamp) AS ended_at,
        count(*) AS event_count, count(*) FILTER (status <> 'success') AS failures,
@@ -215,10 +244,10 @@ FROM numbered GROUP BY agent_id, number"""
 def stream_agent_state(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
     """One live row per agent: last seen, last status and failures since the last success."""
     states, checkpoint = _paths(spark, "agent-state", "checkpoint")
-    events = read_events(spark, data_dir).select(*agents.STATE_INPUT, "committed_at")
+    events = read_events(spark, data_dir).select(*agent_state.INPUT_COLUMNS, "committed_at")
     history = _replay(events, "committed_at")
     for _ in deliveries([history], spans):
-        finish(agents.track_state(history.stream(), states, checkpoint, DRAIN))
+        finish(agent_state.track_state(history.stream(), states, checkpoint, DRAIN))
     return Store(spark, states).read().drop("agent_bucket")
 
 
@@ -255,10 +284,12 @@ LEFT JOIN (SELECT committed_at, ({TEN_FIELDS}) AS stored FROM agent_events)
 GROUP BY msg_partition, msg_offset, msg_timestamp"""
 
 
-def approx_api_latency_stream(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
+def approx_api_latency_stream(
+    spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS
+) -> DataFrame:
     """Live estimates of the services' p95 and p99 latency per hour."""
     hours, checkpoint = _paths(spark, "api-latency", "checkpoint")
-    requests = read_table(spark, data_dir, "api_requests").select(*api_latency.REQUEST_INPUT)
+    requests = read_table(spark, data_dir, "api_requests").select(*api_latency.INPUT_COLUMNS)
     log = _replay(requests, "requested_at")
     for _ in deliveries([log], spans):
         finish(api_latency.watch_api_latency(log.stream(), hours, checkpoint, DRAIN))

@@ -11,7 +11,12 @@ from callmeter.jobs.recovery import retry_dead_letters
 from callmeter.operators import messages, topic_audit, validation
 from callmeter.plans.defaults import CUTOFF
 from callmeter.plans.inputs import read_topic_events, topic_schemas
-from callmeter.plans.shared_sql import READABLE, READABLE_AS_FIRST_VERSION, RECORD_PROBLEMS, TEN_FIELDS
+from callmeter.plans.shared_sql import (
+    READABLE,
+    READABLE_AS_FIRST_VERSION,
+    RECORD_PROBLEMS,
+    TEN_FIELDS,
+)
 from callmeter.schema import EVENT_FIELDS, MESSAGE_POSITION
 from callmeter.session import work_folder
 from callmeter.sources.registry import load_schemas
@@ -49,11 +54,12 @@ UNFRAME_MESSAGES_SQL = """
 SELECT msg_partition, msg_offset, try(decode(msg_key)) AS key_text,
        ('0x' || left(digits, 2))::INTEGER AS magic_byte,
        ('0x' || substr(digits, 3, 8))::BIGINT AS schema_id, unhex(substr(digits, 11)) AS body
-FROM (SELECT *, if(octet_length(msg_value) >= 5, hex(msg_value), NULL) AS digits FROM topic_messages)"""
+FROM (SELECT *, if(octet_length(msg_value) >= 5, hex(msg_value), NULL) AS digits
+      FROM topic_messages)"""
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic as the history ingest reads it: first-version records, whatever their headers say."""
+    """The topic as the history ingest reads it: first-version records, whatever the header."""
     decoded = messages.decode_as(read_table(spark, data_dir, "topic_messages"))
     return messages.readable(decoded).select(*MESSAGE_POSITION, *EVENT_FIELDS, "event_timestamp")
 
@@ -63,7 +69,7 @@ SELECT msg_partition, msg_offset, {TEN_FIELDS}, event_timestamp FROM topic_event
 
 
 def decode_versioned_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's readable messages as typed rows, each decoded by the schema it was written with."""
+    """The topic's readable messages as typed rows, each decoded by its own schema."""
     events = messages.with_fields(read_topic_events(spark, data_dir), **LATER_FIELDS)
     return events.select(*MESSAGE_POSITION, "schema_id", *EVENT_FIELDS, *LATER_FIELDS)
 
@@ -79,7 +85,9 @@ def encode_history_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("msg_key", "msg_value", F.col("event_timestamp").alias("msg_timestamp"))
 
 
-def replay_dead_letters(spark: SparkSession, data_dir: str, known_at: datetime = CUTOFF) -> DataFrame:
+def replay_dead_letters(
+    spark: SparkSession, data_dir: str, known_at: datetime = CUTOFF
+) -> DataFrame:
     """Split the topic with the schemas known at a moment, then retry the dead letters with all."""
     versions = read_table(spark, data_dir, "schema_versions")
     known = load_schemas(versions.where(F.col("registered_at") <= instant(known_at)))
@@ -89,10 +97,17 @@ def replay_dead_letters(spark: SparkSession, data_dir: str, known_at: datetime =
 
     first_pass = set(split.events.folders())
     retry_dead_letters(split, load_schemas(versions))
-    recovered = split.events.read([name for name in split.events.folders() if name not in first_pass])
+    recovered = split.events.read(
+        [name for name in split.events.folders() if name not in first_pass]
+    )
     still_dead = split.letters.read().select(*MESSAGE_POSITION, F.lit(False).alias("recovered"))
     return recovered.select(
-        *MESSAGE_POSITION, F.lit(True).alias("recovered"), "event_time", "agent_id", "task_id", "status"
+        *MESSAGE_POSITION,
+        F.lit(True).alias("recovered"),
+        "event_time",
+        "agent_id",
+        "task_id",
+        "status",
     ).unionByName(still_dead, allowMissingColumns=True)
 
 
@@ -143,7 +158,8 @@ def key_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEY_ROUTING_AUDIT_SQL = f"""{READABLE},
 homes AS (
-    SELECT agent_id, msg_partition AS home_partition FROM topic_events GROUP BY agent_id, msg_partition
+    SELECT agent_id, msg_partition AS home_partition
+    FROM topic_events GROUP BY agent_id, msg_partition
     QUALIFY row_number() OVER (PARTITION BY agent_id ORDER BY count(*) DESC, msg_partition) = 1)
 SELECT agent_id, count(*) AS messages, count(DISTINCT msg_partition) AS partition_count,
        home_partition, count(*) FILTER (msg_partition <> home_partition) AS stray_messages,
@@ -164,8 +180,10 @@ WITH keys AS (
     QUALIFY row_number() OVER (PARTITION BY msg_partition ORDER BY count(*) DESC, msg_key) = 1)
 SELECT msg_partition, count(*) AS messages, messages / sum(messages) OVER () AS message_share,
        coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
-       count(DISTINCT msg_key) AS distinct_keys, top_key, coalesce(key_messages, 0) AS top_key_messages
-FROM topic_messages LEFT JOIN keys USING (msg_partition) GROUP BY msg_partition, top_key, key_messages"""
+       count(DISTINCT msg_key) AS distinct_keys, top_key,
+       coalesce(key_messages, 0) AS top_key_messages
+FROM topic_messages LEFT JOIN keys USING (msg_partition)
+GROUP BY msg_partition, top_key, key_messages"""
 
 
 def reconcile_topic_with_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ FROM tasks GROUP BY agent_id"""
 
 
 def task_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The task ids that unrelated work shares, because eight hex digits are too few to be unique."""
+    """The task ids that unrelated work shares, as eight hex digits are too few to be unique."""
     return traces.task_id_collisions(read_events(spark, data_dir))
 
 

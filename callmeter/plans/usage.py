@@ -28,7 +28,8 @@ def failure_rates_by_model_and_tool(spark: SparkSession, data_dir: str) -> DataF
 
 
 FAILURE_RATES_BY_MODEL_AND_TOOL_SQL = """
-SELECT ['model_tool', 'model', 'tool', 'all'][grouping(model, tool) + 1] AS group_level, model, tool,
+SELECT ['model_tool', 'model', 'tool', 'all'][grouping(model, tool) + 1] AS group_level,
+       model, tool,
        count(*) AS event_count, count(*) FILTER (status <> 'success') AS failures,
        count(*) FILTER (status = 'timeout') AS timeouts, failures / event_count AS failure_rate,
        sum(if(status <> 'success', input_tokens, 0))::BIGINT AS wasted_input_tokens
@@ -42,11 +43,13 @@ def token_usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOKEN_USAGE_TREND_SQL = f"""
 WITH days AS (
-    SELECT event_timestamp::DATE AS event_date, model, {_TOTAL_TOKENS} FROM agent_events GROUP BY ALL)
+    SELECT event_timestamp::DATE AS event_date, model, {_TOTAL_TOKENS}
+    FROM agent_events GROUP BY ALL)
 SELECT *, total_tokens / nullif(sum(total_tokens) OVER (PARTITION BY event_date), 0) AS day_share,
-       total_tokens - (SELECT total_tokens FROM days AS earlier
-                       WHERE earlier.model = days.model AND earlier.event_date = days.event_date - 1)
-           AS token_change,
+       total_tokens - (
+           SELECT total_tokens FROM days AS earlier
+           WHERE earlier.model = days.model AND earlier.event_date = days.event_date - 1
+       ) AS token_change,
        (sum(total_tokens) OVER (PARTITION BY model ORDER BY event_date))::BIGINT AS running_tokens
 FROM days"""
 
@@ -58,9 +61,11 @@ def top_agents_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_AGENTS_PER_MODEL_SQL = f"""
 SELECT model,
-       row_number() OVER (PARTITION BY model ORDER BY total_tokens DESC, agent_id)::INTEGER AS row_no,
+       row_number() OVER (PARTITION BY model ORDER BY total_tokens DESC, agent_id)::INTEGER
+           AS row_no,
        agent_id, total_tokens, event_count
-FROM (SELECT model, agent_id, {_TOTAL_TOKENS}, count(*) AS event_count FROM agent_events GROUP BY ALL)
+FROM (SELECT model, agent_id, {_TOTAL_TOKENS}, count(*) AS event_count
+      FROM agent_events GROUP BY ALL)
 QUALIFY row_no <= 10"""
 
 
@@ -70,13 +75,15 @@ def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ERROR_INCIDENTS_SQL = """
-WITH events AS (SELECT *, time_bucket(INTERVAL 15 MINUTE, event_timestamp) AS slot FROM agent_events),
+WITH events AS (
+    SELECT *, time_bucket(INTERVAL 15 MINUTE, event_timestamp) AS slot FROM agent_events),
 bad AS (
     SELECT model, slot, lag(slot) OVER (PARTITION BY model ORDER BY slot)
                IS DISTINCT FROM slot - INTERVAL 15 MINUTE AS opens
     FROM events GROUP BY model, slot HAVING count(*) FILTER (status <> 'success') * 20 > count(*)),
 runs AS (
-    SELECT *, max(slot) FILTER (opens) OVER (PARTITION BY model ORDER BY slot) AS started_at FROM bad)
+    SELECT *, max(slot) FILTER (opens) OVER (PARTITION BY model ORDER BY slot) AS started_at
+    FROM bad)
 SELECT model, started_at, max(slot) + INTERVAL 15 MINUTE AS ended_at, count(*) AS event_count,
        count(*) FILTER (status <> 'success') AS failures,
        count(DISTINCT agent_id) FILTER (status <> 'success') AS agents_affected

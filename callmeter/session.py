@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] = {}) -> SparkSession:
@@ -43,8 +43,13 @@ def settings(spark: SparkSession, options: Mapping[str, str | int]) -> Iterator[
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows inside the block. Their lineage stays, so lost blocks are recomputed."""
-    # The rows are read only a few times, and compressing them would take longer than all the reads.
-    with settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    options = {
+        # The rows are read only a few times, and compressing them takes longer than all the reads.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        # Lets a small batch shrink to a few partitions, however many the session shuffles into.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    with settings(rows.sparkSession, options):
         rows.persist()
     try:
         yield rows
@@ -80,10 +85,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = work_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | float]:
-    """`materialize`, plus one numeric aggregate taken during the same write; 0 without rows."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get.get("value") or 0

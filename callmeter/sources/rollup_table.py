@@ -25,7 +25,7 @@ class RollupTable(Store):
     """
 
     def declare(self, cells: StructType) -> Self:
-        """Create a rollup of such cells if it is absent. An existing one must have their columns."""
+        """Create the rollup if it is absent. An existing one must have the same columns."""
         self.create(StructType([*cells, StructField("hour", StringType())]), partition_by=["hour"])
         if extra := set(self.schema.names) - {*cells.names, "hour"}:
             raise ValueError(f"{self.path} is a rollup that also has {sorted(extra)}")

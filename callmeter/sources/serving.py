@@ -31,7 +31,7 @@ def export_json(result: DataFrame, target: str) -> JsonExport:
     return export
 
 
-def write_serving_table(result: DataFrame, target: str) -> Store:
+def replace_table(result: DataFrame, target: str) -> Store:
     """Write any result as Parquet, in place of the earlier table at `target`."""
     table = Store(result.sparkSession, target).create(result.schema)
     table.overwrite(result)

@@ -16,7 +16,7 @@ def dated_events(decoded: DataFrame) -> DataFrame:
 
 
 class SplitTopic:
-    """Every message is in `events` or in `letters`. The events gain columns as schemas gain fields."""
+    """Each message is in `events` or in `letters`. Events gain columns as schemas gain fields."""
 
     def __init__(self, spark: SparkSession, events: str, letters: str):
         first_columns = StructType([*EVENT, StructField("event_date", DateType())])
@@ -24,7 +24,7 @@ class SplitTopic:
         self.letters = Store(spark, letters).create(DEAD_LETTER)
 
     def add(self, decoded: DataFrame, step: Step | None = None) -> None:
-        """Store each message from `decode` on its side. A side that already has `step` is skipped."""
+        """Store each message from `decode` on its side, unless that side already has `step`."""
         with cached(decoded):
             events = dated_events(decoded)
             self.events.add_columns(events.schema)

@@ -47,7 +47,7 @@ class _Contents:
 
 
 def chunk_of(folder: str) -> str:
-    """The value, as text, of the first partition column in a listed folder; empty if there is none."""
+    """The first partition column's value in a listed folder, as text; empty if there is none."""
     return folder.partition("/")[2].partition("=")[2]
 
 
@@ -210,14 +210,18 @@ class Store:
         chunks = self._directory.names(write, prefix=f"{contents.partition_by[0]}=")
         return [f"{write}/{chunk}" for chunk in chunks]
 
-    def _load(self, reader: DataFrameReader, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _load(
+        self, reader: DataFrameReader, folders: Sequence[str], schema: StructType
+    ) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(1).select(*nulls).limit(0)
         paths = [f"{self.path}/{folder}" for folder in folders]
         # Left to itself, Spark would list each folder in a task of its own.
         tasks = self.spark.sparkContext.defaultParallelism
-        with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        with settings(
+            self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        ):
             return reader.option("basePath", self.path).load(paths).select(*schema.names)
 
     def _contents(self) -> _Contents:
@@ -243,5 +247,7 @@ class Store:
                 self._directory.remove(name)
                 del self._replaced_at[name]
                 write, _, chunk = name.partition("/")
-                if "=" in chunk and not self._directory.names(write, prefix=chunk.partition("=")[0]):
+                if "=" in chunk and not self._directory.names(
+                    write, prefix=chunk.partition("=")[0]
+                ):
                     self._directory.remove(write)

@@ -64,7 +64,9 @@ def send_to_kafka(messages: DataFrame, location: str) -> None:
     to_kafka_rows(messages).write.format("kafka").options(**options).save()
 
 
-def read_file_stream(spark: SparkSession, path: str, schema: StructType, **options: bool) -> DataFrame:
+def read_file_stream(
+    spark: SparkSession, path: str, schema: StructType, **options: bool
+) -> DataFrame:
     """The Parquet files at a path, present and future, as a stream that starts with the oldest."""
     reader = spark.readStream.schema(schema)
     reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, **options)
@@ -106,7 +108,9 @@ class Inbox:
         earlier = self.deliveries()
         return int(earlier[-1].removeprefix("delivery-")) if earlier else None
 
-    def deliver(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
+    def deliver(
+        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         """Write rows under a name that readers skip, then reveal them with one rename."""
         if number is None:
             number = (self.last_number or 0) + 1
@@ -148,4 +152,6 @@ class FileTopic(Inbox):
         return {partition: Head(offset, record_id) for partition, offset, record_id in heads}
 
     def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(_PUBLISHED).option("recursiveFileLookup", True).parquet(*paths)
+        return (
+            self.spark.read.schema(_PUBLISHED).option("recursiveFileLookup", True).parquet(*paths)
+        )

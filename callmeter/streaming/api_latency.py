@@ -13,7 +13,7 @@ from callmeter.sources.store import Step, Store
 from callmeter.streaming.deduplicate import first_arrivals
 from callmeter.streaming.runner import LIVE, Trigger, start
 
-REQUEST_INPUT = ("request_id", "requested_at", "service", "latency_ms")
+INPUT_COLUMNS = ("request_id", "requested_at", "service", "latency_ms")
 
 
 def _hourly_sketches(requests: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def watch_api_latency(
     """
     spark = requests.sparkSession
     timed = requests.where(F.col("latency_ms").isNotNull())
-    timed = timed.select(*REQUEST_INPUT, utc_date("requested_at").alias("request_date"))
+    timed = timed.select(*INPUT_COLUMNS, utc_date("requested_at").alias("request_date"))
     table, seen = Store(spark, target), Store(spark, f"{checkpoint}/seen-requests")
     table.create(_merge_sketches(_hourly_sketches(timed)).schema, partition_by=["request_date"])
     seen.create(timed.select("request_id", "request_date").schema, partition_by=["request_date"])

@@ -11,9 +11,16 @@ from callmeter.functions.utc import MINUTE
 from callmeter.jobs.recovery import insert_missing, quarantine_unseen
 from callmeter.operators.analytics import REPORT_LOOKBACK
 from callmeter.operators.dashboard import kpis
-from callmeter.operators.messages import dead_letters, decode, decode_as, readable
+from callmeter.operators.messages import FAULT, dead_letters, decode, decode_as, readable
 from callmeter.operators.rollup import roll_up
-from callmeter.schema import DEAD_LETTER, DIMENSIONS, EVENT_FIELDS, HEADLINE_FIGURES, MESSAGE_POSITION, MINUTE_ROLLUP
+from callmeter.schema import (
+    DEAD_LETTER,
+    DIMENSIONS,
+    EVENT_FIELDS,
+    HEADLINE_FIGURES,
+    MESSAGE_POSITION,
+    MINUTE_ROLLUP,
+)
 from callmeter.session import cached
 from callmeter.sources.history_table import HistoryTable
 from callmeter.sources.registry import EventSchema
@@ -50,12 +57,11 @@ def ingest_history(
 
     def store_load(batch: DataFrame, step: Step) -> None:
         with cached(batch) as decoded:
-            messages, unreadable = decoded.agg(F.count("*"), F.count("reason")).first()
+            messages, unreadable = decoded.agg(F.count("*"), F.count(FAULT)).first()
             if unreadable and strict:
-                first = dead_letters(decoded).orderBy(*MESSAGE_POSITION).first()
-                raise UndecodableMessage(
-                    f"{first.reason} in partition {first.msg_partition} at offset {first.msg_offset}"
-                )
+                faults = dead_letters(decoded).select(*MESSAGE_POSITION, "reason")
+                partition, offset, reason = faults.orderBy(*MESSAGE_POSITION).first()
+                raise UndecodableMessage(f"{reason} in partition {partition} at offset {offset}")
             if unreadable:
                 rejects.append(dead_letters(decoded).hint("rebalance"), step)
             if messages > unreadable:
@@ -101,12 +107,14 @@ def ingest_rollup(
     dimensions a streaming aggregation would have to keep about one state row per event.
     """
     decoded = decode(read_message_stream(spark, source), schemas)
-    decoded = decoded.select(*dict.fromkeys([*EVENT_FIELDS, *dimensions]), "reason")
+    decoded = decoded.select(*dict.fromkeys([*EVENT_FIELDS, *dimensions]), FAULT)
     table = RollupTable(spark, target).declare(roll_up(readable(decoded), dimensions, grain).schema)
 
     def add_batch(batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            skipped = table.marks.get("skipped_messages", 0) + batch.agg(F.count("reason")).first()[0]
+            skipped = (
+                table.marks.get("skipped_messages", 0) + batch.agg(F.count(FAULT)).first()[0]
+            )
             table.add(roll_up(readable(batch), dimensions, grain), step, skipped_messages=skipped)
         if (step.number + 1) % CONSOLIDATE_EVERY == 0:
             table.consolidate()
@@ -151,7 +159,7 @@ def route_dead_letters(
     checkpoint: str,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
-    """Store each message exactly once: decoded in `events`, or unchanged in `letters` with a reason."""
+    """Store each message once: decoded in `events`, or unchanged in `letters` with a reason."""
     decoded = decode(read_message_stream(spark, source), schemas)
     split = SplitTopic(spark, events, letters)
     return start(decoded, split.add, [split.events, split.letters], checkpoint, trigger)

@@ -49,7 +49,9 @@ def watch_load_delay(
         state, before = table.folders({WAITING, COMMIT}), table.marks
         with cached(batch):
             rows = batch.unionByName(table.read(state))
-            latest = (F.greatest(F.unix_micros(F.max(name)), F.lit(before.get(name))) for name in _CLOCKS)
+            latest = (
+                F.greatest(F.unix_micros(F.max(name)), F.lit(before.get(name))) for name in _CLOCKS
+            )
             times = rows.agg(*latest, F.unix_micros(F.min("msg_timestamp"))).first()
             clocks = {name: time for name, time in zip(_CLOCKS, times) if time is not None}
             moments = (F.timestamp_micros(F.lit(time).cast("long")) for time in times)
@@ -67,10 +69,14 @@ def _judge(
 
     # Where one stream has run ahead of the other, its surplus rows stay out of the join.
     in_reach = (sent_at <= history_at).eqNullSafe(True)
-    matched = _with_stored_at(messages.where(in_reach), commits.where(stored_at >= first_sent), deadline)
+    matched = _with_stored_at(
+        messages.where(in_reach), commits.where(stored_at >= first_sent), deadline
+    )
     final = stored_at.isNotNull() | (shifted(sent_at, deadline) < history_at)
     verdicts = matched.withColumn("stage", F.when(final, SETTLED).otherwise(WAITING))
-    verdicts = verdicts.withColumns({name: F.when(stage == WAITING, F.col(name)) for name in EVENT_FIELDS})
+    verdicts = verdicts.withColumns(
+        {name: F.when(stage == WAITING, F.col(name)) for name in EVENT_FIELDS}
+    )
 
     still_useful = commits.where(topic_at.isNull() | (stored_at >= topic_at))
     return verdicts.unionByName(messages.where(~in_reach)).unionByName(still_useful)

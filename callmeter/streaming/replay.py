@@ -27,7 +27,9 @@ class Replay:
         fractions = [part / spans for part in range(1, spans)]
         if not fractions:
             return []
-        (cuts,) = self.rows.agg(F.percentile_approx(F.unix_micros(self.time_column), fractions, 100)).first()
+        (cuts,) = self.rows.agg(
+            F.percentile_approx(F.unix_micros(self.time_column), fractions, 100)
+        ).first()
         return sorted(set(cuts or []))
 
     def deliver(self, after: int | None, through: int | None) -> None:

@@ -40,7 +40,8 @@ def start(
 ) -> StreamingQuery:
     """Start a stream that calls `apply` with each micro-batch and its step.
 
-    It refuses to run if the `outputs` were filled under another checkpoint or are ahead of this one.
+    It refuses to run if the `outputs` were filled under another checkpoint or are ahead of this
+    one.
     """
     job = _job_name(Directory(stream.sparkSession, checkpoint))
     reached = 0

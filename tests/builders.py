@@ -1,6 +1,7 @@
 """Small hand-made inputs: events, framed messages and whole data folders.
 
-The Avro writer here is deliberately plain, one value at a time, and shares nothing with the library.
+The Avro writer here is deliberately plain, one value at a time, and shares nothing with the
+library.
 """
 
 import json
@@ -92,7 +93,11 @@ def avro_value(declared, value) -> bytes:
     """One value under its declared Avro type."""
     if isinstance(declared, list):
         null = declared.index("null")
-        return varint(null) if value is None else varint(1 - null) + avro_value(declared[1 - null], value)
+        return (
+            varint(null)
+            if value is None
+            else varint(1 - null) + avro_value(declared[1 - null], value)
+        )
     if declared in ("string", "bytes"):
         raw = value.encode() if isinstance(value, str) else value
         return varint(len(raw)) + raw
@@ -108,11 +113,15 @@ def fields_of(schema_id: int) -> dict:
 
 def framed(row: Mapping, schema_id: int = 1, fields: Mapping | None = None) -> bytes:
     """An event as a message value."""
-    values = (avro_value(kind, row.get(name)) for name, kind in (fields or fields_of(schema_id)).items())
+    values = (
+        avro_value(kind, row.get(name)) for name, kind in (fields or fields_of(schema_id)).items()
+    )
     return b"\x00" + schema_id.to_bytes(4, "big") + b"".join(values)
 
 
-def message(offset: int, value: bytes | None, sent: str | datetime = "2024-01-02 11:30:00", **columns) -> dict:
+def message(
+    offset: int, value: bytes | None, sent: str | datetime = "2024-01-02 11:30:00", **columns
+) -> dict:
     """A topic message, in partition 0 and keyed by agent 'a' unless told otherwise."""
     usual = {"msg_key": b"a", "msg_value": value, "msg_partition": 0, "msg_timestamp": at(sent)}
     return {**usual, "msg_offset": offset, **columns}
@@ -129,7 +138,9 @@ def event_schema(schema_id: int, version: int, fields: Mapping) -> EventSchema:
     return EventSchema(schema_id, version, record_fields(schema_text(fields)))
 
 
-REGISTERED = [event_schema(id_, version, fields_of(id_)) for version, id_ in enumerate(FIELD_COUNTS, 1)]
+REGISTERED = [
+    event_schema(id_, version, fields_of(id_)) for version, id_ in enumerate(FIELD_COUNTS, 1)
+]
 
 SCHEMA_ROWS = [
     {

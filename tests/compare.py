@@ -18,7 +18,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.sql("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = Path(table_path(data_dir, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        connection.read_parquet(
+            str(path / "*.parquet" if path.is_dir() else path)
+        ).create_view(name)
     return connection
 
 
@@ -26,7 +28,9 @@ def _tuples(table: pa.Table) -> list[tuple]:
     def plain(value):
         return value.astimezone(UTC) if isinstance(value, datetime) else value
 
-    return [tuple(map(plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
+    return [
+        tuple(map(plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))
+    ]
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -51,7 +55,9 @@ def _close(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]
+) -> None:
     """The same rows equally often, in any order. Floats may differ by rounding."""
     actual, expected = (
         sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_order)

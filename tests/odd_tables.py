@@ -18,9 +18,21 @@ TRACES = [None, "0" * 32, ""] + [f"{number:032x}" for number in range(1, 60)]
 LATENCIES = [-7, -1, 0, 1, 100, 101, 102, 103, 104, 5000, 2**32 + 5, 2**40]
 TOKENS = [-(2**31), -3, 0, 1, 64, 1000, 2**31 - 1]
 
-ANCHORS = ["2023-12-31 18:00", "2024-01-01 00:00", "2024-01-01 12:00", "2024-01-02 11:00", "2024-01-04 11:00"]
+ANCHORS = [
+    "2023-12-31 18:00",
+    "2024-01-01 00:00",
+    "2024-01-01 12:00",
+    "2024-01-02 11:00",
+    "2024-01-04 11:00",
+]
 MINUTES = [-60, -30, -15, -10, -1, 0, 0, 0, 1, 10, 15, 30, 60]
-STRAY_TIMES = ["0001-01-01 01:00", "1582-10-10", "1969-12-31 23:59:59.999", "1970-01-01", "9999-12-31 22:00"]
+STRAY_TIMES = [
+    "0001-01-01 01:00",
+    "1582-10-10",
+    "1969-12-31 23:59:59.999",
+    "1970-01-01",
+    "9999-12-31 22:00",
+]
 BAD_NUMBERS = [None, "", "+1", " 1", "1\n", "1.0", "1e3", "٣", "-", "2147483648", "9" * 40, "-0007"]
 
 
@@ -33,7 +45,9 @@ def _events(rng: random.Random, count: int) -> list[dict]:
     rows = []
     for _ in range(count):
         time = _moment(rng, "milliseconds")
-        committed = time + timedelta(minutes=rng.choice([-10, 0, 1, 10, 60, 1440]), microseconds=rng.choice([0, 1]))
+        committed = time + timedelta(
+            minutes=rng.choice([-10, 0, 1, 10, 60, 1440]), microseconds=rng.choice([0, 1])
+        )
         rows.append(
             event(
                 rng.choice(STRAY_TIMES) if rng.random() < 0.04 else time,
@@ -53,8 +67,12 @@ def _events(rng: random.Random, count: int) -> list[dict]:
                 cost_usd=rng.choice([None, 0.0, -0.25, 1e-3, 7.5, float("inf"), float("nan")]),
             )
         )
-    same_cell = [{**row, "latency_ms": rng.choice(LATENCIES)} for row in rng.sample(rows, count // 5)]
-    resent = [{**row, "committed_at": row["committed_at"] + timedelta(minutes=5)} for row in rows[:20]]
+    same_cell = [
+        {**row, "latency_ms": rng.choice(LATENCIES)} for row in rng.sample(rows, count // 5)
+    ]
+    resent = [
+        {**row, "committed_at": row["committed_at"] + timedelta(minutes=5)} for row in rows[:20]
+    ]
     return rows + same_cell + resent + rng.sample(rows, count // 10)
 
 
@@ -72,7 +90,9 @@ def _damaged(rng: random.Random, row: dict, value: bytes) -> bytes | None:
             framed({**row, "user_id": b"\xc0\xaf"}, 17),
             framed({**row, "input_tokens": 2**31}),
             framed({**row, "latency_ms": 2**63}),
-            framed({**row, "event_time": rng.choice([253402300800000, -62135596800001, 2**63 - 1])}),
+            framed(
+                {**row, "event_time": rng.choice([253402300800000, -62135596800001, 2**63 - 1])}
+            ),
         ]
     )
 
@@ -88,9 +108,12 @@ def _messages(rng: random.Random, events: list[dict]) -> list[dict]:
             message(
                 offsets[partition],
                 _damaged(rng, row, value) if rng.random() < 0.2 else value,
-                row["committed_at"] - timedelta(minutes=rng.choice([0, 3, 10]), microseconds=rng.choice([-1, 0, 1])),
+                row["committed_at"]
+                - timedelta(minutes=rng.choice([0, 3, 10]), microseconds=rng.choice([-1, 0, 1])),
                 msg_partition=partition,
-                msg_key=None if partition == 2 else rng.choice([row["agent_id"].encode()] * 5 + [b"\xff", None]),
+                msg_key=None
+                if partition == 2
+                else rng.choice([row["agent_id"].encode()] * 5 + [b"\xff", None]),
             )
         )
     return messages
@@ -106,7 +129,9 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
             "consumer_group": rng.choice(["g", "G", ""]) if partition < 9 else "elsewhere",
             "msg_partition": partition,
             "consumed_offset": rng.choice(messages)["msg_offset"] + rng.choice([-1, 0, 10**7]),
-            "committed_at": rng.choice([rng.choice(messages)["msg_timestamp"], _moment(rng, "microseconds")]),
+            "committed_at": rng.choice(
+                [rng.choice(messages)["msg_timestamp"], _moment(rng, "microseconds")]
+            ),
         }
         for partition in rng.choices([0, 1, 9], k=150)
     ]
@@ -134,7 +159,11 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     ]
     fields = ["event_time", "latency_ms", "input_tokens", "output_tokens", "model", "tool"]
     records = [
-        record(7 * number - 50, row, **{name: rng.choice(BAD_NUMBERS) for name in fields if rng.random() < 0.1})
+        record(
+            7 * number - 50,
+            row,
+            **{name: rng.choice(BAD_NUMBERS) for name in fields if rng.random() < 0.1},
+        )
         for number, row in enumerate(_events(rng, 150))
     ]
     return write_tables(

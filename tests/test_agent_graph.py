@@ -14,7 +14,9 @@ from tests.compare import assert_same_rows, sql_rows
 
 def read_traces(data_dir: str) -> tuple[set[str], list[list[str]]]:
     """All agents, and each real trace's agents in order."""
-    rows = sql_rows(data_dir, "SELECT event_time, agent_id, trace_id FROM agent_events ORDER BY 1, 2")
+    rows = sql_rows(
+        data_dir, "SELECT event_time, agent_id, trace_id FROM agent_events ORDER BY 1, 2"
+    )
     steps = defaultdict(list)
     for _, agent, trace in rows:
         if trace not in (None, "0" * 32):
@@ -34,10 +36,15 @@ def plain_groups(data_dir: str) -> list[tuple]:
 def plain_rank(data_dir: str) -> list[tuple]:
     agents, steps = read_traces(data_dir)
     handoffs = [pair for members in steps for pair in pairwise(members) if pair[0] != pair[1]]
-    sent, taken = Counter(sender for sender, _ in handoffs), Counter(receiver for _, receiver in handoffs)
+    sent, taken = (
+        Counter(sender for sender, _ in handoffs),
+        Counter(receiver for _, receiver in handoffs),
+    )
     scores = dict.fromkeys(agents, 1 / len(agents))
     for _ in range(20):
-        received = dict.fromkeys(agents, sum(scores[agent] for agent in agents if not sent[agent]) / len(agents))
+        received = dict.fromkeys(
+            agents, sum(scores[agent] for agent in agents if not sent[agent]) / len(agents)
+        )
         for sender, receiver in handoffs:
             received[receiver] += scores[sender] / sent[sender]
         scores = {agent: 0.15 / len(agents) + 0.85 * amount for agent, amount in received.items()}
@@ -45,7 +52,7 @@ def plain_rank(data_dir: str) -> list[tuple]:
 
 
 def chain(agents: list[str]) -> list[dict]:
-    """One trace for each neighbouring pair, hours long, in which the first hands off to the second."""
+    """An hour-long trace for each neighbouring pair, in which the first hands off."""
     return [
         event(f"2024-01-02 1{step}:00", agent_id=agent, trace_id=repr(pair))
         for pair in pairwise(agents)
@@ -61,8 +68,12 @@ def test_groups_along_long_chains_and_in_a_sparse_random_graph(spark, tmp_path):
     rng = random.Random(3)
     rising = [f"r{number:03}" for number in range(150)]
     shuffled = rng.sample([f"s{number}" for number in range(150)], 150)
-    sparse = [row for _ in range(120) for row in chain([f"x{rng.randrange(200)}" for _ in range(2)])]
-    folder = write_tables(tmp_path, agent_events=chain(rising) + chain(shuffled) + sparse + [event()])
+    sparse = [
+        row for _ in range(120) for row in chain([f"x{rng.randrange(200)}" for _ in range(2)])
+    ]
+    folder = write_tables(
+        tmp_path, agent_events=chain(rising) + chain(shuffled) + sparse + [event()]
+    )
     assert_same_rows(traces.agent_trace_groups(spark, folder), plain_groups(folder))
 
 
@@ -74,11 +85,15 @@ def test_rank(spark, any_dir):
 
 def test_rank_without_handoffs_or_without_agents(spark):
     loners = frame(spark, [event(agent_id="a"), event(agent_id="b")])
-    assert_same_rows(agent_graph.handoff_rank(loners, passes=2), [("a", 0, 0, 0.5), ("b", 0, 0, 0.5)])
+    assert_same_rows(
+        agent_graph.handoff_rank(loners, passes=2), [("a", 0, 0, 0.5), ("b", 0, 0, 0.5)]
+    )
     assert agent_graph.handoff_rank(frame(spark, []), passes=2).isEmpty()
 
 
 def test_reach_follows_handoffs_backward_by_the_shortest_way(spark):
     events = frame(spark, chain(["far", "b", "c", "down", "after"]) + chain(["down", "b", "down"]))
-    assert_same_rows(agent_graph.outage_reach(events, "down"), [("down", 0), ("b", 1), ("c", 1), ("far", 2)])
+    assert_same_rows(
+        agent_graph.outage_reach(events, "down"), [("down", 0), ("b", 1), ("c", 1), ("far", 2)]
+    )
     assert agent_graph.outage_reach(events, "Down").isEmpty()

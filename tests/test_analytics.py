@@ -14,7 +14,16 @@ from tests.compare import assert_same_rows, rows_of, sql_rows
 
 AS_OF = at("2024-01-02 12:00:30")
 
-NAMES = ("agent_id", "task_id", "model", "tool", "status", "latency_ms", "input_tokens", "output_tokens")
+NAMES = (
+    "agent_id",
+    "task_id",
+    "model",
+    "tool",
+    "status",
+    "latency_ms",
+    "input_tokens",
+    "output_tokens",
+)
 CALLS = {
     "2024-01-02 11:59:10": ("a1", "t1", "m1", "calculator", "success", 100, 10, 20),
     "2024-01-02 11:59:50": ("a1", "t1", "m1", "calculator", "success", 101, 10, 20),
@@ -45,14 +54,25 @@ def test_a_window_from_a_whole_minute_includes_that_minute(rollup):
 
 
 def test_timeouts_are_errors(rollup):
-    assert rows_of(analytics.errors_by_status(rollup, AS_OF)) == [("error", 1, 1), ("timeout", 1, 2)]
+    assert rows_of(analytics.errors_by_status(rollup, AS_OF)) == [
+        ("error", 1, 1),
+        ("timeout", 1, 2),
+    ]
     assert_same_rows(analytics.errors_by_status_all_time(rollup), [("error", 2), ("timeout", 1)])
-    assert_same_rows(dashboard.error_distribution(rollup, AS_OF), [("error", 1, 0.5), ("timeout", 1, 0.5)])
+    assert_same_rows(
+        dashboard.error_distribution(rollup, AS_OF), [("error", 1, 0.5), ("timeout", 1, 0.5)]
+    )
 
 
 def test_the_three_latency_averages_differ_where_a_cell_merges_events(rollup):
-    assert rows_of(analytics.latency_by_model(rollup, AS_OF)) == [("m2", 2525.0, 2, 1), ("m1", 250.0, 3, 2)]
-    assert rows_of(analytics.latency_by_model(rollup, AS_OF, weighted=True))[1] == ("m1", 601 / 3, 3, 2)
+    assert rows_of(analytics.latency_by_model(rollup, AS_OF)) == [
+        ("m2", 2525.0, 2, 1),
+        ("m1", 250.0, 3, 2),
+    ]
+    assert (
+        rows_of(analytics.latency_by_model(rollup, AS_OF, weighted=True))[1]
+        == ("m1", 601 / 3, 3, 2)
+    )
     all_time = [("m1", 300.5), ("m2", 2525.0), ("o'm", 700.0)]
     assert_same_rows(analytics.latency_by_model_all_time(rollup), all_time)
 
@@ -81,20 +101,35 @@ def test_headline_figures_and_their_display_text(rollup):
     figures = dashboard.kpis(rollup, AS_OF)
     assert rows_of(figures) == [(4, 2, 50.0, 40.0, "up", 1388, 2)]
     cards = dict(rows_of(dashboard.kpi_cards(figures)))
-    assert (cards["error_rate"], cards["avg_latency"], cards["total_events"]) == ("50.0%", "1,388 ms", "4")
+    assert (
+        (cards["error_rate"], cards["avg_latency"], cards["total_events"])
+        == ("50.0%", "1,388 ms", "4")
+    )
 
 
 @pytest.mark.parametrize(
     ("errors", "events", "rate", "trend"),
-    [(1, 20, 5.0, "down"), (126, 2500, 5.0, "down"), (101, 2000, 5.1, "up"), (3, 2000, 0.2, "down")],
+    [
+        (1, 20, 5.0, "down"),
+        (126, 2500, 5.0, "down"),
+        (101, 2000, 5.1, "up"),
+        (3, 2000, 0.2, "down"),
+    ],
 )
 def test_the_trend_follows_the_rate_rounded_half_up(spark, errors, events, rate, trend):
     calls = frame(spark, [event(status="error")] * errors + [event()] * (events - errors))
-    assert rows_of(dashboard.kpis(roll_up(calls), AS_OF), "error_rate_pct", "error_trend") == [(rate, trend)]
+    assert (
+        rows_of(dashboard.kpis(roll_up(calls), AS_OF), "error_rate_pct", "error_trend")
+        == [(rate, trend)]
+    )
 
 
 def test_negative_means_truncate_toward_zero_and_round_upward(spark):
-    calls = [event(latency_ms=-2000), event(latency_ms=-2005), event(latency_ms=-2003, task_id="other")]
+    calls = [
+        event(latency_ms=-2000),
+        event(latency_ms=-2005),
+        event(latency_ms=-2003, task_id="other"),
+    ]
     table = dashboard.model_latency_table(roll_up(frame(spark, calls)), AS_OF)
     assert rows_of(table) == [("m", -2002, 3, "-2,002 ms", "3", 1)]
 
@@ -107,7 +142,9 @@ def test_the_chart_takes_the_newest_minutes_oldest_first(rollup):
 def test_an_export_replaces_the_one_before(rollup, tmp_path):
     export_json(analytics.traffic_per_minute(rollup, AS_OF), tmp_path)
     export = export_json(analytics.traffic_per_minute(rollup, at("2024-01-02 13:00")), tmp_path)
-    assert rows_of(export.lines()) == [('{"time_bucket":"2024-01-02T12:05:00.000Z","requests":1,"row_no":1}',)]
+    assert rows_of(export.lines()) == [
+        ('{"time_bucket":"2024-01-02T12:05:00.000Z","requests":1,"row_no":1}',)
+    ]
 
 
 def test_exported_lines_are_compact_json_with_nulls(spark, any_dir):
@@ -117,6 +154,9 @@ def test_exported_lines_are_compact_json_with_nulls(spark, any_dir):
         """SELECT model, tool, count(*), sum(input_tokens)::BIGINT, sum(output_tokens)::BIGINT
            FROM agent_events GROUP BY ALL""",
     )
-    lines = (json.dumps(dict(zip(names, row)), ensure_ascii=False, separators=(",", ":")) for row in usage)
+    lines = (
+        json.dumps(dict(zip(names, row)), ensure_ascii=False, separators=(",", ":"))
+        for row in usage
+    )
     expected = [(*row[:2], line.replace("\\u001f", "\\u001F")) for row, line in zip(usage, lines)]
     assert_same_rows(export_api_json(spark, any_dir), expected)

@@ -13,7 +13,7 @@ from tests.builders import at, event, record, write_tables
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """Run a command in which `~` stands for a folder with small input tables; give what it printed."""
+    """Run a command in which `~` is a folder of small input tables; give what it printed."""
     request = {"request_id": 1, "requested_at": at("2024-01-02"), "service": "s", "latency_ms": 5}
     write_tables(
         tmp_path,
@@ -47,7 +47,9 @@ def test_the_real_time_path(run):
     assert run(PUBLISH) == "Delivery(delivered=3, rejected=1)"
     run(f"job ingest_rollup {TOPIC} --rollup ~/rollup --checkpoint ~/checkpoint --drain")
     run("job consolidate --table ~/rollup")
-    (figures,) = exported(run("answer kpis --rollup ~/rollup --as-of 2024-01-02T12:00 --json ~/kpis"))
+    (figures,) = exported(
+        run("answer kpis --rollup ~/rollup --as-of 2024-01-02T12:00 --json ~/kpis")
+    )
     assert (figures["total_events"], figures["error_rate_pct"]) == (3, 33.3)
     assert exported(run("answer errors_by_status --rollup ~/rollup --json ~/today")) == []
     assert "| error|" in run("answer errors_by_status_all_time --rollup ~/rollup")
@@ -57,20 +59,40 @@ def test_the_life_of_a_history_table(run):
     run(PUBLISH)
     run("job bulk_load --events ~/agent_events.parquet --table ~/history")
     run("job add_columns --table ~/history --columns 'user_id string'")
-    run("job ingest_history --topic ~/topic --table ~/history --quarantine ~/bad --checkpoint ~/old --drain")
-    run("job rejoin_history --topic ~/topic --table ~/history --quarantine ~/bad --checkpoint ~/new")
+    run(
+        "job ingest_history --topic ~/topic --table ~/history --quarantine ~/bad"
+        " --checkpoint ~/old --drain"
+    )
+    run(
+        "job rejoin_history --topic ~/topic --table ~/history --quarantine ~/bad --checkpoint ~/new"
+    )
     assert run(f"job merge_topic {TOPIC} --table ~/history --quarantine ~/bad") == "0"
-    scan = "job scan --table ~/history --start 2023-01-01 --end 2025-01-01 --loaded-by 2024-01-01 --json ~/then"
+    scan = (
+        "job scan --table ~/history --start 2023-01-01 --end 2025-01-01"
+        " --loaded-by 2024-01-01 --json ~/then"
+    )
     assert [(row["batch_id"], row["user_id"]) for row in exported(run(scan))] == [(7, None)]
 
     run("job backfill_rollup --table ~/history --rollup ~/rollup --dimensions model")
-    assert run("job rebuild_hours --table ~/history --rollup ~/rollup --loaded-after 2024-01-01") == "2024-01-02T11"
+    assert (
+        run("job rebuild_hours --table ~/history --rollup ~/rollup --loaded-after 2024-01-01")
+        == "2024-01-02T11"
+    )
     run("job upsert_daily_totals --table ~/history --target ~/totals --through 2024-01-01")
-    assert [row["event_date"] for row in exported(run("job show --table ~/totals --json ~/shown"))] == ["2023-12-31"]
+    assert (
+        [row["event_date"] for row in exported(run("job show --table ~/totals --json ~/shown"))]
+        == ["2023-12-31"]
+    )
 
     assert run("job compact --table ~/history") == "0"
     run("job expire --table ~/history --older-than 2024-01-01")
-    assert [row["total_rows"] for row in exported(run("job versions --table ~/history --json ~/loads"))] == [4]
+    assert (
+        [
+            row["total_rows"]
+            for row in exported(run("job versions --table ~/history --json ~/loads"))
+        ]
+        == [4]
+    )
     assert "event_date=2023-12-31" in run("job leftovers --table ~/history")
 
 

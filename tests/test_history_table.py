@@ -30,7 +30,8 @@ def table(spark, tmp_path):
 
 def test_bulk_load_stores_every_row_in_its_agents_bucket(spark, any_dir):
     result = plans.write_event_table(spark, any_dir)
-    totals = f"SELECT event_timestamp::DATE, agent_id, {EVENT_METRICS} FROM agent_events GROUP BY ALL"
+    totals = f"""SELECT event_timestamp::DATE, agent_id, {EVENT_METRICS}
+                 FROM agent_events GROUP BY ALL"""
     assert_same_rows(result.drop("agent_bucket"), sql_rows(any_dir, totals))
     buckets = set(rows_of(result, "agent_id", "agent_bucket"))
     assert len(buckets) == len(dict(buckets))
@@ -45,12 +46,16 @@ def test_agents_spread_evenly_over_the_buckets(spark):
 def test_browsing_gives_twenty_rows_of_the_table(spark, any_dir):
     page = Counter(rows_of(plans.browse_events(spark, any_dir)))
     assert page.total() == 20
-    assert page <= Counter(sql_rows(any_dir, f"SELECT {TEN_FIELDS}, event_timestamp FROM agent_events"))
+    assert page <= Counter(
+        sql_rows(any_dir, f"SELECT {TEN_FIELDS}, event_timestamp FROM agent_events")
+    )
 
 
 def test_loads_are_numbered_on_from_a_bulk_load(spark, table):
     table.bulk_load(frame(spark, [event(batch_id=41)]))
-    table.append_load(frame(spark, [event()] * 2).select(*EVENT_FIELDS), committed_at=at("2024-01-03"))
+    table.append_load(
+        frame(spark, [event()] * 2).select(*EVENT_FIELDS), committed_at=at("2024-01-03")
+    )
     assert max(rows_of(history.load_history(table.read()))) == (42, at("2024-01-03"), 41, 2, 3, 1)
     assert history.as_of(table.read(), at("2024-01-02 23:59")).count() == 1
 
@@ -72,8 +77,12 @@ def test_a_scan_opens_no_file_of_another_day_or_bucket(spark, table, tmp_path):
 def load_in_pieces(spark, table, agents: list[str]) -> list[tuple]:
     """Three loads that share a day, with task ids that do not compress. Returns the rows."""
     for load in range(3):
-        tasks = (hashlib.sha256(f"{load} {number}".encode()).hexdigest() for number in range(len(agents)))
-        rows = [event(agent_id=agent, task_id=task, batch_id=load) for agent, task in zip(agents, tasks)]
+        tasks = (
+            hashlib.sha256(f"{load} {number}".encode()).hexdigest() for number in range(len(agents))
+        )
+        rows = [
+            event(agent_id=agent, task_id=task, batch_id=load) for agent, task in zip(agents, tasks)
+        ]
         table.bulk_load(frame(spark, rows + rows[-1:]))
     return rows_of(table.read())
 
@@ -100,7 +109,9 @@ def test_compaction_splits_a_hot_bucket_into_files_near_the_target(spark, table)
     assert compact(table, target) == 0
 
 
-def test_a_compaction_that_stops_before_its_last_step_leaves_all_rows_once(spark, table, monkeypatch):
+def test_a_compaction_that_stops_before_its_last_step_leaves_all_rows_once(
+    spark, table, monkeypatch
+):
     rows = load_in_pieces(spark, table, ["a"])
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Store, "_publish")
@@ -111,7 +122,8 @@ def test_a_compaction_that_stops_before_its_last_step_leaves_all_rows_once(spark
 
 def test_the_compaction_report_accounts_for_every_row(spark, any_dir):
     report = rows_of(plans.compact_events(spark, any_dir))
-    totals = f"SELECT event_timestamp::DATE, {EVENT_METRICS}, count(DISTINCT batch_id) FROM agent_events GROUP BY ALL"
+    totals = f"""SELECT event_timestamp::DATE, {EVENT_METRICS}, count(DISTINCT batch_id)
+                 FROM agent_events GROUP BY ALL"""
     assert_same_rows([row[:-2] for row in report], sql_rows(any_dir, totals))
     assert all(after <= min(before, 32) for *_, before, after in report)
     assert any(after < before for *_, before, after in report)
@@ -122,7 +134,9 @@ def test_expiry_folds_old_loads_into_the_first_kept_one(spark, table):
     table.bulk_load(frame(spark, rows))
     recent_days = table.folders({"2024-01-03", "2024-01-04"})
     expire(table, at("2024-01-03"))
-    assert_same_rows(history.versions(table.read()), [(30, at("2024-01-03"), 4, 4), (40, at("2024-01-04"), 1, 5)])
+    assert_same_rows(
+        history.versions(table.read()), [(30, at("2024-01-03"), 4, 4), (40, at("2024-01-04"), 1, 5)]
+    )
     assert_same_rows(table.read().select(*EVENT_FIELDS), map(ten_fields, rows))
     assert set(recent_days) <= set(folders := table.folders())
 
@@ -147,7 +161,10 @@ def test_a_second_merge_inserts_nothing(spark, table, tmp_path):
     stored, same_task = event(), event(tool="")
     table.bulk_load(frame(spark, [stored, stored]))
     messages = topic_frame(spark, [framed(stored), framed(same_task), framed(same_task, 17), None])
-    assert [merge_topic(messages, REGISTERED, table, tmp_path / "quarantine") for _ in range(2)] == [1, 0]
+    assert (
+        [merge_topic(messages, REGISTERED, table, tmp_path / "quarantine") for _ in range(2)]
+        == [1, 0]
+    )
     assert_same_rows(table.read().select("tool", "batch_id"), [(None, 0), (None, 0), ("", 1)])
     assert rows_of(Store(spark, tmp_path / "quarantine").read(), "reason") == [("null_value",)]
 
@@ -155,11 +172,15 @@ def test_a_second_merge_inserts_nothing(spark, table, tmp_path):
 def test_an_interrupted_retry_of_dead_letters_stores_each_event_once(spark, tmp_path, crash_after):
     split = SplitTopic(spark, tmp_path / "events", tmp_path / "letters")
     newer = framed(event(user_id="u"), 17)
-    split.add(decode(topic_frame(spark, [framed(event()), newer, newer, newer[:9]]), REGISTERED[:1]))
+    split.add(
+        decode(topic_frame(spark, [framed(event()), newer, newer, newer[:9]]), REGISTERED[:1])
+    )
     with crash_after(1):
         retry_dead_letters(split, REGISTERED)
     assert [retry_dead_letters(split, REGISTERED) for _ in range(2)] == [2, 0]
-    assert_same_rows(split.events.read().select("msg_offset", "user_id"), [(0, None), (1, "u"), (2, "u")])
+    assert_same_rows(
+        split.events.read().select("msg_offset", "user_id"), [(0, None), (1, "u"), (2, "u")]
+    )
     assert rows_of(split.letters.read(), "msg_offset", "reason") == [(3, "bad_payload")]
 
 

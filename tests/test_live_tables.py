@@ -9,7 +9,7 @@ from callmeter.sources.rollup_table import RollupTable
 from callmeter.sources.store import Store
 from callmeter.sources.tables import read_events
 from callmeter.sources.topic import Inbox, read_file_stream
-from callmeter.streaming import agents, api_latency, load_delay, windows
+from callmeter.streaming import agent_state, api_latency, load_delay, sessions, windows
 from callmeter.streaming.runner import DRAIN, finish
 from tests.builders import REGISTERED, at, event, frame, framed, message
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -25,7 +25,14 @@ def feeding(spark, tmp_path):
         def feed(*rows):
             if rows:
                 inbox.deliver(frame(spark, rows, schema).coalesce(1))
-            finish(job(read_file_stream(spark, inbox.path, schema), target, str(tmp_path / "checkpoint"), DRAIN))
+            finish(
+                job(
+                    read_file_stream(spark, inbox.path, schema),
+                    target,
+                    str(tmp_path / "checkpoint"),
+                    DRAIN,
+                )
+            )
             return Store(spark, target).read()
 
         return feed
@@ -34,10 +41,16 @@ def feeding(spark, tmp_path):
 
 
 def test_a_late_event_unites_two_sessions_across_midnight(feeding, crash_after):
-    feed, spans = feeding(agents.track_sessions), ("started_at", "ended_at", "event_count")
-    evening, night, later = at("2024-01-01 23:30"), at("2024-01-02 00:30"), at("2024-01-02 01:00:00.001")
-    sessions = feed(event(evening), event(night), event(later))
-    assert_same_rows(sessions.select(*spans), [(evening, evening, 1), (night, night, 1), (later, later, 1)])
+    feed, spans = feeding(sessions.track_sessions), ("started_at", "ended_at", "event_count")
+    evening, night, later = (
+        at("2024-01-01 23:30"),
+        at("2024-01-02 00:30"),
+        at("2024-01-02 01:00:00.001"),
+    )
+    apart = feed(event(evening), event(night), event(later))
+    assert_same_rows(
+        apart.select(*spans), [(evening, evening, 1), (night, night, 1), (later, later, 1)]
+    )
     with crash_after(1):
         feed(event("2024-01-02 00:00"))
     assert_same_rows(feed().select(*spans), [(evening, night, 3), (later, later, 1)])
@@ -45,7 +58,7 @@ def test_a_late_event_unites_two_sessions_across_midnight(feeding, crash_after):
 
 @pytest.mark.parametrize("writes", [1, 2])
 def test_a_late_success_cancels_only_the_failures_before_it(feeding, crash_after, writes):
-    feed = feeding(agents.track_state)
+    feed = feeding(agent_state.track_state)
     failures = [event(f"2024-01-02 {hour}:00", status="error") for hour in (10, 11, 12, 12)]
     other = event(agent_id="b", status="timeout")
     counted = feed(*failures, other).select("agent_id", "failures_since_success")
@@ -63,7 +76,9 @@ def test_a_late_success_cancels_only_the_failures_before_it(feeding, crash_after
 
 def test_an_alert_is_withdrawn_when_late_successes_bring_the_rate_down(feeding, crash_after):
     feed = feeding(windows.error_rate_alerts)
-    assert feed(event(status="error"), event("2030-01-01", model="other", status="error")).count() == 8
+    assert (
+        feed(event(status="error"), event("2030-01-01", model="other", status="error")).count() == 8
+    )
     with crash_after(1):
         feed(*[event()] * 18)
     assert_same_rows(feed().where("model = 'm'").select("event_count", "failures"), [(19, 1)] * 4)
@@ -73,8 +88,8 @@ def test_an_alert_is_withdrawn_when_late_successes_bring_the_rate_down(feeding,
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
-        (agents.track_sessions, streams.STREAM_AGENT_SESSIONS_SQL),
-        (agents.track_state, streams.STREAM_AGENT_STATE_SQL),
+        (sessions.track_sessions, streams.STREAM_AGENT_SESSIONS_SQL),
+        (agent_state.track_state, streams.STREAM_AGENT_STATE_SQL),
         (windows.error_rate_alerts, streams.STREAM_ERROR_RATE_ALERTS_SQL),
     ],
     ids=["sessions", "state", "alerts"],
@@ -88,7 +103,9 @@ def test_arrival_order_does_not_matter(spark, odd_dir, feeding, job, statement):
 
 def test_the_bounded_rollup_frees_old_minutes_and_survives_future_events(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox")
-    rollup, set_aside, checkpoint = (str(tmp_path / name) for name in ("rollup", "set-aside", "checkpoint"))
+    rollup, set_aside, checkpoint = (
+        str(tmp_path / name) for name in ("rollup", "set-aside", "checkpoint")
+    )
 
     def feed(committed: str, *times: str) -> int:
         inbox.deliver(frame(spark, [event(time, committed_at=committed) for time in times]))
@@ -113,17 +130,37 @@ def test_load_delays_whichever_stream_lags_and_state_is_dropped(spark, tmp_path,
     target = str(tmp_path / "verdicts")
 
     def feed(sent: dict[int, tuple[str, str]], stored: list[tuple[str, str]]) -> dict:
-        messages = [message(n, framed(event(task_id=task)), f"2024-01-02 {time}") for n, (task, time) in sent.items()]
+        messages = [
+            message(n, framed(event(task_id=task)), f"2024-01-02 {time}")
+            for n, (task, time) in sent.items()
+        ]
         topic.deliver(frame(spark, messages, MESSAGE))
-        loads.deliver(frame(spark, [event(task_id=task, committed_at=f"2024-01-02 {time}") for task, time in stored]))
+        loads.deliver(
+            frame(
+                spark,
+                [event(task_id=task, committed_at=f"2024-01-02 {time}") for task, time in stored],
+            )
+        )
         events = readable(decode(read_file_stream(spark, topic.path, MESSAGE), REGISTERED))
         history = read_file_stream(spark, loads.path, HISTORY)
-        finish(load_delay.watch_load_delay(events, history, target, str(tmp_path / "checkpoint"), DRAIN))
+        finish(
+            load_delay.watch_load_delay(
+                events, history, target, str(tmp_path / "checkpoint"), DRAIN
+            )
+        )
         return dict(rows_of(load_delay.read_load_delays(spark, target), "msg_offset", "delay_ms"))
 
     assert feed({0: ("on time", "12:00"), 1: ("late", "12:00")}, []) == {0: None, 1: None}
     with crash_after(1):
-        feed({}, [("on time", "12:10"), ("late", "12:10:00.000001"), ("ahead", "12:31"), ("ahead", "12:32")])
+        feed(
+            {},
+            [
+                ("on time", "12:10"),
+                ("late", "12:10:00.000001"),
+                ("ahead", "12:31"),
+                ("ahead", "12:32"),
+            ],
+        )
     verdicts = feed({2: ("ahead", "12:30"), 3: ("newest", "13:00")}, [])
     assert verdicts == {0: 600_000, 1: None, 2: 60_000, 3: None}
     state = Store(spark, target).read().where(f"stage <> '{load_delay.SETTLED}'")
@@ -134,7 +171,12 @@ def test_load_delays_whichever_stream_lags_and_state_is_dropped(spark, tmp_path,
 def test_a_request_counts_once_however_late_or_often_it_is_logged(feeding, crash_after, writes):
     def request(request_id: int, latency_ms: int | None, day: int = 1) -> dict:
         time = at(f"2024-01-{day:02} 10:15")
-        return {"request_id": request_id, "requested_at": time, "service": "s", "latency_ms": latency_ms}
+        return {
+            "request_id": request_id,
+            "requested_at": time,
+            "service": "s",
+            "latency_ms": latency_ms,
+        }
 
     feed = feeding(api_latency.watch_api_latency, API_REQUEST)
     feed(request(1, 10), request(1, 10), request(2, None), request(3, 7, day=20))

@@ -26,18 +26,29 @@ def saved_quality(spark, output) -> dict:
 def test_failed_calls_outscore_successful_ones_on_later_events(spark, data_dir, tmp_path):
     scored = models.predict_failures(spark, data_dir, output=tmp_path).toArrow().to_pandas()
     failed, ranks = scored.failed.sum(), scored.failure_probability.rank()
-    auc = (ranks[scored.failed].sum() - failed * (failed + 1) / 2) / (failed * (len(scored) - failed))
+    auc = (ranks[scored.failed].sum() - failed * (failed + 1) / 2) / (
+        failed * (len(scored) - failed)
+    )
     assert auc >= 0.68
-    assert saved_quality(spark, tmp_path) == {"scored_calls": len(scored), "auc": pytest.approx(auc, abs=1e-3)}
-
-    outcomes = [event(model="model_5"), event(model="model_5", status="error", latency_ms=9, output_tokens=0)]
-    first, second = rows_of(calls.score_failures(frame(spark, outcomes), f"{tmp_path}/model"), "failure_probability")
+    assert saved_quality(spark, tmp_path) == {
+        "scored_calls": len(scored),
+        "auc": pytest.approx(auc, abs=1e-3),
+    }
+
+    outcomes = [
+        event(model="model_5"),
+        event(model="model_5", status="error", latency_ms=9, output_tokens=0),
+    ]
+    first, second = rows_of(
+        calls.score_failures(frame(spark, outcomes), f"{tmp_path}/model"), "failure_probability"
+    )
     assert first == second
 
 
 def test_predicted_latency_beats_the_median_on_later_events(spark, data_dir, tmp_path):
     scored = models.predict_latency(spark, data_dir, output=tmp_path).toArrow().to_pandas()
-    earlier = f"SELECT median(latency_ms) FROM agent_events WHERE status = 'success' AND NOT {LATER}"
+    earlier = f"""SELECT median(latency_ms) FROM agent_events
+                  WHERE status = 'success' AND NOT {LATER}"""
     ((median,),) = sql_rows(data_dir, earlier)
     error = (scored.latency_ms - scored.predicted_ms).abs().median()
     assert error <= 0.7 * (scored.latency_ms - median).abs().median()
@@ -51,7 +62,9 @@ def test_every_later_call_is_scored_however_odd(spark, odd_dir):
     assert all(0 <= row[-1] <= 1 for row in failures)
 
     latencies = rows_of(models.predict_latency(spark, odd_dir))
-    later = sql_rows(odd_dir, f"SELECT {CALL}, latency_ms FROM agent_events WHERE {LATER} AND status = 'success'")
+    later = sql_rows(
+        odd_dir, f"SELECT {CALL}, latency_ms FROM agent_events WHERE {LATER} AND status = 'success'"
+    )
     assert_same_rows([row[:-1] for row in latencies], later)
     assert all(0 <= row[-1] < math.inf for row in latencies)
 
@@ -64,7 +77,8 @@ def test_calls_are_scored_without_any_training_events(spark, tmp_path):
 
 def test_the_forecast_beats_a_flat_one(spark, data_root):
     large = str(data_root / "sf0.1")
-    flat = """SELECT model, count(*) FILTER (event_timestamp >= '2023-12-27' AND event_timestamp < '2024-01-01') / 120
+    flat = """SELECT model, count(*) FILTER (
+                  event_timestamp >= '2023-12-27' AND event_timestamp < '2024-01-01') / 120
               FROM agent_events WHERE committed_at < '2024-01-01' GROUP BY model"""
     hourly, rows = dict(sql_rows(large, flat)), rows_of(models.forecast_model_traffic(spark, large))
     error = sum(abs(actual - expected) for _, _, actual, expected in rows)
@@ -74,7 +88,8 @@ def test_the_forecast_beats_a_flat_one(spark, data_root):
 def test_the_forecast_covers_every_known_model_and_hour(spark, odd_dir):
     rows = rows_of(models.forecast_model_traffic(spark, odd_dir))
     grid = """SELECT model, hour_ts, count(agent_id)
-              FROM (SELECT DISTINCT model, TIMESTAMPTZ '2024-01-01' + to_hours(unnest(range(24))) AS hour_ts
+              FROM (SELECT DISTINCT model,
+                  TIMESTAMPTZ '2024-01-01' + to_hours(unnest(range(24))) AS hour_ts
                     FROM agent_events WHERE committed_at < '2024-01-01')
               LEFT JOIN (SELECT *, date_trunc('hour', event_timestamp) AS hour_ts FROM agent_events)
               USING (model, hour_ts) GROUP BY ALL"""
@@ -85,32 +100,45 @@ def test_the_forecast_covers_every_known_model_and_hour(spark, odd_dir):
 def test_steady_traffic_is_forecast_to_stay_and_a_long_dead_model_to_have_none(spark):
     start = at("2024-01-01")
     steady = [event(start - timedelta(hours=hours)) for hours in range(1, 73)] * 2
-    rows = rows_of(forecast.forecast_traffic(frame(spark, [*steady, event("1970-01-01", model="dead")]), start))
+    rows = rows_of(
+        forecast.forecast_traffic(frame(spark, [*steady, event("1970-01-01", model="dead")]), start)
+    )
     hours = [start + timedelta(hours=hour) for hour in range(24)]
-    assert_same_rows(rows, [("m", hour, 2.0) for hour in hours] + [("dead", hour, 0.0) for hour in hours])
+    assert_same_rows(
+        rows, [("m", hour, 2.0) for hour in hours] + [("dead", hour, 0.0) for hour in hours]
+    )
 
 
 def test_profiles_explain_most_of_the_variance_and_serve_new_agents(spark, any_dir, tmp_path):
     result = models.cluster_agents(spark, any_dir, output=tmp_path)
     features = """SELECT agent_id, avg((status <> 'success')::INT), avg((tool IS NOT NULL)::INT),
-                         avg(ln(1.0::DOUBLE + greatest(input_tokens, 0))), avg(ln(1.0::DOUBLE + greatest(output_tokens, 0)))
+                         avg(ln(1.0::DOUBLE + greatest(input_tokens, 0))),
+                         avg(ln(1.0::DOUBLE + greatest(output_tokens, 0)))
                   FROM agent_events GROUP BY agent_id"""
     assert_same_rows(result.drop("cluster_id"), sql_rows(any_dir, features))
 
     agents = result.toArrow().to_pandas()
-    scaled = agents[list(profiles.FEATURES)].apply(lambda column: (column - column.mean()) / column.std())
+    scaled = agents[list(profiles.FEATURES)].apply(
+        lambda column: (column - column.mean()) / column.std()
+    )
     spread = scaled - scaled.groupby(agents.cluster_id).transform("mean")
     assert set(agents.cluster_id) == set(range(5))
     assert (spread**2).sum().sum() <= 0.5 * (scaled**2).sum().sum()
 
-    twins = result.withColumn("agent_id", F.lit("new")).withColumnRenamed("cluster_id", "of_original")
+    twins = result.withColumn("agent_id", F.lit("new")).withColumnRenamed(
+        "cluster_id", "of_original"
+    )
     assigned = profiles.assign_profiles(twins, Store(spark, tmp_path).read())
     assert assigned.where("cluster_id <> of_original").isEmpty()
 
 
-@pytest.mark.parametrize(("tools", "profile_count"), [([], 0), ([None], 1), ([None] * 3, 1), ([None, "x", "x"], 2)])
+@pytest.mark.parametrize(
+    ("tools", "profile_count"), [([], 0), ([None], 1), ([None] * 3, 1), ([None, "x", "x"], 2)]
+)
 def test_profiles_of_fewer_distinct_agents_than_profiles(spark, tools, profile_count):
-    rows = [event(agent_id=str(n), tool=tool) for n, tool in enumerate(tools) for _ in range(3 * n + 1)]
+    rows = [
+        event(agent_id=str(n), tool=tool) for n, tool in enumerate(tools) for _ in range(3 * n + 1)
+    ]
     agents = profiles.agent_features(frame(spark, rows))
     assigned = profiles.assign_profiles(agents, profiles.train_profiles(agents))
     assert len(set(rows_of(assigned, "cluster_id"))) == profile_count

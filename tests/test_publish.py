@@ -34,16 +34,21 @@ def test_what_counts_as_a_number(spark):
         None: "missing",
         **dict.fromkeys(["", "-", "+5", "5 ", "5\n", "5.0", "5ms", "５"], "not_integer"),
     }
-    checked = records(spark, *(record(number, input_tokens=raw) for number, raw in enumerate(cases)))
+    checked = records(
+        spark, *(record(number, input_tokens=raw) for number, raw in enumerate(cases))
+    )
     found = dict(rows_of(field_problems(checked), "raw_value", "problem"))
     assert found == {raw: problem for raw, problem in cases.items() if problem}
 
 
 def test_published_messages_match_a_plain_producer(spark, any_dir):
-    valid = f"WITH {RECORD_PROBLEMS} FROM producer_records ANTI JOIN problems USING (record_id) ORDER BY record_id"
+    valid = f"""WITH {RECORD_PROBLEMS}
+        FROM producer_records ANTI JOIN problems USING (record_id) ORDER BY record_id"""
     expected, next_offset = [], Counter()
     for record_id, *texts in sql_rows(any_dir, valid):
-        row = {name: int(text) if name in NUMBERS else text for name, text in zip(EVENT_FIELDS, texts)}
+        row = {
+            name: int(text) if name in NUMBERS else text for name, text in zip(EVENT_FIELDS, texts)
+        }
         key = row["agent_id"].encode()
         partition = zlib.crc32(key) % 6
         expected.append((record_id, key, framed(row), partition, next_offset[partition]))
@@ -56,7 +61,10 @@ def test_later_runs_take_only_new_records_and_continue_the_offsets(spark, tmp_pa
     first = [record(1), record(2, latency_ms="slow"), record(3, agent_id="b")]
     assert publish_records(records(spark, *first), *paths) == (2, 1)
     assert publish_records(records(spark, *first), *paths) == (0, 0)
-    assert publish_records(records(spark, *first, record(2**62)), *paths, schema=REGISTERED[-1]) == (1, 0)
+    assert (
+        publish_records(records(spark, *first, record(2**62)), *paths, schema=REGISTERED[-1])
+        == (1, 0)
+    )
 
     published = topic.FileTopic(spark, paths[0]).read().where("msg_key = binary('a')")
     assert_same_rows(
@@ -68,7 +76,10 @@ def test_later_runs_take_only_new_records_and_continue_the_offsets(spark, tmp_pa
 
 
 def test_a_run_that_dies_after_publishing_does_not_publish_twice(spark, tmp_path, monkeypatch):
-    batch, paths = records(spark, record(1), record(2, model=None)), (tmp_path / "topic", tmp_path / "rejected")
+    batch, paths = (
+        records(spark, record(1), record(2, model=None)),
+        (tmp_path / "topic", tmp_path / "rejected"),
+    )
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Store, "append")
         publish_records(batch, *paths)
@@ -82,7 +93,9 @@ def test_the_whole_system_handles_each_record_once_across_reruns(spark, tmp_path
     counts = ("history_events", "requests", "error_count")
     assert rows_of(run_end_to_end(records(spark, *first), tmp_path), *counts) == [(3, 3, 1)]
     assert rows_of(run_end_to_end(records(spark, *first), tmp_path), *counts) == [(3, 3, 1)]
-    assert rows_of(run_end_to_end(records(spark, *first, record(5)), tmp_path), *counts) == [(4, 4, 1)]
+    assert (
+        rows_of(run_end_to_end(records(spark, *first, record(5)), tmp_path), *counts) == [(4, 4, 1)]
+    )
     ((line,),) = rows_of(JsonExport(spark, tmp_path / "report").lines())
     assert json.loads(line)["last_event_at"] == "2024-01-02T11:30:00.000Z"
 
@@ -90,7 +103,11 @@ def test_the_whole_system_handles_each_record_once_across_reruns(spark, tmp_path
 def test_a_kafka_topic_is_read_from_its_start_despite_lost_offsets():
     options = topic.kafka_source_options("kafka://one.example:9092,two.example:9092/events")
     assert options["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"
-    assert (options["subscribe"], options["startingOffsets"], options["failOnDataLoss"]) == ("events", "earliest", "false")
+    assert (options["subscribe"], options["startingOffsets"], options["failOnDataLoss"]) == (
+        "events",
+        "earliest",
+        "false",
+    )
     with pytest.raises(ValueError):
         topic.kafka_source_options("kafka://one.example:9092")
 
@@ -98,5 +115,7 @@ def test_a_kafka_topic_is_read_from_its_start_despite_lost_offsets():
 def test_messages_map_to_and_from_the_kafka_connector_columns(spark):
     messages = topic_frame(spark, [b"v"])
     assert topic.to_kafka_rows(messages).columns == ["key", "value", "partition"]
-    from_kafka = topic.from_kafka_rows(messages.toDF("key", "value", "partition", "offset", "timestamp"))
+    from_kafka = topic.from_kafka_rows(
+        messages.toDF("key", "value", "partition", "offset", "timestamp")
+    )
     assert from_kafka.schema == MESSAGE

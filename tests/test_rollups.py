@@ -17,18 +17,28 @@ from tests.compare import assert_same_rows, rows_of
 
 
 def test_dimensions_and_grain_are_parameters(spark, tmp_path):
-    events = frame(spark, [event("1969-12-31 23:01", task_id="x"), event("1969-12-31 23:59:59.999")])
+    events = frame(
+        spark, [event("1969-12-31 23:01", task_id="x"), event("1969-12-31 23:59:59.999")]
+    )
     table = write_rollup(roll_up(events, ["model"], HOUR), tmp_path)
-    assert rows_of(table.cells()) == [(at("1969-12-31 23:00"), "m", 2, 200, 20, 40, at("1969-12-31 23:00"))]
+    assert rows_of(table.cells()) == [
+        (at("1969-12-31 23:00"), "m", 2, 200, 20, 40, at("1969-12-31 23:00"))
+    ]
     for other in ([], ["model", "tool"]):
         with pytest.raises(ValueError):
             write_rollup(roll_up(events, other), tmp_path)
 
 
-def test_any_split_into_batches_gives_the_same_cells_before_and_after_consolidation(spark, tmp_path):
+def test_any_split_into_batches_gives_the_same_cells_before_and_after_consolidation(
+    spark, tmp_path
+):
     rng = random.Random(1)
     rows = [
-        event(f"2024-01-02 0{rng.randrange(3)}:00", tool=rng.choice([None, ""]), latency_ms=rng.randint(-9, 9))
+        event(
+            f"2024-01-02 0{rng.randrange(3)}:00",
+            tool=rng.choice([None, ""]),
+            latency_ms=rng.randint(-9, 9),
+        )
         for _ in range(60)
     ]
     expected = rows_of(roll_up(frame(spark, rows)))
@@ -44,7 +54,10 @@ def test_any_split_into_batches_gives_the_same_cells_before_and_after_consolidat
 def test_reading_since_a_moment_skips_earlier_hours(spark, tmp_path):
     events = frame(spark, [event(f"2024-01-02 {hour}:30") for hour in ("08", "09", "10")])
     recent = write_rollup(roll_up(events), tmp_path).cells(since=at("2024-01-02 09:45"))
-    assert sorted(path.split("/")[-2] for path in recent.inputFiles()) == ["hour=2024-01-02T09", "hour=2024-01-02T10"]
+    assert sorted(path.split("/")[-2] for path in recent.inputFiles()) == [
+        "hour=2024-01-02T09",
+        "hour=2024-01-02T10",
+    ]
 
 
 def test_rebuilding_touches_only_hours_with_newer_loads_and_can_be_repeated(spark, tmp_path):
@@ -70,7 +83,9 @@ def test_a_few_ranges_cover_any_periods(periods):
 
 
 def test_daily_totals_resume_after_a_stop_and_never_count_a_day_twice(spark, tmp_path, crash_after):
-    events = frame(spark, [event("2024-01-01", committed_at=f"2024-01-0{day}") for day in (1, 2, 2, 3, 5)])
+    events = frame(
+        spark, [event("2024-01-01", committed_at=f"2024-01-0{day}") for day in (1, 2, 2, 3, 5)]
+    )
     figures = ("event_count", "inserted_on", "updated_on", "upsert_count")
     with crash_after(2):
         upsert_daily_totals(events, tmp_path)

@@ -42,7 +42,10 @@ def plan_of(spark, data_dir, capsys):
 @pytest.mark.parametrize("block_bits", [0, 3, 20])
 def test_running_aggregates_do_not_depend_on_the_blocks(spark, block_bits):
     rng = random.Random(block_bits)
-    rows = [(rng.choice(["a", "b", None]), rng.randint(-40, 40), rng.choice([None, -2, 1, 9])) for _ in range(200)]
+    rows = [
+        (rng.choice(["a", "b", None]), rng.randint(-40, 40), rng.choice([None, -2, 1, 9]))
+        for _ in range(200)
+    ]
     result = with_running(
         table(spark, "key string, time long, amount long", rows),
         ["key"],
@@ -51,17 +54,26 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, block_bits):
         total=(F.sum, "amount"),
         peak=(F.max, "amount"),
     )
-    so_far = [[n for k, t, n in rows if k == key and t <= time and n is not None] for key, time, _ in rows]
-    expected = [(*row, sum(seen) if seen else None, max(seen, default=None)) for row, seen in zip(rows, so_far)]
+    so_far = [
+        [n for k, t, n in rows if k == key and t <= time and n is not None] for key, time, _ in rows
+    ]
+    expected = [
+        (*row, sum(seen) if seen else None, max(seen, default=None))
+        for row, seen in zip(rows, so_far)
+    ]
     assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("block_bits", [0, 3, 20])
 def test_previous_rows_do_not_depend_on_the_blocks(spark, block_bits):
     times = list(accumulate(random.Random(block_bits).choices([1, 1, 2, 30], k=60), initial=-100))
-    rows = table(spark, "key string, time long", [(key, time) for key in ("a", None) for time in times])
+    rows = table(
+        spark, "key string, time long", [(key, time) for key in ("a", None) for time in times]
+    )
     result = with_previous(rows, ["key"], ["time"], F.shiftright("time", block_bits))
-    expected = [(key, time, before) for key in ("a", None) for before, time in zip([None, *times], times)]
+    expected = [
+        (key, time, before) for key in ("a", None) for before, time in zip([None, *times], times)
+    ]
     assert_same_rows(result.select("key", "time", F.col("previous.time").alias("before")), expected)
 
 
@@ -75,7 +87,9 @@ def test_exact_percentiles_agree_with_numpy(spark):
         "no values": [None, None],
     }
     fractions = {"lowest": 0.0, "median": 0.5, "p99": 0.99, "highest": 1.0}
-    rows = table(spark, "key string, n long", [(key, n) for key, values in groups.items() for n in values])
+    rows = table(
+        spark, "key string, n long", [(key, n) for key, values in groups.items() for n in values]
+    )
     expected = []
     for key, values in groups.items():
         known = [float(value) for value in values if value is not None]
@@ -87,7 +101,9 @@ def test_exact_percentiles_agree_with_numpy(spark):
 def hot_rows(spark):
     """A third of the rows share one key."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 40)
-    return spark.range(90_000, numPartitions=8).select(key.alias("key"), F.md5(F.hex("id")).alias("filler"))
+    return spark.range(90_000, numPartitions=8).select(
+        key.alias("key"), F.md5(F.hex("id")).alias("filler")
+    )
 
 
 def test_a_join_with_an_aggregate_splits_its_hot_key(spark, plan_of):
@@ -116,7 +132,11 @@ def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_few(spark
     ("name", "pushed", "columns"),
     [
         ("traffic_per_minute", ["GreaterThanOrEqual(event_timestamp"], 1),
-        ("errors_by_status", ["GreaterThanOrEqual(event_timestamp", "Not(EqualTo(status,success))"], 2),
+        (
+            "errors_by_status",
+            ["GreaterThanOrEqual(event_timestamp", "Not(EqualTo(status,success))"],
+            2,
+        ),
         ("latency_by_model", ["GreaterThanOrEqual(event_timestamp"], 8),
         ("dashboard_kpis", ["GreaterThanOrEqual(event_timestamp"], 8),
         ("model_breakdown", ["GreaterThanOrEqual(event_timestamp", "EqualTo(model,model_0)"], 10),
@@ -129,14 +149,22 @@ def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_few(spark
 )
 def test_one_pruned_scan_with_filters_pushed_down_and_no_python(plan_of, name, pushed, columns):
     plan = plan_of(name)
-    ((filters, read_schema),) = re.findall(r"PushedFilters: \[(.*)\], ReadSchema: struct<(.*)>", plan)
+    ((filters, read_schema),) = re.findall(
+        r"PushedFilters: \[(.*)\], ReadSchema: struct<(.*)>", plan
+    )
     assert all(condition in filters for condition in pushed)
     assert len(read_schema.split(",")) == columns
     assert "Python" not in plan
 
 
 @pytest.mark.parametrize(
-    "name", ["decode_versioned_events", "error_code_breakdown", "schema_version_adoption", "key_routing_audit"]
+    "name",
+    [
+        "decode_versioned_events",
+        "error_code_breakdown",
+        "schema_version_adoption",
+        "key_routing_audit",
+    ],
 )
 def test_the_topic_is_decoded_once(plan_of, name):
     assert plan_of(name).count("ArrowEvalPython") == 1
@@ -144,7 +172,13 @@ def test_the_topic_is_decoded_once(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["consumer_lag", "consumer_lag_history", "replay_agent_requests", "offset_gaps", "reconcile_topic_with_history"],
+    [
+        "consumer_lag",
+        "consumer_lag_history",
+        "replay_agent_requests",
+        "offset_gaps",
+        "reconcile_topic_with_history",
+    ],
 )
 def test_as_of_lookups_and_comparisons_need_no_join(plan_of, name):
     assert not re.search("Join|Cartesian", plan_of(name))

@@ -14,7 +14,9 @@ from tests.compare import rows_of, sql_rows
 
 def assert_near_percentile(estimate: float, values: list[int], fraction: float) -> None:
     """Within half a percentage point of rank. `values` is sorted."""
-    low, high = (values[math.ceil(len(values) * (fraction + error)) - 1] for error in (-0.005, 0.005))
+    low, high = (
+        values[math.ceil(len(values) * (fraction + error)) - 1] for error in (-0.005, 0.005)
+    )
     assert low <= estimate <= high
 
 
@@ -29,9 +31,16 @@ def many_events(spark, count: int, **columns):
 
 
 def test_latency_summaries(spark, any_dir):
-    exact = dict(sql_rows(any_dir, "SELECT model, list(latency_ms ORDER BY latency_ms) FROM agent_events GROUP BY 1"))
+    exact = dict(
+        sql_rows(
+            any_dir,
+            "SELECT model, list(latency_ms ORDER BY latency_ms) FROM agent_events GROUP BY 1",
+        )
+    )
     estimated = rows_of(rollups.approx_latency_rollup(spark, any_dir))
-    assert {model: count for model, count, *_ in estimated} == {model: len(v) for model, v in exact.items()}
+    assert {model: count for model, count, *_ in estimated} == {
+        model: len(v) for model, v in exact.items()
+    }
     for model, _, *estimates in estimated:
         for estimate, fraction in zip(estimates, MEDIAN_AND_TAIL.values(), strict=True):
             assert_near_percentile(estimate, exact[model], fraction)
@@ -39,7 +48,9 @@ def test_latency_summaries(spark, any_dir):
 
 def test_latency_summaries_stay_small_and_accurate_beyond_their_capacity(spark):
     count = 1_000_000
-    summaries = sketches.hourly_latency_summaries(many_events(spark, count, latency_ms=F.col("id") * 2**20 - 5))
+    summaries = sketches.hourly_latency_summaries(
+        many_events(spark, count, latency_ms=F.col("id") * 2**20 - 5)
+    )
     assert summaries.agg(F.max(F.length("latency_sketch"))).first()[0] < 100_000
     ((_, *estimates),) = rows_of(sketches.latency_from_summaries(summaries, [], MEDIAN_AND_TAIL))
     for estimate, fraction in zip(estimates, MEDIAN_AND_TAIL.values(), strict=True):
@@ -47,11 +58,15 @@ def test_latency_summaries_stay_small_and_accurate_beyond_their_capacity(spark):
 
 
 def test_live_service_latency(spark, any_dir):
-    statement = """SELECT date_trunc('hour', requested_at), service, list(latency_ms ORDER BY latency_ms)
-                   FROM (SELECT DISTINCT * FROM api_requests WHERE latency_ms IS NOT NULL) GROUP BY ALL"""
+    statement = """SELECT date_trunc('hour', requested_at), service,
+                          list(latency_ms ORDER BY latency_ms)
+                   FROM (SELECT DISTINCT * FROM api_requests WHERE latency_ms IS NOT NULL)
+                   GROUP BY ALL"""
     exact = {(hour, service): values for hour, service, values in sql_rows(any_dir, statement)}
     estimated = rows_of(streams.approx_api_latency_stream(spark, any_dir))
-    assert sorted(row[:3] for row in estimated) == sorted((*key, len(values)) for key, values in exact.items())
+    assert sorted(row[:3] for row in estimated) == sorted(
+        (*key, len(values)) for key, values in exact.items()
+    )
     for hour, service, _, p95, p99 in estimated:
         assert_near_percentile(p95, exact[hour, service], 0.95)
         assert_near_percentile(p99, exact[hour, service], 0.99)
@@ -59,7 +74,8 @@ def test_live_service_latency(spark, any_dir):
 
 def test_distinct_summaries(spark, any_dir):
     statement = """SELECT event_timestamp::DATE, model, count(*), count(DISTINCT agent_id),
-                          count(DISTINCT task_id), count(DISTINCT trace_id) FROM agent_events GROUP BY ALL"""
+                          count(DISTINCT task_id), count(DISTINCT trace_id)
+                          FROM agent_events GROUP BY ALL"""
     estimated = sorted(rows_of(rollups.approx_distinct_rollup(spark, any_dir)))
     for got, exact in zip(estimated, sorted(sql_rows(any_dir, statement)), strict=True):
         assert got[:3] == exact[:3]
@@ -73,8 +89,13 @@ def test_distinct_summaries_count_empty_text_but_not_null(spark):
 
 
 def test_a_value_seen_in_many_hours_counts_once(spark):
-    ids = {name: (F.col("id") % size).cast("string") for name, size in [("agent_id", 701), ("task_id", 50_021)]}
-    summaries = sketches.hourly_distinct_summaries(many_events(spark, 300_000, trace_id=F.hex("id"), **ids))
+    ids = {
+        name: (F.col("id") % size).cast("string")
+        for name, size in [("agent_id", 701), ("task_id", 50_021)]
+    }
+    summaries = sketches.hourly_distinct_summaries(
+        many_events(spark, 300_000, trace_id=F.hex("id"), **ids)
+    )
     ((_, *estimates),) = rows_of(sketches.distinct_from_summaries(summaries, []))
     for estimate, count in zip(estimates, (701, 50_021, 300_000), strict=True):
         assert_near_count(estimate, count)
@@ -88,7 +109,9 @@ def assert_busiest(listed: list[tuple], counts: Counter) -> None:
     assert len(agents) == len(listed) and agents <= set(counts)
     for _, agent, estimate, day_events in listed:
         assert day_events == counts.total() and abs(estimate - counts[agent]) <= 0.001 * day_events
-    best_left_out = max((count for agent, count in counts.items() if agent not in agents), default=0)
+    best_left_out = max(
+        (count for agent, count in counts.items() if agent not in agents), default=0
+    )
     assert best_left_out - min(counts[agent] for agent in agents) <= 0.002 * counts.total()
 
 
@@ -106,5 +129,7 @@ def test_busiest_agents(spark, any_dir):
 def test_busiest_agents_fills_its_list_when_the_sketches_overflow(spark):
     agent = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
     counts = Counter("hot" if number % 3 == 0 else str(number) for number in range(900_000))
-    listed = rows_of(sketches.busiest_agents(many_events(spark, 900_000, agent_id=agent)).drop("event_date"))
+    listed = rows_of(
+        sketches.busiest_agents(many_events(spark, 900_000, agent_id=agent)).drop("event_date")
+    )
     assert_busiest(listed, counts)

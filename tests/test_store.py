@@ -68,7 +68,9 @@ def test_consolidation_leaves_one_folder_per_chunk(spark, tmp_path, partition_by
 
 
 def test_a_failed_write_changes_nothing(spark, table):
-    failing = numbers(spark, 0, 30).withColumn("id", F.when(F.col("id") < 29, 7).otherwise(F.raise_error("boom")))
+    failing = numbers(spark, 0, 30).withColumn(
+        "id", F.when(F.col("id") < 29, 7).otherwise(F.raise_error("boom"))
+    )
     with pytest.raises(Exception, match="boom"):
         table.replace(table.folders(), failing, Step("job", 0), rebalance=False)
     assert ids(table.read()) == list(range(30))
@@ -115,6 +117,8 @@ def cluster_session(folder: str | None):
 
 
 def test_a_cluster_works_in_its_shared_folder_and_never_in_a_local_one():
-    assert work_folder(cluster_session("hdfs:///shared/"), "rows").startswith("hdfs:///shared/callmeter/rows-")
+    assert work_folder(cluster_session("hdfs:///shared/"), "rows").startswith(
+        "hdfs:///shared/callmeter/rows-"
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None))

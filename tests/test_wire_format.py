@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from callmeter.operators.messages import decode, decode_as, encode, readable
+from callmeter.operators.messages import FAULT, decode, decode_as, encode, readable
 from callmeter.plans.topic import encode_history_events
 from callmeter.schema import EVENT_FIELDS, EVENT_TIME_RANGE
 from callmeter.sources.registry import FIRST_SCHEMA, record_fields
@@ -31,13 +31,15 @@ HEADER, TIME = GOLDEN[:5], GOLDEN[5:11]
 
 
 def reasons(decoded) -> list[str | None]:
-    return [reason for _, reason in sorted(rows_of(decoded, "msg_offset", "reason"))]
+    return [reason for _, reason in sorted(rows_of(decoded, "msg_offset", FAULT))]
 
 
 def test_golden_bytes_both_ways(spark):
     assert rows_of(encode(frame(spark, [GOLDEN_EVENT])), "msg_key", "msg_value") == [(b"a", GOLDEN)]
     decoded = decode(topic_frame(spark, [GOLDEN]), REGISTERED)
-    assert rows_of(decoded, *EVENT_FIELDS, "error_code", "reason") == [(*ten_fields(GOLDEN_EVENT), None, None)]
+    assert rows_of(decoded, *EVENT_FIELDS, "error_code", FAULT) == [
+        (*ten_fields(GOLDEN_EVENT), None, None)
+    ]
 
 
 def test_the_built_in_schema_is_the_first_registered_one():
@@ -69,7 +71,12 @@ def test_each_message_gets_the_first_check_it_fails(spark):
 
 
 def test_text_must_be_strict_utf8(spark):
-    overlong, surrogate, beyond_unicode, cut = b"\xe0\x80\xaf", b"\xed\xb0\x80", b"\xf4\x90\x80\x80", b"\xe2\x82"
+    overlong, surrogate, beyond_unicode, cut = (
+        b"\xe0\x80\xaf",
+        b"\xed\xb0\x80",
+        b"\xf4\x90\x80\x80",
+        b"\xe2\x82",
+    )
     texts = [overlong, surrogate, beyond_unicode, cut, b"\x80", "�\x00\U0010ffff".encode()]
     decoded = decode(topic_frame(spark, [framed(event(tool=text)) for text in texts]), REGISTERED)
     assert reasons(decoded) == ["bad_payload"] * 5 + [None]
@@ -93,19 +100,31 @@ def test_nothing_is_readable_without_schemas(spark):
 
 
 def test_new_fields_of_any_primitive_type_need_no_code(spark):
-    added = {"cached": ["null", "boolean"], "heat": ["float", "null"], "digest": ["null", "bytes"], "tries": "int"}
+    added = {
+        "cached": ["null", "boolean"],
+        "heat": ["float", "null"],
+        "reason": ["null", "bytes"],
+        "tries": "int",
+    }
     fields = {**AVRO_FIELDS, **added}
     newest = event_schema(2**32 - 2, 5, fields)
-    rows = [event(cached=True, heat=0.5, digest=b"\xff", tries=3, cost_usd=-1e-300), event(cached=False, tries=0)]
+    rows = [
+        event(cached=True, heat=0.5, reason=b"\xff", tries=3, cost_usd=-1e-300),
+        event(cached=False, tries=0),
+    ]
     values = [framed(row, newest.schema_id, fields) for row in rows]
 
-    events = readable(decode(topic_frame(spark, [*values, GOLDEN]).coalesce(1), [*REGISTERED, newest]))
+    events = readable(
+        decode(topic_frame(spark, [*values, GOLDEN]).coalesce(1), [*REGISTERED, newest])
+    )
     assert rows_of(events, *added) == [(True, 0.5, b"\xff", 3), (False, None, None, 0), (None,) * 4]
     encoded = encode(events.where("tries IS NOT NULL").drop("msg_key"), newest)
     assert rows_of(encoded, "msg_value") == [(value,) for value in values]
 
 
-@pytest.mark.parametrize("declared", [{"type": "array", "items": "int"}, ["int", "string"], ["int"]])
+@pytest.mark.parametrize(
+    "declared", [{"type": "array", "items": "int"}, ["int", "string"], ["int"]]
+)
 def test_other_field_types_are_refused(declared):
     with pytest.raises(ValueError, match="extra"):
         record_fields(schema_text({"extra": declared}))
@@ -135,12 +154,18 @@ EVENTS = st.fixed_dictionaries(
 @given(rows=st.lists(EVENTS, min_size=5, max_size=40))
 def test_any_event_matches_a_plain_encoder_and_survives_a_round_trip(spark, rows):
     values = [framed(row) for row in rows]
-    assert rows_of(encode(frame(spark, rows).coalesce(1)), "msg_value") == [(value,) for value in values]
+    assert rows_of(encode(frame(spark, rows).coalesce(1)), "msg_value") == [
+        (value,) for value in values
+    ]
     events = readable(decode(topic_frame(spark, values).coalesce(1), REGISTERED))
     assert rows_of(events, *EVENT_FIELDS) == list(map(ten_fields, rows))
 
 
 def test_history_is_encoded_in_the_newest_schema(spark, any_dir):
-    stored = sql_rows(any_dir, f"SELECT {', '.join(EVENT_FIELDS)}, event_timestamp FROM agent_events")
-    expected = [(row[1].encode(), framed(dict(zip(EVENT_FIELDS, row)), 261), row[-1]) for row in stored]
+    stored = sql_rows(
+        any_dir, f"SELECT {', '.join(EVENT_FIELDS)}, event_timestamp FROM agent_events"
+    )
+    expected = [
+        (row[1].encode(), framed(dict(zip(EVENT_FIELDS, row)), 261), row[-1]) for row in stored
+    ]
     assert_same_rows(encode_history_events(spark, any_dir), expected)
