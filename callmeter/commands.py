@@ -243,6 +243,16 @@ def scan(
     return history.as_of(events, loaded_by) if loaded_by else events
 
 
+def sql(
+    spark: SparkSession, table: str, statement: str, loaded_by: datetime | None = None
+) -> DataFrame:
+    """Run Spark SQL with the history table, now or at `loaded_by`, as the view agent_events."""
+    events = HistoryTable(spark, table).read()
+    version = history.as_of(events, loaded_by) if loaded_by else events
+    version.createOrReplaceTempView("agent_events")
+    return spark.sql(statement)
+
+
 def versions(spark: SparkSession, table: str) -> DataFrame:
     """List the history table's loads, newest first."""
     return history.load_history(HistoryTable(spark, table).read()).orderBy(

@@ -80,7 +80,7 @@ def _append_to_files(
 
     They are numbered in ranges of ids of about equal size, so all cores share even one partition.
     """
-    heads = topic.heads()
+    heads = topic.heads(partitions)
     unsent = _after(records, max((head.record_id for head in heads.values()), default=None))
     if heads and unsent.isEmpty():
         return

@@ -20,7 +20,6 @@ from callmeter.functions.utc import (
 )
 from callmeter.operators.history import agent_day_totals, loaded_by
 from callmeter.operators.rollup import roll_up
-from callmeter.schema import DIMENSIONS
 from callmeter.session import materialize
 from callmeter.sources.rollup_table import RollupTable, with_hour
 from callmeter.sources.store import Step, Store
@@ -41,15 +40,15 @@ def rebuild_hours(
     hour = period_number("event_timestamp", HOUR)
     newer = history.where(~loaded_by(loaded_after))
     hours = dict(newer.groupBy(hour).agg(hour_label(F.min("event_timestamp"))).collect())
-    if hours:
-        spans = [
-            tuple(instant(EPOCH + edge * HOUR) for edge in span) for span in covering_ranges(hours)
-        ]
-        events = history.where(in_ranges("event_timestamp", spans) & hour.isin(list(hours)))
-        dimensions = [name for name in DIMENSIONS if name in table.schema.names]
-        table.replace(
-            table.folders(set(hours.values())), with_hour(roll_up(events, dimensions, grain))
-        )
+    if not hours:
+        return []
+    spans = [
+        (instant(EPOCH + first * HOUR), instant(EPOCH + end * HOUR))
+        for first, end in covering_ranges(hours)
+    ]
+    events = history.where(in_ranges("event_timestamp", spans) & hour.isin(list(hours)))
+    rebuilt = with_hour(roll_up(events, table.dimensions, grain))
+    table.replace(table.folders(set(hours.values())), rebuilt)
     return sorted(hours.values())
 
 

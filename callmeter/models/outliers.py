@@ -1,4 +1,4 @@
-"""Slow calls, judged against the usual latency of their model and tool."""
+"""Slow calls, measured against the usual latency of their model and tool."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

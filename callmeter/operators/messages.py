@@ -1,4 +1,4 @@
-"""From topic messages to typed events and back. Everything here works on streams as well."""
+"""From topic messages to typed events and back. The transformations work on streams as well."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -16,6 +16,10 @@ from callmeter.sources.registry import FIRST_SCHEMA, EventSchema, sql_type
 FAULT = "msg_fault"
 
 
+class UndecodableMessage(ValueError):
+    """A job that tolerates no dead letters has met one."""
+
+
 def unframe(messages: DataFrame) -> DataFrame:
     """Each message's key as text and the parts of its frame, without decoding the record."""
     value = F.col("msg_value")
@@ -91,6 +95,14 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     return faulty.withColumn("reason", F.col(FAULT)).select(*DEAD_LETTER.names)
 
 
+def require_readable(decoded: DataFrame) -> None:
+    """Raise for the first message of a batch, by partition and offset, that was not decoded."""
+    faults = dead_letters(decoded).select(*MESSAGE_POSITION, "reason")
+    if first := faults.orderBy(*MESSAGE_POSITION).first():
+        partition, offset, reason = first
+        raise UndecodableMessage(f"{reason} in partition {partition} at offset {offset}")
+
+
 def with_fields(events: DataFrame, **types: str) -> DataFrame:
     """Events that are sure to have the given later fields: null if no schema has them yet."""
     absent = {

@@ -55,20 +55,24 @@ def handoffs(events: DataFrame) -> DataFrame:
 def task_retry_outcomes(events: DataFrame) -> DataFrame:
     """Per agent, how many tasks failed, were tried again and recovered, and how fast.
 
-    A task is the events that share agent, task id and trace id. It is first reduced to one row per
-    span of about a minute, so a list of success times never has more than 65,536 entries.
+    A task is the events that share agent, task id and trace id. It is first cut into spans of about
+    a minute, which have 65,536 distinct times at most. Of a span's successes only two can be the
+    task's recovery: the first, and the first after the span's own first failure.
     """
     task = ["agent_id", "task_id", "trace_id"]
     time, failed_at = F.col("event_time"), F.col("failed_at")
     next_success = F.array_min(F.filter("successes", lambda success: success > failed_at))
-    tasks = (
+    spans = (
         events.groupBy(*task, F.shiftright(time, _SPAN_BITS))
         .agg(
             F.min(F.when(is_failure(), time)).alias("failed_at"),
             F.max(time).alias("last_at"),
             F.collect_set(F.when(is_success(), time)).alias("successes"),
         )
-        .withColumn("failed_at", F.min(failed_at).over(Window.partitionBy(*task)))
+        .withColumn("successes", F.array(F.array_min("successes"), next_success))
+    )
+    tasks = (
+        spans.withColumn("failed_at", F.min(failed_at).over(Window.partitionBy(*task)))
         .groupBy(*task, "failed_at")
         .agg(F.max("last_at").alias("last_at"), F.min(next_success).alias("recovered_at"))
     )

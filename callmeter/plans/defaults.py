@@ -20,5 +20,5 @@ SCAN_END = datetime(2024, 1, 2, 6, tzinfo=UTC)
 MODEL = "model_0"
 AGENT = "agent_7"
 
-# In how many deliveries a table is replayed to a streaming job, which restarts for each.
+# In how many deliveries, at least, a table is replayed to a streaming job, which restarts for each.
 REPLAY_SPANS = 2

@@ -1,5 +1,6 @@
 """The history table: every event, laid out by day and agent bucket."""
 
+import heapq
 from datetime import UTC, datetime
 from typing import Self
 
@@ -14,6 +15,12 @@ from callmeter.sources.store import Step, Store, chunk_of
 
 AGENT_BUCKETS = 32
 
+# A hot bucket is not cut into pieces of fewer rows than this.
+MIN_PIECE_ROWS = 50_000
+
+# Beyond this many, large buckets are the rule, and adaptive execution splits them all by size.
+_MAX_SALTED_BUCKETS = 32
+
 LAYOUT = columns(event_date=DateType(), agent_bucket=IntegerType())
 _FILE = columns(write=StringType(), length=LongType())
 
@@ -46,22 +53,40 @@ class HistoryTable(Store):
         self, events: DataFrame, step: Step | None = None, committed_at: datetime | None = None
     ) -> None:
         """Append events as the next load, committed now unless another time is given."""
-        load = self.last_load + 1
-        stamped = events.withColumns(
-            {
-                "event_timestamp": event_instant(),
-                "batch_id": F.lit(load).cast("long"),
-                "committed_at": instant(committed_at or datetime.now(UTC)),
-            }
-        )
-        self.append(with_layout(stamped), step, last_load=load)
-
-    def bulk_load(self, history: DataFrame) -> Self:
-        """Append rows that already carry their load stamps, such as those of another table."""
-        (highest,) = history.agg(F.greatest(F.max("batch_id"), F.lit(self.last_load))).first()
-        self.append(with_layout(history), last_load=highest)
+        stamps = {
+            "event_timestamp": event_instant(),
+            "batch_id": F.lit(self.last_load + 1).cast("long"),
+            "committed_at": instant(committed_at or datetime.now(UTC)),
+        }
+        self.bulk_load(events.withColumns(stamps), step)
+
+    def bulk_load(self, history: DataFrame, step: Step | None = None) -> Self:
+        """Append rows that already carry their load stamps, such as those of another table.
+
+        One agent can fill much of a load, and it has only one bucket a day. So the rows are counted
+        first, and a bucket with more than its share is salted to be written by several tasks.
+        """
+        rows = with_layout(history)
+        bucket = F.unix_date("event_date") * AGENT_BUCKETS + F.col("agent_bucket")
+        counts = rows.groupBy(bucket).agg(F.count("*"), F.max("batch_id")).collect()
+        last_load = max([self.last_load, *(load for _, _, load in counts)])
+        salt = self._salt(bucket, {number: count for number, count, _ in counts})
+        spread = rows.withColumn("_salt", salt).hint("rebalance", *LAYOUT.names, "_salt")
+        self.append(spread, step, rebalance=False, last_load=last_load)
         return self
 
+    def _salt(self, bucket: Column, sizes: dict[int, int]) -> Column:
+        """Which piece of its bucket a row goes to. Going by input task also spreads equal rows."""
+        pieces_in_all = 4 * self.spark.sparkContext.defaultParallelism
+        share = max(sum(sizes.values()) // pieces_in_all, MIN_PIECE_ROWS)
+        hot = heapq.nlargest(_MAX_SALTED_BUCKETS, sizes, key=sizes.get)
+        pieces = [
+            F.when(bucket == number, sizes[number] // share)
+            for number in hot
+            if sizes[number] >= 2 * share
+        ]
+        return F.spark_partition_id() % F.coalesce(*pieces, F.lit(1))
+
     def scan(self, start: datetime, end: datetime, agent_id: str | None = None) -> DataFrame:
         """Events from `start` until just before `end`, of one agent or of all.
 

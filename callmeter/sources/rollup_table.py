@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+from callmeter.functions.measures import METRICS
 from callmeter.functions.utc import HOUR, as_utc, floor_time, hour_label
 from callmeter.operators.rollup import merge_partials
 from callmeter.sources.store import Step, Store, chunk_of, in_pieces
@@ -31,6 +32,11 @@ class RollupTable(Store):
             raise ValueError(f"{self.path} is a rollup that also has {sorted(extra)}")
         return self
 
+    @property
+    def dimensions(self) -> list[str]:
+        """The columns that, with the time, identify a cell."""
+        return [name for name in self.schema.names if name not in ("minute_ts", "hour", *METRICS)]
+
     def add(self, rollup: DataFrame, step: Step | None = None, **marks: int) -> None:
         """Add the figures of a rollup, which has one row per cell, to those stored."""
         self.append(with_hour(rollup), step, **marks)

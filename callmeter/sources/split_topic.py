@@ -28,5 +28,6 @@ class SplitTopic:
         with cached(decoded):
             events = dated_events(decoded)
             self.events.add_columns(events.schema)
-            self.events.append(events, step)
+            # Messages come roughly in time order, so each task has few days even without a shuffle.
+            self.events.append(events, step, rebalance=False)
             self.letters.append(dead_letters(decoded).hint("rebalance"), step)

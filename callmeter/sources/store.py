@@ -141,9 +141,11 @@ class Store:
         reader = self.spark.read.format(self.file_format).schema(schema)
         return self._load(reader, contents.folders if folders is None else folders, schema)
 
-    def append(self, rows: DataFrame, step: Step | None = None, **marks: int) -> None:
-        """Add rows, unless `step` has been applied before."""
-        self.replace([], rows, step, **marks)
+    def append(
+        self, rows: DataFrame, step: Step | None = None, *, rebalance: bool = True, **marks: int
+    ) -> None:
+        """Add rows and set any `marks`, unless `step` has been applied before."""
+        self.replace([], rows, step, rebalance=rebalance, **marks)
 
     def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make `rows` the table's whole content, unless `step` has been applied before."""
@@ -189,8 +191,8 @@ class Store:
         rows = rows.to(StructType.fromJson(contents.schema))
         # Unlike the default type, microsecond timestamps get statistics that scans can skip by.
         options = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-        if contents.partition_by and rebalance:
-            rows = rows.hint("rebalance", *contents.partition_by)
+        if contents.partition_by:
+            rows = rows.hint("rebalance", *contents.partition_by) if rebalance else rows
             # A small write spends its time opening files, so it should not shrink to one task.
             options["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
         if contents.sort_by:

@@ -14,7 +14,7 @@ from callmeter.sources.files import Directory
 
 # A backlog is worked off in micro-batches of at most this size.
 MAX_BATCH_BYTES = 64 * 2**30
-MAX_BATCH_MESSAGES = 500_000_000
+MAX_BATCH_ROWS = 500_000_000
 
 _PUBLISHED = StructType([StructField("record_id", LongType()), *MESSAGE])
 
@@ -40,7 +40,7 @@ def kafka_source_options(location: str) -> dict[str, str]:
         "subscribe": topic,
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
-        "maxOffsetsPerTrigger": str(MAX_BATCH_MESSAGES),
+        "maxOffsetsPerTrigger": str(MAX_BATCH_ROWS),
         # Without this, a topic of six partitions would be read by only six tasks.
         "maxRecordsPerPartition": "1000000",
     }
@@ -65,11 +65,13 @@ def send_to_kafka(messages: DataFrame, location: str) -> None:
 
 
 def read_file_stream(
-    spark: SparkSession, path: str, schema: StructType, **options: bool
+    spark: SparkSession, path: str, schema: StructType, **options: bool | int
 ) -> DataFrame:
-    """The Parquet files at a path, present and future, as a stream that starts with the oldest."""
-    reader = spark.readStream.schema(schema)
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, **options)
+    """The Parquet files at a path, present and future, as a stream.
+
+    Unless an option limits it, a batch takes all new files, so deliveries keep their order.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     return reader.parquet(path)
 
 
@@ -78,7 +80,9 @@ def read_message_stream(spark: SparkSession, source: str) -> DataFrame:
     if is_kafka(source):
         reader = spark.readStream.format("kafka").options(**kafka_source_options(source))
         return from_kafka_rows(reader.load())
-    return read_file_stream(spark, source, MESSAGE, ignoreMissingFiles=True)
+    return read_file_stream(
+        spark, source, MESSAGE, maxBytesPerTrigger=MAX_BATCH_BYTES, ignoreMissingFiles=True
+    )
 
 
 def read_messages(spark: SparkSession, source: str) -> DataFrame:
@@ -138,13 +142,14 @@ class FileTopic(Inbox):
         """Every message, with the `record_id` that it was made from."""
         return self._read([self.path])
 
-    def heads(self) -> dict[int, Head]:
-        """Each partition's head, read from its newest folder alone."""
-        newest = {
-            partition: f"{self.path}/{delivery}/{partition}"
-            for delivery in self.deliveries()
-            for partition in self._directory.names(delivery, prefix="partition=")
-        }
+    def heads(self, partitions: int) -> dict[int, Head]:
+        """The head of each partition that has one, read from its newest folder alone."""
+        newest = {}
+        for delivery in reversed(self.deliveries()):
+            for partition in self._directory.names(delivery, prefix="partition="):
+                newest.setdefault(partition, f"{self.path}/{delivery}/{partition}")
+            if len(newest) >= partitions:
+                break
         if not newest:
             return {}
         by_partition = self._read(list(newest.values())).groupBy("msg_partition")
@@ -152,6 +157,5 @@ class FileTopic(Inbox):
         return {partition: Head(offset, record_id) for partition, offset, record_id in heads}
 
     def _read(self, paths: list[str]) -> DataFrame:
-        return (
-            self.spark.read.schema(_PUBLISHED).option("recursiveFileLookup", True).parquet(*paths)
-        )
+        reader = self.spark.read.schema(_PUBLISHED).option("recursiveFileLookup", True)
+        return reader.parquet(*paths)

@@ -11,16 +11,16 @@ from callmeter.functions.utc import MINUTE
 from callmeter.jobs.recovery import insert_missing, quarantine_unseen
 from callmeter.operators.analytics import REPORT_LOOKBACK
 from callmeter.operators.dashboard import kpis
-from callmeter.operators.messages import FAULT, dead_letters, decode, decode_as, readable
-from callmeter.operators.rollup import roll_up
-from callmeter.schema import (
-    DEAD_LETTER,
-    DIMENSIONS,
-    EVENT_FIELDS,
-    HEADLINE_FIGURES,
-    MESSAGE_POSITION,
-    MINUTE_ROLLUP,
+from callmeter.operators.messages import (
+    FAULT,
+    dead_letters,
+    decode,
+    decode_as,
+    readable,
+    require_readable,
 )
+from callmeter.operators.rollup import roll_up
+from callmeter.schema import DEAD_LETTER, DIMENSIONS, EVENT_FIELDS, HEADLINE_FIGURES, MINUTE_ROLLUP
 from callmeter.session import cached
 from callmeter.sources.history_table import HistoryTable
 from callmeter.sources.registry import EventSchema
@@ -34,10 +34,6 @@ from callmeter.streaming.runner import DRAIN, LIVE, Trigger, start
 CONSOLIDATE_EVERY = 120
 
 
-class UndecodableMessage(ValueError):
-    """A strict ingest has met a message that holds no valid record."""
-
-
 def ingest_history(
     spark: SparkSession,
     source: str,
@@ -57,11 +53,9 @@ def ingest_history(
 
     def store_load(batch: DataFrame, step: Step) -> None:
         with cached(batch) as decoded:
+            if strict:
+                require_readable(decoded)
             messages, unreadable = decoded.agg(F.count("*"), F.count(FAULT)).first()
-            if unreadable and strict:
-                faults = dead_letters(decoded).select(*MESSAGE_POSITION, "reason")
-                partition, offset, reason = faults.orderBy(*MESSAGE_POSITION).first()
-                raise UndecodableMessage(f"{reason} in partition {partition} at offset {offset}")
             if unreadable:
                 rejects.append(dead_letters(decoded).hint("rebalance"), step)
             if messages > unreadable:

@@ -19,8 +19,8 @@ LOAD_DEADLINE = timedelta(minutes=10)
 # that may yet match a message. The last two are the job's state, and each batch replaces them.
 SETTLED, WAITING, COMMIT = "settled", "waiting", "commit"
 
-# The column that tells how far the topic has come, and the one that does so for the history.
-_CLOCKS = ("msg_timestamp", "stored_at")
+# How far out of time order messages may come, as they do across the partitions of a topic.
+TOPIC_DISORDER = timedelta(minutes=10)
 
 
 def watch_load_delay(
@@ -38,48 +38,59 @@ def watch_load_delay(
     Here a message is shown as overdue until it is matched, and it is kept, like a history row, only
     while the other stream can still bring it a match.
     """
-    sent = topic_events.select(*EVENT_FIELDS, *MESSAGE_POSITION, "msg_timestamp")
-    stored = history.select(*EVENT_FIELDS, F.col("committed_at").alias("stored_at"))
-    both = sent.withColumn("stage", F.lit(WAITING)).unionByName(
-        stored.withColumn("stage", F.lit(COMMIT)), allowMissingColumns=True
+    sent = topic_events.select(
+        *EVENT_FIELDS, *MESSAGE_POSITION, "msg_timestamp", F.lit(WAITING).alias("stage")
     )
+    stored = history.select(
+        *EVENT_FIELDS, F.col("committed_at").alias("stored_at"), F.lit(COMMIT).alias("stage")
+    )
+    both = sent.unionByName(stored, allowMissingColumns=True)
     table = Store(both.sparkSession, target).create(both.schema, partition_by=["stage"])
 
-    def judge_batch(batch: DataFrame, step: Step) -> None:
-        state, before = table.folders({WAITING, COMMIT}), table.marks
+    def settle_batch(batch: DataFrame, step: Step) -> None:
+        state = table.folders({WAITING, COMMIT})
         with cached(batch):
             rows = batch.unionByName(table.read(state))
-            latest = (
-                F.greatest(F.unix_micros(F.max(name)), F.lit(before.get(name))) for name in _CLOCKS
-            )
-            times = rows.agg(*latest, F.unix_micros(F.min("msg_timestamp"))).first()
-            clocks = {name: time for name, time in zip(_CLOCKS, times) if time is not None}
-            moments = (F.timestamp_micros(F.lit(time).cast("long")) for time in times)
-            table.replace(state, _judge(rows, *moments, deadline), step, rebalance=False, **clocks)
+            clocks = _read_clocks(rows, table.marks)
+            table.replace(state, _settle(rows, clocks, deadline), step, rebalance=False, **clocks)
+
+    return start(both, settle_batch, [table], checkpoint, trigger)
+
 
-    return start(both, judge_batch, [table], checkpoint, trigger)
+def _read_clocks(rows: DataFrame, before: dict[str, int]) -> dict[str, int]:
+    """How far each stream has come, and the oldest waiting message, in epoch microseconds."""
 
+    def reached(clock: str, column: str) -> Column:
+        return F.greatest(F.unix_micros(F.max(column)), F.lit(before.get(clock))).alias(clock)
+
+    clocks = rows.agg(
+        reached("topic_at", "msg_timestamp"),
+        reached("history_at", "stored_at"),
+        F.unix_micros(F.min("msg_timestamp")).alias("waiting_since"),
+    )
+    return {name: time for name, time in clocks.first().asDict().items() if time is not None}
 
-def _judge(
-    rows: DataFrame, topic_at: Column, history_at: Column, first_sent: Column, deadline: timedelta
-) -> DataFrame:
+
+def _settle(rows: DataFrame, clocks: dict[str, int], deadline: timedelta) -> DataFrame:
     """The verdict on each waiting message, and the history rows that later messages may need."""
+    topic_at, history_at, waiting_since = (
+        F.timestamp_micros(F.lit(clocks.get(name)).cast("long"))
+        for name in ("topic_at", "history_at", "waiting_since")
+    )
     stage, sent_at, stored_at = F.col("stage"), F.col("msg_timestamp"), F.col("stored_at")
     messages, commits = rows.where(stage == WAITING), rows.where(stage == COMMIT)
 
     # Where one stream has run ahead of the other, its surplus rows stay out of the join.
     in_reach = (sent_at <= history_at).eqNullSafe(True)
-    matched = _with_stored_at(
-        messages.where(in_reach), commits.where(stored_at >= first_sent), deadline
-    )
+    candidates = commits.where(stored_at >= waiting_since)
     final = stored_at.isNotNull() | (shifted(sent_at, deadline) < history_at)
-    verdicts = matched.withColumn("stage", F.when(final, SETTLED).otherwise(WAITING))
-    verdicts = verdicts.withColumns(
-        {name: F.when(stage == WAITING, F.col(name)) for name in EVENT_FIELDS}
+    verdicts = (
+        _with_stored_at(messages.where(in_reach), candidates, deadline)
+        .withColumn("stage", F.when(final, SETTLED).otherwise(WAITING))
+        .withColumns({name: F.when(stage == WAITING, F.col(name)) for name in EVENT_FIELDS})
     )
-
-    still_useful = commits.where(topic_at.isNull() | (stored_at >= topic_at))
-    return verdicts.unionByName(messages.where(~in_reach)).unionByName(still_useful)
+    still_useful = topic_at.isNull() | (stored_at >= shifted(topic_at, -TOPIC_DISORDER))
+    return verdicts.unionByName(messages.where(~in_reach)).unionByName(commits.where(still_useful))
 
 
 def _with_stored_at(messages: DataFrame, commits: DataFrame, deadline: timedelta) -> DataFrame:

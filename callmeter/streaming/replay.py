@@ -1,12 +1,14 @@
 """Feeding stored tables to a streaming job in time order, as for a backfill."""
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callmeter.sources.topic import Inbox, read_file_stream
+from callmeter.sources.topic import MAX_BATCH_ROWS, Inbox, read_file_stream
 
 
 class Replay:
@@ -22,16 +24,6 @@ class Replay:
         """The rows delivered so far and from now on."""
         return read_file_stream(self.rows.sparkSession, self.path, self.rows.schema)
 
-    def cuts(self, spans: int) -> list[int]:
-        """Epoch microseconds that cut the rows into at most `spans` spans of about equal size."""
-        fractions = [part / spans for part in range(1, spans)]
-        if not fractions:
-            return []
-        (cuts,) = self.rows.agg(
-            F.percentile_approx(F.unix_micros(self.time_column), fractions, 100)
-        ).first()
-        return sorted(set(cuts or []))
-
     def deliver(self, after: int | None, through: int | None) -> None:
         """Deliver the rows between two cuts. None leaves that end open."""
         rows, time = self.rows, F.col(self.time_column)
@@ -45,10 +37,22 @@ class Replay:
 def deliveries(replays: Sequence[Replay], spans: int) -> Iterator[int]:
     """Deliver the same span of time from every replay, then pause so that the caller can drain it.
 
-    Draining between spans keeps the order strict, which file times alone would not. The spans are
-    cut by the first replay's rows.
+    Draining between spans keeps the order strict, which file times alone would not. The spans hold
+    about equally many rows. Large tables get more than `spans`, to keep each batch manageable.
     """
-    for number, (after, through) in enumerate(pairwise([None, *replays[0].cuts(spans), None])):
+    times = reduce(DataFrame.union, (replay.rows.select(replay.time_column) for replay in replays))
+    spans = max(spans, math.ceil(times.count() / MAX_BATCH_ROWS))
+    for number, (after, through) in enumerate(pairwise([None, *_cuts(times, spans), None])):
         for replay in replays:
             replay.deliver(after, through)
         yield number
+
+
+def _cuts(times: DataFrame, spans: int) -> list[int]:
+    """Epoch microseconds that cut a column of timestamps into at most `spans` similar parts."""
+    if spans < 2:
+        return []
+    fractions = [part / spans for part in range(1, spans)]
+    quantiles = F.percentile_approx(F.unix_micros(times[0]), fractions, accuracy=50 * spans)
+    (cuts,) = times.agg(quantiles).first()
+    return sorted(set(cuts or []))

@@ -23,6 +23,8 @@ DRAIN: Trigger = {"availableNow": True}
 # Keep running, with a micro-batch every 30 seconds.
 LIVE: Trigger = {"processingTime": "30 seconds"}
 
+MAX_STATE_PARTITIONS = 64
+
 _STREAM = "stream-"
 
 
@@ -66,7 +68,6 @@ def start_aggregation(
     output: Store,
     checkpoint: str,
     trigger: Trigger,
-    state_partitions: int = 8,
 ) -> StreamingQuery:
     """Start a streaming aggregation that calls `apply` with the groups that each batch changed.
 
@@ -80,7 +81,9 @@ def start_aggregation(
             if changed.count():
                 apply(changed, step)
 
-    with settings(aggregates.sparkSession, {"spark.sql.shuffle.partitions": state_partitions}):
+    spark = aggregates.sparkSession
+    partitions = min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         return start(aggregates, apply_changes, [output], checkpoint, trigger, "update")
 
 

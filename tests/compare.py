@@ -1,12 +1,14 @@
 """Comparing Spark results with DuckDB's and with rows worked out in Python."""
 
 import math
-from collections.abc import Iterable
+from collections import defaultdict, namedtuple
+from collections.abc import Callable, Hashable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from callmeter.sources.tables import SCHEMAS, table_path
@@ -43,6 +45,25 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
     return _tuples(connect(data_dir).sql(statement).to_arrow_table())
 
 
+def table_rows(data_dir: str, name: str = "agent_events") -> list[tuple]:
+    """An input table's rows as named tuples, read without Spark."""
+    table = pq.read_table(table_path(data_dir, name))
+    return list(map(namedtuple("Row", table.column_names)._make, _tuples(table)))
+
+
+def grouped(rows: Iterable[tuple], key: Callable[[tuple], Hashable]) -> dict[Hashable, list]:
+    """Rows by key, in their order."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
+def hour_of(moment: datetime) -> datetime:
+    """The start of a moment's hour."""
+    return moment.replace(minute=0, second=0, microsecond=0)
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]

@@ -1,7 +1,7 @@
 """The graph jobs against plain Python versions."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -9,19 +9,15 @@ import pytest
 from callmeter.operators import agent_graph
 from callmeter.plans import traces
 from tests.builders import event, frame, write_tables
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_same_rows, grouped, table_rows
 
 
 def read_traces(data_dir: str) -> tuple[set[str], list[list[str]]]:
     """All agents, and each real trace's agents in order."""
-    rows = sql_rows(
-        data_dir, "SELECT event_time, agent_id, trace_id FROM agent_events ORDER BY 1, 2"
-    )
-    steps = defaultdict(list)
-    for _, agent, trace in rows:
-        if trace not in (None, "0" * 32):
-            steps[trace].append(agent)
-    return {agent for _, agent, _ in rows}, list(steps.values())
+    rows = sorted(table_rows(data_dir), key=lambda row: (row.event_time, row.agent_id))
+    real = (row for row in rows if row.trace_id not in (None, "0" * 32))
+    by_trace = grouped(real, lambda row: row.trace_id).values()
+    return {row.agent_id for row in rows}, [[row.agent_id for row in trace] for trace in by_trace]
 
 
 def plain_groups(data_dir: str) -> list[tuple]:

@@ -10,7 +10,7 @@ from callmeter.plans.analytics import export_api_json
 from callmeter.sources.rollup_table import write_rollup
 from callmeter.sources.serving import export_json
 from tests.builders import at, event, frame
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, grouped, rows_of, table_rows
 
 AS_OF = at("2024-01-02 12:00:30")
 
@@ -148,15 +148,15 @@ def test_an_export_replaces_the_one_before(rollup, tmp_path):
 
 
 def test_exported_lines_are_compact_json_with_nulls(spark, any_dir):
-    names = ("model", "tool", "usage_count", "total_input_tokens", "total_output_tokens")
-    usage = sql_rows(
-        any_dir,
-        """SELECT model, tool, count(*), sum(input_tokens)::BIGINT, sum(output_tokens)::BIGINT
-           FROM agent_events GROUP BY ALL""",
-    )
-    lines = (
-        json.dumps(dict(zip(names, row)), ensure_ascii=False, separators=(",", ":"))
-        for row in usage
-    )
-    expected = [(*row[:2], line.replace("\\u001f", "\\u001F")) for row, line in zip(usage, lines)]
+    expected = []
+    for (model, tool), rows in grouped(table_rows(any_dir), lambda e: (e.model, e.tool)).items():
+        usage = {
+            "model": model,
+            "tool": tool,
+            "usage_count": len(rows),
+            "total_input_tokens": sum(row.input_tokens for row in rows),
+            "total_output_tokens": sum(row.output_tokens for row in rows),
+        }
+        line = json.dumps(usage, ensure_ascii=False, separators=(",", ":"))
+        expected.append((model, tool, line.replace("\\u001f", "\\u001F")))
     assert_same_rows(export_api_json(spark, any_dir), expected)

@@ -73,6 +73,9 @@ def test_the_life_of_a_history_table(run):
     )
     assert [(row["batch_id"], row["user_id"]) for row in exported(run(scan))] == [(7, None)]
 
+    counted = run("job sql --table ~/history --statement 'SELECT count(*) n FROM agent_events'")
+    assert "|  4|" in counted
+
     run("job backfill_rollup --table ~/history --rollup ~/rollup --dimensions model")
     assert (
         run("job rebuild_hours --table ~/history --rollup ~/rollup --loaded-after 2024-01-01")

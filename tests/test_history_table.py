@@ -13,14 +13,13 @@ from callmeter.jobs.recovery import merge_topic, retry_dead_letters
 from callmeter.operators import history
 from callmeter.operators.messages import decode
 from callmeter.plans import history as plans
-from callmeter.plans.shared_sql import EVENT_METRICS, TEN_FIELDS
 from callmeter.schema import EVENT_FIELDS, HISTORY
 from callmeter.sources.history_table import HistoryTable, agent_bucket
 from callmeter.sources.split_topic import SplitTopic
 from callmeter.sources.store import Store
 from callmeter.sources.topic import Inbox
 from tests.builders import REGISTERED, at, event, frame, framed, ten_fields, topic_frame
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, grouped, rows_of, table_rows
 
 
 @pytest.fixture
@@ -28,11 +27,16 @@ def table(spark, tmp_path):
     return HistoryTable(spark, tmp_path / "history").declare()
 
 
+def totals(rows: list) -> tuple[int, ...]:
+    summed = ("latency_ms", "input_tokens", "output_tokens")
+    return len(rows), *(sum(getattr(row, name) for row in rows) for name in summed)
+
+
 def test_bulk_load_stores_every_row_in_its_agents_bucket(spark, any_dir):
     result = plans.write_event_table(spark, any_dir)
-    totals = f"""SELECT event_timestamp::DATE, agent_id, {EVENT_METRICS}
-                 FROM agent_events GROUP BY ALL"""
-    assert_same_rows(result.drop("agent_bucket"), sql_rows(any_dir, totals))
+    groups = grouped(table_rows(any_dir), lambda row: (row.event_timestamp.date(), row.agent_id))
+    expected = [(*key, *totals(rows)) for key, rows in groups.items()]
+    assert_same_rows(result.drop("agent_bucket"), expected)
     buckets = set(rows_of(result, "agent_id", "agent_bucket"))
     assert len(buckets) == len(dict(buckets))
 
@@ -43,12 +47,19 @@ def test_agents_spread_evenly_over_the_buckets(spark):
     assert set(sizes) == set(range(32)) and all(150 < size < 250 for size in sizes.values())
 
 
+def test_a_hot_agent_is_written_by_several_tasks_even_if_its_rows_are_all_equal(spark, table):
+    agent = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
+    usual = {name: F.lit(value).cast(HISTORY[name].dataType) for name, value in event().items()}
+    table.bulk_load(spark.range(900_000, numPartitions=8).withColumns({**usual, "agent_id": agent}))
+    rows_per_file = table.read().where("agent_id = 'hot'").groupBy(F.input_file_name()).count()
+    counts = [count for _, count in rows_of(rows_per_file)]
+    assert sum(counts) == 300_000 and len(counts) > 1
+
+
 def test_browsing_gives_twenty_rows_of_the_table(spark, any_dir):
     page = Counter(rows_of(plans.browse_events(spark, any_dir)))
     assert page.total() == 20
-    assert page <= Counter(
-        sql_rows(any_dir, f"SELECT {TEN_FIELDS}, event_timestamp FROM agent_events")
-    )
+    assert page <= Counter((*row[:10], row.event_timestamp) for row in table_rows(any_dir))
 
 
 def test_loads_are_numbered_on_from_a_bulk_load(spark, table):
@@ -122,9 +133,11 @@ def test_a_compaction_that_stops_before_its_last_step_leaves_all_rows_once(
 
 def test_the_compaction_report_accounts_for_every_row(spark, any_dir):
     report = rows_of(plans.compact_events(spark, any_dir))
-    totals = f"""SELECT event_timestamp::DATE, {EVENT_METRICS}, count(DISTINCT batch_id)
-                 FROM agent_events GROUP BY ALL"""
-    assert_same_rows([row[:-2] for row in report], sql_rows(any_dir, totals))
+    expected = [
+        (day, *totals(rows), len({row.batch_id for row in rows}))
+        for day, rows in grouped(table_rows(any_dir), lambda e: e.event_timestamp.date()).items()
+    ]
+    assert_same_rows([row[:-2] for row in report], expected)
     assert all(after <= min(before, 32) for *_, before, after in report)
     assert any(after < before for *_, before, after in report)
 

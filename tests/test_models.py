@@ -3,6 +3,8 @@
 import json
 import math
 import random
+import statistics
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -13,10 +15,13 @@ from callmeter.plans import models
 from callmeter.sources.serving import JsonExport
 from callmeter.sources.store import Store
 from tests.builders import at, event, frame, write_tables
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, grouped, hour_of, rows_of, table_rows
 
-CALL = "event_time, agent_id, task_id, model, tool"
-LATER = "event_timestamp >= '2024-01-01'"
+CUTOFF = at("2024-01-01")
+
+
+def call(row) -> tuple:
+    return row.event_time, row.agent_id, row.task_id, row.model, row.tool
 
 
 def saved_quality(spark, output) -> dict:
@@ -26,46 +31,36 @@ def saved_quality(spark, output) -> dict:
 def test_failed_calls_outscore_successful_ones_on_later_events(spark, data_dir, tmp_path):
     scored = models.predict_failures(spark, data_dir, output=tmp_path).toArrow().to_pandas()
     failed, ranks = scored.failed.sum(), scored.failure_probability.rank()
-    auc = (ranks[scored.failed].sum() - failed * (failed + 1) / 2) / (
-        failed * (len(scored) - failed)
-    )
+    wins = ranks[scored.failed].sum() - failed * (failed + 1) / 2
+    auc = wins / (failed * (len(scored) - failed))
     assert auc >= 0.68
-    assert saved_quality(spark, tmp_path) == {
-        "scored_calls": len(scored),
-        "auc": pytest.approx(auc, abs=1e-3),
-    }
-
-    outcomes = [
-        event(model="model_5"),
-        event(model="model_5", status="error", latency_ms=9, output_tokens=0),
-    ]
-    first, second = rows_of(
-        calls.score_failures(frame(spark, outcomes), f"{tmp_path}/model"), "failure_probability"
-    )
-    assert first == second
+    reported = saved_quality(spark, tmp_path)
+    assert reported == {"scored_calls": len(scored), "auc": pytest.approx(auc, abs=1e-3)}
+
+    outcomes = frame(spark, [event(), event(status="error", latency_ms=9, output_tokens=0)])
+    scores = rows_of(calls.score_failures(outcomes, f"{tmp_path}/model"), "failure_probability")
+    assert len(set(scores)) == 1
 
 
 def test_predicted_latency_beats_the_median_on_later_events(spark, data_dir, tmp_path):
     scored = models.predict_latency(spark, data_dir, output=tmp_path).toArrow().to_pandas()
-    earlier = f"""SELECT median(latency_ms) FROM agent_events
-                  WHERE status = 'success' AND NOT {LATER}"""
-    ((median,),) = sql_rows(data_dir, earlier)
+    successes = (row for row in table_rows(data_dir) if row.status == "success")
+    median = statistics.median(row.latency_ms for row in successes if row.event_timestamp < CUTOFF)
     error = (scored.latency_ms - scored.predicted_ms).abs().median()
     assert error <= 0.7 * (scored.latency_ms - median).abs().median()
     assert saved_quality(spark, tmp_path)["median_error_ms"] == pytest.approx(error, rel=0.02)
 
 
 def test_every_later_call_is_scored_however_odd(spark, odd_dir):
+    later = [row for row in table_rows(odd_dir) if row.event_timestamp >= CUTOFF]
     failures = rows_of(models.predict_failures(spark, odd_dir))
-    later = sql_rows(odd_dir, f"SELECT {CALL}, status <> 'success' FROM agent_events WHERE {LATER}")
-    assert_same_rows([row[:-1] for row in failures], later)
+    outcomes = [(*call(row), row.status != "success") for row in later]
+    assert_same_rows([row[:-1] for row in failures], outcomes)
     assert all(0 <= row[-1] <= 1 for row in failures)
 
     latencies = rows_of(models.predict_latency(spark, odd_dir))
-    later = sql_rows(
-        odd_dir, f"SELECT {CALL}, latency_ms FROM agent_events WHERE {LATER} AND status = 'success'"
-    )
-    assert_same_rows([row[:-1] for row in latencies], later)
+    successes = [(*call(row), row.latency_ms) for row in later if row.status == "success"]
+    assert_same_rows([row[:-1] for row in latencies], successes)
     assert all(0 <= row[-1] < math.inf for row in latencies)
 
 
@@ -77,23 +72,22 @@ def test_calls_are_scored_without_any_training_events(spark, tmp_path):
 
 def test_the_forecast_beats_a_flat_one(spark, data_root):
     large = str(data_root / "sf0.1")
-    flat = """SELECT model, count(*) FILTER (
-                  event_timestamp >= '2023-12-27' AND event_timestamp < '2024-01-01') / 120
-              FROM agent_events WHERE committed_at < '2024-01-01' GROUP BY model"""
-    hourly, rows = dict(sql_rows(large, flat)), rows_of(models.forecast_model_traffic(spark, large))
+    flat = Counter(
+        row.model
+        for row in table_rows(large)
+        if row.committed_at < CUTOFF and at("2023-12-27") <= row.event_timestamp < CUTOFF
+    )
+    rows = rows_of(models.forecast_model_traffic(spark, large))
     error = sum(abs(actual - expected) for _, _, actual, expected in rows)
-    assert error <= 0.8 * sum(abs(actual - hourly[model]) for model, _, actual, _ in rows)
+    assert error <= 0.8 * sum(abs(actual - flat[model] / 120) for model, _, actual, _ in rows)
 
 
 def test_the_forecast_covers_every_known_model_and_hour(spark, odd_dir):
-    rows = rows_of(models.forecast_model_traffic(spark, odd_dir))
-    grid = """SELECT model, hour_ts, count(agent_id)
-              FROM (SELECT DISTINCT model,
-                  TIMESTAMPTZ '2024-01-01' + to_hours(unnest(range(24))) AS hour_ts
-                    FROM agent_events WHERE committed_at < '2024-01-01')
-              LEFT JOIN (SELECT *, date_trunc('hour', event_timestamp) AS hour_ts FROM agent_events)
-              USING (model, hour_ts) GROUP BY ALL"""
-    assert_same_rows([row[:-1] for row in rows], sql_rows(odd_dir, grid))
+    rows, events = rows_of(models.forecast_model_traffic(spark, odd_dir)), table_rows(odd_dir)
+    actual = Counter((row.model, hour_of(row.event_timestamp)) for row in events)
+    known = {row.model for row in events if row.committed_at < CUTOFF}
+    grid = [(model, CUTOFF + timedelta(hours=hour)) for model in known for hour in range(24)]
+    assert_same_rows([row[:-1] for row in rows], [(*cell, actual[cell]) for cell in grid])
     assert all(0 <= row[-1] < math.inf for row in rows)
 
 
@@ -111,11 +105,17 @@ def test_steady_traffic_is_forecast_to_stay_and_a_long_dead_model_to_have_none(s
 
 def test_profiles_explain_most_of_the_variance_and_serve_new_agents(spark, any_dir, tmp_path):
     result = models.cluster_agents(spark, any_dir, output=tmp_path)
-    features = """SELECT agent_id, avg((status <> 'success')::INT), avg((tool IS NOT NULL)::INT),
-                         avg(ln(1.0::DOUBLE + greatest(input_tokens, 0))),
-                         avg(ln(1.0::DOUBLE + greatest(output_tokens, 0)))
-                  FROM agent_events GROUP BY agent_id"""
-    assert_same_rows(result.drop("cluster_id"), sql_rows(any_dir, features))
+    features = [
+        (
+            agent,
+            statistics.fmean(row.status != "success" for row in rows),
+            statistics.fmean(row.tool is not None for row in rows),
+            statistics.fmean(math.log1p(max(row.input_tokens, 0)) for row in rows),
+            statistics.fmean(math.log1p(max(row.output_tokens, 0)) for row in rows),
+        )
+        for agent, rows in grouped(table_rows(any_dir), lambda row: row.agent_id).items()
+    ]
+    assert_same_rows(result.drop("cluster_id"), features)
 
     agents = result.toArrow().to_pandas()
     scaled = agents[list(profiles.FEATURES)].apply(
@@ -178,3 +178,14 @@ def test_planted_spikes_are_found_and_explained_and_a_busy_flaky_model_is_not_on
             (60, 61, 1, "all", None, None, None),
         ],
     )
+
+
+def test_a_spike_among_odd_rows_is_reported_with_exact_counts(spark, odd_dir, tmp_path):
+    hour = at("1969-12-31 20:00")
+    calm = [event(hour - timedelta(days=day), model="", tool=None) for day in range(1, 60)] * 30
+    outage = [event(hour, model="", tool=None, status="", agent_id=str(n)) for n in range(40)]
+    odd = [row._asdict() for row in table_rows(odd_dir)]
+    found = models.explain_error_spikes(
+        spark, write_tables(tmp_path, agent_events=odd + calm + outage)
+    )
+    assert rows_of(found, "spike_start", "event_count", "failures") == [(hour, 40, 40)]

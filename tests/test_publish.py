@@ -9,14 +9,13 @@ import pytest
 from callmeter.jobs.end_to_end import run_end_to_end
 from callmeter.jobs.publish import publish_records
 from callmeter.operators.validation import field_problems
-from callmeter.plans.shared_sql import RECORD_PROBLEMS
-from callmeter.plans.topic import publish_events
+from callmeter.plans.topic import VALIDATE_EVENTS_SQL, publish_events
 from callmeter.schema import EVENT_FIELDS, MESSAGE, PRODUCER_RECORD
 from callmeter.sources import topic
 from callmeter.sources.serving import JsonExport
 from callmeter.sources.store import Store
 from tests.builders import REGISTERED, event, frame, framed, record, topic_frame
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, rows_of, sql_rows, table_rows
 
 NUMBERS = ("event_time", "latency_ms", "input_tokens", "output_tokens")
 
@@ -42,10 +41,10 @@ def test_what_counts_as_a_number(spark):
 
 
 def test_published_messages_match_a_plain_producer(spark, any_dir):
-    valid = f"""WITH {RECORD_PROBLEMS}
-        FROM producer_records ANTI JOIN problems USING (record_id) ORDER BY record_id"""
+    invalid = {record_id for record_id, *_ in sql_rows(any_dir, VALIDATE_EVENTS_SQL)}
+    valid = [row for row in table_rows(any_dir, "producer_records") if row.record_id not in invalid]
     expected, next_offset = [], Counter()
-    for record_id, *texts in sql_rows(any_dir, valid):
+    for record_id, *texts in sorted(valid):
         row = {
             name: int(text) if name in NUMBERS else text for name, text in zip(EVENT_FIELDS, texts)
         }

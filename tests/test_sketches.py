@@ -1,15 +1,15 @@
 """Estimates stay within their stated error of the exact figures."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from callmeter.operators import sketches
-from callmeter.operators.percentiles import MEDIAN_AND_TAIL
+from callmeter.operators.percentiles import MEDIAN_AND_TAIL, TAIL
 from callmeter.plans import rollups, streams
 from tests.builders import event, frame
-from tests.compare import rows_of, sql_rows
+from tests.compare import assert_same_rows, grouped, hour_of, rows_of, table_rows
 
 
 def assert_near_percentile(estimate: float, values: list[int], fraction: float) -> None:
@@ -30,20 +30,20 @@ def many_events(spark, count: int, **columns):
     return spark.range(count, numPartitions=4).withColumns({**usual, **columns})
 
 
+def assert_near_percentiles(estimated: list[tuple], groups: dict, fractions: dict) -> None:
+    """Each estimated row is a group's key, its exact size and one estimate per fraction."""
+    sizes = [(*key, len(rows)) for key, rows in groups.items()]
+    assert_same_rows([row[: -len(fractions)] for row in estimated], sizes)
+    for row in estimated:
+        latencies = sorted(member.latency_ms for member in groups[row[: -len(fractions) - 1]])
+        for estimate, fraction in zip(row[-len(fractions) :], fractions.values()):
+            assert_near_percentile(estimate, latencies, fraction)
+
+
 def test_latency_summaries(spark, any_dir):
-    exact = dict(
-        sql_rows(
-            any_dir,
-            "SELECT model, list(latency_ms ORDER BY latency_ms) FROM agent_events GROUP BY 1",
-        )
-    )
+    models = grouped(table_rows(any_dir), lambda row: (row.model,))
     estimated = rows_of(rollups.approx_latency_rollup(spark, any_dir))
-    assert {model: count for model, count, *_ in estimated} == {
-        model: len(v) for model, v in exact.items()
-    }
-    for model, _, *estimates in estimated:
-        for estimate, fraction in zip(estimates, MEDIAN_AND_TAIL.values(), strict=True):
-            assert_near_percentile(estimate, exact[model], fraction)
+    assert_near_percentiles(estimated, models, MEDIAN_AND_TAIL)
 
 
 def test_latency_summaries_stay_small_and_accurate_beyond_their_capacity(spark):
@@ -58,29 +58,20 @@ def test_latency_summaries_stay_small_and_accurate_beyond_their_capacity(spark):
 
 
 def test_live_service_latency(spark, any_dir):
-    statement = """SELECT date_trunc('hour', requested_at), service,
-                          list(latency_ms ORDER BY latency_ms)
-                   FROM (SELECT DISTINCT * FROM api_requests WHERE latency_ms IS NOT NULL)
-                   GROUP BY ALL"""
-    exact = {(hour, service): values for hour, service, values in sql_rows(any_dir, statement)}
-    estimated = rows_of(streams.approx_api_latency_stream(spark, any_dir))
-    assert sorted(row[:3] for row in estimated) == sorted(
-        (*key, len(values)) for key, values in exact.items()
-    )
-    for hour, service, _, p95, p99 in estimated:
-        assert_near_percentile(p95, exact[hour, service], 0.95)
-        assert_near_percentile(p99, exact[hour, service], 0.99)
+    timed = {row for row in table_rows(any_dir, "api_requests") if row.latency_ms is not None}
+    hours = grouped(timed, lambda row: (hour_of(row.requested_at), row.service))
+    assert_near_percentiles(rows_of(streams.approx_api_latency_stream(spark, any_dir)), hours, TAIL)
 
 
 def test_distinct_summaries(spark, any_dir):
-    statement = """SELECT event_timestamp::DATE, model, count(*), count(DISTINCT agent_id),
-                          count(DISTINCT task_id), count(DISTINCT trace_id)
-                          FROM agent_events GROUP BY ALL"""
-    estimated = sorted(rows_of(rollups.approx_distinct_rollup(spark, any_dir)))
-    for got, exact in zip(estimated, sorted(sql_rows(any_dir, statement)), strict=True):
-        assert got[:3] == exact[:3]
-        for estimate, count in zip(got[3:], exact[3:], strict=True):
-            assert_near_count(estimate, count)
+    groups = grouped(table_rows(any_dir), lambda row: (row.event_timestamp.date(), row.model))
+    estimated = rows_of(rollups.approx_distinct_rollup(spark, any_dir))
+    sizes = [(*key, len(rows)) for key, rows in groups.items()]
+    assert_same_rows([row[:3] for row in estimated], sizes)
+    for day, model, _, *estimates in estimated:
+        for estimate, field in zip(estimates, ("agent_id", "task_id", "trace_id"), strict=True):
+            values = {getattr(row, field) for row in groups[day, model]}
+            assert_near_count(estimate, len(values - {None}))
 
 
 def test_distinct_summaries_count_empty_text_but_not_null(spark):
@@ -116,14 +107,11 @@ def assert_busiest(listed: list[tuple], counts: Counter) -> None:
 
 
 def test_busiest_agents(spark, any_dir):
-    counts, listed = defaultdict(Counter), defaultdict(list)
-    for day, agent in sql_rows(any_dir, "SELECT event_timestamp::DATE, agent_id FROM agent_events"):
-        counts[day][agent] += 1
-    for day, *row in rows_of(rollups.approx_busiest_agents(spark, any_dir)):
-        listed[day].append(row)
-    assert listed.keys() == counts.keys()
-    for day in counts:
-        assert_busiest(listed[day], counts[day])
+    days = grouped(table_rows(any_dir), lambda row: row.event_timestamp.date())
+    listed = grouped(rows_of(rollups.approx_busiest_agents(spark, any_dir)), lambda row: row[0])
+    assert listed.keys() == days.keys()
+    for day, rows in days.items():
+        assert_busiest([row[1:] for row in listed[day]], Counter(row.agent_id for row in rows))
 
 
 def test_busiest_agents_fills_its_list_when_the_sketches_overflow(spark):

@@ -21,7 +21,7 @@ from tests.builders import (
     topic_frame,
     varint,
 )
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, rows_of, table_rows
 
 GOLDEN_EVENT = event("2024-01-01", tool="x", status="error", latency_ms=5000, output_tokens=0)
 
@@ -162,10 +162,8 @@ def test_any_event_matches_a_plain_encoder_and_survives_a_round_trip(spark, rows
 
 
 def test_history_is_encoded_in_the_newest_schema(spark, any_dir):
-    stored = sql_rows(
-        any_dir, f"SELECT {', '.join(EVENT_FIELDS)}, event_timestamp FROM agent_events"
-    )
     expected = [
-        (row[1].encode(), framed(dict(zip(EVENT_FIELDS, row)), 261), row[-1]) for row in stored
+        (row.agent_id.encode(), framed(row._asdict(), 261), row.event_timestamp)
+        for row in table_rows(any_dir)
     ]
     assert_same_rows(encode_history_events(spark, any_dir), expected)
