@@ -18,7 +18,8 @@ RANK_PASSES = 20
 
 def trace_groups(events: DataFrame) -> DataFrame:
     """Each agent with the first agent and the size of the group that shared traces link it to."""
-    members = traced(events).select("trace_id", "agent_id").distinct()
+    # Spark would filter nulls on only one side of the join below, and then scan the events twice.
+    members = traced(events).where("agent_id IS NOT NULL").select("trace_id", "agent_id").distinct()
     # Linking a trace's agents to its first one connects them as well as linking every pair would.
     leaders = (
         members.groupBy("trace_id")

@@ -71,7 +71,7 @@ def load_history(history: DataFrame) -> DataFrame:
     return with_previous(versions(history, days), [], ["batch_id"], _load_block()).select(
         "batch_id",
         "committed_at",
-        F.col("previous.batch_id").alias("parent_batch_id"),
+        F.col("previous_batch_id").alias("parent_batch_id"),
         "added_rows",
         "total_rows",
         "days_touched",

@@ -46,23 +46,26 @@ def with_running(
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:
-    """Add `previous`: a struct of the key's preceding row, or null. `order` must have no ties."""
-    row = F.struct(*(name for name in rows.columns if name not in keys))
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    linked = rows.withColumn("_block", block).select(
-        *rows.columns,
-        F.lag(row).over(in_block).alias("previous"),
-        F.lead(F.lit(False), default=True).over(in_block).alias("_ends_block"),
-    )
-    starts_block = F.col("previous").isNull()
+    """Add `previous_<name>` for every column but the keys: its value in the key's preceding row.
+
+    `order` must have no ties, and its first column no nulls.
+    """
+    previous = {f"previous_{name}": F.lag(name) for name in rows.columns if name not in keys}
+    in_block = Window.partitionBy(*keys, block).orderBy(*order)
     across_blocks = Window.partitionBy(*keys).orderBy(*order)
+    linked = rows.withColumns(
+        {
+            **{name: lag.over(in_block) for name, lag in previous.items()},
+            "_ends_block": F.lead(order[0]).over(in_block).isNull(),
+        }
+    ).withColumn("_starts_block", F.col(f"previous_{order[0]}").isNull())
     starts = (
-        linked.where(starts_block | F.col("_ends_block"))
-        .withColumn("_across", F.lag(row).over(across_blocks))
-        .where(starts_block)
-        .select(*rows.columns, F.col("_across").alias("previous"))
+        linked.where(F.col("_starts_block") | F.col("_ends_block"))
+        .withColumns({name: lag.over(across_blocks) for name, lag in previous.items()})
+        .where("_starts_block")
     )
-    return linked.where(~starts_block).drop("_ends_block").unionByName(starts)
+    others = linked.where(~F.col("_starts_block"))
+    return others.unionByName(starts).select(*rows.columns, *previous)
 
 
 def in_report_order(report: DataFrame, *order: Column | str) -> DataFrame:

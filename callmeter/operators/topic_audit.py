@@ -9,23 +9,38 @@ from callmeter.functions.measures import at_highest, event_instant, or_zero, sum
 from callmeter.functions.utc import HOUR, floor_time, utc_date
 from callmeter.operators.ordered import with_previous
 from callmeter.schema import EVENT_FIELDS, MESSAGE_POSITION
+from callmeter.session import materialize
 from callmeter.sources.registry import EventSchema
 
+# Offsets are counted in blocks of 2**10 and sorted in runs of 2**20.
+_BLOCK_BITS = 10
+_RUN_BITS = 20
+
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Each range of offsets that is missing between two messages of a partition."""
-    positions = messages.select(*MESSAGE_POSITION, "msg_timestamp")
-    block = F.shiftright("msg_offset", 16)
-    first_missing, offset = F.col("previous.msg_offset") + 1, F.col("msg_offset")
+    """Each range of offsets that is missing between two messages of a partition.
+
+    Gaps are rare, so offsets are counted in blocks first. Of a full block only the two ends are
+    shuffled and sorted.
+    """
+    offset, first_missing = F.col("msg_offset"), F.col("previous_msg_offset") + 1
+    block, place = F.shiftright(offset, _BLOCK_BITS), F.pmod(offset, F.lit(2**_BLOCK_BITS))
+    positions = messages.select(*MESSAGE_POSITION, "msg_timestamp", block.alias("block"))
+    counts = positions.groupBy("msg_partition", "block").count()
+    broken_blocks = materialize(counts.where(F.col("count") < 2**_BLOCK_BITS))
+
+    in_broken_block = F.col("count").isNotNull()
+    marked = positions.join(broken_blocks, ["msg_partition", "block"], "left")
+    suspects = marked.where(in_broken_block | place.isin(0, 2**_BLOCK_BITS - 1))
     return (
-        with_previous(positions, ["msg_partition"], ["msg_offset"], block)
-        .where(first_missing < offset)
+        with_previous(suspects, ["msg_partition"], ["msg_offset"], F.shiftright(offset, _RUN_BITS))
+        .where((first_missing < offset) & (in_broken_block | (place == 0)))
         .select(
             "msg_partition",
             first_missing.alias("first_missing"),
             (offset - 1).alias("last_missing"),
             (offset - first_missing).alias("missing_count"),
-            F.col("previous.msg_timestamp").alias("before_at"),
+            F.col("previous_msg_timestamp").alias("before_at"),
             F.col("msg_timestamp").alias("after_at"),
         )
     )

@@ -45,7 +45,7 @@ def handoffs(events: DataFrame) -> DataFrame:
     span = F.shiftright("event_time", _SPAN_BITS)
     return (
         with_previous(steps, ["trace_id"], ["event_time", "agent_id"], span)
-        .select(F.col("previous.agent_id").alias("sender"), F.col("agent_id").alias("receiver"))
+        .select(F.col("previous_agent_id").alias("sender"), F.col("agent_id").alias("receiver"))
         .where(F.col("sender") != F.col("receiver"))
         .groupBy("sender", "receiver")
         .agg(F.count("*").alias("handoffs"))

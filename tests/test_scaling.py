@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from callmeter.operators.joins import join_on
 from callmeter.operators.ordered import with_previous, with_running
 from callmeter.operators.percentiles import exact_percentiles
+from callmeter.operators.topic_audit import offset_gaps
 from callmeter.plans import catalog
 from callmeter.session import settings
 from callmeter.sources.store import Store
@@ -74,7 +75,22 @@ def test_previous_rows_do_not_depend_on_the_blocks(spark, block_bits):
     expected = [
         (key, time, before) for key in ("a", None) for before, time in zip([None, *times], times)
     ]
-    assert_same_rows(result.select("key", "time", F.col("previous.time").alias("before")), expected)
+    assert_same_rows(result.select("key", "time", "previous_time"), expected)
+
+
+def test_gaps_are_found_inside_between_and_beside_full_blocks(spark):
+    gaps = [(1023, 1023), (2048, 2048), (4096, 6143), (9000, 9001), (2**20 - 1024, 2**20 + 5)]
+    missing = F.greatest(*(F.col("id").between(*gap) for gap in gaps))
+    offsets = spark.range(-2000, 2**20 + 3000).where(~missing)
+    messages = offsets.select(
+        F.lit(0).alias("msg_partition"),
+        F.col("id").alias("msg_offset"),
+        F.timestamp_seconds("id").alias("msg_timestamp"),
+    )
+    found = offset_gaps(messages).select(
+        "first_missing", "last_missing", F.unix_seconds("before_at")
+    )
+    assert_same_rows(found, [(first, last, first - 1) for first, last in gaps])
 
 
 def test_exact_percentiles_agree_with_numpy(spark):
@@ -176,7 +192,6 @@ def test_the_topic_is_decoded_once(plan_of, name):
         "consumer_lag",
         "consumer_lag_history",
         "replay_agent_requests",
-        "offset_gaps",
         "reconcile_topic_with_history",
     ],
 )
@@ -187,3 +202,22 @@ def test_as_of_lookups_and_comparisons_need_no_join(plan_of, name):
 def test_top_k_is_cut_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of("top_agents_per_model"))
     assert "TakeOrderedAndProject" in plan_of("latest_events")
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("model_latency_percentiles", 1),
+        ("consumer_lag", 2),
+        ("consumer_lag_history", 2),
+        ("replay_agent_requests", 2),
+    ],
+)
+def test_plans_that_use_rows_twice_still_scan_each_table_once(
+    spark, data_dir, plan_of, name, tables
+):
+    result = QUERIES[name](spark, data_dir)
+    result.toArrow()
+    # A subquery prints its own initial plan too, so scans are told apart by their column ids.
+    final_plan = plan_of(result).split("\n+- == Initial Plan")[0]
+    assert len(set(re.findall(r"FileScan parquet \[.*?\]", final_plan))) == tables
