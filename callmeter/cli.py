@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,17 +43,15 @@ _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    parse = _PARSERS.get(kind, kind)
+    add_value = partial(parser.add_argument, flag, type=_PARSERS.get(kind, kind))
     if kind is bool:
         parser.add_argument(flag, action="store_true")
     elif parameter.default is not parameter.empty:
-        parser.add_argument(
-            flag, type=parse, default=parameter.default, help="default: %(default)s"
-        )
+        add_value(default=parameter.default, help="default: %(default)s")
     elif parameter.name == "as_of":
-        parser.add_argument(flag, type=parse, default=datetime.now(UTC), help="default: now")
+        add_value(default=datetime.now(UTC), help="default: now")
     else:
-        parser.add_argument(flag, type=parse, required=True)
+        add_value(required=True)
 
 
 def _add_command(subparsers, name: str, function: Callable) -> argparse.ArgumentParser:
@@ -66,9 +65,7 @@ def _add_command(subparsers, name: str, function: Callable) -> argparse.Argument
     for parameter in list(signature.parameters.values())[1:]:
         _add_option(parser, parameter)
     if signature.return_annotation is DataFrame:
-        parser.add_argument(
-            "--json", metavar="PATH", help="export all rows here instead of showing 50"
-        )
+        parser.add_argument("--json", metavar="PATH", help="export all rows instead of showing 50")
     return parser
 
 

@@ -78,23 +78,29 @@ def _append_to_files(
 ) -> None:
     """Give the messages their partitions' next offsets, in `record_id` order, and write them.
 
-    They are numbered in ranges of ids of about equal size, so all cores share even one partition.
+    They are numbered range by range, so all cores share the work of even one partition.
     """
     heads = topic.heads(partitions)
     unsent = _after(records, max((head.record_id for head in heads.values()), default=None))
     if heads and unsent.isEmpty():
         return
 
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = QuantileDiscretizer(
-        inputCol="record_id", outputCol="id_range", numBuckets=4 * tasks, relativeError=0.1 / tasks
-    ).fit(unsent)
-    messages = _messages(ranges.transform(unsent), schema, partitions).withColumn("one", F.lit(1))
+    messages = _messages(_with_id_range(unsent), schema, partitions).withColumn("one", F.lit(1))
     numbered = with_running(
         messages, ["msg_partition"], "record_id", F.col("id_range"), place=(F.sum, "one")
     )
     last_offsets = [heads[number].offset if number in heads else -1 for number in range(partitions)]
-    offset = F.lit(last_offsets)[F.col("msg_partition")] + F.col("place")
-    topic.publish(
-        numbered.withColumns({"msg_offset": offset, "msg_timestamp": F.current_timestamp()})
+    assigned = {
+        "msg_offset": F.lit(last_offsets)[F.col("msg_partition")] + F.col("place"),
+        "msg_timestamp": F.current_timestamp(),
+    }
+    topic.publish(numbered.withColumns(assigned))
+
+
+def _with_id_range(records: DataFrame) -> DataFrame:
+    """Records with a rising `id_range` that about equally many share, however sparse the ids."""
+    ranges = 4 * records.sparkSession.sparkContext.defaultParallelism
+    discretizer = QuantileDiscretizer(
+        inputCol="record_id", outputCol="id_range", numBuckets=ranges, relativeError=0.25 / ranges
     )
+    return discretizer.fit(records).transform(records)

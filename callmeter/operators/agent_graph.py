@@ -91,9 +91,8 @@ def handoff_rank(
     receiver = F.col("receiver").alias("agent_id")
     received, score = agents.limit(0), F.lit(1 / agent_count)
     for _ in range(passes):
-        flows = weighted.join(received, "agent_id", "left").withColumn(
-            "flow", score * F.col("weight")
-        )
+        scored_edges = weighted.join(received, "agent_id", "left")
+        flows = scored_edges.withColumn("flow", score * F.col("weight"))
         received = materialize(flows.groupBy(receiver).agg(F.sum("flow").alias("received")))
         base = received.agg((1 - or_zero(F.sum("received"))) / agent_count).scalar()
         score = base + or_zero("received")

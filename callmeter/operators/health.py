@@ -40,13 +40,12 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
     partitions = spans.agg(F.collect_list(F.struct(*spans.columns))).scalar()
     latest = F.max(F.struct("committed_at", "consumed_offset"))["consumed_offset"]
+    by_partition = F.map_from_entries(F.collect_list(F.struct("msg_partition", "offset")))
     groups = (
         commits.groupBy("consumer_group", "msg_partition")
         .agg(latest.alias("offset"))
         .groupBy("consumer_group")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("msg_partition", "offset"))).alias("offsets")
-        )
+        .agg(by_partition.alias("offsets"))
     )
     consumed = F.col("offsets")[F.col("msg_partition")]
     behind = F.col("newest_offset") - F.coalesce(consumed, F.col("oldest_offset") - 1)
@@ -68,12 +67,10 @@ def commit_lags(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
     Messages and commits share one timeline per partition, on which the head is a running maximum.
     """
-    sent = messages.groupBy("msg_partition", F.col("msg_timestamp").alias("committed_at")).agg(
-        F.max("msg_offset").alias("head")
-    )
-    timeline = (
-        commits.select(*OFFSET_COMMIT.names).distinct().unionByName(sent, allowMissingColumns=True)
-    )
+    moment = F.col("msg_timestamp").alias("committed_at")
+    sent = messages.groupBy("msg_partition", moment).agg(F.max("msg_offset").alias("head"))
+    committed = commits.select(*OFFSET_COMMIT.names).distinct()
+    timeline = committed.unionByName(sent, allowMissingColumns=True)
     block = period_number("committed_at", MINUTE)
     lag = F.greatest(F.col("head") - F.col("consumed_offset"), F.lit(0))
     return (
@@ -168,12 +165,11 @@ def late_event_profile(
 
     def line(minutes: int) -> Column:
         dropped = F.col("worst") >= minutes
+        late_events = sum_where(dropped, "events")
         return F.struct(
             F.lit(minutes).alias("allowed_minutes"),
-            sum_where(dropped, "events").alias("late_events"),
-            or_zero(
-                F.try_divide(sum_where(dropped, "events"), F.sum("events"))
-            ).alias("late_share"),
+            late_events.alias("late_events"),
+            or_zero(F.try_divide(late_events, F.sum("events"))).alias("late_share"),
             F.count_if(dropped & F.col("agent").isNotNull()).alias("agents"),
             F.count_if(dropped & F.col("hour").isNotNull()).alias("hours_touched"),
         )
@@ -245,15 +241,14 @@ def overview(
     def hour(timestamp: str) -> Column:
         return floor_time(timestamp, HOUR).alias("hour_ts")
 
-    timings = _once_each(requests, "request_id", "requested_at", "latency_ms")
+    once = _once_each(requests, "request_id", "requested_at", "latency_ms")
+    timings = once.select(hour("requested_at"), "latency_ms")
     failed_ids = F.count_distinct(F.when(~F.col("ok"), F.col("attempt_id")))
     metrics = [
         messages.groupBy(hour("msg_timestamp")).agg(F.count("*").alias("messages")),
         commit_lags(messages, commits).groupBy(hour("committed_at")).agg(F.max("lag").alias("lag")),
         history.groupBy(hour("committed_at")).agg(F.max(_load_lag_ms()).alias("load_lag_ms")),
-        exact_percentiles(
-            timings.select(hour("requested_at"), "latency_ms"), ["hour_ts"], "latency_ms", TAIL
-        ),
+        exact_percentiles(timings, ["hour_ts"], "latency_ms", TAIL),
         attempts.groupBy(hour("attempted_at")).agg(failed_ids.alias("failed")),
     ]
     return (

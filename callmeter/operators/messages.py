@@ -42,9 +42,8 @@ def decode(messages: DataFrame, schemas: Sequence[EventSchema]) -> DataFrame:
     value = F.col("msg_value")
     known = F.col("schema_id").isin([schema.schema_id for schema in schemas])
     header_fault = F.when(~framing.has_magic(value), "bad_magic").when(~known, "unknown_schema")
-    return _decode(
-        messages.withColumn("schema_id", framing.schema_id(value)), schemas, header_fault
-    )
+    named = messages.withColumn("schema_id", framing.schema_id(value))
+    return _decode(named, schemas, header_fault)
 
 
 def decode_as(messages: DataFrame, schema: EventSchema = FIRST_SCHEMA) -> DataFrame:
@@ -57,6 +56,7 @@ def decode_as(messages: DataFrame, schema: EventSchema = FIRST_SCHEMA) -> DataFr
 
 
 def _decode(messages: DataFrame, schemas: Sequence[EventSchema], header_fault: Column) -> DataFrame:
+    # The first schema is always included, so that the ten event fields are always columns.
     fields_by_id = {schema.schema_id: schema.fields for schema in (FIRST_SCHEMA, *schemas)}
     fields = {field.name: field for version in fields_by_id.values() for field in version}.values()
     value, record = F.col("msg_value"), F.col("_record")

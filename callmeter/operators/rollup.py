@@ -91,13 +91,8 @@ def shrink_ratios(events: DataFrame) -> DataFrame:
     Rows are grouped by hour only. Each group notes its minutes in a bit mask, whose set bits count
     the rows it would have at minute grain.
     """
-    minutes = events.select(
-        floor_time("event_timestamp", HOUR).alias("hour"),
-        *DIMENSIONS,
-        F.call_function(
-            "shiftleft", F.lit(1).cast("long"), minute_of_hour("event_timestamp")
-        ).alias("bit"),
-    )
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute_of_hour("event_timestamp"))
+    minutes = events.withColumns({"hour": floor_time("event_timestamp", HOUR), "bit": bit})
     set_name = (
         F.when(F.grouping("task_id") == 0, "all_six")
         .when(F.grouping("agent_id") == 0, "with_agent")

@@ -18,6 +18,7 @@ HLL_LOG_REGISTERS = 14
 DISTINCT_COUNTS = {"agents": "agent_id", "tasks": "task_id", "traces": "trace_id"}
 
 BUSIEST_AGENTS = 20
+AGENT_SLOTS = 30
 
 # Tracking this many agents takes 8,192 counters, whose error is under 0.05% of the events seen.
 TRACKED_AGENTS = 6000
@@ -70,9 +71,8 @@ def hourly_distinct_summaries(events: DataFrame) -> DataFrame:
         hashed = F.when(F.col(field).isNotNull(), F.xxhash64(field))
         return F.hll_sketch_agg(hashed, HLL_LOG_REGISTERS)
 
-    return _by_hour_and_model(
-        events, *(sketch(f).alias(name) for name, f in DISTINCT_COUNTS.items())
-    )
+    summaries = (sketch(field).alias(name) for name, field in DISTINCT_COUNTS.items())
+    return _by_hour_and_model(events, *summaries)
 
 
 def distinct_from_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,19 +83,18 @@ def distinct_from_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFr
     return summaries.groupBy(*keys).agg(*sums("event_count"), *estimates)
 
 
-def busiest_agents(
-    events: DataFrame, agents: int = BUSIEST_AGENTS, tracked: int = TRACKED_AGENTS
-) -> DataFrame:
+def busiest_agents(events: DataFrame) -> DataFrame:
     """Each day's busiest agents, from one scan and in memory that the number of agents can't raise.
 
     Agents are hashed into a few more slots than there are places, with a frequent-items sketch in
     each. A sketch names nobody when no agent stands out from its error, so every slot also puts
     forward one of its agents to fill the list. Its true count is then within the error too.
     """
-    slot = F.pmod(F.xxhash64("agent_id"), F.lit(agents + agents // 2))
-    frequent = F.call_function("approx_top_k", F.col("agent_id"), F.lit(agents), F.lit(tracked))
+    slot = F.pmod(F.xxhash64("agent_id"), F.lit(AGENT_SLOTS))
+    frequent = F.expr(f"approx_top_k(agent_id, {BUSIEST_AGENTS}, {TRACKED_AGENTS})")
     stand_in = F.struct(F.min("agent_id").alias("item"), F.lit(1).cast("long").alias("count"))
     day = Window.partitionBy("event_date")
+    ranking = day.orderBy(F.desc("estimated_events"), "agent_id")
     return (
         events.groupBy(utc_date("event_timestamp").alias("event_date"), slot)
         .agg(F.array_append(frequent, stand_in).alias("candidates"), F.count("*").alias("events"))
@@ -103,9 +102,7 @@ def busiest_agents(
         .select("event_date", "day_events", F.inline("candidates"))
         .groupBy("event_date", F.col("item").alias("agent_id"), "day_events")
         .agg(F.max("count").alias("estimated_events"))
-        .withColumn(
-            "row_no", F.row_number().over(day.orderBy(F.desc("estimated_events"), "agent_id"))
-        )
-        .where(F.col("row_no") <= agents)
+        .withColumn("row_no", F.row_number().over(ranking))
+        .where(F.col("row_no") <= BUSIEST_AGENTS)
         .select("event_date", "row_no", "agent_id", "estimated_events", "day_events")
     )

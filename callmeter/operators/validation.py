@@ -19,9 +19,8 @@ def _problem(field: Field) -> Column:
     if field.kind not in ("int", "long"):
         return problem.when(typed.isNull(), "wrong_type")
     fits = typed.between(*EVENT_TIME_RANGE) if field.name == "event_time" else typed.isNotNull()
-    return problem.when(~raw.rlike(_INTEGER), "not_integer").when(
-        ~fits.eqNullSafe(True), "out_of_range"
-    )
+    problem = problem.when(~raw.rlike(_INTEGER), "not_integer")
+    return problem.when(~fits.eqNullSafe(True), "out_of_range")
 
 
 def _checked_fields(records: DataFrame, schema: EventSchema) -> list[Field]:

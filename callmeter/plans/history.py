@@ -117,10 +117,8 @@ def compact_events(
 ) -> DataFrame:
     """Load the events in three eight-hour shifts, compact the table and report on each day."""
     events, table = read_events(spark, data_dir), _new_table(spark)
-    for first_hour in (0, 8, 16):
-        table.bulk_load(
-            events.where(hour_of_day("committed_at").between(first_hour, first_hour + 7))
-        )
+    for shift in ((0, 7), (8, 15), (16, 23)):
+        table.bulk_load(events.where(hour_of_day("committed_at").between(*shift)))
     files_before = _files_per_day(table, "files_before")
     compact(table, file_bytes)
     return (
@@ -135,10 +133,8 @@ def compact_events(
 def expire_history(spark: SparkSession, data_dir: str, older_than: datetime = CUTOFF) -> DataFrame:
     """Store the history without its versions from before a cutoff, and list the versions left."""
     events = read_events(spark, data_dir)
-    table = _new_table(spark).bulk_load(
-        history.restamp(events, history.restamps(events, older_than))
-    )
-    return history.versions(table.read())
+    restamped = history.restamp(events, history.restamps(events, older_than))
+    return history.versions(_new_table(spark).bulk_load(restamped).read())
 
 
 EXPIRE_HISTORY_SQL = f"""

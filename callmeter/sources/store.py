@@ -178,9 +178,9 @@ class Store:
         self._publish(contents)
         self._retire(replaced)
 
-    def consolidate(self) -> None:
-        """Rewrite each chunk that appends have left in several pieces as one."""
-        if pieces := in_pieces(self.folders()):
+    def consolidate(self, except_for: Collection[str] = ()) -> None:
+        """Rewrite the folders of each chunk as one, apart from any that are to be left alone."""
+        if pieces := in_pieces([folder for folder in self.folders() if folder not in except_for]):
             self.replace(pieces, self._combine(self.read(pieces)))
 
     def _combine(self, pieces: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ from callmeter.sources.store import Step, Store
 from callmeter.sources.topic import read_message_stream
 from callmeter.streaming.runner import DRAIN, LIVE, Trigger, start
 
-# The rollup's hours are rewritten in one piece after this many batches: hourly when live.
+# After this many batches, an hour's worth when live, the rollup pieces that they added are merged.
+# Earlier pieces are left alone, or a single late event would have its whole hour rewritten.
 CONSOLIDATE_EVERY = 120
 
 
@@ -103,15 +104,17 @@ def ingest_rollup(
     decoded = decode(read_message_stream(spark, source), schemas)
     decoded = decoded.select(*dict.fromkeys([*EVENT_FIELDS, *dimensions]), FAULT)
     table = RollupTable(spark, target).declare(roll_up(readable(decoded), dimensions, grain).schema)
+    consolidated: set[str] = set()
 
     def add_batch(batch: DataFrame, step: Step) -> None:
+        nonlocal consolidated
         with cached(batch):
-            skipped = (
-                table.marks.get("skipped_messages", 0) + batch.agg(F.count(FAULT)).first()[0]
-            )
+            (skipped,) = batch.agg(F.count(FAULT)).first()
+            skipped += table.marks.get("skipped_messages", 0)
             table.add(roll_up(readable(batch), dimensions, grain), step, skipped_messages=skipped)
         if (step.number + 1) % CONSOLIDATE_EVERY == 0:
-            table.consolidate()
+            table.consolidate(except_for=consolidated)
+            consolidated = set(table.folders())
         if after_batch:
             after_batch()
 

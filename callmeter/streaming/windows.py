@@ -80,8 +80,7 @@ def error_rate_alerts(
     alerts = Store(events.sparkSession, target).create(rates.schema, partition_by=["window_date"])
 
     def raise_and_withdraw(changed: DataFrame, step: Step) -> None:
-        _upsert(
-            alerts, changed, ["window_start", "model"], changed.where(above_error_threshold()), step
-        )
+        raised = changed.where(above_error_threshold())
+        _upsert(alerts, changed, ["window_start", "model"], raised, step)
 
     return start_aggregation(rates, raise_and_withdraw, alerts, checkpoint, trigger)
