@@ -17,35 +17,43 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 def compact(table: HistoryTable, file_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite ill-sized files into files of about `file_bytes`; return how many were rewritten.
 
-    Rows keep their day, bucket and load stamps. Folders whose files are fine are not read. The new
-    files take the place of the old ones in one step, so a run may stop at any point.
+    Rows keep their day, bucket and load stamps, and are sorted by agent and time so that scans can
+    skip within a file. Folders whose files are fine are not read. The new files take the place of
+    the old ones in one step, so a run may stop at any point.
     """
-    layout = LAYOUT.names
-    with cached(_files_to_rewrite(table.data_files(), layout, file_bytes)) as files:
+    with cached(_files_to_rewrite(table.data_files(), file_bytes)) as files:
         folders, file_count = files.agg(F.collect_set("folder"), F.count("*")).first()
-        if not folders:
-            return 0
-        buckets = files.groupBy(*layout).agg(F.sum("file_bytes").alias("bucket_bytes"))
-        buckets = buckets.withColumn("new_files", F.ceil(F.col("bucket_bytes") / file_bytes))
-        total_bytes, most_files = buckets.agg(F.sum("bucket_bytes"), F.max("new_files")).first()
-
-        # Number the new files across all buckets and deal them out to the tasks in turn. A row's
-        # file follows from its place in the old files, which also spreads copies of one row.
-        tasks = max(
-            total_bytes // file_bytes, most_files, table.spark.sparkContext.defaultParallelism
-        )
-        numbered = buckets.withColumn("last_file", F.sum("new_files").over(Window.orderBy(*layout)))
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        rows = table.read(folders).withColumn("place", place).join(numbered, layout)
-        new_file = F.col("last_file") - F.pmod("place", "new_files")
-        dealt = rows.repartitionById(tasks, (new_file % tasks).cast("int"))
-        table.replace(folders, dealt, rebalance=False)
+        if folders:
+            dealt = _deal_out(table.read(folders), files, file_bytes)
+            in_order = dealt.sortWithinPartitions(*LAYOUT.names, "agent_id", "event_time")
+            table.replace(folders, in_order, rebalance=False)
     return file_count
 
 
-def _files_to_rewrite(files: DataFrame, layout: list[str], file_bytes: int) -> DataFrame:
+def _deal_out(rows: DataFrame, files: DataFrame, file_bytes: int) -> DataFrame:
+    """Shuffle the files' rows so that no task gets more of a bucket than one new file should hold.
+
+    The new files are numbered across all buckets and given to the tasks in turn. A row's new file
+    follows from its place in the old ones, which spreads even the copies of one row.
+    """
+    buckets = files.groupBy(*LAYOUT.names).agg(F.sum("file_bytes").alias("bucket_bytes"))
+    buckets = buckets.withColumn("new_files", F.ceil(F.col("bucket_bytes") / file_bytes))
+    total_bytes, most_files = buckets.agg(F.sum("bucket_bytes"), F.max("new_files")).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(total_bytes // file_bytes, most_files, cores)
+
+    files_so_far = F.sum("new_files").over(Window.orderBy(*LAYOUT.names))
+    new_file = F.col("files_so_far") - F.pmod("place", "new_files")
+    return (
+        rows.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        .join(buckets.withColumn("files_so_far", files_so_far), LAYOUT.names)
+        .repartitionById(tasks, (new_file % tasks).cast("int"))
+    )
+
+
+def _files_to_rewrite(files: DataFrame, file_bytes: int) -> DataFrame:
     """All files of the folders in which some file is oversized or has another to merge with."""
-    size, bucket = F.col("file_bytes"), Window.partitionBy(*layout)
+    size, bucket = F.col("file_bytes"), Window.partitionBy(*LAYOUT.names)
     small = (size < file_bytes / 2) | (F.sum(size).over(bucket) <= file_bytes)
     ill_sized = (F.col("small") & (F.count_if("small").over(bucket) > 1)) | (size > 2 * file_bytes)
     return (

@@ -35,7 +35,7 @@ def _recent(
 def traffic_per_minute(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
-    """Requests per minute over the last hour, newest first."""
+    """How busy each minute of the last hour was, starting with the newest."""
     events = _recent(spark, data_dir, as_of, TRAFFIC_LOOKBACK)
     return analytics.traffic_per_minute(as_partials(events), as_of)
 
@@ -51,7 +51,7 @@ GROUP BY time_bucket"""
 def errors_by_status(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
-    """Failures per status over the last 24 hours, most frequent first."""
+    """Which kinds of failure were most common in the last 24 hours."""
     return analytics.errors_by_status(as_partials(_recent(spark, data_dir, as_of)), as_of)
 
 
@@ -62,7 +62,7 @@ FROM day WHERE status <> 'success' GROUP BY status"""
 
 
 def errors_by_status_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures per status over all time."""
+    """How often each kind of failure has ever occurred."""
     return analytics.errors_by_status_all_time(as_partials(read_events(spark, data_dir)))
 
 
@@ -74,7 +74,7 @@ WHERE status <> 'success' GROUP BY status"""
 def latency_by_model(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
-    """Which models were slowest in the last 24 hours."""
+    """Models ranked by their average latency in the last 24 hours, with their request counts."""
     return analytics.latency_by_model(roll_up(_recent(spark, data_dir, as_of)), as_of)
 
 
@@ -96,7 +96,7 @@ SELECT model, avg(total_latency_ms) AS avg_latency_ms FROM cells GROUP BY model"
 def model_breakdown(
     spark: SparkSession, data_dir: str, model: str = MODEL, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
-    """One model's usage, tokens and latency by tool and status over the last 24 hours."""
+    """Drill into a model's last 24 hours: calls, tokens and latency for each tool and outcome."""
     return analytics.model_breakdown(roll_up(_recent(spark, data_dir, as_of)), model, as_of)
 
 
@@ -107,7 +107,7 @@ FROM day WHERE model = '{MODEL}' GROUP BY tool, status"""
 
 
 def model_tool_usage(spark: SparkSession, data_dir: str, model: str = MODEL) -> DataFrame:
-    """One model's usage and tokens by tool over all time."""
+    """Which tools a model has ever been used with, how often and at what token cost."""
     return analytics.model_tool_usage(as_partials(read_events(spark, data_dir)), model)
 
 
@@ -118,7 +118,7 @@ SELECT tool, {_USAGE}, {_TOKENS} FROM cells WHERE model = '{MODEL}' GROUP BY too
 def agent_breakdown(
     spark: SparkSession, data_dir: str, agent_id: str = AGENT, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
-    """One agent's usage, latency and tokens by model and status over the last 24 hours."""
+    """Drill into an agent's last 24 hours: calls, latency and tokens per model and outcome."""
     return analytics.agent_breakdown(roll_up(_recent(spark, data_dir, as_of)), agent_id, as_of)
 
 
@@ -128,7 +128,7 @@ FROM day WHERE agent_id = '{AGENT}' GROUP BY model, status"""
 
 
 def agent_usage(spark: SparkSession, data_dir: str, agent_id: str = AGENT) -> DataFrame:
-    """One agent's events by model and status over all time."""
+    """Which models an agent has ever called, and with what outcomes."""
     return analytics.agent_usage(as_partials(read_events(spark, data_dir)), agent_id)
 
 
@@ -193,7 +193,7 @@ ON COLUMNS(*) INTO NAME card VALUE display_text"""
 def recent_traffic(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
-    """The traffic chart: the 30 newest non-empty minutes of the last hour, oldest first."""
+    """The points of the traffic chart: up to 30 labelled minutes, in time order."""
     events = _recent(spark, data_dir, as_of, TRAFFIC_LOOKBACK)
     return dashboard.recent_traffic(as_partials(events), as_of)
 
@@ -207,7 +207,7 @@ FROM ({TRAFFIC_PER_MINUTE_SQL}) AS minutes WHERE minutes.row_no <= 30"""
 def error_distribution(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
-    """The error chart: each status's share of the last 24 hours' failures."""
+    """The slices of the error chart: how the last day's failures divide among statuses."""
     return dashboard.error_distribution(as_partials(_recent(spark, data_dir, as_of)), as_of)
 
 
@@ -219,7 +219,7 @@ FROM ({ERRORS_BY_STATUS_SQL})"""
 def model_latency_table(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
-    """The dashboard's model table, rounded and formatted, slowest first."""
+    """The ranking of slow models as the dashboard prints it."""
     return dashboard.model_latency_table(roll_up(_recent(spark, data_dir, as_of)), as_of)
 
 
@@ -230,7 +230,7 @@ FROM (SELECT *, floor(avg_latency_ms + 0.5)::BIGINT AS rounded FROM ({LATENCY_BY
 
 
 def dashboard_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the dashboard showed at every full hour, from only the data loaded by then."""
+    """The headline figures as a viewer saw them at each past hour, before late data came in."""
     return past_answers.kpi_history(read_events(spark, data_dir))
 
 
@@ -248,7 +248,7 @@ GROUP BY as_of"""
 
 
 def replay_agent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every logged agent drill-down, from the history as it stood at that moment."""
+    """What each agent drill-down in the access log should have returned when it was asked."""
     requests = read_table(spark, data_dir, "api_requests")
     return past_answers.replay_agent_requests(requests, read_events(spark, data_dir))
 

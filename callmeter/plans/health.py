@@ -19,7 +19,7 @@ lags AS (
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group is behind the newest offset of each partition."""
+    """The backlog that each consumer group has right now, partition by partition."""
     messages = read_table(spark, data_dir, "topic_messages")
     return health.consumer_lag(messages, read_table(spark, data_dir, "offset_commits"))
 
@@ -41,7 +41,7 @@ LEFT JOIN latest USING (consumer_group, msg_partition)"""
 
 
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consumer lag per hour: each commit against its partition's head at that moment."""
+    """How each group's backlog rose and fell from hour to hour."""
     messages = read_table(spark, data_dir, "topic_messages")
     return health.consumer_lag_history(messages, read_table(spark, data_dir, "offset_commits"))
 
@@ -53,7 +53,7 @@ FROM lags GROUP BY ALL"""
 
 
 def event_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per second in each minute, with the peak second and a five-minute rate."""
+    """The event rate minute by minute, with its bursts and its five-minute average."""
     return health.event_throughput(read_events(spark, data_dir))
 
 
@@ -68,7 +68,7 @@ GROUP BY minute_ts"""
 
 
 def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load, how long its events took from happening to being stored."""
+    """How stale each load's events already were when it was committed."""
     return health.ingestion_lag(read_events(spark, data_dir))
 
 
@@ -79,7 +79,7 @@ FROM agent_events GROUP BY batch_id"""
 
 
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events each choice of allowed lateness would drop."""
+    """What a watermark of one minute up to one day would cost in lost events."""
     return health.late_event_profile(read_events(spark, data_dir))
 
 
@@ -94,7 +94,7 @@ GROUP BY allowed_minutes"""
 
 
 def api_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact p95 and p99 latency of the analytics services per day and route."""
+    """How slow the slowest 5% and 1% of requests were, for each day, service and route."""
     return health.api_latency_percentiles(read_table(spark, data_dir, "api_requests"))
 
 
@@ -106,7 +106,7 @@ FROM (SELECT DISTINCT * FROM api_requests) GROUP BY ALL"""
 
 
 def write_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed writes to the history table and their share, per hour."""
+    """How reliable the history loader was in each hour, by its own write log."""
     return health.write_failures(read_table(spark, data_dir, "write_attempts"))
 
 
@@ -120,7 +120,7 @@ FROM (SELECT DISTINCT * FROM write_attempts) GROUP BY attempt_hour"""
 
 
 def failed_load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load with failed writes: the main cause, the events held up and the time to commit."""
+    """What went wrong in each troubled load, how many events waited, and for how long."""
     attempts = read_table(spark, data_dir, "write_attempts")
     return health.failed_load_recovery(attempts, read_events(spark, data_dir))
 
@@ -141,7 +141,7 @@ FROM failures LEFT JOIN loads USING (batch_id) GROUP BY batch_id, events, done_a
 
 
 def health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Throughput, consumer lag, ingestion lag, service latency and failed writes, per hour."""
+    """One row per hour with all five health metrics, for seeing which troubles coincide."""
     return health.overview(
         messages=read_table(spark, data_dir, "topic_messages"),
         commits=read_table(spark, data_dir, "offset_commits"),

@@ -38,7 +38,7 @@ def scan_events(
     end: datetime = SCAN_END,
     agent_id: str | None = AGENT,
 ) -> DataFrame:
-    """One agent's events in a time range, read from only the days and bucket that can hold them."""
+    """Store the history, then fetch an agent's time range from just its days and bucket."""
     table = _new_table(spark).bulk_load(read_events(spark, data_dir))
     return table.scan(start, end, agent_id).select(*EVENT_COLUMNS)
 
@@ -51,12 +51,12 @@ WHERE agent_id = '{AGENT}'
 
 
 def browse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any 20 events."""
+    """A first look at the history: 20 events in no particular order."""
     return history.browse(read_events(spark, data_dir))
 
 
 def latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 newest events."""
+    """What has just happened: the 20 events with the latest times."""
     return history.latest(read_events(spark, data_dir))
 
 
@@ -79,7 +79,7 @@ FROM agent_events WHERE committed_at <= TIMESTAMPTZ '{EARLIER_VERSION}'"""
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table's versions: each load with its time, parent, rows added and running total."""
+    """The log of loads, showing how the table grew and which moments time travel can visit."""
     return history.load_history(read_events(spark, data_dir))
 
 
@@ -94,7 +94,7 @@ FROM agent_events GROUP BY batch_id"""
 def restated_hours(
     spark: SparkSession, data_dir: str, reported_at: datetime = EARLIER_VERSION
 ) -> DataFrame:
-    """The past hours whose figures late data has changed since a report was taken."""
+    """Which hours of a past report would read differently now, because events arrived late."""
     return history.restated_hours(read_events(spark, data_dir), reported_at)
 
 

@@ -29,7 +29,7 @@ SELECT * EXCLUDE (cell_mean), date_trunc('hour', minute_ts) AS event_hour FROM c
 
 
 def merge_late_rollups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One rollup merged from stored per-load rollups, so late events count in their own minute."""
+    """Store a rollup per load, then add them up into one in which each cell appears once."""
     output = output or work_folder(spark, "merged-rollup")
     per_load = rollup.partials_per_load(read_events(spark, data_dir))
     partials = replace_table(per_load, f"{output}/partials").read()
@@ -104,7 +104,7 @@ FROM agent_events GROUP BY ALL"""
 
 
 def rollup_ratio_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the rollup shrinks the events under other dimensions and time grains."""
+    """What dropping dimensions or coarsening time would save, in events per rollup row."""
     return rollup.shrink_ratios(read_events(spark, data_dir))
 
 
@@ -121,7 +121,7 @@ FROM agent_events HAVING count(*) > 0"""
 
 
 def compare_latency_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's true mean latency beside the two averages that the services take over cells."""
+    """How far the two services' averages over cells are from each model's real mean latency."""
     return rollup.compare_latency_averages(rollup.roll_up(read_events(spark, data_dir)))
 
 
@@ -151,5 +151,5 @@ def approx_distinct_rollup(
 
 
 def approx_busiest_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's 20 busiest agents, found in bounded memory."""
+    """The 20 agents with the most events on each day, estimated from fixed-size sketches."""
     return sketches.busiest_agents(read_events(spark, data_dir))

@@ -242,7 +242,7 @@ FROM numbered GROUP BY agent_id, number"""
 
 
 def stream_agent_state(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
-    """One live row per agent: last seen, last status and failures since the last success."""
+    """Each agent's latest event and current run of failures, for spotting those in trouble."""
     states, checkpoint = _paths(spark, "agent-state", "checkpoint")
     events = read_events(spark, data_dir).select(*agent_state.INPUT_COLUMNS, "committed_at")
     history = _replay(events, "committed_at")

@@ -46,7 +46,7 @@ def publish_events(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def unframe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message split into key text, magic byte, schema id and body."""
+    """The key, header and body of every message, for looking into those that won't decode."""
     return messages.unframe(read_table(spark, data_dir, "topic_messages"))
 
 
@@ -80,7 +80,7 @@ FROM topic_events"""
 
 
 def encode_history_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history as framed messages of the newest schema, to refill a topic or feed a consumer."""
+    """Messages made from the stored events under the latest schema, ready to be sent again."""
     encoded = messages.encode(read_events(spark, data_dir), topic_schemas(spark, data_dir)[-1])
     return encoded.select("msg_key", "msg_value", F.col("event_timestamp").alias("msg_timestamp"))
 
@@ -120,7 +120,7 @@ WHERE schema_id IS NULL OR schema_id IN (
 
 
 def schema_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A schema rollout by day: messages and agents per version, and who ends the day on each."""
+    """How fast agents move to newer schemas, day by day, to tell when an old one can go."""
     schemas = topic_schemas(spark, data_dir)
     decoded = messages.decode(read_table(spark, data_dir, "topic_messages"), schemas)
     return topic_audit.schema_adoption(messages.readable(decoded), schemas)
@@ -139,7 +139,7 @@ FROM sent JOIN schema_versions USING (schema_id) GROUP BY sent_date, schema_id,
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges missing from the topic, which the ingest skips without a word."""
+    """Where the topic has lost messages. Consumers pass over such gaps without an error."""
     return topic_audit.offset_gaps(read_table(spark, data_dir, "topic_messages"))
 
 
@@ -169,7 +169,7 @@ GROUP BY agent_id, home_partition HAVING stray_messages + bad_keys > 0"""
 
 
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly keying by agent spreads the topic, and each partition's hottest key."""
+    """Whether some partitions carry more than their share, and which key is to blame."""
     return topic_audit.partition_balance(read_table(spark, data_dir, "topic_messages"))
 
 
@@ -187,7 +187,7 @@ GROUP BY msg_partition, top_key, key_messages"""
 
 
 def reconcile_topic_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, how many events are in both the topic and the history table, or in only one."""
+    """Whether the ingest lost or invented events: topic and history matched up, hour by hour."""
     return topic_audit.reconcile(read_topic_events(spark, data_dir), read_events(spark, data_dir))
 
 

@@ -16,7 +16,7 @@ _HANDOFFS = f"""handoffs AS (
 
 
 def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trace's size, duration, agents, failures and ending."""
+    """One row per trace: who took part, how long it ran, what it cost and how it ended."""
     return traces.trace_summary(read_events(spark, data_dir))
 
 
@@ -31,7 +31,7 @@ FROM (SELECT DISTINCT {TEN_FIELDS} FROM {_TRACED}) GROUP BY trace_id"""
 
 
 def task_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per agent, how often failed tasks are tried again and recover, and how long that takes."""
+    """Whether each agent retries its failed tasks, and whether and how soon that helps."""
     return traces.task_retry_outcomes(read_events(spark, data_dir))
 
 
@@ -61,17 +61,17 @@ FROM agent_events GROUP BY task_id HAVING agents > 1 OR traces > 1"""
 
 
 def agent_trace_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of agents that shared traces link, directly or through others."""
+    """Teams of agents: those that a chain of shared traces connects."""
     return agent_graph.trace_groups(read_events(spark, data_dir))
 
 
 def agent_handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agents scored by how much work flows to them through handoffs, to find the critical ones."""
+    """Which agents the others depend on most, by PageRank over their handoffs."""
     return agent_graph.handoff_rank(read_events(spark, data_dir))
 
 
 def agent_outage_reach(spark: SparkSession, data_dir: str, agent_id: str = AGENT) -> DataFrame:
-    """Every agent that an outage of one agent would affect, at any depth of handoffs."""
+    """Who would be stuck if an agent went down, and how many handoffs away they are."""
     return agent_graph.outage_reach(read_events(spark, data_dir), agent_id)
 
 

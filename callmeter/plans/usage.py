@@ -11,7 +11,7 @@ _TOTAL_TOKENS = "sum(input_tokens::BIGINT + output_tokens)::BIGINT AS total_toke
 
 
 def model_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median, p95 and p99 call latency per model and day."""
+    """Each model's typical and tail latency on each day, exactly."""
     return usage.model_latency_percentiles(read_events(spark, data_dir))
 
 
@@ -23,7 +23,7 @@ FROM agent_events GROUP BY ALL"""
 
 
 def failure_rates_by_model_and_tool(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure rates, timeouts and wasted tokens per model and tool, with subtotals and a total."""
+    """Which models, tools and pairs of them fail, and how many prompt tokens that wastes."""
     return usage.failure_rates(read_events(spark, data_dir))
 
 
@@ -37,7 +37,7 @@ FROM agent_events GROUP BY CUBE (model, tool) HAVING count(*) > 0"""
 
 
 def token_usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily tokens per model, with the share of the day, the daily change and a running total."""
+    """How token consumption moves between models from day to day."""
     return usage.token_usage_trend(read_events(spark, data_dir))
 
 
@@ -55,7 +55,7 @@ FROM days"""
 
 
 def top_agents_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten agents that use the most tokens on each model."""
+    """Each model's ten heaviest users by tokens."""
     return usage.top_agents_per_model(read_events(spark, data_dir))
 
 
@@ -70,7 +70,7 @@ QUALIFY row_no <= 10"""
 
 
 def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of time in which a model's failure rate stayed above 5%."""
+    """When each model was failing more than 5% of its calls, and how many agents that hit."""
     return incidents.error_incidents(read_events(spark, data_dir))
 
 
@@ -91,7 +91,7 @@ FROM events JOIN runs USING (model, slot) GROUP BY model, started_at"""
 
 
 def cost_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily spend and tokens per user, and how many of their events carry a price."""
+    """What each user spent per day, and how many of their events carry a price at all."""
     return usage.cost_by_user(read_topic_events(spark, data_dir))
 
 
@@ -103,7 +103,7 @@ FROM topic_events GROUP BY ALL"""
 
 
 def error_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's failures by status and by the `error_code` of newer schemas."""
+    """Why each model's calls fail, as far as producers on newer schemas say."""
     return usage.error_code_breakdown(read_topic_events(spark, data_dir))
 
 

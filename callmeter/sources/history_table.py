@@ -42,7 +42,7 @@ class HistoryTable(Store):
 
     def declare(self) -> Self:
         """Create the table if it is absent. Stored rows and added columns are left alone."""
-        return self.create(StructType([*HISTORY, *LAYOUT]), LAYOUT.names, sort_by=["agent_id"])
+        return self.create(StructType([*HISTORY, *LAYOUT]), partition_by=LAYOUT.names)
 
     @property
     def last_load(self) -> int:

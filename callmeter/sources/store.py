@@ -40,7 +40,6 @@ class Step(NamedTuple):
 class _Contents:
     schema: dict
     partition_by: list[str]
-    sort_by: list[str]
     number: int = 0
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
@@ -73,12 +72,10 @@ class Store:
         self._made_here: set[str] = set()
         self._replaced_at: dict[str, float] = {}
 
-    def create(
-        self, schema: StructType, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
-    ) -> Self:
+    def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> Self:
         """Declare the table if it is absent. An existing one must have the declared columns."""
         if not self._directory.names("_contents"):
-            self._publish(_Contents(schema.toNullable().jsonValue(), [*partition_by], [*sort_by]))
+            self._publish(_Contents(schema.toNullable().jsonValue(), list(partition_by)))
         elif missing := set(schema.names) - set(self.schema.names):
             raise ValueError(f"{self.path} exists without the columns {sorted(missing)}")
         return self
@@ -195,8 +192,6 @@ class Store:
             rows = rows.hint("rebalance", *contents.partition_by) if rebalance else rows
             # A small write spends its time opening files, so it should not shrink to one task.
             options["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
-        if contents.sort_by:
-            rows = rows.sortWithinPartitions(*contents.partition_by, *contents.sort_by)
         with settings(rows.sparkSession, options):
             writer = rows.write.format(self.file_format).options(**self.write_options)
             writer.partitionBy(*contents.partition_by).save(f"{self.path}/{name}")

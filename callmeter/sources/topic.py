@@ -12,6 +12,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from callmeter.schema import MESSAGE
 from callmeter.sources.files import Directory
 
+KAFKA_CONNECTOR = "kafka"
+
 # A backlog is worked off in micro-batches of at most this size.
 MAX_BATCH_BYTES = 64 * 2**30
 MAX_BATCH_ROWS = 500_000_000
@@ -61,7 +63,7 @@ def send_to_kafka(messages: DataFrame, location: str) -> None:
     """Send messages to their partitions of a Kafka topic, at least once each."""
     servers, topic = _servers_and_topic(location)
     options = {"kafka.bootstrap.servers": servers, "topic": topic}
-    to_kafka_rows(messages).write.format("kafka").options(**options).save()
+    to_kafka_rows(messages).write.format(KAFKA_CONNECTOR).options(**options).mode("append").save()
 
 
 def read_file_stream(
@@ -78,7 +80,7 @@ def read_file_stream(
 def read_message_stream(spark: SparkSession, source: str) -> DataFrame:
     """A topic's messages as a stream from the earliest one. Expired messages are passed over."""
     if is_kafka(source):
-        reader = spark.readStream.format("kafka").options(**kafka_source_options(source))
+        reader = spark.readStream.format(KAFKA_CONNECTOR).options(**kafka_source_options(source))
         return from_kafka_rows(reader.load())
     return read_file_stream(
         spark, source, MESSAGE, maxBytesPerTrigger=MAX_BATCH_BYTES, ignoreMissingFiles=True
@@ -88,7 +90,7 @@ def read_message_stream(spark: SparkSession, source: str) -> DataFrame:
 def read_messages(spark: SparkSession, source: str) -> DataFrame:
     """All the messages that a topic holds now."""
     if is_kafka(source):
-        reader = spark.read.format("kafka").options(**kafka_source_options(source))
+        reader = spark.read.format(KAFKA_CONNECTOR).options(**kafka_source_options(source))
         return from_kafka_rows(reader.load())
     return spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(source)
 

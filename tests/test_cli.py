@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from callmeter import cli
+from callmeter.plans import catalog
 from callmeter.sources.store import Store
 from tests.builders import at, event, record, write_tables
 
@@ -38,6 +39,11 @@ PUBLISH = "job publish --records ~/producer_records.parquet --topic ~/topic --qu
 TOPIC = "--topic ~/topic --schemas ~/schema_versions.parquet"
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in catalog.queries() if f"| `{name}` |" not in listing] == []
+
+
 def test_a_query_takes_its_parameters_as_options(run):
     location = run("query agent_usage --data-dir ~ --agent-id a --json ~/out")
     assert exported(location) == [{"model": "m", "status": "success", "usage_count": 1}]

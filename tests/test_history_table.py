@@ -120,6 +120,14 @@ def test_compaction_splits_a_hot_bucket_into_files_near_the_target(spark, table)
     assert compact(table, target) == 0
 
 
+def test_compacted_files_are_sorted_by_time_within_an_agent(spark, table):
+    for minutes in ((30, 10), (20, 40)):
+        table.bulk_load(frame(spark, [event(f"2024-01-02 11:{minute}") for minute in minutes]))
+    compact(table)
+    times = rows_of(table.read(), "event_timestamp")
+    assert [time.minute for (time,) in times] == [10, 20, 30, 40]
+
+
 def test_a_compaction_that_stops_before_its_last_step_leaves_all_rows_once(
     spark, table, monkeypatch
 ):

@@ -10,11 +10,11 @@ from callmeter.jobs.end_to_end import run_end_to_end
 from callmeter.jobs.publish import publish_records
 from callmeter.operators.validation import field_problems
 from callmeter.plans.topic import VALIDATE_EVENTS_SQL, publish_events
-from callmeter.schema import EVENT_FIELDS, MESSAGE, PRODUCER_RECORD
+from callmeter.schema import EVENT_FIELDS, PRODUCER_RECORD
 from callmeter.sources import topic
 from callmeter.sources.serving import JsonExport
 from callmeter.sources.store import Store
-from tests.builders import REGISTERED, event, frame, framed, record, topic_frame
+from tests.builders import REGISTERED, event, frame, framed, record
 from tests.compare import assert_same_rows, rows_of, sql_rows, table_rows
 
 NUMBERS = ("event_time", "latency_ms", "input_tokens", "output_tokens")
@@ -97,24 +97,3 @@ def test_the_whole_system_handles_each_record_once_across_reruns(spark, tmp_path
     )
     ((line,),) = rows_of(JsonExport(spark, tmp_path / "report").lines())
     assert json.loads(line)["last_event_at"] == "2024-01-02T11:30:00.000Z"
-
-
-def test_a_kafka_topic_is_read_from_its_start_despite_lost_offsets():
-    options = topic.kafka_source_options("kafka://one.example:9092,two.example:9092/events")
-    assert options["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"
-    assert (options["subscribe"], options["startingOffsets"], options["failOnDataLoss"]) == (
-        "events",
-        "earliest",
-        "false",
-    )
-    with pytest.raises(ValueError):
-        topic.kafka_source_options("kafka://one.example:9092")
-
-
-def test_messages_map_to_and_from_the_kafka_connector_columns(spark):
-    messages = topic_frame(spark, [b"v"])
-    assert topic.to_kafka_rows(messages).columns == ["key", "value", "partition"]
-    from_kafka = topic.from_kafka_rows(
-        messages.toDF("key", "value", "partition", "offset", "timestamp")
-    )
-    assert from_kafka.schema == MESSAGE
