@@ -27,6 +27,7 @@ ANSWERS = (
     analytics.latency_by_model,
     analytics.latency_by_model_all_time,
     analytics.model_breakdown,
+    analytics.all_model_breakdowns,
     analytics.model_tool_usage,
     analytics.agent_breakdown,
     analytics.agent_usage,

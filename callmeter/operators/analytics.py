@@ -79,17 +79,23 @@ def latency_by_model_all_time(rollup: DataFrame) -> DataFrame:
     return rollup.groupBy("model").agg(F.avg("total_latency_ms").alias("avg_latency_ms"))
 
 
+def all_model_breakdowns(rollup: DataFrame, as_of: datetime, weighted: bool = False) -> DataFrame:
+    """Every model's last 24 hours by tool and status. `row_no` puts its most used pair first."""
+    order = [F.desc("usage_count"), F.asc_nulls_last("tool"), "status"]
+    return (
+        trailing_window(rollup, as_of)
+        .groupBy("model", "tool", "status")
+        .agg(_events_as("usage_count"), *_token_totals(), _avg_latency(weighted))
+        .withColumn("row_no", F.row_number().over(Window.partitionBy("model").orderBy(*order)))
+    )
+
+
 def model_breakdown(
     rollup: DataFrame, model: str, as_of: datetime, weighted: bool = False
 ) -> DataFrame:
     """One model's last 24 hours by tool and status, most used first."""
-    groups = (
-        trailing_window(rollup, as_of)
-        .where(F.col("model") == model)
-        .groupBy("tool", "status")
-        .agg(_events_as("usage_count"), *_token_totals(), _avg_latency(weighted))
-    )
-    return in_report_order(groups, F.desc("usage_count"), F.asc_nulls_last("tool"), "status")
+    cells = rollup.where(F.col("model") == model)
+    return all_model_breakdowns(cells, as_of, weighted).drop("model")
 
 
 def tool_usage(rollup: DataFrame) -> DataFrame:

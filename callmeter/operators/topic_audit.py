@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callmeter.functions.measures import at_highest, event_instant, or_zero, sums
 from callmeter.functions.utc import HOUR, floor_time, utc_date
+from callmeter.operators.messages import FAULT
 from callmeter.operators.ordered import with_previous
 from callmeter.schema import EVENT_FIELDS, MESSAGE_POSITION
 from callmeter.session import materialize
@@ -70,6 +71,22 @@ def partition_balance(messages: DataFrame) -> DataFrame:
     )
 
 
+def dead_letter_summary(decoded: DataFrame) -> DataFrame:
+    """Per hour sent and `reason`: the undecodable messages, their keys and their share of the hour.
+
+    Few keys point to one broken producer, and many to a fault that they share.
+    """
+    faulty_key = F.when(F.col("reason").isNotNull(), F.col("msg_key"))
+    share = F.col("messages") / F.sum("messages").over(Window.partitionBy("sent_hour"))
+    return (
+        decoded.withColumn("reason", F.col(FAULT))
+        .groupBy(floor_time("msg_timestamp", HOUR).alias("sent_hour"), "reason")
+        .agg(F.count("*").alias("messages"), F.count_distinct(faulty_key).alias("distinct_keys"))
+        .withColumn("message_share", share)
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def key_routing_audit(events: DataFrame) -> DataFrame:
     """The agents with messages outside their home partition, or not keyed by their own id."""
     well_keyed = F.col("msg_key").eqNullSafe(F.col("agent_id").cast("binary"))

@@ -106,6 +106,21 @@ SELECT tool, status, {_USAGE}, {_TOKENS}, avg(cell_mean) AS avg_latency_ms,
 FROM day WHERE model = '{MODEL}' GROUP BY tool, status"""
 
 
+def all_model_breakdowns(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Every model's 24-hour drill-down, stored as a serving table in place of the last one."""
+    breakdowns = analytics.all_model_breakdowns(roll_up(_recent(spark, data_dir, as_of)), as_of)
+    return replace_table(breakdowns, output or work_folder(spark, "model-breakdowns")).read()
+
+
+ALL_MODEL_BREAKDOWNS_SQL = f"""{_DAY_CELLS}
+SELECT model, tool, status, {_USAGE}, {_TOKENS}, avg(cell_mean) AS avg_latency_ms,
+       row_number() OVER (
+           PARTITION BY model ORDER BY usage_count DESC, tool NULLS LAST, status)::INTEGER AS row_no
+FROM day GROUP BY model, tool, status"""
+
+
 def model_tool_usage(spark: SparkSession, data_dir: str, model: str = MODEL) -> DataFrame:
     """Which tools a model has ever been used with, how often and at what token cost."""
     return analytics.model_tool_usage(as_partials(read_events(spark, data_dir)), model)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from callmeter.functions.measures import event_instant, event_metrics
-from callmeter.functions.utc import hour_of_day, utc_date
+from callmeter.functions.utc import utc_date
 from callmeter.jobs.history_upkeep import TARGET_FILE_BYTES, compact
 from callmeter.jobs.recovery import merge_topic
 from callmeter.operators import history
 from callmeter.operators.history import EVENT_COLUMNS
+from callmeter.operators.spans import equal_spans
 from callmeter.plans.defaults import AGENT, CUTOFF, EARLIER_VERSION, SCAN_END, SCAN_START
 from callmeter.plans.inputs import read_topic_events, topic_schemas
 from callmeter.plans.shared_sql import READABLE, TEN_FIELDS
@@ -115,10 +116,10 @@ def _files_per_day(table: HistoryTable, name: str) -> DataFrame:
 def compact_events(
     spark: SparkSession, data_dir: str, file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Load the events in three eight-hour shifts, compact the table and report on each day."""
+    """Load the events in three appends, compact the days they share and report on each day."""
     events, table = read_events(spark, data_dir), _new_table(spark)
-    for shift in ((0, 7), (8, 15), (16, 23)):
-        table.bulk_load(events.where(hour_of_day("committed_at").between(*shift)))
+    for span in equal_spans(events, "committed_at", 3):
+        table.bulk_load(events.where(span.holds("committed_at")))
     files_before = _files_per_day(table, "files_before")
     compact(table, file_bytes)
     return (

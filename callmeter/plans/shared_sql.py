@@ -132,6 +132,16 @@ WITH RECURSIVE {_parsed("if(digits LIKE '00%', header_id, NULL)")}, {_TOPIC_EVEN
 # `topic_events`: the messages with a valid first-version record behind any header.
 READABLE_AS_FIRST_VERSION = f"WITH RECURSIVE {_parsed('1')}, {_TOPIC_EVENTS}"
 
+# `dead_letters`: the messages that are not readable, with the reason. It follows `READABLE`.
+DEAD_LETTERS = """dead_letters AS (
+    SELECT msg_partition, msg_offset, msg_timestamp, msg_key, msg_value,
+           CASE WHEN msg_value IS NULL THEN 'null_value'
+                WHEN header_id IS NULL THEN 'short_frame'
+                WHEN digits NOT LIKE '00%' THEN 'bad_magic'
+                WHEN header_id NOT IN (SELECT schema_id FROM schema_versions) THEN 'unknown_schema'
+                ELSE 'bad_payload' END AS reason
+    FROM framed ANTI JOIN records USING (msg_partition, msg_offset))"""
+
 # `problems`: the faulty fields of the producer's records.
 RECORD_PROBLEMS = f"""problems AS (
     SELECT record_id, field_name, CASE

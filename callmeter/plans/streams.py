@@ -115,14 +115,7 @@ def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, letters).read()
 
 
-ROUTE_DEAD_LETTERS_SQL = f"""{READABLE}
-SELECT msg_partition, msg_offset, msg_timestamp, msg_key, msg_value,
-       CASE WHEN msg_value IS NULL THEN 'null_value'
-            WHEN header_id IS NULL THEN 'short_frame'
-            WHEN digits NOT LIKE '00%' THEN 'bad_magic'
-            WHEN header_id NOT IN (SELECT schema_id FROM schema_versions) THEN 'unknown_schema'
-            ELSE 'bad_payload' END AS reason
-FROM framed ANTI JOIN records USING (msg_partition, msg_offset)"""
+ROUTE_DEAD_LETTERS_SQL = f"{READABLE}, {shared_sql.DEAD_LETTERS} FROM dead_letters"
 
 
 def stream_dashboard(

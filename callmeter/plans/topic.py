@@ -12,6 +12,7 @@ from callmeter.operators import messages, topic_audit, validation
 from callmeter.plans.defaults import CUTOFF
 from callmeter.plans.inputs import read_topic_events, topic_schemas
 from callmeter.plans.shared_sql import (
+    DEAD_LETTERS,
     READABLE,
     READABLE_AS_FIRST_VERSION,
     RECORD_PROBLEMS,
@@ -119,6 +120,21 @@ WHERE schema_id IS NULL OR schema_id IN (
     SELECT schema_id FROM schema_versions WHERE registered_at > TIMESTAMPTZ '{CUTOFF}')"""
 
 
+def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and why messages could not be decoded, and whether few or many agents sent them."""
+    sent = read_table(spark, data_dir, "topic_messages")
+    return topic_audit.dead_letter_summary(messages.decode(sent, topic_schemas(spark, data_dir)))
+
+
+DEAD_LETTER_SUMMARY_SQL = f"""{READABLE}, {DEAD_LETTERS}
+SELECT sent_hour, reason, count(*) AS messages, count(DISTINCT msg_key) AS distinct_keys,
+       messages / sent AS message_share
+FROM dead_letters JOIN (
+    SELECT date_trunc('hour', msg_timestamp) AS sent_hour, count(*) AS sent
+    FROM topic_messages GROUP BY sent_hour) ON sent_hour = date_trunc('hour', msg_timestamp)
+GROUP BY sent_hour, reason, sent"""
+
+
 def schema_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast agents move to newer schemas, day by day, to tell when an old one can go."""
     schemas = topic_schemas(spark, data_dir)

@@ -1,7 +1,7 @@
 """Results stored for serving. Each write replaces the one before in a single step."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from callmeter.schema import columns
 from callmeter.sources.store import Store
@@ -24,15 +24,17 @@ class JsonExport(Store):
         return self._load(reader, self.folders(), columns(value=StringType())).toDF("json_text")
 
 
+def _replace_with[Table: Store](table: Table, result: DataFrame) -> Table:
+    table.create(StructType())
+    table.replace(table.folders(), result, new_schema=result.schema)
+    return table
+
+
 def export_json(result: DataFrame, target: str) -> JsonExport:
     """Write any result as JSON lines, in place of the earlier export at `target`."""
-    export = JsonExport(result.sparkSession, target).create(result.schema)
-    export.overwrite(result)
-    return export
+    return _replace_with(JsonExport(result.sparkSession, target), result)
 
 
 def replace_table(result: DataFrame, target: str) -> Store:
     """Write any result as Parquet, in place of the earlier table at `target`."""
-    table = Store(result.sparkSession, target).create(result.schema)
-    table.overwrite(result)
-    return table
+    return _replace_with(Store(result.sparkSession, target), result)

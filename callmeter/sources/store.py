@@ -38,6 +38,7 @@ class Step(NamedTuple):
 
 @dataclass
 class _Contents:
+    file_format: str
     schema: dict
     partition_by: list[str]
     number: int = 0
@@ -75,7 +76,8 @@ class Store:
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> Self:
         """Declare the table if it is absent. An existing one must have the declared columns."""
         if not self._directory.names("_contents"):
-            self._publish(_Contents(schema.toNullable().jsonValue(), list(partition_by)))
+            declared = schema.toNullable().jsonValue()
+            self._publish(_Contents(self.file_format, declared, list(partition_by)))
         elif missing := set(schema.names) - set(self.schema.names):
             raise ValueError(f"{self.path} exists without the columns {sorted(missing)}")
         return self
@@ -135,7 +137,7 @@ class Store:
         """The table's rows as of now, or those in some of its folders."""
         contents = self._contents()
         schema = StructType.fromJson(contents.schema)
-        reader = self.spark.read.format(self.file_format).schema(schema)
+        reader = self.spark.read.format(contents.file_format).schema(schema)
         return self._load(reader, contents.folders if folders is None else folders, schema)
 
     def append(
@@ -155,21 +157,25 @@ class Store:
         step: Step | None = None,
         *,
         rebalance: bool = True,
+        new_schema: StructType | None = None,
         **marks: int,
     ) -> None:
         """Put `rows` in the place of some folders, unless `step` has been applied before.
 
         Unless `rebalance` is off, the rows of a partitioned table are shuffled by partition, which
         keeps files few, and adaptive execution splits a hot partition over several tasks.
+        With `new_schema`, the table takes other columns in the same step.
         """
         if self.has_applied(step):
             return
-        written = self._write(rows, rebalance)
+        written = self._write(rows.to(new_schema or self.schema), rebalance)
         contents, replaced = self._contents(), set(folders)
         if not replaced <= set(contents.folders):
             raise RuntimeError(f"another job has replaced the same rows of {self.path}")
         contents.folders = [name for name in contents.folders if name not in replaced] + written
         contents.marks.update(marks)
+        if new_schema:
+            contents.schema = new_schema.toNullable().jsonValue()
         if step:
             contents.marks[step.job] = step.number
         self._publish(contents)
@@ -185,7 +191,8 @@ class Store:
 
     def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
         contents, name = self._contents(), f"write=w{uuid.uuid4().hex}"
-        rows = rows.to(StructType.fromJson(contents.schema))
+        if contents.file_format != self.file_format:
+            raise ValueError(f"{self.path} holds {contents.file_format}, not {self.file_format}")
         # Unlike the default type, microsecond timestamps get statistics that scans can skip by.
         options = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
         if contents.partition_by:

@@ -3,11 +3,10 @@
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from callmeter.operators.spans import Span, equal_spans
 from callmeter.sources.topic import MAX_BATCH_ROWS, Inbox, read_file_stream
 
 
@@ -24,17 +23,12 @@ class Replay:
         """The rows delivered so far and from now on."""
         return read_file_stream(self.rows.sparkSession, self.path, self.rows.schema)
 
-    def deliver(self, after: int | None, through: int | None) -> None:
-        """Deliver the rows between two cuts. None leaves that end open."""
-        rows, time = self.rows, F.col(self.time_column)
-        if after is not None:
-            rows = rows.where(time > F.timestamp_micros(F.lit(after)))
-        if through is not None:
-            rows = rows.where(time <= F.timestamp_micros(F.lit(through)))
-        self._inbox.deliver(rows)
+    def deliver(self, span: Span) -> None:
+        """Deliver the rows of one span."""
+        self._inbox.deliver(self.rows.where(span.holds(self.time_column)))
 
 
-def deliveries(replays: Sequence[Replay], spans: int) -> Iterator[int]:
+def deliveries(replays: Sequence[Replay], spans: int) -> Iterator[Span]:
     """Deliver the same span of time from every replay, then pause so that the caller can drain it.
 
     Draining between spans keeps the order strict, which file times alone would not. The spans hold
@@ -42,17 +36,7 @@ def deliveries(replays: Sequence[Replay], spans: int) -> Iterator[int]:
     """
     times = reduce(DataFrame.union, (replay.rows.select(replay.time_column) for replay in replays))
     spans = max(spans, math.ceil(times.count() / MAX_BATCH_ROWS))
-    for number, (after, through) in enumerate(pairwise([None, *_cuts(times, spans), None])):
+    for span in equal_spans(times.toDF("time"), "time", spans):
         for replay in replays:
-            replay.deliver(after, through)
-        yield number
-
-
-def _cuts(times: DataFrame, spans: int) -> list[int]:
-    """Epoch microseconds that cut a column of timestamps into at most `spans` similar parts."""
-    if spans < 2:
-        return []
-    fractions = [part / spans for part in range(1, spans)]
-    quantiles = F.percentile_approx(F.unix_micros(times[0]), fractions, accuracy=50 * spans)
-    (cuts,) = times.agg(quantiles).first()
-    return sorted(set(cuts or []))
+            replay.deliver(span)
+        yield span

@@ -8,7 +8,7 @@ from callmeter.operators import analytics, dashboard
 from callmeter.operators.rollup import roll_up
 from callmeter.plans.analytics import export_api_json
 from callmeter.sources.rollup_table import write_rollup
-from callmeter.sources.serving import export_json
+from callmeter.sources.serving import export_json, replace_table
 from tests.builders import at, event, frame
 from tests.compare import assert_same_rows, grouped, rows_of, table_rows
 
@@ -140,13 +140,20 @@ def test_the_chart_takes_the_newest_minutes_oldest_first(rollup):
 
 
 def test_an_export_replaces_the_one_before(rollup, tmp_path):
-    export_json(analytics.traffic_per_minute(rollup, AS_OF), tmp_path)
+    export_json(analytics.latency_by_model(rollup, AS_OF), tmp_path)
     export = export_json(analytics.traffic_per_minute(rollup, at("2024-01-02 13:00")), tmp_path)
     assert rows_of(export.lines()) == [
         ('{"time_bucket":"2024-01-02T12:05:00.000Z","requests":1,"row_no":1}',)
     ]
 
 
+def test_an_export_does_not_take_the_place_of_a_parquet_table(rollup, tmp_path):
+    table = replace_table(rollup, tmp_path)
+    with pytest.raises(ValueError, match="holds parquet"):
+        export_json(rollup, tmp_path)
+    assert_same_rows(table.read(), rollup)
+
+
 def test_exported_lines_are_compact_json_with_nulls(spark, any_dir):
     expected = []
     for (model, tool), rows in grouped(table_rows(any_dir), lambda e: (e.model, e.tool)).items():
