@@ -104,12 +104,8 @@ def refresh_dashboard(
     drain: bool = False,
 ) -> None:
     """Stream the topic into the minute rollup, refreshing the headline figures at each batch."""
-    known = read_schemas(spark, schemas)
-    finish(
-        ingest.refresh_dashboard(
-            spark, topic, known, rollup, target, checkpoint, _trigger(drain), as_of
-        )
-    )
+    known, paths = read_schemas(spark, schemas), (rollup, target, checkpoint)
+    finish(ingest.refresh_dashboard(spark, topic, known, *paths, _trigger(drain), as_of))
 
 
 def route_dead_letters(
@@ -122,10 +118,8 @@ def route_dead_letters(
     drain: bool = False,
 ) -> None:
     """Split the topic into decoded events and dead letters."""
-    known = read_schemas(spark, schemas)
-    finish(
-        ingest.route_dead_letters(spark, topic, known, events, letters, checkpoint, _trigger(drain))
-    )
+    known, paths = read_schemas(spark, schemas), (events, letters, checkpoint)
+    finish(ingest.route_dead_letters(spark, topic, known, *paths, _trigger(drain)))
 
 
 def retry_dead_letters(spark: SparkSession, schemas: str, events: str, letters: str) -> int:
@@ -139,44 +133,32 @@ def deduplicate(
     spark: SparkSession, topic: str, schemas: str, target: str, checkpoint: str, drain: bool = False
 ) -> None:
     """Stream the topic into a table that holds each event once."""
-    finish(
-        deduplicate_events(
-            spark, topic, read_schemas(spark, schemas), target, checkpoint, _trigger(drain)
-        )
-    )
+    known = read_schemas(spark, schemas)
+    finish(deduplicate_events(spark, topic, known, target, checkpoint, _trigger(drain)))
 
 
 def error_rate_alerts(
     spark: SparkSession, topic: str, schemas: str, target: str, checkpoint: str, drain: bool = False
 ) -> None:
     """Keep a table of the sliding hours in which a model fails too often."""
-    finish(
-        windows.error_rate_alerts(
-            _event_stream(spark, topic, schemas), target, checkpoint, _trigger(drain)
-        )
-    )
+    events = _event_stream(spark, topic, schemas)
+    finish(windows.error_rate_alerts(events, target, checkpoint, _trigger(drain)))
 
 
 def track_sessions(
     spark: SparkSession, topic: str, schemas: str, target: str, checkpoint: str, drain: bool = False
 ) -> None:
     """Keep a table of every agent's sessions."""
-    finish(
-        sessions.track_sessions(
-            _event_stream(spark, topic, schemas), target, checkpoint, _trigger(drain)
-        )
-    )
+    events = _event_stream(spark, topic, schemas)
+    finish(sessions.track_sessions(events, target, checkpoint, _trigger(drain)))
 
 
 def track_state(
     spark: SparkSession, topic: str, schemas: str, target: str, checkpoint: str, drain: bool = False
 ) -> None:
     """Keep one live row per agent."""
-    finish(
-        agent_state.track_state(
-            _event_stream(spark, topic, schemas), target, checkpoint, _trigger(drain)
-        )
-    )
+    events = _event_stream(spark, topic, schemas)
+    finish(agent_state.track_state(events, target, checkpoint, _trigger(drain)))
 
 
 def feed_loads(spark: SparkSession, table: str, feed: str) -> None:

@@ -1,10 +1,6 @@
 """UTC calendar arithmetic on epoch numbers, so that no result depends on the session time zone."""
 
-from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
-from functools import reduce
-from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +14,6 @@ QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_MAX_PUSHED_RANGES = 16
-
 
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A datetime without a zone is taken to be UTC already."""
@@ -59,7 +53,7 @@ def period_number(timestamp: Column | str, span: timedelta) -> Column:
 
 def period_start(number: Column, span: timedelta) -> Column:
     """The timestamp at which a numbered period begins; the inverse of `period_number`."""
-    return F.timestamp_micros(number * (span // MICROSECOND))
+    return F.timestamp_micros(number.cast("long") * (span // MICROSECOND))
 
 
 def utc_date(timestamp: Column | str) -> Column:
@@ -91,20 +85,3 @@ def clock_label(timestamp: Column | str) -> Column:
 def hour_label(timestamp: Column | str) -> Column:
     """The UTC hour as text that sorts by time and suits a folder name, such as '2024-01-02T09'."""
     return F.concat_ws("T", utc_date(timestamp).cast("string"), _two_digits(hour_of_day(timestamp)))
-
-
-def covering_ranges(periods: Collection[int]) -> list[tuple[int, int]]:
-    """A few half-open ranges that cover the period numbers and leave out their widest gaps."""
-    ordered = sorted(periods)
-    if not ordered:
-        return []
-    gaps = [(low + 1, high) for low, high in pairwise(ordered) if high > low + 1]
-    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1]
-    edges = [ordered[0], *(edge for gap in sorted(widest) for edge in gap), ordered[-1] + 1]
-    return list(zip(edges[::2], edges[1::2]))
-
-
-def in_ranges(column: str, ranges: Collection[tuple[Column | int, Column | int]]) -> Column:
-    """Whether a column lies in any half-open range, in a form that Parquet scans can skip by."""
-    tests = ((F.col(column) >= low) & (F.col(column) < high) for low, high in ranges)
-    return reduce(or_, tests, F.lit(False))

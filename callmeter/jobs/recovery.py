@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmeter.functions.measures import event_instant
-from callmeter.functions.utc import DAY, MILLISECOND, covering_ranges, in_ranges, period_number
 from callmeter.operators.messages import dead_letters, decode, readable
+from callmeter.operators.spans import day_ranges, in_ranges
 from callmeter.operators.topic_audit import copies_on_each_side
 from callmeter.schema import DEAD_LETTER, EVENT_FIELDS, MESSAGE_POSITION
 from callmeter.session import cached
@@ -23,12 +23,9 @@ def insert_missing(events: DataFrame, table: HistoryTable, step: Step | None = N
     Events are the same if all ten fields are, and a missing one is inserted once however often it
     was sent. A topic holds days and the history years, so the files of other days are skipped.
     """
-    days = [
-        day for (day,) in events.select(period_number(event_instant(), DAY)).distinct().collect()
-    ]
-    day_ms = DAY // MILLISECOND
-    spans = [(first * day_ms, end * day_ms) for first, end in covering_ranges(days)]
-    copies = copies_on_each_side(events, table.read().where(in_ranges("event_time", spans)))
+    days = day_ranges(events, event_instant())
+    on_those_days = in_ranges("event_time", (map(F.unix_millis, ends) for ends in days))
+    copies = copies_on_each_side(events, table.read().where(on_those_days))
     with cached(copies.where(F.col("in_history") == 0).select(*EVENT_FIELDS)) as missing:
         count = missing.count()
         if count or step:

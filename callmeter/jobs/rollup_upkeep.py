@@ -6,20 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmeter.functions.measures import METRICS, sums
-from callmeter.functions.utc import (
-    DAY,
-    EPOCH,
-    HOUR,
-    MINUTE,
-    covering_ranges,
-    hour_label,
-    in_ranges,
-    instant,
-    period_number,
-    utc_date,
-)
+from callmeter.functions.utc import DAY, HOUR, MINUTE, hour_label, instant, period_number, utc_date
 from callmeter.operators.history import agent_day_totals, loaded_by
 from callmeter.operators.rollup import roll_up
+from callmeter.operators.spans import in_ranges, time_ranges
 from callmeter.session import materialize
 from callmeter.sources.rollup_table import RollupTable, with_hour
 from callmeter.sources.store import Step, Store
@@ -42,11 +32,8 @@ def rebuild_hours(
     hours = dict(newer.groupBy(hour).agg(hour_label(F.min("event_timestamp"))).collect())
     if not hours:
         return []
-    spans = [
-        (instant(EPOCH + first * HOUR), instant(EPOCH + end * HOUR))
-        for first, end in covering_ranges(hours)
-    ]
-    events = history.where(in_ranges("event_timestamp", spans) & hour.isin(list(hours)))
+    near_those_hours = in_ranges("event_timestamp", time_ranges(hours, HOUR))
+    events = history.where(near_those_hours & hour.isin(list(hours)))
     rebuilt = with_hour(roll_up(events, table.dimensions, grain))
     table.replace(table.folders(set(hours.values())), rebuilt)
     return sorted(hours.values())
@@ -65,11 +52,9 @@ def upsert_daily_totals(history: DataFrame, target: str, through: date | None =
     if through:
         history = history.where(F.col("committed_at") < _end_of(through))
 
-    increments = materialize(_increments(history))
-    touched = increments.groupBy("updated_on").agg(
-        F.collect_set(F.col("event_date").cast("string"))
-    )
-    for commit_day, event_days in sorted(touched.collect()):
+    increments = materialize(_increments(history), partition_by="updated_on")
+    touched = F.collect_set(F.col("event_date").cast("string"))
+    for commit_day, event_days in sorted(increments.groupBy("updated_on").agg(touched).collect()):
         folders = table.folders(set(event_days))
         both = table.read(folders).unionByName(increments.where(F.col("updated_on") == commit_day))
         table.replace(folders, _add_up(both), Step(_COMMIT_DAY, commit_day.toordinal()))
@@ -82,10 +67,8 @@ def _end_of(day: date) -> Column:
 
 def _increments(history: DataFrame) -> DataFrame:
     """What each commit day adds to each agent's totals for each event day."""
-    totals = agent_day_totals(
-        history.withColumn("updated_on", utc_date("committed_at")), "updated_on"
-    )
-    return totals.select(
+    dated = history.withColumn("updated_on", utc_date("committed_at"))
+    return agent_day_totals(dated, "updated_on").select(
         "event_date",
         "agent_id",
         *METRICS,

@@ -19,11 +19,9 @@ def latency_baselines(calls: DataFrame) -> DataFrame:
     Both come from one count of the distinct latencies, so the calls are scanned once.
     """
     counts = materialize(value_counts(calls, GROUP, "latency_ms"))
-    medians = materialize(
-        percentiles_of_counts(counts, GROUP, {"median_ms": 0.5}).select(*GROUP, "median_ms")
-    )
+    medians = percentiles_of_counts(counts, GROUP, {"median_ms": 0.5}).select(*GROUP, "median_ms")
     distance = F.abs(F.col("value") - F.col("median_ms"))
-    distances = join_on(counts, medians, GROUP).withColumn("value", distance)
+    distances = join_on(counts, materialize(medians), GROUP).withColumn("value", distance)
     deviations = percentiles_of_counts(distances, [*GROUP, "median_ms"], {"deviation_ms": 0.5})
     return deviations.select(*GROUP, "median_ms", "deviation_ms")
 

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmeter.functions.measures import is_failure, or_zero
+from callmeter.functions.measures import is_failure
 
 FEATURES = ("failure_share", "tool_share", "log_input", "log_output")
 PROFILES = 5
@@ -38,9 +38,7 @@ def train_profiles(agents: DataFrame, profiles: int = PROFILES, seed: int = 0) -
     Each scale brings a feature to variance 1, or is 0 for a feature that does not vary.
     """
     deviations = (F.stddev_pop(F.round(name, _DECIMALS)) for name in FEATURES)
-    scales = list(
-        agents.agg(*(or_zero(F.try_divide(F.lit(1.0), spread)) for spread in deviations)).first()
-    )
+    scales = [1 / spread if spread else 0.0 for spread in agents.agg(*deviations).first()]
     positions = agents.select(F.array(_position(scales)).alias("position"))
     # Spark's k-means fails unless its seeding finds as many distinct points as it is asked for.
     clusters = positions.distinct().limit(profiles).count()
@@ -49,9 +47,8 @@ def train_profiles(agents: DataFrame, profiles: int = PROFILES, seed: int = 0) -
         points = positions.select(array_to_vector("position").alias("features"))
         fitted = KMeans(k=clusters, initSteps=clusters, seed=seed, tol=1e-2).fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
-    return agents.sparkSession.range(1).select(
-        F.lit(scales).alias("scales"), F.lit(centres).alias("centres")
-    )
+    one_row = agents.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.lit(scales).alias("scales"), F.lit(centres).alias("centres"))
 
 
 def assign_profiles(agents: DataFrame, model: DataFrame) -> DataFrame:

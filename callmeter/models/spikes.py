@@ -88,9 +88,8 @@ def _surprise() -> Column:
     def term(count: Column, usual: Column) -> Column:
         return F.when(count > 0, count * F.log(count / usual)).otherwise(0.0)
 
-    return F.when(
-        seen > expected, term(seen, expected) + term(calls - seen, calls - expected)
-    ).otherwise(0.0)
+    ratio = term(seen, expected) + term(calls - seen, calls - expected)
+    return F.when(seen > expected, ratio).otherwise(0.0)
 
 
 def _stands_out() -> Column:
@@ -104,16 +103,11 @@ def _stands_out() -> Column:
 
 def _segments(cells: DataFrame, within: tuple[str, ...], most_fields: int) -> DataFrame:
     """The counts of every segment that fixes up to `most_fields` fields, which `fields` lists."""
-    choices = (
-        fields for size in range(most_fields + 1) for fields in combinations(SEGMENT_FIELDS, size)
-    )
-    fixed = F.array_compact(
-        F.array(*(F.when(F.grouping(name) == 0, name) for name in SEGMENT_FIELDS))
-    )
-    by_segment = cells.groupingSets(
-        [[*within, *fields] for fields in choices], *within, *SEGMENT_FIELDS
-    )
-    return by_segment.agg(fixed.alias("fields"), *sums(*_COUNTS))
+    sizes = range(most_fields + 1)
+    sets = [[*within, *fields] for size in sizes for fields in combinations(SEGMENT_FIELDS, size)]
+    fixed = F.array([F.when(F.grouping(name) == 0, name) for name in SEGMENT_FIELDS])
+    by_segment = cells.groupingSets(sets, *within, *SEGMENT_FIELDS)
+    return by_segment.agg(F.array_compact(fixed).alias("fields"), *sums(*_COUNTS))
 
 
 def _spike_hours(cells: DataFrame) -> DataFrame:

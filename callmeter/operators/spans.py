@@ -1,11 +1,17 @@
-"""Cutting a table into consecutive spans of time, to work through it in order."""
+"""Spans of time: for working through a table in order, and for reading only parts of it."""
 
+from collections.abc import Collection, Iterable
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callmeter.functions.utc import DAY, EPOCH, period_number, period_start
+
+_MAX_RANGES = 16
+
 
 class Span(NamedTuple):
     """The time after one moment up to and including another, in epoch microseconds.
@@ -33,3 +39,39 @@ def equal_spans(rows: DataFrame, time_column: str, count: int) -> list[Span]:
         quantiles = F.percentile_approx(F.unix_micros(time_column), fractions, 50 * count)
         (cuts,) = rows.agg(quantiles).first()
     return [Span(*ends) for ends in pairwise([None, *(cuts or []), None])]
+
+
+def covering_ranges(periods: Collection[int]) -> list[tuple[int, int]]:
+    """A few half-open ranges that cover the period numbers and leave out their widest gaps."""
+    ordered = sorted(periods)
+    if not ordered:
+        return []
+    gaps = [(low + 1, high) for low, high in pairwise(ordered) if high > low + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    edges = [ordered[0], *(edge for gap in sorted(widest) for edge in gap), ordered[-1] + 1]
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def time_ranges(periods: Collection[int], length: timedelta) -> list[tuple[Column, Column]]:
+    """`covering_ranges` as timestamps, for periods of the given length.
+
+    A range that starts before 1583 is widened back to the year 1. When Spark pushes a bound down to
+    Parquet, it moves one in the ten days that the Gregorian reform skipped, and would lose rows.
+    """
+    first, reformed = ((datetime(year, 1, 1, tzinfo=UTC) - EPOCH) // length for year in (1, 1583))
+    ranges = ((first if low < reformed else low, end) for low, end in covering_ranges(periods))
+    return [tuple(period_start(F.lit(edge), length) for edge in edges) for edges in ranges]
+
+
+def day_ranges(rows: DataFrame, time: Column | str) -> list[tuple[Column, Column]]:
+    """A few half-open ranges of timestamps that cover the days on which the rows fall."""
+    days = rows.select(period_number(time, DAY)).distinct().collect()
+    return time_ranges([day for (day,) in days], DAY)
+
+
+def in_ranges(column: str, ranges: Iterable[tuple[Column, Column]]) -> Column:
+    """Whether a column lies in any half-open range, in a form that Parquet scans can skip by."""
+    inside = F.lit(False)
+    for low, high in ranges:
+        inside |= (F.col(column) >= low) & (F.col(column) < high)
+    return inside

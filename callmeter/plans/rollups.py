@@ -60,9 +60,8 @@ def rebuild_rollup_hours(
 ) -> DataFrame:
     """Store the rollup as it was at a moment, rebuild the hours loaded into since, and compare."""
     events = read_events(spark, data_dir)
-    table = write_rollup(
-        rollup.roll_up(history.as_of(events, stale_since)), work_folder(spark, "rollup")
-    )
+    stale = rollup.roll_up(history.as_of(events, stale_since))
+    table = write_rollup(stale, work_folder(spark, "rollup"))
     before = table.cells().groupBy("event_hour").agg(F.sum("event_count").alias("events_before"))
     rebuild_hours(table, events, loaded_after=stale_since)
 

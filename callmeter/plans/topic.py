@@ -98,18 +98,13 @@ def replay_dead_letters(
 
     first_pass = set(split.events.folders())
     retry_dead_letters(split, load_schemas(versions))
-    recovered = split.events.read(
-        [name for name in split.events.folders() if name not in first_pass]
+    recovered = split.events.read(sorted(set(split.events.folders()) - first_pass))
+    still_dead = split.letters.read()
+    return (
+        recovered.withColumn("recovered", F.lit(True))
+        .unionByName(still_dead.withColumn("recovered", F.lit(False)), allowMissingColumns=True)
+        .select(*MESSAGE_POSITION, "recovered", "event_time", "agent_id", "task_id", "status")
     )
-    still_dead = split.letters.read().select(*MESSAGE_POSITION, F.lit(False).alias("recovered"))
-    return recovered.select(
-        *MESSAGE_POSITION,
-        F.lit(True).alias("recovered"),
-        "event_time",
-        "agent_id",
-        "task_id",
-        "status",
-    ).unionByName(still_dead, allowMissingColumns=True)
 
 
 REPLAY_DEAD_LETTERS_SQL = f"""{READABLE}

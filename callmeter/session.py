@@ -75,7 +75,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/callmeter/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into a table in the shared folder, and read them from there.
 
     This cuts the lineage and survives the loss of any executor. It also tells the optimizer the
@@ -83,5 +83,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    arranged = rows.hint("rebalance", partition_by) if partition_by else rows
+    arranged.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callmeter.functions.utc import shifted, utc_date
 from callmeter.operators import sessions
+from callmeter.operators.spans import day_ranges
 from callmeter.session import cached
-from callmeter.sources.store import Step, Store, chunk_of
+from callmeter.sources.store import Step, Store
 from callmeter.streaming.runner import LIVE, Trigger, start
 
 INPUT_COLUMNS = ("agent_id", "event_timestamp", "status", "input_tokens", "output_tokens")
@@ -50,15 +51,22 @@ def _with_end_date(spans: DataFrame) -> DataFrame:
 
 
 def _within_reach(table: Store, pieces: DataFrame) -> DataFrame:
-    """The stored sessions that end late enough to merge with a new piece of their agent."""
-    since = shifted(F.min("started_at"), -sessions.SESSION_GAP)
-    (first_day,) = pieces.agg(utc_date(since).cast("string")).first()
-    days = [folder for folder in table.folders() if first_day and chunk_of(folder) >= first_day]
+    """The stored sessions that may merge with a new piece of their agent.
+
+    They must come near one of the batch's days, which lets the scan skip the files of other times
+    even when a stray event is years old.
+    """
+    gap, near_a_day = sessions.SESSION_GAP, F.lit(False)
+    for start_at, end_at in day_ranges(pieces, "started_at"):
+        ends_after = F.col("ended_at") >= shifted(start_at, -gap)
+        near_a_day |= ends_after & (F.col("started_at") <= shifted(end_at, gap))
+    earliest = pieces.groupBy("agent_id").agg(F.min("started_at").alias("earliest"))
     return (
-        table.read(days)
-        .join(pieces.groupBy("agent_id").agg(since.alias("since")), "agent_id")
-        .where(F.col("ended_at") >= F.col("since"))
-        .drop("since")
+        table.read()
+        .where(near_a_day)
+        .join(earliest, "agent_id")
+        .where(F.col("ended_at") >= shifted("earliest", -gap))
+        .drop("earliest")
     )
 
 

@@ -56,6 +56,12 @@ def test_a_late_event_unites_two_sessions_across_midnight(feeding, crash_after):
     assert_same_rows(feed().select(*spans), [(evening, night, 3), (later, later, 1)])
 
 
+def test_a_session_on_a_day_that_the_gregorian_reform_skipped_is_extended(feeding):
+    feed = feeding(sessions.track_sessions)
+    feed(event("1582-10-10 12:00"))
+    assert rows_of(feed(event("1582-10-10 12:01")), "event_count") == [(2,)]
+
+
 @pytest.mark.parametrize("writes", [1, 2])
 def test_a_late_success_cancels_only_the_failures_before_it(feeding, crash_after, writes):
     feed = feeding(agent_state.track_state)

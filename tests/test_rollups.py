@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from callmeter.functions.utc import DAY, HOUR, covering_ranges
+from callmeter.functions.utc import DAY, HOUR
 from callmeter.jobs.rollup_upkeep import rebuild_hours, upsert_daily_totals
 from callmeter.operators import history
 from callmeter.operators.rollup import roll_up
+from callmeter.operators.spans import covering_ranges
 from callmeter.sources.rollup_table import RollupTable, write_rollup
 from tests.builders import at, event, frame
 from tests.compare import assert_same_rows, rows_of

@@ -116,6 +116,16 @@ def cluster_session(folder: str | None):
     return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert chosen == [folder] and Path(folder).parent == tmp_path
+
+
 def test_a_cluster_works_in_its_shared_folder_and_never_in_a_local_one():
     assert work_folder(cluster_session("hdfs:///shared/"), "rows").startswith(
         "hdfs:///shared/callmeter/rows-"
