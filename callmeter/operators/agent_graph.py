@@ -1,7 +1,8 @@
 """How agents depend on each other: groups, critical agents and the reach of an outage.
 
-Events are first reduced to edges between agents. Each pass over those is a join whose result is
-written to the shared folder, so plans stay short and a lost executor costs one pass at most.
+Events are first reduced to edges between agents. Each pass over those is a join. Results are
+written to the shared folder every few passes at most, so plans stay short and a lost executor costs
+little.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from callmeter.session import materialize
 DAMPING = 0.85
 RANK_PASSES = 20
 
+_PASSES_PER_WRITE = 5
+
 
 def trace_groups(events: DataFrame) -> DataFrame:
     """Each agent with the first agent and the size of the group that shared traces link it to."""
@@ -77,40 +80,55 @@ def handoff_rank(
 ) -> DataFrame:
     """Each agent's handoffs in and out, and its PageRank `score` over them. Scores sum to 1.
 
-    A score is a base that all agents share plus what the agent receives along edges. Only the
-    second part is kept in rows: whatever is not passed along edges is spread evenly, which fixes
-    the base.
+    A score has two parts: what the agent receives along edges, and a base that all agents share.
+    The base is whatever is not passed along edges, spread evenly. It is kept as the part of a null
+    agent, so that a pass is a single join and needs no total from the pass before.
     """
     agents = materialize(events.select("agent_id").distinct())
-    agent_count = max(agents.count(), 1)
+    even_share = 1 / max(agents.count(), 1)
     edges = materialize(handoffs(events).withColumnRenamed("sender", "agent_id"))
     sent = edges.groupBy("agent_id").agg(F.sum("handoffs").alias("handoffs_out"))
-    weight = damping * F.col("handoffs") / F.col("handoffs_out")
-    weighted = materialize(join_on(edges, sent, ["agent_id"]).withColumn("weight", weight))
-
-    receiver = F.col("receiver").alias("agent_id")
-    received, score = agents.limit(0), F.lit(1 / agent_count)
-    for _ in range(passes):
-        scored_edges = weighted.join(received, "agent_id", "left")
-        flows = scored_edges.withColumn("flow", score * F.col("weight"))
-        received = materialize(flows.groupBy(receiver).agg(F.sum("flow").alias("received")))
-        base = received.agg((1 - or_zero(F.sum("received"))) / agent_count).scalar()
-        score = base + or_zero("received")
-
-    taken = edges.groupBy(receiver).agg(F.sum("handoffs").alias("handoffs_in"))
+    weights = materialize(_part_weights(join_on(edges, sent, ["agent_id"]), damping, even_share))
+
+    of_base = F.col("agent_id").isNull()
+    first = [F.lit(None).cast("string").alias("agent_id"), F.lit(even_share).alias("part")]
+    parts = events.sparkSession.range(1, numPartitions=1).select(first)
+    for done in range(1, passes + 1):
+        parts = (
+            join_on(weights, parts, ["agent_id"])
+            .groupBy(F.col("receiver").alias("agent_id"))
+            .agg(F.sum(F.col("part") * F.col("weight")).alias("part"))
+            .withColumn("part", F.col("part") + F.when(of_base, even_share).otherwise(0.0))
+        )
+        if done % _PASSES_PER_WRITE == 0 or done == passes:
+            parts = materialize(parts)
+
+    (base,) = parts.where(of_base).select("part").first() or [even_share]
+    taken = edges.groupBy("receiver").agg(F.sum("handoffs")).toDF("agent_id", "handoffs_in")
     return (
         agents.join(taken, "agent_id", "left")
         .join(sent, "agent_id", "left")
-        .join(received, "agent_id", "left")
+        .join(parts, "agent_id", "left")
         .select(
             "agent_id",
             or_zero("handoffs_in").alias("handoffs_in"),
             or_zero("handoffs_out").alias("handoffs_out"),
-            score.alias("score"),
+            (or_zero("part") + base).alias("score"),
         )
     )
 
 
+def _part_weights(edges: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """What one pass adds to the part of `receiver` for each unit in the part of `agent_id`.
+
+    Every edge counts four times, which is a cube: it carries the sender's own part and the base,
+    and both raise the receiver's part and lower the next base.
+    """
+    carried = F.sum(damping * F.col("handoffs") / F.col("handoffs_out"))
+    effect = F.when(F.grouping("receiver") == 1, -even_share).otherwise(1.0)
+    return edges.cube("agent_id", "receiver").agg((carried * effect).alias("weight"))
+
+
 def outage_reach(events: DataFrame, agent_id: str) -> DataFrame:
     """Every agent whose work can flow to the given one, with the `hops` of its shortest chain.
 
