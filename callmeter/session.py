@@ -9,7 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str | None = None, options: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, options: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session that shows times in UTC. Leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("callmeter").config(
         map={
@@ -18,7 +20,7 @@ def build_session(master: str | None = None, options: Mapping[str, str] = {}) ->
             "spark.ui.enabled": "false",
             # Recording the Python call site of every column doubles the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **options,
+            **(options or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
