@@ -10,7 +10,7 @@ from callmeter.sources.registry import FIRST_SCHEMA
 from callmeter.sources.rollup_table import RollupTable
 from callmeter.sources.serving import export_json
 from callmeter.streaming.ingest import ingest_history, ingest_rollup
-from callmeter.streaming.runner import DRAIN, finish
+from callmeter.streaming.runner import DRAIN, finish, start_all
 
 
 def run_end_to_end(records: DataFrame, output: str) -> DataFrame:
@@ -20,14 +20,15 @@ def run_end_to_end(records: DataFrame, output: str) -> DataFrame:
     report. Each stage remembers what it has done, so a rerun handles only new records.
     """
     spark = records.sparkSession
-    topic, history, rollup = (f"{output}/{name}" for name in ("topic", "history", "rollup"))
+    topic, history, quarantine, rollup, saved = (
+        f"{output}/{name}" for name in ("topic", "history", "quarantine", "rollup", "checkpoints")
+    )
     publish_records(records, topic, f"{output}/rejected")
-    finish(
-        ingest_history(
-            spark, topic, history, f"{output}/quarantine", f"{output}/checkpoints/history", DRAIN
-        ),
-        ingest_rollup(spark, topic, [FIRST_SCHEMA], rollup, f"{output}/checkpoints/rollup", DRAIN),
+    consumers = start_all(
+        lambda: ingest_history(spark, topic, history, quarantine, f"{saved}/history", DRAIN),
+        lambda: ingest_rollup(spark, topic, [FIRST_SCHEMA], rollup, f"{saved}/rollup", DRAIN),
     )
+    finish(*consumers)
     report = model_report(HistoryTable(spark, history).read(), RollupTable(spark, rollup).read())
     return export_json(report, f"{output}/report").read()
 

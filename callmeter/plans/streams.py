@@ -98,7 +98,9 @@ def resume_rollup_ingest(
     topic, schemas = _replay_topic(spark, data_dir), topic_schemas(spark, data_dir)
     for _ in deliveries([topic], spans):
         finish(ingest.ingest_rollup(spark, topic.path, schemas, rollup, checkpoint, DRAIN))
-    return coarsen(RollupTable(spark, rollup).cells(), dimensions=[])
+    table = RollupTable(spark, rollup)
+    table.consolidate()
+    return coarsen(table.cells(), dimensions=[])
 
 
 RESUME_ROLLUP_INGEST_SQL = f"""{READABLE}

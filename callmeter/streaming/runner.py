@@ -6,6 +6,7 @@ handed to its job as a `Step`, and a store ignores a step that it already has.
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -87,6 +88,17 @@ def start_aggregation(
         return start(aggregates, apply_changes, [output], checkpoint, trigger, "update")
 
 
+def start_all(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
+    """Start streams that belong together. If one cannot start, none is left running."""
+    queries = []
+    with ExitStack() as on_failure:
+        for starter in starters:
+            queries.append(starter())
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until the streams end. If one fails, stop the others and raise its error."""
     try:

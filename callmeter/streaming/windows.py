@@ -13,7 +13,7 @@ from callmeter.operators.joins import join_on
 from callmeter.operators.rollup import COARSE_DIMENSIONS
 from callmeter.sources.rollup_table import RollupTable, with_hour
 from callmeter.sources.store import Step, Store
-from callmeter.streaming.runner import LIVE, Trigger, start, start_aggregation
+from callmeter.streaming.runner import LIVE, Trigger, start, start_aggregation, start_all
 
 CLOCK_TOLERANCE = 10 * MINUTE
 ALERT_INPUT = ("event_timestamp", "model", "status")
@@ -33,7 +33,7 @@ def bounded_rollup(
     checkpoint: str,
     trigger: Trigger = LIVE,
     tolerance: timedelta = CLOCK_TOLERANCE,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> list[StreamingQuery]:
     """Keep a minute rollup by model, tool and status from a stream in `committed_at` order.
 
     An event further than `tolerance` from its own commit goes to `set_aside`, before it can move
@@ -62,9 +62,10 @@ def bounded_rollup(
     def store_strays(batch: DataFrame, step: Step) -> None:
         strays.append(batch.hint("rebalance"), step)
 
-    return (
-        start_aggregation(cells, store_cells, rollup, f"{checkpoint}/rollup", trigger),
-        start(history.where(~accepted), store_strays, [strays], f"{checkpoint}/set-aside", trigger),
+    others = history.where(~accepted)
+    return start_all(
+        lambda: start_aggregation(cells, store_cells, rollup, f"{checkpoint}/rollup", trigger),
+        lambda: start(others, store_strays, [strays], f"{checkpoint}/set-aside", trigger),
     )
 
 

@@ -61,6 +61,15 @@ def test_the_real_time_path(run):
     assert "| error|" in run("answer errors_by_status_all_time --rollup ~/rollup")
 
 
+def test_the_whole_system_and_an_idle_retry(run):
+    location = run(
+        "job end_to_end --records ~/producer_records.parquet --output ~/lake --json ~/out"
+    )
+    assert [(row["history_events"], row["requests"]) for row in exported(location)] == [(3, 3)]
+    retry = "job retry_dead_letters --schemas ~/schema_versions.parquet --events ~/e --letters ~/l"
+    assert run(retry) == "0"
+
+
 def test_the_life_of_a_history_table(run):
     run(PUBLISH)
     run("job bulk_load --events ~/agent_events.parquet --table ~/history")

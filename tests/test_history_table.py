@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from callmeter.operators import history
 from callmeter.operators.messages import decode
 from callmeter.plans import history as plans
 from callmeter.schema import EVENT_FIELDS, HISTORY
+from callmeter.sources.files import Directory
 from callmeter.sources.history_table import HistoryTable, agent_bucket
 from callmeter.sources.split_topic import SplitTopic
 from callmeter.sources.store import Store
@@ -132,8 +134,8 @@ def test_a_compaction_that_stops_before_its_last_step_leaves_all_rows_once(
     spark, table, monkeypatch
 ):
     rows = load_in_pieces(spark, table, ["a"])
-    with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(Store, "_publish")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(Directory, "write_text", Mock(side_effect=OSError("simulated crash")))
         compact(table)
     assert len(table.leftovers()) == 1
     assert_same_rows(table.read(), rows)

@@ -1,5 +1,7 @@
 """The stateful streaming jobs: late events, withdrawn rows, bounded state and crashes."""
 
+from datetime import timedelta
+
 import pytest
 
 from callmeter.operators.messages import decode, readable
@@ -9,7 +11,7 @@ from callmeter.sources.rollup_table import RollupTable
 from callmeter.sources.store import Store
 from callmeter.sources.tables import read_events
 from callmeter.sources.topic import Inbox, read_file_stream
-from callmeter.streaming import agent_state, api_latency, load_delay, sessions, windows
+from callmeter.streaming import agent_state, api_latency, load_delay, replay, sessions, windows
 from callmeter.streaming.runner import DRAIN, finish
 from tests.builders import REGISTERED, at, event, frame, framed, message
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -189,3 +191,16 @@ def test_a_request_counts_once_however_late_or_often_it_is_logged(feeding, crash
     with crash_after(writes):
         feed(request(1, 10), request(4, 90))
     assert_same_rows(feed().select("timed_requests", "p95_ms"), [(2, 90.0), (1, 7.0)])
+
+
+@pytest.mark.parametrize(("batch_rows", "spans"), [(1000, 1), (25, 4)])
+def test_a_replay_delivers_every_row_once_in_order_and_in_batches_of_bounded_size(
+    spark, tmp_path, monkeypatch, batch_rows, spans
+):
+    monkeypatch.setattr(replay, "MAX_BATCH_ROWS", batch_rows)
+    times = [at("2024-01-01") + timedelta(minutes=(7 * number) % 50) for number in range(100)]
+    table = replay.Replay(frame(spark, map(event, times)), "committed_at", tmp_path)
+    assert len(list(replay.deliveries([table], spans=1))) == spans
+    batches = (spark.read.parquet(str(folder)) for folder in sorted(tmp_path.glob("delivery-*")))
+    delivered = [time for batch in batches for (time,) in sorted(rows_of(batch, "committed_at"))]
+    assert delivered == sorted(times)

@@ -3,8 +3,10 @@
 import json
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from callmeter.jobs.end_to_end import run_end_to_end
 from callmeter.jobs.publish import publish_records
@@ -40,6 +42,14 @@ def test_what_counts_as_a_number(spark):
     assert found == {raw: problem for raw, problem in cases.items() if problem}
 
 
+def test_the_fields_of_a_later_schema_are_checked_where_records_have_them(spark):
+    cost = F.when(F.col("record_id") == 1, "0.25").otherwise("free")
+    priced = records(spark, record(1), record(2)).withColumn("cost_usd", cost)
+    assert rows_of(field_problems(priced, REGISTERED[-1])) == [
+        (2, "cost_usd", "wrong_type", "free")
+    ]
+
+
 def test_published_messages_match_a_plain_producer(spark, any_dir):
     invalid = {record_id for record_id, *_ in sql_rows(any_dir, VALIDATE_EVENTS_SQL)}
     valid = [row for row in table_rows(any_dir, "producer_records") if row.record_id not in invalid]
@@ -74,17 +84,20 @@ def test_later_runs_take_only_new_records_and_continue_the_offsets(spark, tmp_pa
     assert rows_of(Store(spark, paths[1]).read(), "record_id", "problems") == [(2, [problem])]
 
 
-def test_a_run_that_dies_after_publishing_does_not_publish_twice(spark, tmp_path, monkeypatch):
-    batch, paths = (
-        records(spark, record(1), record(2, model=None)),
-        (tmp_path / "topic", tmp_path / "rejected"),
-    )
-    with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(Store, "append")
+@pytest.mark.parametrize("bad_id", [0, 99])
+def test_a_run_that_dies_after_publishing_does_not_publish_twice(
+    spark, tmp_path, monkeypatch, bad_id
+):
+    good = [record(number, agent_id=f"agent_{number}") for number in range(1, 41)]
+    batch = records(spark, *good, record(bad_id, model=None))
+    paths = tmp_path / "topic", tmp_path / "rejected"
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(Store, "append", Mock(side_effect=OSError("simulated crash")))
         publish_records(batch, *paths)
     publish_records(batch, *paths)
-    assert rows_of(topic.FileTopic(spark, paths[0]).read(), "record_id") == [(1,)]
-    assert rows_of(Store(spark, paths[1]).read(), "record_id") == [(2,)]
+    published = topic.FileTopic(spark, paths[0]).read().select("record_id")
+    assert_same_rows(published, [(row["record_id"],) for row in good])
+    assert rows_of(Store(spark, paths[1]).read(), "record_id") == [(bad_id,)]
 
 
 def test_the_whole_system_handles_each_record_once_across_reruns(spark, tmp_path):

@@ -72,6 +72,8 @@ def test_rebuilding_touches_only_hours_with_newer_loads_and_can_be_repeated(spar
         assert_same_rows(table.read().drop("hour"), roll_up(events))
     assert set(kept) <= set(table.folders())
     assert rebuild_hours(table, events, loaded_after=noon + DAY) == []
+    with pytest.raises(ValueError, match="divide an hour"):
+        rebuild_hours(table, events, loaded_after=noon, grain=DAY)
 
 
 @settings(derandomize=True, database=None)

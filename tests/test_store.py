@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from callmeter.session import settings, shared_folder, work_folder
 from callmeter.sources import store
+from callmeter.sources.files import Directory
 from callmeter.sources.store import Step, Store
 
 
@@ -87,6 +88,14 @@ def test_a_rewrite_keeps_rows_appended_meanwhile_but_loses_to_another_rewrite(sp
     assert ids(table.read()) == sorted([*range(30), 5])
 
 
+def test_a_file_is_never_written_over(spark, tmp_path):
+    directory = Directory(spark, tmp_path)
+    directory.write_text("notes/one", "première")
+    with pytest.raises(FileExistsError):
+        directory.write_text("notes/one", "second")
+    assert (directory.names("notes"), directory.read_text("notes/one")) == (["one"], "première")
+
+
 def test_only_folders_of_the_same_run_are_ever_deleted(spark, table, monkeypatch):
     monkeypatch.setattr(store, "READER_GRACE_SECONDS", 0)
     root, later_run = Path(table.path.removeprefix("file:")), Store(spark, table.path)

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from callmeter.operators.messages import FAULT, decode, decode_as, encode, readable
+from callmeter.plans.inputs import topic_schemas
 from callmeter.plans.topic import encode_history_events
 from callmeter.schema import EVENT_FIELDS, EVENT_TIME_RANGE
 from callmeter.sources.registry import FIRST_SCHEMA, record_fields
@@ -46,6 +47,13 @@ def test_the_built_in_schema_is_the_first_registered_one():
     assert FIRST_SCHEMA == REGISTERED[0]
 
 
+def test_a_registry_too_large_to_send_to_every_task_is_refused(spark, odd_dir, monkeypatch):
+    assert topic_schemas(spark, odd_dir) == REGISTERED
+    monkeypatch.setattr("callmeter.sources.registry.MAX_SCHEMAS", 3)
+    with pytest.raises(ValueError, match="more than 3"):
+        topic_schemas(spark, odd_dir)
+
+
 def test_each_message_gets_the_first_check_it_fails(spark):
     cases = [
         (None, "null_value"),
