@@ -10,6 +10,7 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from callmeter.session import cached, settings
 from callmeter.sources.files import Directory
@@ -33,6 +34,10 @@ class CheckpointMismatch(RuntimeError):
     """The checkpoint is not the one that filled the output, so rows would be repeated or lost."""
 
 
+class InputOutOfOrder(RuntimeError):
+    """A job that relies on the order of its input has had to leave rows out of its result."""
+
+
 def start(
     stream: DataFrame,
     apply: BatchHandler,
@@ -100,15 +105,24 @@ def start_all(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait until the streams end. If one fails, stop the others and raise its error."""
+    """Wait until the streams end. If one fails or drops rows, stop the others and raise."""
     try:
         while not all([query.awaitTermination(1) for query in queries]):
-            pass
+            for query in queries:
+                _require_nothing_dropped(query.lastProgress)
+        for query in queries:
+            for progress in query.recentProgress:
+                _require_nothing_dropped(progress)
     finally:
         for query in queries:
             query.stop()
 
 
+def _require_nothing_dropped(progress: StreamingQueryProgress | None) -> None:
+    if progress and any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+        raise InputOutOfOrder(f"batch {progress.batchId} had rows from before the watermark")
+
+
 def _job_name(checkpoint: Directory) -> str:
     """A name that lives and dies with the checkpoint, as its batch numbers do."""
     if not checkpoint.exists("job-name"):

@@ -38,7 +38,8 @@ def bounded_rollup(
 
     An event further than `tolerance` from its own commit goes to `set_aside`, before it can move
     the watermark. Two accepted events are thus never out of order by more than twice the tolerance,
-    and a watermark of that length frees old minutes without losing any.
+    and a watermark of that length frees old minutes without losing any. If the stream breaks its
+    order so that some are lost, `finish` says so.
     """
     spark = history.sparkSession
     accepted = F.col("event_timestamp").between(

@@ -12,7 +12,7 @@ from callmeter.sources.store import Store
 from callmeter.sources.tables import read_events
 from callmeter.sources.topic import Inbox, read_file_stream
 from callmeter.streaming import agent_state, api_latency, load_delay, replay, sessions, windows
-from callmeter.streaming.runner import DRAIN, finish
+from callmeter.streaming.runner import DRAIN, InputOutOfOrder, finish
 from tests.builders import REGISTERED, at, event, frame, framed, message
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
@@ -131,6 +131,8 @@ def test_the_bounded_rollup_frees_old_minutes_and_survives_future_events(spark,
     )
     strays = Store(spark, set_aside).read().select("event_timestamp")
     assert_same_rows(strays, [(at("2030-01-01"),), (at("2024-01-02 09:49:59"),)])
+    with pytest.raises(InputOutOfOrder):
+        feed("2024-01-02 10:00", "2024-01-02 10:00")
 
 
 def test_load_delays_whichever_stream_lags_and_state_is_dropped(spark, tmp_path, crash_after):
