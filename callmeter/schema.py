@@ -46,6 +46,7 @@ HISTORY = columns(
     committed_at=TimestampType(),
 )
 
+# The event fields that, with the minute, identify a cell of the rollup.
 DIMENSIONS = ("agent_id", "task_id", "trace_id", "model", "tool", "status")
 
 MINUTE_ROLLUP = columns(

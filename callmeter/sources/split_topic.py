@@ -30,4 +30,6 @@ class SplitTopic:
             self.events.add_columns(events.schema)
             # Messages come roughly in time order, so each task has few days even without a shuffle.
             self.events.append(events, step, rebalance=False)
-            self.letters.append(dead_letters(decoded).hint("rebalance"), step)
+            letters = dead_letters(decoded)
+            if not letters.isEmpty():
+                self.letters.append(letters.hint("rebalance"), step)

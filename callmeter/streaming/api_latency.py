@@ -8,7 +8,6 @@ from callmeter.functions.measures import sums
 from callmeter.functions.utc import HOUR, floor_time, utc_date
 from callmeter.operators.percentiles import TAIL
 from callmeter.operators.sketches import latency_estimates, latency_sketch, merged_latency_sketch
-from callmeter.session import cached
 from callmeter.sources.store import Step, Store
 from callmeter.streaming.deduplicate import first_arrivals
 from callmeter.streaming.runner import LIVE, Trigger, start
@@ -46,7 +45,7 @@ def watch_api_latency(
     seen.create(timed.select("request_id", "request_date").schema, partition_by=["request_date"])
 
     def update(batch: DataFrame, step: Step) -> None:
-        with cached(first_arrivals(batch, seen, ["request_id"])) as fresh:
+        with first_arrivals(batch, seen, ["request_id"]) as fresh:
             folders = table.folders_touched_by(fresh)
             hours = _hourly_sketches(fresh).unionByName(table.read(folders).drop(*TAIL))
             table.replace(folders, _merge_sketches(hours), step)

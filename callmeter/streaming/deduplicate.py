@@ -1,6 +1,7 @@
 """Removing the copies that a producer's resends leave in a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +10,7 @@ from callmeter.functions.utc import hour_label
 from callmeter.operators.joins import join_on
 from callmeter.operators.messages import decode, readable
 from callmeter.schema import EVENT_FIELDS
-from callmeter.session import cached, materialize
+from callmeter.session import cached
 from callmeter.sources.registry import EventSchema
 from callmeter.sources.store import Step, Store
 from callmeter.sources.topic import read_message_stream
@@ -35,22 +36,26 @@ def deduplicate_events(
     output = Store(spark, target).create(events.schema, partition_by=["hour"])
 
     def keep_first_copies(batch: DataFrame, step: Step) -> None:
-        with cached(batch), cached(first_arrivals(batch, output, EVENT_FIELDS)) as fresh:
+        with cached(batch), first_arrivals(batch, output, EVENT_FIELDS) as fresh:
             removed = output.marks.get("copies_removed", 0) + batch.count() - fresh.count()
             output.append(fresh, step, copies_removed=removed)
 
     return start(events, keep_first_copies, [output], checkpoint, trigger)
 
 
-def first_arrivals(batch: DataFrame, seen: Store, keys: Sequence[str]) -> DataFrame:
-    """The batch's distinct rows whose keys are not yet in their chunk of the store.
+@contextmanager
+def first_arrivals(batch: DataFrame, seen: Store, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """The batch's distinct rows whose keys are not yet in their chunk of the store, cached.
 
     A few late rows can bring in chunks far larger than the batch. Those are first narrowed to the
     batch's values of the leading key, which Spark broadcasts when it finds them few enough.
     """
-    folders = seen.folders_touched_by(batch)
-    if not folders:
-        return batch.distinct()
-    leading = materialize(batch.select(keys[0]).distinct())
-    stored = seen.read(folders).select(*keys).join(leading, keys[0], "left_semi")
-    return join_on(batch.distinct(), stored, keys, "left_anti")
+    fresh = batch.distinct()
+    with cached(batch.select(keys[0]).distinct()) as leading:
+        if folders := seen.folders_touched_by(batch):
+            # Counting fills the cache, and that tells the optimizer the true size.
+            leading.count()
+            stored = seen.read(folders).select(*keys).join(leading, keys[0], "left_semi")
+            fresh = join_on(fresh, stored, keys, "left_anti")
+        with cached(fresh):
+            yield fresh

@@ -61,7 +61,8 @@ def bounded_rollup(
         _upsert(rollup, with_hour(changed), keys, with_hour(changed), step)
 
     def store_strays(batch: DataFrame, step: Step) -> None:
-        strays.append(batch.hint("rebalance"), step)
+        if not batch.isEmpty():
+            strays.append(batch.hint("rebalance"), step)
 
     others = history.where(~accepted)
     return start_all(

@@ -22,6 +22,7 @@ from callmeter.sources.tables import SCHEMAS, table_path
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# The Avro type of every event field, in wire order, those of later versions included.
 AVRO_FIELDS = {
     "event_time": {"type": "long", "logicalType": "timestamp-millis"},
     "agent_id": "string",

@@ -1,5 +1,7 @@
 """Encoding and decoding of messages. All damaged bytes here are made up for the tests."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,22 +9,29 @@ from pyspark.errors import PythonException
 
 from callmeter.operators.messages import FAULT, decode, decode_as, encode, readable
 from callmeter.plans.inputs import topic_schemas
-from callmeter.plans.topic import encode_history_events
+from callmeter.plans.topic import (
+    DECODE_VERSIONED_EVENTS_SQL,
+    decode_versioned_events,
+    encode_history_events,
+)
 from callmeter.schema import EVENT_FIELDS, EVENT_TIME_RANGE
 from callmeter.sources.registry import FIRST_SCHEMA, record_fields
 from tests.builders import (
     AVRO_FIELDS,
+    FIELD_COUNTS,
     REGISTERED,
     event,
     event_schema,
     frame,
     framed,
+    message,
     schema_text,
     ten_fields,
     topic_frame,
     varint,
+    write_tables,
 )
-from tests.compare import assert_same_rows, rows_of, table_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, table_rows
 
 GOLDEN_EVENT = event("2024-01-01", tool="x", status="error", latency_ms=5000, output_tokens=0)
 
@@ -97,6 +106,24 @@ def test_a_cut_record_never_borrows_bytes_from_the_next_message(spark):
     assert reasons(decoded) == ["bad_payload", None] * (len(whole) - 5)
 
 
+def test_randomly_damaged_messages_are_read_as_the_sql_decoder_reads_them(spark, tmp_path):
+    rng = random.Random(0)
+    row = event(trace_id="é", tool="検索", error_code="", user_id="u", cost_usd=0.5)
+
+    def damaged() -> bytes:
+        value = bytearray(framed(row, rng.choice(list(FIELD_COUNTS))))
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(value))
+            noise = rng.choice([b"", b"\x80", b"\xff" * rng.randint(1, 10), rng.randbytes(1)])
+            value[place : place + rng.randint(0, 1)] = noise
+        return bytes(value)
+
+    folder = write_tables(tmp_path, topic_messages=[message(n, damaged()) for n in range(30_000)])
+    decoded = decode_versioned_events(spark, folder)
+    assert 1000 < decoded.count() < 29_000
+    assert_matches_sql(decoded, folder, DECODE_VERSIONED_EVENTS_SQL)
+
+
 def test_a_fixed_schema_ignores_the_header_and_later_fields(spark):
     values = [b"\xff" * 5 + GOLDEN[5:], framed({**GOLDEN_EVENT, "user_id": b"\xff"}, 17)]
     events = readable(decode_as(topic_frame(spark, values)))
