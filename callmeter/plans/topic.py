@@ -82,7 +82,8 @@ FROM topic_events"""
 
 def encode_history_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages made from the stored events under the latest schema, ready to be sent again."""
-    encoded = messages.encode(read_events(spark, data_dir), topic_schemas(spark, data_dir)[-1])
+    events = read_events(spark, data_dir).select(*EVENT_FIELDS, "event_timestamp")
+    encoded = messages.encode(events, topic_schemas(spark, data_dir)[-1])
     return encoded.select("msg_key", "msg_value", F.col("event_timestamp").alias("msg_timestamp"))
 
 
