@@ -5,13 +5,15 @@ written to the shared folder every few passes at most, so plans stay short and a
 little.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmeter.functions.measures import or_zero, sums
 from callmeter.operators.joins import join_on
 from callmeter.operators.traces import handoffs, traced
-from callmeter.session import materialize
+from callmeter.session import discard, materialize, work_folder
 
 DAMPING = 0.85
 RANK_PASSES = 20
@@ -50,7 +52,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        spent, links = links, materialize(_small_star(_large_star(links)))
+        discard(spent)
     return links
 
 
@@ -92,7 +95,7 @@ def handoff_rank(
 
     of_base = F.col("agent_id").isNull()
     first = [F.lit(None).cast("string").alias("agent_id"), F.lit(even_share).alias("part")]
-    parts = events.sparkSession.range(1, numPartitions=1).select(first)
+    parts, stored = events.sparkSession.range(1, numPartitions=1).select(first), []
     for done in range(1, passes + 1):
         parts = (
             join_on(weights, parts, ["agent_id"])
@@ -102,6 +105,8 @@ def handoff_rank(
         )
         if done % _PASSES_PER_WRITE == 0 or done == passes:
             parts = materialize(parts)
+            discard(*stored)
+            stored = [parts]
 
     (base,) = parts.where(of_base).select("part").first() or [even_share]
     taken = edges.groupBy("receiver").agg(F.sum("handoffs")).toDF("agent_id", "handoffs_in")
@@ -132,15 +137,26 @@ def _part_weights(edges: DataFrame, damping: float, even_share: float) -> DataFr
 def outage_reach(events: DataFrame, agent_id: str) -> DataFrame:
     """Every agent whose work can flow to the given one, with the `hops` of its shortest chain.
 
-    The search widens by one hop per pass until it finds nobody new.
+    The search widens by one hop per pass until it finds nobody new. A pass writes only the agents
+    that it adds, and every few passes the edges of the agents reached so far are dropped.
     """
+    folder = work_folder(events.sparkSession, "reach")
+
+    def stored(schema: str, *paths: str) -> DataFrame:
+        return events.sparkSession.read.schema(schema).parquet(*paths)
+
     edges = materialize(handoffs(events).select(F.col("sender").alias("agent_id"), "receiver"))
-    start = events.where(F.col("agent_id") == agent_id).select("agent_id", F.lit(0).alias("hops"))
-    reached, hops = materialize(start.distinct()), 0
-    while not (frontier := reached.where(F.col("hops") == hops)).isEmpty():
-        hops += 1
-        receivers = frontier.select(F.col("agent_id").alias("receiver"))
-        senders = edges.join(receivers, "receiver", "left_semi").select("agent_id", F.lit(hops))
-        nearest = reached.union(senders).groupBy("agent_id").agg(F.min("hops").alias("hops"))
-        reached = materialize(nearest)
-    return reached
+    found, recent = events.where(F.col("agent_id") == agent_id), []
+    for hops in itertools.count():
+        recent.append(f"{folder}/hops={hops}")
+        found.select("agent_id").distinct().write.parquet(recent[-1])
+        if (frontier := stored("agent_id string", recent[-1])).isEmpty():
+            break
+        onward = edges.join(stored("agent_id string", *recent), "agent_id", "left_anti")
+        if len(recent) == _PASSES_PER_WRITE:
+            onward, recent = materialize(onward), []
+            discard(edges)
+            edges = onward
+        found = onward.join(frontier.toDF("receiver"), "receiver", "left_semi")
+    discard(edges)
+    return stored("agent_id string, hops int", folder)

@@ -5,9 +5,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callmeter.sources.files import Directory
+
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -87,4 +92,14 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = work_folder(spark, "rows")
     arranged = rows.hint("rebalance", partition_by) if partition_by else rows
     arranged.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    stored = stored.select(rows.columns) if partition_by else stored
+    _MATERIALIZED[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` returned, once nothing that is still needed reads them."""
+    for table in tables:
+        parent, _, name = _MATERIALIZED.pop(table).rpartition("/")
+        Directory(table.sparkSession, parent).remove(name)
