@@ -26,6 +26,7 @@ KEYWORDS = (
     "redistribut",
     "warrant",
     "advertising",
+    "endorse",
     "domain",
     "commons",
     "under",

@@ -57,13 +57,13 @@ def schedule(
     """
     spark, shares = documents.sparkSession, whole_shares(weights)
     period = sum(shares.values())
-    lanes = _listed(spark, list(shares), "string").toDF("lane", "source")
-    pool = list(shares).index(None) if None in shares else -1
+    names = list({**shares, **weights, None: 0})
+    lanes = _listed(spark, names, "string").toDF("lane", "source")
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (
         packed(documents, source=F.col("source"), lot=draw(F.lit(seed), "doc_id"))
         .join(F.broadcast(lanes), "source", "left")
-        .withColumns({"lane": F.coalesce("lane", F.lit(pool))})
+        .withColumns({"lane": F.coalesce("lane", F.lit(names.index(None)))})
         .withColumns({"range": (F.col("lot") * ranges).cast("int")})
     )
 

@@ -106,4 +106,4 @@ class PlaneReader:
         stored = self._file.read_at(offsets[-1] - offsets[0], offsets[0])
         frames = (stored[a - offsets[0] : b - offsets[0]] for a, b in pairwise(offsets))
         planes = np.frombuffer(b"".join(map(self._decompressor.decompress, frames)), np.uint8)
-        return from_planes(planes.reshape(count, -1), self._plane_bits)
+        return from_planes(planes.reshape(count, -1), self._plane_bits)[: self._block_ids]
