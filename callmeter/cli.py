@@ -107,7 +107,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = function(spark, **options)
 
     if export_path:
-        print(export_json(result, export_path).location())
+        print(export_json(result, export_path).path)
     elif isinstance(result, DataFrame):
         result.show(50, truncate=40)
     elif result is not None:

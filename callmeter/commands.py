@@ -1,26 +1,26 @@
 """The jobs as the command line offers them: every argument is a path or a plain value.
 
 A `topic` is `kafka://host:port/name` or a folder of message files, and `schemas` is the path of a
-schema_versions table. A streaming job keeps running unless it is told to `drain` its backlog and
-stop.
+schema_versions table, which streams read anew for each batch. A streaming job keeps running unless
+it is told to `drain` its backlog and stop.
 """
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from callmeter.functions.utc import DAY, MINUTE
+from callmeter.functions.utc import MINUTE
 from callmeter.jobs import history_upkeep, recovery, rollup_upkeep
 from callmeter.jobs.end_to_end import run_end_to_end
-from callmeter.jobs.publish import Delivery, publish_records
+from callmeter.jobs.publish import TOPIC_PARTITIONS, Delivery, delivery_log, publish_records
 from callmeter.operators import history
 from callmeter.operators.messages import decode, readable
 from callmeter.operators.rollup import roll_up
 from callmeter.schema import API_REQUEST, DIMENSIONS, HISTORY, PRODUCER_RECORD
 from callmeter.sources.history_table import HistoryTable
 from callmeter.sources.registry import FIRST_SCHEMA, read_schemas
-from callmeter.sources.rollup_table import RollupTable, write_rollup
+from callmeter.sources.rollup_table import RollupTable, hour_chunk, write_rollup
 from callmeter.sources.split_topic import SplitTopic
 from callmeter.sources.store import Store
 from callmeter.sources.topic import Inbox, read_file_stream, read_message_stream, read_messages
@@ -39,10 +39,6 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PRODUCER_RECORD).parquet(path)
 
 
-def _event_stream(spark: SparkSession, topic: str, schemas: str) -> DataFrame:
-    return readable(decode(read_message_stream(spark, topic), read_schemas(spark, schemas)))
-
-
 def publish(
     spark: SparkSession, records: str, topic: str, quarantine: str, schemas: str | None = None
 ) -> Delivery:
@@ -51,6 +47,26 @@ def publish(
     return publish_records(_records(spark, records), topic, quarantine, schema)
 
 
+def publish_continuously(
+    spark: SparkSession,
+    records: str,
+    topic: str,
+    quarantine: str,
+    checkpoint: str,
+    schemas: str | None = None,
+    drain: bool = False,
+) -> None:
+    """Publish the record files that arrive in a folder, keeping each agent's order."""
+    schema = read_schemas(spark, schemas)[-1] if schemas else FIRST_SCHEMA
+    paths = records, topic, quarantine, checkpoint
+    finish(ingest.publish_continuously(spark, *paths, _trigger(drain), schema))
+
+
+def deliveries(spark: SparkSession, quarantine: str) -> DataFrame:
+    """List each record of the source that has this quarantine, and where it was delivered."""
+    return delivery_log(spark, quarantine)
+
+
 def end_to_end(spark: SparkSession, records: str, output: str) -> DataFrame:
     """Publish records, feed the history and the rollup from the topic, and report on both."""
     return run_end_to_end(_records(spark, records), output)
@@ -71,11 +87,25 @@ def ingest_history(
     )
 
 
+def ingest_catalog_table(
+    spark: SparkSession,
+    topic: str,
+    name: str,
+    quarantine: str,
+    checkpoint: str,
+    location: str | None = None,
+    drain: bool = False,
+) -> None:
+    """Stream the topic into a catalog table that any SQL session can query by name."""
+    paths = quarantine, checkpoint
+    finish(ingest.ingest_catalog_table(spark, topic, name, *paths, _trigger(drain), location))
+
+
 def rejoin_history(
     spark: SparkSession, topic: str, table: str, quarantine: str, checkpoint: str
-) -> None:
-    """Build a new checkpoint for the history ingest, storing only the events that are missing."""
-    finish(ingest.rejoin_history(spark, topic, table, quarantine, checkpoint))
+) -> int:
+    """Build a new checkpoint for the history ingest; print how many missing events it stored."""
+    return ingest.rejoin_history(spark, topic, table, quarantine, checkpoint)
 
 
 def ingest_rollup(
@@ -89,8 +119,8 @@ def ingest_rollup(
     drain: bool = False,
 ) -> None:
     """Stream the topic into a rollup."""
-    known, shape = read_schemas(spark, schemas), (dimensions.split(","), grain_minutes * MINUTE)
-    finish(ingest.ingest_rollup(spark, topic, known, rollup, checkpoint, _trigger(drain), *shape))
+    shape = dimensions.split(","), grain_minutes * MINUTE
+    finish(ingest.ingest_rollup(spark, topic, schemas, rollup, checkpoint, _trigger(drain), *shape))
 
 
 def refresh_dashboard(
@@ -104,8 +134,8 @@ def refresh_dashboard(
     drain: bool = False,
 ) -> None:
     """Stream the topic into the minute rollup, refreshing the headline figures at each batch."""
-    known, paths = read_schemas(spark, schemas), (rollup, target, checkpoint)
-    finish(ingest.refresh_dashboard(spark, topic, known, *paths, _trigger(drain), as_of))
+    paths = rollup, target, checkpoint
+    finish(ingest.refresh_dashboard(spark, topic, schemas, *paths, _trigger(drain), as_of))
 
 
 def route_dead_letters(
@@ -118,8 +148,8 @@ def route_dead_letters(
     drain: bool = False,
 ) -> None:
     """Split the topic into decoded events and dead letters."""
-    known, paths = read_schemas(spark, schemas), (events, letters, checkpoint)
-    finish(ingest.route_dead_letters(spark, topic, known, *paths, _trigger(drain)))
+    paths = events, letters, checkpoint
+    finish(ingest.route_dead_letters(spark, topic, schemas, *paths, _trigger(drain)))
 
 
 def retry_dead_letters(spark: SparkSession, schemas: str, events: str, letters: str) -> int:
@@ -133,32 +163,36 @@ def deduplicate(
     spark: SparkSession, topic: str, schemas: str, target: str, checkpoint: str, drain: bool = False
 ) -> None:
     """Stream the topic into a table that holds each event once."""
-    known = read_schemas(spark, schemas)
-    finish(deduplicate_events(spark, topic, known, target, checkpoint, _trigger(drain)))
+    finish(deduplicate_events(spark, topic, schemas, target, checkpoint, _trigger(drain)))
 
 
 def error_rate_alerts(
     spark: SparkSession, topic: str, schemas: str, target: str, checkpoint: str, drain: bool = False
 ) -> None:
     """Keep a table of the sliding hours in which a model fails too often."""
-    events = _event_stream(spark, topic, schemas)
-    finish(windows.error_rate_alerts(events, target, checkpoint, _trigger(drain)))
+    messages = read_message_stream(spark, topic)
+    finish(windows.error_rate_alerts(messages, target, checkpoint, _trigger(drain), schemas))
 
 
 def track_sessions(
     spark: SparkSession, topic: str, schemas: str, target: str, checkpoint: str, drain: bool = False
 ) -> None:
     """Keep a table of every agent's sessions."""
-    events = _event_stream(spark, topic, schemas)
-    finish(sessions.track_sessions(events, target, checkpoint, _trigger(drain)))
+    messages = read_message_stream(spark, topic)
+    finish(sessions.track_sessions(messages, target, checkpoint, _trigger(drain), schemas))
 
 
 def track_state(
     spark: SparkSession, topic: str, schemas: str, target: str, checkpoint: str, drain: bool = False
 ) -> None:
     """Keep one live row per agent."""
-    events = _event_stream(spark, topic, schemas)
-    finish(agent_state.track_state(events, target, checkpoint, _trigger(drain)))
+    messages = read_message_stream(spark, topic)
+    finish(agent_state.track_state(messages, target, checkpoint, _trigger(drain), schemas))
+
+
+def agent_states(spark: SparkSession, target: str) -> DataFrame:
+    """Read the one row per agent that `track_state` keeps."""
+    return agent_state.read_states(spark, target)
 
 
 def feed_loads(spark: SparkSession, table: str, feed: str) -> None:
@@ -176,7 +210,7 @@ def bounded_rollup(
 ) -> None:
     """Keep a rollup by model, tool and status of the events that were loaded on time."""
     loads = read_file_stream(spark, feed, HISTORY)
-    finish(*windows.bounded_rollup(loads, rollup, set_aside, checkpoint, _trigger(drain)))
+    finish(windows.bounded_rollup(loads, rollup, set_aside, checkpoint, _trigger(drain)))
 
 
 def watch_load_delay(
@@ -186,11 +220,14 @@ def watch_load_delay(
     feed: str,
     target: str,
     checkpoint: str,
+    partitions: int = TOPIC_PARTITIONS,
+    disorder_minutes: int = load_delay.PARTITION_DISORDER // MINUTE,
     drain: bool = False,
 ) -> None:
     """Keep a verdict on every message: stored within ten minutes, or overdue."""
-    sent, stored = _event_stream(spark, topic, schemas), read_file_stream(spark, feed, HISTORY)
-    finish(load_delay.watch_load_delay(sent, stored, target, checkpoint, _trigger(drain)))
+    inputs = read_message_stream(spark, topic), schemas, read_file_stream(spark, feed, HISTORY)
+    order = {"partitions": partitions, "disorder": disorder_minutes * MINUTE}
+    finish(load_delay.watch_load_delay(*inputs, target, checkpoint, _trigger(drain), **order))
 
 
 def watch_api_latency(
@@ -247,6 +284,15 @@ def add_columns(spark: SparkSession, table: str, columns: str) -> None:
     Store(spark, table).add_columns(StructType.fromDDL(columns))
 
 
+def backfill_columns(
+    spark: SparkSession, topic: str, schemas: str, table: str, columns: str
+) -> str:
+    """Fill added columns, such as 'user_id,cost_usd', from the topic; print the days changed."""
+    events = readable(decode(read_messages(spark, topic), read_schemas(spark, schemas)))
+    stored, names = HistoryTable(spark, table), columns.split(",")
+    return "\n".join(history_upkeep.backfill_columns(stored, events, names))
+
+
 def compact(
     spark: SparkSession, table: str, file_bytes: int = history_upkeep.TARGET_FILE_BYTES
 ) -> int:
@@ -271,30 +317,32 @@ def backfill_rollup(
     write_rollup(roll_up(events, dimensions.split(","), grain_minutes * MINUTE), rollup)
 
 
-def rebuild_hours(
-    spark: SparkSession, table: str, rollup: str, loaded_after: datetime, grain_minutes: int = 1
-) -> str:
+def rebuild_hours(spark: SparkSession, table: str, rollup: str, loaded_after: datetime) -> str:
     """Recompute the rollup's hours that have events loaded after a moment; print those hours."""
     stale, events = RollupTable(spark, rollup), HistoryTable(spark, table).read()
-    return "\n".join(
-        rollup_upkeep.rebuild_hours(stale, events, loaded_after, grain_minutes * MINUTE)
-    )
+    return "\n".join(rollup_upkeep.rebuild_hours(stale, events, loaded_after))
 
 
-def consolidate(spark: SparkSession, table: str) -> None:
-    """Rewrite as one each chunk of a rollup or other table that batches have left in pieces."""
+def consolidate(
+    spark: SparkSession, table: str, closed_by: datetime | None = None, max_pieces: int = 1
+) -> None:
+    """Rewrite as one each chunk of a rollup or other table that has more than `max_pieces` pieces.
+
+    Beside a live stream, pass the present as `closed_by` to spare the open hour, and allow some
+    pieces, so that a few late events do not have a whole hour rewritten.
+    """
     store = Store(spark, table)
-    (
-        RollupTable(spark, table) if {"minute_ts", "hour"} <= set(store.schema.names) else store
-    ).consolidate()
+    if {"minute_ts", "hour"} <= set(store.schema.names):
+        store = RollupTable(spark, table)
+    closed = closed_by and [chunk for chunk in store.chunks() if chunk < hour_chunk(closed_by)]
+    store.consolidate(closed, max_pieces)
 
 
 def upsert_daily_totals(
     spark: SparkSession, table: str, target: str, through: date | None = None
 ) -> None:
-    """Add the loads up to a day, by default yesterday, to the daily totals per agent."""
-    last_day = through or (datetime.now(UTC) - DAY).date()
-    rollup_upkeep.upsert_daily_totals(HistoryTable(spark, table).read(), target, last_day)
+    """Add the new loads, or those up to a day, to the daily totals per agent."""
+    rollup_upkeep.upsert_daily_totals(HistoryTable(spark, table).read(), target, through)
 
 
 def show(spark: SparkSession, table: str) -> DataFrame:
@@ -303,5 +351,5 @@ def show(spark: SparkSession, table: str) -> DataFrame:
 
 
 def leftovers(spark: SparkSession, table: str) -> str:
-    """Print the folders of a table that no longer count, for a retention job to delete."""
+    """Print the hidden folders that hold what earlier runs replaced or left unfinished."""
     return "\n".join(Store(spark, table).leftovers())

@@ -17,6 +17,9 @@ TOTALS = {
 }
 METRICS = ("event_count", *TOTALS)
 
+# A whole-number type that no sum of 64-bit values can overflow in practice.
+WIDE = "decimal(38,0)"
+
 
 def is_success() -> Column:
     """Whether `status` is exactly 'success'."""
@@ -49,6 +52,11 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def exact_sums(*names: str) -> list[Column]:
+    """Like `sums`, but null beyond 64 bits, and exact even if partial sums are beyond them."""
+    return [F.sum(F.col(name).cast(WIDE)).try_cast("long").alias(name) for name in names]
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))
@@ -74,9 +82,14 @@ def _first_by(value: str, rank: Column) -> Column:
     return F.min(F.when(F.col(value).isNotNull(), ranked))["value"]
 
 
+def cell_mean() -> Column:
+    """A rollup cell's mean latency, truncated toward zero."""
+    return F.expr("total_latency_ms div event_count")
+
+
 def mean_of_cell_means() -> Column:
-    """Aggregate over rollup cells: the plain mean of their means, each truncated toward zero."""
-    return F.avg(F.expr("total_latency_ms div event_count"))
+    """Aggregate over rollup cells: the plain mean of their means."""
+    return F.avg(cell_mean())
 
 
 def mean_over_events() -> Column:

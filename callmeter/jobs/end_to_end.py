@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callmeter.functions.measures import TOTALS, is_failure, sum_where, sums
+from callmeter.functions.measures import TOTALS, exact_sums, is_failure, sum_where
 from callmeter.jobs.publish import publish_records
 from callmeter.sources.history_table import HistoryTable
 from callmeter.sources.registry import FIRST_SCHEMA
@@ -41,6 +41,6 @@ def model_report(history: DataFrame, rollup: DataFrame) -> DataFrame:
     rolled_up = rollup.groupBy("model").agg(
         F.sum("event_count").alias("requests"),
         sum_where(is_failure(), "event_count").alias("error_count"),
-        *sums(*TOTALS),
+        *exact_sums(*TOTALS),
     )
     return stored.join(rolled_up, "model", "full")

@@ -1,14 +1,19 @@
-"""Upkeep of the history table: merging small files, forgetting old versions, feeding loads on."""
+"""Upkeep of the history table: compacting, expiring, backfilling columns and feeding loads on."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmeter.operators.history import restamp, restamps
-from callmeter.schema import HISTORY
-from callmeter.session import cached, materialize
-from callmeter.sources.history_table import LAYOUT, HistoryTable
+from callmeter.operators.joins import join_on
+from callmeter.schema import EVENT_FIELDS, HISTORY, MESSAGE_POSITION
+from callmeter.session import bounded_list, cached, discard, materialize
+from callmeter.sources.history_table import LAYOUT, HistoryTable, with_layout
+from callmeter.sources.store import chunk_of
 from callmeter.sources.topic import Inbox
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -18,15 +23,13 @@ def compact(table: HistoryTable, file_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite ill-sized files into files of about `file_bytes`; return how many were rewritten.
 
     Rows keep their day, bucket and load stamps, and are sorted by agent and time so that scans can
-    skip within a file. Folders whose files are fine are not read. The new files take the place of
+    skip within a file. Pieces whose files are fine are not read. The new files take the place of
     the old ones in one step, so a run may stop at any point.
     """
     with cached(_files_to_rewrite(table.data_files(), file_bytes)) as files:
-        folders, file_count = files.agg(F.collect_set("folder"), F.count("*")).first()
-        if folders:
-            dealt = _deal_out(table.read(folders), files, file_bytes)
-            in_order = dealt.sortWithinPartitions(*LAYOUT.names, "agent_id", "event_time")
-            table.replace(folders, in_order, rebalance=False)
+        if file_count := files.count():
+            pieces = bounded_list(files.select("piece").distinct())
+            table.replace(pieces, _deal_out(table.read(pieces), files, file_bytes), rebalance=False)
     return file_count
 
 
@@ -52,14 +55,14 @@ def _deal_out(rows: DataFrame, files: DataFrame, file_bytes: int) -> DataFrame:
 
 
 def _files_to_rewrite(files: DataFrame, file_bytes: int) -> DataFrame:
-    """All files of the folders in which some file is oversized or has another to merge with."""
+    """All files of the pieces in which some file is oversized or has another to merge with."""
     size, bucket = F.col("file_bytes"), Window.partitionBy(*LAYOUT.names)
     small = (size < file_bytes / 2) | (F.sum(size).over(bucket) <= file_bytes)
     ill_sized = (F.col("small") & (F.count_if("small").over(bucket) > 1)) | (size > 2 * file_bytes)
     return (
         files.withColumn("small", small)
         .withColumn("ill_sized", ill_sized)
-        .withColumn("rewrite", F.bool_or("ill_sized").over(Window.partitionBy("folder")))
+        .withColumn("rewrite", F.bool_or("ill_sized").over(Window.partitionBy("piece")))
         .where("rewrite")
         .select(files.columns)
     )
@@ -70,10 +73,39 @@ def expire(table: HistoryTable, older_than: datetime) -> None:
 
     Only the days that hold rows of an expired load are rewritten.
     """
-    new_stamps = materialize(restamps(table.read(), older_than))
-    days = table.read().select("batch_id", "event_date").distinct()
-    if folders := table.folders_touched_by(days.join(new_stamps, "batch_id", "left_semi")):
-        table.replace(folders, restamp(table.read(folders), new_stamps))
+    by_day = table.read().groupBy("batch_id", "event_date")
+    days = materialize(by_day.agg(F.max("committed_at").alias("committed_at")))
+    new_stamps = restamps(days, older_than)
+    if pieces := table.pieces_touched_by(days.join(new_stamps, "batch_id", "left_semi")):
+        table.replace(pieces, restamp(table.read(pieces), new_stamps))
+    discard(days)
+
+
+def backfill_columns(table: HistoryTable, events: DataFrame, names: Sequence[str]) -> list[str]:
+    """Fill added columns of stored rows from the topic's events; return the days that changed.
+
+    An event matches the rows that equal it in the ten event fields. Each column takes its value
+    from the latest matching message that has one. Nothing is inserted, load stamps stay, and only
+    the days with a changed row are rewritten, so a second run changes nothing.
+    """
+    sent = F.struct("msg_timestamp", *MESSAGE_POSITION)
+    known = {name: F.col(name).isNotNull() for name in names}
+    latest = (F.max_by(name, F.when(known[name], sent)).alias(f"new_{name}") for name in names)
+    by_event = with_layout(events.where(reduce(or_, known.values()))).groupBy(
+        *EVENT_FIELDS, "event_date"
+    )
+    values = materialize(by_event.agg(*latest))
+    filled = {name: F.coalesce(f"new_{name}", name) for name in names}
+
+    def with_values(pieces: list[str]) -> DataFrame:
+        return join_on(table.read(pieces), values.drop("event_date"), EVENT_FIELDS, "left")
+
+    differs = reduce(or_, (~value.eqNullSafe(F.col(name)) for name, value in filled.items()))
+    changing = with_values(table.pieces_touched_by(values)).where(differs)
+    if pieces := table.pieces_touched_by(changing):
+        table.replace(pieces, with_values(pieces).withColumns(filled))
+    discard(values)
+    return sorted(set(map(chunk_of, pieces)))
 
 
 def feed_new_loads(table: HistoryTable, feed: Inbox) -> None:

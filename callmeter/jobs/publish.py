@@ -1,16 +1,20 @@
-"""The producer's job in bulk: check records, encode the valid ones and publish them by agent."""
+"""The producer's job: check records, encode the valid ones and publish them by agent."""
 
 import logging
+import uuid
 from typing import NamedTuple
 
-from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from callmeter.operators.messages import encode
 from callmeter.operators.ordered import with_running
-from callmeter.operators.validation import is_valid, rejected_records
-from callmeter.session import materialize
+from callmeter.operators.spans import range_number
+from callmeter.operators.validation import with_problems
+from callmeter.schema import columns
+from callmeter.session import discard, materialize
+from callmeter.sources.files import Directory
 from callmeter.sources.registry import FIRST_SCHEMA, EventSchema
 from callmeter.sources.store import Store
 from callmeter.sources.topic import FileTopic, is_kafka, send_to_kafka
@@ -19,6 +23,12 @@ log = logging.getLogger(__name__)
 
 TOPIC_PARTITIONS = 6
 
+_SENT = columns(
+    record_id=LongType(), agent_id=StringType(), msg_partition=IntegerType(), msg_offset=LongType()
+)
+_HIGHEST_ID = "highest_record_id"
+_LAST_DELIVERY = "last_delivery"
+
 
 class Delivery(NamedTuple):
     """What one run did with the records that were new to it."""
@@ -41,66 +51,111 @@ def publish_records(
 ) -> Delivery:
     """Publish the valid records, and keep the others in `quarantine` with their problems.
 
-    `record_id` rises with arrival, so a run takes only the records above the last one handled and
-    a rerun adds nothing. The quarantine is written last and notes that id. A file topic shows by
-    itself what it holds, so it gets each record exactly once even if a run fails in between; a
-    Kafka topic then gets that run's records again, and orders them as they reach the broker.
+    Each source of records needs a quarantine of its own, which also holds the log of what that
+    source has sent. A run takes the records that are in neither, whatever their ids, and sends each
+    agent's in order of `record_id`. A file topic shows by itself what it holds, so it gets each
+    record exactly once even if a run dies before logging; a Kafka topic then gets that run's
+    records again.
     """
-    spark = records.sparkSession
+    spark, checked = records.sparkSession, with_problems(records, schema)
+    rejects = Store(spark, quarantine).create(checked.schema)
+    sent, source = _sent_log(rejects).create(_SENT), _source_name(rejects)
     file_topic = None if is_kafka(topic) else FileTopic(spark, topic)
-    rejects = Store(spark, quarantine).create(rejected_records(records, schema).schema)
-    new = _after(records, rejects.marks.get("last_record_id"))
-    invalid = materialize(rejected_records(new, schema))
-    rejected = invalid.count()
-    count, last_id = new.agg(F.count("*"), F.max("record_id")).first()
+    if file_topic:
+        _log_deliveries(file_topic, source, sent)
+
+    new, valid = materialize(_unhandled(checked, [sent, rejects])), F.col("problems").isNull()
+    ranges = 4 * spark.sparkContext.defaultParallelism
+    quantiles = F.percentile_approx("record_id", [n / ranges for n in range(1, ranges)], 4 * ranges)
+    accepted, rejected, highest_id, cuts = new.agg(
+        F.count_if(valid), F.count_if(~valid), F.max("record_id"), quantiles
+    ).first()
+    if rejected:
+        rejects.append(new.where(~valid).hint("rebalance"), marks=_raised(rejects, highest_id))
+
+    messages = encode(new.where(valid), schema)
+    messages = messages.withColumn("msg_partition", topic_partition(F.col("msg_key"), partitions))
+    delivered = 0
+    if accepted and file_topic:
+        numbered = _with_offsets(messages, file_topic.last_offsets(partitions), cuts)
+        file_topic.publish(numbered, source)
+        delivered = _log_deliveries(file_topic, source, sent)
+    elif accepted:
+        # A broker orders messages as they reach it, so one task must send all of an agent's.
+        send_to_kafka(messages.repartition("msg_key").sortWithinPartitions("record_id"), topic)
+        sent.append(messages, marks=_raised(sent, highest_id))
+        delivered = accepted
+    discard(new)
+    log.info("%s: %d records delivered, %d rejected", topic, delivered, rejected)
+    return Delivery(delivered, rejected)
+
+
+def delivery_log(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Each record of a source: whether and where it went, and its place among its agent's.
+
+    Kafka does not tell a Spark writer its offsets, so there they and the positions are null.
+    """
+    rejects, known = Store(spark, quarantine), F.col("msg_offset").isNotNull()
+    sent = _sent_log(rejects).read().withColumns({"delivered": F.lit(True), "one": F.lit(1)})
+    block = F.shiftright("msg_offset", 20)
+    placed = with_running(
+        sent.where(known), ["agent_id"], "msg_offset", block, agent_position=(F.sum, "one")
+    )
+    refused = rejects.read().select("record_id", "agent_id", F.lit(False).alias("delivered"))
+    unplaced = sent.where(~known).unionByName(refused, allowMissingColumns=True)
+    return placed.unionByName(unplaced, allowMissingColumns=True).select(
+        "record_id", "agent_id", "delivered", "msg_partition", "msg_offset", "agent_position"
+    )
+
 
-    if count > rejected and file_topic:
-        _append_to_files(new, file_topic, schema, partitions)
-    elif count > rejected:
-        send_to_kafka(_messages(new, schema, partitions), topic)
-    if count:
-        rejects.append(invalid, last_record_id=last_id)
-    log.info("%s: %d records delivered, %d rejected", topic, count - rejected, rejected)
-    return Delivery(count - rejected, rejected)
+def _sent_log(rejects: Store) -> Store:
+    return Store(rejects.spark, f"{rejects.path}/_source/sent")
 
 
-def _after(rows: DataFrame, record_id: int | None) -> DataFrame:
-    return rows if record_id is None else rows.where(F.col("record_id") > record_id)
+def _source_name(rejects: Store) -> str:
+    """The name under which this source's messages stand in a file topic."""
+    directory = Directory(rejects.spark, rejects.path)
+    if not directory.exists("_source/name"):
+        directory.write_text("_source/name", uuid.uuid4().hex)
+    return directory.read_text("_source/name")
 
 
-def _messages(records: DataFrame, schema: EventSchema, partitions: int) -> DataFrame:
-    encoded = encode(records.where(is_valid(records, schema)), schema)
-    return encoded.withColumn("msg_partition", topic_partition(F.col("msg_key"), partitions))
+def _unhandled(records: DataFrame, handled: list[Store]) -> DataFrame:
+    """The records in none of the stores. A store whose ids are all lower is not even opened."""
+    highest = {store: store.marks[_HIGHEST_ID] for store in handled if _HIGHEST_ID in store.marks}
+    (lowest,) = records.agg(F.min("record_id")).first() if highest else (None,)
+    for store, highest_id in highest.items():
+        if lowest is not None and lowest <= highest_id:
+            ids = store.read().where(F.col("record_id") >= lowest).select("record_id")
+            records = records.join(ids, "record_id", "left_anti")
+    return records
 
 
-def _append_to_files(
-    records: DataFrame, topic: FileTopic, schema: EventSchema, partitions: int
-) -> None:
-    """Give the messages their partitions' next offsets, in `record_id` order, and write them.
+def _raised(store: Store, record_id: int) -> dict[str, int]:
+    return {_HIGHEST_ID: max(record_id, store.marks.get(_HIGHEST_ID, record_id))}
+
+
+def _log_deliveries(topic: FileTopic, source: str, sent: Store) -> int:
+    """Log the source's messages that the topic holds and the log does not; return their number."""
+    numbers = topic.numbers_from(source, after=sent.marks.get(_LAST_DELIVERY, 0))
+    if not numbers:
+        return 0
+    written = topic.read(source, numbers).withColumn("agent_id", F.col("msg_key").cast("string"))
+    count, highest_id = written.agg(F.count("*"), F.max("record_id")).first()
+    sent.append(written, marks={**_raised(sent, highest_id), _LAST_DELIVERY: numbers[-1]})
+    return count
+
+
+def _with_offsets(messages: DataFrame, last_offsets: list[int], cuts: list[int]) -> DataFrame:
+    """Give the messages their partitions' next offsets, in `record_id` order.
 
     They are numbered range by range, so all cores share the work of even one partition.
     """
-    heads = topic.heads(partitions)
-    unsent = _after(records, max((head.record_id for head in heads.values()), default=None))
-    if heads and unsent.isEmpty():
-        return
-
-    messages = _messages(_with_id_range(unsent), schema, partitions).withColumn("one", F.lit(1))
-    numbered = with_running(
-        messages, ["msg_partition"], "record_id", F.col("id_range"), place=(F.sum, "one")
-    )
-    last_offsets = [heads[number].offset if number in heads else -1 for number in range(partitions)]
-    assigned = {
-        "msg_offset": F.lit(last_offsets)[F.col("msg_partition")] + F.col("place"),
-        "msg_timestamp": F.current_timestamp(),
-    }
-    topic.publish(numbered.withColumns(assigned))
-
-
-def _with_id_range(records: DataFrame) -> DataFrame:
-    """Records with a rising `id_range` that about equally many share, however sparse the ids."""
-    ranges = 4 * records.sparkSession.sparkContext.defaultParallelism
-    discretizer = QuantileDiscretizer(
-        inputCol="record_id", outputCol="id_range", numBuckets=ranges, relativeError=0.25 / ranges
+    ones, ranges = messages.withColumn("one", F.lit(1)), range_number(F.col("record_id"), cuts)
+    numbered = with_running(ones, ["msg_partition"], "record_id", ranges, place=(F.sum, "one"))
+    return numbered.withColumns(
+        {
+            "msg_offset": F.lit(last_offsets)[F.col("msg_partition")] + F.col("place"),
+            "msg_timestamp": F.current_timestamp(),
+        }
     )
-    return discretizer.fit(records).transform(records)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmeter.functions.measures import event_instant
+from callmeter.functions.utc import utc_date
+from callmeter.operators.joins import repeated
 from callmeter.operators.messages import dead_letters, decode, readable
-from callmeter.operators.spans import day_ranges, in_ranges
 from callmeter.operators.topic_audit import copies_on_each_side
 from callmeter.schema import DEAD_LETTER, EVENT_FIELDS, MESSAGE_POSITION
 from callmeter.session import cached
@@ -17,16 +18,19 @@ from callmeter.sources.split_topic import SplitTopic, dated_events
 from callmeter.sources.store import Step, Store
 
 
-def insert_missing(events: DataFrame, table: HistoryTable, step: Step | None = None) -> int:
+def insert_missing(
+    events: DataFrame, table: HistoryTable, step: Step | None = None, every_copy: bool = False
+) -> int:
     """Append, as one load, the events that the history lacks; return their number.
 
-    Events are the same if all ten fields are, and a missing one is inserted once however often it
-    was sent. A topic holds days and the history years, so the files of other days are skipped.
+    Events are the same if all ten fields are. A missing one is inserted once, or with `every_copy`
+    until it is stored as often as it was sent. A topic holds days and the history years, so other
+    days are not even listed.
     """
-    days = day_ranges(events, event_instant())
-    on_those_days = in_ranges("event_time", (map(F.unix_millis, ends) for ends in days))
-    copies = copies_on_each_side(events, table.read().where(on_those_days))
-    with cached(copies.where(F.col("in_history") == 0).select(*EVENT_FIELDS)) as missing:
+    days = events.select(utc_date(event_instant()).alias("event_date"))
+    copies = copies_on_each_side(events, table.read(table.pieces_touched_by(days)))
+    lacking = (F.col("in_topic") if every_copy else F.lit(1)) - F.col("in_history")
+    with cached(repeated(copies, lacking).select(*EVENT_FIELDS)) as missing:
         count = missing.count()
         if count or step:
             table.append_load(missing, step)
@@ -58,13 +62,13 @@ def retry_dead_letters(split: SplitTopic, schemas: Sequence[EventSchema]) -> int
     finds its events already stored, by partition and offset, and does not add them again.
     """
     events, letters = split.events, split.letters
-    folders = letters.folders()
-    with cached(decode(letters.read(folders).drop("reason"), schemas)) as decoded:
+    pieces = letters.pieces()
+    with cached(decode(letters.read(pieces).drop("reason"), schemas)) as decoded:
         recovered = dated_events(decoded)
         count = recovered.count()
         if count:
             events.add_columns(recovered.schema)
-            stored = events.read(events.folders_touched_by(recovered))
+            stored = events.read(events.pieces_touched_by(recovered))
             events.append(recovered.join(stored, list(MESSAGE_POSITION), "left_anti"))
-        letters.replace(folders, dead_letters(decoded))
+        letters.replace(pieces, dead_letters(decoded))
     return count

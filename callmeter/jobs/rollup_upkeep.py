@@ -5,59 +5,70 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmeter.functions.measures import METRICS, sums
-from callmeter.functions.utc import DAY, HOUR, MINUTE, hour_label, instant, period_number, utc_date
-from callmeter.operators.history import agent_day_totals, loaded_by
+from callmeter.functions.measures import METRICS, event_metrics, sums
+from callmeter.functions.utc import DAY, EPOCH, HOUR, instant, period_number, utc_date
+from callmeter.operators.history import loaded_by
 from callmeter.operators.rollup import roll_up
-from callmeter.operators.spans import in_ranges, time_ranges
-from callmeter.session import materialize
-from callmeter.sources.rollup_table import RollupTable, with_hour
+from callmeter.operators.spans import covering_ranges, in_ranges, time_ranges
+from callmeter.session import bounded_list, discard, materialize
+from callmeter.sources.rollup_table import RollupTable, hour_chunk, with_hour
 from callmeter.sources.store import Step, Store
 
-_COMMIT_DAY = "commit_day"
+_COMMITS = "committed_through"
 
 
 def rebuild_hours(
-    table: RollupTable, history: DataFrame, loaded_after: datetime, grain: timedelta = MINUTE
+    table: RollupTable, history: DataFrame, loaded_after: datetime, grain: timedelta | None = None
 ) -> list[str]:
     """Recompute each hourly chunk that has events loaded after a moment; return those hours.
 
-    A chunk is rebuilt from all its events, so rebuilding twice does no harm. The files of the other
-    chunks stay as they are.
+    A chunk is rebuilt from all its events, at the rollup's own grain, so rebuilding twice does no
+    harm. The files of the other chunks stay as they are. Newer loads are found by the statistics of
+    `committed_at`; the rebuild itself opens only the days of those hours in a history table.
     """
+    grain = grain or table.grain
     if HOUR % grain:
         raise ValueError("the grain must divide an hour, so that no cell spans two chunks")
-    hour = period_number("event_timestamp", HOUR)
-    newer = history.where(~loaded_by(loaded_after))
-    hours = dict(newer.groupBy(hour).agg(hour_label(F.min("event_timestamp"))).collect())
-    if not hours:
-        return []
-    near_those_hours = in_ranges("event_timestamp", time_ranges(hours, HOUR))
-    events = history.where(near_those_hours & hour.isin(list(hours)))
-    rebuilt = with_hour(roll_up(events, table.dimensions, grain))
-    table.replace(table.folders(set(hours.values())), rebuilt)
-    return sorted(hours.values())
+    table.require_grain(grain)
+    hour = period_number("event_timestamp", HOUR).alias("hour_number")
+    touched = materialize(history.where(~loaded_by(loaded_after)).select(hour).distinct())
+    numbers = bounded_list(touched)
+    hours = [hour_chunk(EPOCH + number * HOUR) for number in numbers]
+    if hours:
+        near = history.where(in_ranges("event_timestamp", time_ranges(numbers, HOUR)))
+        if "event_date" in history.columns:
+            days = covering_ranges({number // (DAY // HOUR) for number in numbers})
+            ranges = ([F.date_from_unix_date(F.lit(day)) for day in ends] for ends in days)
+            near = near.where(in_ranges("event_date", ranges))
+        events = near.select("*", hour).join(touched, "hour_number", "left_semi")
+        table.replace(table.pieces(hours), with_hour(roll_up(events, table.dimensions, grain)))
+    discard(touched)
+    return hours
 
 
 def upsert_daily_totals(history: DataFrame, target: str, through: date | None = None) -> Store:
-    """Add each commit day that the table of daily totals per agent lacks, oldest first.
+    """Add the loads that the table of daily totals per agent lacks, one commit day at a time.
 
-    The table remembers the last day applied and only later loads are read, all in one scan. Each
-    upsert rewrites just the event days that it touches. A day is applied once, so pass the last
-    finished day as `through` while the history is still being loaded.
+    The table remembers the last commit applied and only later loads are read, all in one scan. So a
+    day may be applied in parts, and still counts as one upsert. Each upsert rewrites just the event
+    days that it touches. `through` is the last commit day to apply.
     """
-    table = Store(history.sparkSession, target).create(_increments(history).schema, ["event_date"])
-    if (applied := table.marks.get(_COMMIT_DAY)) is not None:
-        history = history.where(F.col("committed_at") >= _end_of(date.fromordinal(applied)))
+    no_rows = _increments(history).drop("last_commit")
+    table = Store(history.sparkSession, target).create(no_rows.schema, ["event_date"])
+    if (applied := table.marks.get(_COMMITS)) is not None:
+        history = history.where(F.col("committed_at") > F.timestamp_micros(F.lit(applied)))
     if through:
         history = history.where(F.col("committed_at") < _end_of(through))
 
     increments = materialize(_increments(history), partition_by="updated_on")
     touched = F.collect_set(F.col("event_date").cast("string"))
-    for commit_day, event_days in sorted(increments.groupBy("updated_on").agg(touched).collect()):
-        folders = table.folders(set(event_days))
-        both = table.read(folders).unionByName(increments.where(F.col("updated_on") == commit_day))
-        table.replace(folders, _add_up(both), Step(_COMMIT_DAY, commit_day.toordinal()))
+    days = increments.groupBy("updated_on").agg(F.max("last_commit"), touched)
+    for commit_day, last_commit, event_days in bounded_list(days.select(F.struct("*"))):
+        pieces = table.pieces(event_days)
+        added = increments.where(F.col("updated_on") == commit_day).drop("last_commit")
+        totals = _add_up(table.read(pieces).unionByName(added))
+        table.replace(pieces, totals, Step(_COMMITS, last_commit))
+    discard(increments)
     return table
 
 
@@ -67,20 +78,26 @@ def _end_of(day: date) -> Column:
 
 def _increments(history: DataFrame) -> DataFrame:
     """What each commit day adds to each agent's totals for each event day."""
-    dated = history.withColumn("updated_on", utc_date("committed_at"))
-    return agent_day_totals(dated, "updated_on").select(
+    days = {"event_date": utc_date("event_timestamp"), "updated_on": utc_date("committed_at")}
+    by_day = history.withColumns(days).groupBy(*days, "agent_id")
+    last_commit = F.unix_micros(F.max("committed_at")).alias("last_commit")
+    return by_day.agg(*event_metrics(), last_commit).select(
         "event_date",
         "agent_id",
         *METRICS,
         F.col("updated_on").alias("inserted_on"),
         "updated_on",
         F.lit(1).cast("long").alias("upsert_count"),
+        "last_commit",
     )
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
+    """One row from an agent's stored day and its increment, either of which may be absent."""
+    is_new_day = F.max("updated_on") > F.min("updated_on")
     return totals.groupBy("event_date", "agent_id").agg(
-        *sums(*METRICS, "upsert_count"),
+        *sums(*METRICS),
+        (F.max("upsert_count") + is_new_day.cast("long")).alias("upsert_count"),
         F.min("inserted_on").alias("inserted_on"),
         F.max("updated_on").alias("updated_on"),
     )

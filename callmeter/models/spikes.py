@@ -11,6 +11,7 @@ for the platform. The last two tests matter on large data, where any excess is b
 from functools import reduce
 from itertools import combinations
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,12 +24,6 @@ from callmeter.session import materialize
 SEGMENT_FIELDS = ("model", "tool", "agent_id")
 EXPLANATIONS = 3
 
-# Beyond chance: this many standard deviations. Steep: this multiple of the segment's expected
-# failures. Material: an excess of this share of the failures expected on the whole platform.
-MIN_SIGMAS = 5
-MIN_RISE = 1.5
-MIN_SHARE = 0.1
-
 # A rate is drawn toward the wider one as if this many failures had been seen at the wider rate.
 PRIOR_FAILURES = 5
 
@@ -39,7 +34,22 @@ _COUNTS = ("event_count", "failures", "expected_failures")
 _SPIKE = ("spike_start", "spike_end", "platform_expected")
 
 
-def explain_error_spikes(events: DataFrame, explanations: int = EXPLANATIONS) -> DataFrame:
+class Thresholds(NamedTuple):
+    """When a segment stands out.
+
+    Its failures must be `sigmas` standard deviations above those expected and `rise` times as many,
+    and their excess a `share` of those expected on the whole platform. With a share of 0, even one
+    ordinary agent of a large platform can be named.
+    """
+
+    sigmas: float = 5
+    rise: float = 1.5
+    share: float = 0.1
+
+
+def explain_error_spikes(
+    events: DataFrame, explanations: int = EXPLANATIONS, least: Thresholds = Thresholds()
+) -> DataFrame:
     """For each run of hours in which some segment stands out, its best explanations in order.
 
     `segment` names the fields that an explanation fixes, or is 'all'; the other fields are null.
@@ -47,10 +57,10 @@ def explain_error_spikes(events: DataFrame, explanations: int = EXPLANATIONS) ->
     before the next is sought, so no failure is explained twice.
     """
     cells = _with_expectation(events)
-    unexplained = materialize(cells.join(materialize(_spike_hours(cells)), "hour"))
+    unexplained = materialize(cells.join(materialize(_spike_hours(cells, least)), "hour"))
     found = []
     for place in range(1, explanations + 1):
-        best = materialize(_best_segments(unexplained))
+        best = materialize(_best_segments(unexplained, least))
         found.append(best.withColumn("row_no", F.lit(place)))
         unexplained = _outside(unexplained, best)
 
@@ -92,12 +102,12 @@ def _surprise() -> Column:
     return F.when(seen > expected, ratio).otherwise(0.0)
 
 
-def _stands_out() -> Column:
+def _stands_out(least: Thresholds) -> Column:
     seen, expected = F.col("failures"), F.col("expected_failures")
     return (
-        (_surprise() > MIN_SIGMAS**2 / 2)
-        & (seen > MIN_RISE * expected)
-        & (seen - expected > MIN_SHARE * F.col("platform_expected"))
+        (_surprise() > least.sigmas**2 / 2)
+        & (seen > least.rise * expected)
+        & (seen - expected > least.share * F.col("platform_expected"))
     )
 
 
@@ -110,14 +120,14 @@ def _segments(cells: DataFrame, within: tuple[str, ...], most_fields: int) -> Da
     return by_segment.agg(F.array_compact(fixed).alias("fields"), *sums(*_COUNTS))
 
 
-def _spike_hours(cells: DataFrame) -> DataFrame:
+def _spike_hours(cells: DataFrame, least: Thresholds) -> DataFrame:
     """Each hour in which a model, a tool, an agent or all calls stand out, with its spike."""
     platform = cells.groupBy("hour").agg(F.sum("expected_failures").alias("platform_expected"))
     hour, spike = F.col("hour"), Window.partitionBy("run")
     return (
         _segments(cells, ("hour",), most_fields=1)
         .join(platform, "hour")
-        .where(_stands_out())
+        .where(_stands_out(least))
         .select(platform.columns)
         .distinct()
         .withColumn("run", hour - F.row_number().over(Window.orderBy(hour)))
@@ -130,7 +140,7 @@ def _spike_hours(cells: DataFrame) -> DataFrame:
     )
 
 
-def _best_segments(cells: DataFrame) -> DataFrame:
+def _best_segments(cells: DataFrame, least: Thresholds) -> DataFrame:
     """Each spike's most surprising segment, if any stands out."""
     merit = _surprise() - FIELD_PENALTY * F.size("fields")
     ranking = Window.partitionBy("spike_start").orderBy(
@@ -138,7 +148,7 @@ def _best_segments(cells: DataFrame) -> DataFrame:
     )
     return (
         _segments(cells, _SPIKE, most_fields=len(SEGMENT_FIELDS))
-        .where(_stands_out())
+        .where(_stands_out(least))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") == 1)
         .drop("place")

@@ -27,6 +27,9 @@ def trailing_window(
     rollup: DataFrame, as_of: datetime, lookback: timedelta = REPORT_LOOKBACK
 ) -> DataFrame:
     """The cells of a trailing window. It has no upper bound, so future-dated events count."""
+    if "event_hour" in rollup.columns:
+        first_hour = window_start(as_of, lookback).replace(minute=0)
+        rollup = rollup.where(F.col("event_hour") >= instant(first_hour))
     return rollup.where(in_window(as_of, lookback))
 
 

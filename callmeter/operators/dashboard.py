@@ -2,12 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmeter.functions.display import number_text, percent, round_half_up
 from callmeter.functions.measures import (
     ERROR_THRESHOLD_PCT,
+    WIDE,
+    cell_mean,
     is_failure,
     mean_of_cell_means,
     or_zero,
@@ -28,14 +30,35 @@ def kpis(rollup: DataFrame, as_of: datetime) -> DataFrame:
     the day's errors by the hour's events, so it can exceed 100; `error_rate_24h_pct` compares like
     with like. `avg_latency_ms` gives each model the same weight.
     """
+    failures = sum_where(is_failure(), "event_count")
+    return _headline(rollup, as_of, failures, mean_of_cell_means())
+
+
+def minute_summaries(rollup: DataFrame) -> DataFrame:
+    """All that the headline figures need of a rollup, in one row per minute and model."""
+    return rollup.groupBy("minute_ts", "model").agg(
+        F.sum("event_count").alias("event_count"),
+        sum_where(is_failure(), "event_count").alias("failures"),
+        F.count("*").alias("cells"),
+        F.sum(cell_mean().cast(WIDE)).alias("sum_of_cell_means"),
+    )
+
+
+def kpis_of_summaries(summaries: DataFrame, as_of: datetime) -> DataFrame:
+    """The same figures as `kpis`, from the rollup's `minute_summaries`."""
+    latency = F.sum("sum_of_cell_means").cast("double") / F.sum("cells")
+    return _headline(summaries, as_of, F.sum("failures"), latency)
+
+
+def _headline(rows: DataFrame, as_of: datetime, failures: Column, latency: Column) -> DataFrame:
     models = (
-        trailing_window(rollup, as_of)
+        trailing_window(rows, as_of)
         .groupBy("model")
         .agg(
             F.sum("event_count").alias("day_events"),
             sum_where(in_window(as_of, TRAFFIC_LOOKBACK), "event_count").alias("hour_events"),
-            sum_where(is_failure(), "event_count").alias("errors"),
-            mean_of_cell_means().alias("latency"),
+            failures.alias("errors"),
+            latency.alias("latency"),
         )
     )
     hour_events, errors = or_zero(F.sum("hour_events")), or_zero(F.sum("errors"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,10 @@ def join_on(
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many times, or never if that is not positive. No array gets longer than 2**16."""
+    rounds = F.explode(F.sequence(times, F.lit(1), F.lit(-(2**16)))).alias("_left")
+    copies = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(2**16)))).alias("_copy")
+    return rows.where(times > 0).select("*", rounds).select("*", copies).drop("_left", "_copy")

@@ -9,16 +9,26 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callmeter.functions.measures import (
     METRICS,
     TOTALS,
+    WIDE,
     event_metrics,
     mean_of_cell_means,
     mean_over_events,
     sums,
 )
-from callmeter.functions.utc import HOUR, MINUTE, floor_time, instant, minute_of_hour, window_start
+from callmeter.functions.utc import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    floor_time,
+    instant,
+    minute_of_hour,
+    window_start,
+)
 from callmeter.schema import DIMENSIONS
 
 COARSE_DIMENSIONS = ("model", "tool", "status")
@@ -30,6 +40,9 @@ DIMENSION_SETS = {
     "all_six": DIMENSIONS,
 }
 
+# The metadata of `minute_ts` that records the grain.
+_GRAIN = "grain_seconds"
+
 # How the figures of one cell combine. Every other column of a rollup identifies the cell.
 _MERGE_RULES = {**dict.fromkeys(METRICS, F.sum), "partial_count": F.sum, "last_committed_at": F.max}
 
@@ -41,17 +54,36 @@ def as_partials(
 
     Reports that only add up metrics give the same answer from these as from merged cells.
     """
+    types = dict(events.dtypes)
     return events.select(
-        floor_time("event_timestamp", grain).alias("minute_ts"),
+        floor_time("event_timestamp", grain).alias("minute_ts", metadata={_GRAIN: grain / SECOND}),
         *dimensions,
         F.lit(1).cast("long").alias("event_count"),
-        *(F.col(field).cast("long").alias(total) for total, field in TOTALS.items()),
+        *(
+            F.col(field).cast(WIDE if types[field] == WIDE else "long").alias(total)
+            for total, field in TOTALS.items()
+        ),
     )
 
 
+def widened(events: DataFrame) -> DataFrame:
+    """Events whose rollup keeps exact latency totals even beyond 64 bits, and so never fails."""
+    return events.withColumn("latency_ms", F.col("latency_ms").cast(WIDE))
+
+
+def grain_of(cells: StructType) -> timedelta:
+    """The grain that a rollup was made with."""
+    return cells["minute_ts"].metadata.get(_GRAIN, MINUTE / SECOND) * SECOND
+
+
+def cell_keys(rollup: DataFrame) -> list[str]:
+    """The columns that identify a cell."""
+    return [name for name in rollup.columns if name not in _MERGE_RULES]
+
+
 def merge_partials(partials: DataFrame) -> DataFrame:
     """One row per cell from rollup rows that may repeat a cell, in any order or grouping."""
-    keys = [name for name in partials.columns if name not in _MERGE_RULES]
+    keys = cell_keys(partials)
     figures = [name for name in partials.columns if name in _MERGE_RULES]
     return partials.groupBy(*keys).agg(*(_MERGE_RULES[name](name).alias(name) for name in figures))
 

@@ -1,44 +1,32 @@
 """Spans of time: for working through a table in order, and for reading only parts of it."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmeter.functions.utc import DAY, EPOCH, period_number, period_start
+from callmeter.functions.utc import EPOCH, period_start
 
 _MAX_RANGES = 16
 
 
-class Span(NamedTuple):
-    """The time after one moment up to and including another, in epoch microseconds.
-
-    None leaves that end open.
-    """
-
-    after: int | None
-    through: int | None
-
-    def holds(self, time_column: str) -> Column:
-        """Whether a row's time lies in the span, as a filter that reaches the scan."""
-        inside, time = F.lit(True), F.col(time_column)
-        if self.after is not None:
-            inside &= time > F.timestamp_micros(F.lit(self.after))
-        if self.through is not None:
-            inside &= time <= F.timestamp_micros(F.lit(self.through))
-        return inside
+def equal_cuts(rows: DataFrame, value: Column, count: int) -> list[int]:
+    """Values that cut the rows into `count` about equal ranges. Ties can leave some empty."""
+    if fractions := [part / count for part in range(1, count)]:
+        return rows.agg(F.percentile_approx(value, fractions, 50 * count)).first()[0] or []
+    return []
 
 
-def equal_spans(rows: DataFrame, time_column: str, count: int) -> list[Span]:
-    """Spans that cover all time and hold about equally many rows. Ties can leave some empty."""
-    cuts = None
-    if fractions := [part / count for part in range(1, count)]:
-        quantiles = F.percentile_approx(F.unix_micros(time_column), fractions, 50 * count)
-        (cuts,) = rows.agg(quantiles).first()
-    return [Span(*ends) for ends in pairwise([None, *(cuts or []), None])]
+def range_number(value: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """How many of the ascending cuts are below the value, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    lower = range_number(value, cuts[:middle], first)
+    upper = range_number(value, cuts[middle + 1 :], first + middle + 1)
+    return F.when(value <= cuts[middle], lower).otherwise(upper)
 
 
 def covering_ranges(periods: Collection[int]) -> list[tuple[int, int]]:
@@ -63,12 +51,6 @@ def time_ranges(periods: Collection[int], length: timedelta) -> list[tuple[Colum
     return [tuple(period_start(F.lit(edge), length) for edge in edges) for edges in ranges]
 
 
-def day_ranges(rows: DataFrame, time: Column | str) -> list[tuple[Column, Column]]:
-    """A few half-open ranges of timestamps that cover the days on which the rows fall."""
-    days = rows.select(period_number(time, DAY)).distinct().collect()
-    return time_ranges([day for (day,) in days], DAY)
-
-
 def in_ranges(column: str, ranges: Iterable[tuple[Column, Column]]) -> Column:
     """Whether a column lies in any half-open range, in a form that Parquet scans can skip by."""
     inside = F.lit(False)

@@ -34,8 +34,13 @@ def is_valid(records: DataFrame, schema: EventSchema = FIRST_SCHEMA) -> Column:
     return F.coalesce(*map(_problem, _checked_fields(records, schema))).isNull()
 
 
-def rejected_records(records: DataFrame, schema: EventSchema = FIRST_SCHEMA) -> DataFrame:
-    """The invalid records, unchanged, each with an array of its `problems`."""
+def with_problems(records: DataFrame, schema: EventSchema = FIRST_SCHEMA) -> DataFrame:
+    """All records, unchanged, with an array of their `problems` that is null for the valid ones."""
+    problems = F.when(~is_valid(records, schema), _problems(records, schema))
+    return records.withColumn("problems", problems)
+
+
+def _problems(records: DataFrame, schema: EventSchema) -> Column:
     checks = (
         F.struct(
             F.lit(field.name).alias("field_name"),
@@ -44,10 +49,10 @@ def rejected_records(records: DataFrame, schema: EventSchema = FIRST_SCHEMA) ->
         )
         for field in _checked_fields(records, schema)
     )
-    problems = F.filter(F.array(*checks), lambda check: check["problem"].isNotNull())
-    return records.where(~is_valid(records, schema)).withColumn("problems", problems)
+    return F.filter(F.array(*checks), lambda check: check["problem"].isNotNull())
 
 
 def field_problems(records: DataFrame, schema: EventSchema = FIRST_SCHEMA) -> DataFrame:
     """One row per faulty field: 'missing', 'not_integer', 'out_of_range' or 'wrong_type'."""
-    return rejected_records(records, schema).select("record_id", F.inline_outer("problems"))
+    invalid = records.where(~is_valid(records, schema))
+    return invalid.select("record_id", F.inline_outer(_problems(records, schema)))

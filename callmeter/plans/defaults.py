@@ -12,6 +12,10 @@ EARLIER_VERSION = datetime(2024, 1, 1, 12, tzinfo=UTC)
 # What separates expired from kept loads, training from scoring, and known from new schemas.
 CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
+# When a rollup starts that must learn of later schemas, and when a lost checkpoint is replaced.
+ROLLOUT_START = datetime(2024, 1, 2, tzinfo=UTC)
+REJOINED_AT = datetime(2024, 1, 3, tzinfo=UTC)
+
 # The range of the history that a scan reads.
 SCAN_START = datetime(2023, 12, 31, 18, tzinfo=UTC)
 SCAN_END = datetime(2024, 1, 2, 6, tzinfo=UTC)

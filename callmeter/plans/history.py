@@ -1,5 +1,6 @@
 """Storing, reading and maintaining the history table."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +9,23 @@ from pyspark.sql.types import DoubleType, StringType
 
 from callmeter.functions.measures import event_instant, event_metrics
 from callmeter.functions.utc import utc_date
-from callmeter.jobs.history_upkeep import TARGET_FILE_BYTES, compact
+from callmeter.jobs.history_upkeep import TARGET_FILE_BYTES, backfill_columns, compact, expire
 from callmeter.jobs.recovery import merge_topic
 from callmeter.operators import history
 from callmeter.operators.history import EVENT_COLUMNS
-from callmeter.operators.spans import equal_spans
+from callmeter.operators.messages import with_fields
+from callmeter.operators.spans import equal_cuts, range_number
 from callmeter.plans.defaults import AGENT, CUTOFF, EARLIER_VERSION, SCAN_END, SCAN_START
 from callmeter.plans.inputs import read_topic_events, topic_schemas
 from callmeter.plans.shared_sql import READABLE, TEN_FIELDS
 from callmeter.schema import EVENT_FIELDS, columns
-from callmeter.session import work_folder
+from callmeter.session import materialize, work_folder
+from callmeter.sources.catalog_history import CatalogHistory
 from callmeter.sources.history_table import HistoryTable
 from callmeter.sources.tables import read_events, read_table
 
+_ADDED = columns(user_id=StringType(), cost_usd=DoubleType())
+
 
 def _new_table(spark: SparkSession) -> HistoryTable:
     return HistoryTable(spark, work_folder(spark, "history")).declare()
@@ -118,9 +123,10 @@ def compact_events(
 ) -> DataFrame:
     """Load the events in three appends, compact the days they share and report on each day."""
     events, table = read_events(spark, data_dir), _new_table(spark)
-    for span in equal_spans(events, "committed_at", 3):
-        table.bulk_load(events.where(span.holds("committed_at")))
-    files_before = _files_per_day(table, "files_before")
+    third = range_number(F.col("batch_id"), equal_cuts(events, F.col("batch_id"), 3))
+    for number in range(3):
+        table.bulk_load(events.where(third == number))
+    files_before = materialize(_files_per_day(table, "files_before"))
     compact(table, file_bytes)
     return (
         table.read()
@@ -132,10 +138,10 @@ def compact_events(
 
 
 def expire_history(spark: SparkSession, data_dir: str, older_than: datetime = CUTOFF) -> DataFrame:
-    """Store the history without its versions from before a cutoff, and list the versions left."""
-    events = read_events(spark, data_dir)
-    restamped = history.restamp(events, history.restamps(events, older_than))
-    return history.versions(_new_table(spark).bulk_load(restamped).read())
+    """Store the history, expire its versions from before a cutoff, and list the versions left."""
+    table = _new_table(spark).bulk_load(read_events(spark, data_dir))
+    expire(table, older_than)
+    return history.versions(table.read())
 
 
 EXPIRE_HISTORY_SQL = f"""
@@ -154,12 +160,12 @@ FROM grown"""
 
 
 def add_history_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen a stored history by `user_id` and `cost_usd`, append the topic and read it all back."""
-    added = columns(user_id=StringType(), cost_usd=DoubleType())
-    table = _new_table(spark).bulk_load(read_events(spark, data_dir))
-    table.add_columns(added)
-    table.append_load(read_topic_events(spark, data_dir))
-    return table.read().select(*EVENT_FIELDS, *added.names)
+    """Widen a catalog table by `user_id` and `cost_usd`, append the topic and read it all back."""
+    events, name = read_events(spark, data_dir), f"default.agent_events_{uuid.uuid4().hex}"
+    table = CatalogHistory(spark, name).declare(work_folder(spark, "history")).bulk_load(events)
+    table.add_columns(_ADDED)
+    table.append_load(read_topic_events(spark, data_dir), table.next_load())
+    return table.read().select(*EVENT_FIELDS, *_ADDED.names)
 
 
 ADD_HISTORY_COLUMNS_SQL = f"""{READABLE}
@@ -167,6 +173,26 @@ SELECT {TEN_FIELDS}, user_id, cost_usd FROM topic_events
 UNION ALL SELECT {TEN_FIELDS}, NULL, NULL FROM agent_events"""
 
 
+def backfill_history_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill `user_id` and `cost_usd` of the stored rows from the topic, and read them all back."""
+    table = _new_table(spark)
+    table.add_columns(_ADDED)
+    table.bulk_load(read_events(spark, data_dir))
+    types = {column.name: column.dataType.simpleString() for column in _ADDED}
+    backfill_columns(table, with_fields(read_topic_events(spark, data_dir), **types), _ADDED.names)
+    return table.read().select(*EVENT_FIELDS, *_ADDED.names)
+
+
+BACKFILL_HISTORY_COLUMNS_SQL = f"""{READABLE},
+latest AS (
+    SELECT ({TEN_FIELDS}) AS sent,
+           arg_max(user_id, (msg_timestamp, msg_partition, msg_offset)) AS user_id,
+           arg_max(cost_usd, (msg_timestamp, msg_partition, msg_offset)) AS cost_usd
+    FROM topic_events GROUP BY sent)
+SELECT {TEN_FIELDS}, user_id, cost_usd
+FROM agent_events LEFT JOIN latest ON sent IS NOT DISTINCT FROM ({TEN_FIELDS})"""
+
+
 def merge_topic_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the topic's events that a stored history lacks; report per day and agent."""
     table = _new_table(spark).bulk_load(read_events(spark, data_dir))

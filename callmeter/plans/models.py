@@ -12,7 +12,7 @@ from callmeter.models import calls, forecast, outliers, profiles, spikes
 from callmeter.plans.defaults import CUTOFF
 from callmeter.session import materialize, work_folder
 from callmeter.sources.serving import export_json, replace_table
-from callmeter.sources.tables import read_events
+from callmeter.sources.tables import read_events, read_table
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +92,17 @@ FROM calls JOIN baselines
 WHERE NOT early AND deviation_ms > 0 AND latency_ms > median_ms + 6 * deviation_ms"""
 
 
-def explain_error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_error_spikes(
+    spark: SparkSession, data_dir: str, min_share: float = spikes.Thresholds().share
+) -> DataFrame:
     """Unusual rises in failures, each with the models, tools and agents that best explain it."""
-    return spikes.explain_error_spikes(read_events(spark, data_dir))
+    least = spikes.Thresholds(share=min_share)
+    return spikes.explain_error_spikes(read_events(spark, data_dir), least=least)
+
+
+def explain_incidents(
+    spark: SparkSession, data_dir: str, explanations: int = 5, min_share: float = 0.0
+) -> DataFrame:
+    """The causes of the troubled days' incidents, down to single tools and agents."""
+    events = read_table(spark, data_dir, "incident_events")
+    return spikes.explain_error_spikes(events, explanations, spikes.Thresholds(share=min_share))

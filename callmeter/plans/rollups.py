@@ -2,18 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callmeter.functions.measures import METRICS, or_zero
+from callmeter.functions.measures import METRICS, exact_sums, or_zero
+from callmeter.functions.utc import HOUR, floor_time, period_number
 from callmeter.jobs.rollup_upkeep import rebuild_hours, upsert_daily_totals
 from callmeter.operators import history, rollup, sketches
 from callmeter.operators.percentiles import MEDIAN_AND_TAIL
 from callmeter.plans import shared_sql
 from callmeter.plans.defaults import EARLIER_VERSION
 from callmeter.plans.shared_sql import CELL_COUNT, EVENT_METRICS, SIX_DIMENSIONS
-from callmeter.session import work_folder
-from callmeter.sources.rollup_table import write_rollup
+from callmeter.schema import DIMENSIONS
+from callmeter.session import materialize, work_folder
+from callmeter.sources.rollup_table import RollupTable, write_rollup
 from callmeter.sources.serving import replace_table
 from callmeter.sources.tables import read_events
 
@@ -43,6 +45,37 @@ SELECT date_trunc('minute', event_timestamp) AS minute_ts, {SIX_DIMENSIONS}, {EV
 FROM agent_events GROUP BY ALL"""
 
 
+def consolidate_rollup(spark: SparkSession, data_dir: str, piece_hours: int = 6) -> DataFrame:
+    """Store the rollup in a piece per period of loads, merge each hour's, and compare the two."""
+    period = period_number("committed_at", piece_hours * HOUR).cast("string")
+    events = rollup.widened(read_events(spark, data_dir)).withColumn("piece", period)
+    pieces = rollup.roll_up(events, [*DIMENSIONS, "piece"])
+    table = RollupTable(spark, work_folder(spark, "rollup")).declare(pieces.drop("piece").schema)
+    table.add(pieces)
+
+    def stored_hours(when: str, *figures: Column) -> DataFrame:
+        hour = floor_time("minute_ts", HOUR).alias("event_hour")
+        by_hour = table.read(with_piece=True).groupBy(hour)
+        rows = F.count("*").alias(f"rows_{when}")
+        return by_hour.agg(F.count_distinct("piece").alias(f"pieces_{when}"), rows, *figures)
+
+    before = materialize(stored_hours("before"))
+    table.consolidate()
+    return before.join(stored_hours("after", *exact_sums(*METRICS)), "event_hour")
+
+
+CONSOLIDATE_ROLLUP_SQL = f"""
+SELECT date_trunc('hour', event_timestamp) AS event_hour, count(DISTINCT piece) AS pieces_before,
+       count(DISTINCT (piece, date_trunc('minute', event_timestamp), {SIX_DIMENSIONS}))
+           AS rows_before,
+       1::BIGINT AS pieces_after, {CELL_COUNT} AS rows_after, count(*) AS event_count,
+       try_cast(sum(latency_ms) AS BIGINT) AS total_latency_ms,
+       sum(input_tokens)::BIGINT AS total_input_tokens,
+       sum(output_tokens)::BIGINT AS total_output_tokens
+FROM (SELECT *, time_bucket(INTERVAL 6 HOUR, committed_at) AS piece FROM agent_events)
+GROUP BY event_hour"""
+
+
 def coarsen_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The minute rollup folded into hours by model, tool and status, and stored for reports."""
     hours = rollup.coarsen(rollup.roll_up(read_events(spark, data_dir)))
@@ -62,7 +95,8 @@ def rebuild_rollup_hours(
     events = read_events(spark, data_dir)
     stale = rollup.roll_up(history.as_of(events, stale_since))
     table = write_rollup(stale, work_folder(spark, "rollup"))
-    before = table.cells().groupBy("event_hour").agg(F.sum("event_count").alias("events_before"))
+    by_hour = table.cells().groupBy("event_hour")
+    before = materialize(by_hour.agg(F.sum("event_count").alias("events_before")))
     rebuild_hours(table, events, loaded_after=stale_since)
 
     action = (

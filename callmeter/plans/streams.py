@@ -1,20 +1,24 @@
 """The streaming jobs, run to the end of the tables in a data folder.
 
-Some read a table in place. The others have it replayed in `spans` deliveries in time order, and
-are stopped after each and restarted from their checkpoint.
+Most read a table in place. Those that need an order, or a stop in the middle, have its unchanged
+rows replayed in `spans` deliveries, and are restarted from their checkpoint after each.
 """
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from callmeter.functions import framing
+from callmeter.functions.measures import is_failure, sum_where, sums
+from callmeter.functions.utc import HOUR, floor_time, instant
 from callmeter.jobs import end_to_end
+from callmeter.jobs.publish import delivery_log
 from callmeter.operators.history import agent_day_totals
-from callmeter.operators.messages import decode, readable
 from callmeter.operators.rollup import coarsen
 from callmeter.plans import shared_sql
-from callmeter.plans.defaults import REPLAY_SPANS, TOPIC_AS_OF
-from callmeter.plans.inputs import topic_schemas
+from callmeter.plans.defaults import REJOINED_AT, REPLAY_SPANS, ROLLOUT_START, TOPIC_AS_OF
 from callmeter.plans.shared_sql import (
     CELL_COUNT,
     EVENT_METRICS,
@@ -23,11 +27,14 @@ from callmeter.plans.shared_sql import (
     RECORD_PROBLEMS,
     TEN_FIELDS,
 )
-from callmeter.session import work_folder
+from callmeter.schema import DIMENSIONS, EVENT_FIELDS
+from callmeter.session import bounded_list, work_folder
 from callmeter.sources.history_table import HistoryTable
 from callmeter.sources.rollup_table import RollupTable
+from callmeter.sources.serving import replace_table
 from callmeter.sources.store import Store
-from callmeter.sources.tables import read_events, read_table, table_path
+from callmeter.sources.tables import SCHEMAS, read_events, read_table, table_path
+from callmeter.sources.topic import MAX_BATCH_BYTES, Inbox, read_file_stream
 from callmeter.streaming import (
     agent_state,
     api_latency,
@@ -37,7 +44,7 @@ from callmeter.streaming import (
     sessions,
     windows,
 )
-from callmeter.streaming.replay import Replay, deliveries
+from callmeter.streaming.replay import Replay, deliveries, deliveries_at
 from callmeter.streaming.runner import DRAIN, finish
 
 
@@ -46,8 +53,17 @@ def _paths(spark: SparkSession, *names: str) -> list[str]:
     return [f"{folder}/{name}" for name in names]
 
 
-def _replay(rows: DataFrame, time_column: str) -> Replay:
-    return Replay(rows, time_column, work_folder(rows.sparkSession, "replay"))
+def _in_place(spark: SparkSession, data_dir: str, name: str = "agent_events") -> DataFrame:
+    path = table_path(data_dir, name)
+    return read_file_stream(spark, path, SCHEMAS[name], maxBytesPerTrigger=MAX_BATCH_BYTES)
+
+
+def _registry(data_dir: str) -> str:
+    return table_path(data_dir, "schema_versions")
+
+
+def _replay(rows: DataFrame, order: str) -> Replay:
+    return Replay(rows, order, work_folder(rows.sparkSession, "replay"))
 
 
 def _replay_topic(spark: SparkSession, data_dir: str) -> Replay:
@@ -78,10 +94,86 @@ SELECT event_timestamp::DATE AS event_date, agent_id, {EVENT_METRICS}
 FROM topic_events GROUP BY ALL"""
 
 
+def rejoin_history_ingest(
+    spark: SparkSession, data_dir: str, rejoined_at: datetime = REJOINED_AT
+) -> DataFrame:
+    """Rejoin the topic after a lost checkpoint and stream on; give every row with its origin."""
+    paths = _paths(spark, "history", "quarantine", "checkpoint")
+    table = HistoryTable(spark, paths[0]).declare().bulk_load(read_events(spark, data_dir))
+    messages = read_table(spark, data_dir, "topic_messages")
+    topic = Inbox(spark, work_folder(spark, "topic"))
+    earlier = messages.where(F.col("msg_timestamp") < instant(rejoined_at))
+    heads = earlier.groupBy("msg_partition").agg(F.max("msg_offset").alias("head"))
+    ends = bounded_list(heads.select(F.struct("*").alias("end")))
+    end = F.create_map(*(F.lit(value) for pair in ends or [(0, None)] for value in pair))
+    turn = F.when(F.col("msg_offset") <= end[F.col("msg_partition")], 0).otherwise(1)
+    arrivals = topic.deliver_in_turns(messages, turn, turns=2)
+
+    origin = F.when(F.col("batch_id") <= table.last_load, "stored")
+    next(arrivals)
+    ingest.rejoin_history(spark, topic.path, *paths)
+    origin = origin.when(F.col("batch_id") <= table.last_load, "recovered").otherwise("streamed")
+    for _ in arrivals:
+        finish(ingest.ingest_history(spark, topic.path, *paths, DRAIN))
+    return table.read().select(*EVENT_FIELDS, origin.alias("origin"))
+
+
+REJOIN_HISTORY_INGEST_SQL = f"""{READABLE_AS_FIRST_VERSION},
+heads AS (
+    SELECT msg_partition, max(msg_offset) AS head FROM topic_messages
+    WHERE msg_timestamp < TIMESTAMPTZ '{REJOINED_AT}' GROUP BY msg_partition),
+sent AS (
+    SELECT {TEN_FIELDS}, coalesce(msg_offset <= head, false) AS in_backlog
+    FROM topic_events LEFT JOIN heads USING (msg_partition))
+SELECT {TEN_FIELDS}, 'stored' AS origin FROM agent_events
+UNION ALL SELECT {TEN_FIELDS}, 'streamed' FROM sent WHERE NOT in_backlog
+UNION ALL SELECT *, 'recovered' FROM (
+    SELECT {TEN_FIELDS} FROM sent WHERE in_backlog
+    EXCEPT ALL SELECT {TEN_FIELDS} FROM agent_events)"""
+
+
+def ingest_catalog_table(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Stream the topic into a new catalog table; report on it by plain SQL in another session."""
+    name = name or f"default.agent_events_{uuid.uuid4().hex}"
+    location, *paths = _paths(spark, "history", "quarantine", "checkpoint")
+    topic = table_path(data_dir, "topic_messages")
+    finish(ingest.ingest_catalog_table(spark, topic, name, *paths, DRAIN, location))
+    return spark.newSession().sql(
+        """
+        SELECT event_date, agent_id, model, count(*) AS event_count,
+               count_if(status <> 'success') AS error_count, max(event_timestamp) AS last_event_at,
+               max(latency_ms) AS max_latency_ms, sum(input_tokens) AS total_input_tokens,
+               sum(output_tokens) AS total_output_tokens
+        FROM IDENTIFIER(:name) GROUP BY event_date, agent_id, model""",
+        {"name": name},
+    )
+
+
+INGEST_CATALOG_TABLE_SQL = f"""{READABLE_AS_FIRST_VERSION}
+SELECT event_timestamp::DATE AS event_date, agent_id, model, count(*) AS event_count,
+       count(*) FILTER (status <> 'success') AS error_count, max(event_timestamp) AS last_event_at,
+       max(latency_ms) AS max_latency_ms, sum(input_tokens)::BIGINT AS total_input_tokens,
+       sum(output_tokens)::BIGINT AS total_output_tokens
+FROM topic_events GROUP BY ALL"""
+
+
+def stream_ordered_delivery(
+    spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS
+) -> DataFrame:
+    """Publish the waiting records as they arrive, with a restart; give the stored delivery log."""
+    log, topic, quarantine, checkpoint = _paths(spark, "log", "topic", "rejected", "checkpoint")
+    records = _replay(read_table(spark, data_dir, "producer_records"), "record_id")
+    for _ in deliveries([records], spans):
+        finish(
+            ingest.publish_continuously(spark, records.path, topic, quarantine, checkpoint, DRAIN)
+        )
+    return replace_table(delivery_log(spark, quarantine), log).read()
+
+
 def ingest_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole topic into a new minute rollup, and read the rollup back."""
     rollup, checkpoint = _paths(spark, "rollup", "checkpoint")
-    topic, schemas = table_path(data_dir, "topic_messages"), topic_schemas(spark, data_dir)
+    topic, schemas = table_path(data_dir, "topic_messages"), _registry(data_dir)
     finish(ingest.ingest_rollup(spark, topic, schemas, rollup, checkpoint, DRAIN))
     return RollupTable(spark, rollup).cells()
 
@@ -95,7 +187,7 @@ def resume_rollup_ingest(
 ) -> DataFrame:
     """Roll up the topic with a stop and a restart; give the stored rollup's totals per hour."""
     rollup, checkpoint = _paths(spark, "rollup", "checkpoint")
-    topic, schemas = _replay_topic(spark, data_dir), topic_schemas(spark, data_dir)
+    topic, schemas = _replay_topic(spark, data_dir), _registry(data_dir)
     for _ in deliveries([topic], spans):
         finish(ingest.ingest_rollup(spark, topic.path, schemas, rollup, checkpoint, DRAIN))
     table = RollupTable(spark, rollup)
@@ -109,10 +201,62 @@ SELECT date_trunc('hour', event_timestamp) AS event_hour, {CELL_COUNT} AS rollup
 FROM topic_events GROUP BY event_hour"""
 
 
+def follow_schema_rollout(
+    spark: SparkSession, data_dir: str, started_at: datetime = ROLLOUT_START
+) -> DataFrame:
+    """Roll up the topic while later schemas are registered; report per hour, model and schema."""
+    rollup, registered, checkpoint = _paths(spark, "rollup", "registry", "checkpoint")
+    topic, registry = _replay_topic(spark, data_dir), Inbox(spark, registered)
+    versions = read_table(spark, data_dir, "schema_versions")
+    known = F.col("registered_at") < instant(started_at)
+    first_uses = (
+        topic.rows.groupBy(framing.schema_id(F.col("msg_value")).alias("schema_id"))
+        .agg(F.min(topic.place).alias("first_use"))
+        .join(versions.where(~known), "schema_id", "left_semi")
+    )
+    rollouts = bounded_list(first_uses.select(F.struct("first_use", "schema_id").alias("rollout")))
+
+    registry.deliver(versions.where(known))
+    eagerly, dimensions = {"processingTime": "50 milliseconds"}, [*DIMENSIONS, "schema_id"]
+    query = ingest.ingest_rollup(
+        spark, topic.path, registry.path, rollup, checkpoint, eagerly, dimensions
+    )
+    try:
+        for span in deliveries_at([topic], [first_use - 1 for first_use, _ in rollouts]):
+            query.processAllAvailable()
+            if span < len(rollouts):
+                registry.deliver(versions.where(F.col("schema_id") == rollouts[span].schema_id))
+    finally:
+        query.stop()
+
+    table = RollupTable(spark, rollup)
+    skipped = F.lit(table.marks.get("skipped_messages", 0)).cast("long").alias("messages")
+    return (
+        table.read()
+        .groupBy(floor_time("minute_ts", HOUR).alias("event_hour"), "model", "schema_id")
+        .agg(
+            F.sum("event_count").alias("messages"),
+            sum_where(is_failure(), "event_count").alias("error_count"),
+            *sums("total_input_tokens", "total_output_tokens"),
+        )
+        .unionByName(spark.range(1).select(skipped), allowMissingColumns=True)
+    )
+
+
+FOLLOW_SCHEMA_ROLLOUT_SQL = f"""{READABLE}
+SELECT date_trunc('hour', event_timestamp) AS event_hour, model, schema_id, count(*) AS messages,
+       count(*) FILTER (status <> 'success') AS error_count,
+       sum(input_tokens)::BIGINT AS total_input_tokens,
+       sum(output_tokens)::BIGINT AS total_output_tokens
+FROM topic_events GROUP BY ALL
+UNION ALL BY NAME
+SELECT (SELECT count(*) FROM topic_messages) - (SELECT count(*) FROM topic_events) AS messages"""
+
+
 def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the topic into events and dead letters; give the dead letters with their reasons."""
     letters, events, checkpoint = _paths(spark, "dead-letters", "events", "checkpoint")
-    topic, schemas = table_path(data_dir, "topic_messages"), topic_schemas(spark, data_dir)
+    topic, schemas = table_path(data_dir, "topic_messages"), _registry(data_dir)
     finish(ingest.route_dead_letters(spark, topic, schemas, events, letters, checkpoint, DRAIN))
     return Store(spark, letters).read()
 
@@ -125,7 +269,7 @@ def stream_dashboard(
 ) -> DataFrame:
     """The dashboard's stored headline figures, kept current while the topic is rolled up."""
     figures, rollup, checkpoint = _paths(spark, "dashboard", "rollup", "checkpoint")
-    topic, schemas = table_path(data_dir, "topic_messages"), topic_schemas(spark, data_dir)
+    topic, schemas = table_path(data_dir, "topic_messages"), _registry(data_dir)
     finish(
         ingest.refresh_dashboard(spark, topic, schemas, rollup, figures, checkpoint, DRAIN, as_of)
     )
@@ -136,17 +280,12 @@ STREAM_DASHBOARD_SQL = f"""
 {READABLE}, {shared_sql.cells("topic_events")}, {shared_sql.kpis(TOPIC_AS_OF)}"""
 
 
-def stream_deduplicate_events(
-    spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS
-) -> DataFrame:
+def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's events with the producer's resends removed, however far apart they arrive."""
     events, checkpoint = _paths(spark, "distinct-events", "checkpoint")
-    topic, schemas = _replay_topic(spark, data_dir), topic_schemas(spark, data_dir)
-    for _ in deliveries([topic], spans):
-        finish(
-            deduplicate.deduplicate_events(spark, topic.path, schemas, events, checkpoint, DRAIN)
-        )
-    return Store(spark, events).read().drop("hour")
+    topic, schemas = table_path(data_dir, "topic_messages"), _registry(data_dir)
+    finish(deduplicate.deduplicate_events(spark, topic, schemas, events, checkpoint, DRAIN))
+    return Store(spark, events).read().select(*EVENT_FIELDS)
 
 
 STREAM_DEDUPLICATE_EVENTS_SQL = f"{READABLE} SELECT DISTINCT {TEN_FIELDS} FROM topic_events"
@@ -162,7 +301,7 @@ RUN_END_TO_END_SQL = f"""WITH {RECORD_PROBLEMS}
 SELECT model, count(*) AS history_events,
        epoch_ms(max(event_time::BIGINT))::TIMESTAMPTZ AS last_event_at, count(*) AS requests,
        count(*) FILTER (status <> 'success') AS error_count,
-       sum(latency_ms::BIGINT)::BIGINT AS total_latency_ms,
+       try_cast(sum(latency_ms::BIGINT) AS BIGINT) AS total_latency_ms,
        sum(input_tokens::BIGINT)::BIGINT AS total_input_tokens,
        sum(output_tokens::BIGINT)::BIGINT AS total_output_tokens
 FROM producer_records ANTI JOIN problems USING (record_id) GROUP BY model"""
@@ -174,8 +313,9 @@ def stream_bounded_rollup(
     """A live minute rollup with bounded state, of the events within ten minutes of their commit."""
     rollup, set_aside, checkpoint = _paths(spark, "bounded-rollup", "set-aside", "checkpoint")
     history = _replay(read_events(spark, data_dir), "committed_at")
+    paths, cores = (rollup, set_aside, checkpoint), spark.sparkContext.defaultParallelism
     for _ in deliveries([history], spans):
-        finish(*windows.bounded_rollup(history.stream(), rollup, set_aside, checkpoint, DRAIN))
+        finish(windows.bounded_rollup(history.stream(), *paths, DRAIN, state_partitions=cores))
     return RollupTable(spark, rollup).cells().drop("event_hour")
 
 
@@ -187,15 +327,10 @@ WHERE event_timestamp BETWEEN committed_at - INTERVAL 10 MINUTE
 GROUP BY ALL"""
 
 
-def stream_error_rate_alerts(
-    spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS
-) -> DataFrame:
+def stream_error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alerts: sliding hours in which more than 5% of a model's calls failed."""
     alerts, checkpoint = _paths(spark, "alerts", "checkpoint")
-    events = read_events(spark, data_dir).select(*windows.ALERT_INPUT, "committed_at")
-    history = _replay(events, "committed_at")
-    for _ in deliveries([history], spans):
-        finish(windows.error_rate_alerts(history.stream(), alerts, checkpoint, DRAIN))
+    finish(windows.error_rate_alerts(_in_place(spark, data_dir), alerts, checkpoint, DRAIN))
     return Store(spark, alerts).read().drop("window_date")
 
 
@@ -209,16 +344,11 @@ FROM (
 GROUP BY window_start, model HAVING failures * 20 > event_count"""
 
 
-def stream_agent_sessions(
-    spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS
-) -> DataFrame:
+def stream_agent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every agent's sessions of activity, kept up as events arrive."""
     table, checkpoint = _paths(spark, "sessions", "checkpoint")
-    events = read_events(spark, data_dir).select(*sessions.INPUT_COLUMNS, "committed_at")
-    history = _replay(events, "committed_at")
-    for _ in deliveries([history], spans):
-        finish(sessions.track_sessions(history.stream(), table, checkpoint, DRAIN))
-    return Store(spark, table).read().drop("end_date")
+    finish(sessions.track_sessions(_in_place(spark, data_dir), table, checkpoint, DRAIN))
+    return Store(spark, table).read().drop("bin")
 
 
 STREAM_AGENT_SESSIONS_SQL = """
@@ -236,14 +366,11 @@ SELECT agent_id, min(event_timestamp) AS started_at, max(event_timestamp) AS end
 FROM numbered GROUP BY agent_id, number"""
 
 
-def stream_agent_state(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
+def stream_agent_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's latest event and current run of failures, for spotting those in trouble."""
     states, checkpoint = _paths(spark, "agent-state", "checkpoint")
-    events = read_events(spark, data_dir).select(*agent_state.INPUT_COLUMNS, "committed_at")
-    history = _replay(events, "committed_at")
-    for _ in deliveries([history], spans):
-        finish(agent_state.track_state(history.stream(), states, checkpoint, DRAIN))
-    return Store(spark, states).read().drop("agent_bucket")
+    finish(agent_state.track_state(_in_place(spark, data_dir), states, checkpoint, DRAIN))
+    return agent_state.read_states(spark, states)
 
 
 STREAM_AGENT_STATE_SQL = """
@@ -260,11 +387,11 @@ GROUP BY agent_id, last_success_at"""
 def stream_load_delay(spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS) -> DataFrame:
     """For every message, when its event reached the history table, or that it is overdue."""
     verdicts, checkpoint = _paths(spark, "load-delays", "checkpoint")
-    topic, schemas = _replay_topic(spark, data_dir), topic_schemas(spark, data_dir)
+    topic, schemas = _replay_topic(spark, data_dir), _registry(data_dir)
     history = _replay(read_events(spark, data_dir), "committed_at")
     for _ in deliveries([topic, history], spans):
-        sent = readable(decode(topic.stream(), schemas))
-        finish(load_delay.watch_load_delay(sent, history.stream(), verdicts, checkpoint, DRAIN))
+        inputs = topic.stream(), schemas, history.stream()
+        finish(load_delay.watch_load_delay(*inputs, verdicts, checkpoint, DRAIN))
     return load_delay.read_load_delays(spark, verdicts)
 
 
@@ -279,13 +406,9 @@ LEFT JOIN (SELECT committed_at, ({TEN_FIELDS}) AS stored FROM agent_events)
 GROUP BY msg_partition, msg_offset, msg_timestamp"""
 
 
-def approx_api_latency_stream(
-    spark: SparkSession, data_dir: str, spans: int = REPLAY_SPANS
-) -> DataFrame:
+def approx_api_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live estimates of the services' p95 and p99 latency per hour."""
     hours, checkpoint = _paths(spark, "api-latency", "checkpoint")
-    requests = read_table(spark, data_dir, "api_requests").select(*api_latency.INPUT_COLUMNS)
-    log = _replay(requests, "requested_at")
-    for _ in deliveries([log], spans):
-        finish(api_latency.watch_api_latency(log.stream(), hours, checkpoint, DRAIN))
+    requests = _in_place(spark, data_dir, "api_requests")
+    finish(api_latency.watch_api_latency(requests, hours, checkpoint, DRAIN))
     return Store(spark, hours).read().drop("request_date", "latency_sketch")

@@ -59,9 +59,14 @@ FROM (SELECT *, if(octet_length(msg_value) >= 5, hex(msg_value), NULL) AS digits
       FROM topic_messages)"""
 
 
-def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic as the history ingest reads it: first-version records, whatever the header."""
+def decode_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The topic as the history ingest reads it: first-version records, whatever the header.
+
+    Messages without a valid record are left out, or with `strict` stop the query.
+    """
     decoded = messages.decode_as(read_table(spark, data_dir, "topic_messages"))
+    if strict:
+        messages.require_readable(decoded)
     return messages.readable(decoded).select(*MESSAGE_POSITION, *EVENT_FIELDS, "event_timestamp")
 
 
@@ -97,9 +102,9 @@ def replay_dead_letters(
     split = SplitTopic(spark, f"{output}/events", f"{output}/dead-letters")
     split.add(messages.decode(read_table(spark, data_dir, "topic_messages"), known))
 
-    first_pass = set(split.events.folders())
+    first_pass = set(split.events.pieces())
     retry_dead_letters(split, load_schemas(versions))
-    recovered = split.events.read(sorted(set(split.events.folders()) - first_pass))
+    recovered = split.events.read(sorted(set(split.events.pieces()) - first_pass))
     still_dead = split.letters.read()
     return (
         recovered.withColumn("recovered", F.lit(True))

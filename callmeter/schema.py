@@ -39,25 +39,15 @@ EVENT_FIELDS = tuple(EVENT.fieldNames())
 # First and last epoch millisecond of the UTC years 1 to 9999.
 EVENT_TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
-HISTORY = columns(
-    **{field.name: field.dataType for field in EVENT},
-    event_timestamp=TimestampType(),
-    batch_id=LongType(),
-    committed_at=TimestampType(),
+TIMED_EVENT = columns(
+    **{field.name: field.dataType for field in EVENT}, event_timestamp=TimestampType()
 )
 
+HISTORY = StructType([*TIMED_EVENT, *columns(batch_id=LongType(), committed_at=TimestampType())])
+
 # The event fields that, with the minute, identify a cell of the rollup.
 DIMENSIONS = ("agent_id", "task_id", "trace_id", "model", "tool", "status")
 
-MINUTE_ROLLUP = columns(
-    minute_ts=TimestampType(),
-    **dict.fromkeys(DIMENSIONS, StringType()),
-    event_count=LongType(),
-    total_latency_ms=LongType(),
-    total_input_tokens=LongType(),
-    total_output_tokens=LongType(),
-)
-
 HEADLINE_FIGURES = columns(
     total_events=LongType(),
     total_errors=LongType(),

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callmeter.sources.files import Directory
 
+MAX_COLLECTED = 1_000_000
+
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -64,6 +66,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def bounded_list(values: DataFrame) -> list:
+    """The values of a one-column summary, such as the hours of a batch. Too many are an error."""
+    # A plain limit would fetch the partitions in several rounds of jobs.
+    rows = values.orderBy(values[0]).limit(MAX_COLLECTED + 1).collect()
+    if len(rows) > MAX_COLLECTED:
+        raise ValueError(f"more than {MAX_COLLECTED} values of {values.columns[0]}")
+    return [value for (value,) in rows]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext

@@ -1,7 +1,9 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -10,8 +12,10 @@ class Directory:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        self._array_utils = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._to_paths = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").stringToPath
+        self._split = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").split
+        self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._fs.makeQualified(root).toString()
@@ -29,18 +33,33 @@ class Directory:
 
     def names(self, folder: str = "", prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with `prefix`; none if the folder is absent."""
-        if not self.exists(folder):
-            return []
-        # The paths are fetched as one text, "{a,b}", because each would cost several JVM calls.
         parent = self._at(folder)
-        paths = self._file_util.stat2Paths(self._fs.listStatus(parent))
-        listing = self._array_utils.toString(paths)[1:-1]
-        names = f",{listing}".split(f",{parent}/")[1:]
-        return sorted(name for name in names if name.startswith(prefix))
-
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._at(name))
+        try:
+            names = self._listing(parent, parent) if self._fs.exists(parent) else []
+        except Py4JJavaError:
+            if self._fs.exists(parent):
+                raise
+            names = []
+        return [name for name in names if name.startswith(prefix)]
+
+    def children(self, folder: str, subfolders: Sequence[str]) -> list[str]:
+        """What some subfolders of a folder hold, as sorted `subfolder/name`."""
+        joined = "\0".join(f"{self.path}/{folder}/{name}" for name in subfolders)
+        return self._listing(self._at(folder), self._to_paths(self._split(joined, "\0")))
+
+    def _listing(self, base, folders) -> list[str]:
+        # The paths are fetched as one text, "{a,b}", because each would cost several JVM calls.
+        listing = self._as_text(self._paths_of(self._fs.listStatus(folders)))[1:-1]
+        return sorted(f",{listing}".split(f",{base}/")[1:])
+
+    def read_text(self, name: str, absent: str | None = None) -> str:
+        """The content of a small UTF-8 file, or `absent`, if given, where there is no such file."""
+        try:
+            stream = self._fs.open(self._at(name))
+        except Py4JJavaError:
+            if absent is None or self.exists(name):
+                raise
+            return absent
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -58,10 +77,30 @@ class Directory:
 
     def rename(self, old: str, new: str) -> None:
         """Give a file or folder a name that must not be taken yet."""
-        self._fs.mkdirs(self._at(new).getParent())
-        if self.exists(new) or not self._fs.rename(self._at(old), self._at(new)):
+        target = self._at(new)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._at(old), target):
             raise FileExistsError(f"another writer has created {self.path}/{new}")
 
+    def move(self, old: str, new: str) -> None:
+        """Like `rename`, but content if another process has moved it already."""
+        try:
+            if self.exists(old):
+                self.rename(old, new)
+        except (FileExistsError, Py4JJavaError):
+            if self.exists(old):
+                raise
+
+    def move_contents(self, source: str, target: str = "", skip: str = "") -> None:
+        """Move what a folder holds into another, merging the subfolders that both have."""
+        present = set(self.names(target))
+        for name in self.names(source):
+            old, new = f"{source}/{name}", f"{target}/{name}"
+            if name in present:
+                self.move_contents(old, new)
+            elif name != skip:
+                self.move(old, new)
+
     def remove(self, name: str) -> None:
         """Delete a file or folder. Callers pass only names that they created in this run."""
         self._fs.delete(self._at(name), True)

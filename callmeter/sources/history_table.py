@@ -1,28 +1,20 @@
 """The history table: every event, laid out by day and agent bucket."""
 
-import heapq
 from datetime import UTC, datetime
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructType
 
 from callmeter.functions.measures import event_instant
 from callmeter.functions.utc import MICROSECOND, as_utc, instant, utc_date
 from callmeter.schema import HISTORY, columns
-from callmeter.sources.store import Step, Store, chunk_of
+from callmeter.sources.store import PIECE, Step, Store
 
 AGENT_BUCKETS = 32
 
-# A hot bucket is not cut into pieces of fewer rows than this.
-MIN_PIECE_ROWS = 50_000
-
-# Beyond this many, large buckets are the rule, and adaptive execution splits them all by size.
-_MAX_SALTED_BUCKETS = 32
-
 LAYOUT = columns(event_date=DateType(), agent_bucket=IntegerType())
-_FILE = columns(write=StringType(), length=LongType())
 
 
 def agent_bucket(agent_id: Column) -> Column:
@@ -37,12 +29,24 @@ def with_layout(events: DataFrame) -> DataFrame:
     )
 
 
+def as_load(events: DataFrame, batch_id: int, committed_at: datetime) -> DataFrame:
+    """Events as the history rows of one load."""
+    return events.withColumns(
+        {
+            "event_timestamp": event_instant(),
+            "batch_id": F.lit(batch_id).cast("long"),
+            "committed_at": instant(committed_at),
+        }
+    )
+
+
 class HistoryTable(Store):
     """Events stamped with the load that added them: `batch_id` and `committed_at`."""
 
     def declare(self) -> Self:
         """Create the table if it is absent. Stored rows and added columns are left alone."""
-        return self.create(StructType([*HISTORY, *LAYOUT]), partition_by=LAYOUT.names)
+        schema = StructType([*HISTORY, *LAYOUT])
+        return self.create(schema, partition_by=LAYOUT.names, sort_by=["agent_id", "event_time"])
 
     @property
     def last_load(self) -> int:
@@ -53,40 +57,19 @@ class HistoryTable(Store):
         self, events: DataFrame, step: Step | None = None, committed_at: datetime | None = None
     ) -> None:
         """Append events as the next load, committed now unless another time is given."""
-        stamps = {
-            "event_timestamp": event_instant(),
-            "batch_id": F.lit(self.last_load + 1).cast("long"),
-            "committed_at": instant(committed_at or datetime.now(UTC)),
-        }
-        self.bulk_load(events.withColumns(stamps), step)
+        self.bulk_load(as_load(events, self.last_load + 1, committed_at or datetime.now(UTC)), step)
 
     def bulk_load(self, history: DataFrame, step: Step | None = None) -> Self:
         """Append rows that already carry their load stamps, such as those of another table.
 
-        One agent can fill much of a load, and it has only one bucket a day. So the rows are counted
-        first, and a bucket with more than its share is salted to be written by several tasks.
+        They are computed once. One agent can fill much of a load and has only one bucket a day,
+        which adaptive execution then splits over several tasks.
         """
-        rows = with_layout(history)
-        bucket = F.unix_date("event_date") * AGENT_BUCKETS + F.col("agent_bucket")
-        counts = rows.groupBy(bucket).agg(F.count("*"), F.max("batch_id")).collect()
-        last_load = max([self.last_load, *(load for _, _, load in counts)])
-        salt = self._salt(bucket, {number: count for number, count, _ in counts})
-        spread = rows.withColumn("_salt", salt).hint("rebalance", *LAYOUT.names, "_salt")
-        self.append(spread, step, rebalance=False, last_load=last_load)
+        newest = F.greatest(F.max("batch_id"), F.lit(self.last_load)).alias("last_load")
+        seen = Observation()
+        self.append(with_layout(history).observe(seen, newest), step, marks=lambda: seen.get)
         return self
 
-    def _salt(self, bucket: Column, sizes: dict[int, int]) -> Column:
-        """Which piece of its bucket a row goes to. Going by input task also spreads equal rows."""
-        pieces_in_all = 4 * self.spark.sparkContext.defaultParallelism
-        share = max(sum(sizes.values()) // pieces_in_all, MIN_PIECE_ROWS)
-        hot = heapq.nlargest(_MAX_SALTED_BUCKETS, sizes, key=sizes.get)
-        pieces = [
-            F.when(bucket == number, sizes[number] // share)
-            for number in hot
-            if sizes[number] >= 2 * share
-        ]
-        return F.spark_partition_id() % F.coalesce(*pieces, F.lit(1))
-
     def scan(self, start: datetime, end: datetime, agent_id: str | None = None) -> DataFrame:
         """Events from `start` until just before `end`, of one agent or of all.
 
@@ -94,7 +77,7 @@ class HistoryTable(Store):
         """
         first_day = as_utc(start).date().isoformat()
         last_day = (as_utc(end) - MICROSECOND).date().isoformat()
-        days = [folder for folder in self.folders() if first_day <= chunk_of(folder) <= last_day]
+        days = self.pieces([day for day in self.chunks() if first_day <= day <= last_day])
         timestamp = F.col("event_timestamp")
         events = self.read(days).where((timestamp >= instant(start)) & (timestamp < instant(end)))
         if agent_id is None:
@@ -103,19 +86,19 @@ class HistoryTable(Store):
         in_bucket = F.col("agent_bucket") == agent_bucket(agent)
         return events.where(in_bucket & (F.col("agent_id") == agent))
 
-    def data_files(self, folders: list[str] | None = None) -> DataFrame:
-        """One row per data file: `folder`, `event_date`, `agent_bucket` and `file_bytes`.
+    def data_files(self) -> DataFrame:
+        """One row per data file: `piece`, `event_date`, `agent_bucket` and `file_bytes`.
 
         The sizes come from the file listing; no file is opened.
         """
         files = self._load(
             self.spark.read.format("binaryFile"),
-            self.folders() if folders is None else folders,
-            StructType([*_FILE, *LAYOUT]),
+            self.pieces(),
+            StructType([*columns(length=LongType()), PIECE, *LAYOUT]),
         )
         day = F.col("event_date").cast("string")
         return files.select(
-            F.format_string("write=%s/event_date=%s", "write", day).alias("folder"),
+            F.format_string("event_date=%s/piece=%s", day, "piece").alias("piece"),
             *(F.col(column.name).cast(column.dataType) for column in LAYOUT),
             F.col("length").alias("file_bytes"),
         )

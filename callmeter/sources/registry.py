@@ -1,6 +1,7 @@
 """The Avro schemas under which events are written, by schema id."""
 
 import json
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,4 +71,14 @@ def load_schemas(schema_versions: DataFrame) -> list[EventSchema]:
 
 def read_schemas(spark: SparkSession, path: str) -> list[EventSchema]:
     """The schemas of the `schema_versions` table at a path, oldest first."""
-    return load_schemas(spark.read.schema(SCHEMA_VERSION).parquet(path))
+    reader = spark.read.schema(SCHEMA_VERSION).option("recursiveFileLookup", True)
+    return load_schemas(reader.parquet(path))
+
+
+# The path of a `schema_versions` table, which may grow while a job runs, or a fixed list.
+Registry = str | Sequence[EventSchema]
+
+
+def current_schemas(spark: SparkSession, registry: Registry) -> Sequence[EventSchema]:
+    """The schemas that are registered right now."""
+    return read_schemas(spark, registry) if isinstance(registry, str) else registry

@@ -1,15 +1,17 @@
 """The stored rollup, in hourly chunks."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from callmeter.functions.measures import METRICS
-from callmeter.functions.utc import HOUR, as_utc, floor_time, hour_label
-from callmeter.operators.rollup import merge_partials
-from callmeter.sources.store import Step, Store, chunk_of, in_pieces
+from callmeter.functions.utc import as_utc, hour_label
+from callmeter.operators.rollup import cell_keys, grain_of, merge_partials
+from callmeter.sources.store import Step, Store, chunk_of, in_split_chunks
 
 
 def with_hour(rollup: DataFrame) -> DataFrame:
@@ -17,19 +19,26 @@ def with_hour(rollup: DataFrame) -> DataFrame:
     return rollup.withColumn("hour", hour_label("minute_ts"))
 
 
+def hour_chunk(moment: datetime) -> str:
+    """The name of the chunk that holds a moment. Names sort by time."""
+    return as_utc(moment).replace(tzinfo=None).isoformat(timespec="hours")
+
+
 class RollupTable(Store):
     """A rollup of any dimensions and grain.
 
     New figures are stored as an extra piece of their hour, so adding a batch costs as much as the
-    batch is large, however old its late events are. Reading merges the hours that are in several
-    pieces, and `consolidate` writes them back as one.
+    batch is large, however old its late events are. Reading merges the later pieces of an hour with
+    just the cells that they match, and `consolidate` writes an hour back as one piece.
     """
 
     def declare(self, cells: StructType) -> Self:
-        """Create the rollup if it is absent. An existing one must have the same columns."""
-        self.create(StructType([*cells, StructField("hour", StringType())]), partition_by=["hour"])
+        """Create the rollup if it is absent. An existing one must have these columns and grain."""
+        schema = StructType([*cells, StructField("hour", StringType())])
+        self.create(schema, partition_by=["hour"], sort_by=["minute_ts"])
         if extra := set(self.schema.names) - {*cells.names, "hour"}:
             raise ValueError(f"{self.path} is a rollup that also has {sorted(extra)}")
+        self.require_grain(grain_of(cells))
         return self
 
     @property
@@ -37,19 +46,49 @@ class RollupTable(Store):
         """The columns that, with the time, identify a cell."""
         return [name for name in self.schema.names if name not in ("minute_ts", "hour", *METRICS)]
 
-    def add(self, rollup: DataFrame, step: Step | None = None, **marks: int) -> None:
+    @property
+    def grain(self) -> timedelta:
+        """The length of a cell's period."""
+        return grain_of(self.schema)
+
+    def require_grain(self, grain: timedelta) -> None:
+        """Refuse cells of another grain, which would not merge with the stored ones."""
+        if grain != self.grain:
+            raise ValueError(f"{self.path} has a grain of {self.grain}, not {grain}")
+
+    def add(self, rollup: DataFrame, step: Step | None = None) -> None:
         """Add the figures of a rollup, which has one row per cell, to those stored."""
-        self.append(with_hour(rollup), step, **marks)
+        self.require_grain(grain_of(rollup.schema))
+        self.append(with_hour(rollup), step)
 
     def cells(self, since: datetime | None = None) -> DataFrame:
-        """One row per cell, with its `event_hour`. Hours before that of `since` are not read."""
-        first_hour = as_utc(since).replace(tzinfo=None).isoformat(timespec="hours") if since else ""
-        folders = [folder for folder in self.folders() if chunk_of(folder) >= first_hour]
-        pieces = in_pieces(folders)
-        cells = self.read(sorted(set(folders) - set(pieces)))
-        if pieces:
-            cells = cells.unionByName(merge_partials(self.read(pieces)))
-        return cells.drop("hour").withColumn("event_hour", floor_time("minute_ts", HOUR))
+        """One row per cell, with its `event_hour`. Hours before that of `since` are not listed.
+
+        A filter on `event_hour` skips the files of other hours. A total beyond 64 bits is null.
+        """
+        hours = [hour for hour in self.chunks() if not since or hour >= hour_chunk(since)]
+        derived = {
+            "total_latency_ms": F.col("total_latency_ms").try_cast("long"),
+            "event_hour": F.concat("hour", F.lit(":00:00Z")).cast("timestamp"),
+        }
+        return self.merged(hours).withColumns(derived).drop("hour")
+
+    def merged(self, hours: Collection[str]) -> DataFrame:
+        """The stored rows of some hours, with those of one cell added up."""
+        pieces = self.pieces(hours)
+        split = in_split_chunks(pieces)
+        whole = self.read(sorted(set(pieces) - set(split)))
+        if not split:
+            return whole
+        oldest = set({chunk_of(piece): piece for piece in reversed(split)}.values())
+        first, later = self.read(sorted(oldest)), self.read(sorted(set(split) - oldest))
+        cell = F.xxhash64(*cell_keys(first)).alias("cell")
+        matched, unmatched = (
+            first.select("*", cell).join(later.select("hour", cell), ["hour", "cell"], how)
+            for how in ("left_semi", "left_anti")
+        )
+        changed = merge_partials(later.unionByName(matched.drop("cell")))
+        return whole.unionByName(unmatched.drop("cell")).unionByName(changed)
 
     def _combine(self, pieces: DataFrame) -> DataFrame:
         return merge_partials(pieces)

@@ -1,4 +1,4 @@
-"""Results stored for serving. Each write replaces the one before in a single step."""
+"""Results stored for serving. The files at a path are the latest result and nothing else."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
@@ -13,20 +13,14 @@ class JsonExport(Store):
     file_format = "json"
     write_options = {"ignoreNullFields": "false", "timeZone": "UTC", "lineSep": "\n"}
 
-    def location(self) -> str:
-        """The folder that holds the files of the current export."""
-        (folder,) = self.folders()
-        return f"{self.path}/{folder}"
-
     def lines(self) -> DataFrame:
         """The exported lines as they stand in the files, in the column `json_text`."""
         reader = self.spark.read.format("text").option("lineSep", "\n")
-        return self._load(reader, self.folders(), columns(value=StringType())).toDF("json_text")
+        return self._load(reader, self.pieces(), columns(value=StringType())).toDF("json_text")
 
 
 def _replace_with[Table: Store](table: Table, result: DataFrame) -> Table:
-    table.create(StructType())
-    table.replace(table.folders(), result, new_schema=result.schema)
+    table.create(StructType()).overwrite(result, new_schema=result.schema)
     return table
 
 

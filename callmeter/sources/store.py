@@ -1,66 +1,72 @@
-"""Output folders that change by whole writes, so that jobs can be retried safely.
+"""Output folders of plain Parquet or JSON that jobs can write to safely when they are retried.
 
-Spark writes each result into a new folder. A small JSON file, written last, then lists the folders
-that count and how far each job has come:
+    <path>/<chunk column>=<value>/piece=<id>/<other partition folders>/part-*    if partitioned
+    <path>/part-*                                                                otherwise
 
-    <path>/write=<id>/<partition folders>/part-*.parquet
-    <path>/_contents/<number>.json
+The files there are the table, so any reader sees each row once. Spark writes new rows to a staging
+folder. One small marker then commits the write, and its files are renamed into place. If a job dies
+among those renames, whoever opens the table next finishes them.
 
-A write that fails halfway is never listed, and a job step that is already listed is not written
-again. Replacing rows only takes their folders off the list, so running queries keep their input.
+Replaced files are deleted if this same run wrote them. Those of earlier runs are kept under
+`_replaced`, which readers skip.
 """
 
 import json
 import time
 import uuid
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from callmeter.session import settings
+from callmeter.session import bounded_list, settings
 from callmeter.sources.files import Directory
 
-# How long a run keeps the folders it has itself replaced, for queries that still read them.
-READER_GRACE_SECONDS = 6 * 3600
+PIECE = StructField("piece", StringType())
+
+Marks = Mapping[str, int]
+
+WRITE_SETTINGS = {
+    # Unlike the default type, microsecond timestamps get statistics that scans can skip by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small write spends its time opening files, so it should not shrink to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
+# The paths that this process has written and not yet replaced.
+_made_in_this_run: set[str] = set()
 
 
 class Step(NamedTuple):
-    """One numbered unit of a job's work, such as a micro-batch. A job's numbers only rise."""
+    """One numbered unit of a job's work, such as a micro-batch. A job's numbers only rise.
+
+    Its `counts` are added to the marks of each table that it is applied to.
+    """
 
     job: str
     number: int
+    counts: Marks = {}
 
 
-@dataclass
-class _Contents:
-    file_format: str
-    schema: dict
-    partition_by: list[str]
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    marks: dict[str, int] = field(default_factory=dict)
-
+def chunk_of(piece: str) -> str:
+    """The first partition column's value in a piece, as text; empty if there is none."""
+    return piece.partition("/")[0].partition("=")[2]
 
-def chunk_of(folder: str) -> str:
-    """The first partition column's value in a listed folder, as text; empty if there is none."""
-    return folder.partition("/")[2].partition("=")[2]
 
-
-def in_pieces(folders: Collection[str]) -> list[str]:
-    """The folders of the chunks that have more than one."""
-    pieces = Counter(map(chunk_of, folders))
-    return [folder for folder in folders if pieces[chunk_of(folder)] > 1]
+def in_split_chunks(pieces: Collection[str], max_pieces: int = 1) -> list[str]:
+    """The pieces of the chunks that have more than `max_pieces`."""
+    counts = Counter(map(chunk_of, pieces))
+    return [piece for piece in pieces if counts[chunk_of(piece)] > max_pieces]
 
 
 class Store:
     """A stored table. The values of its first partition column are called its chunks.
 
-    Chunks are days, hours or buckets, so lists of them stay small however many rows there are.
+    A piece is what one write added to one chunk, or one file of a table without partitions. One job
+    may append to a table while another rewrites its pieces.
     """
 
     file_format = "parquet"
@@ -70,157 +76,211 @@ class Store:
         self.spark = spark
         self._directory = Directory(spark, path)
         self.path = self._directory.path
-        self._made_here: set[str] = set()
-        self._replaced_at: dict[str, float] = {}
-
-    def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> Self:
-        """Declare the table if it is absent. An existing one must have the declared columns."""
-        if not self._directory.names("_contents"):
-            declared = schema.toNullable().jsonValue()
-            self._publish(_Contents(self.file_format, declared, list(partition_by)))
-        elif missing := set(schema.names) - set(self.schema.names):
-            raise ValueError(f"{self.path} exists without the columns {sorted(missing)}")
+        self._loaded_state: tuple[str, dict] = ("", {})
+
+    def create(
+        self, schema: StructType, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> Self:
+        """Declare the table if it is absent. An existing one must have the declared columns.
+
+        Files are sorted by `sort_by`, so that a scan for a range of it skips most of each.
+        """
+        if self._directory.names("_state"):
+            if missing := set(schema.names) - set(self.schema.names):
+                raise ValueError(f"{self.path} exists without the columns {sorted(missing)}")
+            return self
+        if self._pieces_in("", partition_by):
+            raise FileExistsError(f"{self.path} holds files that another program wrote")
+        state = {
+            "file_format": self.file_format,
+            "schema": schema.toNullable().jsonValue(),
+            "partition_by": list(partition_by),
+            "sort_by": list(sort_by),
+            "marks": {},
+        }
+        self._directory.write_text(_state_name(0), json.dumps(state))
+        self._remember(_state_name(0))
         return self
 
     def add_columns(self, added: StructType) -> None:
         """Widen the schema by the columns it lacks. Stored rows read them as null."""
-        contents = self._contents()
-        schema = StructType.fromJson(contents.schema)
+        schema = self.schema
         for column in added.toNullable():
             if column.name not in schema.names:
                 schema.add(column)
             elif schema[column.name].dataType != column.dataType:
                 raise ValueError(f"{self.path} already has {column.name} with another type")
-        if schema.jsonValue() != contents.schema:
-            contents.schema = schema.jsonValue()
-            self._publish(contents)
+        if schema != self.schema:
+            self._commit(_new_write_id(), [], schema=schema.jsonValue())
 
     @property
     def schema(self) -> StructType:
         """The table's current schema."""
-        return StructType.fromJson(self._contents().schema)
+        return StructType.fromJson(self._state()["schema"])
 
     @property
     def marks(self) -> dict[str, int]:
         """Numbers saved together with writes: each job's last step, and any counters."""
-        return self._contents().marks
+        return dict(self._state()["marks"])
 
     def has_applied(self, step: Step | None) -> bool:
         """Whether the step's rows are already in the table."""
         return step is not None and self.marks.get(step.job, step.number - 1) >= step.number
 
-    def folders(self, chunks: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table's rows, or those of some chunks."""
-        listed = self._contents().folders
-        return [folder for folder in listed if chunks is None or chunk_of(folder) in chunks]
+    def chunks(self) -> list[str]:
+        """The chunks that have, or once had, rows. Nothing inside them is listed."""
+        column = self._state()["partition_by"][0]
+        return list(map(chunk_of, self._directory.names(prefix=f"{column}=")))
+
+    def pieces(self, chunks: Collection[str] | None = None) -> list[str]:
+        """The table's pieces, or those of some chunks. Within a chunk, the oldest comes first."""
+        return self._pieces_in("", self._state()["partition_by"], chunks)
 
-    def folders_touched_by(self, rows: DataFrame) -> list[str]:
-        """The stored folders of the chunks that `rows` fall into."""
-        contents = self._contents()
-        if not contents.folders:
+    def pieces_touched_by(self, rows: DataFrame) -> list[str]:
+        """The stored pieces of the chunks that `rows` fall into."""
+        if not self.chunks():
             return []
-        chunk = F.col(contents.partition_by[0])
-        chunks = rows.select(chunk).distinct().select(chunk.cast("string")).collect()
-        return self.folders({text for (text,) in chunks})
+        chunk = F.col(self._state()["partition_by"][0]).cast("string")
+        return self.pieces(bounded_list(rows.select(chunk).distinct()))
 
     def leftovers(self) -> list[str]:
-        """Paths of replaced or unfinished writes. They may be deleted while no job is running."""
-        contents = self._contents()
-        written = {
-            folder
-            for write in self._directory.names(prefix="write=")
-            for folder in self._folders_in(write, contents) or [write]
-        }
-        return [f"{self.path}/{folder}" for folder in sorted(written - set(contents.folders))]
-
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows as of now, or those in some of its folders."""
-        contents = self._contents()
-        schema = StructType.fromJson(contents.schema)
-        reader = self.spark.read.format(contents.file_format).schema(schema)
-        return self._load(reader, contents.folders if folders is None else folders, schema)
-
-    def append(
-        self, rows: DataFrame, step: Step | None = None, *, rebalance: bool = True, **marks: int
-    ) -> None:
-        """Add rows and set any `marks`, unless `step` has been applied before."""
-        self.replace([], rows, step, rebalance=rebalance, **marks)
-
-    def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Paths of what earlier runs have replaced or left unfinished. No reader sees them."""
+        self._state()
+        return [
+            f"{self.path}/{folder}/{write}"
+            for folder in ("_replaced", "_staged")
+            for write in self._directory.names(folder)
+        ]
+
+    def read(self, pieces: Sequence[str] | None = None, *, with_piece: bool = False) -> DataFrame:
+        """The table's rows as of now, or some pieces'. Use them before they are replaced."""
+        schema = self.schema.add(PIECE) if with_piece else self.schema
+        reader = self.spark.read.format(self._state()["file_format"]).schema(schema)
+        return self._load(reader, self.pieces() if pieces is None else pieces, schema)
+
+    def append(self, rows: DataFrame, step: Step | None = None, **options) -> None:
+        """Add rows, unless `step` has been applied before. The options are those of `replace`."""
+        self.replace([], rows, step, **options)
+
+    def overwrite(self, rows: DataFrame, step: Step | None = None, **options) -> None:
         """Make `rows` the table's whole content, unless `step` has been applied before."""
-        self.replace(self.folders(), rows, step)
+        self.replace(self.pieces(), rows, step, **options)
 
     def replace(
         self,
-        folders: Collection[str],
+        pieces: Collection[str],
         rows: DataFrame,
         step: Step | None = None,
         *,
         rebalance: bool = True,
         new_schema: StructType | None = None,
-        **marks: int,
+        marks: Marks | Callable[[], Marks] | None = None,
     ) -> None:
-        """Put `rows` in the place of some folders, unless `step` has been applied before.
+        """Put `rows` in the place of some pieces, unless `step` has been applied before.
 
         Unless `rebalance` is off, the rows of a partitioned table are shuffled by partition, which
-        keeps files few, and adaptive execution splits a hot partition over several tasks.
-        With `new_schema`, the table takes other columns in the same step.
+        keeps files few, and adaptive execution splits a hot partition over several tasks. Rows with
+        a `piece` column make one piece for each of its values. With `new_schema`, the table takes
+        other columns. `marks` are set in the same step; as a function, it runs after the write.
         """
         if self.has_applied(step):
             return
-        written = self._write(rows.to(new_schema or self.schema), rebalance)
-        contents, replaced = self._contents(), set(folders)
-        if not replaced <= set(contents.folders):
-            raise RuntimeError(f"another job has replaced the same rows of {self.path}")
-        contents.folders = [name for name in contents.folders if name not in replaced] + written
-        contents.marks.update(marks)
-        if new_schema:
-            contents.schema = new_schema.toNullable().jsonValue()
+        write, schema = _new_write_id(), (new_schema or self.schema).toNullable()
+        self._require_present(pieces)
+        self._stage(write, rows, schema, rebalance)
+        self._require_present(pieces)
+        saved = self.marks | (marks() if callable(marks) else marks or {})
         if step:
-            contents.marks[step.job] = step.number
-        self._publish(contents)
-        self._retire(replaced)
-
-    def consolidate(self, except_for: Collection[str] = ()) -> None:
-        """Rewrite the folders of each chunk as one, apart from any that are to be left alone."""
-        if pieces := in_pieces([folder for folder in self.folders() if folder not in except_for]):
+            saved |= {name: saved.get(name, 0) + count for name, count in step.counts.items()}
+            saved[step.job] = step.number
+        changes = {"schema": schema.jsonValue()} if new_schema else {}
+        self._commit(write, list(pieces), **changes, **({"marks": saved} if step or marks else {}))
+
+    def consolidate(self, chunks: Collection[str] | None = None, max_pieces: int = 1) -> None:
+        """Rewrite as one piece each chunk, or each of the given ones, that has too many."""
+        if pieces := in_split_chunks(self.pieces(chunks), max_pieces):
             self.replace(pieces, self._combine(self.read(pieces)))
 
     def _combine(self, pieces: DataFrame) -> DataFrame:
-        return pieces
-
-    def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
-        contents, name = self._contents(), f"write=w{uuid.uuid4().hex}"
-        if contents.file_format != self.file_format:
-            raise ValueError(f"{self.path} holds {contents.file_format}, not {self.file_format}")
-        # Unlike the default type, microsecond timestamps get statistics that scans can skip by.
-        options = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-        if contents.partition_by:
-            rows = rows.hint("rebalance", *contents.partition_by) if rebalance else rows
-            # A small write spends its time opening files, so it should not shrink to one task.
-            options["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
-        with settings(rows.sparkSession, options):
+        return pieces if self._state()["partition_by"] else pieces.hint("rebalance")
+
+    def _require_present(self, pieces: Collection[str]) -> None:
+        if pieces and not set(pieces) <= set(self.pieces(set(map(chunk_of, pieces)))):
+            raise RuntimeError(f"another job has replaced the same rows of {self.path}")
+
+    def _stage(self, write: str, rows: DataFrame, schema: StructType, rebalance: bool) -> None:
+        state = self._state()
+        if state["file_format"] != self.file_format:
+            raise ValueError(f"{self.path} holds {state['file_format']}, not {self.file_format}")
+        if folders := state["partition_by"]:
+            rows = rows.to(StructType([*schema, PIECE]))
+            rows = rows.hint("rebalance", *folders) if rebalance else rows
+            # Were this a constant, Spark would replace the sort below with one of its own.
+            name = F.when(F.spark_partition_id() >= 0, write)
+            rows = rows.withColumn(PIECE.name, F.concat_ws("-", name, PIECE.name))
+            folders = [folders[0], PIECE.name, *folders[1:]]
+        else:
+            rows = rows.to(schema)
+        if state["sort_by"]:
+            rows = rows.sortWithinPartitions(*folders, *state["sort_by"])
+        with settings(rows.sparkSession, WRITE_SETTINGS):
             writer = rows.write.format(self.file_format).options(**self.write_options)
-            writer.partitionBy(*contents.partition_by).save(f"{self.path}/{name}")
-        folders = self._folders_in(name, contents)
-        self._made_here.update(folders)
-        if not folders:
-            self._directory.remove(name)
-        return folders
+            writer.partitionBy(*folders).save(f"{self.path}/_staged/{write}")
+        self._remember(*self._pieces_in(f"_staged/{write}", state["partition_by"]))
+
+    def _commit(self, write: str, replaced: list[str], **changes) -> None:
+        if (state := self._state()) | changes != state:
+            *older, latest = self._directory.names("_state")
+            name = _state_name(int(latest.removesuffix(".json")) + 1)
+            self._directory.write_text(f"_staged/{write}/{name}", json.dumps(state | changes))
+            self._remember(name)
+            replaced += [f"_state/{old}" for old in older]
+        self._remember(f"_staged/{write}", f"_committed/{write}")
+        self._directory.write_text(f"_committed/{write}", json.dumps(replaced))
+        self._state()
+
+    def _state(self) -> dict:
+        """The table's description and marks, after finishing any write that is committed."""
+        for write in self._directory.names("_committed"):
+            for name in json.loads(self._directory.read_text(f"_committed/{write}", absent="[]")):
+                self._retire(name, write)
+            self._directory.move_contents(f"_staged/{write}", skip="_SUCCESS")
+            self._retire(f"_committed/{write}", write)
+            self._retire(f"_staged/{write}", write)
+        if not (names := self._directory.names("_state")):
+            raise FileNotFoundError(f"no table at {self.path}")
+        if names[-1] != self._loaded_state[0]:
+            text = self._directory.read_text(f"_state/{names[-1]}")
+            self._loaded_state = names[-1], json.loads(text)
+        return self._loaded_state[1]
+
+    def _remember(self, *names: str) -> None:
+        _made_in_this_run.update(f"{self.path}/{name}" for name in names)
 
-    def _folders_in(self, write: str, contents: _Contents) -> list[str]:
-        if not contents.partition_by:
-            return [write]
-        chunks = self._directory.names(write, prefix=f"{contents.partition_by[0]}=")
-        return [f"{write}/{chunk}" for chunk in chunks]
+    def _retire(self, name: str, write: str) -> None:
+        if f"{self.path}/{name}" in _made_in_this_run:
+            self._directory.remove(name)
+            _made_in_this_run.discard(f"{self.path}/{name}")
+        else:
+            self._directory.move(name, f"_replaced/{write}/{name}")
+
+    def _pieces_in(
+        self, folder: str, partition_by: Sequence[str], chunks: Collection[str] | None = None
+    ) -> list[str]:
+        if not partition_by:
+            return self._directory.names(folder, prefix="part-")
+        wanted = None if chunks is None else set(chunks)
+        listed = self._directory.names(folder, prefix=f"{partition_by[0]}=")
+        parents = [name for name in listed if wanted is None or chunk_of(name) in wanted]
+        return self._directory.children(folder, parents)
 
     def _load(
-        self, reader: DataFrameReader, folders: Sequence[str], schema: StructType
+        self, reader: DataFrameReader, pieces: Sequence[str], schema: StructType
     ) -> DataFrame:
-        if not folders:
+        if not pieces:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self.path}/{piece}" for piece in pieces]
         # Left to itself, Spark would list each folder in a task of its own.
         tasks = self.spark.sparkContext.defaultParallelism
         with settings(
@@ -228,30 +288,10 @@ class Store:
         ):
             return reader.option("basePath", self.path).load(paths).select(*schema.names)
 
-    def _contents(self) -> _Contents:
-        names = self._directory.names("_contents")
-        if not names:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return _Contents(**json.loads(self._directory.read_text(f"_contents/{names[-1]}")))
-
-    def _publish(self, contents: _Contents) -> None:
-        previous, name = (f"_contents/{contents.number + n:012d}.json" for n in (0, 1))
-        contents.number += 1
-        self._directory.write_text(name, json.dumps(asdict(contents)))
-        self._made_here.add(name)
-        self._retire({previous})
-
-    def _retire(self, names: set[str]) -> None:
-        """Delete, after the grace period, what this object has both written and replaced."""
-        now = time.monotonic()
-        self._replaced_at.update(dict.fromkeys(names & self._made_here, now))
-        self._made_here -= names
-        for name, replaced_at in list(self._replaced_at.items()):
-            if now - replaced_at >= READER_GRACE_SECONDS:
-                self._directory.remove(name)
-                del self._replaced_at[name]
-                write, _, chunk = name.partition("/")
-                if "=" in chunk and not self._directory.names(
-                    write, prefix=chunk.partition("=")[0]
-                ):
-                    self._directory.remove(write)
+
+def _new_write_id() -> str:
+    return f"w{time.time_ns() // 1000:x}{uuid.uuid4().hex[:12]}"
+
+
+def _state_name(number: int) -> str:
+    return f"_state/{number:012d}.json"

@@ -12,6 +12,7 @@ SCHEMAS = {
     "offset_commits": schema.OFFSET_COMMIT,
     "api_requests": schema.API_REQUEST,
     "write_attempts": schema.WRITE_ATTEMPT,
+    "incident_events": schema.TIMED_EVENT,
 }
 
 

@@ -1,11 +1,10 @@
 """The event topic: `kafka://host:port/topic`, or Parquet files of messages at any other path."""
 
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -112,51 +111,70 @@ class Inbox:
     def last_number(self) -> int | None:
         """The number of the newest delivery, if there is one."""
         earlier = self.deliveries()
-        return int(earlier[-1].removeprefix("delivery-")) if earlier else None
+        return _number(earlier[-1]) if earlier else None
 
-    def deliver(
-        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
+    def deliver(self, rows: DataFrame, number: int | None = None) -> None:
         """Write rows under a name that readers skip, then reveal them with one rename."""
-        if number is None:
-            number = (self.last_number or 0) + 1
+        name = _delivery(self._next_number() if number is None else number)
+        self._directory.rename(self._draft(rows), name)
+
+    def deliver_in_turns(self, rows: DataFrame, turn: Column, turns: int) -> Iterator[int]:
+        """Write all rows in one pass, then reveal those of turn 0, 1 and so on at each step."""
+        draft = self._draft(rows.withColumn("turn", turn), ["turn"])
+        for number in range(turns):
+            self._directory.move(f"{draft}/turn={number}", _delivery(self._next_number()))
+            yield number
+        self._directory.remove(draft)
+
+    def _next_number(self) -> int:
+        return (self.last_number or 0) + 1
+
+    def _draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         draft = f"_draft-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{draft}")
-        self._directory.rename(draft, f"delivery-{number:012d}")
+        return draft
 
 
-class Head(NamedTuple):
-    """The newest message of a partition."""
+def _delivery(number: int) -> str:
+    return f"delivery-{number:012d}"
 
-    offset: int
-    record_id: int
+
+def _number(delivery: str) -> int:
+    return int(delivery.split("-")[1])
 
 
 class FileTopic(Inbox):
-    """A topic kept as files, with a folder per partition in each delivery."""
+    """A topic kept as files. A delivery is named for its source and has a folder per partition."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Add messages that carry their `record_id`, partition and offset."""
+    def publish(self, messages: DataFrame, source: str) -> None:
+        """Add a source's messages, which carry their `record_id`, partition and offset."""
         published = messages.select(*_PUBLISHED.names, F.col("msg_partition").alias("partition"))
-        self.deliver(published, partition_by=["partition"])
+        name = f"{_delivery(self._next_number())}-{source}"
+        self._directory.rename(self._draft(published, ["partition"]), name)
+
+    def numbers_from(self, source: str, after: int) -> list[int]:
+        """The numbers of a source's deliveries after the given one."""
+        own = (_number(name) for name in self.deliveries() if name.endswith(f"-{source}"))
+        return [number for number in own if number > after]
 
-    def read(self) -> DataFrame:
-        """Every message, with the `record_id` that it was made from."""
-        return self._read([self.path])
+    def read(self, source: str | None = None, numbers: Sequence[int] = ()) -> DataFrame:
+        """Every message, or some deliveries of a source, with the `record_id` that it came from."""
+        chosen = [f"{self.path}/{_delivery(number)}-{source}" for number in numbers]
+        return self._read(chosen if source else [self.path])
 
-    def heads(self, partitions: int) -> dict[int, Head]:
-        """The head of each partition that has one, read from its newest folder alone."""
+    def last_offsets(self, partitions: int) -> list[int]:
+        """Each partition's last offset, or -1, read from its newest folder alone."""
         newest = {}
         for delivery in reversed(self.deliveries()):
             for partition in self._directory.names(delivery, prefix="partition="):
                 newest.setdefault(partition, f"{self.path}/{delivery}/{partition}")
             if len(newest) >= partitions:
                 break
-        if not newest:
-            return {}
-        by_partition = self._read(list(newest.values())).groupBy("msg_partition")
-        heads = by_partition.agg(F.max("msg_offset"), F.max("record_id")).collect()
-        return {partition: Head(offset, record_id) for partition, offset, record_id in heads}
+        offsets = {}
+        if newest:
+            by_partition = self._read(list(newest.values())).groupBy("msg_partition")
+            offsets = dict(by_partition.agg(F.max("msg_offset")).collect())
+        return [offsets.get(partition, -1) for partition in range(partitions)]
 
     def _read(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(_PUBLISHED).option("recursiveFileLookup", True)

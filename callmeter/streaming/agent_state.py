@@ -1,102 +1,93 @@
-"""One live row per agent. Events may arrive in any order and however late."""
+"""The live state of every agent. Events may arrive in any order and however late.
 
-from pyspark.sql import DataFrame
+A late success can land between failures, so a count of them would not do. An agent is stored as
+one row for all its events up to its last success, and one for each moment at which it has failed
+since. Such rows merge in any order. So a batch only appends those of its own agents, and reading
+adds them up to one row per agent.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
-from callmeter.functions.measures import at_highest, is_failure, is_success, or_zero, sums
+from callmeter.functions.measures import at_highest, is_success, sum_where, sums
 from callmeter.operators.joins import join_on
 from callmeter.schema import columns
 from callmeter.session import cached
-from callmeter.sources.history_table import agent_bucket
+from callmeter.sources.registry import Registry
 from callmeter.sources.store import Step, Store
 from callmeter.streaming.runner import LIVE, Trigger, start
 
-INPUT_COLUMNS = ("agent_id", "event_timestamp", "status")
+# This many pieces of one generation are folded into one of the next. A row is thus rewritten only a
+# logarithmic number of times, and the oldest, largest pieces hardly ever.
+FOLD_PIECES = 16
 
-_STATE = columns(
+_PARTS = columns(
     agent_id=StringType(),
     event_count=LongType(),
     last_event_at=TimestampType(),
     last_status=StringType(),
     last_success_at=TimestampType(),
-    failures_since_success=LongType(),
-    agent_bucket=IntegerType(),
+    generation=IntegerType(),
 )
-_OPEN_FAILURES = columns(agent_id=StringType(), failed_at=TimestampType(), failures=LongType())
 
 
 def track_state(
-    events: DataFrame, target: str, checkpoint: str, trigger: Trigger = LIVE
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: Trigger = LIVE,
+    registry: Registry | None = None,
 ) -> StreamingQuery:
-    """Keep one row per agent: when it was last seen, how, and its failures since it last succeeded.
-
-    A late success can land between failures, so a count alone would not do. The times of the
-    failures after each agent's last success are kept beside the checkpoint, as rows, because an
-    agent that never succeeds has any number of them. Only the buckets of agents in the batch are
-    rewritten.
-    """
-    spark = events.sparkSession
-    table = Store(spark, target).create(_STATE, partition_by=["agent_bucket"])
-    open_failures = Store(spark, f"{checkpoint}/open-failures").create(_OPEN_FAILURES)
-
-    def upsert(batch: DataFrame, step: Step) -> None:
-        with cached(_partial_states(batch)) as partials:
-            folders = table.folders_touched_by(partials)
-            stored = table.read(folders).drop("failures_since_success")
-            with cached(_combine(partials.unionByName(stored))) as states:
-                failures = _failure_times(batch).unionByName(open_failures.read())
-                open_failures.overwrite(_since_last_success(failures, states), step)
-                table.replace(folders, _with_failure_count(states, open_failures.read()), step)
-
-    return start(events.select(*INPUT_COLUMNS), upsert, [table, open_failures], checkpoint, trigger)
-
-
-def _partial_states(events: DataFrame) -> DataFrame:
-    """One partial state per agent and status."""
-    latest = F.max("event_timestamp")
-    return (
-        events.groupBy("agent_id", "status")
-        .agg(
-            F.count("*").alias("event_count"),
-            latest.alias("last_event_at"),
-            F.when(is_success(), latest).alias("last_success_at"),
-        )
-        .withColumnRenamed("status", "last_status")
-        .withColumn("agent_bucket", agent_bucket(F.col("agent_id")))
-    )
-
-
-def _combine(states: DataFrame) -> DataFrame:
-    """One row per agent from partial states, whatever their order."""
-    return states.groupBy("agent_id", "agent_bucket").agg(
-        *sums("event_count"),
-        F.max("last_event_at").alias("last_event_at"),
-        at_highest("last_status", F.unix_micros("last_event_at")).alias("last_status"),
-        F.max("last_success_at").alias("last_success_at"),
+    """Keep the table behind `read_states` current from events, or messages with a `registry`."""
+    table = Store(stream.sparkSession, target).create(_PARTS, ["generation"], ["agent_id"])
+
+    def upsert(events: DataFrame, step: Step) -> None:
+        with cached(_as_parts(events)) as parts:
+            table.append(_folded(parts).withColumn("generation", F.lit(0)), step)
+        generation = 0
+        while len(pieces := table.pieces([str(generation)])) >= FOLD_PIECES:
+            generation += 1
+            folded = _folded(table.read(pieces))
+            table.replace(pieces, folded.withColumn("generation", F.lit(generation)))
+
+    return start(stream, upsert, [table], checkpoint, trigger, registry)
+
+
+def read_states(spark: SparkSession, target: str) -> DataFrame:
+    """One row per agent: when it was last seen, how, and its failures since it last succeeded."""
+    failures = sum_where(F.col("failed_at").isNotNull(), "event_count")
+    by_agent = _with_failed_at(Store(spark, target).read()).groupBy("agent_id")
+    return by_agent.agg(*_totals(), failures.alias("failures_since_success"))
+
+
+def _as_parts(events: DataFrame) -> DataFrame:
+    return events.select(
+        "agent_id",
+        F.lit(1).cast("long").alias("event_count"),
+        F.col("event_timestamp").alias("last_event_at"),
+        F.col("status").alias("last_status"),
+        F.when(is_success(), F.col("event_timestamp")).alias("last_success_at"),
     )
 
 
-def _failure_times(events: DataFrame) -> DataFrame:
-    return (
-        events.where(is_failure())
-        .groupBy("agent_id", F.col("event_timestamp").alias("failed_at"))
-        .agg(F.count("*").alias("failures"))
-    )
+def _with_failed_at(parts: DataFrame) -> DataFrame:
+    """Parts with their time as `failed_at` if no success of their agent has followed them."""
+    successes = parts.groupBy("agent_id").agg(F.max("last_success_at").alias("success"))
+    is_open = F.col("success").isNull() | (F.col("last_event_at") > F.col("success"))
+    joined = join_on(parts, successes, ["agent_id"])
+    return joined.withColumn("failed_at", F.when(is_open, F.col("last_event_at")))
 
 
-def _since_last_success(failures: DataFrame, states: DataFrame) -> DataFrame:
-    """The failures that no success has followed. Agents outside `states` keep all of theirs."""
-    success = F.col("last_success_at")
-    return (
-        join_on(failures, states.select("agent_id", success), ["agent_id"], "left")
-        .where(success.isNull() | (F.col("failed_at") > success))
-        .hint("rebalance")
-    )
+def _folded(parts: DataFrame) -> DataFrame:
+    return _with_failed_at(parts).groupBy("agent_id", "failed_at").agg(*_totals())
 
 
-def _with_failure_count(states: DataFrame, open_failures: DataFrame) -> DataFrame:
-    counts = open_failures.groupBy("agent_id").agg(*sums("failures"))
-    counted = states.join(counts, "agent_id", "left")
-    return counted.withColumn("failures_since_success", or_zero("failures"))
+def _totals() -> list[Column]:
+    return [
+        *sums("event_count"),
+        F.max("last_event_at").alias("last_event_at"),
+        at_highest("last_status", F.unix_micros("last_event_at")).alias("last_status"),
+        F.max("last_success_at").alias("last_success_at"),
+    ]

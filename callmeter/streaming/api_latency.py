@@ -9,7 +9,7 @@ from callmeter.functions.utc import HOUR, floor_time, utc_date
 from callmeter.operators.percentiles import TAIL
 from callmeter.operators.sketches import latency_estimates, latency_sketch, merged_latency_sketch
 from callmeter.sources.store import Step, Store
-from callmeter.streaming.deduplicate import first_arrivals
+from callmeter.streaming.deduplicate import SeenRows
 from callmeter.streaming.runner import LIVE, Trigger, start
 
 INPUT_COLUMNS = ("request_id", "requested_at", "service", "latency_ms")
@@ -34,21 +34,22 @@ def watch_api_latency(
 ) -> StreamingQuery:
     """Keep estimates of p95 and p99 latency per hour and service, each from one bounded sketch.
 
-    A request counts once and however late. The ids seen are stored beside the checkpoint, by day,
+    A request counts once and however late. The ids seen are stored beside the checkpoint, by hour,
     and are written after the figures so that a replayed batch still finds its requests new.
     """
     spark = requests.sparkSession
     timed = requests.where(F.col("latency_ms").isNotNull())
     timed = timed.select(*INPUT_COLUMNS, utc_date("requested_at").alias("request_date"))
-    table, seen = Store(spark, target), Store(spark, f"{checkpoint}/seen-requests")
+    table = Store(spark, target)
     table.create(_merge_sketches(_hourly_sketches(timed)).schema, partition_by=["request_date"])
-    seen.create(timed.select("request_id", "request_date").schema, partition_by=["request_date"])
+    ids = [timed.schema["request_id"]]
+    seen = SeenRows(spark, f"{checkpoint}/seen-requests", ids, "requested_at")
 
     def update(batch: DataFrame, step: Step) -> None:
-        with first_arrivals(batch, seen, ["request_id"]) as fresh:
-            folders = table.folders_touched_by(fresh)
-            hours = _hourly_sketches(fresh).unionByName(table.read(folders).drop(*TAIL))
-            table.replace(folders, _merge_sketches(hours), step)
+        with seen.first_arrivals(batch) as fresh:
+            pieces = table.pieces_touched_by(fresh)
+            hours = _hourly_sketches(fresh).unionByName(table.read(pieces).drop(*TAIL))
+            table.replace(pieces, _merge_sketches(hours), step)
             seen.append(fresh, step)
 
     return start(timed, update, [table, seen], checkpoint, trigger)

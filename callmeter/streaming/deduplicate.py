@@ -5,22 +5,58 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from callmeter.functions.utc import hour_label
+from callmeter.functions.utc import EPOCH, MINUTE, hour_label, period_number
 from callmeter.operators.joins import join_on
-from callmeter.operators.messages import decode, readable
-from callmeter.schema import EVENT_FIELDS
-from callmeter.session import cached
-from callmeter.sources.registry import EventSchema
+from callmeter.operators.spans import in_ranges, time_ranges
+from callmeter.schema import EVENT
+from callmeter.session import bounded_list, cached
+from callmeter.sources.registry import Registry
+from callmeter.sources.rollup_table import hour_chunk
 from callmeter.sources.store import Step, Store
 from callmeter.sources.topic import read_message_stream
 from callmeter.streaming.runner import LIVE, Trigger, start
 
+# An hour of live batches makes 120 pieces. Once late rows have added this many, it is rewritten.
+MAX_PIECES = 160
+
+
+class SeenRows(Store):
+    """The distinct rows of a stream, by the hour of a time that all copies of a row share."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[StructField], time: str):
+        super().__init__(spark, path)
+        self._keys, self._time = [time, *(key.name for key in keys)], time
+        columns = [*keys, StructField(time, TimestampType()), StructField("hour", StringType())]
+        self.create(StructType(columns), partition_by=["hour"], sort_by=[time])
+
+    @contextmanager
+    def first_arrivals(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """The batch's distinct rows that are not stored yet, cached and with their `hour`.
+
+        Only the batch's hours are listed, and its minutes are pushed into the scan. What is read is
+        then narrowed to the batch's own times, which Spark broadcasts when it finds them few
+        enough.
+        """
+        fresh, hours = batch.distinct().withColumn("hour", hour_label(self._time)), set()
+        with cached(batch.select(self._time).distinct()) as times:
+            if self.chunks():
+                minutes = bounded_list(times.select(period_number(self._time, MINUTE)).distinct())
+                hours = {hour_chunk(EPOCH + minute * MINUTE) for minute in minutes}
+                near = in_ranges(self._time, time_ranges(minutes, MINUTE))
+                stored = self.read(self.pieces(hours)).where(near).select(*self._keys)
+                same_times = stored.join(times, self._time, "left_semi")
+                fresh = join_on(fresh, same_times, self._keys, "left_anti")
+            with cached(fresh):
+                yield fresh
+        self.consolidate(hours, MAX_PIECES)
+
 
 def deduplicate_events(
     spark: SparkSession,
     source: str,
-    schemas: Sequence[EventSchema],
+    registry: Registry,
     target: str,
     checkpoint: str,
     trigger: Trigger = LIVE,
@@ -28,34 +64,14 @@ def deduplicate_events(
     """Store each distinct event in the batch where it first arrives; count `copies_removed`.
 
     The output itself is the memory of what has been seen, so copies may arrive any time apart
-    without the executors holding state. Copies share their event time, so a batch is compared only
-    with the stored hours that it has events in.
+    without the executors holding state.
     """
-    events = readable(decode(read_message_stream(spark, source), schemas))
-    events = events.select(*EVENT_FIELDS, hour_label("event_timestamp").alias("hour"))
-    output = Store(spark, target).create(events.schema, partition_by=["hour"])
-
-    def keep_first_copies(batch: DataFrame, step: Step) -> None:
-        with cached(batch), first_arrivals(batch, output, EVENT_FIELDS) as fresh:
-            removed = output.marks.get("copies_removed", 0) + batch.count() - fresh.count()
-            output.append(fresh, step, copies_removed=removed)
-
-    return start(events, keep_first_copies, [output], checkpoint, trigger)
+    output = SeenRows(spark, target, EVENT.fields, "event_timestamp")
 
+    def keep_first_copies(events: DataFrame, step: Step) -> None:
+        with output.first_arrivals(events.select(*EVENT.names, "event_timestamp")) as fresh:
+            counts = {**step.counts, "copies_removed": events.count() - fresh.count()}
+            output.append(fresh, step._replace(counts=counts))
 
-@contextmanager
-def first_arrivals(batch: DataFrame, seen: Store, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """The batch's distinct rows whose keys are not yet in their chunk of the store, cached.
-
-    A few late rows can bring in chunks far larger than the batch. Those are first narrowed to the
-    batch's values of the leading key, which Spark broadcasts when it finds them few enough.
-    """
-    fresh = batch.distinct()
-    with cached(batch.select(keys[0]).distinct()) as leading:
-        if folders := seen.folders_touched_by(batch):
-            # Counting fills the cache, and that tells the optimizer the true size.
-            leading.count()
-            stored = seen.read(folders).select(*keys).join(leading, keys[0], "left_semi")
-            fresh = join_on(fresh, stored, keys, "left_anti")
-        with cached(fresh):
-            yield fresh
+    messages = read_message_stream(spark, source)
+    return start(messages, keep_first_copies, [output], checkpoint, trigger, registry)

@@ -1,4 +1,4 @@
-"""The consumers of the topic: history, rollup, dashboard and dead-letter routing."""
+"""The topic's producer and its consumers: history, rollup, dashboard and dead-letter routing."""
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callmeter.functions.utc import MINUTE
+from callmeter.functions.utc import EPOCH, MINUTE, period_number
+from callmeter.jobs.publish import publish_records
 from callmeter.jobs.recovery import insert_missing, quarantine_unseen
-from callmeter.operators.analytics import REPORT_LOOKBACK
-from callmeter.operators.dashboard import kpis
+from callmeter.operators import dashboard
+from callmeter.operators.analytics import REPORT_LOOKBACK, trailing_window
 from callmeter.operators.messages import (
     FAULT,
     dead_letters,
@@ -19,20 +20,51 @@ from callmeter.operators.messages import (
     readable,
     require_readable,
 )
-from callmeter.operators.rollup import roll_up
-from callmeter.schema import DEAD_LETTER, DIMENSIONS, EVENT_FIELDS, HEADLINE_FIGURES, MINUTE_ROLLUP
-from callmeter.session import cached
-from callmeter.sources.history_table import HistoryTable
-from callmeter.sources.registry import EventSchema
-from callmeter.sources.rollup_table import RollupTable
+from callmeter.operators.rollup import as_partials, roll_up, widened
+from callmeter.operators.spans import in_ranges, time_ranges
+from callmeter.schema import (
+    DEAD_LETTER,
+    DIMENSIONS,
+    EVENT,
+    EVENT_FIELDS,
+    HEADLINE_FIGURES,
+    PRODUCER_RECORD,
+)
+from callmeter.session import bounded_list, cached
+from callmeter.sources.catalog_history import CatalogHistory
+from callmeter.sources.history_table import HistoryTable, with_layout
+from callmeter.sources.registry import FIRST_SCHEMA, EventSchema, Registry, current_schemas
+from callmeter.sources.rollup_table import RollupTable, hour_chunk
 from callmeter.sources.split_topic import SplitTopic
 from callmeter.sources.store import Step, Store
-from callmeter.sources.topic import read_message_stream
-from callmeter.streaming.runner import DRAIN, LIVE, Trigger, start
+from callmeter.sources.topic import read_file_stream, read_message_stream
+from callmeter.streaming.runner import (
+    DRAIN,
+    LIVE,
+    CheckpointMismatch,
+    Trigger,
+    events_of,
+    finish,
+    job_name,
+    start,
+)
+
 
-# After this many batches, an hour's worth when live, the rollup pieces that they added are merged.
-# Earlier pieces are left alone, or a single late event would have its whole hour rewritten.
-CONSOLIDATE_EVERY = 120
+def publish_continuously(
+    spark: SparkSession,
+    source: str,
+    topic: str,
+    quarantine: str,
+    checkpoint: str,
+    trigger: Trigger = LIVE,
+    schema: EventSchema = FIRST_SCHEMA,
+) -> StreamingQuery:
+    """Run `publish_records` on the record files that arrive at `source`, in their order."""
+
+    def publish(batch: DataFrame, step: Step) -> None:
+        publish_records(batch, topic, quarantine, schema)
+
+    return start(read_file_stream(spark, source, PRODUCER_RECORD), publish, [], checkpoint, trigger)
 
 
 def ingest_history(
@@ -51,112 +83,179 @@ def ingest_history(
     """
     history = HistoryTable(spark, table).declare()
     rejects = Store(spark, quarantine).create(DEAD_LETTER)
+    store_load = _loader(history.append_load, rejects, strict)
+    messages = read_message_stream(spark, source)
+    return start(messages, store_load, [history, rejects], checkpoint, trigger)
+
+
+def ingest_catalog_table(
+    spark: SparkSession,
+    source: str,
+    name: str,
+    quarantine: str,
+    checkpoint: str,
+    trigger: Trigger = LIVE,
+    location: str | None = None,
+) -> StreamingQuery:
+    """Like `ingest_history`, but into a catalog table that any SQL session can query by `name`.
+
+    Only the first batch after a start can have been written before, wholly or in part, so only for
+    that one are the rows of its load that the table already holds taken away.
+    """
+    table, job = CatalogHistory(spark, name).declare(location), job_name(spark, checkpoint)
+    may_be_replayed = table.writer is not None
+    if not may_be_replayed:
+        table.writer = f"{job} {table.next_load()}"
+    writer, first_load = table.writer.split()
+    if writer != job:
+        raise CheckpointMismatch(f"{name} was filled under another checkpoint")
+
+    def append(events: DataFrame, step: Step) -> None:
+        nonlocal may_be_replayed
+        batch_id, new = int(first_load) + step.number, events.select(*EVENT_FIELDS)
+        if may_be_replayed:
+            days = bounded_list(with_layout(events).select("event_date").distinct())
+            own = F.col("event_date").isin(days) & (F.col("batch_id") == batch_id)
+            new = new.exceptAll(table.read().where(own).select(*EVENT_FIELDS))
+        table.append_load(new, batch_id)
+        may_be_replayed = False
+
+    rejects = Store(spark, quarantine).create(DEAD_LETTER)
+    messages = read_message_stream(spark, source)
+    return start(messages, _loader(append, rejects), [rejects], checkpoint, trigger)
 
+
+def _loader(append: Callable[[DataFrame, Step], None], rejects: Store, strict: bool = False):
     def store_load(batch: DataFrame, step: Step) -> None:
-        with cached(batch) as decoded:
+        with cached(decode_as(batch)) as decoded:
             if strict:
                 require_readable(decoded)
             messages, unreadable = decoded.agg(F.count("*"), F.count(FAULT)).first()
             if unreadable:
                 rejects.append(dead_letters(decoded).hint("rebalance"), step)
             if messages > unreadable:
-                history.append_load(readable(decoded), step)
+                append(readable(decoded), step)
 
-    decoded = decode_as(read_message_stream(spark, source))
-    return start(decoded, store_load, [history, rejects], checkpoint, trigger)
+    return store_load
 
 
 def rejoin_history(
     spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str
-) -> StreamingQuery:
-    """Replace a lost checkpoint: drain the topic under a new one, storing only what is missing.
+) -> int:
+    """Replace a lost checkpoint: reread the topic and store what is missing; return how many rows.
 
-    When this has finished, `ingest_history` carries on from the new checkpoint.
+    An event ends up stored at least as often as the topic holds it, so resends still count. Its
+    copies may be any number of batches apart, so the backlog is gathered beside the new checkpoint
+    and compared with the table as a whole. `ingest_history` then carries on from that checkpoint.
     """
-    history = HistoryTable(spark, table).declare()
+    history, job = HistoryTable(spark, table).declare(), job_name(spark, checkpoint)
+    if job in history.marks:
+        return 0
     rejects = Store(spark, quarantine).create(DEAD_LETTER)
+    backlog = Store(spark, f"{checkpoint}/backlog").create(EVENT)
 
-    def store_missing(batch: DataFrame, step: Step) -> None:
-        with cached(batch) as decoded:
+    def gather(batch: DataFrame, step: Step) -> None:
+        with cached(decode_as(batch)) as decoded:
             quarantine_unseen(dead_letters(decoded), rejects, step)
-            insert_missing(readable(decoded), history, step)
+            backlog.append(readable(decoded), step)
 
-    decoded = decode_as(read_message_stream(spark, source))
-    return start(decoded, store_missing, [], checkpoint, DRAIN)
+    finish(start(read_message_stream(spark, source), gather, [backlog], checkpoint, DRAIN))
+    last = Step(job, backlog.marks.get(job, -1))
+    rejects.append(rejects.read([]), last)
+    recovered = insert_missing(backlog.read(), history, last, every_copy=True)
+    backlog.overwrite(backlog.read([]))
+    return recovered
 
 
 def ingest_rollup(
     spark: SparkSession,
     source: str,
-    schemas: Sequence[EventSchema],
+    registry: Registry,
     target: str,
     checkpoint: str,
     trigger: Trigger = LIVE,
     dimensions: Sequence[str] = DIMENSIONS,
     grain: timedelta = MINUTE,
-    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Keep a rollup of the topic current. Unreadable messages are counted in `skipped_messages`.
 
     The job holds no state and has no watermark, so no event is too late: with near-unique
-    dimensions a streaming aggregation would have to keep about one state row per event.
+    dimensions a streaming aggregation would have to keep about one state row per event. A batch
+    only appends. Closed hours are merged by `consolidate`, which may run beside it.
     """
-    decoded = decode(read_message_stream(spark, source), schemas)
-    decoded = decoded.select(*dict.fromkeys([*EVENT_FIELDS, *dimensions]), FAULT)
-    table = RollupTable(spark, target).declare(roll_up(readable(decoded), dimensions, grain).schema)
-    consolidated: set[str] = set()
-
-    def add_batch(batch: DataFrame, step: Step) -> None:
-        nonlocal consolidated
-        with cached(batch):
-            (skipped,) = batch.agg(F.count(FAULT)).first()
-            skipped += table.marks.get("skipped_messages", 0)
-            table.add(roll_up(readable(batch), dimensions, grain), step, skipped_messages=skipped)
-        if (step.number + 1) % CONSOLIDATE_EVERY == 0:
-            table.consolidate(except_for=consolidated)
-            consolidated = set(table.folders())
-        if after_batch:
-            after_batch()
-
-    return start(decoded, add_batch, [table], checkpoint, trigger)
+    messages = read_message_stream(spark, source)
+    table = _live_rollup(messages, registry, target, dimensions, grain)
+
+    def add_batch(events: DataFrame, step: Step) -> None:
+        table.add(roll_up(widened(events), dimensions, grain), step)
+
+    return start(messages, add_batch, [table], checkpoint, trigger, registry)
 
 
 def refresh_dashboard(
     spark: SparkSession,
     source: str,
-    schemas: Sequence[EventSchema],
+    registry: Registry,
     rollup: str,
     target: str,
     checkpoint: str,
     trigger: Trigger = LIVE,
     as_of: datetime | None = None,
 ) -> StreamingQuery:
-    """Run `ingest_rollup` and replace the one row of headline figures after every batch.
+    """Keep a minute rollup current, and replace the one row of headline figures after every batch.
 
-    Without `as_of`, each refresh looks back from its own time. It reads only the last day's chunks.
+    The figures come from a summary with a row per minute and model, which is made from the rollup
+    at each start. A batch then rereads only the minutes that it has events in. Without `as_of`,
+    each refresh looks back from its own time.
     """
-    table = RollupTable(spark, rollup).declare(MINUTE_ROLLUP)
+    messages = read_message_stream(spark, source)
+    table = _live_rollup(messages, registry, rollup, DIMENSIONS, MINUTE)
     figures = Store(spark, target).create(HEADLINE_FIGURES)
+    summary = Store(spark, f"{checkpoint}/minutes")
+    summary.create(dashboard.minute_summaries(table.read([])).schema)
+
+    def publish(minutes: DataFrame, moment: datetime) -> None:
+        summary.overwrite(trailing_window(minutes, moment).hint("rebalance"))
+        figures.overwrite(dashboard.kpis_of_summaries(summary.read(), moment))
 
-    def refresh() -> None:
+    def add_batch(events: DataFrame, step: Step) -> None:
+        table.add(roll_up(widened(events)), step)
         moment = as_of or datetime.now(UTC)
-        figures.overwrite(kpis(table.cells(since=moment - REPORT_LOOKBACK), moment))
+        recent = trailing_window(as_partials(events), moment)
+        minutes = bounded_list(recent.select(period_number("minute_ts", MINUTE)).distinct())
+        touched = in_ranges("minute_ts", time_ranges(minutes, MINUTE))
+        cells = table.merged({hour_chunk(EPOCH + minute * MINUTE) for minute in minutes})
+        exactly = period_number("minute_ts", MINUTE).isin(minutes)
+        renewed = dashboard.minute_summaries(cells.where(touched & exactly))
+        publish(summary.read().where(~exactly).unionByName(renewed), moment)
 
-    if not figures.folders():
-        refresh()
-    return ingest_rollup(spark, source, schemas, rollup, checkpoint, trigger, after_batch=refresh)
+    started_at = as_of or datetime.now(UTC)
+    hours = [hour for hour in table.chunks() if hour >= hour_chunk(started_at - REPORT_LOOKBACK)]
+    publish(dashboard.minute_summaries(table.merged(hours)), started_at)
+    return start(messages, add_batch, [table], checkpoint, trigger, registry)
+
+
+def _live_rollup(
+    messages: DataFrame, registry: Registry, path: str, dimensions: Sequence[str], grain: timedelta
+) -> RollupTable:
+    cells = roll_up(widened(events_of(messages, registry)), dimensions, grain)
+    return RollupTable(messages.sparkSession, path).declare(cells.schema)
 
 
 def route_dead_letters(
     spark: SparkSession,
     source: str,
-    schemas: Sequence[EventSchema],
+    registry: Registry,
     events: str,
     letters: str,
     checkpoint: str,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Store each message once: decoded in `events`, or unchanged in `letters` with a reason."""
-    decoded = decode(read_message_stream(spark, source), schemas)
     split = SplitTopic(spark, events, letters)
-    return start(decoded, split.add, [split.events, split.letters], checkpoint, trigger)
+
+    def route(batch: DataFrame, step: Step) -> None:
+        split.add(decode(batch, current_schemas(spark, registry)), step)
+
+    messages = read_message_stream(spark, source)
+    return start(messages, route, [split.events, split.letters], checkpoint, trigger)

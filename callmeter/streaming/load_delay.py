@@ -2,16 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callmeter.functions.utc import period_number, shifted
+from callmeter.functions.utc import MICROSECOND, period_number, shifted
+from callmeter.jobs.publish import TOPIC_PARTITIONS
 from callmeter.operators.joins import join_on
 from callmeter.schema import EVENT_FIELDS, MESSAGE_POSITION
 from callmeter.session import cached
+from callmeter.sources.registry import Registry
 from callmeter.sources.store import Step, Store
-from callmeter.streaming.runner import LIVE, Trigger, start
+from callmeter.streaming.runner import LIVE, InputOutOfOrder, Trigger, decoding, events_of, start
 
 LOAD_DEADLINE = timedelta(minutes=10)
 
@@ -19,63 +21,92 @@ LOAD_DEADLINE = timedelta(minutes=10)
 # that may yet match a message. The last two are the job's state, and each batch replaces them.
 SETTLED, WAITING, COMMIT = "settled", "waiting", "commit"
 
-# How far out of time order messages may come, as they do across the partitions of a topic.
-TOPIC_DISORDER = timedelta(minutes=10)
+# How far out of time order the messages within one partition may come, by default.
+PARTITION_DISORDER = timedelta(minutes=10)
+
+_PARTITION = "partition "
 
 
 def watch_load_delay(
-    topic_events: DataFrame,
+    messages: DataFrame,
+    registry: Registry,
     history: DataFrame,
     target: str,
     checkpoint: str,
     trigger: Trigger = LIVE,
     deadline: timedelta = LOAD_DEADLINE,
+    partitions: int = TOPIC_PARTITIONS,
+    disorder: timedelta = PARTITION_DISORDER,
 ) -> StreamingQuery:
     """Give each message a verdict: when its event was stored, or that it missed the deadline.
 
-    Both streams must come in time order; either may lag. A stream-stream outer join would withhold
-    the newest verdicts until a watermark passes, and pair every copy of an event with every other.
-    Here a message is shown as overdue until it is matched, and it is kept, like a history row, only
-    while the other stream can still bring it a match.
+    The history and each of the topic's `partitions` must come in time order; any of them may lag. A
+    stream-stream outer join would withhold the newest verdicts until a watermark passes, and pair
+    every copy of an event with every other. Here a message is shown as overdue until it is matched.
+    A history row is kept until even the slowest partition is `disorder` past it, and a message from
+    before the rows dropped stops the job with `InputOutOfOrder`.
     """
-    sent = topic_events.select(
-        *EVENT_FIELDS, *MESSAGE_POSITION, "msg_timestamp", F.lit(WAITING).alias("stage")
-    )
     stored = history.select(
         *EVENT_FIELDS, F.col("committed_at").alias("stored_at"), F.lit(COMMIT).alias("stage")
     )
-    both = sent.unionByName(stored, allowMissingColumns=True)
-    table = Store(both.sparkSession, target).create(both.schema, partition_by=["stage"])
 
-    def settle_batch(batch: DataFrame, step: Step) -> None:
-        state = table.folders({WAITING, COMMIT})
-        with cached(batch):
-            rows = batch.unionByName(table.read(state))
-            clocks = _read_clocks(rows, table.marks)
-            table.replace(state, _settle(rows, clocks, deadline), step, rebalance=False, **clocks)
+    def as_rows(events: DataFrame, commits: DataFrame) -> DataFrame:
+        waiting = F.lit(WAITING).alias("stage")
+        sent = events.select(*EVENT_FIELDS, *MESSAGE_POSITION, "msg_timestamp", waiting)
+        return sent.unionByName(commits, allowMissingColumns=True)
 
-    return start(both, settle_batch, [table], checkpoint, trigger)
+    table = Store(messages.sparkSession, target)
+    table.create(as_rows(events_of(messages, registry), stored).schema, partition_by=["stage"])
 
+    def settle_batch(batch: DataFrame, step: Step) -> None:
+        if table.has_applied(step):
+            return
+        state, is_commit = table.pieces({WAITING, COMMIT}), F.col("stage").isNotNull()
+        arrived = batch.where(~is_commit).select(messages.columns)
+        with cached(batch), decoding(arrived, registry, step) as (events, counted):
+            new = as_rows(events, batch.where(is_commit).select(stored.columns))
+            clocks = _read_clocks(new, table.read(state), table.marks, partitions, disorder)
+            settled = _settle(new.unionByName(table.read(state)), clocks, deadline)
+            table.replace(state, settled, counted, rebalance=False, marks=clocks)
+
+    both = messages.unionByName(stored, allowMissingColumns=True)
+    return start(both, settle_batch, [table], checkpoint, trigger)
 
-def _read_clocks(rows: DataFrame, before: dict[str, int]) -> dict[str, int]:
-    """How far each stream has come, and the oldest waiting message, in epoch microseconds."""
 
-    def reached(clock: str, column: str) -> Column:
-        return F.greatest(F.unix_micros(F.max(column)), F.lit(before.get(clock))).alias(clock)
+def _read_clocks(
+    new: DataFrame, state: DataFrame, before: dict[str, int], partitions: int, disorder: timedelta
+) -> dict[str, int]:
+    """The job's marks after a batch, in epoch microseconds.
 
-    clocks = rows.agg(
-        reached("topic_at", "msg_timestamp"),
-        reached("history_at", "stored_at"),
-        F.unix_micros(F.min("msg_timestamp")).alias("waiting_since"),
-    )
-    return {name: time for name, time in clocks.first().asDict().items() if time is not None}
+    They tell how far the history and each partition have come, since when a message is waiting, and
+    before when history rows are dropped.
+    """
+    time = F.unix_micros(F.coalesce("msg_timestamp", "stored_at"))
+    clock = F.coalesce(F.concat(F.lit(_PARTITION), "msg_partition"), F.lit("history_at"))
+    rows = new.withColumn("arrival", time).unionByName(state, allowMissingColumns=True)
+    clocks, waiting = dict(before), []
+    for name, first_new, oldest, newest in (
+        rows.groupBy(clock).agg(F.min("arrival"), F.min(time), F.max(time)).collect()
+    ):
+        clocks[name] = max(newest, before.get(name, newest))
+        if name.startswith(_PARTITION):
+            waiting.append(oldest)
+            if first_new is not None and first_new < before.get("dropped_before", first_new):
+                raise InputOutOfOrder(f"{name} has a message from before the history rows dropped")
+    if waiting:
+        clocks["waiting_since"] = min(waiting)
+    reached = [time for name, time in clocks.items() if name.startswith(_PARTITION)]
+    if len(reached) >= partitions:
+        horizon = min(reached) - disorder // MICROSECOND
+        clocks["dropped_before"] = max(horizon, before.get("dropped_before", horizon))
+    return clocks
 
 
 def _settle(rows: DataFrame, clocks: dict[str, int], deadline: timedelta) -> DataFrame:
     """The verdict on each waiting message, and the history rows that later messages may need."""
-    topic_at, history_at, waiting_since = (
+    dropped_before, history_at, waiting_since = (
         F.timestamp_micros(F.lit(clocks.get(name)).cast("long"))
-        for name in ("topic_at", "history_at", "waiting_since")
+        for name in ("dropped_before", "history_at", "waiting_since")
     )
     stage, sent_at, stored_at = F.col("stage"), F.col("msg_timestamp"), F.col("stored_at")
     messages, commits = rows.where(stage == WAITING), rows.where(stage == COMMIT)
@@ -89,7 +120,7 @@ def _settle(rows: DataFrame, clocks: dict[str, int], deadline: timedelta) -> Dat
         .withColumn("stage", F.when(final, SETTLED).otherwise(WAITING))
         .withColumns({name: F.when(stage == WAITING, F.col(name)) for name in EVENT_FIELDS})
     )
-    still_useful = topic_at.isNull() | (stored_at >= shifted(topic_at, -TOPIC_DISORDER))
+    still_useful = dropped_before.isNull() | (stored_at >= dropped_before)
     return verdicts.unionByName(messages.where(~in_reach)).unionByName(commits.where(still_useful))
 
 
@@ -115,7 +146,7 @@ def _with_stored_at(messages: DataFrame, commits: DataFrame, deadline: timedelta
 def read_load_delays(spark: SparkSession, target: str) -> DataFrame:
     """The current verdict on every message that `watch_load_delay` has seen."""
     table = Store(spark, target)
-    return table.read(table.folders({SETTLED, WAITING})).select(
+    return table.read(table.pieces({SETTLED, WAITING})).select(
         *MESSAGE_POSITION,
         "stored_at",
         (F.unix_millis("stored_at") - F.unix_millis("msg_timestamp")).alias("delay_ms"),

@@ -1,42 +1,51 @@
-"""Feeding stored tables to a streaming job in time order, as for a backfill."""
+"""Feeding stored tables to a streaming job in order, as for a backfill."""
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from callmeter.operators.spans import Span, equal_spans
+from callmeter.operators.spans import equal_cuts, range_number
 from callmeter.sources.topic import MAX_BATCH_ROWS, Inbox, read_file_stream
 
 
 class Replay:
-    """A table that is copied to a watched folder span by span, and the stream of that folder."""
+    """A table that is revealed in a watched folder span by span, and the stream of that folder."""
 
-    def __init__(self, rows: DataFrame, time_column: str, folder: str):
+    def __init__(self, rows: DataFrame, order: str, folder: str):
         self.rows = rows
-        self.time_column = time_column
-        self._inbox = Inbox(rows.sparkSession, folder)
-        self.path = self._inbox.path
+        self.inbox = Inbox(rows.sparkSession, folder)
+        self.path = self.inbox.path
+        is_time = dict(rows.dtypes)[order] == "timestamp"
+        self.place = F.unix_micros(order) if is_time else F.col(order)
 
     def stream(self) -> DataFrame:
         """The rows delivered so far and from now on."""
         return read_file_stream(self.rows.sparkSession, self.path, self.rows.schema)
 
-    def deliver(self, span: Span) -> None:
-        """Deliver the rows of one span."""
-        self._inbox.deliver(self.rows.where(span.holds(self.time_column)))
 
+def deliveries(replays: Sequence[Replay], spans: int) -> Iterator[int]:
+    """Deliver the same span from every replay, then pause so that the caller can drain it.
 
-def deliveries(replays: Sequence[Replay], spans: int) -> Iterator[Span]:
-    """Deliver the same span of time from every replay, then pause so that the caller can drain it.
+    The spans hold about equally many rows. Large tables get more than `spans`, to keep each batch
+    manageable.
+    """
+    places = reduce(DataFrame.union, (replay.rows.select(replay.place) for replay in replays))
+    spans = max(spans, math.ceil(places.count() / MAX_BATCH_ROWS))
+    return deliveries_at(replays, equal_cuts(places.toDF("place"), F.col("place"), spans))
+
+
+def deliveries_at(replays: Sequence[Replay], cuts: Sequence[int]) -> Iterator[int]:
+    """Deliver the rows up to each cut and then the rest, yielding the number of each span.
 
-    Draining between spans keeps the order strict, which file times alone would not. The spans hold
-    about equally many rows. Large tables get more than `spans`, to keep each batch manageable.
+    Draining between spans keeps the order strict, which file times alone would not. Each table is
+    scanned once, however many spans there are.
     """
-    times = reduce(DataFrame.union, (replay.rows.select(replay.time_column) for replay in replays))
-    spans = max(spans, math.ceil(times.count() / MAX_BATCH_ROWS))
-    for span in equal_spans(times.toDF("time"), "time", spans):
-        for replay in replays:
-            replay.deliver(span)
-        yield span
+    prepared = [
+        replay.inbox.deliver_in_turns(replay.rows, range_number(replay.place, cuts), len(cuts) + 1)
+        for replay in replays
+    ]
+    for numbers in zip(*prepared, strict=True):
+        yield numbers[0]

@@ -5,15 +5,18 @@ handed to its job as a `Step`, and a store ignores a step that it already has.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from callmeter.session import cached, settings
+from callmeter.operators.messages import FAULT, decode, readable
+from callmeter.session import cached
 from callmeter.sources.files import Directory
+from callmeter.sources.registry import Registry, current_schemas
 from callmeter.sources.store import Step, Store
 
 Trigger = Mapping[str, str | bool]
@@ -25,8 +28,6 @@ DRAIN: Trigger = {"availableNow": True}
 # Keep running, with a micro-batch every 30 seconds.
 LIVE: Trigger = {"processingTime": "30 seconds"}
 
-MAX_STATE_PARTITIONS = 64
-
 _STREAM = "stream-"
 
 
@@ -44,14 +45,18 @@ def start(
     outputs: Sequence[Store],
     checkpoint: str,
     trigger: Trigger,
+    registry: Registry | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that calls `apply` with each micro-batch and its step.
 
+    With a `registry`, the stream holds messages and `apply` gets their events. The registry is read
+    anew for each batch, so schemas may be added meanwhile, and the step counts `skipped_messages`.
+
     It refuses to run if the `outputs` were filled under another checkpoint or are ahead of this
     one.
     """
-    job = _job_name(Directory(stream.sparkSession, checkpoint))
+    job = job_name(stream.sparkSession, checkpoint)
     reached = 0
     for output in outputs:
         marks = output.marks
@@ -62,35 +67,31 @@ def start(
     def handle(batch: DataFrame, number: int) -> None:
         if number < reached:
             raise CheckpointMismatch(f"{checkpoint} is at batch {number}, its output at {reached}")
-        apply(batch, Step(job, number))
+        if registry is None:
+            apply(batch, Step(job, number))
+        else:
+            with decoding(batch, registry, Step(job, number)) as (events, step):
+                apply(events, step)
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def start_aggregation(
-    aggregates: DataFrame,
-    apply: BatchHandler,
-    output: Store,
-    checkpoint: str,
-    trigger: Trigger,
-) -> StreamingQuery:
-    """Start a streaming aggregation that calls `apply` with the groups that each batch changed.
-
-    Events are added up before the shuffle, so the state is small whatever the traffic, and it gets
-    few partitions in place of the session's usual number.
-    """
+@contextmanager
+def decoding(
+    messages: DataFrame, registry: Registry, step: Step
+) -> Iterator[tuple[DataFrame, Step]]:
+    """A batch's events under the schemas registered now, and its step with the others counted."""
+    with cached(decode(messages, current_schemas(messages.sparkSession, registry))) as decoded:
+        (skipped,) = decoded.agg(F.count(FAULT)).first()
+        yield readable(decoded), step._replace(counts={"skipped_messages": skipped})
 
-    def apply_changes(batch: DataFrame, step: Step) -> None:
-        # Spark saves the state as the batch is read, so read all of it once, even on a replay.
-        with cached(batch) as changed:
-            if changed.count():
-                apply(changed, step)
 
-    spark = aggregates.sparkSession
-    partitions = min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
-    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        return start(aggregates, apply_changes, [output], checkpoint, trigger, "update")
+def events_of(stream: DataFrame, registry: Registry | None) -> DataFrame:
+    """What `start` will hand over, as a stream, from which a job can derive its tables' schemas."""
+    if registry is None:
+        return stream
+    return readable(decode(stream, current_schemas(stream.sparkSession, registry)))
 
 
 def start_all(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
@@ -123,8 +124,9 @@ def _require_nothing_dropped(progress: StreamingQueryProgress | None) -> None:
         raise InputOutOfOrder(f"batch {progress.batchId} had rows from before the watermark")
 
 
-def _job_name(checkpoint: Directory) -> str:
+def job_name(spark: SparkSession, checkpoint: str) -> str:
     """A name that lives and dies with the checkpoint, as its batch numbers do."""
-    if not checkpoint.exists("job-name"):
-        checkpoint.write_text("job-name", f"{_STREAM}{uuid.uuid4().hex}")
-    return checkpoint.read_text("job-name")
+    directory = Directory(spark, checkpoint)
+    if not directory.exists("job-name"):
+        directory.write_text("job-name", f"{_STREAM}{uuid.uuid4().hex}")
+    return directory.read_text("job-name")

@@ -2,77 +2,80 @@
 
 Spark's session windows need a watermark, which would drop late events. So each batch is reduced to
 pieces of sessions, and those are merged into the output table itself.
+
+Sessions are stored in bins. Level n has bins of 8**n hours, and a session goes to the lowest level
+whose bins are at least as long as it is, into the bin where it ends. So the sessions around any
+moment lie in two or three bins of each level, and a batch's work does not grow with the table.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callmeter.functions.utc import shifted, utc_date
+from callmeter.functions.utc import HOUR, MICROSECOND, period_number
 from callmeter.operators import sessions
-from callmeter.operators.spans import day_ranges
-from callmeter.session import cached
+from callmeter.session import bounded_list, cached
+from callmeter.sources.registry import Registry
 from callmeter.sources.store import Step, Store
-from callmeter.streaming.runner import LIVE, Trigger, start
-
-INPUT_COLUMNS = ("agent_id", "event_timestamp", "status", "input_tokens", "output_tokens")
+from callmeter.streaming.runner import LIVE, Trigger, events_of, start
 
 _KEY = ["agent_id", "started_at"]
+# The hours in a bin of each level. The last is longer than the whole range of event times.
+_BIN_HOURS = [8**level for level in range(10)]
 
 
 def track_sessions(
-    events: DataFrame, target: str, checkpoint: str, trigger: Trigger = LIVE
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: Trigger = LIVE,
+    registry: Registry | None = None,
 ) -> StreamingQuery:
-    """Keep a table of every agent's sessions, the open ones included, stored by the day they end.
+    """Keep every agent's sessions, the open ones too, from events or messages with a `registry`.
 
     A late event may extend a session or unite two; the rows it supersedes are removed. Only the
-    days in which a session changed are rewritten.
+    bins in which a session changed are rewritten.
     """
-    events = events.select(*INPUT_COLUMNS)
-    table = Store(events.sparkSession, target)
-    table.create(_with_end_date(sessions.session_pieces(events)).schema, partition_by=["end_date"])
+    shape = _with_bin(sessions.session_pieces(events_of(stream, registry))).schema
+    table = Store(stream.sparkSession, target).create(shape, partition_by=["bin"])
 
-    def merge_batch(batch: DataFrame, step: Step) -> None:
+    def merge_batch(events: DataFrame, step: Step) -> None:
         with (
-            cached(sessions.session_pieces(batch)) as pieces,
-            cached(_changing(pieces, _within_reach(table, pieces))) as changing,
+            cached(sessions.session_pieces(events)) as new,
+            cached(_changing(new, _within_reach(table, new))) as changing,
+            cached(_with_bin(sessions.merge_sessions(changing))) as merged,
         ):
-            folders = table.folders_touched_by(_with_end_date(changing))
-            superseded = changing.where(F.col("end_date").isNotNull())
-            untouched = table.read(folders).join(superseded, _KEY, "left_anti")
-            merged = _with_end_date(sessions.merge_sessions(changing))
-            table.replace(folders, merged.unionByName(untouched), step)
+            superseded = changing.where(F.col("bin").isNotNull())
+            pieces = table.pieces_touched_by(superseded.select("bin").union(merged.select("bin")))
+            untouched = table.read(pieces).join(superseded, _KEY, "left_anti")
+            table.replace(pieces, merged.unionByName(untouched), step)
 
-    return start(events, merge_batch, [table], checkpoint, trigger)
+    return start(stream, merge_batch, [table], checkpoint, trigger, registry)
 
 
-def _with_end_date(spans: DataFrame) -> DataFrame:
-    return spans.withColumn("end_date", utc_date("ended_at"))
+def _with_bin(spans: DataFrame) -> DataFrame:
+    length = F.unix_micros("ended_at") - F.unix_micros("started_at")
+    hours = F.filter(F.lit(_BIN_HOURS), lambda n: length <= n * (HOUR // MICROSECOND))[0]
+    number = F.floor(period_number("ended_at", HOUR) / hours)
+    return spans.withColumn("bin", F.concat_ws("h_", hours, number))
 
 
-def _within_reach(table: Store, pieces: DataFrame) -> DataFrame:
-    """The stored sessions that may merge with a new piece of their agent.
+def _within_reach(table: Store, new: DataFrame) -> DataFrame:
+    """The stored sessions of the batch's agents that may come within an hour of a new piece."""
+    if not table.chunks():
+        return table.read([])
+    near = {
+        f"{hours}h_{number}"
+        for hour in bounded_list(new.select(period_number("started_at", HOUR)).distinct())
+        for hours in _BIN_HOURS
+        for number in range((hour - 1) // hours, (hour + 1) // hours + 2)
+    }
+    return table.read(table.pieces(near)).join(new, "agent_id", "left_semi")
 
-    They must come near one of the batch's days, which lets the scan skip the files of other times
-    even when a stray event is years old.
-    """
-    gap, near_a_day = sessions.SESSION_GAP, F.lit(False)
-    for start_at, end_at in day_ranges(pieces, "started_at"):
-        ends_after = F.col("ended_at") >= shifted(start_at, -gap)
-        near_a_day |= ends_after & (F.col("started_at") <= shifted(end_at, gap))
-    earliest = pieces.groupBy("agent_id").agg(F.min("started_at").alias("earliest"))
-    return (
-        table.read()
-        .where(near_a_day)
-        .join(earliest, "agent_id")
-        .where(F.col("ended_at") >= shifted("earliest", -gap))
-        .drop("earliest")
-    )
-
-
-def _changing(pieces: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new pieces and the stored sessions, which have an `end_date`, that they merge with."""
-    numbered = sessions.with_session_number(pieces.unionByName(stored, allowMissingColumns=True))
+
+def _changing(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new pieces and the stored sessions, which have a `bin`, that they merge with."""
+    numbered = sessions.with_session_number(new.unionByName(stored, allowMissingColumns=True))
     session = Window.partitionBy("agent_id", "session")
-    has_new_piece = F.bool_or(F.col("end_date").isNull()).over(session)
+    has_new_piece = F.bool_or(F.col("bin").isNull()).over(session)
     return numbered.withColumn("changes", has_new_piece).where("changes")

@@ -1,4 +1,4 @@
-"""Live aggregates over event-time windows, held in Spark's state store and upserted to a table."""
+"""Live aggregates over event-time windows, upserted to a table after every batch."""
 
 from datetime import timedelta
 
@@ -6,24 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callmeter.functions.measures import METRICS, above_error_threshold, event_metrics
+from callmeter.functions.measures import METRICS, above_error_threshold, event_metrics, sums
 from callmeter.functions.utc import MINUTE, SECOND, shifted, utc_date
 from callmeter.operators.incidents import sliding_failure_rates
 from callmeter.operators.joins import join_on
 from callmeter.operators.rollup import COARSE_DIMENSIONS
+from callmeter.session import bounded_list, cached, settings
+from callmeter.sources.registry import Registry
 from callmeter.sources.rollup_table import RollupTable, with_hour
 from callmeter.sources.store import Step, Store
-from callmeter.streaming.runner import LIVE, Trigger, start, start_aggregation, start_all
+from callmeter.streaming.runner import LIVE, Trigger, events_of, start
 
 CLOCK_TOLERANCE = 10 * MINUTE
-ALERT_INPUT = ("event_timestamp", "model", "status")
-
-
-def _upsert(table: Store, changed: DataFrame, keys: list[str], kept: DataFrame, step: Step) -> None:
-    """Drop the stored rows whose keys have `changed`, and store `kept` in their place."""
-    folders = table.folders_touched_by(changed)
-    untouched = join_on(table.read(folders), changed.select(*keys), keys, "left_anti")
-    table.replace(folders, untouched.unionByName(kept), step)
 
 
 def bounded_rollup(
@@ -33,13 +27,18 @@ def bounded_rollup(
     checkpoint: str,
     trigger: Trigger = LIVE,
     tolerance: timedelta = CLOCK_TOLERANCE,
-) -> list[StreamingQuery]:
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Keep a minute rollup by model, tool and status from a stream in `committed_at` order.
 
     An event further than `tolerance` from its own commit goes to `set_aside`, before it can move
     the watermark. Two accepted events are thus never out of order by more than twice the tolerance,
     and a watermark of that length frees old minutes without losing any. If the stream breaks its
     order so that some are lost, `finish` says so.
+
+    Events are added up before the shuffle, so the state is small whatever the traffic. The
+    checkpoint fixes its number of partitions: `state_partitions`, or else the session's shuffle
+    partitions.
     """
     spark = history.sparkSession
     accepted = F.col("event_timestamp").between(
@@ -57,33 +56,64 @@ def bounded_rollup(
     rollup = RollupTable(spark, target).declare(cells.schema)
     strays = Store(spark, set_aside).create(history.schema)
 
-    def store_cells(changed: DataFrame, step: Step) -> None:
-        _upsert(rollup, with_hour(changed), keys, with_hour(changed), step)
+    def store(batch: DataFrame, step: Step) -> None:
+        # Spark saves the state as the batch is read, so read all of it once, even on a replay.
+        with cached(batch):
+            changed_cells, stray_events = batch.agg(F.count("cell"), F.count("stray")).first()
+            if stray_events:
+                strays.append(_side(batch, "stray").hint("rebalance"), step)
+            if changed_cells:
+                changed = with_hour(_side(batch, "cell"))
+                pieces = rollup.pieces_touched_by(changed)
+                untouched = join_on(rollup.read(pieces), changed.select(*keys), keys, "left_anti")
+                rollup.replace(pieces, untouched.unionByName(changed), step)
+
+    both = cells.select(F.struct("*").alias("cell")).unionByName(
+        history.where(~accepted).select(F.struct("*").alias("stray")), allowMissingColumns=True
+    )
+    shuffling = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with settings(spark, shuffling):
+        return start(both, store, [rollup, strays], checkpoint, trigger, output_mode="update")
 
-    def store_strays(batch: DataFrame, step: Step) -> None:
-        if not batch.isEmpty():
-            strays.append(batch.hint("rebalance"), step)
 
-    others = history.where(~accepted)
-    return start_all(
-        lambda: start_aggregation(cells, store_cells, rollup, f"{checkpoint}/rollup", trigger),
-        lambda: start(others, store_strays, [strays], f"{checkpoint}/set-aside", trigger),
-    )
+def _side(batch: DataFrame, name: str) -> DataFrame:
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
 def error_rate_alerts(
-    events: DataFrame, target: str, checkpoint: str, trigger: Trigger = LIVE
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    trigger: Trigger = LIVE,
+    registry: Registry | None = None,
 ) -> StreamingQuery:
-    """Keep a table of the sliding hours in which a model is above the error threshold.
+    """Keep the sliding hours in which a model fails too often, from events or from messages.
 
-    An alert is withdrawn when later events bring its rate back down. There is no watermark, so
-    events count however late; the state grows by only 96 rows per model and day.
+    An alert is withdrawn when later events bring its rate back down. Events count however late: the
+    counts of every window are stored beside the checkpoint, only 96 rows per model and day, and a
+    batch rewrites the days that it touches.
     """
-    rates = sliding_failure_rates(events).withColumn("window_date", utc_date("window_start"))
-    alerts = Store(events.sparkSession, target).create(rates.schema, partition_by=["window_date"])
 
-    def raise_and_withdraw(changed: DataFrame, step: Step) -> None:
-        raised = changed.where(above_error_threshold())
-        _upsert(alerts, changed, ["window_start", "model"], raised, step)
+    def windows_of(events: DataFrame) -> DataFrame:
+        return sliding_failure_rates(events).withColumn("window_date", utc_date("window_start"))
+
+    shape = windows_of(events_of(stream, registry)).schema
+    alerts, counts = (
+        Store(stream.sparkSession, path).create(shape, partition_by=["window_date"])
+        for path in (target, f"{checkpoint}/windows")
+    )
 
-    return start_aggregation(rates, raise_and_withdraw, alerts, checkpoint, trigger)
+    def raise_and_withdraw(events: DataFrame, step: Step) -> None:
+        with cached(windows_of(events)) as added:
+            days = bounded_list(added.select(F.col("window_date").cast("string")).distinct())
+            totals = (
+                added.unionByName(counts.read(counts.pieces(days)))
+                .groupBy("window_date", "window_start", "window_end", "model")
+                .agg(*sums("event_count", "failures"))
+                .withColumn("failure_rate", F.col("failures") / F.col("event_count"))
+            )
+            counts.replace(counts.pieces(days), totals, step)
+        raised = counts.read(counts.pieces(days)).where(above_error_threshold())
+        alerts.replace(alerts.pieces(days), raised, step)
+
+    return start(stream, raise_and_withdraw, [alerts, counts], checkpoint, trigger, registry)

@@ -145,6 +145,7 @@ def test_an_export_replaces_the_one_before(rollup, tmp_path):
     assert rows_of(export.lines()) == [
         ('{"time_bucket":"2024-01-02T12:05:00.000Z","requests":1,"row_no":1}',)
     ]
+    assert rollup.sparkSession.read.json(str(tmp_path)).count() == 1
 
 
 def test_an_export_does_not_take_the_place_of_a_parquet_table(rollup, tmp_path):

@@ -52,7 +52,7 @@ def test_a_query_takes_its_parameters_as_options(run):
 def test_the_real_time_path(run):
     assert run(PUBLISH) == "Delivery(delivered=3, rejected=1)"
     run(f"job ingest_rollup {TOPIC} --rollup ~/rollup --checkpoint ~/checkpoint --drain")
-    run("job consolidate --table ~/rollup")
+    run("job consolidate --table ~/rollup --closed-by 2024-01-02T12:00")
     (figures,) = exported(
         run("answer kpis --rollup ~/rollup --as-of 2024-01-02T12:00 --json ~/kpis")
     )
@@ -111,7 +111,8 @@ def test_the_life_of_a_history_table(run):
         ]
         == [4]
     )
-    assert "event_date=2023-12-31" in run("job leftovers --table ~/history")
+    assert run(f"job backfill_columns {TOPIC} --table ~/history --columns user_id") == ""
+    assert run("job leftovers --table ~/history") == ""
 
 
 @pytest.mark.parametrize(

@@ -9,14 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callmeter.jobs.history_upkeep import compact, expire, feed_new_loads
+from callmeter.jobs.history_upkeep import backfill_columns, compact, expire, feed_new_loads
 from callmeter.jobs.recovery import merge_topic, retry_dead_letters
+from callmeter.jobs.rollup_upkeep import rebuild_hours
 from callmeter.operators import history
-from callmeter.operators.messages import decode
+from callmeter.operators.messages import decode, readable
+from callmeter.operators.rollup import roll_up
 from callmeter.plans import history as plans
 from callmeter.schema import EVENT_FIELDS, HISTORY
+from callmeter.session import settings
 from callmeter.sources.files import Directory
 from callmeter.sources.history_table import HistoryTable, agent_bucket
+from callmeter.sources.rollup_table import RollupTable, write_rollup
 from callmeter.sources.split_topic import SplitTopic
 from callmeter.sources.store import Store
 from callmeter.sources.topic import Inbox
@@ -52,7 +56,9 @@ def test_agents_spread_evenly_over_the_buckets(spark):
 def test_a_hot_agent_is_written_by_several_tasks_even_if_its_rows_are_all_equal(spark, table):
     agent = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
     usual = {name: F.lit(value).cast(HISTORY[name].dataType) for name, value in event().items()}
-    table.bulk_load(spark.range(900_000, numPartitions=8).withColumns({**usual, "agent_id": agent}))
+    rows = spark.range(900_000, numPartitions=8).withColumns({**usual, "agent_id": agent})
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}):
+        table.bulk_load(rows)
     rows_per_file = table.read().where("agent_id = 'hot'").groupBy(F.input_file_name()).count()
     counts = [count for _, count in rows_of(rows_per_file)]
     assert sum(counts) == 300_000 and len(counts) > 1
@@ -80,13 +86,62 @@ def test_a_scan_opens_no_file_of_another_day_or_bucket(spark, table, tmp_path):
     files = list(tmp_path.rglob("*.parquet"))
     assert len(files) == 9
     for file in files:
-        if f"event_date=2024-01-02/agent_bucket={bucket}/" not in str(file):
+        if not file.match(f"event_date=2024-01-02/*/agent_bucket={bucket}/*"):
             # Ruined on purpose, so that opening the file would fail the scan.
             file.write_bytes(b"not parquet")
     found = table.scan(at("2024-01-02"), at("2024-01-03"), "b")
     assert rows_of(found, "agent_id", "event_date") == [("b", date(2024, 1, 2))]
 
 
+def ruin_other_days(folder, day: str) -> None:
+    for file in folder.rglob("event_date=*/*/*/*.parquet"):
+        if f"event_date={day}/" not in str(file):
+            # Ruined on purpose, so that opening the file would fail the job.
+            file.write_bytes(b"not parquet")
+
+
+def test_a_merge_opens_no_file_of_another_day(spark, table, tmp_path):
+    table.bulk_load(frame(spark, [event(f"2024-01-0{day}") for day in (1, 2, 3)]))
+    ruin_other_days(tmp_path, "2024-01-02")
+    messages = topic_frame(spark, [framed(event("2024-01-02")), framed(event())])
+    assert merge_topic(messages, REGISTERED, table, tmp_path / "quarantine") == 1
+
+
+def test_hours_are_rebuilt_without_a_file_of_another_day(spark, table, tmp_path, monkeypatch):
+    table.bulk_load(frame(spark, [event("2024-01-01"), event("2024-01-02")]))
+    stale, replace = write_rollup(roll_up(frame(spark, [])), tmp_path / "rollup"), Store.replace
+
+    def ruin_then_replace(*arguments):
+        ruin_other_days(tmp_path, "2024-01-02")
+        replace(*arguments)
+
+    monkeypatch.setattr(RollupTable, "replace", ruin_then_replace)
+    assert rebuild_hours(stale, table.read(), at("2024-01-01")) == ["2024-01-02T00"]
+    assert stale.read().count() == 1
+
+
+def test_a_bulk_load_computes_its_rows_once(spark, table):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: calls.add(1) or 5, "long").asNondeterministic()
+    table.bulk_load(frame(spark, [event()] * 3).withColumn("batch_id", counted()))
+    assert (calls.value, table.last_load) == (3, 5)
+
+
+def test_a_backfill_takes_each_columns_latest_value_and_rewrites_only_changed_days(spark, table):
+    table.add_columns(StructType.fromDDL("user_id string, cost_usd double"))
+    table.bulk_load(frame(spark, [event(batch_id=1), event(batch_id=2), event("2024-01-01")]))
+    other_day = table.pieces({"2024-01-01"})
+    sent = [event(user_id="old", cost_usd=0.5), event(user_id="new"), event("2024-01-01")]
+    messages = [framed(row, 261) for row in [*sent, event(task_id="unstored", user_id="x")]]
+    events = readable(decode(topic_frame(spark, messages), REGISTERED))
+    names = ["user_id", "cost_usd"]
+    assert [backfill_columns(table, events, names) for _ in range(2)] == [["2024-01-02"], []]
+    assert_same_rows(
+        table.read().select("batch_id", *names), [(0, None, None), (1, "new", 0.5), (2, "new", 0.5)]
+    )
+    assert table.pieces({"2024-01-01"}) == other_day
+
+
 def load_in_pieces(spark, table, agents: list[str]) -> list[tuple]:
     """Three loads that share a day, with task ids that do not compress. Returns the rows."""
     for load in range(3):
@@ -100,13 +155,16 @@ def load_in_pieces(spark, table, agents: list[str]) -> list[tuple]:
     return rows_of(table.read())
 
 
-def test_compaction_leaves_one_file_per_small_bucket_and_then_has_nothing_to_do(spark, table):
+def test_compaction_leaves_one_file_per_small_bucket_and_then_has_nothing_to_do(
+    spark, table, tmp_path
+):
     table.bulk_load(frame(spark, [event("2023-12-01")]))
-    tidy_day = table.folders()
+    tidy_day = table.pieces()
     rows = load_in_pieces(spark, table, ["a", "b"])
     assert compact(table) == 6
-    assert table.data_files().count() == 3
-    assert table.folders({"2023-12-01"}) == tidy_day
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert spark.read.parquet(table.path).count() == len(rows)
+    assert table.pieces({"2023-12-01"}) == tidy_day
     assert_same_rows(table.read(), rows)
     assert compact(table) == 0
 
@@ -155,16 +213,16 @@ def test_the_compaction_report_accounts_for_every_row(spark, any_dir):
 def test_expiry_folds_old_loads_into_the_first_kept_one(spark, table):
     rows = [event(f"2024-01-0{day}", batch_id=day * 10) for day in (1, 1, 2, 3, 4)]
     table.bulk_load(frame(spark, rows))
-    recent_days = table.folders({"2024-01-03", "2024-01-04"})
+    recent_days = table.pieces({"2024-01-03", "2024-01-04"})
     expire(table, at("2024-01-03"))
     assert_same_rows(
         history.versions(table.read()), [(30, at("2024-01-03"), 4, 4), (40, at("2024-01-04"), 1, 5)]
     )
-    assert_same_rows(table.read().select(*EVENT_FIELDS), map(ten_fields, rows))
-    assert set(recent_days) <= set(folders := table.folders())
+    assert_same_rows(spark.read.parquet(table.path).select(*EVENT_FIELDS), map(ten_fields, rows))
+    assert set(recent_days) <= set(folders := table.pieces())
 
     expire(table, at("2024-01-03"))
-    assert table.folders() == folders
+    assert table.pieces() == folders
     expire(table, at("2030-01-01"))
     assert_same_rows(history.versions(table.read()), [(40, at("2024-01-04"), 5, 5)])
 
@@ -172,9 +230,9 @@ def test_expiry_folds_old_loads_into_the_first_kept_one(spark, table):
 def test_added_columns_rewrite_nothing_and_old_writers_carry_on(spark, table):
     events = frame(spark, [event()])
     table.bulk_load(events)
-    folders = table.folders()
+    folders = table.pieces()
     table.add_columns(StructType.fromDDL("cost_usd double"))
-    assert table.declare().folders() == folders
+    assert table.declare().pieces() == folders
     table.append_load(events.withColumn("cost_usd", F.lit(0.5)))
     table.append_load(events)
     assert_same_rows(table.read().select("batch_id", "cost_usd"), [(0, None), (1, 0.5), (2, None)])

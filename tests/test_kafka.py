@@ -14,7 +14,7 @@ from callmeter.sources.history_table import HistoryTable
 from callmeter.sources.topic import kafka_source_options, read_messages
 from callmeter.streaming.ingest import ingest_history
 from tests.builders import event, frame, framed, record
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 # A broker address made up for the test. Nothing connects to it.
 SERVERS = "one.example:9092,two.example:9092"
@@ -100,6 +100,17 @@ def test_records_travel_through_a_kafka_topic_into_the_history(spark, tmp_path,
     assert_same_rows(HistoryTable(spark, paths[0]).read().select("agent_id"), [("a",), ("b",)])
 
 
+def test_each_agents_messages_reach_the_broker_in_order_of_arrival(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("callmeter.sources.topic.KAFKA_CONNECTOR", "stand_in")
+    (tmp_path / "broker").mkdir()
+    spark.dataSource.register(stand_in_connector(tmp_path / "broker"))
+    events = [event(agent_id="abc"[number % 3], latency_ms=number) for number in range(60)]
+    records = frame(spark, map(record, range(60), events), PRODUCER_RECORD).repartition(5)
+    publish_records(records, TOPIC, tmp_path / "rejected")
+    arrived = rows_of(read_messages(spark, TOPIC).orderBy("msg_key", "msg_offset"), "msg_value")
+    assert arrived == [(framed(row),) for row in sorted(events, key=lambda row: row["agent_id"])]
+
+
 def test_a_topic_is_read_from_its_start_despite_lost_offsets():
     options = kafka_source_options(TOPIC)
     assert (options["startingOffsets"], options["failOnDataLoss"]) == ("earliest", "false")

@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from callmeter.operators.messages import decode, readable
 from callmeter.plans import streams
 from callmeter.schema import API_REQUEST, HISTORY, MESSAGE
 from callmeter.sources.rollup_table import RollupTable
@@ -35,6 +36,8 @@ def feeding(spark, tmp_path):
                     DRAIN,
                 )
             )
+            if job is agent_state.track_state:
+                return agent_state.read_states(spark, target)
             return Store(spark, target).read()
 
         return feed
@@ -65,7 +68,10 @@ def test_a_session_on_a_day_that_the_gregorian_reform_skipped_is_extended(feedin
 
 
 @pytest.mark.parametrize("writes", [1, 2])
-def test_a_late_success_cancels_only_the_failures_before_it(feeding, crash_after, writes):
+def test_a_late_success_cancels_only_the_failures_before_it(
+    feeding, crash_after, monkeypatch, writes
+):
+    monkeypatch.setattr(agent_state, "FOLD_PIECES", 2)
     feed = feeding(agent_state.track_state)
     failures = [event(f"2024-01-02 {hour}:00", status="error") for hour in (10, 11, 12, 12)]
     other = event(agent_id="b", status="timeout")
@@ -74,7 +80,7 @@ def test_a_late_success_cancels_only_the_failures_before_it(feeding, crash_after
     with crash_after(writes):
         feed(event("2024-01-02 11:00"), event("2024-01-02 11:30", status="error"))
     assert_same_rows(
-        feed(other).drop("agent_bucket"),
+        feed(other),
         [
             ("a", 6, at("2024-01-02 12:00"), "error", at("2024-01-02 11:00"), 3),
             ("b", 2, other["event_timestamp"], "timeout", None, 2),
@@ -82,6 +88,41 @@ def test_a_late_success_cancels_only_the_failures_before_it(feeding, crash_after
     )
 
 
+@pytest.mark.parametrize("job", [sessions.track_sessions, agent_state.track_state])
+def test_a_batch_neither_reads_nor_rewrites_what_others_stored_earlier(feeding, tmp_path, job):
+    feed = feeding(job)
+    feed(*(event(f"2024-01-02 0{hour}:00", agent_id=f"agent {hour}") for hour in range(9)))
+    stored = ruin_files(tmp_path / "target")
+    feed(event("2024-01-02 11:30", agent_id="agent 1"))
+    (added,) = set((tmp_path / "target").rglob("*.parquet")) ^ stored
+    assert pq.read_metadata(added).num_rows == 1
+
+
+def test_request_ids_of_other_hours_are_not_read(feeding, tmp_path):
+    def request(hour: int) -> dict:
+        time = at(f"2024-01-02 {hour}:15")
+        return {"request_id": hour, "requested_at": time, "service": "s", "latency_ms": 1}
+
+    feed = feeding(api_latency.watch_api_latency, API_REQUEST)
+    feed(request(10), request(12))
+    assert len(ruin_files(tmp_path / "checkpoint/seen-requests")) == 2
+    assert feed(request(11)).count() == 3
+
+
+def ruin_files(folder) -> set:
+    """Corrupt the data files on purpose, so that a job that opened one would fail."""
+    files = set(folder.rglob("*.parquet"))
+    for file in files:
+        file.write_bytes(b"not parquet")
+    return files
+
+
+def test_a_late_event_finds_the_session_of_many_days_that_it_falls_into(feeding):
+    feed, start = feeding(sessions.track_sessions), at("2024-01-01")
+    feed(*(event(start + timedelta(minutes=30 * number)) for number in range(300)))
+    assert rows_of(feed(event(start - timedelta(minutes=30))), "event_count") == [(301,)]
+
+
 def test_an_alert_is_withdrawn_when_late_successes_bring_the_rate_down(feeding, crash_after):
     feed = feeding(windows.error_rate_alerts)
     assert (
@@ -106,7 +147,7 @@ def test_arrival_order_does_not_matter(spark, odd_dir, feeding, job, statement):
     feed, shuffled = feeding(job), read_events(spark, odd_dir).toArrow().to_pylist()
     for batch in (shuffled[:40], shuffled[40:200], shuffled[200:]):
         table = feed(*batch)
-    assert_matches_sql(table.drop("end_date", "agent_bucket", "window_date"), odd_dir, statement)
+    assert_matches_sql(table.drop("bin", "window_date"), odd_dir, statement)
 
 
 def test_the_bounded_rollup_frees_old_minutes_and_survives_future_events(spark, tmp_path):
@@ -118,9 +159,11 @@ def test_the_bounded_rollup_frees_old_minutes_and_survives_future_events(spark,
     def feed(committed: str, *times: str) -> int:
         inbox.deliver(frame(spark, [event(time, committed_at=committed) for time in times]))
         stream = read_file_stream(spark, inbox.path, HISTORY)
-        queries = windows.bounded_rollup(stream, rollup, set_aside, checkpoint, DRAIN)
-        finish(*queries)
-        return queries[0].lastProgress["stateOperators"][0]["numRowsTotal"]
+        paths = rollup, set_aside, checkpoint
+        finish(query := windows.bounded_rollup(stream, *paths, DRAIN, state_partitions=3))
+        (state,) = query.lastProgress["stateOperators"]
+        assert state["numShufflePartitions"] == 3
+        return state["numRowsTotal"]
 
     feed("2024-01-02 10:00", "2024-01-02 10:10", "2030-01-01", "2024-01-02 09:50")
     feed("2024-01-02 10:00", "2024-01-02 09:50", "2024-01-02 09:49:59")
@@ -135,13 +178,16 @@ def test_the_bounded_rollup_frees_old_minutes_and_survives_future_events(spark,
         feed("2024-01-02 10:00", "2024-01-02 10:00")
 
 
-def test_load_delays_whichever_stream_lags_and_state_is_dropped(spark, tmp_path, crash_after):
+@pytest.fixture
+def delays(spark, tmp_path):
+    """Deliver messages, by offset, and history rows; give each message's delay so far."""
     topic, loads = Inbox(spark, tmp_path / "topic"), Inbox(spark, tmp_path / "loads")
     target = str(tmp_path / "verdicts")
 
-    def feed(sent: dict[int, tuple[str, str]], stored: list[tuple[str, str]]) -> dict:
+    def feed(sent: dict[int, tuple[str, str]], stored: list[tuple], partitions: int = 1) -> dict:
         messages = [
             message(n, framed(event(task_id=task)), f"2024-01-02 {time}")
+            | {"msg_partition": n % partitions}
             for n, (task, time) in sent.items()
         ]
         topic.deliver(frame(spark, messages, MESSAGE))
@@ -151,15 +197,26 @@ def test_load_delays_whichever_stream_lags_and_state_is_dropped(spark, tmp_path,
                 [event(task_id=task, committed_at=f"2024-01-02 {time}") for task, time in stored],
             )
         )
-        events = readable(decode(read_file_stream(spark, topic.path, MESSAGE), REGISTERED))
-        history = read_file_stream(spark, loads.path, HISTORY)
-        finish(
-            load_delay.watch_load_delay(
-                events, history, target, str(tmp_path / "checkpoint"), DRAIN
-            )
-        )
+        stream = read_file_stream(spark, topic.path, MESSAGE)
+        inputs = stream, REGISTERED, read_file_stream(spark, loads.path, HISTORY)
+        paths = target, str(tmp_path / "checkpoint")
+        finish(load_delay.watch_load_delay(*inputs, *paths, DRAIN, partitions=partitions))
         return dict(rows_of(load_delay.read_load_delays(spark, target), "msg_offset", "delay_ms"))
 
+    return feed
+
+
+def test_a_lagging_partition_gets_its_verdict_but_a_message_from_the_past_is_an_error(delays):
+    assert delays({0: ("fast", "12:13")}, [("slow", "12:01"), ("fast", "12:14")], 2) == {0: 60_000}
+    assert delays({1: ("slow", "12:00"), 3: ("fast", "12:13")}, [], 2)[1] == 60_000
+    with pytest.raises(Exception, match="before the history rows dropped"):
+        delays({5: ("slow", "12:00")}, [], 2)
+
+
+def test_load_delays_whichever_stream_lags_and_state_is_dropped(
+    spark, tmp_path, crash_after, delays
+):
+    feed, target = delays, str(tmp_path / "verdicts")
     assert feed({0: ("on time", "12:00"), 1: ("late", "12:00")}, []) == {0: None, 1: None}
     with crash_after(1):
         feed(
@@ -206,3 +263,10 @@ def test_a_replay_delivers_every_row_once_in_order_and_in_batches_of_bounded_siz
     batches = (spark.read.parquet(str(folder)) for folder in sorted(tmp_path.glob("delivery-*")))
     delivered = [time for batch in batches for (time,) in sorted(rows_of(batch, "committed_at"))]
     assert delivered == sorted(times)
+
+
+def test_a_replay_reads_its_rows_once_however_many_spans_there_are(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+    rows = spark.range(40).withColumn("read", F.udf(lambda _: calls.add(1), "int")("id"))
+    assert len(list(replay.deliveries([replay.Replay(rows, "id", tmp_path)], spans=10))) == 10
+    assert calls.value == 40

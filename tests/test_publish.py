@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from callmeter.jobs.end_to_end import run_end_to_end
-from callmeter.jobs.publish import publish_records
+from callmeter.jobs.publish import delivery_log, publish_records
 from callmeter.operators.validation import field_problems
+from callmeter.plans.streams import stream_ordered_delivery
 from callmeter.plans.topic import VALIDATE_EVENTS_SQL, publish_events
 from callmeter.schema import EVENT_FIELDS, PRODUCER_RECORD
 from callmeter.sources import topic
@@ -92,7 +93,7 @@ def test_a_run_that_dies_after_publishing_does_not_publish_twice(
     batch = records(spark, *good, record(bad_id, model=None))
     paths = tmp_path / "topic", tmp_path / "rejected"
     with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
-        patch.setattr(Store, "append", Mock(side_effect=OSError("simulated crash")))
+        patch.setattr(topic.FileTopic, "read", Mock(side_effect=OSError("simulated crash")))
         publish_records(batch, *paths)
     publish_records(batch, *paths)
     published = topic.FileTopic(spark, paths[0]).read().select("record_id")
@@ -100,6 +101,43 @@ def test_a_run_that_dies_after_publishing_does_not_publish_twice(
     assert rows_of(Store(spark, paths[1]).read(), "record_id") == [(bad_id,)]
 
 
+@pytest.mark.parametrize(("quarantine", "delivered"), [("first", 2), ("second", 3)])
+def test_lower_ids_are_published_later_from_the_same_source_or_another(
+    spark, tmp_path, quarantine, delivered
+):
+    target = topic.FileTopic(spark, tmp_path / "topic")
+    publish_records(records(spark, record(8), record(9)), target.path, tmp_path / "first")
+    later = records(spark, record(1), record(2), record(9))
+    assert publish_records(later, target.path, tmp_path / quarantine) == (delivered, 0)
+    assert_same_rows(target.read().select("msg_offset"), zip(range(2 + delivered)))
+    logged = delivery_log(spark, tmp_path / quarantine).where("record_id < 8")
+    assert_same_rows(logged.select("record_id", "msg_offset"), [(1, 2), (2, 3)])
+
+
+def test_the_delivery_log_of_a_restarted_producer_matches_a_plain_one(spark, any_dir):
+    invalid = {record_id for record_id, *_ in sql_rows(any_dir, VALIDATE_EVENTS_SQL)}
+    expected, offsets, positions = [], Counter(), Counter()
+    for record_id, _, agent, *_ in sorted(table_rows(any_dir, "producer_records")):
+        if record_id in invalid:
+            expected.append((record_id, agent, False, None, None, None))
+        else:
+            partition = zlib.crc32(agent.encode()) % 6
+            positions[agent] += 1
+            place = partition, offsets[partition], positions[agent]
+            expected.append((record_id, agent, True, *place))
+            offsets[partition] += 1
+    assert_same_rows(stream_ordered_delivery(spark, any_dir), expected)
+
+
+def test_a_total_beyond_64_bits_is_null_and_stops_nothing(spark, tmp_path):
+    most = str(2**63 - 1)
+    rows = [record(number, model=model, latency_ms=most) for number, model in enumerate("aabb")]
+    rows.append(record(9, model="b", task_id="other", latency_ms=f"-{most}"))
+    report = run_end_to_end(records(spark, *rows), tmp_path)
+    totals = report.select("model", "requests", "total_latency_ms")
+    assert_same_rows(totals, [("a", 2, None), ("b", 3, int(most))])
+
+
 def test_the_whole_system_handles_each_record_once_across_reruns(spark, tmp_path):
     first = [record(1), record(2), record(3, status="error"), record(4, event_time="soon")]
     counts = ("history_events", "requests", "error_count")

@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from callmeter.functions.utc import DAY, HOUR
+from callmeter.functions.utc import DAY, HOUR, MINUTE
 from callmeter.jobs.rollup_upkeep import rebuild_hours, upsert_daily_totals
-from callmeter.operators import history
+from callmeter.operators import analytics, history
 from callmeter.operators.rollup import roll_up
 from callmeter.operators.spans import covering_ranges
 from callmeter.sources.rollup_table import RollupTable, write_rollup
@@ -48,14 +48,14 @@ def test_any_split_into_batches_gives_the_same_cells_before_and_after_consolidat
         table.add(roll_up(frame(spark, batch)))
     assert_same_rows(table.cells().drop("event_hour"), expected)
     table.consolidate()
-    assert len(table.folders()) == 3
+    assert len(table.pieces()) == 3
     assert_same_rows(table.read().drop("hour"), expected)
 
 
 def test_reading_since_a_moment_skips_earlier_hours(spark, tmp_path):
     events = frame(spark, [event(f"2024-01-02 {hour}:30") for hour in ("08", "09", "10")])
     recent = write_rollup(roll_up(events), tmp_path).cells(since=at("2024-01-02 09:45"))
-    assert sorted(path.split("/")[-2] for path in recent.inputFiles()) == [
+    assert sorted(path.split("/")[-3] for path in recent.inputFiles()) == [
         "hour=2024-01-02T09",
         "hour=2024-01-02T10",
     ]
@@ -66,16 +66,45 @@ def test_rebuilding_touches_only_hours_with_newer_loads_and_can_be_repeated(spar
     late = event("2024-01-02 10:00", committed_at="2024-01-02 12:01")
     events = frame(spark, [event(f"2024-01-02 {hour}:00") for hour in (10, 11, 12, 13)] + [late])
     table = write_rollup(roll_up(history.as_of(events, noon)), tmp_path)
-    kept = table.folders({"2024-01-02T11", "2024-01-02T12"})
+    kept = table.pieces({"2024-01-02T11", "2024-01-02T12"})
     for _ in range(2):
         assert rebuild_hours(table, events, loaded_after=noon) == ["2024-01-02T10", "2024-01-02T13"]
         assert_same_rows(table.read().drop("hour"), roll_up(events))
-    assert set(kept) <= set(table.folders())
+    assert set(kept) <= set(table.pieces())
     assert rebuild_hours(table, events, loaded_after=noon + DAY) == []
     with pytest.raises(ValueError, match="divide an hour"):
         rebuild_hours(table, events, loaded_after=noon, grain=DAY)
 
 
+def test_a_rollup_keeps_its_grain_and_refuses_another(spark, tmp_path):
+    events = frame(spark, [event("2024-01-02 10:01"), event("2024-01-02 10:04")])
+    table = write_rollup(roll_up(events.limit(1), grain=5 * MINUTE), tmp_path)
+    rebuild_hours(table, events, loaded_after=at("2024-01-01"))
+    assert rows_of(table.cells(), "minute_ts", "event_count") == [(at("2024-01-02 10:00"), 2)]
+    with pytest.raises(ValueError, match="grain"):
+        rebuild_hours(table, events, loaded_after=at("2024-01-01"), grain=MINUTE)
+    with pytest.raises(ValueError, match="grain"):
+        table.add(roll_up(events))
+
+
+def test_a_trailing_window_opens_no_file_of_an_earlier_hour(spark, tmp_path):
+    cells = roll_up(frame(spark, [event(f"2024-01-02 {hour}:30") for hour in ("08", "09", "11")]))
+    table = write_rollup(cells, tmp_path)
+    table.add(cells.where("minute_ts > '2024-01-02 09:00:00Z'"))
+    for file in tmp_path.glob("hour=2024-01-02T0*/*/*.parquet"):
+        # Ruined on purpose, so that opening the file would fail the query.
+        file.write_bytes(b"not parquet")
+    traffic = analytics.traffic_per_minute(table.cells(), at("2024-01-02 12:00"))
+    assert rows_of(traffic, "requests") == [(2,)]
+
+
+def test_a_day_upserted_at_noon_gets_the_rest_of_its_loads_later(spark, tmp_path):
+    events = frame(spark, [event(f"2024-01-02 {hour}:00") for hour in (11, 12, 13)])
+    upsert_daily_totals(history.as_of(events, at("2024-01-02 12:00")), tmp_path)
+    totals = upsert_daily_totals(events, tmp_path).read()
+    assert rows_of(totals, "event_count", "upsert_count") == [(3, 1)]
+
+
 @settings(derandomize=True, database=None)
 @given(st.sets(st.integers(-200, 200)))
 def test_a_few_ranges_cover_any_periods(periods):

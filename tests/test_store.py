@@ -2,12 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callmeter.session import settings, shared_folder, work_folder
+from callmeter.session import discard, materialize, settings, shared_folder, work_folder
 from callmeter.sources import store
 from callmeter.sources.files import Directory
 from callmeter.sources.store import Step, Store
@@ -44,18 +45,34 @@ def test_creating_again_keeps_the_rows_and_checks_the_columns(spark, table):
 
 def test_a_step_is_applied_once_together_with_its_marks(spark, table):
     for total in (1, 2):
-        table.append(numbers(spark, 30, 31), Step("job", 0), total=total)
+        table.append(numbers(spark, 30, 31), Step("job", 0, {"rows": 1}), marks={"total": total})
     assert ids(table.read()) == list(range(31))
-    assert table.marks == {"job": 0, "total": 1}
-
-
-def test_replacing_a_chunk_leaves_the_others_and_running_queries_alone(spark, table):
-    before, others = table.read(), table.folders({"0", "2"})
-    table.replace(table.folders_touched_by(numbers(spark, 15, 16)), numbers(spark, 0, 0))
-    assert ids(table.read()) == [*range(10), *range(20, 30)]
-    assert table.folders() == others
-    assert ids(before) == list(range(30))
-    assert [Path(path).name for path in table.leftovers()] == ["tens=1"]
+    assert table.marks == {"job": 0, "rows": 1, "total": 1}
+
+
+def test_replacing_a_chunk_leaves_the_others_alone_and_holds_for_any_reader(spark, table):
+    others = table.pieces({"0", "2"})
+    table.replace(table.pieces_touched_by(numbers(spark, 15, 16)), numbers(spark, 15, 16))
+    expected = [*range(10), 15, *range(20, 30)]
+    assert ids(table.read()) == ids(spark.read.parquet(table.path)) == expected
+    assert table.pieces({"0", "2"}) == others
+    assert table.leftovers() == []
+
+
+@pytest.mark.parametrize("renames", range(8))
+def test_a_job_that_dies_among_its_renames_leaves_the_old_rows_or_the_new(
+    spark, table, monkeypatch, renames
+):
+    monkeypatch.setattr(store, "_made_in_this_run", set())
+    rename = Directory.rename
+    fate = Mock(side_effect=[None] * renames + [OSError("simulated crash")])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(Directory, "rename", lambda *arguments: fate() or rename(*arguments))
+        table.overwrite(numbers(spark, 25, 35), Step("job", 0))
+    reopened = Store(spark, table.path)
+    expected = range(25, 35) if reopened.has_applied(Step("job", 0)) else range(30)
+    assert ids(reopened.read()) == ids(spark.read.parquet(table.path)) == list(expected)
+    assert reopened.has_applied(Step("job", 0)) == (renames >= 2)
 
 
 @pytest.mark.parametrize(("partition_by", "folders"), [(["tens"], 2), ([], 1)])
@@ -64,7 +81,7 @@ def test_consolidation_leaves_one_folder_per_chunk(spark, tmp_path, partition_by
     for start in (0, 6, 6):
         table.append(numbers(spark, start, start + 6))
     table.consolidate()
-    assert len(table.folders()) == folders
+    assert len(table.pieces()) == folders
     assert ids(table.read()) == sorted([*range(12), *range(6, 12)])
 
 
@@ -73,13 +90,13 @@ def test_a_failed_write_changes_nothing(spark, table):
         "id", F.when(F.col("id") < 29, 7).otherwise(F.raise_error("boom"))
     )
     with pytest.raises(Exception, match="boom"):
-        table.replace(table.folders(), failing, Step("job", 0), rebalance=False)
+        table.replace(table.pieces(), failing, Step("job", 0), rebalance=False)
     assert ids(table.read()) == list(range(30))
     assert not table.has_applied(Step("job", 0))
 
 
 def test_a_rewrite_keeps_rows_appended_meanwhile_but_loses_to_another_rewrite(spark, table):
-    folders = table.folders()
+    folders = table.pieces()
     rows = table.read(folders)
     Store(spark, table.path).append(numbers(spark, 5, 6))
     table.replace(folders, rows)
@@ -96,16 +113,29 @@ def test_a_file_is_never_written_over(spark, tmp_path):
     assert (directory.names("notes"), directory.read_text("notes/one")) == (["one"], "première")
 
 
-def test_only_folders_of_the_same_run_are_ever_deleted(spark, table, monkeypatch):
-    monkeypatch.setattr(store, "READER_GRACE_SECONDS", 0)
-    root, later_run = Path(table.path.removeprefix("file:")), Store(spark, table.path)
-    inherited = later_run.folders()
-    later_run.overwrite(numbers(spark, 0, 5))
-    own = later_run.folders()
-    later_run.overwrite(numbers(spark, 0, 2))
-    assert all((root / folder).exists() for folder in inherited)
-    assert not any((root / folder).parent.exists() for folder in own)
-    assert ids(table.read()) == [0, 1]
+def test_only_files_of_the_same_run_are_ever_deleted(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "_made_in_this_run", set())
+    table.overwrite(numbers(spark, 0, 5))
+    table.overwrite(numbers(spark, 0, 2))
+    assert ids(spark.read.parquet(table.path)) == [0, 1]
+    (kept,) = table.leftovers()
+    assert ids(spark.read.parquet(kept)) == list(range(30))
+
+
+def test_a_folder_that_another_program_has_filled_is_refused(spark, tmp_path):
+    numbers(spark, 0, 5).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError):
+        Store(spark, tmp_path / "theirs").create(numbers(spark, 0, 0).schema)
+
+
+def test_only_intermediate_tables_can_be_discarded(spark, table):
+    rows = materialize(table.read())
+    files = [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
+    assert all(file.exists() for file in files)
+    discard(rows)
+    assert not any(file.exists() for file in files)
+    with pytest.raises(KeyError):
+        discard(table.read())
 
 
 def test_writing_and_reading_leave_the_session_as_it_was(spark, table):
