@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 
 from callmeter.functions.measures import is_failure, is_success, or_zero
 from callmeter.session import materialize
+from callmeter.sources.files import Directory
 
 FEATURES = ["model", "tool_name", "prompt_size", "prompt_size_squared"]
 HASH_SLOTS = 2**16
 
-# Larger prompts and latencies are taken to be this large, so that garbage cannot steer a model.
-MAX_PROMPT_TOKENS = 2**16
+# The prompt whose `prompt_size` is 1.
+LARGE_PROMPT_TOKENS = 2**16
+
+# Larger latencies are taken to be this large, so that garbage cannot steer a model.
 MAX_LATENCY_MS = 24 * 3600 * 1000
 
 # An agent's own record counts half once about this many failures are expected of it.
 AGENT_PRIOR_FAILURES = 5
 
+_CONSTANT = "constant"
 _FITTING = {"weightCol": "weight", "regParam": 1e-4, "maxIter": 30, "tol": 1e-4}
 
 
@@ -38,8 +42,8 @@ def _sigmoid(log_odds: Column) -> Column:
 
 
 def with_features(calls: DataFrame) -> DataFrame:
-    """Calls with their features. `prompt_size` runs from -1 to 1 in 64 logarithmic steps."""
-    log_tokens = F.log(float(MAX_PROMPT_TOKENS), _clamped("input_tokens", MAX_PROMPT_TOKENS) + 1)
+    """Calls with their features. `prompt_size` rises from -1 in logarithmic steps of 1/32."""
+    log_tokens = F.log(float(LARGE_PROMPT_TOKENS), F.greatest("input_tokens", F.lit(0)) + 1.0)
     prompt_size = F.round(log_tokens * 64) / 32 - 1
     return calls.withColumns(
         {
@@ -50,22 +54,27 @@ def with_features(calls: DataFrame) -> DataFrame:
     )
 
 
-def _training_table(examples: DataFrame) -> DataFrame:
-    """The examples, and two featureless ones of slight weight that keep any fit well defined."""
-    anchors = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), F.lit(1e-3).alias("weight")
-    )
-    return materialize(examples.unionByName(anchors, allowMissingColumns=True))
+def _fit_and_save(training: DataFrame, learner: Estimator, fallback: Column, path: str) -> None:
+    """Save the fitted regression or, where labels do not vary, the aggregate `fallback`."""
+    varies, constant = training.agg(F.min("label") < F.max("label"), or_zero(fallback)).first()
+    if varies:
+        hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASH_SLOTS)
+        Pipeline(stages=[hasher, learner]).fit(training).save(path)
+    else:
+        Directory(training.sparkSession, path).write_text(_CONSTANT, str(constant))
 
 
-def _fit_and_save(training: DataFrame, learner: Estimator, path: str) -> None:
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASH_SLOTS)
-    Pipeline(stages=[hasher, learner]).fit(training).save(path)
+def _with_output(featured: DataFrame, path: str, name: str, output: Column) -> DataFrame:
+    saved = Directory(featured.sparkSession, path)
+    if saved.exists(_CONSTANT):
+        return featured.withColumn(name, F.lit(float(saved.read_text(_CONSTANT))))
+    scored = PipelineModel.load(path).transform(featured)
+    return scored.select(*featured.columns, output.alias(name))
 
 
 def _with_log_odds(featured: DataFrame, path: str) -> DataFrame:
-    scored = PipelineModel.load(f"{path}/regression").transform(featured)
-    return scored.select(*featured.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
+    log_odds = vector_to_array("rawPrediction")[1]
+    return _with_output(featured, f"{path}/regression", "log_odds", log_odds)
 
 
 def train_failure_model(calls: DataFrame, path: str) -> None:
@@ -76,9 +85,10 @@ def train_failure_model(calls: DataFrame, path: str) -> None:
     """
     featured, failed = with_features(calls), is_failure().cast("double")
     examples = featured.groupBy(*FEATURES, failed.alias("label")).agg(F.count("*").alias("weight"))
-    training = _training_table(examples)
+    training = materialize(examples)
     learner = LogisticRegression(standardization=False, **_FITTING)
-    _fit_and_save(training, learner, f"{path}/regression")
+    smoothed_log_odds = (2 * F.max("label") - 1) * F.log1p(F.sum("weight"))
+    _fit_and_save(training, learner, smoothed_log_odds, f"{path}/regression")
 
     usual = materialize(_with_log_odds(training.select(FEATURES).distinct(), path))
     expected = _sigmoid(F.col("log_odds"))
@@ -122,13 +132,13 @@ def train_latency_model(calls: DataFrame, path: str) -> None:
     median = F.percentile_approx(_clamped("latency_ms", MAX_LATENCY_MS), 0.5, 1000)
     by_features = with_features(calls).groupBy(*FEATURES)
     examples = by_features.agg(F.log1p(median).alias("label"), F.count("*").alias("weight"))
-    _fit_and_save(_training_table(examples), LinearRegression(**_FITTING), path)
+    _fit_and_save(materialize(examples), LinearRegression(**_FITTING), F.max("label"), path)
 
 
 def score_latency(calls: DataFrame, path: str) -> DataFrame:
     """Calls with the `predicted_ms` that the saved model gives them."""
-    scored = PipelineModel.load(path).transform(with_features(calls))
-    predicted = _clamped(F.expm1("prediction"), MAX_LATENCY_MS)
+    scored = _with_output(with_features(calls), path, "log_latency", F.col("prediction"))
+    predicted = _clamped(F.expm1("log_latency"), MAX_LATENCY_MS)
     return scored.select(*calls.columns, predicted.alias("predicted_ms"))
 
 

@@ -14,9 +14,6 @@ HOURS = DAY // HOUR
 VOLUME_HALF_LIFE = 1
 RHYTHM_HALF_LIFE = 7
 
-# How many days back the forecast looks.
-MEMORY_DAYS = 28
-
 # Calls come in bursts, so an hour's count is shared with the hour before it and the hour after.
 SMOOTHING = (0.25, 0.5, 0.25)
 
@@ -54,10 +51,8 @@ def forecast_traffic(history: DataFrame, start: datetime) -> DataFrame:
 def _weighted_counts(history: DataFrame, first_hour: Column) -> DataFrame:
     """Per model and `slot` of the day, its events weighted by age for volume and for rhythm."""
     hours_ago = first_hour - period_number("event_timestamp", HOUR)
-    remembered = F.when(hours_ago.between(1, MEMORY_DAYS * HOURS), hours_ago)
-    hourly = history.groupBy("model", remembered.alias("hours_ago")).agg(
-        F.count("*").alias("events")
-    )
+    past = F.when(hours_ago >= 1, hours_ago).alias("hours_ago")
+    hourly = history.groupBy("model", past).agg(F.count("*").alias("events"))
 
     days_ago = F.floor((F.col("hours_ago") - 1) / HOURS)
     neighbour = F.pmod(F.col("slot") + F.col("hours_ago") + 1, F.lit(HOURS)).cast("int")

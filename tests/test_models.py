@@ -103,6 +103,38 @@ def test_steady_traffic_is_forecast_to_stay_and_a_long_dead_model_to_have_none(s
     )
 
 
+def test_events_of_long_ago_still_count_a_little(spark):
+    old = frame(spark, [event(CUTOFF - timedelta(days=30))])
+    assert max(rows_of(forecast.forecast_traffic(old, CUTOFF), "forecast_events")) > (0,)
+
+
+def test_large_prompts_differ_from_each_other(spark):
+    large = frame(spark, [event(input_tokens=tokens) for tokens in (10**5, 10**6, 2**31 - 1)])
+    assert len(set(rows_of(calls.with_features(large), "prompt_size"))) == 3
+
+
+def test_calls_that_all_went_alike_give_a_constant_model(spark, tmp_path):
+    alike = frame(spark, [event(latency_ms=40)] * 8)
+    calls.train_failure_model(alike, f"{tmp_path}/failures")
+    calls.train_latency_model(alike, f"{tmp_path}/latency")
+    scored = calls.score_failures(alike, f"{tmp_path}/failures")
+    scored = calls.score_latency(scored, f"{tmp_path}/latency")
+    assert scored.first()[-2:] == pytest.approx((0.1, 40))
+
+
+def test_one_ordinary_agent_is_named_when_its_share_need_not_be_large(spark, tmp_path):
+    usual = [
+        event(f"2024-01-02 {hour:02}:00", agent_id=f"agent {n % 50}", status=status)
+        for hour in range(24)
+        for status, count in (("success", 1800), ("error", 400))
+        for n in range(count)
+    ]
+    burst = [event("2024-01-02 05:00", agent_id="agent 7", status="error")] * 36
+    folder = write_tables(tmp_path, agent_events=usual + burst, incident_events=usual + burst)
+    assert models.explain_error_spikes(spark, folder).isEmpty()
+    assert rows_of(models.explain_incidents(spark, folder, 2), "agent_id") == [("agent 7",)]
+
+
 def test_profiles_explain_most_of_the_variance_and_serve_new_agents(spark, any_dir, tmp_path):
     result = models.cluster_agents(spark, any_dir, output=tmp_path)
     features = [
