@@ -33,6 +33,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # Texts shorter than this many characters are treated as that long.
 _PIVOT_CHARS = 1000
 _SMOOTHING = 0.5
+# The bias is the weight of a constant feature this large, so that it keeps up with the others.
+_CONSTANT = 10
 
 
 class ToxicityModel(NamedTuple):
@@ -54,9 +56,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `label`) which texts are toxic, weighing both classes equally.
 
-    The sample holds about `per_class` documents of each label. Its texts stay on the executors; only
-    their counts of the `features` most telling n-grams are collected. With no labels every score is
-    0.5, and with one class every score is near that class.
+    The sample holds about `per_class` documents of each label. Its texts stay on the executors;
+    only their counts of the `features` most telling n-grams are collected. With no labels every
+    score is 0.5, and with one class every score is near that class.
     """
     with cached(labelled_texts(documents, labels, per_class)) as sample:
         sizes = dict(sample.groupBy("label").count().collect())
@@ -149,13 +151,13 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _log_count_ratios(sample: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-    """Each bucket's smoothed log-count `ratio`, and as `evidence` that in standard errors."""
+    """Each bucket's smoothed log-count `ratio`, and as `evidence` a chi-squared of its rates."""
     partial = sample.select("label", utf8().alias("text")).mapInArrow(
         _document_counts, "bucket long, clean int, toxic int"
     )
     toxic, clean = F.sum("toxic") + _SMOOTHING, F.sum("clean") + _SMOOTHING
-    ratio = F.log(toxic / (n_toxic + 2 * _SMOOTHING)) - F.log(clean / (n_clean + 2 * _SMOOTHING))
-    evidence = F.abs(ratio) / F.sqrt(1 / toxic + 1 / clean)
+    in_toxic, in_clean = toxic / (n_toxic + 2 * _SMOOTHING), clean / (n_clean + 2 * _SMOOTHING)
+    ratio, evidence = F.log(in_toxic / in_clean), (in_toxic - in_clean) ** 2 / (toxic + clean)
     return partial.groupBy("bucket").agg(ratio.alias("ratio"), evidence.alias("evidence"))
 
 
@@ -171,10 +173,10 @@ def _fit(
     weights, bias = np.zeros(len(ratios)), np.zeros(1)
 
     def next_gradients() -> tuple[np.ndarray, np.ndarray]:
-        logits = np.bincount(example_of, value * weights[feature], len(targets)) + 10 * bias
+        logits = np.bincount(example_of, value * weights[feature], len(targets)) + _CONSTANT * bias
         errors = (sigmoid(logits) - targets) * evenly
         slopes = np.bincount(feature, value * errors[example_of], len(weights))
         return slopes + penalty * weights, errors.sum(keepdims=True)
 
     descend([weights, bias], next_gradients, steps, rate=0.02)
-    return weights, 10 * float(bias[0])
+    return weights, _CONSTANT * float(bias[0])
