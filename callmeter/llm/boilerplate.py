@@ -37,12 +37,12 @@ _ENTITIES = {
 def drop_site_lines(pages: DataFrame, ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
     """Remove from `text` the lines that are on more than `ratio` of the pages of its `url`'s host.
 
-    Adds `host`, `n_lines` and `n_dropped`. A line must also be on `min_pages` pages, so that a small
-    site keeps its content. Lines are compared without their outer white space and count once per
-    page. One exactly at the ratio stays, as do blank lines and the order of the rest.
+    Adds `host`, `n_lines` and `n_dropped`. A line must also be on `min_pages` pages, so that a
+    small site keeps its content. Lines are compared without their outer white space and count once
+    per page. One exactly at the ratio stays, as do blank lines and the order of the rest.
 
-    Every row is a page, even if it is repeated or its text is null or empty; a null text stays null.
-    A page whose URL is null or names no host loses nothing. An empty table is fine.
+    Every row is a page, even if it is repeated or its text is null or empty; a null text stays
+    null. A page whose URL is null or names no host loses nothing. An empty table is fine.
     """
     if not 0 < ratio <= 1:
         raise ValueError("the ratio must be above 0 and at most 1")

@@ -39,8 +39,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are runs of letters and digits, counted from 0; case, punctuation and spacing are ignored.
     An item shorter than a window must appear whole and unchanged, and one of under `SHORTEST_ITEM`
     words proves nothing and is ignored. A passage that several items share is put down to the one
-    with the smallest id. Null and empty texts are clean, as is everything if the benchmark is empty.
-    Null ids and repeated rows stay, and each row is judged by its own whole text.
+    with the smallest id. Null and empty texts are clean, as is everything if the benchmark is
+    empty. Null ids and repeated rows stay, and each row is judged by its own whole text.
     """
     leak = F.struct("first_word", "last_word", "item_id")
     by_document = _overlaps(documents, benchmark).groupBy("key")
@@ -96,8 +96,8 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _seeds(texts: DataFrame, key: Column, bloom: np.ndarray | None = None) -> DataFrame:
     """The `key`, `seed` and `position` of the seeds that pass the filter, with their `context`.
 
-    The context is the hashes of all words that a window around the seed can hold, and null where the
-    text has none.
+    The context is the hashes of all words that a window around the seed can hold, and null where
+    the text has none.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +108,8 @@ def _seeds(texts: DataFrame, key: Column, bloom: np.ndarray | None = None) -> Da
                     yield pa.record_batch({"key": batch["key"].take(first + text_of), **columns})
 
     keyed = texts.select(key.alias("key"), utf8().alias("text"))
-    key_type = keyed.schema["key"].dataType.simpleString()
-    return keyed.mapInArrow(extract, f"key {key_type}, seed long, position long, context array<int>")
+    kind = keyed.schema["key"].dataType.simpleString()
+    return keyed.mapInArrow(extract, f"key {kind}, seed long, position long, context array<int>")
 
 
 def _block_seeds(texts: Sequence[bytes], bloom: np.ndarray | None) -> tuple[np.ndarray, dict]:
@@ -139,7 +139,7 @@ def _block_seeds(texts: Sequence[bytes], bloom: np.ndarray | None) -> tuple[np.n
 
 
 def _bloom_filter(items: DataFrame) -> np.ndarray:
-    """A seed's top bits choose a word of the filter, and its lowest ones three bits in that word."""
+    """A seed's top bits choose a word of the filter, and its lowest ones three bits in it."""
     size_bits = min((4 * items.count() + 1).bit_length(), _MAX_FILTER_BITS)
     pattern = F.expr(" | ".join(f"shiftleft(1L, int((seed >> {n}) & 63))" for n in _BIT_SHIFTS))
     word = F.shiftrightunsigned("seed", 64 - size_bits).alias("word")

@@ -35,7 +35,9 @@ KEYWORDS = (
 
 _GRANT = r"\b(?:licensed|released|distributed|available|published|provided|modify it) under"
 _UNDER = rf"{_GRANT}(?: the terms(?: and conditions)? of)?(?: the| an?)?"
-_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version)? ?v?"
+_VERSION = (
+    "(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version)? ?v?"
+)
 _LATER = r"(?: of the license)? or(?: at your option)?(?: any)? later"
 
 # The GNU licences: SPDX stem, ways to write the name, and versions.

@@ -6,7 +6,8 @@ Every slot takes the released block with the earliest deadline. So after any num
 every source is less than one block away from its due of w * t.
 
 With whole shares that sum to P, the schedule repeats every P slots. One period is worked out as a
-SQL fold and broadcast, and a block's slot follows from its number. Only built-in functions are used.
+SQL fold and broadcast, and a block's slot follows from its number. Only built-in functions are
+used.
 """
 
 import json
@@ -17,6 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callmeter.functions.measures import or_zero
 from callmeter.llm.columns import draw, packed, unpacked
 from callmeter.session import materialize
 
@@ -90,7 +92,7 @@ def schedule(
         )
 
     supply = quotas.select("lane").join(counts, "lane", "left").groupBy("lane")
-    unfilled = supply.agg(_quotient(F.coalesce(F.sum("count"), F.lit(0)), block_size).alias("block"))
+    unfilled = supply.agg(_quotient(or_zero(F.sum("count")), block_size).alias("block"))
     (horizon,) = with_slot(unfilled).agg(F.min("slot")).first()
     return unpacked(
         with_slot(ranked),
@@ -127,7 +129,7 @@ def whole_shares(weights: Weights) -> dict[str | None, int]:
 
 
 def one_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """Each `slot` of one period, with the `lane` that fills it and which `turn` of that lane it is."""
+    """Each `slot` of one period, with the `lane` that fills it in which `turn` of its own."""
     period, lanes, quotas = sum(shares), max(len(shares), 1), _array(shares, "long")
 
     def fill(state: Column, slot: Column) -> Column:
@@ -139,7 +141,8 @@ def one_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
             lane = (first % lanes).cast("int")
             taken = F.struct(lane.alias("lane"), state["done"][lane].alias("turn"))
             done = F.transform(state["done"], lambda n, other: n + (other == lane).cast("long"))
-            return F.struct(done.alias("done"), F.array_append(state["slots"], taken).alias("slots"))
+            slots = F.array_append(state["slots"], taken)
+            return F.struct(done.alias("done"), slots.alias("slots"))
 
         return F.transform(F.array(F.array_min(F.transform(state["done"], urgency))), take)[0]
 

@@ -114,9 +114,9 @@ def search(
 ) -> DataFrame:
     """The best `k` of at least `depth` entries for each query: `query_id, rank, vec_id, score`.
 
-    Scores are exact inner products in double precision, and ties go to the smaller id. A query never
-    finds its own id, and one that `build_index` would leave out finds nothing. A task holds about
-    `block_rows` entries and as many queries at a time.
+    Scores are exact inner products in double precision, and ties go to the smaller id. A query
+    never finds its own id, and one that `build_index` would leave out finds nothing. A task holds
+    about `block_rows` entries and as many queries at a time.
     """
     cells, length = index.cells, _length(index.cells)
     starts = np.cumsum(cells.sizes) - cells.sizes
@@ -243,7 +243,7 @@ def _by_shard(
 def _scores_in_cells(
     vectors: np.ndarray, walked: list[bytes], stored: np.ndarray, cell_of: pa.ChunkedArray
 ) -> np.ndarray:
-    """Inner products of queries with the entries of their own cells, and minus infinity elsewhere."""
+    """Inner products of queries with the entries of their own cells; minus infinity elsewhere."""
     cells, firsts, sizes = np.unique(cell_of.to_numpy(), return_index=True, return_counts=True)
     visited = np.zeros((len(cells), len(vectors)), bool)
     for query, own in enumerate(walked):

@@ -71,9 +71,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from `labels` (`doc_id`, `label`) which texts are good, weighing both classes equally.
 
-    The sample holds about `per_class` documents of each label, encoded on the executors. Of a longer
-    document it holds `passages_per_bag` passages, spread evenly, which bounds it at 21 kB each. With
-    no labels every score is 0.5, and with one class every score is near that class.
+    The sample holds about `per_class` documents of each label, encoded on the executors. Of a
+    longer document it holds `passages_per_bag` passages, spread evenly, which bounds it at 21 kB
+    each. With no labels every score is 0.5, and with one class every score is near that class.
     """
 
     def encode(texts: list[bytes]) -> list[list[bytes]]:
@@ -113,9 +113,9 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, from 0 to 1, and the passage that weighed most in it.
 
-    That passage starts at character `focus_start`, from 0, and has the attention `focus_weight`; the
-    first wins a tie. Every passage counts, however long the text. A null or empty text is one empty
-    passage. Each row is scored on its own, so repeated rows stay and an empty table is fine.
+    That passage starts at character `focus_start`, from 0, and has the attention `focus_weight`;
+    the first wins a tie. Every passage counts, however long the text. A null or empty text is one
+    empty passage. Each row is scored on its own, so repeated rows stay and an empty table is fine.
     """
 
     def score(texts: list[bytes]) -> tuple[np.ndarray, ...]:

@@ -40,7 +40,7 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
 def per_text(
     compute: Callable[[list[bytes]], Sequence], fields: Mapping[str, pa.DataType]
 ) -> Column:
-    """A struct computed from the `text` column. `compute` gives a block's values, field by field."""
+    """A struct computed from `text`. `compute` gives a block's values, field by field."""
     struct = pa.struct(fields.items())
 
     def apply(texts: pa.Array) -> pa.Array:

@@ -51,7 +51,8 @@ def test_only_visible_text_is_kept_with_a_line_per_block(spark):
 
 def test_the_sample_pages_match_a_plain_count(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    texts = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", visible_text("html"))
+    raw = read_corpus_table(spark, data_dir, "pages")
+    texts = raw.select("page_id", "url", visible_text("html"))
     pages = [(id_, urlsplit(url).hostname, text.split("\n")) for id_, url, text in rows_of(texts)]
     sizes = Counter(host for _, host, _ in pages)
     seen = Counter((host, line) for _, host, lines in pages for line in set(lines))

@@ -119,7 +119,8 @@ def test_passage_features_do_not_depend_on_neighbouring_texts():
 def test_attention_finds_the_one_bad_passage_from_document_labels_alone(spark):
     junk = " $$$ ###" * 80
     texts = [prose(n, 100 + 9 * n) + junk * (n % 2) + prose(-n, 900 - 9 * n) for n in range(100)]
-    docs, labels = documents(spark, texts), table(spark, LABELS, [(n, 1 - n % 2) for n in range(80)])
+    docs = documents(spark, texts)
+    labels = table(spark, LABELS, [(n, 1 - n % 2) for n in range(80)])
     scored = quality.score_quality(docs, quality.train_quality_model(docs, labels, steps=300))
     for text, score, start in rows_of(scored.where("doc_id >= 80"), "text", "score", "focus_start"):
         assert (score < 0.3) == (junk in text)
@@ -193,8 +194,8 @@ def test_held_out_labels_and_row_order_change_no_result(spark, data_root, tmp_pa
         row["toxic"] ^= fold(row["doc_id"], 3) == 1
     for name, rows in (("documents", docs), ("labels", labels)):
         pq.write_table(pa.Table.from_pylist(rows[::-1]), tmp_path / f"{name}.parquet")
-    before, after = (dict(rows_of(query(spark, d), "doc_id", "score")) for d in (data_dir, tmp_path))
-    assert after == pytest.approx(before, abs=1e-5)
+    before, after = (rows_of(query(spark, d), "doc_id", "score") for d in (data_dir, tmp_path))
+    assert dict(after) == pytest.approx(dict(before), abs=1e-5)
 
 
 def test_a_sample_is_bounded_and_keeps_a_rare_class_whole(spark):

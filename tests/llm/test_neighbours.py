@@ -69,7 +69,7 @@ def test_a_crowded_cell_is_split_over_shards_and_its_ties_go_to_smaller_ids(spar
 
 def test_clustered_vectors_need_only_a_small_share_of_the_index(spark):
     random = np.random.default_rng(2)
-    points = np.repeat(random.normal(size=(30, 16)), 100, axis=0) + random.normal(0, 0.1, (3000, 16))
+    points = random.normal(size=(30, 16)).repeat(100, axis=0) + random.normal(0, 0.1, (3000, 16))
     vectors = dict(enumerate((points / np.linalg.norm(points, axis=1)[:, None]).tolist()))
     index = neighbours.build_index(table(spark, VECTORS, vectors.items()), sample_size=1000)
     asking = index.entries.where("vec_id % 30 = 0")

@@ -33,7 +33,10 @@ def language_model(docs):
 # Each operator that adds columns, and the columns that it adds.
 ANNOTATORS = {
     "licenses": (licenses.scan_licenses, ["sentence_ids", "licenses"]),
-    "language": (lambda d: language.identify_language(d, language_model(d)), ["lang_pred", "score"]),
+    "language": (
+        lambda d: language.identify_language(d, language_model(d)),
+        ["lang_pred", "score"],
+    ),
     "spans": (lambda d: language.language_spans(d, language_model(d)), ["spans"]),
     "quality": (
         lambda d: quality.score_quality(d, quality.train_quality_model(d, labels_of(d), steps=3)),
