@@ -10,6 +10,7 @@ The classifiers never learn from the rows that they mark `held_out`, so their ac
 off their own results.
 """
 
+import logging
 import os
 from collections.abc import Sequence
 
@@ -31,6 +32,8 @@ from callmeter.llm import (
 from callmeter.session import work_folder
 from callmeter.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 MIN_QUALITY = 0.3
@@ -42,6 +45,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """A freshly read table, dealt out to all cores if its files have too few splits for them."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the licences that it states, and the sentences that state them."""
     scanned = licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
@@ -52,7 +61,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeliest language, learned from two thirds of the documents."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, 3)
     model = language.train_language_model(documents.where(~held_out))
-    identified = language.identify_language(documents, model)
+    identified = language.identify_language(spread(documents), model)
     return identified.select("doc_id", held_out, "lang_pred", "score")
 
 
@@ -60,8 +69,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learned from four fifths of the labels."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, 5)
     labels = _labels(spark, data_dir, "quality").where(~held_out)
-    scored = quality.score_quality(documents, quality.train_quality_model(documents, labels))
-    return scored.select(
+    model = quality.train_quality_model(documents, labels)
+    return quality.score_quality(spread(documents), model).select(
         "doc_id", held_out, "score", _predicted(MIN_QUALITY), "focus_start", "focus_weight"
     )
 
@@ -76,7 +85,7 @@ def token_planes(
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and the first document of its group of near copies."""
-    groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(spread(read_corpus_table(spark, data_dir, "documents")))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -91,7 +100,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from two thirds of the labels."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, 3)
     labels = _labels(spark, data_dir, "toxic").where(~held_out)
-    scored = toxicity.score_toxicity(documents, toxicity.train_toxicity_model(documents, labels))
+    model = toxicity.train_toxicity_model(documents, labels)
+    scored = toxicity.score_toxicity(spread(documents), model)
     return scored.select("doc_id", held_out, "score", _predicted(MIN_TOXICITY))
 
 
@@ -131,6 +141,7 @@ def write_and_verify_tokens(
     folder = output or work_folder(spark, "tokens")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     token_output.write_tokens(documents, folder, tokenizer, END_ID, order=order, by_word=True)
+    log.info("token files are in %s", folder)
     stored = token_output.read_tokens(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
