@@ -8,13 +8,13 @@ one stage. Every stage but the last returns rows of `docs` unchanged.
 from pyspark.sql import DataFrame, SparkSession
 
 from callmeter.llm import decontamination, language, mixing, simhash, token_output
-from callmeter.llm.queries import read_corpus_table, write_and_verify_tokens
-from callmeter.session import materialize
+from callmeter.llm.queries import read_corpus_table, spread, write_and_verify_tokens
+from callmeter.session import discard, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not mostly in one of the languages that the corpus names."""
-    return language.keep_languages(docs, language.train_language_model(docs))
+    return language.keep_languages(spread(docs), language.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +32,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mixture(docs, mixing.temperature_weights(docs))
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write token ids in the order of the mixture, and return each document's place in them."""
-    return write_and_verify_tokens(docs, token_output.stored_order())
+    return write_and_verify_tokens(docs, token_output.stored_order(), output)
 
 
 STAGES = [
@@ -46,9 +48,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`.
+
+    The token files go to `output`, or else to a new folder under `spark.checkpoint.dir`.
+    """
+    *selecting, (_, write) = STAGES
+    docs, spent = read_corpus_table(spark, sf_dir, "documents"), []
+    for _, stage in selecting:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+        discard(*spent)
+        spent = [docs]
+    written = write(spark, docs, sf_dir, output)
+    discard(*spent)
+    return written
