@@ -3,13 +3,15 @@
 import zlib
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from callmeter.llm.queries import read_corpus_table
 from callmeter.session import materialize, settings
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import DOCUMENTS, odd_documents, prose, table
 from tests.llm.test_token_output import plain_ids
+from tests.test_executor_loss import lose_executors
 
 ITEM = prose("item", 25, "abcdefgh")
 
@@ -21,7 +23,7 @@ def data_folder(docs, folder) -> str:
     return str(folder)
 
 
-def test_each_stage_takes_effect_and_the_tokens_follow_the_mixture(spark, tmp_path):
+def test_each_stage_takes_effect_and_the_tokens_follow_the_mixture(spark, tmp_path, monkeypatch):
     def clean(number: int) -> tuple:
         letters = ("abcdefgh", "stuvwxyz")[number % 2]
         return number, prose(number, 400, letters), letters[0], "hot" if number < 90 else "small"
@@ -51,6 +53,15 @@ def test_each_stage_takes_effect_and_the_tokens_follow_the_mixture(spark, tmp_pa
     in_files = [(doc_id, crc) for doc_id, _, _, crc in sorted(tokens, key=lambda row: row[1])]
     assert in_files == list(zip((row[0] for row in mixed), checksums))
 
+    write = DataFrameWriter.parquet
+
+    def lose_executors_then_write(*arguments, **options):
+        lose_executors(spark)
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_executors_then_write)
+    assert_same_rows(corpus_pipeline.run(spark, folder, f"{folder}/tokens"), tokens)
+
 
 @pytest.mark.parametrize(("condition", "written"), [("true", 6), ("text IS NULL", 0), ("false", 0)])
 def test_odd_and_empty_tables_run_through(spark, tmp_path, condition, written):
