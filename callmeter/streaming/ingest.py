@@ -1,6 +1,6 @@
 """The topic's producer and its consumers: history, rollup, dashboard and dead-letter routing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,7 @@ from callmeter.sources.topic import read_file_stream, read_message_stream
 from callmeter.streaming.runner import (
     DRAIN,
     LIVE,
+    BatchHandler,
     CheckpointMismatch,
     Trigger,
     events_of,
@@ -125,7 +126,7 @@ def ingest_catalog_table(
     return start(messages, _loader(append, rejects), [rejects], checkpoint, trigger)
 
 
-def _loader(append: Callable[[DataFrame, Step], None], rejects: Store, strict: bool = False):
+def _loader(append: BatchHandler, rejects: Store, strict: bool = False) -> BatchHandler:
     def store_load(batch: DataFrame, step: Step) -> None:
         with cached(decode_as(batch)) as decoded:
             if strict:
