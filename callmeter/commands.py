@@ -346,7 +346,7 @@ def upsert_daily_totals(
 
 
 def show(spark: SparkSession, table: str) -> DataFrame:
-    """Read any table that a job has written."""
+    """Read any table that a job keeps, finishing a write that it left half done."""
     return Store(spark, table).read()
 
 

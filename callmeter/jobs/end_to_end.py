@@ -30,7 +30,7 @@ def run_end_to_end(records: DataFrame, output: str) -> DataFrame:
     )
     finish(*consumers)
     report = model_report(HistoryTable(spark, history).read(), RollupTable(spark, rollup).read())
-    return export_json(report, f"{output}/report").read()
+    return spark.read.schema(report.schema).json(export_json(report, f"{output}/report").path)
 
 
 def model_report(history: DataFrame, rollup: DataFrame) -> DataFrame:

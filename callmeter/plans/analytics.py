@@ -111,7 +111,7 @@ def all_model_breakdowns(
 ) -> DataFrame:
     """Every model's 24-hour drill-down, stored as a serving table in place of the last one."""
     breakdowns = analytics.all_model_breakdowns(roll_up(_recent(spark, data_dir, as_of)), as_of)
-    return replace_table(breakdowns, output or work_folder(spark, "model-breakdowns")).read()
+    return replace_table(breakdowns, output or work_folder(spark, "model-breakdowns"))
 
 
 ALL_MODEL_BREAKDOWNS_SQL = f"""{_DAY_CELLS}
@@ -157,7 +157,7 @@ def all_agent_breakdowns(
 ) -> DataFrame:
     """Every agent's 24-hour drill-down, stored as a serving table in place of the last one."""
     breakdowns = analytics.all_agent_breakdowns(roll_up(_recent(spark, data_dir, as_of)), as_of)
-    return replace_table(breakdowns, output or work_folder(spark, "agent-breakdowns")).read()
+    return replace_table(breakdowns, output or work_folder(spark, "agent-breakdowns"))
 
 
 ALL_AGENT_BREAKDOWNS_SQL = f"""{_DAY_CELLS}

@@ -63,7 +63,7 @@ def cluster_agents(spark: SparkSession, data_dir: str, output: str | None = None
     agents = materialize(profiles.agent_features(read_events(spark, data_dir)))
     target = output or work_folder(spark, "agent-profiles")
     model = replace_table(profiles.train_profiles(agents), target)
-    return profiles.assign_profiles(agents, model.read())
+    return profiles.assign_profiles(agents, model)
 
 
 def slow_call_outliers(
@@ -73,7 +73,7 @@ def slow_call_outliers(
     earlier, later = _split(read_events(spark, data_dir).where(is_success()), cutoff)
     target = output or work_folder(spark, "latency-baselines")
     baselines = replace_table(outliers.latency_baselines(earlier), target)
-    return outliers.slow_calls(later.select(*_CALL, "latency_ms"), baselines.read())
+    return outliers.slow_calls(later.select(*_CALL, "latency_ms"), baselines)
 
 
 SLOW_CALL_OUTLIERS_SQL = f"""

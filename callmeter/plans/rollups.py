@@ -34,7 +34,7 @@ def merge_late_rollups(spark: SparkSession, data_dir: str, output: str | None =
     """Store a rollup per load, then add them up into one in which each cell appears once."""
     output = output or work_folder(spark, "merged-rollup")
     per_load = rollup.partials_per_load(read_events(spark, data_dir))
-    partials = replace_table(per_load, f"{output}/partials").read()
+    partials = replace_table(per_load, f"{output}/partials")
     merged = write_rollup(rollup.merge_partials(partials.drop("batch_id")), f"{output}/rollup")
     return merged.cells().drop("event_hour")
 
@@ -79,7 +79,7 @@ GROUP BY event_hour"""
 def coarsen_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The minute rollup folded into hours by model, tool and status, and stored for reports."""
     hours = rollup.coarsen(rollup.roll_up(read_events(spark, data_dir)))
-    return replace_table(hours, output or work_folder(spark, "hourly-rollup")).read()
+    return replace_table(hours, output or work_folder(spark, "hourly-rollup"))
 
 
 COARSEN_ROLLUP_SQL = f"""
@@ -171,7 +171,7 @@ def approx_latency_rollup(
     """Each model's latency percentiles, estimated from stored hourly sketches alone."""
     summaries = sketches.hourly_latency_summaries(read_events(spark, data_dir))
     stored = replace_table(summaries, output or work_folder(spark, "latency-sketches"))
-    return sketches.latency_from_summaries(stored.read(), ["model"], MEDIAN_AND_TAIL)
+    return sketches.latency_from_summaries(stored, ["model"], MEDIAN_AND_TAIL)
 
 
 def approx_distinct_rollup(
@@ -180,7 +180,7 @@ def approx_distinct_rollup(
     """Distinct agents, tasks and traces per day and model, from stored hourly sketches alone."""
     summaries = sketches.hourly_distinct_summaries(read_events(spark, data_dir))
     stored = replace_table(summaries, output or work_folder(spark, "distinct-sketches"))
-    return sketches.distinct_from_summaries(stored.read(), ["event_date", "model"])
+    return sketches.distinct_from_summaries(stored, ["event_date", "model"])
 
 
 def approx_busiest_agents(spark: SparkSession, data_dir: str) -> DataFrame:

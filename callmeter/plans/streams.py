@@ -167,7 +167,7 @@ def stream_ordered_delivery(
         finish(
             ingest.publish_continuously(spark, records.path, topic, quarantine, checkpoint, DRAIN)
         )
-    return replace_table(delivery_log(spark, quarantine), log).read()
+    return replace_table(delivery_log(spark, quarantine), log)
 
 
 def ingest_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

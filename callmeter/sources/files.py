@@ -1,11 +1,20 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import time
 import uuid
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The paths that this process has written and not yet retired.
+_made_in_this_run: set[str] = set()
+
+
+def new_write_id() -> str:
+    """A unique name for one write. Later writes sort later."""
+    return f"w{time.time_ns() // 1000:x}{uuid.uuid4().hex[:12]}"
+
 
 class Directory:
     """A directory on a Hadoop file system. Names are relative to it."""
@@ -101,6 +110,18 @@ class Directory:
             elif name != skip:
                 self.move(old, new)
 
+    def claim(self, *names: str) -> None:
+        """Note that this run has made these files or folders."""
+        _made_in_this_run.update(f"{self.path}/{name}" for name in names)
+
+    def retire(self, name: str, write: str) -> None:
+        """Delete what this run has claimed. Keep anything else under `_replaced`, out of sight."""
+        if f"{self.path}/{name}" in _made_in_this_run:
+            self.remove(name)
+            _made_in_this_run.discard(f"{self.path}/{name}")
+        else:
+            self.move(name, f"_replaced/{write}/{name}")
+
     def remove(self, name: str) -> None:
         """Delete a file or folder. Callers pass only names that they created in this run."""
         self._fs.delete(self._at(name), True)

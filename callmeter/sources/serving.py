@@ -1,34 +1,52 @@
-"""Results stored for serving. The files at a path are the latest result and nothing else."""
+"""Results stored for serving. The files at a path are the latest result and nothing else.
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructType
+A result is written in full before it takes the place of the earlier one. As with any output of
+Spark, the files are complete whenever `_SUCCESS` stands beside them.
+"""
 
-from callmeter.schema import columns
-from callmeter.sources.store import Store
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
 
-class JsonExport(Store):
+from callmeter.sources.files import Directory, new_write_id
+
+
+class JsonExport(NamedTuple):
     """UTF-8 files with one JSON object per line. Nulls are written out and times are in UTC."""
 
-    file_format = "json"
-    write_options = {"ignoreNullFields": "false", "timeZone": "UTC", "lineSep": "\n"}
+    spark: SparkSession
+    path: str
 
     def lines(self) -> DataFrame:
         """The exported lines as they stand in the files, in the column `json_text`."""
-        reader = self.spark.read.format("text").option("lineSep", "\n")
-        return self._load(reader, self.pieces(), columns(value=StringType())).toDF("json_text")
-
-
-def _replace_with[Table: Store](table: Table, result: DataFrame) -> Table:
-    table.create(StructType()).overwrite(result, new_schema=result.schema)
-    return table
+        return self.spark.read.text(str(self.path), lineSep="\n").toDF("json_text")
 
 
 def export_json(result: DataFrame, target: str) -> JsonExport:
     """Write any result as JSON lines, in place of the earlier export at `target`."""
-    return _replace_with(JsonExport(result.sparkSession, target), result)
-
-
-def replace_table(result: DataFrame, target: str) -> Store:
-    """Write any result as Parquet, in place of the earlier table at `target`."""
-    return _replace_with(Store(result.sparkSession, target), result)
+    options = {"ignoreNullFields": "false", "timeZone": "UTC", "lineSep": "\n"}
+    return JsonExport(result.sparkSession, _replace_files(result, target, "json", **options))
+
+
+def replace_table(result: DataFrame, target: str) -> DataFrame:
+    """Write any result as Parquet, in place of the earlier table at `target`, and read it back."""
+    path = _replace_files(result, target, "parquet")
+    return result.sparkSession.read.schema(result.schema).parquet(path)
+
+
+def _replace_files(result: DataFrame, target: str, file_format: str, **options: str) -> str:
+    directory, write = Directory(result.sparkSession, target), new_write_id()
+    earlier, staged = directory.names(prefix="part-"), f"_staged/{write}"
+    if others := {name.rpartition(".")[2] for name in earlier} - {file_format}:
+        raise ValueError(f"{directory.path} holds {others.pop()}, not {file_format}")
+    if directory.exists("_state"):
+        raise ValueError(f"{directory.path} is a table that a job keeps")
+    result.write.save(f"{directory.path}/{staged}", file_format, **options)
+    files = [*directory.names(staged, prefix="part-"), "_SUCCESS"]
+    for name in ["_SUCCESS", *earlier]:
+        directory.retire(name, write)
+    for name in files:
+        directory.move(f"{staged}/{name}", name)
+    directory.claim(staged, *files)
+    directory.retire(staged, write)
+    return directory.path

@@ -1,4 +1,4 @@
-"""Output folders of plain Parquet or JSON that jobs can write to safely when they are retried.
+"""Output folders of plain Parquet that jobs can write to safely when they are retried.
 
     <path>/<chunk column>=<value>/piece=<id>/<other partition folders>/part-*    if partitioned
     <path>/part-*                                                                otherwise
@@ -12,8 +12,6 @@ Replaced files are deleted if this same run wrote them. Those of earlier runs ar
 """
 
 import json
-import time
-import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple, Self
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from callmeter.session import bounded_list, settings
-from callmeter.sources.files import Directory
+from callmeter.sources.files import Directory, new_write_id
 
 PIECE = StructField("piece", StringType())
 
@@ -36,9 +34,6 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
-# The paths that this process has written and not yet replaced.
-_made_in_this_run: set[str] = set()
-
 
 class Step(NamedTuple):
     """One numbered unit of a job's work, such as a micro-batch. A job's numbers only rise.
@@ -69,9 +64,6 @@ class Store:
     may append to a table while another rewrites its pieces.
     """
 
-    file_format = "parquet"
-    write_options: Mapping[str, str] = {}
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._directory = Directory(spark, path)
@@ -92,14 +84,13 @@ class Store:
         if self._pieces_in("", partition_by):
             raise FileExistsError(f"{self.path} holds files that another program wrote")
         state = {
-            "file_format": self.file_format,
             "schema": schema.toNullable().jsonValue(),
             "partition_by": list(partition_by),
             "sort_by": list(sort_by),
             "marks": {},
         }
         self._directory.write_text(_state_name(0), json.dumps(state))
-        self._remember(_state_name(0))
+        self._directory.claim(_state_name(0))
         return self
 
     def add_columns(self, added: StructType) -> None:
@@ -111,7 +102,7 @@ class Store:
             elif schema[column.name].dataType != column.dataType:
                 raise ValueError(f"{self.path} already has {column.name} with another type")
         if schema != self.schema:
-            self._commit(_new_write_id(), [], schema=schema.jsonValue())
+            self._commit(new_write_id(), [], schema=schema.jsonValue())
 
     @property
     def schema(self) -> StructType:
@@ -134,7 +125,11 @@ class Store:
 
     def pieces(self, chunks: Collection[str] | None = None) -> list[str]:
         """The table's pieces, or those of some chunks. Within a chunk, the oldest comes first."""
-        return self._pieces_in("", self._state()["partition_by"], chunks)
+        # A listing that overlaps another job's renames is incomplete, and differs from the next.
+        earlier = None
+        while (listed := self._pieces_in("", self._state()["partition_by"], chunks)) != earlier:
+            earlier = listed
+        return listed
 
     def pieces_touched_by(self, rows: DataFrame) -> list[str]:
         """The stored pieces of the chunks that `rows` fall into."""
@@ -155,16 +150,16 @@ class Store:
     def read(self, pieces: Sequence[str] | None = None, *, with_piece: bool = False) -> DataFrame:
         """The table's rows as of now, or some pieces'. Use them before they are replaced."""
         schema = self.schema.add(PIECE) if with_piece else self.schema
-        reader = self.spark.read.format(self._state()["file_format"]).schema(schema)
+        reader = self.spark.read.format("parquet").schema(schema)
         return self._load(reader, self.pieces() if pieces is None else pieces, schema)
 
     def append(self, rows: DataFrame, step: Step | None = None, **options) -> None:
         """Add rows, unless `step` has been applied before. The options are those of `replace`."""
         self.replace([], rows, step, **options)
 
-    def overwrite(self, rows: DataFrame, step: Step | None = None, **options) -> None:
+    def overwrite(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make `rows` the table's whole content, unless `step` has been applied before."""
-        self.replace(self.pieces(), rows, step, **options)
+        self.replace(self.pieces(), rows, step)
 
     def replace(
         self,
@@ -173,28 +168,26 @@ class Store:
         step: Step | None = None,
         *,
         rebalance: bool = True,
-        new_schema: StructType | None = None,
         marks: Marks | Callable[[], Marks] | None = None,
     ) -> None:
         """Put `rows` in the place of some pieces, unless `step` has been applied before.
 
         Unless `rebalance` is off, the rows of a partitioned table are shuffled by partition, which
         keeps files few, and adaptive execution splits a hot partition over several tasks. Rows with
-        a `piece` column make one piece for each of its values. With `new_schema`, the table takes
-        other columns. `marks` are set in the same step; as a function, it runs after the write.
+        a `piece` column make one piece for each of its values. `marks` are set in the same step;
+        as a function, it runs after the write.
         """
         if self.has_applied(step):
             return
-        write, schema = _new_write_id(), (new_schema or self.schema).toNullable()
+        write = new_write_id()
         self._require_present(pieces)
-        self._stage(write, rows, schema, rebalance)
+        self._stage(write, rows, rebalance)
         self._require_present(pieces)
         saved = self.marks | (marks() if callable(marks) else marks or {})
         if step:
             saved |= {name: saved.get(name, 0) + count for name, count in step.counts.items()}
             saved[step.job] = step.number
-        changes = {"schema": schema.jsonValue()} if new_schema else {}
-        self._commit(write, list(pieces), **changes, **({"marks": saved} if step or marks else {}))
+        self._commit(write, list(pieces), **({"marks": saved} if step or marks else {}))
 
     def consolidate(self, chunks: Collection[str] | None = None, max_pieces: int = 1) -> None:
         """Rewrite as one piece each chunk, or each of the given ones, that has too many."""
@@ -208,10 +201,9 @@ class Store:
         if pieces and not set(pieces) <= set(self.pieces(set(map(chunk_of, pieces)))):
             raise RuntimeError(f"another job has replaced the same rows of {self.path}")
 
-    def _stage(self, write: str, rows: DataFrame, schema: StructType, rebalance: bool) -> None:
+    def _stage(self, write: str, rows: DataFrame, rebalance: bool) -> None:
         state = self._state()
-        if state["file_format"] != self.file_format:
-            raise ValueError(f"{self.path} holds {state['file_format']}, not {self.file_format}")
+        schema = StructType.fromJson(state["schema"])
         if folders := state["partition_by"]:
             rows = rows.to(StructType([*schema, PIECE]))
             rows = rows.hint("rebalance", *folders) if rebalance else rows
@@ -224,18 +216,17 @@ class Store:
         if state["sort_by"]:
             rows = rows.sortWithinPartitions(*folders, *state["sort_by"])
         with settings(rows.sparkSession, WRITE_SETTINGS):
-            writer = rows.write.format(self.file_format).options(**self.write_options)
-            writer.partitionBy(*folders).save(f"{self.path}/_staged/{write}")
-        self._remember(*self._pieces_in(f"_staged/{write}", state["partition_by"]))
+            rows.write.partitionBy(*folders).parquet(f"{self.path}/_staged/{write}")
+        self._directory.claim(*self._pieces_in(f"_staged/{write}", state["partition_by"]))
 
     def _commit(self, write: str, replaced: list[str], **changes) -> None:
         if (state := self._state()) | changes != state:
             *older, latest = self._directory.names("_state")
             name = _state_name(int(latest.removesuffix(".json")) + 1)
             self._directory.write_text(f"_staged/{write}/{name}", json.dumps(state | changes))
-            self._remember(name)
+            self._directory.claim(name)
             replaced += [f"_state/{old}" for old in older]
-        self._remember(f"_staged/{write}", f"_committed/{write}")
+        self._directory.claim(f"_staged/{write}", f"_committed/{write}")
         self._directory.write_text(f"_committed/{write}", json.dumps(replaced))
         self._state()
 
@@ -243,10 +234,10 @@ class Store:
         """The table's description and marks, after finishing any write that is committed."""
         for write in self._directory.names("_committed"):
             for name in json.loads(self._directory.read_text(f"_committed/{write}", absent="[]")):
-                self._retire(name, write)
+                self._directory.retire(name, write)
             self._directory.move_contents(f"_staged/{write}", skip="_SUCCESS")
-            self._retire(f"_committed/{write}", write)
-            self._retire(f"_staged/{write}", write)
+            self._directory.retire(f"_committed/{write}", write)
+            self._directory.retire(f"_staged/{write}", write)
         if not (names := self._directory.names("_state")):
             raise FileNotFoundError(f"no table at {self.path}")
         if names[-1] != self._loaded_state[0]:
@@ -254,16 +245,6 @@ class Store:
             self._loaded_state = names[-1], json.loads(text)
         return self._loaded_state[1]
 
-    def _remember(self, *names: str) -> None:
-        _made_in_this_run.update(f"{self.path}/{name}" for name in names)
-
-    def _retire(self, name: str, write: str) -> None:
-        if f"{self.path}/{name}" in _made_in_this_run:
-            self._directory.remove(name)
-            _made_in_this_run.discard(f"{self.path}/{name}")
-        else:
-            self._directory.move(name, f"_replaced/{write}/{name}")
-
     def _pieces_in(
         self, folder: str, partition_by: Sequence[str], chunks: Collection[str] | None = None
     ) -> list[str]:
@@ -289,9 +270,5 @@ class Store:
             return reader.option("basePath", self.path).load(paths).select(*schema.names)
 
 
-def _new_write_id() -> str:
-    return f"w{time.time_ns() // 1000:x}{uuid.uuid4().hex[:12]}"
-
-
 def _state_name(number: int) -> str:
     return f"_state/{number:012d}.json"

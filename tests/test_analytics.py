@@ -152,7 +152,20 @@ def test_an_export_does_not_take_the_place_of_a_parquet_table(rollup, tmp_path):
     table = replace_table(rollup, tmp_path)
     with pytest.raises(ValueError, match="holds parquet"):
         export_json(rollup, tmp_path)
-    assert_same_rows(table.read(), rollup)
+    assert_same_rows(table, rollup)
+
+
+def test_a_serving_table_survives_a_failed_write_and_hides_that_of_an_earlier_run(
+    spark, tmp_path, monkeypatch
+):
+    replace_table(spark.range(3), tmp_path)
+    monkeypatch.setattr("callmeter.sources.files._made_in_this_run", set())
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        replace_table(spark.range(9).selectExpr("1 div id AS id"), tmp_path)
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+    assert [replace_table(spark.range(rows), tmp_path).count() for rows in (5, 1)] == [5, 1]
+    (kept,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(kept)).count() == 3 and (tmp_path / "_SUCCESS").exists()
 
 
 def test_exported_lines_are_compact_json_with_nulls(spark, any_dir):

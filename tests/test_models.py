@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from callmeter.models import calls, forecast, profiles, spikes
 from callmeter.plans import models
 from callmeter.sources.serving import JsonExport
-from callmeter.sources.store import Store
 from tests.builders import at, event, frame, write_tables
 from tests.compare import assert_same_rows, grouped, hour_of, rows_of, table_rows
 
@@ -160,7 +159,7 @@ def test_profiles_explain_most_of_the_variance_and_serve_new_agents(spark, any_d
     twins = result.withColumn("agent_id", F.lit("new")).withColumnRenamed(
         "cluster_id", "of_original"
     )
-    assigned = profiles.assign_profiles(twins, Store(spark, tmp_path).read())
+    assigned = profiles.assign_profiles(twins, spark.read.parquet(str(tmp_path)))
     assert assigned.where("cluster_id <> of_original").isEmpty()
 
 

@@ -1,5 +1,6 @@
 """Stored tables change by whole writes, once per step, and delete nothing that is not their own."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callmeter.session import discard, materialize, settings, shared_folder, work_folder
-from callmeter.sources import store
+from callmeter.sources import files
 from callmeter.sources.files import Directory
 from callmeter.sources.store import Step, Store
 
@@ -63,7 +64,7 @@ def test_replacing_a_chunk_leaves_the_others_alone_and_holds_for_any_reader(spar
 def test_a_job_that_dies_among_its_renames_leaves_the_old_rows_or_the_new(
     spark, table, monkeypatch, renames
 ):
-    monkeypatch.setattr(store, "_made_in_this_run", set())
+    monkeypatch.setattr(files, "_made_in_this_run", set())
     rename = Directory.rename
     fate = Mock(side_effect=[None] * renames + [OSError("simulated crash")])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
@@ -105,6 +106,16 @@ def test_a_rewrite_keeps_rows_appended_meanwhile_but_loses_to_another_rewrite(sp
     assert ids(table.read()) == sorted([*range(30), 5])
 
 
+def test_a_reader_beside_a_rewriting_job_always_lists_a_whole_table(spark, table):
+    with ThreadPoolExecutor() as threads:
+        job = threads.submit(lambda: [table.overwrite(numbers(spark, 0, 30)) for _ in range(4)])
+        reader, sizes = Store(spark, table.path), set()
+        while not job.done():
+            sizes.add(len(reader.pieces()))
+    assert job.exception() is None and sizes == {3}
+    assert ids(spark.read.parquet(table.path)) == list(range(30))
+
+
 def test_a_file_is_never_written_over(spark, tmp_path):
     directory = Directory(spark, tmp_path)
     directory.write_text("notes/one", "première")
@@ -114,7 +125,7 @@ def test_a_file_is_never_written_over(spark, tmp_path):
 
 
 def test_only_files_of_the_same_run_are_ever_deleted(spark, table, monkeypatch):
-    monkeypatch.setattr(store, "_made_in_this_run", set())
+    monkeypatch.setattr(files, "_made_in_this_run", set())
     table.overwrite(numbers(spark, 0, 5))
     table.overwrite(numbers(spark, 0, 2))
     assert ids(spark.read.parquet(table.path)) == [0, 1]
@@ -130,10 +141,10 @@ def test_a_folder_that_another_program_has_filled_is_refused(spark, tmp_path):
 
 def test_only_intermediate_tables_can_be_discarded(spark, table):
     rows = materialize(table.read())
-    files = [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
-    assert all(file.exists() for file in files)
+    stored = [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
+    assert all(file.exists() for file in stored)
     discard(rows)
-    assert not any(file.exists() for file in files)
+    assert not any(file.exists() for file in stored)
     with pytest.raises(KeyError):
         discard(table.read())
 
