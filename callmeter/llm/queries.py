@@ -93,7 +93,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     """The `k` embeddings of largest inner product with each one whose id is divisible by 20."""
     index = neighbours.build_index(read_corpus_table(spark, data_dir, "embeddings"))
     asking = index.entries.where(F.col("vec_id") % 20 == 0)
-    return neighbours.search(index, asking, k, neighbours.calibrate(index, asking, k).depth)
+    depth, recall = neighbours.calibrate(index, asking, k)
+    log.info("searching %d entries per query, for a measured recall of %.3f", depth, recall)
+    return neighbours.search(index, asking, k, depth)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
