@@ -1,13 +1,16 @@
 """Near-duplicate groups from SimHash fingerprints, searched with BK-trees.
 
-Equal fingerprints are merged first. The rest are dealt to shards by each of `radius + 1` bands of
-their bits: two that differ in at most `radius` bits agree on a whole band, so they meet in a shard.
-Each shard becomes a BK-tree, and a crowded one several. The trees are rows of a table that is joined
-to the fingerprints of the same shard, so Spark broadcasts them while their stored size is under its
+Equal fingerprints are merged first. The rest go to a bucket for each of `radius + 1` bands of their
+bits: two that differ in at most `radius` bits agree on a whole band, so they meet in a bucket. A
+crowded bucket is split again by the same rule, so none is large, and buckets are dealt to shards.
+
+Each shard becomes one BK-tree or a few. The trees are rows of a table that is joined to the
+fingerprints of the same shard, so Spark broadcasts them while their stored size is under its
 threshold, and shuffles them beyond it. A search reports a spanning forest, not every pair it finds.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -20,7 +23,7 @@ from callmeter.llm.columns import document_key, packed
 from callmeter.llm.text_arrays import per_text
 from callmeter.operators.agent_graph import connected_components
 from callmeter.operators.joins import join_on
-from callmeter.session import materialize
+from callmeter.session import bounded_list, materialize
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -30,6 +33,8 @@ _BITS = 64
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _PROBES_AT_ONCE = 512
+# Up to this size, searching all trees of a bucket costs less than splitting it again.
+_TREES_PER_BUCKET = 4
 
 
 def near_duplicate_groups(
@@ -95,18 +100,9 @@ def close_links(
     """Links from a `high` to a `low` fingerprint that connect all those within the radius."""
     if not 0 <= radius < _BITS:
         raise ValueError(f"the radius must be from 0 to {_BITS - 1}")
-    bands, width = radius + 1, _BITS // (radius + 1)
-    shards = 2 * bands * fingerprints.count() // tree_size + 1
-    values = (
-        F.shiftrightunsigned(F.shiftleft("fingerprint", band * width), _BITS - width)
-        for band in range(bands)
-    )
-    homes = (F.pmod(F.xxhash64(F.lit(band), value), shards) for band, value in enumerate(values))
-    entries = (
-        fingerprints.select("fingerprint")
-        .distinct()
-        .withColumn("shard", F.explode(F.array_distinct(F.array(*homes))))
-    )
+    shards = 2 * (radius + 1) * fingerprints.count() // tree_size + 1
+    buckets = _buckets(fingerprints, radius, _TREES_PER_BUCKET * tree_size)
+    entries = buckets.select("fingerprint", F.pmod("bucket", shards).alias("shard"))
     crowded = (
         entries.groupBy("shard")
         .agg(F.ceil(F.count("*") / tree_size).alias("trees"))
@@ -116,7 +112,7 @@ def close_links(
     trees = materialize(
         entries.join(materialize(crowded), "shard", "left")
         .groupBy("shard", tree.alias("tree"))
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
+        .agg(F.sort_array(F.collect_set("fingerprint")).alias("nodes"))
         .withColumn("parents", F.arrow_udf(_grow_trees, "array<int>")("nodes"))
     )
 
@@ -190,6 +186,35 @@ def _members(documents: DataFrame, shingle_words: int, radius: int, tree_size: i
     )
 
 
+def _buckets(fingerprints: DataFrame, radius: int, most: int) -> DataFrame:
+    """Distinct fingerprints in buckets of at most `most`, such that any close two share a `bucket`.
+
+    A bucket is the fingerprints that agree on its `fixed` bits. Each split fixes more, so even the
+    densest group of near copies needs only a few.
+    """
+    pending = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("fixed"))
+    bucket = F.xxhash64("fixed", F.col("fingerprint").bitwiseAND(F.col("fixed")))
+    divisible = F.bit_count("fixed") < _BITS - radius
+    masks, settled = [0], []
+    while masks:
+        finer = F.create_map(*(F.lit(x) for mask in masks for x in (mask, _finer(mask, radius))))
+        entries = pending.distinct().withColumn("fixed", F.explode(finer[F.col("fixed")]))
+        entries = entries.withColumn("bucket", bucket)
+        sizes = entries.groupBy("bucket", "fixed").count()
+        crowded = materialize(sizes.where((F.col("count") > most) & divisible))
+        if masks := bounded_list(crowded.select("fixed").distinct()):
+            pending = materialize(entries.join(crowded, "bucket", "left_semi").drop("bucket"))
+            entries = entries.join(crowded, "bucket", "left_anti")
+        settled.append(entries.select("fingerprint", "bucket"))
+    return reduce(DataFrame.union, settled)
+
+
+def _finer(mask: int, radius: int) -> list[int]:
+    """The mask with each band of its free bits added, as signed 64-bit numbers."""
+    free = [bit for bit in (np.int64(1) << np.arange(_BITS)).tolist() if not mask & bit]
+    return [mask + sum(free[band :: radius + 1]) for band in range(radius + 1)]
+
+
 def _grow_trees(trees: pa.Array) -> pa.Array:
     return pa.array([grow_tree(nodes.values.to_numpy()) for nodes in trees], pa.list_(pa.int32()))
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from callmeter.llm import simhash
 from callmeter.llm.queries import simhash_components
@@ -68,15 +69,21 @@ def test_a_tree_has_one_child_per_distance_and_finds_exactly_the_close_pairs(rad
     assert sorted(found) == prints[np.argwhere((apart > 0) & (apart <= radius))].tolist()
 
 
-@pytest.mark.parametrize(("radius", "free_bits"), [(2, 64), (2, 14), (3, 64)])
-def test_no_link_is_lost_between_the_trees_of_a_crowded_shard(spark, radius, free_bits):
+@pytest.mark.parametrize(("radius", "free_bits", "size"), [(2, 64, 32), (2, 14, 4), (3, 64, 32)])
+def test_no_link_is_lost_where_buckets_and_shards_are_split(spark, radius, free_bits, size):
     prints = wandering_prints(900, free_bits)
     rows = table(spark, "fingerprint long", zip(prints.tolist()))
-    lowest = dict(rows_of(connected_components(simhash.close_links(rows, radius, tree_size=32))))
+    lowest = dict(rows_of(connected_components(simhash.close_links(rows, radius, size))))
     expected = smallest_reachable(prints, distances(prints) <= radius)
     assert [lowest.get(value, value) for value in prints.tolist()] == expected
 
 
+def test_no_bucket_stays_large_however_dense_the_fingerprints(spark):
+    dense = spark.range(2**12).select(F.shiftleft("id", 52).alias("fingerprint"))
+    sizes = simhash._buckets(dense, radius=2, most=50).groupBy("bucket").count()
+    assert max(rows_of(sizes, "count")) <= (50,)
+
+
 def test_trees_are_broadcast_only_while_they_are_small(spark):
     rows = table(spark, "fingerprint long", [(0,), (3,), (-1,)])
     assert "BroadcastHashJoin" in physical_plan(simhash.close_links(rows))
