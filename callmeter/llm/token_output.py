@@ -12,11 +12,12 @@ each file with the place of its first id in the corpus:
 import re
 import struct
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,16 +25,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from callmeter.llm.plane_files import ID, PlaneReader, PlaneWriter
-from callmeter.llm.text_arrays import blocks, utf8
+from callmeter.llm.text_arrays import utf8
 from callmeter.sources.files import Directory
 
-_REMEMBERED_WORDS = 1 << 20
-_LONGEST_REMEMBERED_WORD = 64
+_REMEMBERED_WORDS = 1 << 21
+_REMEMBERED_BYTES = 1 << 27
+_WORDS_AT_ONCE = 256
 _IDS_PER_BATCH = 1 << 21
 
 
 def stored_order() -> list[Column]:
-    """The order of rows in the files that they are being read from, as `order` for `write_tokens`."""
+    """The order of rows in the files that they are read from, as `order` for `write_tokens`."""
     return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
 
 
@@ -64,7 +66,8 @@ def write_tokens(
     tokenizer.no_padding()
     if plane_bits not in (1, 8):
         raise ValueError("a plane is 1 or 8 bits wide")
-    if by_word and _encode(tokenizer, b" a \n\tb  c") != _by_word(tokenizer, {})(b"a b c"):
+    apart = b"".join(_encode(tokenizer, word) for word in (b"a", b"b", b"c"))
+    if by_word and _encode(tokenizer, b" a \n\tb  c") != apart:
         raise ValueError("by_word needs a tokenizer that drops white space")
     directory = Directory(spark, folder)
     if directory.names():
@@ -75,12 +78,13 @@ def write_tokens(
     shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
-        own_tokenizer, remembered = shared.value
-        by_words = _by_word(own_tokenizer, remembered)
+        own_tokenizer, memory = shared.value
         for batch in batches:
-            texts = (text for _, block in blocks(batch["text"]) for text in block)
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
-                yield doc_id, (by_words(text) if by_word else _encode(own_tokenizer, text)) + ending
+            if by_word:
+                ids = (one.as_py() for one in encode_by_word(own_tokenizer, batch["text"], memory))
+            else:
+                ids = (_encode(own_tokenizer, text.as_py()) for text in batch["text"])
+            yield from zip(batch["doc_id"].to_pylist(), (one + ending for one in ids))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (files, root), rows = _file_system(location), encoded(batches)
@@ -145,21 +149,40 @@ def _documents(reader: PlaneReader, file_start: int) -> Iterator[pa.RecordBatch]
         )
 
 
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-    return np.array(ids, ID).tobytes()
+def encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memory: dict[str, pa.Array]) -> pa.Array:
+    """The ids of binary texts, encoding only the words that are not yet in `memory`.
+
+    A full memory keeps the words that it met first, as those are the commonest.
+    """
+    words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+    known, ids = (memory.get(name, pa.array([], pa.binary())) for name in ("words", "ids"))
+    numbered = pa.concat_arrays([known, words.values.view(pa.binary())]).dictionary_encode()
+    new_ids = (
+        _encode_words(tokenizer, numbered.dictionary.slice(first, _WORDS_AT_ONCE).to_pylist())
+        for first in range(len(known), len(numbered.dictionary), _WORDS_AT_ONCE)
+    )
+    ids = pa.concat_arrays([ids, *new_ids])
+    kept = len(ids) if len(ids) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
+    memory.update(words=numbered.dictionary[:kept], ids=ids[:kept])
+    if sum(array.nbytes for array in memory.values()) > _REMEMBERED_BYTES:
+        memory.clear()
+    by_text = pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices[len(known) :]))
+    return pc.binary_join(by_text, b"")
+
 
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> pa.Array:
+    """Each word's ids. One call for all of them costs half as much as a call for each."""
+    line = b" ".join(words).decode(errors="replace")
+    encoding = tokenizer.encode(line, add_special_tokens=False)
+    word_starts = np.cumsum([0, *(len(word) + 1 for word in line.split(" "))])
+    bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID.itemsize
+    buffers = (bounds.astype(np.int32), np.array(encoding.ids, ID))
+    return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
 
-def _by_word(tokenizer: Tokenizer, remembered: dict[bytes, bytes]) -> Callable[[bytes], bytes]:
-    def learn(word: bytes) -> bytes:
-        ids = _encode(tokenizer, word)
-        if len(remembered) >= _REMEMBERED_WORDS:
-            remembered.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            remembered[word] = ids
-        return ids
 
-    return lambda text: b"".join([remembered.get(word) or learn(word) for word in text.split()])
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+    return np.array(ids, ID).tobytes()
 
 
 def _file_system(location: str) -> tuple[FileSystem, str]:

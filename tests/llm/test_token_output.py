@@ -1,4 +1,4 @@
-"""Token files: exact round trips, random access and safe retries."""
+"""Token files: exact round trips, order and random access."""
 
 import os
 import zlib
@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from callmeter import session
 from callmeter.llm.plane_files import ID, PlaneReader, PlaneWriter, to_planes
 from callmeter.llm.queries import TOKENIZER, token_planes
-from callmeter.llm.token_output import read_tokens, write_tokens
+from callmeter.llm.token_output import encode_by_word, read_tokens, write_tokens
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import documents, odd_documents, prose, stored
 
@@ -72,12 +72,29 @@ def test_damage_is_noticed_and_spoils_only_its_own_chunk():
         PlaneReader(pa.BufferReader(whole[:-1]))
 
 
+def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch):
+    monkeypatch.setattr("callmeter.llm.token_output._REMEMBERED_WORDS", 50)
+    tokenizer, memory = Tokenizer.from_file(tokenizer_file()), {}
+    tricky = st.sampled_from([*" \n\x1c\xa0a'İ\u0301\u0323\u0344\u1100\u1161", "<|endoftext|>"])
+
+    @settings(derandomize=True, database=None, deadline=None, max_examples=500)
+    @given(st.lists(st.lists(tricky | st.characters(codec="utf-8"), max_size=30).map("".join)))
+    def check(texts):
+        by_word = encode_by_word(tokenizer, pa.array(texts, pa.binary()), memory).to_pylist()
+        whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, ID).tolist() for ids in by_word] == whole
+        assert len(memory["words"]) <= 50
+
+    check()
+
+
 def test_the_sample_corpus_matches_the_tokenizer(spark, data_dir):
     rows = sorted(stored(data_dir, "documents"), key=lambda row: row["doc_id"])
     ids = plain_ids(row["text"] for row in rows)
     counts = [len(one) // 4 for one in ids]
     doc_ids, starts = (row["doc_id"] for row in rows), accumulate(counts, initial=0)
-    assert_same_rows(token_planes(spark, data_dir), zip(doc_ids, starts, counts, map(zlib.crc32, ids)))
+    expected = zip(doc_ids, starts, counts, map(zlib.crc32, ids))
+    assert_same_rows(token_planes(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
