@@ -175,15 +175,17 @@ class Store:
         Unless `rebalance` is off, the rows of a partitioned table are shuffled by partition, which
         keeps files few, and adaptive execution splits a hot partition over several tasks. Rows with
         a `piece` column make one piece for each of its values. `marks` are set in the same step;
-        as a function, it runs after the write.
+        as a function, it runs after a write that has stored something.
         """
         if self.has_applied(step):
             return
         write = new_write_id()
         self._require_present(pieces)
-        self._stage(write, rows, rebalance)
+        written = self._stage(write, rows, rebalance)
         self._require_present(pieces)
-        saved = self.marks | (marks() if callable(marks) else marks or {})
+        if callable(marks):
+            marks = marks() if written else None
+        saved = self.marks | (marks or {})
         if step:
             saved |= {name: saved.get(name, 0) + count for name, count in step.counts.items()}
             saved[step.job] = step.number
@@ -201,7 +203,7 @@ class Store:
         if pieces and not set(pieces) <= set(self.pieces(set(map(chunk_of, pieces)))):
             raise RuntimeError(f"another job has replaced the same rows of {self.path}")
 
-    def _stage(self, write: str, rows: DataFrame, rebalance: bool) -> None:
+    def _stage(self, write: str, rows: DataFrame, rebalance: bool) -> list[str]:
         state = self._state()
         schema = StructType.fromJson(state["schema"])
         if folders := state["partition_by"]:
@@ -217,7 +219,9 @@ class Store:
             rows = rows.sortWithinPartitions(*folders, *state["sort_by"])
         with settings(rows.sparkSession, WRITE_SETTINGS):
             rows.write.partitionBy(*folders).parquet(f"{self.path}/_staged/{write}")
-        self._directory.claim(*self._pieces_in(f"_staged/{write}", state["partition_by"]))
+        written = self._pieces_in(f"_staged/{write}", state["partition_by"])
+        self._directory.claim(*written)
+        return written
 
     def _commit(self, write: str, replaced: list[str], **changes) -> None:
         if (state := self._state()) | changes != state:

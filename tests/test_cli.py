@@ -61,6 +61,20 @@ def test_the_real_time_path(run):
     assert "| error|" in run("answer errors_by_status_all_time --rollup ~/rollup")
 
 
+def test_a_continuous_producer_feeds_a_catalog_table_and_the_agents_states(spark, run):
+    run(f"{PUBLISH.replace('publish', 'publish_continuously')} --checkpoint ~/sending --drain")
+    log = exported(run("job deliveries --quarantine ~/rejected --json ~/log"))
+    assert {row["record_id"]: row["agent_position"] for row in log} == {1: 1, 2: 2, 3: 3, 4: None}
+    run(
+        "job ingest_catalog_table --topic ~/topic --name default.from_the_command_line"
+        " --quarantine ~/bad --checkpoint ~/loading --drain"
+    )
+    assert spark.table("from_the_command_line").count() == 3
+    run(f"job track_state {TOPIC} --target ~/states --checkpoint ~/tracking --drain")
+    (state,) = exported(run("job agent_states --target ~/states --json ~/state"))
+    assert (state["event_count"], state["failures_since_success"]) == (3, 0)
+
+
 def test_the_whole_system_and_an_idle_retry(run):
     location = run(
         "job end_to_end --records ~/producer_records.parquet --output ~/lake --json ~/out"
@@ -124,7 +138,7 @@ def test_the_life_of_a_history_table(run):
         (f"error_rate_alerts {TOPIC} --target", 4),
         (f"track_sessions {TOPIC} --target", 1),
         (f"track_state {TOPIC} --target", 1),
-        (f"watch_load_delay {TOPIC} --feed ~/feed --target", 3),
+        (f"watch_load_delay {TOPIC} --feed ~/feed --partitions 1 --target", 3),
         ("bounded_rollup --feed ~/feed --set-aside ~/strays --rollup", 1),
         ("watch_api_latency --requests ~/api_requests.parquet --target", 1),
     ],

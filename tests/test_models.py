@@ -116,7 +116,7 @@ def test_calls_that_all_went_alike_give_a_constant_model(spark, tmp_path):
     alike = frame(spark, [event(latency_ms=40)] * 8)
     calls.train_failure_model(alike, f"{tmp_path}/failures")
     calls.train_latency_model(alike, f"{tmp_path}/latency")
-    scored = calls.score_failures(alike, f"{tmp_path}/failures")
+    scored = calls.score_failures(frame(spark, [event(agent_id="new")]), f"{tmp_path}/failures")
     scored = calls.score_latency(scored, f"{tmp_path}/latency")
     assert scored.first()[-2:] == pytest.approx((0.1, 40))
 
