@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from callmeter.llm.columns import draw
 from callmeter.session import materialize
 
-MAX_CENTROIDS = 256
+MIN_CENTROIDS, MAX_CENTROIDS = 64, 256
 
 _ENTRIES_PER_CELL = 16
 _K_MEANS_PASSES = 12
 _QUERIES_AT_ONCE = 256
+_QUERIES_PER_WALK = 2048
 _ANSWER = "query_id long, vec_id long, cell int, score double"
 
 
@@ -67,7 +68,7 @@ def build_index(vectors: DataFrame, sample_size: int = 20_000, seed: int = 0) ->
     rows = _once_per_id(usable, length)
     drawn = rows.where(draw("vec_id") * count < sample_size).orderBy(draw("vec_id"))
     sample = _matrix(drawn.limit(sample_size).toArrow()["embedding"], length)
-    centroids = min(max(math.isqrt(count // _ENTRIES_PER_CELL), 16), MAX_CENTROIDS)
+    centroids = min(max(math.isqrt(count // _ENTRIES_PER_CELL), MIN_CENTROIDS), MAX_CENTROIDS)
     random = np.random.default_rng(seed)
     first, second = (_k_means(half, centroids, random) for half in _halves(sample))
 
@@ -110,7 +111,7 @@ def calibrate(
 
 
 def search(
-    index: MultiIndex, queries: DataFrame, k: int, depth: int, block_rows: int = 8192
+    index: MultiIndex, queries: DataFrame, k: int, depth: int, block_rows: int = 1 << 15
 ) -> DataFrame:
     """The best `k` of at least `depth` entries for each query: `query_id, rank, vec_id, score`.
 
@@ -119,35 +120,41 @@ def search(
     about `block_rows` entries and as many queries at a time.
     """
     cells, length = index.cells, _length(index.cells)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    shard_rows = min(block_rows, int(cells.sizes.sum()) // cores + 1)
     starts = np.cumsum(cells.sizes) - cells.sizes
-    first_shard, last_shard = starts // block_rows, (starts + cells.sizes - 1) // block_rows
+    first_shard, last_shard = starts // shard_rows, (starts + cells.sizes - 1) // shard_rows
 
     def shard_of(cell: pa.Array, lot: pa.Array) -> pa.Array:
         own = cell.to_numpy()
-        return pa.array((starts[own] + lot.to_numpy() % cells.sizes[own]) // block_rows)
+        return pa.array((starts[own] + lot.to_numpy() % cells.sizes[own]) // shard_rows)
 
     def visits(embeddings: pa.Array) -> pa.Array:
-        routes = []
+        """The shards of each query's cells. The distance of its last cell stands for them all."""
+        routes, shards = [], np.arange(last_shard[-1] + 1)
         for vector in _matrix(embeddings, length):
-            walked = np.sort(list(nearest_cells(cells, vector, max(depth, k + 1))))
-            routes.append(list(_by_shard(walked.astype(np.uint16), first_shard, last_shard)))
-        return pa.array(routes, pa.list_(pa.struct({"shard": pa.int64(), "cells": pa.binary()})))
+            distances = dict(nearest_cells(cells, vector, max(depth, k + 1)))
+            walked, reach = np.sort(np.fromiter(distances, int)), max(distances.values(), default=0)
+            begun = np.searchsorted(first_shard[walked], shards, side="right")
+            ended = np.searchsorted(last_shard[walked], shards)
+            routes.append([(shard, reach) for shard in shards[begun > ended].tolist()])
+        return pa.array(routes, pa.list_(pa.struct({"shard": pa.int64(), "reach": pa.float64()})))
 
     def rerank(asked: pa.Table, held: pa.Table) -> pa.Table:
         held = held.sort_by("cell")
-        stored = _matrix(held["embedding"], length)
+        stored, cell_of = _matrix(held["embedding"], length), held["cell"].to_numpy()
         answers = []
         for first in range(0, max(len(asked), 1), _QUERIES_AT_ONCE):
             some = asked.slice(first, _QUERIES_AT_ONCE)
             vectors = _matrix(some["embedding"], length)
-            scores = _scores_in_cells(vectors, some["cells"].to_pylist(), stored, held["cell"])
+            scores = _scores_in_reach(cells, vectors, some["reach"].to_numpy(), stored, cell_of)
             answers.append(_best(some["vec_id"].to_numpy(), vectors, held, stored, scores, k))
         return pa.Table.from_batches(answers)
 
     asking = _once_per_id(_usable(queries), length)
-    groups = asking.count() // block_rows + 1
-    tasks = max(groups, queries.sparkSession.sparkContext.defaultParallelism)
-    route = F.arrow_udf(visits, "array<struct<shard: long, cells: binary>>")("embedding")
+    count = asking.count()
+    groups, tasks = count // block_rows + 1, max(count // _QUERIES_PER_WALK, cores)
+    route = F.arrow_udf(visits, "array<struct<shard: long, reach: double>>")("embedding")
     group = F.pmod(F.xxhash64("vec_id"), groups).cast("int").alias("group")
     routed = asking.repartition(tasks).select("vec_id", "embedding", group, F.inline(route))
     shards = index.entries.withColumn(
@@ -158,8 +165,8 @@ def search(
     return answers.select("query_id", "rank", "vec_id", "score")
 
 
-def nearest_cells(cells: Cells, vector: np.ndarray, depth: int) -> Iterator[int]:
-    """The occupied cells in order of summed distance, until they hold `depth` entries.
+def nearest_cells(cells: Cells, vector: np.ndarray, depth: int) -> Iterator[tuple[int, float]]:
+    """Occupied cells and their summed distance, nearest first, until they hold `depth` entries.
 
     With each half's centroids sorted by distance, the heap needs only the next pair of each row.
     """
@@ -168,7 +175,7 @@ def nearest_cells(cells: Cells, vector: np.ndarray, depth: int) -> Iterator[int]
     to_row, to_column = (np.sort(half).tolist() for half in distances)
     heap = [(to_row[0] + to_column[0], 0, 0)]
     while heap and depth > 0:
-        _, row, column = heapq.heappop(heap)
+        distance, row, column = heapq.heappop(heap)
         if column == 0 and row + 1 < len(rows):
             heapq.heappush(heap, (to_row[row + 1] + to_column[0], row + 1, 0))
         if column + 1 < len(columns):
@@ -176,7 +183,7 @@ def nearest_cells(cells: Cells, vector: np.ndarray, depth: int) -> Iterator[int]
         cell = rows[row] * len(columns) + columns[column]
         if size := cells.sizes.item(cell):
             depth -= size
-            yield cell
+            yield cell, distance
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -208,9 +215,9 @@ def _halves(vectors: np.ndarray) -> list[np.ndarray]:
     return np.array_split(vectors, 2, axis=-1)
 
 
-def _distances(cells: Cells, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    left, right = _halves(vector)
-    return -(cells.first @ left), -(cells.second @ right)
+def _distances(cells: Cells, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    left, right = _halves(vectors)
+    return -(left @ cells.first.T), -(right @ cells.second.T)
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -229,25 +236,15 @@ def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.
     return centroids
 
 
-def _by_shard(
-    walked: np.ndarray, first_shard: np.ndarray, last_shard: np.ndarray
-) -> Iterator[tuple[int, bytes]]:
-    """The shards that hold any of the sorted cells, each with those of the cells that it holds."""
-    shards = np.arange(last_shard[-1] + 1)
-    starts = np.searchsorted(last_shard[walked], shards)
-    stops = np.searchsorted(first_shard[walked], shards, side="right")
-    for shard in np.flatnonzero(starts < stops).tolist():
-        yield shard, walked[starts[shard] : stops[shard]].tobytes()
-
-
-def _scores_in_cells(
-    vectors: np.ndarray, walked: list[bytes], stored: np.ndarray, cell_of: pa.ChunkedArray
+def _scores_in_reach(
+    cells: Cells, vectors: np.ndarray, reach: np.ndarray, stored: np.ndarray, cell_of: np.ndarray
 ) -> np.ndarray:
     """Inner products of queries with the entries of their own cells; minus infinity elsewhere."""
-    cells, firsts, sizes = np.unique(cell_of.to_numpy(), return_index=True, return_counts=True)
-    visited = np.zeros((len(cells), len(vectors)), bool)
-    for query, own in enumerate(walked):
-        visited[:, query] = np.isin(cells, np.frombuffer(own, np.uint16), kind="table")
+    held, firsts, sizes = np.unique(cell_of, return_index=True, return_counts=True)
+    to_row, to_column = (half.T for half in _distances(cells, vectors))
+    rows, columns = np.divmod(held, len(cells.second))
+    rounding = 1e-12 * (np.abs(to_row).max(axis=0) + np.abs(to_column).max(axis=0))
+    visited = to_row[rows] + to_column[columns] <= reach + rounding
     scores = np.full((len(vectors), len(stored)), -np.inf)
     for visitors, first, size in zip(map(np.flatnonzero, visited), firsts, sizes):
         scores[visitors, first : first + size] = vectors[visitors] @ stored[first : first + size].T

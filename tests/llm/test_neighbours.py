@@ -36,9 +36,9 @@ def test_the_heap_walks_the_cells_in_order_of_summed_distance():
     cells = neighbours.Cells(first, second, random.integers(0, 4, 35))
     by_product = np.argsort(-np.add.outer(first @ query[:3], second @ query[3:]).ravel())
     occupied = [cell for cell in by_product if cells.sizes[cell]]
-    assert list(neighbours.nearest_cells(cells, query, 10**9)) == occupied
+    assert list(dict(neighbours.nearest_cells(cells, query, 10**9))) == occupied
     enough = np.searchsorted(np.cumsum(cells.sizes[occupied]), 20) + 1
-    assert list(neighbours.nearest_cells(cells, query, 20)) == occupied[:enough]
+    assert list(dict(neighbours.nearest_cells(cells, query, 20))) == occupied[:enough]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
