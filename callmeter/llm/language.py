@@ -67,8 +67,9 @@ def train_language_model(
     if len(languages) > 1:
         symbols, _ = _windows([bytes(window) for row in sample for window in row.windows])
         targets = np.repeat([languages.index(row.label) for row in sample], _WINDOWS_PER_DOCUMENT)
-        evenly = 1 / (np.bincount(targets)[targets] * len(languages))
-        batches = random.choice(len(targets), (steps, _WINDOWS_PER_STEP), p=evenly)
+        # Rare languages are favoured, but not so far that one mislabelled row outweighs a language.
+        chances = np.bincount(targets)[targets] ** -0.5
+        batches = random.choice(len(targets), (steps, _WINDOWS_PER_STEP), p=chances / chances.sum())
         slopes = (gradients(network, symbols[batch], targets[batch]) for batch in batches)
         descend(network, lambda: next(slopes), steps, rate=0.03)
     return LanguageModel(languages, network)

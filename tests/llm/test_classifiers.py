@@ -55,8 +55,9 @@ def test_a_label_depends_on_both_sides_but_not_on_padding():
 
 @pytest.fixture(scope="module")
 def mirror_model(spark):
-    """Two made-up languages with the same letters in opposite orders."""
-    rows = [(n, ("abc", "cba")[n % 2] * (10 + n), ("up", "down")[n % 2]) for n in range(40)]
+    """Two made-up languages with the same letters in opposite orders, and one stray label."""
+    rows = [(n, ("abc", "cba")[n % 2] * (5 + n % 41), ("up", "down")[n % 2]) for n in range(2000)]
+    rows.append((-1, "abc" * 30, "typo"))
     return language.train_language_model(table(spark, DOCUMENTS, rows), steps=80)
 
 
