@@ -1,5 +1,6 @@
 """Spans of time: for working through a table in order, and for reading only parts of it."""
 
+import json
 from collections.abc import Collection, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
@@ -19,14 +20,15 @@ def equal_cuts(rows: DataFrame, value: Column, count: int) -> list[int]:
     return []
 
 
-def range_number(value: Column, cuts: Sequence[int], first: int = 0) -> Column:
-    """How many of the ascending cuts are below the value, by binary search."""
-    if not cuts:
-        return F.lit(first)
-    middle = len(cuts) // 2
-    lower = range_number(value, cuts[:middle], first)
-    upper = range_number(value, cuts[middle + 1 :], first + middle + 1)
-    return F.when(value <= cuts[middle], lower).otherwise(upper)
+def range_number(value: Column, cuts: Sequence[int]) -> Column:
+    """How many of the ascending cuts are below the value, by binary search in one literal."""
+    ascending = F.from_json(F.lit(json.dumps(cuts)), "array<long>")
+    steps = [1 << power for power in range(len(cuts).bit_length(), -1, -1)]
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, below + step - 1) < value, below + step).otherwise(below)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def covering_ranges(periods: Collection[int]) -> list[tuple[int, int]]:

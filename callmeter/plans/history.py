@@ -14,7 +14,7 @@ from callmeter.jobs.recovery import merge_topic
 from callmeter.operators import history
 from callmeter.operators.history import EVENT_COLUMNS
 from callmeter.operators.messages import with_fields
-from callmeter.operators.spans import equal_cuts, range_number
+from callmeter.operators.spans import equal_cuts
 from callmeter.plans.defaults import AGENT, CUTOFF, EARLIER_VERSION, SCAN_END, SCAN_START
 from callmeter.plans.inputs import read_topic_events, topic_schemas
 from callmeter.plans.shared_sql import READABLE, TEN_FIELDS
@@ -123,9 +123,10 @@ def compact_events(
 ) -> DataFrame:
     """Load the events in three appends, compact the days they share and report on each day."""
     events, table = read_events(spark, data_dir), _new_table(spark)
-    third = range_number(F.col("batch_id"), equal_cuts(events, F.col("batch_id"), 3))
-    for number in range(3):
-        table.bulk_load(events.where(third == number))
+    for cut in equal_cuts(events, F.col("batch_id"), 3):
+        table.bulk_load(events.where(F.col("batch_id") <= cut))
+        events = events.where(F.col("batch_id") > cut)
+    table.bulk_load(events)
     files_before = materialize(_files_per_day(table, "files_before"))
     compact(table, file_bytes)
     return (

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from os import PathLike
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,9 +77,9 @@ def read_schemas(spark: SparkSession, path: str) -> list[EventSchema]:
 
 
 # The path of a `schema_versions` table, which may grow while a job runs, or a fixed list.
-Registry = str | Sequence[EventSchema]
+Registry = str | PathLike | Sequence[EventSchema]
 
 
 def current_schemas(spark: SparkSession, registry: Registry) -> Sequence[EventSchema]:
     """The schemas that are registered right now."""
-    return read_schemas(spark, registry) if isinstance(registry, str) else registry
+    return read_schemas(spark, str(registry)) if isinstance(registry, str | PathLike) else registry

@@ -1,6 +1,7 @@
 """Stored rollups and daily totals: merging, rebuilding and upserting."""
 
 import random
+from bisect import bisect_left
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from callmeter.functions.utc import DAY, HOUR, MINUTE
 from callmeter.jobs.rollup_upkeep import rebuild_hours, upsert_daily_totals
 from callmeter.operators import analytics, history
 from callmeter.operators.rollup import roll_up
-from callmeter.operators.spans import covering_ranges
+from callmeter.operators.spans import covering_ranges, range_number
 from callmeter.sources.rollup_table import RollupTable, write_rollup
 from tests.builders import at, event, frame
 from tests.compare import assert_same_rows, rows_of
@@ -114,6 +115,13 @@ def test_a_few_ranges_cover_any_periods(periods):
     assert covered == periods or len(ranges) == 16
 
 
+@pytest.mark.parametrize("cuts", [[], [3], [2, 2, 7], list(range(0, 50_000, 3))])
+def test_a_range_number_counts_the_cuts_below(spark, cuts):
+    values = spark.range(-1, 50_001)
+    numbers = rows_of(values.select(range_number(values.id, cuts).alias("number")))
+    assert numbers == [(bisect_left(cuts, value),) for value in range(-1, 50_001)]
+
+
 def test_daily_totals_resume_after_a_stop_and_never_count_a_day_twice(spark, tmp_path, crash_after):
     events = frame(
         spark, [event("2024-01-01", committed_at=f"2024-01-0{day}") for day in (1, 2, 2, 3, 5)]
