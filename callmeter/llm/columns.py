@@ -30,7 +30,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 def document_key() -> Column:
     """A small join key that tells documents apart even where `doc_id` is null or repeated."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.concat_ws(" ", "doc_id", F.hex(F.xxhash64("text")))
 
 
 def draw(*columns: Column | str) -> Column:

@@ -51,8 +51,8 @@ def near_duplicate_groups(
     id. Other columns are ignored, and an empty table gives an empty result.
     """
     members = _members(documents, shingle_words, radius, tree_size)
-    names = members.groupBy("group").agg(F.min("key.doc_id").alias("component_id"))
-    return join_on(members, names, ["group"]).select("key.doc_id", "fingerprint", "component_id")
+    names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return join_on(members, names, ["group"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -60,7 +60,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each group: that with the smallest id, null last, once if repeated."""
     members = _members(documents, shingle_words, radius, TREE_SIZE)
-    first = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
+    first = F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
     kept = members.groupBy("group").agg(first.alias("key")).select("key")
     # Spark applies a limit on a row number before the shuffle too, so repeats never pile up.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("tie"))
@@ -176,10 +176,9 @@ def search_tree(
 
 
 def _members(documents: DataFrame, shingle_words: int, radius: int, tree_size: int) -> DataFrame:
-    """Each row's `key` and `fingerprint`, and as `group` the lowest fingerprint linked to it."""
-    prints = materialize(
-        documents.select(document_key(), fingerprint(shingle_words)).toDF("key", "fingerprint")
-    )
+    """Each row's `doc_id`, `key` and `fingerprint`, and as `group` the lowest linked one."""
+    keyed = documents.select("doc_id", document_key(), fingerprint(shingle_words))
+    prints = materialize(keyed.toDF("doc_id", "key", "fingerprint"))
     lowest = connected_components(close_links(prints, radius, tree_size))
     return prints.join(lowest.toDF("fingerprint", "group"), "fingerprint", "left").withColumn(
         "group", F.coalesce("group", "fingerprint")
