@@ -60,7 +60,8 @@ def train_toxicity_model(
     only their counts of the `features` most telling n-grams are collected. With no labels every
     score is 0.5, and with one class every score is near that class.
     """
-    with cached(labelled_texts(documents, labels, per_class)) as sample:
+    # Left as it is, the small sample would lie thinly in as many partitions as the corpus has.
+    with cached(labelled_texts(documents, labels, per_class).hint("rebalance")) as sample:
         sizes = dict(sample.groupBy("label").count().collect())
         if len(sizes) < 2:
             seen = np.repeat(list(sizes), list(sizes.values()))
