@@ -138,7 +138,7 @@ def test_a_join_with_an_aggregate_splits_its_hot_key(spark, plan_of):
 def test_a_hot_partition_is_written_by_several_tasks_and_the_others_by_few(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}):
         Store(spark, tmp_path).create(hot_rows(spark).schema, ["key"]).append(hot_rows(spark))
-    files = Counter(file.parent.name for file in tmp_path.rglob("*.parquet"))
+    files = Counter(file.parents[1].name for file in tmp_path.rglob("*.parquet"))
     task_of = dict(rows_of(spark.range(40).withColumn("task", F.pmod(F.hash("id"), F.lit(8)))))
     assert files["key=0"] > 2
     assert all(files[f"key={key}"] <= 2 for key, task in task_of.items() if task != task_of[0])
