@@ -32,11 +32,19 @@ _REMEMBERED_WORDS = 1 << 21
 _REMEMBERED_BYTES = 1 << 27
 _WORDS_AT_ONCE = 256
 _IDS_PER_BATCH = 1 << 21
+# Where Spark's file names hold the number of the task, and that of the file within the task.
+_FILE_NUMBERS = (r"/part-(\d+)[^/]*$", r"[-.]c(\d+)\.[^/]*$")
 
 
 def stored_order() -> list[Column]:
-    """The order of rows in the files that they are read from, as `order` for `write_tokens`."""
-    return [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    """The order of rows in the files that they are read from, as `order` for `write_tokens`.
+
+    Spark pads a task's number to five digits and its files' to three, so the names of a large
+    table do not sort as text. Those numbers are compared as numbers.
+    """
+    file = F.input_file_name()
+    numbers = (F.regexp_extract(file, pattern, 1).try_cast("long") for pattern in _FILE_NUMBERS)
+    return [*numbers, file, F.input_file_block_start(), F.monotonically_increasing_id()]
 
 
 def write_tokens(

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from callmeter import session
 from callmeter.llm.plane_files import ID, PlaneReader, PlaneWriter, to_planes
 from callmeter.llm.queries import TOKENIZER, token_planes
-from callmeter.llm.token_output import encode_by_word, read_tokens, write_tokens
+from callmeter.llm.token_output import encode_by_word, read_tokens, stored_order, write_tokens
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import documents, odd_documents, prose, stored
 
@@ -134,3 +135,14 @@ def test_encoding_by_word_is_refused_for_a_tokenizer_that_keeps_spaces(spark, tm
     keeps_spaces = tokenizer_file("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="white space"):
         write_tokens(documents(spark, ["a b"]), tmp_path, keeps_spaces, 2, by_word=True)
+
+
+def test_the_stored_order_holds_when_file_numbers_outgrow_their_padding(spark, tmp_path):
+    numbers = [(7, 999), (7, 1000), (99_999, 0), (100_000, 0)]
+    for doc_id, (task, file) in enumerate(numbers):
+        rows = pa.table({"doc_id": [doc_id], "text": ["word"]})
+        pq.write_table(rows, tmp_path / f"part-{task:05d}-job-c{file:03d}.snappy.parquet")
+    docs, folder = spark.read.parquet(str(tmp_path)), tmp_path / "tokens"
+    write_tokens(docs, folder, tokenizer_file(), 2, order=stored_order())
+    written = read_tokens(spark, folder).orderBy("start")
+    assert rows_of(written, "doc_id") == [(0,), (1,), (2,), (3,)]
