@@ -32,12 +32,16 @@ def temperature_weights(documents: DataFrame, exponent: float = 0.5) -> dict[str
     """Weights in proportion to a power of each source's size, but never beyond what it holds.
 
     This thins out the largest sources and repeats nothing. The null source and sources too small
-    for a share of their own are pooled under None. A pool that is itself too small gets no weight.
+    for a share of their own are pooled under None. A pool that is itself too small takes in the
+    smallest other source, so every row has a weight, however large the corpus.
     """
     total = documents.count()
     sizes = documents.groupBy("source").count()
     lane = F.when(F.col("count") * MAX_PERIOD >= total, F.col("source"))
     supply = dict(sizes.groupBy(lane).agg(F.sum("count")).collect())
+    if None in supply and supply[None] * MAX_PERIOD < total:
+        smallest = min(supply.keys() - {None}, key=lambda name: (supply[name], name))
+        supply[None] += supply.pop(smallest)
     scale = total / (math.fsum(size**exponent for size in supply.values()) or 1)
     quotas = {name: min(size, round(scale * size**exponent)) for name, size in supply.items()}
     length = max(sum(quotas.values()), MAX_PERIOD)
@@ -57,6 +61,8 @@ def schedule(
     Texts are never looked at. Rows are shuffled by a hash of `doc_id`, so those with a null or a
     repeated id follow each other, each in a place of its own. An empty table is fine.
     """
+    if block_size < 1:
+        raise ValueError("a block holds at least one document")
     spark, shares = documents.sparkSession, whole_shares(weights)
     period = sum(shares.values())
     names = list({**shares, **weights, None: 0})
@@ -116,8 +122,8 @@ def mixture(
 
 def whole_shares(weights: Weights) -> dict[str | None, int]:
     """The positive weights as small whole numbers, rounded only if the period would be too long."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative")
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be finite and not negative")
     names = sorted((name for name in weights if weights[name]), key=lambda n: (n is None, n))
     exact = [Fraction(str(weights[name])) for name in names]
     total = sum(exact)

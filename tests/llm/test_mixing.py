@@ -80,7 +80,7 @@ def test_a_named_source_without_documents_ends_the_mixture_at_its_first_slot(spa
 def test_weights_become_small_whole_shares():
     assert mixing.whole_shares({"a": 0.25, "b": 0.75}) == {"a": 1, "b": 3}
     assert mixing.whole_shares({"a": math.pi, "b": 1}) == {"a": 3107, "b": 989}
-    for impossible in ({"a": -1}, {"a": 1, "b": 1e-9}):
+    for impossible in ({"a": -1}, {"a": math.inf}, {"a": math.nan}, {"a": 1, "b": 1e-9}):
         with pytest.raises(ValueError):
             mixing.whole_shares(impossible)
 
@@ -91,6 +91,14 @@ def test_temperature_thins_a_hot_source_and_pools_tiny_ones(spark, monkeypatch):
     assert mixing.temperature_weights(corpus(spark, sizes)) == {"hot": 76, "a": 11, None: 11}
 
 
+def test_a_few_stray_rows_in_a_large_corpus_still_get_their_slots(spark):
+    docs = corpus(spark, {"hot": 9000, "a": 500, "rare": 1, None: 1})
+    weights = mixing.temperature_weights(docs)
+    assert weights.keys() == {"hot", None}
+    slots = {slot for (slot,) in rows_of(mixing.schedule(docs, weights), "slot")}
+    assert len(slots - {None}) == 9502
+
+
 def test_the_sample_corpus_is_scheduled_whole(spark, data_dir):
     placed = source_mix(spark, data_dir)
     rows = stored(data_dir, "documents")
