@@ -2,40 +2,69 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables.
 Its result is stored as Parquet and read again by the next, so a lost executor costs at most part of
-one stage. Every stage but the last returns rows of `docs` unchanged.
+one stage. Every stage but the last returns rows of `docs` unchanged, with any extra columns under
+any name. Texts are read whole, however long, and an empty table gives an empty result.
 """
 
+import logging
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callmeter.llm import decontamination, language, mixing, simhash, token_output
 from callmeter.llm.queries import read_corpus_table, spread, write_and_verify_tokens
 from callmeter.session import discard, materialize
+from callmeter.sources.files import Directory, new_write_id
+
+log = logging.getLogger(__name__)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not mostly in one of the languages that the corpus names."""
+    """Drop the documents that are not mostly in one of the languages that the corpus names.
+
+    A text that is null, empty or without a letter goes. Each row is judged by its text alone, so
+    repeated rows share a fate and a null in another column does no harm. If `lang` is null in every
+    row, no language is known and nothing is kept.
+    """
     return language.keep_languages(spread(docs), language.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep one document of each group of copies and near copies: that with the smallest id.
+
+    A null id comes last, a tie is settled by a hash of the row, and a repeated row stays once. Null
+    and blank texts are copies of each other.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, anywhere in their text.
+
+    Null and empty texts are clean. Rows with a null or repeated id are each judged by their own
+    text, and a clean row that is repeated stays repeated.
+    """
     return decontamination.drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the largest sources down to their target weights, and interleave all of them."""
+    """Thin the largest sources down to their target weights, and interleave all of them.
+
+    Every row counts as one document, even if it is repeated or its id or text is null. The null
+    source is pooled with the tiny ones. A tie of deadlines goes to the source that sorts first.
+    """
     return mixing.mixture(docs, mixing.temperature_weights(docs))
 
 
 def write_token_files(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write token ids in the order of the mixture, and return each document's place in them."""
+    """Write token ids in the order of the mixture, and return each document's place in them.
+
+    A null or empty text is the end id alone. Repeated rows and those with a null id are all
+    written, and columns other than `doc_id` and `text` are ignored.
+    """
     return write_and_verify_tokens(docs, token_output.stored_order(), output)
 
 
@@ -48,17 +77,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents`.
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, workspace: str | None = None
+) -> DataFrame:
+    """Apply the stages to the table `documents`, and log how many documents each one keeps.
 
-    The token files go to `output`, or else to a new folder under `spark.checkpoint.dir`.
+    The token files go to `output`, or else to a new folder under `spark.checkpoint.dir`. A stage's
+    result is deleted once the next is done, unless a `workspace` folder is named. It then stays
+    there, and a later run with that workspace goes on after the last stage that was finished. So
+    take a new workspace whenever the input changes.
     """
     *selecting, (_, write) = STAGES
     docs, spent = read_corpus_table(spark, sf_dir, "documents"), []
-    for _, stage in selecting:
-        docs = materialize(stage(spark, docs, sf_dir))
-        discard(*spent)
-        spent = [docs]
+    for name, stage in selecting:
+        if workspace:
+            docs = _stored_once(spark, f"{workspace}/{name}", partial(stage, spark, docs, sf_dir))
+        else:
+            docs = materialize(stage(spark, docs, sf_dir))
+            discard(*spent)
+            spent = [docs]
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s kept %d documents", name, docs.count())
     written = write(spark, docs, sf_dir, output)
     discard(*spent)
     return written
+
+
+def _stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of the folder's finished attempt, after making one if there is none."""
+    attempts = Directory(spark, folder)
+    finished = next((name for name in attempts.names() if attempts.exists(f"{name}/_SUCCESS")), "")
+    path = f"{attempts.path}/{finished or new_write_id()}"
+    if not finished:
+        compute().write.parquet(path)
+    return spark.read.parquet(path)
