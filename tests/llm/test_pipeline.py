@@ -4,12 +4,13 @@ import zlib
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from callmeter.llm.queries import read_corpus_table
 from callmeter.session import materialize, settings
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.samples import DOCUMENTS, odd_documents, prose, table
+from tests.llm.samples import DOCUMENTS, documents, odd_documents, prose, table
 from tests.llm.test_token_output import plain_ids
 from tests.test_executor_loss import lose_executors
 
@@ -67,3 +68,23 @@ def test_each_stage_takes_effect_and_the_tokens_follow_the_mixture(spark, tmp_pa
 def test_odd_and_empty_tables_run_through(spark, tmp_path, condition, written):
     folder = data_folder(odd_documents(spark).where(condition), tmp_path)
     assert corpus_pipeline.run(spark, folder).count() == written
+
+
+def test_a_run_goes_on_after_the_last_stage_that_its_workspace_holds(spark, tmp_path, monkeypatch):
+    folder, begun = data_folder(documents(spark, "abcdef"), tmp_path), []
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            begun.append(doc_id)
+            healthy = F.assert_true(F.lit(begun != [0, 1]), "simulated crash")
+            return docs.where(healthy.isNull() & (F.col("doc_id") != doc_id))
+
+        return f"drop_{doc_id}", stage
+
+    stages = [*map(dropping, range(3)), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="simulated crash"):
+        corpus_pipeline.run(spark, folder, workspace=f"{folder}/stages")
+    written = corpus_pipeline.run(spark, folder, workspace=f"{folder}/stages")
+    assert begun == [0, 1, 1, 2]
+    assert_same_rows(written.select("doc_id"), [(3,), (4,), (5,)])
