@@ -43,6 +43,7 @@ def drop_site_lines(pages: DataFrame, ratio: float = 0.01, min_pages: int = 3) -
 
     Every row is a page, even if it is repeated or its text is null or empty; a null text stays
     null. A page whose URL is null or names no host loses nothing. An empty table is fine.
+    The results replace columns of the same names, and all other columns pass through.
     """
     if not 0 < ratio <= 1:
         raise ValueError("the ratio must be above 0 and at most 1")

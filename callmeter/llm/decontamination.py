@@ -41,6 +41,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     words proves nothing and is ignored. A passage that several items share is put down to the one
     with the smallest id. Null and empty texts are clean, as is everything if the benchmark is
     empty. Null ids and repeated rows stay, and each row is judged by its own whole text.
+    The results replace columns of the same names, and all other columns pass through.
     """
     leak = F.struct("first_word", "last_word", "item_id")
     by_document = _overlaps(documents, benchmark).groupBy("key")
@@ -53,7 +54,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The unchanged rows in which `find_leaks` finds nothing."""
+    """The unchanged rows in which `find_leaks` finds nothing. Extra columns may have any name."""
     leaked = materialize(_overlaps(documents, benchmark).select("key").distinct())
     return packed(documents, key=document_key()).join(leaked, "key", "left_anti").select("row.*")
 

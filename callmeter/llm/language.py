@@ -80,6 +80,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null, empty or without a letter gets `und` and 0. A tie goes to the language that
     sorts first. Each row is labelled on its own, so repeated rows stay and an empty table is fine.
+    The results replace columns of the same names, and all other columns pass through.
     """
 
     def likeliest(texts: list[bytes]) -> tuple[list[str | None], np.ndarray]:
@@ -102,7 +103,11 @@ def keep_languages(
     wanted: Collection[str] | None = None,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The unchanged rows in a wanted language, by default any that the model knows."""
+    """The unchanged rows in a wanted language, by default any that the model knows.
+
+    A score of exactly `min_score` is enough. Texts that are null, empty or without a letter go, and
+    repeated rows share a fate. Extra columns may have any name, and an empty table is fine.
+    """
     guessed = identify_language(packed(documents, text=F.col("text")), model)
     accepted = F.col("lang_pred").isin(list(model.languages if wanted is None else wanted))
     return guessed.where(accepted & (F.col("score") >= min_score)).select("row.*")

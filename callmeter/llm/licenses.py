@@ -150,6 +150,7 @@ def scan_licenses(
     Licences are SPDX identifiers, each once, in order of first appearance. Naming a licence without
     granting it states none. A notice is found anywhere in a text of any length, and a null or empty
     text gets two empty lists. Repeated rows stay, and an empty table is fine.
+    The results replace columns of the same names, and all other columns pass through.
     """
 
     def is_legal(text: Column) -> Column:

@@ -60,6 +60,7 @@ def schedule(
 
     Texts are never looked at. Rows are shuffled by a hash of `doc_id`, so those with a null or a
     repeated id follow each other, each in a place of its own. An empty table is fine.
+    The results replace columns of the same names, and all other columns pass through.
     """
     if block_size < 1:
         raise ValueError("a block holds at least one document")
@@ -114,7 +115,10 @@ def schedule(
 def mixture(
     documents: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0
 ) -> DataFrame:
-    """The unchanged rows that `schedule` puts in the mixture, sorted into the stream's order."""
+    """The unchanged rows that `schedule` puts in the mixture, sorted into the stream's order.
+
+    Extra columns may have any name, even that of one which `schedule` adds.
+    """
     wrapped = packed(documents, doc_id=F.col("doc_id"), source=F.col("source"))
     placed = schedule(wrapped, weights, block_size, seed).where("in_mixture")
     return placed.orderBy("slot", "source_rank").select("row.*")

@@ -116,6 +116,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     That passage starts at character `focus_start`, from 0, and has the attention `focus_weight`;
     the first wins a tie. Every passage counts, however long the text. A null or empty text is one
     empty passage. Each row is scored on its own, so repeated rows stay and an empty table is fine.
+    The results replace columns of the same names, and all other columns pass through.
     """
 
     def score(texts: list[bytes]) -> tuple[np.ndarray, ...]:

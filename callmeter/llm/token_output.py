@@ -63,7 +63,8 @@ def write_tokens(
 
     A null or empty text is `end_id` alone. Null sorts first, rows that tie are ordered by a hash of
     their text, and repeated rows are all written. An empty table gives an empty manifest. A file is
-    closed once it holds `file_ids` ids, and no document is split between files.
+    closed once it holds `file_ids` ids, and no document is split between files. Columns other than
+    `doc_id`, `text` and those of `order` are ignored.
 
     `by_word` encodes each distinct word only once, which is several times faster. It is for
     tokenizers that drop white space, and is refused for one that is seen to keep it. The folder may

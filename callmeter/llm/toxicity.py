@@ -87,6 +87,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text has no n-grams and gets the score of the bias alone. Each row is scored on
     its own, so equal texts tie, repeated rows stay and an empty table is fine.
+    An earlier column `score` is replaced, and all other columns pass through.
     """
     counter, effects = _FeatureCounter(model.buckets), model.weights * model.ratios
 
