@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmeter.llm.columns import draw
@@ -152,19 +152,36 @@ def search(
         return pa.Table.from_batches(answers)
 
     asking = _once_per_id(_usable(queries), length)
-    count = asking.count()
-    groups, tasks = count // block_rows + 1, max(count // _QUERIES_PER_WALK, cores)
+    tasks = max(asking.count() // _QUERIES_PER_WALK, cores)
     route = F.arrow_udf(visits, "array<struct<shard: long, reach: double>>")("embedding")
-    group = F.pmod(F.xxhash64("vec_id"), groups).cast("int").alias("group")
-    routed = asking.repartition(tasks).select("vec_id", "embedding", group, F.inline(route))
-    shards = index.entries.withColumn(
-        "shard", F.arrow_udf(shard_of, "long")("cell", F.xxhash64("vec_id"))
-    ).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    meetings = routed.groupBy("shard", "group").cogroup(shards.groupBy("shard", "group"))
+    routes = materialize(asking.repartition(tasks).withColumn("route", route))
+    shard = F.arrow_udf(shard_of, "long")("cell", F.xxhash64("vec_id"))
+    visitors, shards = in_groups(
+        routes.select("vec_id", "embedding", F.inline("route")),
+        index.entries.withColumn("shard", shard),
+        block_rows,
+    )
+    meetings = visitors.groupBy("shard", "group").cogroup(shards.groupBy("shard", "group"))
     answers = _ranked(meetings.applyInArrow(rerank, _ANSWER), k)
     return answers.select("query_id", "rank", "vec_id", "score")
 
 
+def in_groups(visitors: DataFrame, entries: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each `shard`'s visitors to a `group` of about `size`, and copy its entries to each one.
+
+    The copies thus grow with a shard's own visitors, not with all queries. A shard that nobody
+    visits is left out.
+    """
+    needed = F.ceil(F.count("*") / size).alias("groups")
+    crowds = materialize(visitors.groupBy("shard").agg(needed))
+
+    def with_group(rows: DataFrame, group: Column) -> DataFrame:
+        return rows.join(crowds, "shard", "left").withColumn("group", group).drop("groups")
+
+    one, every = F.pmod(F.xxhash64("vec_id"), "groups"), F.sequence(F.lit(0), F.col("groups") - 1)
+    return with_group(visitors, one), with_group(entries, F.explode(every))
+
+
 def nearest_cells(cells: Cells, vector: np.ndarray, depth: int) -> Iterator[tuple[int, float]]:
     """Occupied cells and their summed distance, nearest first, until they hold `depth` entries.
 

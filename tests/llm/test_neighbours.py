@@ -67,6 +67,17 @@ def test_a_crowded_cell_is_split_over_shards_and_its_ties_go_to_smaller_ids(spar
     )
 
 
+def test_a_shard_is_copied_only_for_its_own_visitors(spark):
+    in_shards = "vec_id long, shard long"
+    crowd = table(spark, in_shards, enumerate([0] * 1000 + [1] * 3))
+    entries = table(spark, in_shards, enumerate(range(3)))
+    visitors, copies = neighbours.in_groups(crowd, entries, 100)
+    sizes = rows_of(visitors.groupBy("shard", "group").count())
+    assert dict(rows_of(copies.groupBy("shard").count())) == {0: 10, 1: 1}
+    assert_same_rows(copies.select("shard", "group"), [row[:2] for row in sizes])
+    assert sum(row[2] for row in sizes) == 1003 and max(row[2] for row in sizes) < 150
+
+
 def test_clustered_vectors_need_only_a_small_share_of_the_index(spark):
     random = np.random.default_rng(2)
     points = random.normal(size=(30, 16)).repeat(100, axis=0) + random.normal(0, 0.1, (3000, 16))
