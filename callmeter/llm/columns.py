@@ -1,6 +1,8 @@
 """Adding results to tables whose other columns may have any name."""
 
+import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,11 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return unpacked(both, **{name: F.col("result")[name] for name in names})
 
 
+def literal_array(values: Iterable, element: str) -> Column:
+    """An array literal, built in one call to the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element}>")
+
+
 def document_key() -> Column:
     """A small join key that tells documents apart even where `doc_id` is null or repeated."""
     return F.concat_ws(" ", "doc_id", F.hex(F.xxhash64("text")))

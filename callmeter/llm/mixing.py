@@ -5,58 +5,57 @@ Block j of a source of weight w is released at slot floor(j / w) and due before
 Every slot takes the released block with the earliest deadline. So after any number t of slots,
 every source is less than one block away from its due of w * t.
 
-With whole shares that sum to P, the schedule repeats every P slots. One period is worked out as a
-SQL fold and broadcast, and a block's slot follows from its number. Only built-in functions are
-used.
+Sources, blocks and slots are all rows of tables, so there may be any number of each. The slots are
+worked out from the sizes of the sources alone, and the documents are shuffled once to meet them.
+Only built-in functions are used.
 """
 
-import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmeter.functions.measures import or_zero
-from callmeter.llm.columns import draw, packed, unpacked
+from callmeter.llm.columns import draw, literal_array, packed, unpacked
+from callmeter.llm.deadlines import with_slots
 from callmeter.session import materialize
 
-# Weights are resolved to one part in this many. It bounds every table that is broadcast here.
+# Weights given as a mapping are resolved to one part in this many.
 MAX_PERIOD = 4096
 
+# A block's number times the sum of the shares can be too large for 64 bits.
+_WHOLE = "decimal(38, 0)"
+
 Weights = Mapping[str | None, float]
 
 
-def temperature_weights(documents: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
-    """Weights in proportion to a power of each source's size, but never beyond what it holds.
+def temperature_weights(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Each `source` with its `quota`: in proportion to a power of its size, but never beyond it.
 
-    This thins out the largest sources and repeats nothing. The null source and sources too small
-    for a share of their own are pooled under None. A pool that is itself too small takes in the
-    smallest other source, so every row has a weight, however large the corpus.
+    This thins out the largest sources and repeats nothing. Every source has a quota of its own,
+    however small it is, and the null source counts as one.
     """
-    total = documents.count()
-    sizes = documents.groupBy("source").count()
-    lane = F.when(F.col("count") * MAX_PERIOD >= total, F.col("source"))
-    supply = dict(sizes.groupBy(lane).agg(F.sum("count")).collect())
-    if None in supply and supply[None] * MAX_PERIOD < total:
-        smallest = min(supply.keys() - {None}, key=lambda name: (supply[name], name))
-        supply[None] += supply.pop(smallest)
-    scale = total / (math.fsum(size**exponent for size in supply.values()) or 1)
-    quotas = {name: min(size, round(scale * size**exponent)) for name, size in supply.items()}
-    length = max(sum(quotas.values()), MAX_PERIOD)
-    return {name: quota * MAX_PERIOD // length for name, quota in quotas.items()}
+    sizes = materialize(documents.groupBy("source").agg(F.count("*").alias("size")))
+    # The sources of n documents have fewer than sqrt(2 * n) different sizes.
+    histogram = sizes.groupBy("size").count().collect()
+    total = sum(size * sources for size, sources in histogram)
+    scale = total / (math.fsum(size**exponent * sources for size, sources in histogram) or 1)
+    due = F.rint(scale * F.col("size") ** exponent).cast("long")
+    return sizes.select("source", F.least("size", due).alias("quota"))
 
 
 def schedule(
-    documents: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0
+    documents: DataFrame, weights: Weights | DataFrame, block_size: int = 1, seed: int = 0
 ) -> DataFrame:
     """Give every row its place in the stream: order by `slot`, then by `source_rank`.
 
     Also adds the `target_weight` of its source, and the `release` and `deadline` of its block.
-    `in_mixture` is true up to the first slot that a source cannot fill, as the weights hold only so
-    far. The weight under None is shared by the null source and all that are not named. Rows without
-    a weight get nulls and are not in the mixture.
+    With a mapping of weights, `in_mixture` is true up to the first slot that a source cannot fill,
+    as the weights hold only so far. The weight under None is shared by the null source and all that
+    are not named. The weights may also be a table with one whole `quota` for each `source`.
+    Rows without a weight get nulls and are not in the mixture.
 
     Texts are never looked at. Rows are shuffled by a hash of `doc_id`, so those with a null or a
     repeated id follow each other, each in a place of its own. An empty table is fine.
@@ -64,56 +63,35 @@ def schedule(
     """
     if block_size < 1:
         raise ValueError("a block holds at least one document")
-    spark, shares = documents.sparkSession, whole_shares(weights)
-    period = sum(shares.values())
-    names = list({**shares, **weights, None: 0})
-    lanes = _listed(spark, names, "string").toDF("lane", "source")
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = (
-        packed(documents, source=F.col("source"), lot=draw(F.lit(seed), "doc_id"))
-        .join(F.broadcast(lanes), "source", "left")
-        .withColumns({"lane": F.coalesce("lane", F.lit(names.index(None)))})
-        .withColumns({"range": (F.col("lot") * ranges).cast("int")})
-    )
+    ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = packed(documents, source=F.col("source"), lot=draw(F.lit(seed), "doc_id"))
+    rows, shares = _in_lanes(rows.withColumn("range", (F.col("lot") * ranges).cast("int")), weights)
 
     # A source is ranked range by range, so that none is ever sorted in one task.
     earlier = F.sum("count").over(Window.partitionBy("lane").orderBy("range")) - F.col("count")
     counts = materialize(rows.groupBy("lane", "range").count().withColumn("earlier", earlier))
-    in_range = Window.partitionBy("lane", "range").orderBy("lot", "row.doc_id")
-    ranked = (
-        rows.withColumn("place", F.row_number().over(in_range) - 1)
-        .join(counts, ["lane", "range"])
-        .withColumn("rank", F.col("earlier") + F.col("place"))
-        .withColumn("block", _quotient("rank", block_size))
-    )
-
-    quotas = _listed(spark, list(shares.values()), "long").toDF("lane", "share")
-    calendar = materialize(one_period(spark, list(shares.values())))
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        return (
-            blocks.join(F.broadcast(quotas), "lane", "left")
-            .withColumn("turn", F.col("block") % F.col("share"))
-            .join(F.broadcast(calendar), ["lane", "turn"], "left")
-            .withColumn("slot", _quotient("block", "share") * period + F.col("slot"))
-        )
-
-    supply = quotas.select("lane").join(counts, "lane", "left").groupBy("lane")
-    unfilled = supply.agg(_quotient(or_zero(F.sum("count")), block_size).alias("block"))
-    (horizon,) = with_slot(unfilled).agg(F.min("slot")).first()
+    ranks = F.explode(F.sequence("earlier", F.col("earlier") + F.col("count") - 1))
+    places = counts.select("lane", "range", ranks.alias("rank"))
+    places = places.withColumn("block", _quotient("rank", block_size))
+
+    calendar = _calendar(shares, counts, places, block_size)
+    (horizon,) = calendar.where("block = unfilled").agg(F.min("slot")).first()
+    kept = F.col("slot") < F.lit(horizon)
+    place = F.struct("weight", "rank", "release", "deadline", "slot", kept.alias("kept"))
+    places = places.join(calendar, ["lane", "block"]).select("lane", "range", place.alias("place"))
     return unpacked(
-        with_slot(ranked),
-        target_weight=F.try_divide("share", F.lit(period)),
-        source_rank=F.when(F.col("share").isNotNull(), F.col("rank")),
-        release=_release(F.col("block"), F.col("share"), period),
-        deadline=_deadline(F.col("block"), F.col("share"), period),
-        slot=F.col("slot"),
-        in_mixture=F.coalesce(F.col("slot") < F.lit(horizon), F.lit(False)),
+        _paired(rows, places),
+        target_weight=F.col("place.weight"),
+        source_rank=F.col("place.rank"),
+        release=F.col("place.release"),
+        deadline=F.col("place.deadline"),
+        slot=F.col("place.slot"),
+        in_mixture=F.coalesce("place.kept", F.lit(False)),
     )
 
 
 def mixture(
-    documents: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0
+    documents: DataFrame, weights: Weights | DataFrame, block_size: int = 1, seed: int = 0
 ) -> DataFrame:
     """The unchanged rows that `schedule` puts in the mixture, sorted into the stream's order.
 
@@ -138,49 +116,57 @@ def whole_shares(weights: Weights) -> dict[str | None, int]:
     return shares
 
 
-def one_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """Each `slot` of one period, with the `lane` that fills it in which `turn` of its own."""
-    period, lanes, quotas = sum(shares), max(len(shares), 1), _array(shares, "long")
-
-    def fill(state: Column, slot: Column) -> Column:
-        def urgency(done: Column, lane: Column) -> Column:
-            released = _release(done, quotas[lane], period) <= slot
-            return F.when(released, _deadline(done, quotas[lane], period) * lanes + lane)
-
-        def take(first: Column) -> Column:
-            lane = (first % lanes).cast("int")
-            taken = F.struct(lane.alias("lane"), state["done"][lane].alias("turn"))
-            done = F.transform(state["done"], lambda n, other: n + (other == lane).cast("long"))
-            slots = F.array_append(state["slots"], taken)
-            return F.struct(done.alias("done"), slots.alias("slots"))
+def _in_lanes(rows: DataFrame, weights: Weights | DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with the `lane` whose weight they use, and each lane with a positive `share`."""
+    if isinstance(weights, DataFrame):
+        shares = weights.select(_lane("source"), F.col("quota").cast(_WHOLE).alias("share"))
+        return rows.select("row", "lot", "range", _lane("source")), shares.where("share > 0")
+    whole = dict.fromkeys(weights, 0) | whole_shares(weights)
+    pairs = F.arrays_zip(literal_array(whole, "string"), literal_array(whole.values(), _WHOLE))
+    named = rows.sparkSession.range(1, numPartitions=1).select(F.inline(pairs))
+    named = named.toDF("name", "share")
+    rows = rows.join(F.broadcast(named), F.col("source") == F.col("name"), "left")
+    shares = named.select(_lane("name"), "share")
+    return rows.select("row", "lot", "range", _lane("name")), shares.where("share > 0")
 
-        return F.transform(F.array(F.array_min(F.transform(state["done"], urgency))), take)[0]
-
-    empty = F.struct(
-        _array([0] * len(shares), "long").alias("done"),
-        _array([], "struct<lane: int, turn: long>").alias("slots"),
-    )
-    filled = F.aggregate(_array(range(period), "long"), empty, fill)["slots"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(filled).alias("slot", "taken"))
-    return slots.select("slot", "taken.*")
 
+def _lane(source: str) -> Column:
+    """A key that is never null and sorts like the source's name, with the null source last."""
+    return F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1")).alias("lane")
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _quotient(block * period, share)
 
-
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + share - 1, share)
+def _calendar(
+    shares: DataFrame, counts: DataFrame, places: DataFrame, block_size: int
+) -> DataFrame:
+    """The `slot` of each lane's blocks, up to the first that it leaves `unfilled`."""
+    unfilled = _quotient(or_zero(F.sum("count")), block_size).alias("unfilled")
+    lanes = materialize(shares.join(counts, "lane", "left").groupBy("lane", "share").agg(unfilled))
+    block, share = F.col("block"), F.col("share")
+    periods_needed = F.max((F.col("unfilled") + 1) / share.cast("double"))
+    total, periods = lanes.agg(or_zero(F.sum(share)), or_zero(periods_needed)).first()
+    if float(total) * periods >= 2**62:
+        raise ValueError("the weights are too far apart for slots to be numbered in 64 bits")
+    period = F.lit(str(total)).cast(_WHOLE)
+
+    filled = places.where(F.col("rank") % block_size == block_size - 1)
+    following = filled.select("lane", (block + 1).alias("block"))
+    blocks = following.union(lanes.select("lane", F.lit(0))).join(lanes, "lane")
+    terms = {
+        "weight": share.cast("double") / period.cast("double"),
+        "release": _quotient(block * period, share),
+        "deadline": _quotient((block + 1) * period + share - 1, share),
+    }
+    return with_slots(blocks.withColumns(terms), tie="lane")
+
+
+def _paired(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Give the n-th row of each lane and range its n-th `place`. A join would shuffle it twice."""
+    both = rows.unionByName(places, allowMissingColumns=True).repartition("lane", "range")
+    alike = Window.partitionBy("lane", "range", F.col("lot").isNull())
+    turn = F.row_number().over(alike.orderBy("place.rank", "lot", "row.doc_id"))
+    place = F.first("place", ignorenulls=True).over(Window.partitionBy("lane", "range", "turn"))
+    return both.withColumn("turn", turn).withColumn("place", place).where("lot IS NOT NULL")
 
 
 def _quotient(dividend: Column | str, divisor: Column | str | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor) if isinstance(divisor, int) else divisor)
-
-
-def _array(values: Sequence, element: str) -> Column:
-    """An array literal, built in one call to the JVM however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element}>")
-
-
-def _listed(spark: SparkSession, values: Sequence, element: str) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.posexplode(_array(values, element)))

@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin the largest sources down to their target weights, and interleave all of them.
 
     Every row counts as one document, even if it is repeated or its id or text is null. The null
-    source is pooled with the tiny ones. A tie of deadlines goes to the source that sorts first.
+    source counts as one more source. A tie of deadlines goes to the source that sorts first.
     """
     return mixing.mixture(docs, mixing.temperature_weights(docs))
 

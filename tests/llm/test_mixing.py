@@ -1,12 +1,13 @@
 """The proportionate-fair schedule, against a plain slot-by-slot version of it."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
-from callmeter.llm import mixing
+from callmeter.llm import deadlines, mixing
 from callmeter.llm.queries import source_mix
 from callmeter.session import settings
 from tests.compare import assert_same_rows, rows_of
@@ -85,16 +86,32 @@ def test_weights_become_small_whole_shares():
             mixing.whole_shares(impossible)
 
 
-def test_temperature_thins_a_hot_source_and_pools_tiny_ones(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 100)
-    sizes = {"hot": 900, "a": 100, **{f"tiny{n}": 1 for n in range(100)}}
-    assert mixing.temperature_weights(corpus(spark, sizes)) == {"hot": 76, "a": 11, None: 11}
+def test_thousands_of_small_sources_each_keep_their_own_quota_and_pace(spark):
+    tail = {f"tiny{n}": 1 + n % 3 for n in range(5000)}
+    docs, quotas = corpus(spark, {"hot": 10_000, **tail}), {"hot": 285, **tail}
+    placed = mixing.schedule(docs, mixing.temperature_weights(docs)).where("in_mixture")
+    length = sum(quotas.values())
+    rows = sorted(rows_of(placed, "slot", "source", "source_rank", "release", "deadline"))[:length]
+    assert Counter(row[1] for row in rows) == quotas
+    for place, (slot, source, rank, release, deadline) in enumerate(rows):
+        pace = Fraction(length, quotas[source])
+        assert math.floor(rank * pace) == release <= slot == place
+        assert slot < deadline == math.ceil((rank + 1) * pace)
+
+
+def test_a_schedule_spread_over_many_tasks_is_still_earliest_deadline_first(spark, monkeypatch):
+    monkeypatch.setattr(deadlines, "_LOCAL_BITS", 5)
+    rng = random.Random(0)
+    shares = {f"s{n}": rng.choice([1, 2, 3, 7, 19, 60]) for n in range(40)}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stream = [source for _, source in rows_of(mixing.mixture(corpus(spark, shares), shares))]
+    assert stream == earliest_deadline_first(shares, sum(shares.values()))
 
 
 def test_a_few_stray_rows_in_a_large_corpus_still_get_their_slots(spark):
     docs = corpus(spark, {"hot": 9000, "a": 500, "rare": 1, None: 1})
     weights = mixing.temperature_weights(docs)
-    assert weights.keys() == {"hot", None}
+    assert dict(rows_of(weights)) == {"hot": 7561, "a": 500, "rare": 1, None: 1}
     slots = {slot for (slot,) in rows_of(mixing.schedule(docs, weights), "slot")}
     assert len(slots - {None}) == 9502
 
