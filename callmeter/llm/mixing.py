@@ -22,9 +22,6 @@ from callmeter.llm.columns import draw, literal_array, packed, unpacked
 from callmeter.llm.deadlines import with_slots
 from callmeter.session import materialize
 
-# Weights given as a mapping are resolved to one part in this many.
-MAX_PERIOD = 4096
-
 # A block's number times the sum of the shares can be too large for 64 bits.
 _WHOLE = "decimal(38, 0)"
 
@@ -54,8 +51,9 @@ def schedule(
     Also adds the `target_weight` of its source, and the `release` and `deadline` of its block.
     With a mapping of weights, `in_mixture` is true up to the first slot that a source cannot fill,
     as the weights hold only so far. The weight under None is shared by the null source and all that
-    are not named. The weights may also be a table with one whole `quota` for each `source`.
-    Rows without a weight get nulls and are not in the mixture.
+    are not named. With a table of one whole `quota` for each `source`, the quotas are the weights,
+    and the mixture is the first `quota` documents of each source. No weight is rounded. Rows
+    without a weight get nulls and are not in the mixture.
 
     Texts are never looked at. Rows are shuffled by a hash of `doc_id`, so those with a null or a
     repeated id follow each other, each in a place of its own. An empty table is fine.
@@ -75,8 +73,11 @@ def schedule(
     places = places.withColumn("block", _quotient("rank", block_size))
 
     calendar = _calendar(shares, counts, places, block_size)
-    (horizon,) = calendar.where("block = unfilled").agg(F.min("slot")).first()
-    kept = F.col("slot") < F.lit(horizon)
+    if isinstance(weights, DataFrame):
+        kept = F.col("rank") < F.col("share")
+    else:
+        (horizon,) = calendar.where("block = unfilled").agg(F.min("slot")).first()
+        kept = F.col("slot") < F.lit(horizon)
     place = F.struct("weight", "rank", "release", "deadline", "slot", kept.alias("kept"))
     places = places.join(calendar, ["lane", "block"]).select("lane", "range", place.alias("place"))
     return unpacked(
@@ -103,17 +104,15 @@ def mixture(
 
 
 def whole_shares(weights: Weights) -> dict[str | None, int]:
-    """The positive weights as small whole numbers, rounded only if the period would be too long."""
+    """The positive weights as the smallest whole numbers in exactly the same proportions."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
-    names = sorted((name for name in weights if weights[name]), key=lambda n: (n is None, n))
-    exact = [Fraction(str(weights[name])) for name in names]
-    total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    shares = {name: round(weight / total * period) for name, weight in zip(names, exact)}
-    if 0 in shares.values():
-        raise ValueError(f"pool weights below 1/{MAX_PERIOD} of the total under None")
-    return shares
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items() if weight}
+    total = sum(exact.values())
+    period = math.lcm(*((weight / total).denominator for weight in exact.values()))
+    if period >= 10**38:
+        raise ValueError("the weights need more than 38 digits as whole numbers")
+    return {name: int(weight / total * period) for name, weight in exact.items()}
 
 
 def _in_lanes(rows: DataFrame, weights: Weights | DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -80,8 +80,9 @@ def test_a_named_source_without_documents_ends_the_mixture_at_its_first_slot(spa
 
 def test_weights_become_small_whole_shares():
     assert mixing.whole_shares({"a": 0.25, "b": 0.75}) == {"a": 1, "b": 3}
-    assert mixing.whole_shares({"a": math.pi, "b": 1}) == {"a": 3107, "b": 989}
-    for impossible in ({"a": -1}, {"a": math.inf}, {"a": math.nan}, {"a": 1, "b": 1e-9}):
+    assert mixing.whole_shares({"a": math.pi, "b": 1}) == {"a": 3141592653589793, "b": 10**15}
+    assert mixing.whole_shares({"a": 1, "b": 1e-9}) == {"a": 10**9, "b": 1}
+    for impossible in ({"a": -1}, {"a": math.inf}, {"a": math.nan}, {"a": 1, "b": 1e-40}):
         with pytest.raises(ValueError):
             mixing.whole_shares(impossible)
 
@@ -99,6 +100,15 @@ def test_thousands_of_small_sources_each_keep_their_own_quota_and_pace(spark):
         assert slot < deadline == math.ceil((rank + 1) * pace)
 
 
+def test_the_mixture_holds_exactly_the_quotas_and_reports_them_as_weights(spark):
+    small = {f"small{n}": 3 for n in range(100)}
+    docs, quotas = corpus(spark, {"hot": 11_900, **small}), {"hot": 4714, **small}
+    placed = mixing.schedule(docs, mixing.temperature_weights(docs)).where("in_mixture")
+    assert Counter(rows_of(placed, "source", "target_weight")) == {
+        (source, quota / 5014): quota for source, quota in quotas.items()
+    }
+
+
 def test_a_schedule_spread_over_many_tasks_is_still_earliest_deadline_first(spark, monkeypatch):
     monkeypatch.setattr(deadlines, "_LOCAL_BITS", 5)
     rng = random.Random(0)
