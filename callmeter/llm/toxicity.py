@@ -2,8 +2,9 @@
 
 Spark counts in how many toxic and clean documents each hashed n-gram occurs. The logarithm of the
 ratio of its two rates scales that n-gram's feature, and a logistic regression is fitted on the
-scaled features. Counts are divided by the text's length, so a long text does not turn toxic by
-collecting stray matches. Scoring is one pass over the table with no shuffle.
+scaled features. A text is cut into overlapping windows and gets the score of its worst one, so clean
+text around a toxic passage does not dilute it. The regression is fitted on each labelled text's
+worst window, which calibrates that maximum. Scoring is one pass over the table with no shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from callmeter.llm.columns import with_fields
@@ -26,16 +27,22 @@ from callmeter.llm.training import (
 from callmeter.session import cached
 
 GRAM_LENGTHS = range(3, 7)
+WINDOW_CHARS = 1000
 
 _HASH_BITS = 22
 # 2**32 divided by the golden ratio, the usual multiplier of a multiplicative hash.
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# Texts shorter than this many characters are treated as that long.
-_PIVOT_CHARS = 1000
+# Windows overlap by half, so any passage of up to this many characters lies whole in one of them.
+_STRIDE = WINDOW_CHARS // 2
+# How often the worst windows are picked anew and the regression is fitted on them.
+_REFITS = 2
 _SMOOTHING = 0.5
 # The bias is the weight of a constant feature this large, so that it keeps up with the others.
 _CONSTANT = 10
 
+# The text, feature and damped frequency of each feature that occurs, in order of text.
+_Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class ToxicityModel(NamedTuple):
     """The hash buckets that are features, with their log-count ratios and learned weights."""
@@ -70,20 +77,16 @@ def train_toxicity_model(
         chosen = telling.orderBy(F.desc("evidence"), "bucket").limit(features).collect()
         buckets = np.array([row.bucket for row in chosen], np.int64)
         ratios = np.array([row.ratio for row in chosen])
-        counter = _FeatureCounter(buckets)
-
-        def encode(texts: list[bytes]) -> list[list[bytes]]:
-            text_of, *entries = counter.frequencies(texts)
-            cuts = np.searchsorted(text_of, np.arange(1, len(texts)))
-            return [[own.tobytes() for own in np.split(part, cuts)] for part in entries]
-
-        vector = per_text(encode, {"features": pa.binary(), "values": pa.binary()})
-        examples = collect_examples(with_fields(sample, vector).drop("text"), per_class)
-    return ToxicityModel(buckets, ratios, *_fit(examples, ratios, penalty, steps))
+        model = None
+        for _ in range(1 + _REFITS):
+            encoded = with_fields(sample, _vector(buckets, model)).drop("text")
+            fitted = _fit(collect_examples(encoded, per_class), ratios, penalty, steps)
+            model = ToxicityModel(buckets, ratios, *fitted)
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, from 0 to 1, over every n-gram of `text`, whatever its case or length.
+    """Add `score`, from 0 to 1: that of the worst window of `text`, whatever its case or length.
 
     A null or empty text has no n-grams and gets the score of the bias alone. Each row is scored on
     its own, so equal texts tie, repeated rows stay and an empty table is fine.
@@ -92,8 +95,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     counter, effects = _FeatureCounter(model.buckets), model.weights * model.ratios
 
     def score(texts: list[bytes]) -> list[np.ndarray]:
-        text_of, feature, value = counter.frequencies(texts)
-        return [sigmoid(np.bincount(text_of, value * effects[feature], len(texts)) + model.bias)]
+        evidence, _ = counter.worst_windows(texts, effects)
+        return [sigmoid(evidence + model.bias)]
 
     return with_fields(documents, per_text(score, {"score": pa.float64()}))
 
@@ -105,8 +108,31 @@ class _FeatureCounter:
         self._buckets = buckets
         self._feature_of = None
 
-    def frequencies(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, feature and damped frequency of each feature that occurs, in order of text."""
+    def frequencies(self, texts: Sequence[bytes]) -> _Entries:
+        """The features of each text's average window."""
+        text_of, _, feature, lengths = self._hits(texts)
+        text_of, feature, counts = self._counted(text_of, feature)
+        return text_of, feature, np.log1p(counts / np.maximum(lengths / WINDOW_CHARS, 1)[text_of])
+
+    def worst_windows(
+        self, texts: Sequence[bytes], effects: np.ndarray
+    ) -> tuple[np.ndarray, _Entries]:
+        """The evidence in each text's worst window, and its features. The first wins a tie."""
+        text_of, place, feature, lengths = self._hits(texts)
+        sizes = np.maximum((lengths - 1) // _STRIDE, 1)
+        firsts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts)), sizes)
+        holders = place // _STRIDE - np.arange(2)[:, None]
+        side, hit = np.nonzero((holders >= 0) & (holders < sizes[text_of]))
+        window = firsts[text_of[hit]] + holders[side, hit]
+        window, feature, counts = self._counted(window, feature[hit])
+        value = np.log1p(counts)
+        evidence = np.bincount(window, value * effects[feature], len(owner))
+        worst = np.lexsort((-evidence, owner))[firsts]
+        chosen = window == worst[owner[window]]
+        return evidence[worst], (owner[window[chosen]], feature[chosen], value[chosen])
+
+    def _hits(self, texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
+        """The text, place and feature of each n-gram that is one, and the lengths of the texts."""
         width = len(self._buckets) + 1
         if self._feature_of is None:
             self._feature_of = np.zeros(1 << _HASH_BITS, np.min_scalar_type(width))
@@ -114,11 +140,31 @@ class _FeatureCounter:
         grams, bounds = _grams(texts)
         found = self._feature_of.take(grams).ravel()
         hits = np.flatnonzero(found)
-        text_of = np.searchsorted(bounds, hits % bounds[-1], side="right") - 1
-        pairs, counts = np.unique(text_of * width + found[hits] - 1, return_counts=True)
-        text_of, feature = np.divmod(pairs, width)
-        stretch = np.maximum(np.diff(bounds) / _PIVOT_CHARS, 1)[text_of]
-        return text_of, feature.astype(np.int32), np.log1p(counts / stretch).astype(np.float32)
+        places = hits % bounds[-1]
+        text_of = np.searchsorted(bounds, places, side="right") - 1
+        return text_of, places - bounds[text_of], found[hits] - 1, np.diff(bounds)
+
+    def _counted(self, holder: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, ...]:
+        width = len(self._buckets) + 1
+        pairs, counts = np.unique(holder * width + feature, return_counts=True)
+        return *np.divmod(pairs, width), counts
+
+
+def _vector(buckets: np.ndarray, model: ToxicityModel | None) -> Column:
+    """The features of the window that a model finds worst, or without one of the average window."""
+    counter = _FeatureCounter(buckets)
+
+    def encode(texts: list[bytes]) -> list[list[bytes]]:
+        if model is None:
+            entries = counter.frequencies(texts)
+        else:
+            _, entries = counter.worst_windows(texts, model.weights * model.ratios)
+        text_of, feature, value = entries
+        cuts = np.searchsorted(text_of, np.arange(1, len(texts)))
+        parts = feature.astype(np.int32), value.astype(np.float32)
+        return [[own.tobytes() for own in np.split(part, cuts)] for part in parts]
+
+    return per_text(encode, {"features": pa.binary(), "values": pa.binary()})
 
 
 def _grams(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -150,6 +150,18 @@ def test_an_insult_counts_wherever_it_stands_and_however_it_is_written(spark):
     assert {text: score >= 0.7 for text, score in rows_of(scored, "text", "score")} == cases
 
 
+def test_one_toxic_passage_is_found_anywhere_in_a_very_long_clean_text(spark):
+    # "zyxxo" is an insult made up for the test.
+    texts = [prose(n, 60) + " zyxxo" * (n % 2) + " " + prose(-n, 20) for n in range(200)]
+    labels = table(spark, LABELS, [(n, n % 2) for n in range(200)])
+    model = toxicity.train_toxicity_model(documents(spark, texts), labels)
+
+    clean = prose("long", 20_000)
+    toxic = [f"{clean[:at]} zyxxo {clean[at:]}" for at in (0, 996, 50_496, len(clean))]
+    scored = toxicity.score_toxicity(documents(spark, [clean, *toxic]), model)
+    assert_same_rows(scored.where("score >= 0.7").select("doc_id"), [(1,), (2,), (3,), (4,)])
+
+
 @pytest.mark.parametrize(
     ("train", "score"),
     [
