@@ -3,7 +3,8 @@
 A seed is a hash of the words under a fixed mask, so it survives changes to the words that the mask
 skips. Seeds of the benchmark and of the documents are joined, and the words around each hit are
 compared. A leak is any `WINDOW` words in a row that match an item with at most `SUBSTITUTIONS`
-differences. The masks miss none: wherever those differences fall, one mask fits between them.
+differences. The masks miss none: wherever those differences fall, one mask fits between them. A
+shorter item is compared over its own length, with shorter masks and fewer differences.
 
 Documents are read once and their texts are never shuffled. A Bloom filter of the benchmark's seeds
 drops nearly all their seeds before the join, and the rest carry their few neighbouring words.
@@ -24,10 +25,13 @@ WINDOW = 13
 SUBSTITUTIONS = 2
 # `#` is a word that the seed covers and `-` one that it ignores.
 MASKS = ("#-######", "###-####", "####--#--##")
-SHORTEST_ITEM = min(map(len, MASKS))
+# The masks for items shorter than a window, and the numbers of words that each one serves.
+SHORT_MASKS = {"###": range(3, 5), "##-##": range(5, 10), "###-###": range(10, WINDOW)}
+SHORTEST_ITEM = min(lengths.start for lengths in SHORT_MASKS.values())
 
+_ALL_MASKS = (*MASKS, *SHORT_MASKS)
 # A window that holds a seed starts at most this many words before it.
-_LEAD = WINDOW - SHORTEST_ITEM
+_LEAD = WINDOW - min(map(len, MASKS))
 # The Bloom filter has at most 2**22 64-bit words, or 32 MB. A fuller one only lets more through.
 _MAX_FILTER_BITS = 22
 _BIT_SHIFTS = (0, 6, 12)
@@ -37,10 +41,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add `contaminated`, and `leaks`: the `item_id`, `first_word` and `last_word` of each overlap.
 
     Words are runs of letters and digits, counted from 0; case, punctuation and spacing are ignored.
-    An item shorter than a window must appear whole and unchanged, and one of under `SHORTEST_ITEM`
-    words proves nothing and is ignored. A passage that several items share is put down to the one
-    with the smallest id. Null and empty texts are clean, as is everything if the benchmark is
-    empty. Null ids and repeated rows stay, and each row is judged by its own whole text.
+    An item shorter than a window must appear at full length, with substitutions in proportion: one
+    from seven words on. One of under `SHORTEST_ITEM` words proves nothing and is ignored.
+    A passage that several items share is put down to the one with the smallest id.
+
+    Null and empty texts are clean, as is everything if the benchmark is empty. Null ids and
+    repeated rows stay, and each row is judged by its own whole text.
     The results replace columns of the same names, and all other columns pass through.
     """
     leak = F.struct("first_word", "last_word", "item_id")
@@ -65,10 +71,12 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = materialize(
         _seeds(benchmark, F.col("item_id"))
         .groupBy("seed", F.col("context").alias("expected"))
-        .agg(first.alias("first"))
-        .select("seed", "expected", "first.*")
+        .agg(first.alias("first"), F.min("mask").alias("mask"))
+        .select("seed", "expected", "mask", "first.*")
     )
-    hits = _seeds(documents, document_key(), _bloom_filter(items)).join(items, "seed")
+    masks = [mask for (mask,) in items.select("mask").distinct().collect()]
+    seeds = _seeds(documents, document_key(), _bloom_filter(items), masks)
+    hits = seeds.drop("mask").join(items, "seed")
 
     def matches(start: Column) -> Column:
         """How many words agree in a window; null if it reaches beyond either text."""
@@ -76,7 +84,12 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     starts = F.sequence(F.lit(0), F.lit(_LEAD))
     item_words = F.size(F.array_compact("expected"))
-    whole_item = (item_words < WINDOW) & (F.size(F.filter("same", lambda x: x == 1)) == item_words)
+    changed = F.size(F.filter("same", lambda agrees: agrees == 0))
+    whole_item = (
+        (item_words < WINDOW)
+        & (F.size(F.array_compact("same")) == item_words)
+        & (changed * WINDOW <= item_words * SUBSTITUTIONS)
+    )
     origin = F.col("position") - _LEAD
     first_word = F.coalesce(origin + F.array_min("windows"), F.col("alignment"))
     end = F.coalesce(origin + F.array_max("windows") + WINDOW, F.col("alignment") + item_words)
@@ -94,31 +107,40 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _seeds(texts: DataFrame, key: Column, bloom: np.ndarray | None = None) -> DataFrame:
-    """The `key`, `seed` and `position` of the seeds that pass the filter, with their `context`.
+def _seeds(
+    texts: DataFrame,
+    key: Column,
+    bloom: np.ndarray | None = None,
+    masks: Sequence[int] = range(len(_ALL_MASKS)),
+) -> DataFrame:
+    """The `key`, `seed`, `mask` and `position` of the seeds that pass the filter, with `context`.
 
     The context is the hashes of all words that a window around the seed can hold, and null where
-    the text has none.
+    the text has none. Without a filter the texts are items, and get the masks for their length.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, block in blocks(batch["text"]):
-                text_of, columns = _block_seeds(block, bloom)
+                text_of, columns = _block_seeds(block, bloom, masks)
                 if len(text_of):
                     yield pa.record_batch({"key": batch["key"].take(first + text_of), **columns})
 
     keyed = texts.select(key.alias("key"), utf8().alias("text"))
     kind = keyed.schema["key"].dataType.simpleString()
-    return keyed.mapInArrow(extract, f"key {kind}, seed long, position long, context array<int>")
+    schema = f"key {kind}, seed long, mask long, position long, context array<int>"
+    return keyed.mapInArrow(extract, schema)
 
 
-def _block_seeds(texts: Sequence[bytes], bloom: np.ndarray | None) -> tuple[np.ndarray, dict]:
+def _block_seeds(
+    texts: Sequence[bytes], bloom: np.ndarray | None, masks: Sequence[int]
+) -> tuple[np.ndarray, dict]:
     codes, character_bounds = code_points([folded(text) for text in texts])
     words, starts = word_hashes(codes)
     bounds = np.searchsorted(starts, character_bounds)
-    found = []
-    for number, mask in enumerate(MASKS):
+    found = [np.zeros((4, 0), np.int64)]
+    for number in masks:
+        mask = _ALL_MASKS[number]
         seeds = np.zeros(max(len(words) - len(mask) + 1, 0), np.uint64)
         factors = mixed(np.arange(len(mask), dtype=np.uint64) + np.uint64(1 + number * WINDOW)) | 1
         for place, (sign, factor) in enumerate(zip(mask, factors)):
@@ -127,8 +149,12 @@ def _block_seeds(texts: Sequence[bytes], bloom: np.ndarray | None) -> tuple[np.n
         at = np.arange(len(seeds)) if bloom is None else _passing(bloom, seeds)
         text_of = np.searchsorted(bounds, at, side="right") - 1
         inside = at + len(mask) <= bounds[text_of + 1]
-        found.append([text_of[inside], at[inside], seeds[at[inside]].view(np.int64)])
-    text_of, at, seeds = np.hstack(found)
+        if bloom is None:
+            lengths = np.minimum(np.diff(bounds), WINDOW)
+            inside &= np.isin(lengths, SHORT_MASKS.get(mask, WINDOW))[text_of]
+        at = at[inside]
+        found.append([text_of[inside], at, seeds[at].view(np.int64), np.full(len(at), number)])
+    text_of, at, seeds, numbers = np.hstack(found)
 
     around = at[:, None] + np.arange(-_LEAD, WINDOW)
     outside = (around < bounds[text_of, None]) | (around >= bounds[text_of + 1, None])
@@ -136,7 +162,8 @@ def _block_seeds(texts: Sequence[bytes], bloom: np.ndarray | None) -> tuple[np.n
     context = pa.ListArray.from_arrays(
         np.arange(len(at) + 1) * around.shape[1], pa.array(hashes.ravel(), mask=outside.ravel())
     )
-    return text_of, {"seed": seeds, "position": at - bounds[text_of], "context": context}
+    position = at - bounds[text_of]
+    return text_of, {"seed": seeds, "mask": numbers, "position": position, "context": context}
 
 
 def _bloom_filter(items: DataFrame) -> np.ndarray:

@@ -60,7 +60,8 @@ def test_leaks_are_located_whatever_the_case_and_punctuation(spark):
         f"{prose(3, 70_000)} {item.upper().replace(' ', ' —\n')}": [(70_000, 70_029, 0)],
         f"{item} and {item}": [(0, 29, 0), (31, 60, 0)],
         f"say “{short}” now": [(1, 9, 2)],
-        short.rpartition(" ")[0] + " changed": [],
+        short.rpartition(" ")[0] + " changed": [(0, 8, 2)],
+        short.rsplit(" ", 2)[0] + " changed twice": [],
         f"x{chinese}": [(1, 20, 3)],
         "too short": [],
     }
@@ -69,6 +70,20 @@ def test_leaks_are_located_whatever_the_case_and_punctuation(spark):
     assert {text: [tuple(leak.values()) for leak in leaks] for text, leaks in found} == cases
 
 
+def test_a_short_item_is_found_with_substitutions_in_proportion_to_its_length(spark):
+    items, cases = [prose(f"item {length}", length) for length in range(3, WINDOW)], []
+    for item_id, words in enumerate(map(str.split, items)):
+        cases.append((" ".join(words[:-1]), []))
+        for count in range(3):
+            leaks = [(2, len(words) + 1, item_id)] if count <= (len(words) >= 7) else []
+            for places in combinations(range(len(words)), count):
+                edited = ("changed" if n in places else word for n, word in enumerate(words))
+                cases.append((f"they say {' '.join(edited)} today", leaks))
+    found = find_leaks(documents(spark, dict(cases)), benchmark(spark, items))
+    rows = rows_of(found, "text", "leaks")
+    assert {text: [tuple(leak.values()) for leak in leaks] for text, leaks in rows} == dict(cases)
+
+
 def test_a_passage_split_over_two_documents_is_no_leak(spark):
     words = prose(1, 20).split()
     halves = documents(spark, [" ".join(words[:10]), " ".join(words[10:])]).coalesce(1)
