@@ -43,7 +43,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are runs of letters and digits, counted from 0; case, punctuation and spacing are ignored.
     An item shorter than a window must appear at full length, with substitutions in proportion: one
     from seven words on. One of under `SHORTEST_ITEM` words proves nothing and is ignored.
-    A passage that several items share is put down to the one with the smallest id.
+    A passage that several items share is listed for each of them.
 
     Null and empty texts are clean, as is everything if the benchmark is empty. Null ids and
     repeated rows stay, and each row is judged by its own whole text.
@@ -61,22 +61,33 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The unchanged rows in which `find_leaks` finds nothing. Extra columns may have any name."""
-    leaked = materialize(_overlaps(documents, benchmark).select("key").distinct())
+    hits = _verified_hits(documents, _item_seeds(benchmark))
+    leaked = materialize(hits.select("key").distinct())
     return packed(documents, key=document_key()).join(leaked, "key", "left_anti").select("row.*")
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The verified stretch of each document `key`, for each item and way of aligning the two."""
-    first = F.min(F.struct(F.col("key").alias("item_id"), F.col("position").alias("offset")))
-    items = materialize(
-        _seeds(benchmark, F.col("item_id"))
-        .groupBy("seed", F.col("context").alias("expected"))
-        .agg(first.alias("first"), F.min("mask").alias("mask"))
-        .select("seed", "expected", "mask", "first.*")
+    items = materialize(_item_seeds(benchmark))
+    return (
+        _verified_hits(documents, items)
+        .join(items, ["seed", "expected"])
+        .groupBy("key", "item_id", (F.col("position") - F.col("offset")).alias("alignment"))
+        .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
     )
-    masks = [mask for (mask,) in items.select("mask").distinct().collect()]
-    seeds = _seeds(documents, document_key(), _bloom_filter(items), masks)
-    hits = seeds.drop("mask").join(items, "seed")
+
+
+def _item_seeds(benchmark: DataFrame) -> DataFrame:
+    names = {"key": "item_id", "position": "offset", "context": "expected"}
+    return _seeds(benchmark, F.col("item_id")).withColumnsRenamed(names)
+
+
+def _verified_hits(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The seeds that lie in a leak. A context is compared once, however many items share it."""
+    contexts = materialize(items.select("seed", "mask", "expected").distinct())
+    masks = [mask for (mask,) in contexts.select("mask").distinct().collect()]
+    seeds = _seeds(documents, document_key(), _bloom_filter(contexts), masks)
+    hits = seeds.drop("mask").join(contexts, "seed")
 
     def matches(start: Column) -> Column:
         """How many words agree in a window; null if it reaches beyond either text."""
@@ -91,19 +102,17 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         & (changed * WINDOW <= item_words * SUBSTITUTIONS)
     )
     origin = F.col("position") - _LEAD
-    first_word = F.coalesce(origin + F.array_min("windows"), F.col("alignment"))
-    end = F.coalesce(origin + F.array_max("windows") + WINDOW, F.col("alignment") + item_words)
+    item_start = origin + F.array_position(F.transform("expected", F.isnotnull), True) - 1
+    first_word = F.coalesce(origin + F.array_min("windows"), item_start)
+    end = F.coalesce(origin + F.array_max("windows") + WINDOW, item_start + item_words)
     same = F.zip_with("context", "expected", lambda word, other: (word == other).cast("int"))
     verified = (F.size("windows") > 0) | whole_item
+    stretch = F.struct(first_word.alias("first_word"), (end - 1).alias("last_word"))
     return (
-        hits.withColumns({"same": same, "alignment": F.col("position") - F.col("offset")})
+        hits.withColumn("same", same)
         .withColumn("windows", F.filter(starts, lambda at: matches(at) >= WINDOW - SUBSTITUTIONS))
-        .groupBy("key", "item_id", "alignment")
-        .agg(
-            F.min(F.when(verified, first_word)).alias("first_word"),
-            F.max(F.when(verified, end - 1)).alias("last_word"),
-        )
-        .where(F.col("first_word").isNotNull())
+        # A filter would be pushed into the join, and compare the words anew for every window.
+        .select("key", "seed", "expected", "position", F.inline(F.when(verified, F.array(stretch))))
     )
 
 

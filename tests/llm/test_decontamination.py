@@ -57,8 +57,11 @@ def test_randomly_edited_excerpts_match_brute_force_even_with_a_full_filter(spar
 def test_leaks_are_located_whatever_the_case_and_punctuation(spark):
     item, short, chinese = prose(1, 30), prose(2, 9), "".join(map(chr, range(0x4E00, 0x4E14)))
     cases = {
-        f"{prose(3, 70_000)} {item.upper().replace(' ', ' —\n')}": [(70_000, 70_029, 0)],
-        f"{item} and {item}": [(0, 29, 0), (31, 60, 0)],
+        f"{prose(3, 70_000)} {item.upper().replace(' ', ' —\n')}": [
+            (70_000, 70_029, 0),
+            (70_000, 70_029, 1),
+        ],
+        f"{item} and {item}": [(0, 29, 0), (0, 29, 1), (31, 60, 0), (31, 60, 1)],
         f"say “{short}” now": [(1, 9, 2)],
         short.rpartition(" ")[0] + " changed": [(0, 8, 2)],
         short.rsplit(" ", 2)[0] + " changed twice": [],
@@ -84,6 +87,14 @@ def test_a_short_item_is_found_with_substitutions_in_proportion_to_its_length(sp
     assert {text: [tuple(leak.values()) for leak in leaks] for text, leaks in rows} == dict(cases)
 
 
+def test_every_item_that_shares_a_leaked_passage_is_listed(spark):
+    shared = prose("shared", 60)
+    items = benchmark(spark, [f"{prose(n, n)} {shared} {prose(-n, 5)}" for n in range(4)])
+    quoting = documents(spark, [" ".join(shared.split()[20:40])])
+    ((leaks,),) = rows_of(find_leaks(quoting, items), "leaks")
+    assert [tuple(leak.values()) for leak in leaks] == [(0, 19, n) for n in range(4)]
+
+
 def test_a_passage_split_over_two_documents_is_no_leak(spark):
     words = prose(1, 20).split()
     halves = documents(spark, [" ".join(words[:10]), " ".join(words[10:])]).coalesce(1)
