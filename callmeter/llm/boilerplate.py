@@ -34,7 +34,7 @@ _ENTITIES = {
 }
 
 
-def drop_site_lines(pages: DataFrame, ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
+def drop_site_lines(pages: DataFrame, ratio: float = 0.1, min_pages: int = 2) -> DataFrame:
     """Remove from `text` the lines that are on more than `ratio` of the pages of its `url`'s host.
 
     Adds `host`, `n_lines` and `n_dropped`. A line must also be on `min_pages` pages, so that a

@@ -30,6 +30,13 @@ def test_a_line_is_judged_against_its_own_site(spark):
     )
 
 
+def test_a_few_copies_of_an_article_stay_while_a_two_page_site_loses_its_menu(spark):
+    bodies = {f"http://big.example/{n}": "article" if n < 4 else f"own {n}" for n in range(320)}
+    bodies |= {f"http://small.example/{n}": f"own {n}" for n in range(2)}
+    pages = table(spark, PAGES, [(url, f"Menu\n{body}") for url, body in bodies.items()])
+    assert dict(rows_of(drop_site_lines(pages), "url", "text")) == bodies
+
+
 def test_huge_pages_that_are_nearly_all_boilerplate(spark):
     shared = "\n".join(f"line {number}" for number in range(60_000))
     pages = table(spark, PAGES, [("http://a.example/", f"{shared}\nown {n}") for n in range(3)])
@@ -56,7 +63,7 @@ def test_the_sample_pages_match_a_plain_count(spark, data_root):
     pages = [(id_, urlsplit(url).hostname, text.split("\n")) for id_, url, text in rows_of(texts)]
     sizes = Counter(host for _, host, _ in pages)
     seen = Counter((host, line) for _, host, lines in pages for line in set(lines))
-    repeated = {key for key, count in seen.items() if count >= 3 and count / sizes[key[0]] > 0.01}
+    repeated = {key for key, count in seen.items() if count >= 2 and count / sizes[key[0]] > 0.1}
     expected = [
         (id_, "\n".join(line for line in lines if (host, line) not in repeated))
         for id_, host, lines in pages
