@@ -10,9 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from callmeter.llm.columns import with_fields
+from callmeter.llm.columns import draw, with_fields
 from callmeter.llm.text_arrays import code_points, mixed, owners, per_text, word_hashes
 from callmeter.llm.training import (
     collect_examples,
@@ -65,29 +66,30 @@ def train_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     per_class: int = 2000,
-    passages_per_bag: int = 64,
+    passages_per_class: int = 128_000,
     steps: int = 800,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from `labels` (`doc_id`, `label`) which texts are good, weighing both classes equally.
 
-    The sample holds about `per_class` documents of each label, encoded on the executors. Of a
-    longer document it holds `passages_per_bag` passages, spread evenly, which bounds it at 21 kB
-    each. With no labels every score is 0.5, and with one class every score is near that class.
+    The sample holds about `per_class` documents of each label, encoded on the executors, each with
+    all its passages. A label takes no further document once it has `passages_per_class` passages,
+    of 328 bytes each. With no labels every score is 0.5, and with one class every score is near
+    that class.
     """
 
     def encode(texts: list[bytes]) -> list[list[bytes]]:
         bags, _ = passages(texts)
-        return [
-            [
-                bag[:: -(-len(bag) // passages_per_bag)].astype(np.float16).tobytes()
-                for bag in np.split(bags.features, np.cumsum(bags.sizes)[:-1])
-            ]
-        ]
+        whole = np.split(bags.features.astype(np.float16), np.cumsum(bags.sizes)[:-1])
+        return [[bag.tobytes() for bag in whole]]
 
     bag = per_text(encode, {"bag": pa.binary()})["bag"].alias("bag")
-    encoded = labelled_texts(documents, labels, per_class).select("doc_id", "label", bag)
-    sample = collect_examples(encoded, per_class)
+    encoded = labelled_texts(documents, labels, per_class).select("doc_id", "label", bag).distinct()
+    size = F.length("bag") / (_FEATURES * np.dtype(np.float16).itemsize)
+    in_turn = Window.partitionBy("label").orderBy(draw("doc_id"), "doc_id", "bag")
+    counted = encoded.withColumn("earlier", F.sum(size).over(in_turn) - size)
+    admitted = counted.where(F.col("earlier") < passages_per_class).drop("earlier")
+    sample = collect_examples(admitted, per_class)
     targets = np.array([row.label for row in sample], np.intp)
     random = np.random.default_rng(seed)
     model = new_model(random)

@@ -128,6 +128,23 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone(spark):
         assert junk not in text or "$$$" in text[start : start + quality.PASSAGE_CHARS]
 
 
+def test_training_keeps_long_bags_whole_and_bounds_the_total_of_passages(spark, monkeypatch):
+    texts = [f"{'word ' * 20_000}{'!' * number}" for number in range(8)]
+    docs, labels = documents(spark, texts), table(spark, LABELS, [(n, n % 2) for n in range(8)])
+    gradients, seen = quality.gradients, {}
+
+    def recording(model, bags, targets):
+        for bag in np.split(bags.features, np.cumsum(bags.sizes)[:-1]):
+            seen[bag.tobytes()] = len(bag)
+        return gradients(model, bags, targets)
+
+    monkeypatch.setattr(quality, "gradients", recording)
+    for options, admitted in (({}, 8), ({"passages_per_class": 300}, 4)):
+        seen.clear()
+        quality.train_quality_model(docs, labels, steps=2, **options)
+        assert list(seen.values()) == [196] * admitted
+
+
 def test_an_insult_counts_wherever_it_stands_and_however_it_is_written(spark):
     # "zyxxo" is an insult made up for the test.
     texts = [prose(n, 60) + " zyxxo" * (n % 2) + " " + prose(-n, 20) for n in range(200)]
